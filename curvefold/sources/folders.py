@@ -40,10 +40,19 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def _qualified(self):
+        return self._files.makeQualified(self._location)
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
-        return self._files.makeQualified(self._location).toUri().toString()
+        return self._qualified.toUri().toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._qualified.depth()
 
     @property
     def literal_path(self) -> str:
@@ -52,7 +61,7 @@ class Folder:
 
     def contains(self, path: str) -> bool:
         """Whether a path lies below this folder."""
-        return Folder(self.spark, path).uri.startswith(self.uri.rstrip("/") + "/")
+        return Folder(self.spark, path)._qualified.toString().startswith(self._qualified.toString().rstrip("/") + "/")
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""

@@ -80,7 +80,8 @@ def assert_matches(result: DataFrame, expected: pd.DataFrame, keys: Sequence[str
 
 def read_frame(data_dir: str, name: str) -> pd.DataFrame:
     """A table in pandas, with NaN for every missing number."""
-    return pd.read_parquet(Path(data_dir) / f"{name}.parquet").replace([np.inf, -np.inf], np.nan)
+    table = pd.read_parquet(Path(data_dir) / f"{name}.parquet")
+    return table.apply(lambda column: column.where(np.isfinite(column)) if column.dtype == float else column)
 
 
 def plan_of(result: DataFrame) -> str:
