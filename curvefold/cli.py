@@ -28,7 +28,18 @@ from curvefold.sources.lines import read_lines
 from curvefold.sources.model_store import load_model
 from curvefold.study import StudySettings, run_study
 
-_JOB_MODULES = (ingest, profiling, resampling, linear, searching, run_logs, scoring, explaining, attribution_reports, monitoring)
+_JOB_MODULES = (
+    ingest,
+    profiling,
+    resampling,
+    linear,
+    searching,
+    run_logs,
+    scoring,
+    explaining,
+    attribution_reports,
+    monitoring,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -78,7 +89,9 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    predict(spark.read.parquet(options.input), load_model(Folder(spark, options.model))).write.parquet(options.result)
+    predict(
+        spark.read.parquet(options.input), load_model(Folder(spark, options.model))
+    ).write.parquet(options.result)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,18 +114,74 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
     add("--target", required=True, type=str.lower, help="the column to predict")
     add("--seed", type=int, default=SelectionSettings.seed)
     add("--trials", type=int, default=SelectionSettings.n_trials, help="the most splits to try")
-    add("--stop-rmse", type=float, default=SelectionSettings.stop_rmse, help="try no more splits after this error")
-    add("--threshold", type=float, default=SelectionSettings.threshold, help="the score that a feature must exceed")
-    add("--include", nargs="+", default=[], type=str.lower, metavar="FEATURE", help="features to keep regardless")
-    add("--inner-folds", type=int, default=0, help="select with an ensemble stacked on this many folds")
-    add("--weighting", choices=[BY_METALEARNER, BY_RMSE], default=BY_METALEARNER, help="of that ensemble's models")
-    add("--unsigned-linear", action="store_true", help="let its linear model count negative effects as strong")
+    add(
+        "--stop-rmse",
+        type=float,
+        default=SelectionSettings.stop_rmse,
+        help="try no more splits after this error",
+    )
+    add(
+        "--threshold",
+        type=float,
+        default=SelectionSettings.threshold,
+        help="the score that a feature must exceed",
+    )
+    add(
+        "--include",
+        nargs="+",
+        default=[],
+        type=str.lower,
+        metavar="FEATURE",
+        help="features to keep regardless",
+    )
+    add(
+        "--inner-folds",
+        type=int,
+        default=0,
+        help="select with an ensemble stacked on this many folds",
+    )
+    add(
+        "--weighting",
+        choices=[BY_METALEARNER, BY_RMSE],
+        default=BY_METALEARNER,
+        help="of that ensemble's models",
+    )
+    add(
+        "--unsigned-linear",
+        action="store_true",
+        help="let its linear model count negative effects as strong",
+    )
     add("--folds", type=int, default=StudySettings.n_folds)
-    add("--fold-pairs", action="store_true", help="export a training and a test set of its own for every fold")
-    add("--centres", type=int, default=StudySettings.n_centres, help="the size of the explanations' background")
-    add("--sparse", action="store_true", help="keep only the attributions that Akaike's criterion supports")
-    add("--dependence", nargs=2, action="append", default=[], type=str.lower, metavar="FEATURE", help="a pair to report")
-    for stage, what in (("short", "each split trial"), ("long", "the best split"), ("final", "the folds")):
+    add(
+        "--fold-pairs",
+        action="store_true",
+        help="export a training and a test set of its own for every fold",
+    )
+    add(
+        "--centres",
+        type=int,
+        default=StudySettings.n_centres,
+        help="the size of the explanations' background",
+    )
+    add(
+        "--sparse",
+        action="store_true",
+        help="keep only the attributions that Akaike's criterion supports",
+    )
+    add(
+        "--dependence",
+        nargs=2,
+        action="append",
+        default=[],
+        type=str.lower,
+        metavar="FEATURE",
+        help="a pair to report",
+    )
+    for stage, what in (
+        ("short", "each split trial"),
+        ("long", "the best split"),
+        ("final", "the folds"),
+    ):
         add(f"--{stage}-models", type=int, help=f"the most candidates for the search on {what}")
         add(f"--{stage}-secs", type=float, help=f"the most seconds for the search on {what}")
 
@@ -136,7 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("data_dir", help="the folder of the tables")
     job.add_argument("--output", help="the folder for what the job stores")
-    job.add_argument("--result", help="a new Parquet table for the job's rows; without it, some are shown")
+    job.add_argument(
+        "--result", help="a new Parquet table for the job's rows; without it, some are shown"
+    )
     return parser
 
 

@@ -33,12 +33,17 @@ class Attributions:
 
         Exact repeats count once, and stored rows without a measurement drop out.
         """
-        entries = [finite_sql(f"get(contributions, {position})") for position in range(len(roles.features))]
+        entries = [
+            finite_sql(f"get(contributions, {position})") for position in range(len(roles.features))
+        ]
         explained = stored.dropDuplicates(list(roles.keys)).select(
             *roles.keys, finite("base_value"), double_array(entries).alias(ATTRIBUTIONS)
         )
-        values = measurements.select(*map(named, roles.identity), packed(roles.features).alias(VALUES))
-        return cls(values.join(explained, list(roles.keys)), roles)
+        values = measurements.select(
+            *map(named, roles.identity), packed(roles.features).alias(VALUES)
+        )
+        # Both sides grow with the data, and their compressed files look small enough to broadcast.
+        return cls(values.join(explained.hint("merge"), list(roles.keys)), roles)
 
     @property
     def feature_names(self) -> Column:
@@ -46,8 +51,10 @@ class Attributions:
         return constant(self.roles.features, "ARRAY<STRING>")
 
     def by_feature(self, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per known attribution: ``keep``, position, feature, feature_value, attribution."""
-        exploded = self.rows.select("*", F.posexplode(ATTRIBUTIONS).alias("position", "attribution"))
+        """A row per known attribution: ``keep``, position, feature, feature_value, attribution."""
+        exploded = self.rows.select(
+            "*", F.posexplode(ATTRIBUTIONS).alias("position", "attribution")
+        )
         return exploded.where(F.col("attribution").isNotNull()).select(
             *map(named, keep),
             "position",
@@ -69,5 +76,7 @@ class Attributions:
         return self.with_rows(checkpointed(self.rows))
 
     def stored(self, folder: Folder, name: str, model_id: str) -> "Attributions":
-        """Write the attributions as a table keyed by model and row, and continue from that table."""
-        return self.with_rows(folder.write_table(name, self.rows.select(F.lit(model_id).alias("model_id"), "*")))
+        """Write the attributions as a table keyed by model and row, and continue from it."""
+        return self.with_rows(
+            folder.write_table(name, self.rows.select(F.lit(model_id).alias("model_id"), "*"))
+        )

@@ -44,14 +44,16 @@ def _curve_place(vector: Column, moments: Moments) -> Column:
 
 
 def _tour(stretch: pa.Table) -> pa.Table:
-    """Give a stretch's positions out anew: each goes to the unvisited row nearest to the last one."""
+    """Give a stretch's positions out anew, each to the unvisited row nearest to the last."""
     stretch = stretch.sort_by(POSITION)
     vectors = np.nan_to_num(to_matrix(stretch[ATTRIBUTIONS]))
     half_norms, tour = (vectors**2).sum(axis=1) / 2, [0]
     for _ in range(len(vectors) - 1):
         half_norms[tour[-1]] = np.inf
         tour.append(int((half_norms - vectors @ vectors[tour[-1]]).argmin()))
-    return stretch.take(tour).set_column(stretch.column_names.index(POSITION), POSITION, stretch[POSITION])
+    return stretch.take(tour).set_column(
+        stretch.column_names.index(POSITION), POSITION, stretch[POSITION]
+    )
 
 
 def order_by_similarity(attributions: Attributions, stretch_rows: int = 2000) -> Attributions:
@@ -62,6 +64,8 @@ def order_by_similarity(attributions: Attributions, stretch_rows: int = 2000) ->
     if moments is None:
         return attributions.with_rows(rows.withColumn(POSITION, F.lit(None).cast("bigint")))
     placed = rows.withColumn("_place", _curve_place(vector, moments))
-    ordered = number_rows(placed, [], ["_place", *attributions.roles.keys], POSITION, at_most=moments.n_rows).drop("_place")
+    ordered = number_rows(
+        placed, [], ["_place", *attributions.roles.keys], POSITION, at_most=moments.n_rows
+    ).drop("_place")
     stretches = ordered.groupBy(F.expr(f"({POSITION} - 1) DIV {stretch_rows}"))
     return attributions.with_rows(stretches.applyInArrow(_tour, ordered.schema.toNullable()))

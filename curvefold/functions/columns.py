@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def quoted(name: str) -> str:
@@ -70,7 +71,7 @@ def sum_sql(parts: Sequence[str]) -> str:
     return f"({sum_sql(parts[:middle])} + {sum_sql(parts[middle:])})"
 
 
-def constant(value: Sequence, data_type: str) -> Column:
+def constant(value: Sequence, data_type: str | ArrayType) -> Column:
     """A literal array of any length; Catalyst folds the JSON into a constant."""
     return F.from_json(F.lit(json.dumps(list(value))), data_type)
 

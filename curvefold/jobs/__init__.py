@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of drug-release tables.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also
-take ``output``; without it they write to a new folder under ``spark.checkpoint.dir``. The
+take ``output``; without it they write to a folder under ``spark.checkpoint.dir``. The
 ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """

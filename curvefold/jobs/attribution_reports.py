@@ -15,11 +15,15 @@ def _stored_attributions(spark: SparkSession, data_dir: str) -> Attributions:
     return Attributions.align(stored, tables.core_points(spark, data_dir), CORE_ROLES)
 
 
-def report_stored_attributions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all the standard reports, and return the features ranked by mean absolute attribution."""
+def report_stored_attributions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write all the standard reports, and rank the features by mean absolute attribution."""
     attributions = _stored_attributions(spark, data_dir).checkpointed()
     with new_output(spark, output, "attribution_reports") as folder:
-        return reports.write_reports(attributions, folder, DEPENDENCE_PAIRS, EXAMPLE_ROW_NO)["importance"]
+        return reports.write_reports(
+            attributions, folder, DEPENDENCE_PAIRS, EXAMPLE_ROW_NO
+        )["importance"]
 
 
 def explain_row(spark: SparkSession, data_dir: str, row_no: int = EXAMPLE_ROW_NO) -> DataFrame:
@@ -34,7 +38,9 @@ def explain_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_all_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows with a position_no that makes rows with similar attributions neighbours."""
-    return reports.row_pushes(order_by_similarity(_stored_attributions(spark, data_dir).known()), [POSITION])
+    return reports.row_pushes(
+        order_by_similarity(_stored_attributions(spark, data_dir).known()), [POSITION]
+    )
 
 
 def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_interaction_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feature, choose the second feature that best explains the spread of its attributions."""
+    """For each feature, choose another that best explains the spread of its attributions."""
     return reports.interaction_strengths(_stored_attributions(spark, data_dir).checkpointed())
 
 
@@ -57,6 +63,11 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary(_stored_attributions(spark, data_dir).checkpointed())
 
 
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by mean absolute attribution, without writing any report."""
+    return reports.importance(_stored_attributions(spark, data_dir))
+
+
 def formulation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each formulation, the three properties that move its predicted release most."""
     return reports.strongest_by_group(_stored_attributions(spark, data_dir)).selectExpr(

@@ -4,25 +4,32 @@ from curvefold.jobs.tables_sql import CORE_NAMES, CORE_VALUES, finite
 
 _ATTRIBUTIONS = f"""
 explained AS (
-    SELECT row_id, formulation_no, {finite("base_value")} AS base_value, contributions, {CORE_VALUES} AS x
-    FROM (SELECT DISTINCT ON (row_id) * FROM stored_attributions) JOIN release_points USING (row_id)),
+    SELECT row_id, formulation_no, {finite("base_value")} AS base_value, contributions,
+           {CORE_VALUES} AS x
+    FROM (SELECT DISTINCT ON (row_id) * FROM stored_attributions)
+    JOIN release_points USING (row_id)),
 attributions AS (
     SELECT row_id, formulation_no, base_value, x, {CORE_NAMES}[i] AS feature, x[i] AS feature_value,
            contributions[i] AS attribution
-    FROM (SELECT *, generate_subscripts(x, 1) AS i FROM explained) WHERE isfinite(contributions[i]))"""
+    FROM (SELECT *, generate_subscripts(x, 1) AS i FROM explained)
+    WHERE isfinite(contributions[i]))"""
 
 
 def _correlation(other: str) -> str:
     """The attribution's correlation with another value, over the rows that have both."""
     paired = f"CASE WHEN {other} IS NOT NULL THEN attribution END"
-    return f"CASE WHEN min({paired}) < max({paired}) AND min({other}) < max({other}) THEN corr(attribution, {other}) END"
+    return (
+        f"CASE WHEN min({paired}) < max({paired}) AND min({other}) < max({other}) "
+        f"THEN corr(attribution, {other}) END"
+    )
 
 
 MEAN_ABSOLUTE_ATTRIBUTIONS = f"""
 WITH {_ATTRIBUTIONS}
 SELECT *, mean_abs / nullif(sum(mean_abs) OVER (), 0) AS share,
        (row_number() OVER (ORDER BY mean_abs DESC, feature))::INT AS feature_rank
-FROM (SELECT feature, count(*) AS n, avg(abs(attribution)) AS mean_abs FROM attributions GROUP BY feature)
+FROM (SELECT feature, count(*) AS n, avg(abs(attribution)) AS mean_abs FROM attributions
+    GROUP BY feature)
 """
 
 TENTH_ROW_STEPS = f"""
@@ -35,7 +42,8 @@ WINDOW steps AS (ORDER BY abs(attribution) DESC, feature)
 
 ROW_PUSHES = f"""
 WITH {_ATTRIBUTIONS}
-SELECT row_id, formulation_no, count(*)::INT AS n_features, sum(greatest(attribution, 0)) AS push_up,
+SELECT row_id, formulation_no, count(*)::INT AS n_features,
+       sum(greatest(attribution, 0)) AS push_up,
        sum(least(attribution, 0)) AS push_down, base_value + sum(attribution) AS output_value,
        first(feature ORDER BY abs(attribution) DESC, feature) AS top_feature
 FROM attributions GROUP BY row_id, formulation_no, base_value
@@ -50,7 +58,8 @@ FROM attributions WHERE feature_value IS NOT NULL GROUP BY feature, feature_valu
 
 DEPENDENCE = f"""
 WITH {_ATTRIBUTIONS},
-pairs(feature, other_feature) AS (VALUES ('mean_part_size', 'polymer_visc'), ('prod_method', 'mean_part_size'))
+pairs(feature, other_feature) AS (VALUES ('mean_part_size', 'polymer_visc'),
+    ('prod_method', 'mean_part_size'))
 SELECT feature, row_id, other_feature, feature_value, attribution,
        x[list_position({CORE_NAMES}, other_feature)] AS other_value
 FROM attributions JOIN pairs USING (feature)
@@ -67,18 +76,21 @@ correlations AS (
     GROUP BY feature, other_feature, bin_no),
 strengths AS (
     SELECT feature, other_feature, coalesce(sum(correlation), 0) AS strength
-    FROM (SELECT *, unnest({CORE_NAMES}) AS other_feature FROM (SELECT unnest({CORE_NAMES}) AS feature))
+    FROM (SELECT *, unnest({CORE_NAMES}) AS other_feature
+        FROM (SELECT unnest({CORE_NAMES}) AS feature))
     LEFT JOIN correlations USING (feature, other_feature)
     WHERE feature <> other_feature GROUP BY feature, other_feature)
 SELECT feature, other_feature, strength,
-       other_feature = min(other_feature) FILTER (strength >= strongest - 1e-9) OVER (PARTITION BY feature) AS chosen
+       other_feature = min(other_feature) FILTER (strength >= strongest - 1e-9)
+           OVER (PARTITION BY feature) AS chosen
 FROM (SELECT *, max(strength) OVER (PARTITION BY feature) AS strongest FROM strengths)
 """
 
 ATTRIBUTION_SUMMARY = f"""
 WITH {_ATTRIBUTIONS}
 SELECT *, (row_number() OVER (ORDER BY sum_abs DESC, feature))::INT AS feature_rank
-FROM (SELECT feature, count(*) AS n, sum(abs(attribution)) AS sum_abs, min(attribution) AS min_value,
+FROM (SELECT feature, count(*) AS n, sum(abs(attribution)) AS sum_abs,
+    min(attribution) AS min_value,
              quantile_cont(attribution, 0.25) AS p25, quantile_cont(attribution, 0.5) AS p50,
              quantile_cont(attribution, 0.75) AS p75, max(attribution) AS max_value,
              {_correlation("feature_value")} AS value_corr

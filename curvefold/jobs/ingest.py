@@ -23,15 +23,20 @@ def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every record of the source files: its main values, and its fields counted by kind."""
     numbers = [TIME, "mean_part_size", "encaps_rate", TARGET]
     body = _source_files(spark, data_dir).body([FORMULATION, *numbers])
-    line = F.col("line_text")
-    return body.records.select(
-        *LINE_KEYS,
-        body.integer(FORMULATION),
-        *map(body.number, numbers),
-        fields.count_numbers(line).alias("n_numbers"),
-        fields.count_missing(line).alias("n_missing"),
-        "n_fields",
-    ).selectExpr("* EXCEPT (n_fields)", "n_fields - n_numbers - n_missing AS n_text")
+    values = body.records.select(
+        *LINE_KEYS, body.integer(FORMULATION), *map(body.number, numbers), "line_text"
+    )
+    kinds = F.col("kinds")
+    counts = {
+        "n_numbers": F.length(kinds) - fields.count_kinds(kinds, "missing", "text"),
+        "n_missing": fields.count_kinds(kinds, "missing"),
+        "n_text": fields.count_kinds(kinds, "text"),
+    }
+    return (
+        values.withColumn("kinds", fields.kinds(F.col("line_text")))
+        .withColumns(counts)
+        .drop("line_text", "kinds")
+    )
 
 
 def assign_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +44,14 @@ def assign_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_files(spark, data_dir).infer_schemas()
 
 
-def validate_source_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_source_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the source lines that cannot enter a study, each with its reason."""
     with new_output(spark, output, "validate_source_lines") as folder:
-        return folder.write_table("quarantine", _source_files(spark, data_dir).rejected(FORMULATION, TARGET))
+        return folder.write_table(
+            "quarantine", _source_files(spark, data_dir).rejected(FORMULATION, TARGET)
+        )
 
 
 def load_and_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,14 +65,18 @@ def load_and_profile(spark: SparkSession, data_dir: str, output: str | None = No
 
 def read_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the reduced held-out fold files by column name, in numeric fold order."""
-    files = fold_files.held_out_files(tables.read(spark, data_dir, "fold_lines"), fold_files.REDUCED)
+    files = fold_files.held_out_files(
+        tables.read(spark, data_dir, "fold_lines"), fold_files.REDUCED
+    )
     columns = [*CORE_FEATURES, TARGET]
     return fold_files.stack_folds(files, columns).select(*LINE_KEYS, FOLD, "row_no", *columns)
 
 
 def restore_fold_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows of reduced fold files their formulation and time back from the full files."""
-    return fold_files.restore_groups(tables.read(spark, data_dir, "fold_lines"), FORMULATION, TIME, TARGET)
+    return fold_files.restore_groups(
+        tables.read(spark, data_dir, "fold_lines"), FORMULATION, TIME, TARGET
+    )
 
 
 def audit_fold_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +85,9 @@ def audit_fold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.withColumnRenamed("n_groups", "n_formulations")
 
 
-def merge_incoming_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_incoming_points(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert delivered measurements and corrections into the study table, and list its rows.
 
     The table in ``output`` begins as a copy of release_points; later runs merge into what is there.
@@ -83,5 +98,11 @@ def merge_incoming_points(spark: SparkSession, data_dir: str, output: str | None
     merged = table.merge(tables.read(spark, data_dir, "incoming_points"))
     features = tables.wide_roles(merged.drop(DELIVERY_ID, OUTCOME)).features
     return merged.select(
-        ROW_ID, OUTCOME, DELIVERY_ID, FORMULATION, finite(TIME), finite(TARGET), count_finite(features).alias("n_finite")
+        ROW_ID,
+        OUTCOME,
+        DELIVERY_ID,
+        FORMULATION,
+        finite(TIME),
+        finite(TARGET),
+        count_finite(features).alias("n_finite"),
     )

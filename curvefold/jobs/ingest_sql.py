@@ -14,7 +14,10 @@ def _number(field: str) -> str:
 
 
 def _integer(field: str) -> str:
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]{{1,18}}') THEN TRY_CAST({field} AS BIGINT) END"
+    return (
+        f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]{{1,18}}') "
+        f"THEN TRY_CAST({field} AS BIGINT) END"
+    )
 
 
 def _missing(field: str) -> str:
@@ -24,9 +27,11 @@ def _missing(field: str) -> str:
 def _body(table: str) -> str:
     return f"""
 split AS (
-    SELECT *, list_transform(string_split(line_text, chr(9)), lambda f: trim(f, ' ' || chr(13))) AS fields
+    SELECT *, list_transform(string_split(line_text, chr(9)),
+        lambda f: trim(f, ' ' || chr(13))) AS fields
     FROM {table}),
-headers AS (SELECT file_name, list_transform(fields, lambda f: lower(f)) AS names FROM split WHERE line_no = 1),
+headers AS (SELECT file_name, list_transform(fields, lambda f: lower(f)) AS names FROM split
+    WHERE line_no = 1),
 body AS (
     SELECT *, coalesce(len(fields) = len(names), false) AS is_record
     FROM split LEFT JOIN headers USING (file_name)
@@ -53,19 +58,23 @@ held_out AS (
 PARSED_RECORDS = f"""
 WITH {_body("source_lines")}
 SELECT file_name, line_no, {_integer(_field("formulation_no"))} AS formulation_no,
-       {_number(_field("time_days"))} AS time_days, {_number(_field("mean_part_size"))} AS mean_part_size,
+       {_number(_field("time_days"))} AS time_days,
+       {_number(_field("mean_part_size"))} AS mean_part_size,
        {_number(_field("encaps_rate"))} AS encaps_rate, {_number(_field("q_perc"))} AS q_perc,
        list_count(list_transform(fields, lambda f: {_number("f")}))::INT AS n_numbers,
        len(list_filter(fields, lambda f: {_missing("f")}))::INT AS n_missing,
-       len(list_filter(fields, lambda f: NOT {_missing("f")} AND {_number("f")} IS NULL))::INT AS n_text
+       len(list_filter(fields, lambda f: NOT {_missing("f")} AND {_number("f")} IS NULL))::INT
+           AS n_text
 FROM body WHERE is_record
 """
 
 FILE_SCHEMAS = f"""
 WITH {_body("source_lines")},
-cells AS (SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS f FROM body WHERE is_record),
+cells AS (SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS f
+    FROM body WHERE is_record),
 header_cells AS (
-    SELECT file_name, len(names) AS width, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name
+    SELECT file_name, len(names) AS width, generate_subscripts(names, 1) AS column_no,
+           unnest(names) AS column_name
     FROM headers),
 counts AS (
     SELECT file_name, width, column_no, column_name, count({_number("f")}) AS n_numbers,
@@ -74,8 +83,10 @@ counts AS (
     FROM header_cells LEFT JOIN cells USING (file_name, column_no)
     GROUP BY file_name, width, column_no, column_name)
 SELECT file_name, column_no::INT AS column_no, column_name,
-       CASE column_no WHEN 1 THEN 'group' WHEN width THEN 'target' ELSE 'feature' END AS column_role,
-       CASE WHEN n_text > 0 THEN 'string' WHEN n_numbers > 0 AND n_numbers = n_integers THEN 'bigint'
+       CASE column_no WHEN 1 THEN 'group' WHEN width
+           THEN 'target' ELSE 'feature' END AS column_role,
+       CASE WHEN n_text > 0 THEN 'string' WHEN n_numbers > 0 AND n_numbers = n_integers
+           THEN 'bigint'
             ELSE 'double' END AS data_type,
        n_missing, n_text
 FROM counts
@@ -83,7 +94,8 @@ FROM counts
 
 REJECTED_LINES = f"""
 WITH {_JUDGED}
-SELECT file_name, line_no, reason, len(fields)::INT AS n_fields, line_text FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, reason, len(fields)::INT AS n_fields, line_text FROM judged
+WHERE reason IS NOT NULL
 """
 
 SOURCE_PROFILE = f"""
@@ -95,13 +107,15 @@ cells AS (
     SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS f
     FROM judged WHERE reason IS NULL)
 SELECT column_name, {PROFILE}
-FROM (SELECT column_name, {_number("f")} AS value FROM places LEFT JOIN cells USING (file_name, column_no))
+FROM (SELECT column_name, {_number("f")} AS value FROM places
+    LEFT JOIN cells USING (file_name, column_no))
 GROUP BY column_name
 """
 
 STACKED_FOLDS = f"""
 WITH {_HELD_OUT}
-SELECT file_name, line_no, fold_no, row_number() OVER (ORDER BY fold_no, file_name, line_no) AS row_no,
+SELECT file_name, line_no, fold_no,
+       row_number() OVER (ORDER BY fold_no, file_name, line_no) AS row_no,
        {", ".join(f"{_number(_field(name))} AS {name}" for name in (*CORE_FEATURES, "q_perc"))}
 FROM body WHERE is_record AND folder = '10cv_FS'
 """
@@ -109,8 +123,10 @@ FROM body WHERE is_record AND folder = '10cv_FS'
 RESTORED_GROUPS = f"""
 WITH {_HELD_OUT},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY batch, fold_no, folder ORDER BY file_name, line_no) AS row_no,
-           {_number(_field("q_perc"))} AS q_perc, {_integer(_field("formulation_no"))} AS formulation_no,
+    SELECT *, row_number()
+        OVER (PARTITION BY batch, fold_no, folder ORDER BY file_name, line_no) AS row_no,
+           {_number(_field("q_perc"))} AS q_perc,
+           {_integer(_field("formulation_no"))} AS formulation_no,
            {_number(_field("time_days"))} AS time_days
     FROM body QUALIFY is_record)
 SELECT reduced.file_name, reduced.line_no, fold_no, row_no, reduced.q_perc, partner.formulation_no,
@@ -123,12 +139,16 @@ FOLD_AUDIT = f"""
 WITH {_HELD_OUT},
 lines AS (
     SELECT batch, fold_no, folder, is_record,
-           CASE WHEN is_record AND folder = '10cv_orig' THEN {_integer(_field("formulation_no"))} END AS formulation_no
+           CASE WHEN is_record AND folder = '10cv_orig'
+               THEN {_integer(_field("formulation_no"))} END AS formulation_no
     FROM body),
-leaked AS (SELECT formulation_no AS leaked_no FROM lines GROUP BY ALL HAVING count(DISTINCT fold_no) > 1),
-expected AS (SELECT batch, fold_no FROM held_out UNION SELECT batch, unnest(range(1, 11))::INT FROM held_out)
+leaked AS (SELECT formulation_no AS leaked_no FROM lines GROUP BY ALL
+    HAVING count(DISTINCT fold_no) > 1),
+expected AS (SELECT batch, fold_no FROM held_out UNION SELECT batch, unnest(range(1, 11))::INT
+    FROM held_out)
 SELECT batch, fold_no, count(*) FILTER (is_record AND folder = '10cv_orig') AS n_full,
-       count(*) FILTER (is_record AND folder = '10cv_FS') AS n_reduced, count(*) FILTER (NOT is_record) AS n_ragged,
+       count(*) FILTER (is_record AND folder = '10cv_FS') AS n_reduced,
+       count(*) FILTER (NOT is_record) AS n_ragged,
        count(DISTINCT formulation_no) AS n_formulations, count(DISTINCT leaked_no) AS n_leaked,
        n_full > 0 AND n_full = n_reduced AND n_ragged = 0 AND n_leaked = 0 AS sound
 FROM expected LEFT JOIN lines USING (batch, fold_no) LEFT JOIN leaked ON leaked_no = formulation_no

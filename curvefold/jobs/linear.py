@@ -10,12 +10,17 @@ from curvefold.models.linear import ElasticNet
 from curvefold.models.moments import moments_by, total
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators import validation
-from curvefold.operators.folds import FOLD, SIDE, TEST
-from curvefold.operators.metrics import curves, error_metrics, regression_metrics, rmse
-from curvefold.operators.splits import TRIAL, by_trial, draw_splits
-from curvefold.operators.validation import BOTH_ERRORS, CV_PREDICTION, TRAIN_PREDICTION, cross_validate_linear
+from curvefold.operators.folds import FOLD
+from curvefold.operators.metrics import curves, regression_metrics, rmse
+from curvefold.operators.splits import draw_splits
+from curvefold.operators.validation import (
+    BOTH_ERRORS,
+    CV_PREDICTION,
+    TRAIN_PREDICTION,
+    SubsetValidation,
+    cross_validate_linear,
+)
 from curvefold.plans.bounded import local_table, rank_of
-from curvefold.plans.skew import with_group_totals
 from curvefold.plans.workspace import checkpointed, new_output
 from curvefold.roles import Roles
 from curvefold.sources import fold_files
@@ -45,10 +50,22 @@ def fit_elastic_net(spark: SparkSession, data_dir: str, learner: ElasticNet = SP
     solution = learner.solve(moments)
     objective = learner.objective(moments, solution)
     rows = [
-        (feature, mean if count else None, deviation, value, value / deviation if deviation else 0.0, objective)
-        for feature, count, mean, deviation, value in zip(features, moments.counts, moments.centre, moments.deviations, solution)
+        (
+            feature,
+            mean if count else None,
+            deviation,
+            value,
+            value / deviation if deviation else 0.0,
+            objective,
+        )
+        for feature, count, mean, deviation, value in zip(
+            features, moments.counts, moments.centre, moments.deviations, solution
+        )
     ]
-    schema = "feature STRING, mean_value DOUBLE, deviation DOUBLE, std_coefficient DOUBLE, coefficient DOUBLE, objective DOUBLE"
+    schema = (
+        "feature STRING, mean_value DOUBLE, deviation DOUBLE, std_coefficient DOUBLE, "
+        "coefficient DOUBLE, objective DOUBLE"
+    )
     return local_table(spark, rows, schema)
 
 
@@ -63,7 +80,9 @@ def group_cv_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each formulation's error under a line on time alone that was fitted without its fold."""
     points, _ = tables.folded_points(spark, data_dir)
     lines = cross_validate_linear(points, CORE_ROLES.with_features([TIME]), LEAST_SQUARES)
-    return regression_metrics(predict(points, lines.out_of_fold), TARGET, [FORMULATION, FOLD], "n_rows", "rmse")
+    return regression_metrics(
+        predict(points, lines.out_of_fold), TARGET, [FORMULATION, FOLD], "n_rows", "rmse"
+    )
 
 
 def oof_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,7 +92,9 @@ def oof_predictions(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     points, folds = tables.folded_points(spark, data_dir)
     ridge = cross_validate_linear(points, CORE_ROLES, RIDGE)
-    scored = predict(points, ridge.out_of_fold).select(ROW_ID, FORMULATION, FOLD, TIME, TARGET, PREDICTION)
+    scored = predict(points, ridge.out_of_fold).select(
+        ROW_ID, FORMULATION, FOLD, TIME, TARGET, PREDICTION
+    )
     with new_output(spark, output, "oof_predictions") as folder:
         for fold_no, model in ridge.fold_models.items():
             save_model(model, folder / "fold_models" / f"fold_{fold_no}")
@@ -82,24 +103,30 @@ def oof_predictions(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge model's metrics on each fold, pooled over the folds, and on its own training rows."""
+    """The ridge model's metrics on each fold, pooled over the folds, and on its training rows."""
     points, _ = tables.folded_points(spark, data_dir)
     scored = cross_validate_linear(points, CORE_ROLES, RIDGE).with_both_predictions(points)
-    scopes = f"'fold', {FOLD}, {CV_PREDICTION}, 'pooled', 0, {CV_PREDICTION}, 'train', 0, {TRAIN_PREDICTION}"
+    scopes = (
+        f"'fold', {FOLD}, {CV_PREDICTION}, 'pooled', 0, {CV_PREDICTION}, 'train', 0, "
+        f"{TRAIN_PREDICTION}"
+    )
     scoped = scored.selectExpr(TARGET, f"stack(3, {scopes}) AS (scope, {FOLD}, {PREDICTION})")
     return regression_metrics(scoped, TARGET, ["scope", FOLD], "n_rows", "mse", "rmse", "mae", "r2")
 
 
 def worst_formulations(spark: SparkSession, data_dir: str, n_worst: int = 20) -> DataFrame:
-    """The formulations that the ridge model predicts worst when unseen, beside their training error."""
+    """The formulations that the ridge model predicts worst when unseen, with both errors."""
     points, _ = tables.folded_points(spark, data_dir)
     scored = cross_validate_linear(points, CORE_ROLES, RIDGE).with_both_predictions(points)
     errors = scored.groupBy(FORMULATION, FOLD).agg(
-        F.count("*").alias("n_rows"), *(rmse(TARGET, column).alias(name) for name, column in BOTH_ERRORS.items())
+        F.count("*").alias("n_rows"),
+        *(rmse(TARGET, column).alias(name) for name, column in BOTH_ERRORS.items()),
     )
     order = [F.desc("cv_rmse"), FORMULATION]
     worst = errors.orderBy(*order).limit(n_worst)
-    return worst.select(rank_of(*order).alias("error_rank"), FORMULATION, FOLD, "n_rows", "cv_rmse", "train_rmse")
+    return worst.select(
+        rank_of(*order).alias("error_rank"), FORMULATION, FOLD, "n_rows", "cv_rmse", "train_rmse"
+    )
 
 
 def fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,41 +134,68 @@ def fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     points, folds = tables.folded_points(spark, data_dir)
     scored = cross_validate_linear(points, CORE_ROLES, RIDGE).with_both_predictions(points)
     columns = [ROW_ID, TIME, TARGET, TRAIN_PREDICTION, CV_PREDICTION]
-    numbered = curves(scored.select(FORMULATION, *columns), CORE_ROLES, BOTH_ERRORS, folds.largest_group)
+    numbered = curves(
+        scored.select(FORMULATION, *columns), CORE_ROLES, BOTH_ERRORS, folds.largest_group
+    )
     return numbered.select(FORMULATION, "point_no", *columns, *BOTH_ERRORS)
 
 
 def split_trial_errors(spark: SparkSession, data_dir: str, n_trials: int = 6) -> DataFrame:
     """The ridge model's errors on several random splits, which show how much the split matters."""
-    points = tables.usable_points(spark, data_dir).select(*CORE_ROLES.table_columns)
+    points = tables.usable_points(spark, data_dir)
     splits = draw_splits(points, FORMULATION, n_trials, seed=SEED)
-    scored = predict(by_trial(points, splits), validation.fit_on_splits(points, CORE_ROLES, RIDGE, splits))
-    errors = scored.groupBy(TRIAL, FORMULATION, SIDE).agg(*error_metrics(TARGET, "n_rows", "rmse"))
-    test_rows = F.when(F.col(SIDE) == TEST, F.col("n_rows"))
-    pooled = {"test_rows": F.sum(test_rows), "test_squares": F.sum(test_rows * F.pow("rmse", 2))}
-    n_groups = splits[0].n_train_groups + splits[0].n_test_groups
-    return with_group_totals(errors, [TRIAL], pooled, n_groups).selectExpr(
-        *errors.columns, "sqrt(test_squares / test_rows) AS trial_rmse"
+    return validation.errors_by_split(
+        points, CORE_ROLES, validation.fit_on_splits(points, CORE_ROLES, RIDGE, splits)
     )
 
 
+def _ridge_subsets(spark: SparkSession, data_dir: str) -> SubsetValidation:
+    points, _ = tables.folded_points(spark, data_dir, wide=True)
+    features = tables.wide_roles(points).features
+    return SubsetValidation(moments_by(points, FOLD, packed(features), TARGET), features, RIDGE)
+
+
 def select_and_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """What selection costs or gains: the ridge model's errors with all features and with fewer.
 
     Every fit and every error follows from the folds' moments, so the wide table is read once.
     """
-    points, folds = tables.folded_points(spark, data_dir, wide=True)
-    features = tables.wide_roles(points).features
-    by_fold = moments_by(points, FOLD, packed(features), TARGET)
-    scores = RIDGE.fit(total(by_fold.values()), features).scaled_importances
-    rows = []
+    ridge, rows = _ridge_subsets(spark, data_dir), []
     for name, threshold in FEATURE_SETS.items():
-        subset = [feature for feature in features if scores[feature] > threshold]
-        rows.append((name, len(subset), folds.n_rows, *validation.subset_errors(by_fold, features, subset, RIDGE)))
-    return local_table(spark, rows, "feature_set STRING, n_features INT, n_rows BIGINT, train_rmse DOUBLE, cv_rmse DOUBLE")
+        subset = ridge.select(threshold)
+        errors = ridge.train_rmse(subset), ridge.cv_rmse(dict.fromkeys(ridge.by_fold, subset))
+        rows.append((name, len(subset), ridge.whole.n_rows, *errors))
+    schema = "feature_set STRING, n_features INT, n_rows BIGINT, train_rmse DOUBLE, cv_rmse DOUBLE"
+    return local_table(spark, rows, schema)
+
+
+def nested_selection_error(
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (0.001, 0.01, 0.03, 0.1)
+) -> DataFrame:
+    """How much it flatters the ridge model to select features on the rows that then validate it.
+
+    For each threshold, cv_rmse selects once on all rows, as the study does, and nested_rmse selects
+    anew without each fold. n_stable counts the features that every fold selects.
+    """
+    ridge, rows = _ridge_subsets(spark, data_dir), []
+    for threshold in thresholds:
+        subset, by_fold = (
+            ridge.select(threshold),
+            {fold: ridge.select(threshold, fold) for fold in ridge.by_fold},
+        )
+        n_stable = len(set.intersection(*map(set, by_fold.values())))
+        flattered, nested = ridge.cv_rmse(dict.fromkeys(by_fold, subset)), ridge.cv_rmse(by_fold)
+        rows.append((threshold, len(subset), n_stable, flattered, nested, nested - flattered))
+    schema = (
+        "threshold DOUBLE, n_features INT, n_stable INT, cv_rmse DOUBLE, nested_rmse DOUBLE, "
+        "optimism DOUBLE"
+    )
+    return local_table(spark, rows, schema)
 
 
-def formulation_error_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def formulation_error_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """From the full-width fold files, each formulation's training and out-of-fold ridge error.
 
     The observed, fitted and out-of-fold curves behind the errors are stored.

@@ -4,7 +4,8 @@ from curvefold.jobs.tables_sql import FOLDS, RMSE
 
 OUT_OF_FOLD_LINE_ERRORS = f"""
 WITH RECURSIVE {FOLDS},
-points AS (SELECT formulation_no, fold_no, time_days, q_perc FROM usable JOIN folds USING (formulation_no)),
+points AS (SELECT formulation_no, fold_no, time_days, q_perc FROM usable
+    JOIN folds USING (formulation_no)),
 lines AS (
     SELECT held_out, avg(time_days) AS mean_time, avg(q_perc) AS mean_target,
            if(min(time_days) < max(time_days), regr_slope(q_perc, time_days), 0) AS slope

@@ -21,7 +21,9 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each delivery with the saved leader exactly once, and append it to a table."""
     folder = output_folder(spark, output, "stream_predict")
-    scored = monitors.scored_once(_deliveries(spark, data_dir), tables.saved_leader(spark, data_dir), CORE_ROLES)
+    scored = monitors.scored_once(
+        _deliveries(spark, data_dir), tables.saved_leader(spark, data_dir), CORE_ROLES
+    )
     monitors.append_to_table(scored, folder).awaitTermination()
     return monitors.read_appended(folder, scored.schema)
 
@@ -29,7 +31,9 @@ def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None
 def stream_group_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each formulation's error under the saved leader current, taking back corrected rows."""
     folder = output_folder(spark, output, "stream_group_error")
-    monitor = GroupErrorMonitor(_deliveries(spark, data_dir), tables.saved_leader(spark, data_dir), CORE_ROLES, folder)
+    monitor = GroupErrorMonitor(
+        _deliveries(spark, data_dir), tables.saved_leader(spark, data_dir), CORE_ROLES, folder
+    )
     monitor.start().awaitTermination()
     return monitor.read()
 
@@ -37,8 +41,12 @@ def stream_group_error(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track the saved leader's error by day of measurement, and flag days above the RMSE limit."""
     leader = tables.saved_leader(spark, data_dir)
-    errors = monitors.daily_errors(_deliveries(spark, data_dir), leader, CORE_ROLES, "measured_at", RMSE_LIMIT)
-    query, table = monitors.keep_current(errors, ["measured_day"], output_folder(spark, output, "stream_daily_error"))
+    errors = monitors.daily_errors(
+        _deliveries(spark, data_dir), leader, CORE_ROLES, "measured_at", RMSE_LIMIT
+    )
+    query, table = monitors.keep_current(
+        errors, ["measured_day"], output_folder(spark, output, "stream_daily_error")
+    )
     query.awaitTermination()
     return table.read()
 
@@ -46,6 +54,8 @@ def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None =
 def stream_describe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running statistics of the delivered features and targets."""
     statistics = monitors.running_statistics(_deliveries(spark, data_dir), [*CORE_FEATURES, TARGET])
-    query, table = monitors.keep_current(statistics, ["column_name"], output_folder(spark, output, "stream_describe"))
+    query, table = monitors.keep_current(
+        statistics, ["column_name"], output_folder(spark, output, "stream_describe")
+    )
     query.awaitTermination()
     return table.read()

@@ -1,18 +1,29 @@
 """DuckDB SQL for what the streaming jobs hold once all deliveries have arrived."""
 
-from curvefold.jobs.tables_sql import CORE_NAMES, CORE_VALUES, MAE, RMSE, SCORED_DELIVERIES, deviation, finite
+from curvefold.jobs.tables_sql import (
+    CORE_NAMES,
+    CORE_VALUES,
+    MAE,
+    RMSE,
+    SCORED_DELIVERIES,
+    deviation,
+    finite,
+)
 
 DELIVERY_PREDICTIONS = f"""
 WITH RECURSIVE {SCORED_DELIVERIES}
-SELECT delivery_id, row_id, formulation_no, {finite("time_days")} AS time_days, {finite("q_perc")} AS q_perc,
+SELECT delivery_id, row_id, formulation_no, {finite("time_days")} AS time_days,
+       {finite("q_perc")} AS q_perc,
        prediction
 FROM scored
 """
 
 FORMULATION_ERRORS = f"""
 WITH RECURSIVE {SCORED_DELIVERIES}
-SELECT formulation_no, count(*) AS n_rows, {RMSE} AS rmse, {MAE} AS mae, max(delivery_id) AS last_delivery_id
-FROM current_deliveries WHERE formulation_no IS NOT NULL AND isfinite(q_perc) GROUP BY formulation_no
+SELECT formulation_no, count(*) AS n_rows, {RMSE} AS rmse, {MAE} AS mae,
+       max(delivery_id) AS last_delivery_id
+FROM current_deliveries WHERE formulation_no IS NOT NULL AND isfinite(q_perc)
+GROUP BY formulation_no
 """
 
 DAILY_ERRORS = f"""
@@ -23,9 +34,11 @@ FROM scored WHERE measured_at IS NOT NULL AND isfinite(q_perc) GROUP BY measured
 """
 
 DELIVERY_STATISTICS = f"""
-SELECT column_name, count(value) AS n, count(*) - count(value) AS n_missing, avg(value) AS mean_value,
+SELECT column_name, count(value) AS n, count(*) - count(value) AS n_missing,
+       avg(value) AS mean_value,
        {deviation("value")} AS std_value, min(value) AS min_value, max(value) AS max_value
-FROM (SELECT unnest({CORE_NAMES} || ['q_perc']) AS column_name, unnest({CORE_VALUES} || [{finite("q_perc")}]) AS value
+FROM (SELECT unnest({CORE_NAMES} || ['q_perc']) AS column_name,
+    unnest({CORE_VALUES} || [{finite("q_perc")}]) AS value
       FROM (SELECT DISTINCT ON (delivery_id) * FROM incoming_points))
 GROUP BY column_name
 """

@@ -16,20 +16,34 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(tables.read(spark, data_dir, "release_points").drop(ROW_ID))
 
 
-def describe_columns_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+def describe_columns_approx(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+) -> DataFrame:
     """The same in fewer passes: a quartile is an observed value whose rank may be slightly off."""
-    return describe(tables.read(spark, data_dir, "release_points").drop(ROW_ID), rank_error=rank_error)
+    return describe(
+        tables.read(spark, data_dir, "release_points").drop(ROW_ID), rank_error=rank_error
+    )
 
 
-def head_tail_rows(spark: SparkSession, data_dir: str, n_head: int = 15, n_tail: int = 5) -> DataFrame:
+def head_tail_rows(
+    spark: SparkSession, data_dir: str, n_head: int = 15, n_tail: int = 5
+) -> DataFrame:
     """Preview the first and the last measurements by row id."""
-    points = tables.read(spark, data_dir, "release_points").select(ROW_ID, FORMULATION, finite(TIME), finite(TARGET))
-    head = head_rows(points, [ROW_ID], n_head).select(F.lit("head").alias("edge"), "row_no", *points.columns)
-    tail = tail_rows(points, [ROW_ID], n_tail).select(F.lit("tail").alias("edge"), "row_no", *points.columns)
+    points = tables.read(spark, data_dir, "release_points").select(
+        ROW_ID, FORMULATION, finite(TIME), finite(TARGET)
+    )
+    head = head_rows(points, [ROW_ID], n_head).select(
+        F.lit("head").alias("edge"), "row_no", *points.columns
+    )
+    tail = tail_rows(points, [ROW_ID], n_tail).select(
+        F.lit("tail").alias("edge"), "row_no", *points.columns
+    )
     return head.union(tail)
 
 
 def group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every formulation's observed release curve, point by point in time order."""
     points = tables.usable_points(spark, data_dir).select(*CORE_ROLES.report_columns)
-    return curves(points, CORE_ROLES).select(FORMULATION, "point_no", "n_points", ROW_ID, TIME, TARGET)
+    return curves(points, CORE_ROLES).select(
+        FORMULATION, "point_no", "n_points", ROW_ID, TIME, TARGET
+    )

@@ -5,13 +5,24 @@ from pyspark.sql import functions as F
 
 from curvefold.functions.columns import count_finite
 from curvefold.jobs import tables
-from curvefold.jobs.tables import CORE_FEATURES, CORE_ROLES, FORMULATION, N_FOLDS, ROW_ID, SEED, TARGET, TIME
+from curvefold.jobs.tables import (
+    CORE_FEATURES,
+    CORE_ROLES,
+    FORMULATION,
+    N_FOLDS,
+    ROW_ID,
+    SEED,
+    TARGET,
+    TIME,
+)
 from curvefold.operators.features import feature_means, fill_missing
 from curvefold.operators.folds import FOLD, SIDE, TRAIN, assign_folds, both_sides, describe_sides
 from curvefold.operators.splits import TRIAL, by_trial, draw_splits
 from curvefold.plans.skew import spread
 from curvefold.plans.workspace import new_output
+from curvefold.roles import Roles
 from curvefold.sources import text_sets
+from curvefold.sources.folders import Folder
 
 
 def group_shuffle_split(spark: SparkSession, data_dir: str, n_trials: int = 6) -> DataFrame:
@@ -31,13 +42,17 @@ def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the distribution of the target on both sides of every fold."""
     points = tables.usable_points(spark, data_dir)
     sides = describe_sides(points, assign_folds(points, CORE_ROLES, N_FOLDS))
-    return sides.withColumnsRenamed({"n_groups": "n_formulations", "target_mean": "q_mean", "target_std": "q_std"})
+    return sides.withColumnsRenamed(
+        {"n_groups": "n_formulations", "target_mean": "q_mean", "target_std": "q_std"}
+    )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete numeric model input, with every gap filled by its training-side mean."""
     points, _ = tables.folded_points(spark, data_dir)
-    sided = points.select(ROW_ID, FORMULATION, tables.holdout_side().alias(SIDE), *CORE_FEATURES, TARGET)
+    sided = points.select(
+        ROW_ID, FORMULATION, tables.holdout_side().alias(SIDE), *CORE_FEATURES, TARGET
+    )
     return fill_missing(sided, feature_means(sided.where(F.col(SIDE) == TRAIN), CORE_FEATURES))
 
 
@@ -48,11 +63,26 @@ def write_split(spark: SparkSession, data_dir: str, output: str | None = None) -
     with new_output(spark, output, "write_split") as folder:
         text_sets.write_split(split.attach(spread(points, roles.keys)), roles, folder / "split")
     stored = text_sets.read_sets(folder / "split")
-    return stored.select(ROW_ID, SIDE, FORMULATION, TIME, TARGET, count_finite(roles.features).alias("n_finite"))
+    return stored.select(
+        ROW_ID, SIDE, FORMULATION, TIME, TARGET, count_finite(roles.features).alias("n_finite")
+    )
+
+
+def _stored_totals(folder: Folder, width: str, roles: Roles, by: list[str]) -> DataFrame:
+    stored = text_sets.read_sets(folder / width).withColumn(
+        "n_finite", count_finite(roles.features)
+    )
+    return stored.groupBy(F.lit(width).alias("width"), *by).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(FORMULATION).alias("n_formulations"),
+        F.lit(len(roles.features)).alias("n_features"),
+        F.sum("n_finite").alias("n_finite"),
+        F.sum(TARGET).alias("q_sum"),
+    )
 
 
 def export_folds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store ten folds as tab-separated text in full and reduced width, and total the sets read back.
+    """Store ten folds as tab-separated text in full and reduced width; total the sets read back.
 
     Each row is stored once per width: a fold's training set is the other nine folds' files.
     """
@@ -61,22 +91,25 @@ def export_folds(spark: SparkSession, data_dir: str, output: str | None = None)
     folded = assign_folds(points, CORE_ROLES, N_FOLDS).attach(spread(points, CORE_ROLES.keys))
     with new_output(spark, output, "export_folds") as folder:
         text_sets.write_folds_in_widths(folded, widths, folder)
-
-    def totals_by_fold(width: str) -> DataFrame:
-        features = widths[width].features
-        stored = text_sets.read_sets(folder / width).select(FOLD, FORMULATION, TARGET, count_finite(features).alias("n"))
-        return stored.groupBy(F.lit(width).alias("width"), FOLD, F.lit(len(features)).alias("n_features")).agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(FORMULATION).alias("n_formulations"),
-            F.sum("n").alias("n_finite"),
-            F.sum(TARGET).alias("q_sum"),
-        )
-
-    sets = both_sides(totals_by_fold(text_sets.FULL).union(totals_by_fold(text_sets.REDUCED)), N_FOLDS)
-    return sets.groupBy("width", FOLD, SIDE).agg(
+    by_fold = [_stored_totals(folder, width, roles, [FOLD]) for width, roles in widths.items()]
+    sets = both_sides(by_fold[0].union(by_fold[1]), N_FOLDS).groupBy("width", FOLD, SIDE)
+    return sets.agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_formulations").alias("n_formulations"),
         F.max("n_features").alias("n_features"),
         F.sum("n_finite").alias("n_finite"),
         F.sum("q_sum").alias("q_sum"),
     )
+
+
+def export_fold_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a training and a test set of its own for every fold, for tools that cannot share files.
+
+    That writes each row ten times, so only the core features go in. The sets are totalled as read
+    back.
+    """
+    points = tables.usable_points(spark, data_dir)
+    folded = assign_folds(points, CORE_ROLES, N_FOLDS).attach(spread(points, CORE_ROLES.keys))
+    with new_output(spark, output, "export_fold_pairs") as folder:
+        text_sets.write_folds(folded, CORE_ROLES, folder / text_sets.REDUCED, pairs=True)
+    return _stored_totals(folder, text_sets.REDUCED, CORE_ROLES, [FOLD, SIDE])

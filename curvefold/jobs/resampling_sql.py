@@ -12,7 +12,9 @@ sides AS (
 
 
 def _filled(name: str) -> str:
-    return f"coalesce({finite(name)}, avg({finite(name)}) FILTER (fold_no <= 7) OVER (), 0) AS {name}"
+    return (
+        f"coalesce({finite(name)}, avg({finite(name)}) FILTER (fold_no <= 7) OVER (), 0) AS {name}"
+    )
 
 
 FOLD_ASSIGNMENT = f"WITH RECURSIVE {FOLDS} SELECT * FROM folds"
@@ -34,8 +36,11 @@ FROM usable JOIN folds USING (formulation_no)
 EXPORTED_SETS = f"""
 WITH RECURSIVE {_SIDES}, {FINITE_COUNTS}
 SELECT width, fold_no, side, count(*) AS n_rows, count(DISTINCT formulation_no) AS n_formulations,
-       if(width = 'full', (SELECT count(*) - 3 FROM (DESCRIBE release_points)), 21)::INT AS n_features,
+       if(width = 'full', (SELECT count(*) - 3 FROM (DESCRIBE release_points)),
+           21)::INT AS n_features,
        sum(if(width = 'full', n_all, n_core))::BIGINT AS n_finite, sum(q_perc) AS q_sum
 FROM (SELECT *, unnest(['full', 'reduced']) AS width FROM sides JOIN finite_counts USING (row_id))
 GROUP BY width, fold_no, side
 """
+
+EXPORTED_PAIRS = f"SELECT * FROM ({EXPORTED_SETS}) WHERE width = 'reduced'"

@@ -1,5 +1,7 @@
 """Jobs over the logs of earlier search runs: their winners, and the features that they select."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,21 @@ USUAL_THRESHOLDS = (0.001, 0.002, 0.005, 0.01)
 
 
 def _model_log(spark: SparkSession, data_dir: str) -> ModelLog:
-    return ModelLog(tables.read(spark, data_dir, "search_models"), tables.read(spark, data_dir, "model_variables"))
+    return ModelLog(
+        tables.read(spark, data_dir, "search_models"),
+        tables.read(spark, data_dir, "model_variables"),
+    )
 
 
 def _fused_scores(log: ModelLog, weighting: str) -> DataFrame:
     selected = is_selected(THRESHOLD).alias("selected")
-    return log.ensemble_scores(weighting).select("ensemble_id", "feature", "total", "score", selected)
+    return log.ensemble_scores(weighting).select(
+        "ensemble_id", "feature", "total", "score", selected
+    )
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's winning split trial, given that a run stops at the first one that is good enough."""
+    """Each run's winning split trial, given that it stops at the first that is good enough."""
     return best_trials(tables.read(spark, data_dir, "search_trials"), RMSE_LIMIT)
 
 
@@ -38,15 +45,26 @@ def model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ensemble's base models with the weights that its metalearner gives them."""
-    return _model_log(spark, data_dir).members(BY_METALEARNER).selectExpr(
-        "ensemble_id", "model_id AS base_model_id", "run_id", "weight", "family AS base_family", "int(n_variables) AS n_features"
+    return (
+        _model_log(spark, data_dir)
+        .members(BY_METALEARNER)
+        .selectExpr(
+            "ensemble_id",
+            "model_id AS base_model_id",
+            "run_id",
+            "weight",
+            "family AS base_family",
+            "int(n_variables) AS n_features",
+        )
     )
 
 
 def rmse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ensemble's base models weighted by training error: 1 for the best and 0 for the worst."""
+    """Every ensemble's base models weighted by training error, from 0 (worst) to 1 (best)."""
     members = _model_log(spark, data_dir).members(BY_RMSE)
-    return members.selectExpr("ensemble_id", "model_id AS base_model_id", "train_rmse", "ratio", "weight")
+    return members.selectExpr(
+        "ensemble_id", "model_id AS base_model_id", "train_rmse", "ratio", "weight"
+    )
 
 
 def importance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +82,21 @@ def ensemble_importance_by_rmse(spark: SparkSession, data_dir: str) -> DataFrame
     return _fused_scores(_model_log(spark, data_dir), BY_RMSE)
 
 
+def ensemble_importance_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``ensemble_importance``, but linear models contribute scaled importances as trees do.
+
+    Raw coefficients depend on units and let a strong negative effect rank last; these do neither.
+    """
+    return _fused_scores(replace(_model_log(spark, data_dir), signed_linear=False), BY_METALEARNER)
+
+
 def weighting_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ensemble, how far the two weightings select the same features."""
     log = _model_log(spark, data_dir)
     by_meta, by_rmse = (
-        _fused_scores(log, weighting).where("selected").select("ensemble_id", "feature", F.lit(True).alias(weighting))
+        _fused_scores(log, weighting)
+        .where("selected")
+        .select("ensemble_id", "feature", F.lit(True).alias(weighting))
         for weighting in (BY_METALEARNER, BY_RMSE)
     )
     counts = (
@@ -80,7 +108,9 @@ def weighting_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col(BY_METALEARNER) & F.col(BY_RMSE)).cast("int").alias("n_both"),
         )
     )
-    ensembles = log.models.where(F.col("family") == ENSEMBLE).selectExpr("model_id AS ensemble_id", "run_id")
+    ensembles = log.models.where(F.col("family") == ENSEMBLE).selectExpr(
+        "model_id AS ensemble_id", "run_id"
+    )
     overlap = F.expr("try_divide(n_both, n_meta + n_rmse - n_both)")
     return ensembles.join(counts, "ensemble_id", "left").fillna(0).withColumn("overlap", overlap)
 
@@ -91,11 +121,13 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def include_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's final feature list: the forced features first, then the selected ones, each once."""
+    """Each run's final features: the forced ones first, then the selected ones, each once."""
     return _model_log(spark, data_dir).feature_lists(THRESHOLD, FORCED_FEATURES)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = USUAL_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = USUAL_THRESHOLDS
+) -> DataFrame:
     """How many features each run's leader would keep at each of several thresholds."""
     log = _model_log(spark, data_dir)
     # The extra row without a score keeps runs whose leader lists no feature.
@@ -108,7 +140,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float,
         )
         for threshold in thresholds
     ]
-    return scores.groupBy("run_id").agg(F.array(*outcomes).alias("outcomes")).select("run_id", F.inline("outcomes"))
+    return (
+        scores.groupBy("run_id")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("run_id", F.inline("outcomes"))
+    )
 
 
 def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:

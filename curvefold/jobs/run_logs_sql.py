@@ -8,10 +8,10 @@ def _scaled(value: str) -> str:
     return f"coalesce(({value} - {low}) / nullif({high} - {low}, 0), 1)"
 
 
-def _fused(weights: str) -> str:
+def _fused(weights: str, contribution: str = "contribution") -> str:
     return f"""
     SELECT *, {_scaled("total")} AS score, score > 0.01 AS selected
-    FROM (SELECT ensemble_id, feature, sum(weight * contribution) AS total
+    FROM (SELECT ensemble_id, feature, sum(weight * {contribution}) AS total
           FROM {weights} JOIN reports ON model_id = base_model_id GROUP BY ensemble_id, feature)"""
 
 
@@ -34,7 +34,8 @@ error_weights AS (
     FROM (SELECT ensemble_id, base_model_id, train_rmse,
                  sum(train_rmse) OVER (PARTITION BY ensemble_id) / train_rmse AS ratio
           FROM meta_weights JOIN search_models ON model_id = base_model_id
-          WHERE isfinite(train_rmse) AND train_rmse > 0 AND model_id IN (SELECT model_id FROM listed))),
+          WHERE isfinite(train_rmse) AND train_rmse > 0 AND model_id IN (SELECT model_id
+              FROM listed))),
 meta_scores AS ({_fused("meta_weights")}),
 error_scores AS ({_fused("error_weights")}),
 leaders AS (
@@ -42,17 +43,22 @@ leaders AS (
     WHERE isfinite(holdout_rmse) ORDER BY run_id, holdout_rmse, model_id),
 leader_scores AS (
     SELECT run_id, feature, model_id, score
-    FROM leaders JOIN (SELECT model_id, feature, scaled_importance AS score FROM reports WHERE family <> 'ensemble'
-                       UNION ALL SELECT ensemble_id, feature, score FROM meta_scores) USING (model_id)),
+    FROM leaders JOIN (SELECT model_id, feature, scaled_importance AS score FROM reports
+        WHERE family <> 'ensemble'
+                       UNION ALL SELECT ensemble_id, feature, score
+                       FROM meta_scores) USING (model_id)),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY score DESC, feature))::INT AS feature_rank
+    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY score DESC, feature))::INT
+        AS feature_rank
     FROM leader_scores WHERE score > 0.01)"""
 
 WINNING_TRIALS = f"""
 WITH trials AS (
     SELECT *, NOT coalesce(bool_or(rmse <= 15) OVER (
-        PARTITION BY run_id ORDER BY trial_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS used
-    FROM (SELECT DISTINCT run_id, trial_no, random_state, {finite("rmse")} AS rmse FROM search_trials)),
+        PARTITION BY run_id ORDER BY trial_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        false) AS used
+    FROM (SELECT DISTINCT run_id, trial_no, random_state, {finite("rmse")} AS rmse
+        FROM search_trials)),
 winners AS (
     SELECT DISTINCT ON (run_id) run_id, trial_no AS best_trial_no, rmse AS best_rmse, random_state
     FROM trials WHERE used AND rmse IS NOT NULL ORDER BY run_id, rmse, trial_no)
@@ -64,15 +70,18 @@ LEFT JOIN winners USING (run_id)
 """
 
 BEST_MODELS = """
-SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY holdout_rmse, model_id))::INT AS model_rank,
+SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY holdout_rmse, model_id))::INT
+    AS model_rank,
        model_id, family, holdout_rmse AS rmse, holdout_rmse ** 2 AS mse,
-       row_number() OVER (PARTITION BY run_id, family ORDER BY holdout_rmse, model_id) = 1 AS best_of_family
+       row_number() OVER (PARTITION BY run_id, family ORDER BY holdout_rmse,
+           model_id) = 1 AS best_of_family
 FROM search_models WHERE isfinite(holdout_rmse) QUALIFY model_rank <= 10
 """
 
 SINGLE_IMPORTANCES = f"""
 WITH {_LOG}
-SELECT model_id, feature, run_id, family, scaled_importance, contribution FROM reports WHERE family <> 'ensemble'
+SELECT model_id, feature, run_id, family, scaled_importance, contribution FROM reports
+WHERE family <> 'ensemble'
 """
 
 METALEARNER_WEIGHTS = f"""
@@ -89,7 +98,8 @@ WITH {_LOG}
 SELECT ensemble_id, feature, sum(weight * contribution) FILTER (family = 'linear') AS linear_sum,
        sum(weight * contribution) FILTER (family = 'forest') AS forest_sum,
        sum(weight * contribution) FILTER (family = 'boosted') AS boosted_sum,
-       sum(weight * contribution) FILTER (coalesce(family, '') NOT IN ('linear', 'forest', 'boosted')) AS other_sum,
+       sum(weight * contribution)
+           FILTER (coalesce(family, '') NOT IN ('linear', 'forest', 'boosted')) AS other_sum,
        count(*)::INT AS n_models, sum(weight * contribution) AS total
 FROM meta_weights JOIN reports ON model_id = base_model_id GROUP BY ensemble_id, feature
 """
@@ -98,13 +108,16 @@ SCORES_BY_METALEARNER = f"WITH {_LOG} SELECT * FROM meta_scores"
 
 SCORES_BY_ERROR = f"WITH {_LOG} SELECT * FROM error_scores"
 
+UNSIGNED_SCORES = f"WITH {_LOG} {_fused('meta_weights', 'scaled_importance')}"
+
 WEIGHTING_OVERLAP = f"""
 WITH {_LOG},
 choices AS (
     SELECT ensemble_id, meta_scores.selected AS by_meta, error_scores.selected AS by_error
     FROM meta_scores FULL JOIN error_scores USING (ensemble_id, feature))
 SELECT model_id AS ensemble_id, run_id, (count(*) FILTER (by_meta))::INT AS n_meta,
-       (count(*) FILTER (by_error))::INT AS n_rmse, (count(*) FILTER (by_meta AND by_error))::INT AS n_both,
+       (count(*) FILTER (by_error))::INT AS n_rmse,
+       (count(*) FILTER (by_meta AND by_error))::INT AS n_both,
        n_both / nullif(count(*) FILTER (by_meta OR by_error), 0) AS overlap
 FROM search_models LEFT JOIN choices ON choices.ensemble_id = model_id
 WHERE family = 'ensemble' GROUP BY model_id, run_id
@@ -118,14 +131,16 @@ forced AS (
     SELECT DISTINCT run_id, unnest(['diss_ph', 'time_days']) AS feature, unnest([1, 2]) AS forced_no
     FROM search_models)
 SELECT run_id, feature,
-       (row_number() OVER (PARTITION BY run_id ORDER BY forced_no NULLS LAST, feature_rank))::INT AS column_no,
+       (row_number() OVER (PARTITION BY run_id ORDER BY forced_no NULLS LAST, feature_rank))::INT
+           AS column_no,
        forced_no IS NOT NULL AS forced, score
 FROM forced FULL JOIN ranked USING (run_id, feature)
 """
 
 KEPT_BY_THRESHOLD = f"""
 WITH {_LOG}
-SELECT run_id, threshold, count(score)::INT AS n_scored, (count(*) FILTER (score > threshold))::INT AS n_kept
+SELECT run_id, threshold, count(score)::INT AS n_scored,
+       (count(*) FILTER (score > threshold))::INT AS n_kept
 FROM (SELECT run_id, unnest([0.001, 0.002, 0.005, 0.01]::DOUBLE[]) AS threshold FROM leaders)
 LEFT JOIN leader_scores USING (run_id) GROUP BY run_id, threshold
 """

@@ -18,20 +18,24 @@ _SCORED = scored_by_leader("release_points", "row_id")
 
 LEADER_PREDICTIONS = f"""
 WITH RECURSIVE {_SCORED}
-SELECT row_id, formulation_no, {finite("time_days")} AS time_days, {finite("q_perc")} AS q_perc, prediction
+SELECT row_id, formulation_no, {finite("time_days")} AS time_days, {finite("q_perc")} AS q_perc,
+       prediction
 FROM scored
 """
 
 FIRST_ORDER_PREDICTIONS = f"""
 SELECT row_id, 100 - {finite("encaps_rate")} * exp(
-    -abs({finite("time_days")}) / (4 + abs({finite("mean_part_size")} * {finite("polymer_visc")}))) AS prediction
+    -abs({finite("time_days")})
+        / (4 + abs({finite("mean_part_size")} * {finite("polymer_visc")}))) AS prediction
 FROM release_points
 """
 
 ERRORS_BY_METHOD = f"""
 WITH RECURSIVE {_SCORED}
-SELECT segment, count(*) AS n_rows, {BIAS} AS bias, {MSE} AS mse, {RMSE} AS rmse, {MAE} AS mae, {R2} AS r2
-FROM (SELECT q_perc, prediction, unnest([coalesce(prod_method::VARCHAR, 'unknown'), 'all']) AS segment
+SELECT segment, count(*) AS n_rows, {BIAS} AS bias, {MSE} AS mse, {RMSE} AS rmse, {MAE} AS mae,
+       {R2} AS r2
+FROM (SELECT q_perc, prediction,
+    unnest([coalesce(prod_method::VARCHAR, 'unknown'), 'all']) AS segment
       FROM scored WHERE isfinite(q_perc))
 GROUP BY segment
 """
@@ -39,7 +43,8 @@ GROUP BY segment
 SAVED_MODEL_RANKING = f"""
 WITH RECURSIVE {_SCORED}
 SELECT *, (row_number() OVER (ORDER BY rmse, model_id))::INT AS model_rank
-FROM (SELECT model_id, family, count(*) AS n_rows, {MSE} AS mse, {RMSE} AS rmse, {MAE} AS mae, {R2} AS r2
+FROM (SELECT model_id, family, count(*) AS n_rows, {MSE} AS mse, {RMSE} AS rmse, {MAE} AS mae,
+    {R2} AS r2
       FROM predictions JOIN release_points ON id = row_id JOIN saved_models USING (model_id)
       WHERE isfinite(q_perc) GROUP BY model_id, family)
 """
@@ -47,14 +52,16 @@ FROM (SELECT model_id, family, count(*) AS n_rows, {MSE} AS mse, {RMSE} AS rmse,
 RELOADED_MODELS = f"""
 WITH RECURSIVE {_SCORED}
 SELECT model_id, family, model_id = 'ensemble_best' AS is_leader,
-       (SELECT count(*) FROM saved_terms WHERE saved_terms.model_id = saved_models.model_id)::INT AS n_terms,
+       (SELECT count(*) FROM saved_terms
+           WHERE saved_terms.model_id = saved_models.model_id)::INT AS n_terms,
        (SELECT count(DISTINCT tree_no) FROM saved_nodes
         WHERE saved_nodes.model_id = saved_models.model_id)::INT AS n_trees,
        count(*) AS n_rows, avg(prediction) AS mean_prediction, min(prediction) AS min_prediction,
        max(prediction) AS max_prediction
 FROM saved_models JOIN predictions USING (model_id)
 WHERE model_id = 'ensemble_best'
-   OR family <> 'ensemble' AND model_id IN (SELECT term FROM saved_terms WHERE model_id = 'ensemble_best')
+   OR family <> 'ensemble' AND model_id IN (SELECT term FROM saved_terms
+       WHERE model_id = 'ensemble_best')
 GROUP BY model_id, family
 """
 
@@ -79,9 +86,13 @@ scores AS (
     FROM gains),
 totals AS (
     SELECT feature, count(*) AS n_rows, count(value) AS n_finite, avg(value) AS mean_value
-    FROM (SELECT unnest({CORE_NAMES}) AS feature, unnest({CORE_VALUES}) AS value FROM release_points)
+    FROM (SELECT unnest({CORE_NAMES}) AS feature, unnest({CORE_VALUES}) AS value
+        FROM release_points)
     GROUP BY feature)
-SELECT feature, (row_number() OVER (ORDER BY forced_no NULLS LAST, score DESC, feature))::INT AS column_no,
-       forced_no IS NOT NULL AS forced, score, n_rows, n_finite, mean_value
-FROM scores JOIN totals USING (feature) WHERE forced_no IS NOT NULL OR score > 0.01
+SELECT feature,
+       (row_number() OVER (ORDER BY forced_no NULLS LAST, score DESC, feature))::INT AS column_no,
+       forced_no IS NOT NULL AS forced, score, coalesce(n_rows, 0) AS n_rows,
+       coalesce(n_finite, 0) AS n_finite,
+       mean_value
+FROM scores LEFT JOIN totals USING (feature) WHERE forced_no IS NOT NULL OR score > 0.01
 """

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvefold.jobs import tables
-from curvefold.jobs.tables import CORE_ROLES, FORMULATION, N_FOLDS, RMSE_LIMIT, ROW_ID, SEED, TARGET, THRESHOLD, TIME
+from curvefold.jobs.tables import (
+    CORE_ROLES,
+    FORMULATION,
+    N_FOLDS,
+    RMSE_LIMIT,
+    ROW_ID,
+    SEED,
+    TARGET,
+    THRESHOLD,
+    TIME,
+)
 from curvefold.models.model import BOOSTED, FOREST
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators import selection
@@ -27,21 +37,37 @@ from curvefold.sources.model_store import save_model
 from curvefold.study import StudySettings, run_study
 
 SELECTION = SelectionSettings(seed=SEED, stop_rmse=RMSE_LIMIT, threshold=THRESHOLD)
-STUDY = StudySettings(FORMULATION, TIME, TARGET, SELECTION, N_FOLDS, dependence_pairs=tables.DEPENDENCE_PAIRS)
+STUDY = StudySettings(
+    FORMULATION, TIME, TARGET, SELECTION, N_FOLDS, dependence_pairs=tables.DEPENDENCE_PAIRS
+)
 
 FOREST_MODEL = Candidate(
-    "forest", FOREST, {"numTrees": 12, "maxDepth": 8, "featureSubsetStrategy": "0.6", "minInstancesPerNode": 10, "seed": SEED}
+    "forest",
+    FOREST,
+    {
+        "numTrees": 12,
+        "maxDepth": 8,
+        "featureSubsetStrategy": "0.6",
+        "minInstancesPerNode": 10,
+        "seed": SEED,
+    },
 )
 BOOSTED_MODEL = Candidate(
-    "boosted", BOOSTED, {"maxIter": 12, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 10, "seed": SEED}
+    "boosted",
+    BOOSTED,
+    {"maxIter": 12, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 10, "seed": SEED},
 )
 RIDGE_PENALTIES = (10.0, 1.0, 0.1, 0.01, 0.001)
 
 
-def _fit_and_predict(spark: SparkSession, data_dir: str, output: str | None, candidate: Candidate) -> DataFrame:
+def _fit_and_predict(
+    spark: SparkSession, data_dir: str, output: str | None, candidate: Candidate
+) -> DataFrame:
     points, folds = tables.folded_points(spark, data_dir)
     sided = points.withColumn(SIDE, tables.holdout_side())
-    with cached_for_training(sided.where(F.col(SIDE) == TRAIN), CORE_ROLES, [FOLD], folds.n_rows) as training:
+    with cached_for_training(
+        sided.where(F.col(SIDE) == TRAIN), CORE_ROLES, [FOLD], folds.n_rows
+    ) as training:
         model = Trainer(training, CORE_ROLES, FOLD).fit(candidate)
     with new_output(spark, output, candidate.model_id) as folder:
         save_model(model, folder / "model")
@@ -54,21 +80,26 @@ def fit_forest(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save gradient-boosted trees on seven folds, and predict the measurements of all ten."""
+    """Train and save boosted trees on seven folds, and predict the measurements of all ten."""
     return _fit_and_predict(spark, data_dir, output, BOOSTED_MODEL)
 
 
 def search_holdout(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = Budget(max_models=4)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: Budget = Budget(max_models=4),
 ) -> DataFrame:
-    """A random search on all features, ranked on three held-out folds; predictions and leader are stored."""
+    """Rank random candidates on three held-out folds; store their predictions and the leader."""
     points, folds = tables.folded_points(spark, data_dir, wide=True)
     roles = tables.wide_roles(points)
     with (
         new_output(spark, output, "search_holdout") as folder,
         cached_for_training(points, roles, [FOLD], folds.n_rows) as cached,
     ):
-        search = ModelSearch.on_holdout(cached, roles, tables.holdout_side(), folder).run(random_candidates(SEED), budget)
+        search = ModelSearch.on_holdout(cached, roles, tables.holdout_side(), folder).run(
+            random_candidates(SEED), budget
+        )
         folder.write_table("predictions", search.predictions())
         save_model(search.leader.model, folder / "model")
     return search.leaderboard().selectExpr(
@@ -77,25 +108,37 @@ def search_holdout(
 
 
 def search_splits(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SelectionSettings = SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SelectionSettings = SELECTION,
 ) -> DataFrame:
-    """Repeat a short search over random splits until one is good enough; keep its split, seed and model."""
+    """Search briefly on random splits until one is good enough; keep its split, seed and model."""
     points = tables.usable_points(spark, data_dir, wide=True)
     roles = tables.wide_roles(points)
-    with new_output(spark, output, "search_splits") as folder, cached_for_training(points, roles) as cached:
+    with (
+        new_output(spark, output, "search_splits") as folder,
+        cached_for_training(points, roles) as cached,
+    ):
         best, trials = selection.search_splits(cached, roles, settings, folder)
         save_model(best.search.leader.model, folder / "model")
     return trials
 
 
 def refine_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SelectionSettings = SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SelectionSettings = SELECTION,
 ) -> DataFrame:
     """Run and store a short search, then continue from that store for longer, refitting nothing."""
     points = tables.usable_points(spark, data_dir, wide=True)
     roles = tables.wide_roles(points)
     [split] = draw_splits(points, FORMULATION, 1, settings.test_share, settings.seed)
-    with new_output(spark, output, "refine_search") as folder, cached_for_training(points, roles) as cached:
+    with (
+        new_output(spark, output, "refine_search") as folder,
+        cached_for_training(points, roles) as cached,
+    ):
         short = Trial.start(cached, roles, split, folder).run(settings.short_search)
         folder.write_table("short_leaderboard", short.search.leaderboard())
         refined = Trial.reopen(cached, roles, folder).run(settings.long_search)
@@ -112,26 +155,36 @@ def refine_search(
 
 
 def search_cv(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = STUDY.final_search
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: Budget = STUDY.final_search,
 ) -> DataFrame:
-    """A ten-fold search with stacking on the core features; fold models, predictions and leader are stored."""
+    """Search and stack on ten folds; store the fold models, their predictions and the leader."""
     points, folds = tables.folded_points(spark, data_dir)
     with new_output(spark, output, "search_cv") as folder:
         folder.write_table("folds", folds.assignment)
-        outcome = search_and_stack(points, CORE_ROLES, random_candidates(SEED), budget, folder, folds.n_rows)
+        outcome = search_and_stack(
+            points, CORE_ROLES, random_candidates(SEED), budget, folder, folds.n_rows
+        )
     return outcome.leaderboard.selectExpr(
         "model_id", "family", "params", "n_rows", "rmse AS cv_rmse", "mae AS cv_mae", "model_rank"
     )
 
 
 def train_from_fold_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = STUDY.final_search
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: Budget = STUDY.final_search,
 ) -> DataFrame:
-    """Search and stack on the folds of the reduced fold files; list the leader's out-of-fold predictions.
+    """Search and stack on the reduced fold files; list the leader's out-of-fold predictions.
 
     The leader is refitted on all records and saved twice: as the model, and for external tests.
     """
-    files = fold_files.held_out_files(tables.read(spark, data_dir, "fold_lines"), fold_files.REDUCED)
+    files = fold_files.held_out_files(
+        tables.read(spark, data_dir, "fold_lines"), fold_files.REDUCED
+    )
     columns = [name for name in files.column_names if name not in (TARGET, FOLD)]
     records = checkpointed(files.accepted(None, TARGET, columns, keep=[FOLD]))
     roles = Roles(LINE_KEYS, None, tuple(records.drop(*LINE_KEYS, FOLD, TARGET).columns), TARGET)
@@ -142,14 +195,18 @@ def train_from_fold_files(
     return of_leader.select(*LINE_KEYS, FOLD, TARGET, "model_id", PREDICTION)
 
 
-def _restartable_search(points: DataFrame, candidates: Sequence[Candidate], budget: Budget, folder: Folder) -> ModelSearch:
+def _restartable_search(
+    points: DataFrame, candidates: Sequence[Candidate], budget: Budget, folder: Folder
+) -> ModelSearch:
     """One run of a cross-validated search that knows of earlier runs only through its folder."""
     folds = stored_folds(points, CORE_ROLES, N_FOLDS, folder / "folds")
     with cached_for_training(folds.attach(points), CORE_ROLES, [FOLD], folds.n_rows) as cached:
         return ModelSearch.on_folds(cached, CORE_ROLES, folder).run(candidates, budget)
 
 
-def resume_model_search(spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 2) -> DataFrame:
+def resume_model_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 2
+) -> DataFrame:
     """Stop a search over ridge penalties after some candidates, restart it and save its leader.
 
     ``reused`` marks the candidates that the restart took from the checkpoints.
@@ -159,7 +216,9 @@ def resume_model_search(spark: SparkSession, data_dir: str, output: str | None =
     _restartable_search(points, candidates, Budget(max_models=stop_after), folder)
     search = _restartable_search(points, candidates, Budget(), folder)
     save_model(search.leader.model, folder / "model", overwrite=True)
-    number = F.array_position(F.lit([candidate.model_id for candidate in candidates]), F.col("model_id")).cast("int")
+    number = F.array_position(
+        F.lit([candidate.model_id for candidate in candidates]), F.col("model_id")
+    ).cast("int")
     return search.leaderboard().select(
         number.alias("candidate_no"),
         F.element_at(F.lit(list(RIDGE_PENALTIES)), number).alias("penalty"),
@@ -172,21 +231,33 @@ def resume_model_search(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def select_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: SelectionSettings = SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SelectionSettings = SELECTION,
 ) -> DataFrame:
     """Score and rank all features by the importances of the best model that a search finds."""
     points = tables.usable_points(spark, data_dir, wide=True)
     with new_output(spark, output, "select_features") as folder:
         chosen = selection.select_features(points, tables.wide_roles(points), settings, folder)
-    return chosen.ranking.withColumns({"model_id": F.lit(chosen.model.model_id), "holdout_rmse": F.lit(chosen.holdout_rmse)})
+    return chosen.ranking.withColumns(
+        {"model_id": F.lit(chosen.model.model_id), "holdout_rmse": F.lit(chosen.holdout_rmse)}
+    )
 
 
-def select_features_stacked(spark: SparkSession, data_dir: str, output: str | None = None, inner_folds: int = 3) -> DataFrame:
-    """Score all features by an ensemble of each family's best model, showing what each family adds."""
-    points, settings = tables.usable_points(spark, data_dir, wide=True), replace(SELECTION, inner_folds=inner_folds)
+def select_features_stacked(
+    spark: SparkSession, data_dir: str, output: str | None = None, inner_folds: int = 3
+) -> DataFrame:
+    """Score all features by an ensemble of each family's best model, showing what each adds."""
+    points, settings = (
+        tables.usable_points(spark, data_dir, wide=True),
+        replace(SELECTION, inner_folds=inner_folds),
+    )
     with new_output(spark, output, "select_features_stacked") as folder:
         log = selection.select_features(points, tables.wide_roles(points), settings, folder).log
-    scores = log.ensemble_scores().select("feature", "total", "score", is_selected(settings.threshold).alias("selected"))
+    scores = log.ensemble_scores().select(
+        "feature", "total", "score", is_selected(settings.threshold).alias("selected")
+    )
     return log.weighted_contributions().join(scores, "feature").select(
         "family", "feature", "weight", "contribution", "total", "score", "selected"
     )
@@ -216,16 +287,25 @@ def search_within_time_budget(
         long_search=Budget(max_secs=long_secs, min_gain=min_gain),
     )
     with new_output(spark, output, "search_within_time_budget") as folder:
-        chosen = selection.select_features(points, tables.wide_roles(points), settings, folder / "selection")
+        chosen = selection.select_features(
+            points, tables.wide_roles(points), settings, folder / "selection"
+        )
         budget = Budget(max_secs=cv_secs, min_gain=min_gain)
         final = search_and_stack(
-            folds.attach(points), chosen.roles, random_candidates(SEED), budget, folder / "search", folds.n_rows
+            folds.attach(points),
+            chosen.roles,
+            random_candidates(SEED),
+            budget,
+            folder / "search",
+            folds.n_rows,
         )
     holdout = chosen.trial.search.leaderboard().select(F.lit("holdout").alias("stage"), "*")
     return holdout.union(final.leaderboard.select(F.lit("cv"), "*")).drop("reused")
 
 
-def release_study(spark: SparkSession, data_dir: str, output: str | None = None, settings: StudySettings = STUDY) -> DataFrame:
+def release_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: StudySettings = STUDY
+) -> DataFrame:
     """The whole study, from the source files to each formulation's training and out-of-fold error.
 
     See ``curvefold.study.run_study`` for what it stores.

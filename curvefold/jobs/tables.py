@@ -63,12 +63,14 @@ _LINES = "file_name STRING, line_no BIGINT, line_text STRING"
 
 # The measurement table, release_points, is left out: its features are whatever its files hold.
 SCHEMAS = {
-    "incoming_points": f"delivery_id BIGINT, row_id BIGINT, formulation_no BIGINT, {_CORE_COLUMNS}, "
-    "q_perc DOUBLE, measured_at TIMESTAMP, sent_at TIMESTAMP, lab_note STRING",
+    "incoming_points": f"delivery_id BIGINT, row_id BIGINT, formulation_no BIGINT, "
+    f"{_CORE_COLUMNS}, q_perc DOUBLE, measured_at TIMESTAMP, sent_at TIMESTAMP, lab_note STRING",
     "source_lines": _LINES,
     "fold_lines": _LINES,
     "stored_attributions": "row_id BIGINT, base_value DOUBLE, contributions ARRAY<DOUBLE>",
-    "search_trials": "run_id BIGINT, trial_no INT, random_state BIGINT, rmse DOUBLE, finished_at TIMESTAMP",
+    "search_trials": (
+        "run_id BIGINT, trial_no INT, random_state BIGINT, rmse DOUBLE, finished_at TIMESTAMP"
+    ),
     "search_models": MODELS_SCHEMA,
     "model_variables": VARIABLES_SCHEMA,
     "saved_models": "model_id STRING, family STRING, intercept DOUBLE",
@@ -101,11 +103,15 @@ def core_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_points(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
-    """The measurements that have a formulation, a time and a target; with all features if ``wide``."""
-    return CORE_ROLES.usable(read(spark, data_dir, "release_points") if wide else core_points(spark, data_dir))
+    """The measurements with a formulation, a time and a target; all features if ``wide``."""
+    return CORE_ROLES.usable(
+        read(spark, data_dir, "release_points") if wide else core_points(spark, data_dir)
+    )
 
 
-def folded_points(spark: SparkSession, data_dir: str, wide: bool = False) -> tuple[DataFrame, Folds]:
+def folded_points(
+    spark: SparkSession, data_dir: str, wide: bool = False
+) -> tuple[DataFrame, Folds]:
     """The usable measurements with their fold_no, and the assignment behind it."""
     points = usable_points(spark, data_dir, wide)
     folds = assign_folds(points, CORE_ROLES, N_FOLDS)
@@ -119,7 +125,9 @@ def holdout_side() -> Column:
 
 def saved_models(spark: SparkSession, data_dir: str) -> dict[str, Model]:
     """The models that were trained earlier on the core features, by id."""
-    tables = (read(spark, data_dir, name) for name in ("saved_models", "saved_terms", "saved_nodes"))
+    tables = (
+        read(spark, data_dir, name) for name in ("saved_models", "saved_terms", "saved_nodes")
+    )
     return models_from_tables(*tables, CORE_FEATURES)
 
 

@@ -18,7 +18,10 @@ def or_zero(value: str) -> str:
 
 def deviation(value: str) -> str:
     """The sample deviation, exactly 0 for equal values."""
-    return f"CASE WHEN min({value}) < max({value}) THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0 END"
+    return (
+        f"CASE WHEN min({value}) < max({value}) THEN stddev_samp({value}) WHEN count({value}) > 1 "
+        "THEN 0 END"
+    )
 
 
 CORE_NAMES = repr(list(CORE_FEATURES))
@@ -64,24 +67,29 @@ folds AS (SELECT formulation_no, n_rows, fold_no FROM queue JOIN placed USING (t
 
 
 def predictions(inputs: str) -> str:
-    """The table ``predictions(id, model_id, prediction)`` for a query of ids and core-value lists."""
+    """The table ``predictions(id, model_id, prediction)`` for a query of ids and core values."""
     return f"""
 inputs(id, x) AS MATERIALIZED ({inputs}),
 walk(id, model_id, tree_no, node_no) AS (
-    SELECT id, unnest((SELECT list(DISTINCT {{model_id: model_id, tree_no: tree_no}}) FROM saved_nodes),
+    SELECT id, unnest((SELECT list(DISTINCT {{model_id: model_id, tree_no: tree_no}})
+        FROM saved_nodes),
                       recursive := true), 1::BIGINT
     FROM inputs
     UNION ALL
     SELECT id, model_id, tree_no, 2 * walk.node_no + if(
-        coalesce(x[list_position({CORE_NAMES}, feature)] < {or_zero("node_value")}, missing_left), 0, 1)
+        coalesce(x[list_position({CORE_NAMES}, feature)] < {or_zero("node_value")},
+            missing_left), 0, 1)
     FROM walk JOIN saved_nodes USING (model_id, tree_no, node_no) JOIN inputs USING (id)
     WHERE feature IS NOT NULL),
-requests AS (SELECT id, x, unnest((SELECT list(model_id) FROM saved_models)) AS model_id FROM inputs),
+requests AS (SELECT id, x, unnest((SELECT list(model_id) FROM saved_models)) AS model_id
+    FROM inputs),
 own_parts AS (
-    SELECT id, model_id, {or_zero("intercept")} AS part FROM requests JOIN saved_models USING (model_id)
+    SELECT id, model_id, {or_zero("intercept")} AS part FROM requests
+    JOIN saved_models USING (model_id)
     UNION ALL
     SELECT id, model_id,
-           {or_zero("coefficient")} * coalesce(x[list_position({CORE_NAMES}, term)], {or_zero("fill_value")})
+           {or_zero("coefficient")}
+               * coalesce(x[list_position({CORE_NAMES}, term)], {or_zero("fill_value")})
     FROM requests JOIN saved_terms USING (model_id) JOIN saved_models USING (model_id)
     WHERE family <> 'ensemble'
     UNION ALL
@@ -95,7 +103,8 @@ predictions AS (
     FROM (SELECT id, model_id, part FROM own
           UNION ALL
           SELECT id, ensemble.model_id, {or_zero("coefficient")} * part
-          FROM saved_models ensemble JOIN saved_terms USING (model_id) JOIN own ON own.model_id = term
+          FROM saved_models ensemble JOIN saved_terms USING (model_id)
+          JOIN own ON own.model_id = term
           WHERE ensemble.family = 'ensemble' AND own.family <> 'ensemble')
     GROUP BY ALL)"""
 
@@ -111,4 +120,5 @@ scored AS (
 SCORED_DELIVERIES = f"""
 deliveries AS (SELECT DISTINCT ON (delivery_id) * FROM incoming_points),
 {scored_by_leader("deliveries", "delivery_id")},
-current_deliveries AS (SELECT * FROM scored QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY row_id))"""
+current_deliveries AS (SELECT * FROM scored
+    QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY row_id))"""

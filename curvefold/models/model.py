@@ -37,24 +37,44 @@ type Tree = Mapping[int, Node]
 ABSENT_NODE = Node(None, 0.0)
 
 
-def scaled_to_largest(importances: Mapping[str, float], features: Sequence[str]) -> dict[str, float]:
+def scaled_to_largest(
+    importances: Mapping[str, float], features: Sequence[str]
+) -> dict[str, float]:
     """Every feature's importance over the largest; 0 if it has none or the largest is 0."""
     values = {name: importances.get(name, 0.0) for name in features}
     largest = max(values.values(), default=0.0)
     return {name: value / largest if largest else 0.0 for name, value in values.items()}
 
 
-def goes_left(node: Node, values: np.ndarray) -> np.ndarray:
-    """Which values a split sends to its left child; NaN stands for a missing one."""
-    return ~(values >= node.value) if node.missing_left else values < node.value
-
-
-def _tree_output(tree: Tree, columns: Mapping[str, np.ndarray], node_no: int = ROOT):
-    node = tree[node_no]
-    if node.feature is None:
-        return node.value
-    left, right = (_tree_output(tree, columns, 2 * node_no + side) for side in (0, 1))
-    return np.where(goes_left(node, columns[node.feature]), left, right)
+class _TreeArrays(NamedTuple):
+    """A complete tree laid out for walking a whole batch level by level. A leaf leads to itself."""
+
+    depth: int
+    column: np.ndarray
+    bound: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Tree, position_of: Mapping[str, int]) -> "_TreeArrays":
+        place = {node_no: at for at, node_no in enumerate(sorted(tree))}
+        entries = []
+        for node_no, (feature, value, missing_left) in sorted(tree.items()):
+            if feature is None:
+                entries.append((0, np.nan, place[node_no], value))
+            else:
+                entries.append(
+                    (2 * position_of[feature] + (not missing_left), value, place[2 * node_no], 0.0)
+                )
+        return cls(max(tree).bit_length() - 1, *map(np.array, zip(*entries)))
+
+    def outputs(self, cells: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+        at = 0
+        for _ in range(self.depth):
+            at = self.left.take(at) + (
+                cells.take(row_starts + self.column.take(at)) >= self.bound.take(at)
+            )
+        return self.value.take(at)
 
 
 def _resolved(tree: Tree, features: frozenset[str], weight: float) -> Tree:
@@ -126,18 +146,29 @@ class Model:
         """The number of terms and tree nodes that a prediction draws on."""
         return len(self.flat.terms) + sum(map(len, self.flat.trees))
 
-    def columns_of(self, matrix: np.ndarray) -> dict[str, np.ndarray]:
-        """A batch of rows as one contiguous array per feature."""
-        return dict(zip(self.features, np.ascontiguousarray(matrix.T), strict=True))
+    @cached_property
+    def _tree_arrays(self) -> list[_TreeArrays]:
+        return [_TreeArrays.of(tree, self.position_of) for tree in self.flat.trees]
+
+    @cached_property
+    def position_of(self) -> dict[str, int]:
+        """Each feature's place among the inputs."""
+        return {name: position for position, name in enumerate(self.features)}
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """Predict a batch that has one column per feature and NaN for missing values."""
-        columns = self.columns_of(matrix)
-        total = np.full(len(matrix), self.flat.intercept)
+        missing, total = np.isnan(matrix), np.full(len(matrix), self.flat.intercept)
         for name, coefficient, fill_value in self.flat.terms:
-            total += coefficient * np.nan_to_num(columns[name], nan=fill_value)
-        for tree in self.flat.trees:
-            total += _tree_output(tree, columns)
+            at = self.position_of[name]
+            total += coefficient * np.where(missing[:, at], fill_value, matrix[:, at])
+        if self.flat.trees:
+            # Every value comes twice: for splits that send a missing one left, and for the others.
+            cells = np.stack(
+                [np.where(missing, end, matrix) for end in (-np.inf, np.inf)], axis=2
+            ).ravel()
+            row_starts = np.arange(len(matrix)) * 2 * len(self.features)
+            for tree in self._tree_arrays:
+                total += tree.outputs(cells, row_starts)
         return total
 
     def named(self, model_id: str, params: Mapping[str, Any]) -> "Model":

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from curvefold.functions.arrays import rows_by_label, to_matrix
 from curvefold.functions.columns import named
-from curvefold.plans.bounded import reduce_batches
+from curvefold.plans.bounded import reduce_by_key
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,9 @@ class Moments:
         return Moments(self.n_rows, *vectors, *squares)
 
 
-def moments_by(rows: DataFrame, label: str | Column | None, features: Column, target: str | Column) -> dict[int, Moments]:
+def moments_by(
+    rows: DataFrame, label: str | Column | None, features: Column, target: str | Column
+) -> dict[int, Moments]:
     """The moments of a feature array and the target for each of a few integer labels.
 
     Without a label all rows are part 0.
@@ -108,17 +110,16 @@ def moments_by(rows: DataFrame, label: str | Column | None, features: Column, ta
 
     def summarise(batch: pa.RecordBatch) -> dict[int, Moments]:
         matrix = np.column_stack([to_matrix(batch["features"]), batch["target"].to_numpy()])
-        return {part: Moments.of(matrix[at]) for part, at in rows_by_label(batch["part"].to_numpy())}
-
-    def merge(left: dict[int, Moments], right: dict[int, Moments]) -> dict[int, Moments]:
-        return left | right | {part: left[part] + right[part] for part in left.keys() & right.keys()}
+        return {
+            part: Moments.of(matrix[at]) for part, at in rows_by_label(batch["part"].to_numpy())
+        }
 
     labelled = rows.select(
         (F.lit(0) if label is None else named(label)).alias("part"),
         features.alias("features"),
         named(target).cast("double").alias("target"),
     )
-    return dict(sorted((reduce_batches(labelled, summarise, merge) or {}).items()))
+    return dict(sorted(reduce_by_key(labelled, summarise).items()))
 
 
 def total(parts: Iterable[Moments]) -> Moments:

@@ -4,7 +4,7 @@ Models of moderate size become generated code and never leave the JVM. Planning
 longer the larger it is, so big models score Arrow batches with numpy instead.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ PREDICTION = "prediction"
 
 # The most terms and tree nodes that one projection compiles.
 MAX_COMPILED_SIZE = 1000
+_MAX_INLINE_TERMS = 25
 
 # Takes a table of named features and returns one output, or several of which the last counts.
 type Scorer = Callable[[pd.DataFrame], pd.DataFrame | pd.Series | np.ndarray]
@@ -69,16 +70,44 @@ def prediction_sql(model: Model, inputs: Mapping[str, str] | None = None) -> str
     return sum_sql([double_sql(model.flat.intercept), *terms, *trees])
 
 
+def _linear_choice_sql(choice: ByLabel, inputs: Mapping[str, str]) -> str:
+    """Linear models as one short sum whose coefficients are looked up by label."""
+    labels = ", ".join(map(str, choice.models))
+    place = f"int(array_position(array({labels}), {quoted(choice.label)})) - 1"
+    models = [model.flat for model in choice.models.values()]
+
+    def chosen(values: Iterable[float]) -> str:
+        return f"get(array({', '.join(map(double_sql, values))}), {place})"
+
+    parts = [chosen(model.intercept for model in models)]
+    for name in dict.fromkeys(term.name for model in models for term in model.terms):
+        terms = [[term for term in model.terms if term.name == name] for model in models]
+        slopes = chosen(sum(term.coefficient for term in own) for own in terms)
+        when_missing = chosen(
+            sum(term.coefficient * term.fill_value for term in own) for own in terms
+        )
+        parts.append(f"coalesce({slopes} * {inputs[name]}, {when_missing})")
+    return sum_sql(parts)
+
+
 def _compiled(choice: Model | ByLabel, inputs: Mapping[str, str]) -> Column:
-    if isinstance(choice, Model):
-        sql = prediction_sql(choice, inputs)
-    else:
-        cases = [f"WHEN {key} THEN {prediction_sql(model, inputs)}" for key, model in choice.models.items()]
-        sql = f"CASE {quoted(choice.label)} {' '.join(cases)} END" if cases else "NULL"
+    models = _models_of(choice)
+    if not models:
+        return F.lit(None).cast("double")
+    if not any(model.flat.trees or model.size > _MAX_INLINE_TERMS for model in models.values()):
+        return F.expr(
+            prediction_sql(choice, inputs)
+            if isinstance(choice, Model)
+            else _linear_choice_sql(choice, inputs)
+        )
+    cases = " ".join(
+        f"WHEN {key} THEN {prediction_sql(model, inputs)}" for key, model in models.items()
+    )
+    label = quoted(choice.label) if isinstance(choice, ByLabel) else 0
     # Whole-stage code generation would put the model into one method, too long for the JIT
     # compiler. A lambda opts this projection out of it, and Spark then splits the model's code
     # into many small methods, which run several times faster.
-    return F.expr(f"{sql} + transform(array(0D), zero -> zero)[0]")
+    return F.expr(f"CASE {label} {cases} END + transform(array(0D), zero -> zero)[0]")
 
 
 def _batched(choice: Model | ByLabel, packed_column: str | None) -> Column:
@@ -108,7 +137,9 @@ def with_predictions(
     models = [model for choice in choices.values() for model in _models_of(choice).values()]
     if sum(model.size + 1 for model in models) > MAX_COMPILED_SIZE:
         ship_package(rows.sparkSession)
-        return rows.withColumns({name: _batched(choice, packed_column) for name, choice in choices.items()})
+        return rows.withColumns(
+            {name: _batched(choice, packed_column) for name, choice in choices.items()}
+        )
     features = list(dict.fromkeys(name for model in models for name in model.features))
     inputs = {name: f"_input_{position}" for position, name in enumerate(features)}
     values = [
@@ -116,7 +147,9 @@ def with_predictions(
         for position, name in enumerate(features)
     ]
     return (
-        rows.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(values, inputs.values())))
+        rows.selectExpr(
+            "*", *(f"{value} AS {name}" for value, name in zip(values, inputs.values()))
+        )
         .withColumns({name: _compiled(choice, inputs) for name, choice in choices.items()})
         .drop(*inputs.values())
     )
@@ -137,7 +170,10 @@ def with_prediction_array(
 
 
 def predictions_by_model(
-    rows: DataFrame, choices: Mapping[str, Model | ByLabel], keep: Sequence[str], packed_column: str | None = None
+    rows: DataFrame,
+    choices: Mapping[str, Model | ByLabel],
+    keep: Sequence[str],
+    packed_column: str | None = None,
 ) -> DataFrame:
     """One row per input row and model, from one scan: ``keep``, model_id and prediction."""
     scored = with_prediction_array(rows, "_predictions", list(choices.values()), packed_column)

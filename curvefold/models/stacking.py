@@ -41,7 +41,9 @@ def _non_negative_weights(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
             weights += room.min() * (goal - weights)
             free[blocked[room.argmin()]] = False
         weights = goal
-    weights[free] = np.linalg.pinv(gram[np.ix_(free, free)], RANK_TOLERANCE, hermitian=True) @ pull[free]
+    weights[free] = (
+        np.linalg.pinv(gram[np.ix_(free, free)], RANK_TOLERANCE, hermitian=True) @ pull[free]
+    )
     return np.maximum(weights, 0.0)
 
 
@@ -76,10 +78,19 @@ def stack(model_id: str, metalearner: Model, models: Mapping[str, Model]) -> Mod
     bases = tuple(models[term.name] for term in metalearner.terms)
     features = tuple(dict.fromkeys(name for base in bases for name in base.features))
     params = {"base_models": [base.model_id for base in bases]}
-    return replace(metalearner, model_id=model_id, family=ENSEMBLE, features=features, bases=bases, params=params)
+    return replace(
+        metalearner,
+        model_id=model_id,
+        family=ENSEMBLE,
+        features=features,
+        bases=bases,
+        params=params,
+    )
 
 
-def ensemble_members(families: Mapping[str, str], errors: Mapping[str, float]) -> dict[str, list[str]]:
+def ensemble_members(
+    families: Mapping[str, str], errors: Mapping[str, float]
+) -> dict[str, list[str]]:
     """The base models of the two kinds of ensemble: all models, and each family's best."""
     best: dict[str, str] = {}
     for model_id in sorted(families, key=lambda model_id: (errors[model_id], model_id)):

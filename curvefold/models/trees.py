@@ -21,7 +21,10 @@ _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 def _next_tree(
-    listing: Iterator[re.Match], inputs: Sequence[tuple[str, float]], weight: float, node_no: int = ROOT
+    listing: Iterator[re.Match],
+    inputs: Sequence[tuple[str, float]],
+    weight: float,
+    node_no: int = ROOT,
 ) -> Tree:
     """The next tree of a listing, with missing values sent where their fill value went."""
     position, threshold, output = next(listing).groups()
@@ -55,7 +58,10 @@ def fit_trees(
         return Model(family, family, tuple(features), float(moments.centre[-1]), params=params)
     inputs = [(features[position], float(moments.centre[position])) for position in varying]
     filled = double_array(
-        [f"coalesce({quoted(packed_column)}[{at}], {double_sql(moments.centre[at])})" for at in varying]
+        [
+            f"coalesce({quoted(packed_column)}[{at}], {double_sql(moments.centre[at])})"
+            for at in varying
+        ]
     )
     training = rows.select(array_to_vector(filled).alias("features"), named(target).alias("label"))
     fitted = _ESTIMATORS[family](**params).fit(training)

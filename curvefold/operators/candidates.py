@@ -54,10 +54,15 @@ def random_candidates(seed: int) -> list[Candidate]:
                 "seed": seed,
             },
         }
-        candidates += [Candidate(f"{family}_{generation + 1}", family, params[family]) for family in FAMILIES]
+        candidates += [
+            Candidate(f"{family}_{generation + 1}", family, params[family]) for family in FAMILIES
+        ]
     return candidates
 
 
 def ridge_candidates(penalties: Iterable[float]) -> list[Candidate]:
     """One ridge model for each penalty."""
-    return [Candidate(f"ridge_{number}", LINEAR, {"l2": l2}) for number, l2 in enumerate(penalties, start=1)]
+    return [
+        Candidate(f"ridge_{number}", LINEAR, {"l2": l2})
+        for number, l2 in enumerate(penalties, start=1)
+    ]

@@ -28,7 +28,7 @@ def project(rows: DataFrame, roles: Roles, *extra: str) -> DataFrame:
 
 
 def attach_by_key(rows: DataFrame, other: DataFrame, roles: Roles) -> DataFrame:
-    """Put labels or predictions that are kept apart beside their rows; rows without any drop out."""
+    """Put labels or predictions that are kept apart beside their rows; other rows drop out."""
     shared = [name for name in other.columns if name in rows.columns and name not in roles.keys]
     return rows.join(other.drop(*shared), list(roles.keys))
 
@@ -42,17 +42,25 @@ def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
 def fill_missing(rows: DataFrame, fill_values: dict[str, float]) -> DataFrame:
     """Turn the named columns into doubles, with their fill value wherever they are missing."""
     values = {name: quoted(name) for name in rows.columns}
-    values |= {name: f"coalesce({finite_sql(quoted(name))}, {double_sql(fill)})" for name, fill in fill_values.items()}
+    values |= {
+        name: f"coalesce({finite_sql(quoted(name))}, {double_sql(fill)})"
+        for name, fill in fill_values.items()
+    }
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 def column_totals(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature, from one aggregation: n_rows, n_finite and the finite values' mean_value."""
+    """Per feature, from one aggregation: n_rows, n_finite and the finite values' mean_value."""
     values = [finite_sql(quoted(name)) for name in features]
-    totals = ", ".join(f"struct(count(*) AS n_rows, count({value}) AS n_finite, avg({value}) AS mean_value)" for value in values)
+    totals = ", ".join(
+        f"struct(count(*) AS n_rows, count({value}) AS n_finite, avg({value}) AS mean_value)"
+        for value in values
+    )
     by_feature = F.map_from_arrays(constant(features, "ARRAY<STRING>"), "totals")
     aggregated = rows.selectExpr(f"array({totals}) AS totals")
-    return aggregated.select(F.explode(by_feature).alias("feature", "totals")).select("feature", "totals.*")
+    return aggregated.select(F.explode(by_feature).alias("feature", "totals")).select(
+        "feature", "totals.*"
+    )
 
 
 def head_rows(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curvefold.functions.columns import named
 from curvefold.plans.bounded import local_table
-from curvefold.plans.skew import lookup_join, number_rows
+from curvefold.plans.skew import lookup_join, number_rows, row_bytes
 from curvefold.plans.workspace import checkpointed
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
@@ -24,7 +24,7 @@ from curvefold.sources.folders import Folder
 FOLD, SIDE = "fold_no", "side"
 TRAIN, TEST = "train", "test"
 
-_ROW_OVERHEAD_BYTES = 48
+_DEAL_BYTES = 48
 
 
 class Deal(NamedTuple):
@@ -47,7 +47,9 @@ def plan_deals(groups_by_size: Mapping[int, int], n_folds: int) -> dict[int, lis
         plan[size], dealt = [], 0
         while dealt < n_groups:
             lowest, *higher = sorted({load // size for load in loads.values()})
-            turn = sorted((fold for fold, load in loads.items() if load // size == lowest), key=loads.get)
+            turn = sorted(
+                (fold for fold, load in loads.items() if load // size == lowest), key=loads.get
+            )
             count = n_groups - dealt
             if higher:
                 count = min(count, (higher[0] - lowest) * len(turn))
@@ -78,7 +80,12 @@ class Folds:
         """Add fold_no to the rows of the assigned groups."""
         lookup = self.assignment.select(named(self.roles.group), FOLD)
         return lookup_join(
-            rows, lookup, [self.roles.group], self.roles.keys, lookup_bytes=self.n_bytes, at_most=self.largest_group
+            rows,
+            lookup,
+            [self.roles.group],
+            self.roles.keys,
+            lookup_bytes=self.n_bytes,
+            at_most=self.largest_group,
         )
 
 
@@ -97,7 +104,7 @@ def assign_folds(rows: DataFrame, roles: Roles, n_folds: int = 10) -> Folds:
         .agg(
             F.count("*").alias("n_groups"),
             F.bool_or(group.isNull()).alias("has_null"),
-            F.sum(F.octet_length(group.cast("string")) + _ROW_OVERHEAD_BYTES).alias("n_bytes"),
+            F.sum(row_bytes(sizes.schema)).alias("n_bytes"),
         )
         .collect()
     )
@@ -105,20 +112,26 @@ def assign_folds(rows: DataFrame, roles: Roles, n_folds: int = 10) -> Folds:
         raise ValueError(f"Rows without a {roles.group} cannot be put into a fold")
     groups_by_size = {entry.n_rows: entry.n_groups for entry in histogram}
     if (n_groups := sum(groups_by_size.values())) < n_folds:
-        raise ValueError(f"{n_folds} folds need at least as many values of {roles.group}, but there are {n_groups}")
+        raise ValueError(
+            f"{n_folds} folds need at least as many values of {roles.group}, "
+            f"but there are {n_groups}"
+        )
 
     plan = plan_deals(groups_by_size, n_folds)
-    deals = local_table(
-        rows.sparkSession, plan.items(), "n_rows BIGINT, deals ARRAY<STRUCT<first: BIGINT, folds: ARRAY<INT>>>"
-    )
-    deal_bytes = sum(_ROW_OVERHEAD_BYTES + 4 * len(deal.folds) for planned in plan.values() for deal in planned)
+    schema = "n_rows BIGINT, _deals ARRAY<STRUCT<first: BIGINT, folds: ARRAY<INT>>>"
+    deals = local_table(rows.sparkSession, plan.items(), schema)
+    deal_bytes = sum(map(len, plan.values())) * (_DEAL_BYTES + 4 * n_folds)
     commonest = max(groups_by_size.values())
-    queued = number_rows(sizes, ["n_rows"], [group], "place", at_most=commonest)
-    dealt = lookup_join(queued, deals, ["n_rows"], ["place"], lookup_bytes=deal_bytes, at_most=commonest)
-    deal = F.element_at(F.filter("deals", lambda planned: planned["first"] <= F.col("place")), -1)
-    fold = F.expr("deal.folds[int((place - deal.first) % size(deal.folds))]")
+    queued = number_rows(sizes, ["n_rows"], [group], "_place", at_most=commonest)
+    dealt = lookup_join(
+        queued, deals, ["n_rows"], ["_place"], lookup_bytes=deal_bytes, at_most=commonest
+    )
+    deal = F.expr("element_at(filter(_deals, deal -> deal.first <= _place), -1)")
+    fold = F.expr("_deal.folds[int((_place - _deal.first) % size(_deal.folds))]")
     return Folds(
-        assignment=checkpointed(dealt.withColumn("deal", deal).select(group, "n_rows", fold.alias(FOLD))),
+        assignment=checkpointed(
+            dealt.withColumn("_deal", deal).select(group, "n_rows", fold.alias(FOLD))
+        ),
         roles=roles,
         n_folds=n_folds,
         n_rows=sum(size * count for size, count in groups_by_size.items()),
@@ -131,13 +144,17 @@ def stored_folds(rows: DataFrame, roles: Roles, n_folds: int, folder: Folder) ->
     """The folds that a folder holds. If it holds none yet, they are assigned and stored first."""
     if not folder.has_version():
         folds = assign_folds(rows, roles, n_folds)
-        sizes = {name: getattr(folds, name) for name in ("n_folds", "n_rows", "largest_group", "n_bytes")}
+        sizes = {
+            name: getattr(folds, name) for name in ("n_folds", "n_rows", "largest_group", "n_bytes")
+        }
         with folder.new_version(sizes) as version:
             version.write_table("assignment", folds.assignment)
     version = folder.latest_version()
     folds = Folds(version.read_table("assignment"), roles, **version.commit_note())
     if (folds.n_folds, folds.n_rows) != (n_folds, rows.count()):
-        raise ValueError(f"{folder.path} holds {folds.n_folds} folds of {folds.n_rows} rows, which are not these")
+        raise ValueError(
+            f"{folder.path} holds {folds.n_folds} folds of {folds.n_rows} rows, which are not these"
+        )
     return folds
 
 
@@ -158,7 +175,9 @@ def both_sides(rows: DataFrame, n_folds: int) -> DataFrame:
 
 def union_folds(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack held-out tables by column name, numbering them from 1 as fold_no."""
-    numbered = (table.withColumn(FOLD, F.lit(number)) for number, table in enumerate(tables, start=1))
+    numbered = (
+        table.withColumn(FOLD, F.lit(number)) for number, table in enumerate(tables, start=1)
+    )
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), numbered)
 
 
@@ -169,14 +188,18 @@ def describe_sides(rows: DataFrame, folds: Folds) -> DataFrame:
         folds.attach(rows)
         .groupBy(FOLD)
         .agg(
-            F.struct(F.count("*").alias("n"), F.avg(target).alias("mean"), F.var_pop(target).alias("variance")).alias(
-                "part"
-            ),
+            F.struct(
+                F.count("*").alias("n"),
+                F.avg(target).alias("mean"),
+                F.var_pop(target).alias("variance"),
+            ).alias("part"),
             F.min(target).alias("low"),
             F.max(target).alias("high"),
         )
     )
-    groups = folds.assignment.groupBy(FOLD).agg(F.count("*").alias("n_groups"), F.max("n_rows").alias("largest"))
+    groups = folds.assignment.groupBy(FOLD).agg(
+        F.count("*").alias("n_groups"), F.max("n_rows").alias("largest")
+    )
     sides = (
         both_sides(targets.join(groups, FOLD), folds.n_folds)
         .groupBy(FOLD, SIDE)
@@ -189,6 +212,11 @@ def describe_sides(rows: DataFrame, folds: Folds) -> DataFrame:
             F.collect_list("part").alias("parts"),
         )
     )
-    squares = "aggregate(parts, 0D, (sum, part) -> sum + part.n * (part.variance + pow(part.mean - target_mean, 2)))"
-    deviation = F.expr(f"CASE WHEN varies THEN sqrt({squares} / (n_rows - 1)) WHEN n_rows > 1 THEN 0D END")
+    squares = (
+        "aggregate(parts, 0D, "
+        "(sum, part) -> sum + part.n * (part.variance + pow(part.mean - target_mean, 2)))"
+    )
+    deviation = F.expr(
+        f"CASE WHEN varies THEN sqrt({squares} / (n_rows - 1)) WHEN n_rows > 1 THEN 0D END"
+    )
     return sides.withColumn("target_std", deviation).drop("varies", "parts")

@@ -19,7 +19,14 @@ from curvefold.functions.columns import finite, is_finite, minmax, ratio
 from curvefold.models.model import BOOSTED, ENSEMBLE, FOREST, LINEAR, Model, scaled_to_largest
 from curvefold.plans import limits
 from curvefold.plans.bounded import local_table
-from curvefold.plans.skew import JoinSide, balanced_join, lookup_join, number_rows, with_group_totals
+from curvefold.plans.skew import (
+    JoinSide,
+    balanced_join,
+    lookup_join,
+    number_rows,
+    row_bytes,
+    with_group_totals,
+)
 from curvefold.plans.workspace import checkpointed
 
 # The two ways to weight base models: by the metalearner, or by their training error.
@@ -28,12 +35,11 @@ BY_METALEARNER, BY_RMSE = "meta", "rmse"
 INTERCEPT = "Intercept"
 
 MODELS_SCHEMA = (
-    "model_id STRING, run_id BIGINT, family STRING, meta_family STRING, train_rmse DOUBLE, holdout_rmse DOUBLE"
+    "model_id STRING, run_id BIGINT, family STRING, meta_family STRING, train_rmse DOUBLE, "
+    "holdout_rmse DOUBLE"
 )
 VARIABLES_SCHEMA = "model_id STRING, variable_name STRING, importance DOUBLE, coefficient DOUBLE"
 
-_MODEL_ROW_BYTES = 128
-
 
 class _Extent(NamedTuple):
     """Measured sizes, which bound every group and lookup in the plans below."""
@@ -59,15 +65,20 @@ class RankedFeature(NamedTuple):
 
 
 def rank_scores(scores: Mapping[str, float], threshold: float) -> list[RankedFeature]:
-    """One model's features by descending score and then name, selected strictly above a threshold."""
+    """One model's features by descending score and name, selected strictly above a threshold."""
     ordered = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))
-    return [RankedFeature(name, score, rank, score > threshold) for rank, (name, score) in enumerate(ordered, start=1)]
+    return [
+        RankedFeature(name, score, rank, score > threshold)
+        for rank, (name, score) in enumerate(ordered, start=1)
+    ]
 
 
 def split_gain_scores(nodes: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """From a table of one model's tree nodes, each feature's summed ``gain`` over the largest."""
     splits = nodes.where(F.col("feature").isin(*features))
-    gains = dict(splits.groupBy("feature").agg(F.sum(F.coalesce(finite("gain"), F.lit(0.0)))).collect())
+    gains = dict(
+        splits.groupBy("feature").agg(F.sum(F.coalesce(finite("gain"), F.lit(0.0)))).collect()
+    )
     return scaled_to_largest(gains, features)
 
 
@@ -87,22 +98,35 @@ class ModelLog:
 
     @classmethod
     def of(
-        cls, spark: SparkSession, models: Iterable[tuple[Model, float | None, float | None]], signed_linear: bool = True
+        cls,
+        spark: SparkSession,
+        models: Iterable[tuple[Model, float | None, float | None]],
+        signed_linear: bool = True,
     ) -> "ModelLog":
         """The log of one run, from its fitted models with their training and held-out RMSE."""
         model_rows, variable_rows = [], []
         for model, train_rmse, holdout_rmse in models:
             meta_family = LINEAR if model.family == ENSEMBLE else None
-            model_rows.append((model.model_id, 1, model.family, meta_family, train_rmse, holdout_rmse))
+            model_rows.append(
+                (model.model_id, 1, model.family, meta_family, train_rmse, holdout_rmse)
+            )
             coefficients = model.coefficients
             for name in coefficients if model.family == ENSEMBLE else model.features:
-                variable_rows.append((model.model_id, name, model.importances.get(name), coefficients.get(name)))
-        tables = local_table(spark, model_rows, MODELS_SCHEMA), local_table(spark, variable_rows, VARIABLES_SCHEMA)
+                variable_rows.append(
+                    (model.model_id, name, model.importances.get(name), coefficients.get(name))
+                )
+        tables = (
+            local_table(spark, model_rows, MODELS_SCHEMA),
+            local_table(spark, variable_rows, VARIABLES_SCHEMA),
+        )
         return cls(*tables, signed_linear)
 
     @cached_property
     def _listed(self) -> DataFrame:
-        numbers = (F.coalesce(finite(name), F.lit(0.0)).alias(name) for name in ("importance", "coefficient"))
+        numbers = (
+            F.coalesce(finite(name), F.lit(0.0)).alias(name)
+            for name in ("importance", "coefficient")
+        )
         listed = self.variables.where(F.col("variable_name") != INTERCEPT)
         return listed.select("model_id", F.col("variable_name").alias("feature"), *numbers)
 
@@ -110,15 +134,19 @@ class ModelLog:
     def _summaries(self) -> DataFrame:
         """One row for every model that either table knows."""
         reported = self._listed.groupBy("model_id").agg(
-            F.count("*").alias("n_variables"), F.max("importance").alias("largest"), F.sum("importance").alias("summed")
+            F.count("*").alias("n_variables"),
+            F.max("importance").alias("largest"),
+            F.sum("importance").alias("summed"),
+        )
+        return checkpointed(
+            self.models.join(reported, "model_id", "full").fillna({"n_variables": 0})
         )
-        return checkpointed(self.models.join(reported, "model_id", "full").fillna({"n_variables": 0}))
 
     @cached_property
     def _extent(self) -> _Extent:
         is_ensemble = F.col("family") == ENSEMBLE
         measured = self._summaries.agg(
-            F.sum(F.octet_length(F.concat_ws("", "model_id", "family", "meta_family")) + _MODEL_ROW_BYTES),
+            F.sum(row_bytes(self._summaries.schema)),
             F.count_if(is_ensemble),
             F.max(F.when(is_ensemble, F.col("n_variables"))),
             F.max("n_variables"),
@@ -128,7 +156,9 @@ class ModelLog:
     def _variables_of(self, summaries: DataFrame) -> DataFrame:
         """The variables of some models, each beside its model's summary."""
         n_bytes, *_, most_variables = self._extent
-        return lookup_join(self._listed, summaries, ["model_id"], ["feature"], "inner", n_bytes, most_variables)
+        return lookup_join(
+            self._listed, summaries, ["model_id"], ["feature"], "inner", n_bytes, most_variables
+        )
 
     @property
     def _contribution(self) -> Column:
@@ -142,7 +172,11 @@ class ModelLog:
 
     def _for_grouping(self, scores: DataFrame) -> DataFrame:
         """Scores are read several times if one model may have too many for a task, so keep them."""
-        return scores if self._most_scores <= limits.slice_rows(scores.sparkSession) else checkpointed(scores)
+        return (
+            scores
+            if self._most_scores <= limits.slice_rows(scores.sparkSession)
+            else checkpointed(scores)
+        )
 
     def single_importances(self, chosen: DataFrame | None = None) -> DataFrame:
         """Per model that is no ensemble, and feature: scaled_importance and contribution."""
@@ -156,7 +190,9 @@ class ModelLog:
             self._contribution.alias("contribution"),
         )
 
-    def members(self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None) -> DataFrame:
+    def members(
+        self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None
+    ) -> DataFrame:
         """Per ensemble_id and base model_id: run_id, weight and the base model's summary.
 
         A linear metalearner weights by its coefficients, any other by shares of its importance.
@@ -165,30 +201,45 @@ class ModelLog:
         """
         if weighting not in (BY_METALEARNER, BY_RMSE):
             raise ValueError(f"Unknown weighting {weighting!r}")
-        ensembles = (self._summaries if chosen is None else chosen).where(F.col("family") == ENSEMBLE)
-        weight = F.when(F.col("meta_family") == LINEAR, F.col("coefficient")).otherwise(ratio("importance", "summed"))
+        ensembles = (self._summaries if chosen is None else chosen).where(
+            F.col("family") == ENSEMBLE
+        )
+        weight = F.when(F.col("meta_family") == LINEAR, F.col("coefficient")).otherwise(
+            ratio("importance", "summed")
+        )
         named_bases = self._variables_of(ensembles).select(
-            F.col("model_id").alias("ensemble_id"), F.col("feature").alias("model_id"), "run_id", weight.alias("weight")
+            F.col("model_id").alias("ensemble_id"),
+            F.col("feature").alias("model_id"),
+            "run_id",
+            weight.alias("weight"),
         )
         bases = self._summaries.select("model_id", "family", "train_rmse", "n_variables", "largest")
         n_bytes, n_ensembles, most_members, _ = self._extent
-        members = lookup_join(named_bases, bases, ["model_id"], ["ensemble_id"], "left", n_bytes, n_ensembles)
+        members = lookup_join(
+            named_bases, bases, ["model_id"], ["ensemble_id"], "left", n_bytes, n_ensembles
+        )
         if weighting == BY_METALEARNER:
             return members.fillna({"n_variables": 0})
 
         error = F.col("train_rmse")
         rated = members.where((F.col("n_variables") > 0) & (error > 0) & is_finite(error))
         errors = {"all_errors": F.sum(error), "best": F.min(error), "worst": F.max(error)}
-        own, best, worst = (F.col("all_errors") / F.col(name) for name in ("train_rmse", "best", "worst"))
+        own, best, worst = (
+            F.col("all_errors") / F.col(name) for name in ("train_rmse", "best", "worst")
+        )
         return (
             with_group_totals(rated, ["ensemble_id"], errors, most_members)
             .withColumns({"ratio": own, "weight": minmax(own, worst, best)})
             .drop(*errors)
         )
 
-    def weighted_contributions(self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None) -> DataFrame:
-        """Per ensemble, base model and feature that it lists: weight, contribution and ``weighted``."""
-        members = JoinSide(self.members(weighting, chosen), ["ensemble_id"], self._extent.n_ensembles)
+    def weighted_contributions(
+        self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None
+    ) -> DataFrame:
+        """Per ensemble, base model and listed feature: weight, contribution and ``weighted``."""
+        members = JoinSide(
+            self.members(weighting, chosen), ["ensemble_id"], self._extent.n_ensembles
+        )
         variables = JoinSide(self._listed, ["feature"], self._extent.most_variables)
         return balanced_join(variables, members, ["model_id"]).select(
             "ensemble_id",
@@ -205,13 +256,22 @@ class ModelLog:
         """Per ensemble and feature, the weighted contributions with one column for each family."""
         families = (LINEAR, FOREST, BOOSTED)
         kind = F.when(F.col("family").isin(*families), F.col("family")).otherwise("other")
-        sums = [F.sum(F.when(kind == name, F.col("weighted"))).alias(f"{name}_sum") for name in (*families, "other")]
+        sums = [
+            F.sum(F.when(kind == name, F.col("weighted"))).alias(f"{name}_sum")
+            for name in (*families, "other")
+        ]
         grouped = self.weighted_contributions().groupBy("ensemble_id", "feature")
-        return grouped.agg(*sums, F.count("*").cast("int").alias("n_models"), F.sum("weighted").alias("total"))
+        return grouped.agg(
+            *sums, F.count("*").cast("int").alias("n_models"), F.sum("weighted").alias("total")
+        )
 
-    def ensemble_scores(self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None) -> DataFrame:
+    def ensemble_scores(
+        self, weighting: str = BY_METALEARNER, chosen: DataFrame | None = None
+    ) -> DataFrame:
         """Per ensemble_id and feature: run_id, the ``total`` over base models and its ``score``."""
-        grouped = self.weighted_contributions(weighting, chosen).groupBy("ensemble_id", "run_id", "feature")
+        grouped = self.weighted_contributions(weighting, chosen).groupBy(
+            "ensemble_id", "run_id", "feature"
+        )
         totals = self._for_grouping(grouped.agg(F.sum("weighted").alias("total")))
         bounds = {"lowest": F.min("total"), "highest": F.max("total")}
         bounded = with_group_totals(totals, ["ensemble_id"], bounds, self._most_scores)
@@ -219,19 +279,32 @@ class ModelLog:
 
     @cached_property
     def leaders(self) -> DataFrame:
-        """Each run's model with the lowest finite holdout_rmse, and of equals the lowest model_id."""
-        rest = [name for name in self._summaries.columns if name not in ("holdout_rmse", "model_id")]
+        """Each run's model with the lowest finite holdout_rmse; of equals, the lowest model_id."""
+        rest = [
+            name for name in self._summaries.columns if name not in ("holdout_rmse", "model_id")
+        ]
         best = F.min(F.struct("holdout_rmse", "model_id", *rest)).alias("best")
-        return self._summaries.where(is_finite("holdout_rmse")).groupBy("run_id").agg(best).select("best.*")
+        return (
+            self._summaries.where(is_finite("holdout_rmse"))
+            .groupBy("run_id")
+            .agg(best)
+            .select("best.*")
+        )
 
     def leader_scores(self, weighting: str = BY_METALEARNER) -> DataFrame:
         """Per run_id and feature that its leader lists: the leader's model_id and the ``score``."""
-        single = self.single_importances(self.leaders).withColumnRenamed("scaled_importance", "score")
-        fused = self.ensemble_scores(weighting, self.leaders).withColumnRenamed("ensemble_id", "model_id")
+        single = self.single_importances(self.leaders).withColumnRenamed(
+            "scaled_importance", "score"
+        )
+        fused = self.ensemble_scores(weighting, self.leaders).withColumnRenamed(
+            "ensemble_id", "model_id"
+        )
         columns = ["run_id", "feature", "model_id", "score"]
         return single.select(columns).union(fused.select(columns))
 
-    def _numbered(self, scores: DataFrame, name: str, *first: Column, extra_rows: int = 0) -> DataFrame:
+    def _numbered(
+        self, scores: DataFrame, name: str, *first: Column, extra_rows: int = 0
+    ) -> DataFrame:
         order = [*first, -F.col("score"), "feature"]
         most = self._most_scores + extra_rows
         numbered = number_rows(self._for_grouping(scores), ["run_id"], order, name, at_most=most)
@@ -242,10 +315,14 @@ class ModelLog:
         return self._numbered(self.leader_scores().where(is_selected(threshold)), "feature_rank")
 
     def feature_lists(self, threshold: float, include: Iterable[str]) -> DataFrame:
-        """Each run's final features by column_no: the ``forced`` ones first, then the selected ones."""
+        """Each run's final features by column_no: the ``forced`` ones, then the selected ones."""
         include = list(dict.fromkeys(include))
         names = F.lit(include).cast("ARRAY<STRING>")
-        forced = self.models.select("run_id").distinct().select("run_id", F.posexplode(names).alias("place", "feature"))
+        forced = (
+            self.models.select("run_id")
+            .distinct()
+            .select("run_id", F.posexplode(names).alias("place", "feature"))
+        )
         merged = (
             self.leader_scores()
             .where(is_selected(threshold))

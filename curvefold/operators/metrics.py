@@ -38,13 +38,18 @@ def rmse(target: str, prediction: str | Column = PREDICTION) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def regression_metrics(scored: DataFrame, target: str, by: Sequence[str | Column] = (), *names: str) -> DataFrame:
+def regression_metrics(
+    scored: DataFrame, target: str, by: Sequence[str | Column] = (), *names: str
+) -> DataFrame:
     """The ``error_metrics`` of the column ``prediction``, for the whole table or for each group."""
     return scored.groupBy(*map(named, by)).agg(*error_metrics(target, *names))
 
 
 def curves(
-    rows: DataFrame, roles: Roles, errors: Mapping[str, str] | None = None, at_most: int | None = None
+    rows: DataFrame,
+    roles: Roles,
+    errors: Mapping[str, str] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Put each group's rows in time order: add point_no, from 1, and n_points.
 
@@ -55,7 +60,11 @@ def curves(
         at_most: The size of the largest group, if known.
     """
     errors = errors or {}
-    squares = {name: F.pow(named(column) - named(roles.target), 2) for name, column in errors.items()}
+    squares = {
+        name: F.pow(named(column) - named(roles.target), 2) for name, column in errors.items()
+    }
     sums = {"n_points": F.lit(1), **squares}
-    numbered = number_rows(rows, [roles.group], [roles.time, *roles.keys], "point_no", sums, at_most)
+    numbered = number_rows(
+        rows, [roles.group], [roles.time, *roles.keys], "point_no", sums, at_most
+    )
     return numbered.withColumns({name: F.sqrt(F.col(name) / F.col("n_points")) for name in errors})

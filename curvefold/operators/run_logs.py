@@ -26,7 +26,12 @@ def best_trials(trials: DataFrame, stop_rmse: float) -> DataFrame:
             F.max("stop_no").isNotNull().alias("limit_met"),
             F.min(entry).alias("winner"),
         )
-        .selectExpr("* EXCEPT (winner)", "winner.trial_no AS best_trial_no", "winner.rmse AS best_rmse", "winner.random_state")
+        .selectExpr(
+            "* EXCEPT (winner)",
+            "winner.trial_no AS best_trial_no",
+            "winner.rmse AS best_rmse",
+            "winner.random_state",
+        )
     )
 
 
@@ -37,7 +42,10 @@ def leaderboards(models: DataFrame, n_best: int = 10) -> DataFrame:
     """
     ranked = (
         models.where(is_finite("holdout_rmse"))
-        .withColumn("model_rank", F.row_number().over(Window.partitionBy("run_id").orderBy("holdout_rmse", "model_id")))
+        .withColumn(
+            "model_rank",
+            F.row_number().over(Window.partitionBy("run_id").orderBy("holdout_rmse", "model_id")),
+        )
         .where(F.col("model_rank") <= n_best)
     )
     family_best = F.min("model_rank").over(Window.partitionBy("run_id", "family"))

@@ -88,15 +88,30 @@ class ModelSearch:
     """A growing leaderboard over rows from ``cached_for_training``."""
 
     def __init__(
-        self, trainer: Trainer, held_out: Sequence[int], refit: bool, folder: Folder, origin: Mapping[str, Any] | None
+        self,
+        trainer: Trainer,
+        held_out: Sequence[int],
+        refit: bool,
+        folder: Folder,
+        origin: Mapping[str, Any] | None,
     ):
-        self.trainer, self.held_out, self.refit, self.folder = trainer, list(held_out), refit, folder
+        self.trainer, self.held_out, self.refit, self.folder = (
+            trainer,
+            list(held_out),
+            refit,
+            folder,
+        )
         self._results: dict[str, Result] = {}
         self._claim_folder(origin)
 
     @classmethod
     def on_holdout(
-        cls, rows: DataFrame, roles: Roles, side: Column, folder: Folder, origin: Mapping[str, Any] | None = None
+        cls,
+        rows: DataFrame,
+        roles: Roles,
+        side: Column,
+        folder: Folder,
+        origin: Mapping[str, Any] | None = None,
     ) -> "ModelSearch":
         """A search that trains where ``side`` is 'train' and ranks where it is 'test'.
 
@@ -106,20 +121,22 @@ class ModelSearch:
         return cls(trainer, [1], False, folder, origin)
 
     @classmethod
-    def on_folds(cls, rows: DataFrame, roles: Roles, folder: Folder, refit: bool = True) -> "ModelSearch":
+    def on_folds(
+        cls, rows: DataFrame, roles: Roles, folder: Folder, refit: bool = True
+    ) -> "ModelSearch":
         """A search that ranks by error pooled over the out-of-fold rows of the column fold_no."""
         trainer = Trainer(rows, roles, FOLD)
         return cls(trainer, list(trainer.parts), refit, folder, None)
 
     def _claim_folder(self, origin: Mapping[str, Any] | None) -> None:
-        """Record what is searched, or make sure that the stored candidates were fitted to the same."""
+        """Record what is searched, or make sure that stored candidates were fitted to the same."""
         setup = {
             "origin": origin,
             "features": self.trainer.roles.features,
             "target": self.trainer.roles.target,
             "held_out": self.held_out,
             "refit": self.refit,
-            "parts": [(part, of.n_rows, of.low[-1], of.high[-1]) for part, of in self.trainer.parts.items()],
+            "checksum": self.trainer.checksum(),
         }
         if not (self.folder / "setup.json").exists():
             self.folder.write_json("setup.json", setup)
@@ -137,13 +154,18 @@ class ModelSearch:
 
     def _errors(self, fold_models: Mapping[str, Mapping[int, Model]]) -> dict[str, Errors]:
         scored = self._predictions(fold_models)
-        metrics = regression_metrics(scored, self.trainer.roles.target, ["model_id"], *Errors._fields)
+        metrics = regression_metrics(
+            scored, self.trainer.roles.target, ["model_id"], *Errors._fields
+        )
         return {model_id: Errors(*errors) for model_id, *errors in metrics.collect()}
 
     def _commit(self, result: Result) -> Result:
         with (self.folder / "candidates" / result.model.model_id).new_version() as version:
             version.write_json("model.json", to_document(result.model))
-            version.write_json("fold_models.json", {part: to_document(fit) for part, fit in result.fold_models.items()})
+            version.write_json(
+                "fold_models.json",
+                {part: to_document(fit) for part, fit in result.fold_models.items()},
+            )
             version.write_json("errors.json", result.errors._asdict())
         return result
 
@@ -154,7 +176,10 @@ class ModelSearch:
         model = from_document(version.read_json("model.json"))
         if (model.family, model.params) != (candidate.family, candidate.params):
             return None
-        fold_models = {int(part): from_document(fit) for part, fit in version.read_json("fold_models.json").items()}
+        fold_models = {
+            int(part): from_document(fit)
+            for part, fit in version.read_json("fold_models.json").items()
+        }
         return Result(model, fold_models, Errors(**version.read_json("errors.json")), reused=True)
 
     def _validate(self, candidate: Candidate) -> Result:
@@ -164,11 +189,15 @@ class ModelSearch:
         calls = (partial(self.trainer.fit, candidate, part) for part in left_out)
         fits = dict(zip(left_out, concurrently(self.folder.spark, calls)))
         model = fits.pop(None, fits[self.held_out[0]])
-        return self._commit(Result(model, fits, self._errors({model.model_id: fits})[model.model_id]))
+        return self._commit(
+            Result(model, fits, self._errors({model.model_id: fits})[model.model_id])
+        )
 
     def _run_wave(self, candidates: Sequence[Candidate], deadline: float | None) -> None:
         calls: list[Callable[[], Result]] = [
-            partial(self._validate, candidate) for candidate in candidates if candidate.model_id not in self._results
+            partial(self._validate, candidate)
+            for candidate in candidates
+            if candidate.model_id not in self._results
         ]
         for result in filter(None, concurrently(self.folder.spark, calls, deadline)):
             self._results[result.model.model_id] = result
@@ -176,7 +205,11 @@ class ModelSearch:
     def run(self, candidates: Sequence[Candidate], budget: Budget = Budget()) -> "ModelSearch":
         """Validate the candidates, in order, that are not on the leaderboard yet."""
         deadline = None if budget.max_secs is None else time.monotonic() + budget.max_secs
-        pending = [candidate for candidate in candidates[: budget.max_models] if candidate.model_id not in self._results]
+        pending = [
+            candidate
+            for candidate in candidates[: budget.max_models]
+            if candidate.model_id not in self._results
+        ]
         if deadline is None and budget.min_gain is None:
             self._run_wave(pending, None)
             return self
@@ -187,33 +220,49 @@ class ModelSearch:
                 break
             best_before = self.leader.rmse
             self._run_wave(wave, deadline)
-            if budget.min_gain is not None and self.leader.rmse > best_before * (1 - budget.min_gain):
+            if budget.min_gain is not None and self.leader.rmse > best_before * (
+                1 - budget.min_gain
+            ):
                 break
         return self
 
     def prediction_moments(self) -> tuple[list[str], dict[int, Moments]]:
         """The single models' ids, and by fold the moments of their out-of-fold predictions."""
-        singles = {key: result for key, result in self._results.items() if result.model.family != ENSEMBLE}
+        singles = {
+            key: result for key, result in self._results.items() if result.model.family != ENSEMBLE
+        }
         choices = [ByLabel(self.trainer.label, result.fold_models) for result in singles.values()]
         scored = with_prediction_array(self._held_out_rows(), "_predictions", choices, FEATURES)
-        return list(singles), moments_by(scored, self.trainer.label, F.col("_predictions"), self.trainer.roles.target)
+        return (
+            list(singles),
+            moments_by(
+                scored, self.trainer.label, F.col("_predictions"), self.trainer.roles.target
+            ),
+        )
 
     def ensemble_members(self) -> dict[str, list[str]]:
         """For each kind of ensemble, the ids of the models that it would stack."""
         singles = [result for result in self.results if result.model.family != ENSEMBLE]
         families = {result.model.model_id: result.model.family for result in singles}
-        return ensemble_members(families, {result.model.model_id: result.rmse for result in singles})
+        return ensemble_members(
+            families, {result.model.model_id: result.rmse for result in singles}
+        )
 
     def add_ensembles(self) -> "ModelSearch":
-        """Stack all models, and each family's best. Each fold is scored by weights fitted without it."""
+        """Stack all models, and each family's best. No fold is scored by weights that saw it."""
         if len(self.held_out) < 2:
             raise ValueError("Stacking needs out-of-fold predictions; search on folds")
         model_ids, by_fold = self.prediction_moments()
         training = {None: total(by_fold.values()), **without_each(by_fold)}
 
         def ensemble(kind: str, members: list[str], fold: int | None) -> Model:
-            bases = {key: self._results[key].fold_models.get(fold, self._results[key].model) for key in members}
-            return stack(f"ensemble_{kind}", fit_metalearner(training[fold], model_ids, members), bases)
+            bases = {
+                key: self._results[key].fold_models.get(fold, self._results[key].model)
+                for key in members
+            }
+            return stack(
+                f"ensemble_{kind}", fit_metalearner(training[fold], model_ids, members), bases
+            )
 
         finals, fold_models = {}, {}
         for kind, members in self.ensemble_members().items():
@@ -221,13 +270,17 @@ class ModelSearch:
             finals[final.model_id] = final
             fold_models[final.model_id] = {fold: ensemble(kind, members, fold) for fold in by_fold}
         for model_id, errors in self._errors(fold_models).items():
-            self._results[model_id] = self._commit(Result(finals[model_id], fold_models[model_id], errors))
+            self._results[model_id] = self._commit(
+                Result(finals[model_id], fold_models[model_id], errors)
+            )
         return self
 
     @property
     def results(self) -> list[Result]:
         """The validated models by ascending RMSE, and of equals by model_id."""
-        return sorted(self._results.values(), key=lambda result: (result.rmse, result.model.model_id))
+        return sorted(
+            self._results.values(), key=lambda result: (result.rmse, result.model.model_id)
+        )
 
     @property
     def leader(self) -> Result:
@@ -235,17 +288,31 @@ class ModelSearch:
         return self.results[0]
 
     def leaderboard(self, n_best: int | None = None) -> DataFrame:
-        """One row per model: model_rank, model_id, family, params, n_rows, rmse, mse, mae, reused."""
+        """Per model: model_rank, model_id, family, params, n_rows, rmse, mse, mae and reused."""
         entries = []
         for rank, result in enumerate(self.results[:n_best], start=1):
             model, (n_rows, mse, mae) = result.model, result.errors
             params = json.dumps(model.params, sort_keys=True)
-            entries.append((rank, model.model_id, model.family, params, n_rows, result.rmse, mse, mae, result.reused))
+            entries.append(
+                (
+                    rank,
+                    model.model_id,
+                    model.family,
+                    params,
+                    n_rows,
+                    result.rmse,
+                    mse,
+                    mae,
+                    result.reused,
+                )
+            )
         return local_table(self.folder.spark, entries, _LEADERBOARD_SCHEMA)
 
     def predictions(self) -> DataFrame:
-        """Every model's prediction for every held-out row, beside the report columns and any fold."""
-        return self._predictions({model_id: result.fold_models for model_id, result in self._results.items()})
+        """Every model's prediction for every held-out row, with the report columns and any fold."""
+        return self._predictions(
+            {model_id: result.fold_models for model_id, result in self._results.items()}
+        )
 
 
 class Outcome(NamedTuple):
@@ -257,7 +324,12 @@ class Outcome(NamedTuple):
 
 
 def search_and_stack(
-    rows: DataFrame, roles: Roles, candidates: Sequence[Candidate], budget: Budget, folder: Folder, n_rows: int | None = None
+    rows: DataFrame,
+    roles: Roles,
+    candidates: Sequence[Candidate],
+    budget: Budget,
+    folder: Folder,
+    n_rows: int | None = None,
 ) -> Outcome:
     """Cross-validate candidates and their two ensembles on rows that have a fold_no.
 
@@ -268,4 +340,6 @@ def search_and_stack(
         search = ModelSearch.on_folds(cached, roles, folder).run(candidates, budget).add_ensembles()
         predictions = folder.write_table("predictions", search.predictions())
     save_model(search.leader.model, folder / "model")
-    return Outcome(search.leader, folder.write_table("leaderboard", search.leaderboard()), predictions)
+    return Outcome(
+        search.leader, folder.write_table("leaderboard", search.leaderboard()), predictions
+    )

@@ -97,8 +97,14 @@ def search_splits(
         The best trial, the earliest of equals, and the stored log of all trials.
     """
     trials = []
-    for split in draw_splits(cached, roles.group, settings.n_trials, settings.test_share, settings.seed):
-        trials.append(Trial.start(cached, roles, split, folder / f"trial_{split.trial_no}").run(settings.short_search))
+    for split in draw_splits(
+        cached, roles.group, settings.n_trials, settings.test_share, settings.seed
+    ):
+        trials.append(
+            Trial.start(cached, roles, split, folder / f"trial_{split.trial_no}").run(
+                settings.short_search
+            )
+        )
         if trials[-1].search.leader.rmse <= settings.stop_rmse:
             break
     best = min(trials, key=lambda trial: trial.search.leader.rmse)
@@ -106,7 +112,16 @@ def search_splits(
     for trial in trials:
         split, leader = trial.split, trial.search.leader
         sizes = split.n_train_groups, split.n_test_groups, leader.errors.n_rows
-        log.append((split.trial_no, split.random_state, *sizes, leader.model.model_id, leader.rmse, trial is best))
+        log.append(
+            (
+                split.trial_no,
+                split.random_state,
+                *sizes,
+                leader.model.model_id,
+                leader.rmse,
+                trial is best,
+            )
+        )
     folder.write_json("best_split.json", asdict(best.split))
     return best, folder.write_table("trials", local_table(folder.spark, log, _TRIALS_SCHEMA))
 
@@ -132,31 +147,54 @@ class Selection:
 def _stack_family_bests(
     cached: DataFrame, roles: Roles, trial: Trial, settings: SelectionSettings, folder: Folder
 ) -> tuple[Model, float, ModelLog]:
-    """An ensemble of each family's best model, fitted on the training side, with its RMSE and log."""
+    """An ensemble of each family's best, fitted on the training side, with its RMSE and log."""
     members = trial.search.ensemble_members()[BEST_OF_FAMILY]
-    bases = {result.model.model_id: result.model for result in trial.search.results if result.model.model_id in members}
+    bases = {
+        result.model.model_id: result.model
+        for result in trial.search.results
+        if result.model.model_id in members
+    }
     training = cached.where(trial.split.side == TRAIN)
     folded = assign_folds(training, roles, settings.inner_folds).attach(training)
     inner = ModelSearch.on_folds(folded, roles, folder / "inner_folds", refit=False)
     inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
     model_ids, by_fold = inner.prediction_moments()
-    ensemble = stack(f"ensemble_{BEST_OF_FAMILY}", fit_metalearner(total(by_fold.values()), model_ids, members), bases)
+    ensemble = stack(
+        f"ensemble_{BEST_OF_FAMILY}",
+        fit_metalearner(total(by_fold.values()), model_ids, members),
+        bases,
+    )
 
     models = {**bases, ensemble.model_id: ensemble}
-    scored = predictions_by_model(trial.split.attach(cached), models, [roles.target, SIDE], FEATURES)
+    scored = predictions_by_model(
+        trial.split.attach(cached), models, [roles.target, SIDE], FEATURES
+    )
     errors = regression_metrics(scored, roles.target, ["model_id", SIDE], "rmse").collect()
     rmse = {(model_id, side): value for model_id, side, value in errors}
-    reports = [(model, rmse[model_id, TRAIN], rmse[model_id, TEST]) for model_id, model in models.items()]
-    return ensemble, rmse[ensemble.model_id, TEST], ModelLog.of(folder.spark, reports, settings.signed_linear)
-
-
-def rank_scores(scores: Mapping[str, float], threshold: float) -> list[tuple[str, float, int, bool]]:
+    reports = [
+        (model, rmse[model_id, TRAIN], rmse[model_id, TEST]) for model_id, model in models.items()
+    ]
+    return (
+        ensemble,
+        rmse[ensemble.model_id, TEST],
+        ModelLog.of(folder.spark, reports, settings.signed_linear),
+    )
+
+
+def rank_scores(
+    scores: Mapping[str, float], threshold: float
+) -> list[tuple[str, float, int, bool]]:
     """Feature, score, rank by descending score and name, and whether it is above the threshold."""
     ordered = sorted(scores, key=lambda feature: (-scores[feature], feature))
-    return [(feature, scores[feature], rank, scores[feature] > threshold) for rank, feature in enumerate(ordered, 1)]
+    return [
+        (feature, scores[feature], rank, scores[feature] > threshold)
+        for rank, feature in enumerate(ordered, 1)
+    ]
 
 
-def select_features(rows: DataFrame, roles: Roles, settings: SelectionSettings, folder: Folder) -> Selection:
+def select_features(
+    rows: DataFrame, roles: Roles, settings: SelectionSettings, folder: Folder
+) -> Selection:
     """Find the features that matter in usable rows.
 
     The folder receives the ``trials``, the winning ``split`` as text, the ten best models as
@@ -166,10 +204,18 @@ def select_features(rows: DataFrame, roles: Roles, settings: SelectionSettings,
     with cached_for_training(rows, roles) as cached:
         trial, _ = search_splits(cached, roles, settings, folder)
         sides = trial.split.attach(spread(rows, roles.keys))
-        concurrently(spark, [lambda: trial.run(settings.long_search), lambda: write_split(sides, roles, folder / "split")])
+        concurrently(
+            spark,
+            [
+                lambda: trial.run(settings.long_search),
+                lambda: write_split(sides, roles, folder / "split"),
+            ],
+        )
         if settings.inner_folds:
             model, rmse, log = _stack_family_bests(cached, roles, trial, settings, folder)
-            scores = dict(log.ensemble_scores(settings.weighting).select("feature", "score").collect())
+            scores = dict(
+                log.ensemble_scores(settings.weighting).select("feature", "score").collect()
+            )
         else:
             model, rmse = trial.search.leader.model, trial.search.leader.rmse
             scores = model.scaled_importances
@@ -178,4 +224,6 @@ def select_features(rows: DataFrame, roles: Roles, settings: SelectionSettings,
     folder.write_table("leaderboard", trial.search.leaderboard(10))
     ranking = folder.write_table("ranking", local_table(spark, ranked, _RANKING_SCHEMA))
     selected = [feature for feature, _, _, keep in ranked if keep]
-    return Selection(with_forced(roles, selected, settings.include), ranking, model, rmse, trial, log)
+    return Selection(
+        with_forced(roles, selected, settings.include), ranking, model, rmse, trial, log
+    )

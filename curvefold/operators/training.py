@@ -39,7 +39,9 @@ def cached_for_training(
     busy_cores = min(math.ceil(cells / _FEWEST_CELLS), spark.sparkContext.defaultParallelism)
     n_partitions = max(1, busy_cores, math.ceil(cells / _MOST_CELLS))
     keys = [named(key) for key in roles.keys]
-    table = rows.select(*map(named, [*roles.report_columns, *extra]), packed(roles.features).alias(FEATURES))
+    table = rows.select(
+        *map(named, [*roles.report_columns, *extra]), packed(roles.features).alias(FEATURES)
+    )
     cached = table.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield cached
@@ -48,7 +50,7 @@ def cached_for_training(
 
 
 class Trainer:
-    """Fits candidates to cached rows, leaving out one of the parts that an integer ``label`` marks."""
+    """Fits candidates to cached rows, without one of the parts that an integer ``label`` marks."""
 
     def __init__(self, rows: DataFrame, roles: Roles, label: str):
         self.rows, self.roles, self.label = rows, roles, label
@@ -56,15 +58,24 @@ class Trainer:
         self._training = {None: total(self.parts.values()), **without_each(self.parts)}
         self._slots = threading.Semaphore(limits.concurrent_fits(rows.sparkSession))
 
+    def checksum(self) -> int:
+        """A number that changes with any row, value or label, but not with their order."""
+        columns = [*self.roles.keys, self.label, FEATURES, self.roles.target]
+        return self.rows.agg(F.bit_xor(F.xxhash64(*map(named, columns)))).first()[0]
+
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
         if held_out not in self._training:
             raise ValueError("Validation needs both training rows and held-out rows")
         moments, (model_id, family, params) = self._training[held_out], candidate
         if family == LINEAR:
-            penalties = ElasticNet(params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"])
+            penalties = ElasticNet(
+                params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"]
+            )
             return penalties.fit(moments, self.roles.features).named(model_id, params)
         rows = self.rows if held_out is None else self.rows.where(F.col(self.label) != held_out)
         with self._slots:
-            model = fit_trees(rows, FEATURES, self.roles.features, self.roles.target, moments, family, params)
+            model = fit_trees(
+                rows, FEATURES, self.roles.features, self.roles.target, moments, family, params
+            )
         return model.named(model_id, params)

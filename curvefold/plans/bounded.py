@@ -21,7 +21,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     """A small table of Python values, as a local relation that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(records, to_arrow_schema(schema)), schema
+    ).coalesce(1)
 
 
 def rank_of(*order: str | Column) -> Column:
@@ -29,6 +31,17 @@ def rank_of(*order: str | Column) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
+def _pack(summary: object) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "lz4") as stream:
+        stream.write(pickle.dumps(summary))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes):
+    return pickle.loads(pa.CompressedInputStream(pa.BufferReader(packed), "lz4").read())
+
+
 def reduce_batches[Summary](
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
@@ -45,22 +58,32 @@ def reduce_batches[Summary](
     def emit(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)
         if first is not None:
-            merged = pickle.dumps(reduce(merge, summaries, first))
-            yield pa.record_batch([pa.array([merged], pa.binary())], names=["summary"])
+            yield pa.record_batch({"summary": [_pack(reduce(merge, summaries, first))]})
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return emit(summarise(batch) for batch in batches if batch.num_rows)
 
     def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return emit(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+        return emit(_unpack(cell.as_py()) for batch in batches for cell in batch["summary"])
 
     n_tasks = limits.max_tasks(rows.sparkSession)
     partial = rows.coalesce(n_tasks).mapInArrow(from_rows, "summary BINARY")
     while n_tasks > fan_in:
         n_tasks = math.ceil(n_tasks / fan_in)
         partial = partial.repartition(n_tasks).mapInArrow(from_summaries, "summary BINARY")
-    summaries = [pickle.loads(row.summary) for row in partial.collect()]
-    return reduce(merge, summaries) if summaries else None
+    collected = partial.collect()
+    return reduce(merge, (_unpack(row.summary) for row in collected)) if collected else None
+
+
+def reduce_by_key[Key, Summary](
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], dict[Key, Summary]]
+) -> dict[Key, Summary]:
+    """``reduce_batches`` for a bounded number of keys, each with a summary that merges by ``+``."""
+
+    def merge(left: dict[Key, Summary], right: dict[Key, Summary]) -> dict[Key, Summary]:
+        return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
+
+    return reduce_batches(rows, summarise, merge) or {}
 
 
 def collect_in_parts(rows: DataFrame, row_bytes: int) -> Iterator[pa.Table]:

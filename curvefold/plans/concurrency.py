@@ -9,12 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _CANCEL_EVERY_SECS = 0.05
+_MAX_THREADS = 32
 
 
 def concurrently[Result](
     spark: SparkSession, calls: Iterable[Callable[[], Result]], deadline: float | None = None
 ) -> list[Result | None]:
-    """Make the calls in threads of their own and return the results in order.
+    """Make the calls in parallel threads and return the results in order.
 
     When one call fails, the Spark jobs of the others are cancelled and its error is raised. At
     the ``deadline``, a reading of ``time.monotonic``, unfinished calls are cancelled and give None.
@@ -26,8 +27,8 @@ def concurrently[Result](
         context.addJobTag(tag)
         return call()
 
-    with ThreadPoolExecutor(max(1, len(calls))) as pool:
-        # Each thread is wrapped on its own, so that it gets its own copy of the job properties.
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        # Each call is wrapped on its own, so that it gets its own copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(tagged), call) for call in calls]
         timeout = None if deadline is None else max(0.0, deadline - time.monotonic())
         try:
@@ -38,5 +39,6 @@ def concurrently[Result](
                 context.cancelJobsWithTag(tag)
                 wait(futures, _CANCEL_EVERY_SECS)
     return [
-        future.result() if future in finished or not future.exception() else None for future in futures
+        future.result() if future in finished or not future.exception() else None
+        for future in futures
     ]

@@ -9,12 +9,12 @@ CONCURRENT_FITS = "spark.curvefold.concurrentFits"
 
 def slice_rows(spark: SparkSession) -> int:
     """A group with more rows than this may be divided between tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "50000"))
+    return int(spark.conf.get(SLICE_ROWS, "10000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that is sent to every executor at once."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def concurrent_fits(spark: SparkSession) -> int:

@@ -7,45 +7,79 @@ rows saves the job that counts them.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from curvefold.functions.columns import named, quoted
+from curvefold.functions.columns import named, quoted, sum_sql
 from curvefold.plans import limits
 
-_SAMPLES_PER_SLICE = 32
+_ROW_OVERHEAD_BYTES = 40
+_SAMPLES_PER_SLICE = 16
+
+# Slices are hashed to tasks, which evens out only if there are several for each task.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class _HeavyGroups:
-    digest: Column
-    holds: Column
-    n_rows: int
-    n_slices: int
+    """The sizes of a bounded number of groups, by the hash of their keys."""
+
+    spark: SparkSession
+    digest_sql: str
+    sizes: Mapping[int, int]
+
+    @property
+    def digest(self) -> Column:
+        return F.expr(self.digest_sql)
+
+    def _is_among(self, digests: Iterable[int]) -> str:
+        return f"{self.digest_sql} IN ({', '.join(f'{digest}L' for digest in digests)})"
+
+    @property
+    def holds(self) -> Column:
+        return F.expr(self._is_among(self.sizes))
+
+    @property
+    def n_slices(self) -> Column:
+        """The slices that a row's group needs, as a power of two so that there are few cases."""
+        digests_by_count = defaultdict(list)
+        for digest, size in self.sizes.items():
+            digests_by_count[1 << (size // self.rows_per_slice).bit_length()].append(digest)
+        cases = " ".join(
+            f"WHEN {self._is_among(some)} THEN {count}L" for count, some in digests_by_count.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1L END")
+
+    @cached_property
+    def rows_per_slice(self) -> int:
+        rows_per_task = max(
+            limits.slice_rows(self.spark), sum(self.sizes.values()) / limits.max_tasks(self.spark)
+        )
+        return math.ceil(rows_per_task / _SLICES_PER_TASK)
 
 
 def _find_heavy(rows: DataFrame, keys: Sequence[str], at_most: int | None) -> _HeavyGroups | None:
     """The largest groups above the slice size, or None if there is none.
 
     At most ``max_tasks`` are listed. Any other group then holds under a ``max_tasks``-th of the
-    rows, which is a fair share for one task.
+    rows, which is a fair share for one task. Without keys, the whole table is one heavy group.
     """
-    slice_rows, max_tasks = limits.slice_rows(rows.sparkSession), limits.max_tasks(rows.sparkSession)
-    if at_most is not None and at_most <= slice_rows:
+    spark = rows.sparkSession
+    if not keys:
+        return _HeavyGroups(spark, "0L", {0: rows.count() if at_most is None else at_most})
+    if at_most is not None and at_most <= limits.slice_rows(spark):
         return None
-    digest = f"xxhash64({', '.join(map(quoted, keys)) or 0})"
-    sizes = rows.selectExpr(f"{digest} AS digest").groupBy("digest").count()
-    largest = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).limit(max_tasks)
-    heavy = dict(largest.collect())
-    if not heavy:
-        return None
-    n_rows = sum(heavy.values())
-    holds = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in heavy)})")
-    return _HeavyGroups(F.expr(digest), holds, n_rows, min(max_tasks, math.ceil(n_rows / slice_rows)))
+    digest_sql = f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes = rows.selectExpr(f"{digest_sql} AS digest").groupBy("digest").count()
+    largest = sizes.where(F.col("count") > limits.slice_rows(spark)).orderBy(F.desc("count"))
+    heavy = dict(largest.limit(limits.max_tasks(spark)).collect())
+    return _HeavyGroups(spark, digest_sql, heavy) if heavy else None
 
 
 def _group_key(keys: Sequence[str]) -> Column:
@@ -62,17 +96,20 @@ def _slice_number(rows: DataFrame, heavy: _HeavyGroups, order: Sequence[str | Co
     parts = (heavy.digest, *map(named, order))
     place = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
     places = rows.where(heavy.holds).select(place.alias("place"))
-    fraction = min(1.0, _SAMPLES_PER_SLICE * heavy.n_slices / heavy.n_rows)
-    stride = math.ceil(fraction * heavy.n_rows / heavy.n_slices)
+    stride = min(_SAMPLES_PER_SLICE, heavy.rows_per_slice)
+    fraction = stride / heavy.rows_per_slice
     chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: (i + 1) % stride == 0)
     text, n_cuts = places.sample(fraction, seed=0).agg(F.to_json(chosen), F.size(chosen)).first()
     cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))
+    steps = F.lit([1 << power for power in reversed(range(max(n_cuts, 1).bit_length()))])
+
+    def bisect(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= own, passed + step).otherwise(passed)
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+        return F.aggregate(steps, F.lit(0), advance)
 
-    steps = [1 << power for power in range(n_cuts.bit_length(), -1, -1)]
-    return F.when(heavy.holds, F.aggregate(F.lit(steps), F.lit(0), bisect))
+    return F.when(heavy.holds, F.transform(F.array(place), bisect)[0])
 
 
 def number_rows(
@@ -99,13 +136,18 @@ def number_rows(
         totals = {total: F.sum(value).over(group) for total, value in sums.items()}
         return rows.withColumns({name: number, **totals})
 
-    sliced = rows.withColumns({"_group": _group_key(keys), "_slice": _slice_number(rows, heavy, order)})
+    sliced = rows.withColumns(
+        {"_group": _group_key(keys), "_slice": _slice_number(rows, heavy, order)}
+    )
     whole_group = Window.partitionBy("_group")
-    # One row per slice of a heavy group: about twice max_tasks at the most.
+    # One row per slice of a heavy group: a small multiple of max_tasks.
     slices = (
         sliced.where(heavy.holds)
         .groupBy("_group", "_slice")
-        .agg(F.count("*").alias("_size"), *(F.sum(value).alias(total) for total, value in sums.items()))
+        .agg(
+            F.count("*").alias("_size"),
+            *(F.sum(value).alias(total) for total, value in sums.items()),
+        )
         .select(
             "_group",
             "_slice",
@@ -114,8 +156,11 @@ def number_rows(
         )
     )
     one_slice = Window.partitionBy(*map(named, keys), "_slice")
-    number = F.coalesce("_before", F.lit(0)) + F.row_number().over(one_slice.orderBy(*map(named, order)))
-    totals = {total: F.coalesce(total, F.sum(value).over(one_slice)) for total, value in sums.items()}
+    in_slice = F.row_number().over(one_slice.orderBy(*map(named, order)))
+    number = F.coalesce("_before", F.lit(0)) + in_slice
+    totals = {
+        total: F.coalesce(total, F.sum(value).over(one_slice)) for total, value in sums.items()
+    }
     return (
         sliced.join(F.broadcast(slices), ["_group", "_slice"], "left")
         .withColumns({name: number, **totals})
@@ -134,7 +179,9 @@ def with_group_totals(
         return rows.withColumns(windowed)
     heavy_rows = rows.where(heavy.holds).withColumn("_group", _group_key(keys))
     # One row per heavy group: at most max_tasks.
-    heavy_totals = heavy_rows.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    heavy_totals = heavy_rows.groupBy("_group").agg(
+        *(total.alias(name) for name, total in totals.items())
+    )
     joined = heavy_rows.join(F.broadcast(heavy_totals), "_group").drop("_group")
     return rows.where(~heavy.holds).withColumns(windowed).unionByName(joined)
 
@@ -143,14 +190,30 @@ def _salted(
     divided: DataFrame, copied: DataFrame, heavy: _HeavyGroups, spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Divide one join side's heavy keys by a salt, and copy their partners to every salt."""
-    own_salt = F.pmod(F.xxhash64(*map(named, spread_by)), F.lit(heavy.n_slices)).cast("int")
-    every_salt = F.sequence(F.lit(0), F.when(heavy.holds, heavy.n_slices - 1).otherwise(0))
+    n_salts = heavy.n_slices
+    own_salt = F.pmod(F.xxhash64(*map(named, spread_by)), n_salts)
     return (
-        divided.withColumn(salt, F.when(heavy.holds, own_salt).otherwise(0)),
-        copied.withColumn(salt, F.explode(every_salt)),
+        divided.withColumn(salt, own_salt),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row of numbers, strings and numeric arrays takes in a broadcast."""
+    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(schema))]
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"8 * coalesce(array_size({quoted(field.name)}), 0)")
+    return F.expr(sum_sql(sizes))
+
+
+def measured_bytes(lookup: DataFrame) -> int:
+    """The ``row_bytes`` of a whole table, counted by a job instead of guessed from its files."""
+    return lookup.agg(F.sum(row_bytes(lookup.schema))).first()[0] or 0
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -191,7 +254,9 @@ def balanced_join(left: JoinSide, right: JoinSide, keys: Sequence[str]) -> DataF
         left_rows, right_rows = _salted(left_rows, right_rows, heavy, left.spread_by, "_left_salt")
         salts.append("_left_salt")
     if heavy := _find_heavy(right.rows, keys, right.at_most):
-        right_rows, left_rows = _salted(right_rows, left_rows, heavy, right.spread_by, "_right_salt")
+        right_rows, left_rows = _salted(
+            right_rows, left_rows, heavy, right.spread_by, "_right_salt"
+        )
         salts.append("_right_salt")
     return left_rows.join(right_rows, [*keys, *salts]).drop(*salts)
 

@@ -38,15 +38,15 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
-    """The folder that the caller named, or else a new one in the shared folder."""
+    """For a job that continues from what it finds: the caller's folder, or else an empty one."""
     if output is not None:
         return Folder(spark, output)
     return shared_folder(spark) / f"{job}-{uuid.uuid4().hex[:12]}"
 
 
 def new_output(spark: SparkSession, output: str | None, job: str) -> AbstractContextManager[Folder]:
-    """A new version of a job's ``output_folder``. It replaces the last one once the job succeeds."""
-    return output_folder(spark, output, job).new_version()
+    """For a job that starts afresh: a version that replaces its last output when it succeeds."""
+    return (shared_folder(spark) / job if output is None else Folder(spark, output)).new_version()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,19 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a task write all folds at once, instead of first sorting its wide rows by fold.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # With hundreds of columns, the default of 4096 rows overflows the CPU cache and halves a scan's
+    # speed.
+    "spark.sql.parquet.columnarReaderBatchSize": "500",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without a ``master`` it runs wherever ``spark-submit`` sends it.
 
     Any other session works too: no result depends on these settings.

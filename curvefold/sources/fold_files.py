@@ -26,14 +26,20 @@ def held_out_files(lines: DataFrame, folder: str | None = None) -> TextFiles:
     held_out = lines.where(F.col("file_name").rlike(HELD_OUT_FILE))
     if folder:
         held_out = held_out.where(F.col("file_name").contains(f"/{folder}/"))
-    batch, own_folder, fold = (F.regexp_extract("file_name", HELD_OUT_FILE, part) for part in (1, 2, 3))
-    return TextFiles(held_out.withColumns({"batch": batch, "folder": own_folder, FOLD: fold.try_cast("int")}))
+    batch, own_folder, fold = (
+        F.regexp_extract("file_name", HELD_OUT_FILE, part) for part in (1, 2, 3)
+    )
+    return TextFiles(
+        held_out.withColumns({"batch": batch, "folder": own_folder, FOLD: fold.try_cast("int")})
+    )
 
 
 def stack_folds(files: TextFiles, columns: Sequence[str]) -> DataFrame:
-    """The files' records aligned by column name, with a gapless ``row_no`` in numeric fold order."""
+    """The files' records aligned by column name, with a gapless row_no in numeric fold order."""
     body = files.body(columns)
-    records = checkpointed(body.typed(body.records, dict(zip(columns, columns)), keep=[*LINE_KEYS, FOLD]))
+    records = checkpointed(
+        body.typed(body.records, dict(zip(columns, columns)), keep=[*LINE_KEYS, FOLD])
+    )
     return number_rows(records, [], [FOLD, *LINE_KEYS], "row_no")
 
 
@@ -45,11 +51,15 @@ def restore_groups(lines: DataFrame, group: str, time: str, target: str) -> Data
     """
     body = held_out_files(lines).body([group, time, target])
     values = [body.integer(group), body.number(time), body.number(target)]
-    parsed = checkpointed(body.lines.select(*LINE_KEYS, "batch", "folder", FOLD, "is_record", *values))
+    parsed = checkpointed(
+        body.lines.select(*LINE_KEYS, "batch", "folder", FOLD, "is_record", *values)
+    )
     records = number_rows(parsed, ["batch", FOLD, "folder"], LINE_KEYS, "row_no").where("is_record")
     position = ["batch", FOLD, "row_no"]
     reduced = records.where(F.col("folder") == REDUCED).select(*position, *LINE_KEYS, target)
-    full = records.where(F.col("folder") == FULL).select(*position, group, time, F.col(target).alias("full_target"))
+    full = records.where(F.col("folder") == FULL).select(
+        *position, group, time, F.col(target).alias("full_target")
+    )
     aligned = F.coalesce(F.col(target) == F.col("full_target"), F.lit(False))
     return reduced.join(full, position, "left").select(
         *LINE_KEYS, FOLD, "row_no", target, group, time, aligned.alias("aligned")
@@ -65,23 +75,36 @@ def audit_folds(lines: DataFrame, group: str, n_folds: int) -> DataFrame:
     body = files.body([group])
     is_record, is_full = F.col("is_record"), F.col("folder") == FULL
     tallies = checkpointed(
-        body.lines.groupBy("batch", FOLD, F.when(is_record & is_full, body.integer(group)).alias("group")).agg(
+        body.lines.groupBy(
+            "batch", FOLD, F.when(is_record & is_full, body.integer(group)).alias("group")
+        ).agg(
             F.count_if(is_record & is_full).alias("n_full"),
             F.count_if(is_record & ~is_full).alias("n_reduced"),
             F.count_if(~is_record).alias("n_ragged"),
         )
     )
-    spans = with_group_totals(tallies, ["group"], {"first_fold": F.min(FOLD), "last_fold": F.max(FOLD)})
+    spans = with_group_totals(
+        tallies, ["group"], {"first_fold": F.min(FOLD), "last_fold": F.max(FOLD)}
+    )
     expected = F.array_union(F.sequence(F.lit(1), F.lit(n_folds)), F.array(FOLD))
-    folds = files.lines.select("batch", FOLD).distinct().select("batch", F.explode(expected).alias(FOLD))
+    folds = (
+        files.lines.select("batch", FOLD)
+        .distinct()
+        .select("batch", F.explode(expected).alias(FOLD))
+    )
     leaked = F.when(F.col("first_fold") != F.col("last_fold"), F.col("group"))
     return (
         spans.unionByName(folds, allowMissingColumns=True)
         .groupBy("batch", FOLD)
         .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_full", "n_reduced", "n_ragged")),
+            *(
+                F.coalesce(F.sum(name), F.lit(0)).alias(name)
+                for name in ("n_full", "n_reduced", "n_ragged")
+            ),
             F.count("group").alias("n_groups"),
             F.count(leaked).alias("n_leaked"),
         )
-        .withColumn("sound", F.expr("n_full > 0 AND n_full = n_reduced AND n_ragged = 0 AND n_leaked = 0"))
+        .withColumn(
+            "sound", F.expr("n_full > 0 AND n_full = n_reduced AND n_ragged = 0 AND n_leaked = 0")
+        )
     )

@@ -7,6 +7,7 @@ never see half a result or a mix of two, and a job that stops leaves the earlier
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ COMMIT_MARKER = "_COMMITTED"
 
 _VERSION_NAME = re.compile(r"v(\d+)")
 _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
+_numbering = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,11 @@ class Folder:
 
     def contains(self, path: str) -> bool:
         """Whether a path lies below this folder."""
-        return Folder(self.spark, path)._qualified.toString().startswith(self._qualified.toString().rstrip("/") + "/")
+        return (
+            Folder(self.spark, path)
+            ._qualified.toString()
+            .startswith(self._qualified.toString().rstrip("/") + "/")
+        )
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
@@ -98,7 +104,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store rows as Parquet and return the stored table."""
         table = self / name
         rows.write.partitionBy(*partition_by).parquet(table.path)
@@ -138,8 +146,10 @@ class Folder:
     def new_version(self, note: Mapping[str, Any] | None = None) -> Iterator["Folder"]:
         """An empty version, committed if the block ends without an error.
 
-        A folder takes one writer at a time.
+        Only one application may write to a folder at a time.
         """
-        version = self._version(max(self._version_numbers(), default=0) + 1)
+        with _numbering:
+            version = self._version(max(self._version_numbers(), default=0) + 1)
+            self._files.mkdirs(version._location)
         yield version
         version.write_json(COMMIT_MARKER, dict(note or {}))

@@ -31,7 +31,9 @@ def to_document(model: Model) -> dict[str, Any]:
         "features": model.features,
         "intercept": model.intercept,
         "terms": [term._asdict() for term in model.terms],
-        "trees": [[(node_no, *node) for node_no, node in sorted(tree.items())] for tree in model.trees],
+        "trees": [
+            [(node_no, *node) for node_no, node in sorted(tree.items())] for tree in model.trees
+        ],
         "importances": model.importances,
     }
 
@@ -58,7 +60,9 @@ def save_model(model: Model, folder: Folder, overwrite: bool = False) -> None:
         FileExistsError: The folder already holds a model and ``overwrite`` is not set.
     """
     if folder.has_version() and not overwrite:
-        raise FileExistsError(f"{folder.path} already holds a model; pass overwrite=True to replace it")
+        raise FileExistsError(
+            f"{folder.path} already holds a model; pass overwrite=True to replace it"
+        )
     with folder.new_version() as version:
         version.write_json("model.json", to_document(model))
         version.write_bytes("prediction.sql", prediction_sql(model).encode())
@@ -93,16 +97,22 @@ def models_from_tables(
     stacked = models.withColumn("source", F.lit("model"))
     for source, table in (("term", terms), ("node", nodes)):
         if table is not None:
-            stacked = stacked.unionByName(table.withColumn("source", F.lit(source)), allowMissingColumns=True)
+            stacked = stacked.unionByName(
+                table.withColumn("source", F.lit(source)), allowMissingColumns=True
+            )
     collected = stacked.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
     if collected.num_rows > MAX_MODEL_ROWS:
-        raise ValueError(f"The model tables exceed {MAX_MODEL_ROWS:,} rows; filter them by model_id")
+        raise ValueError(
+            f"The model tables exceed {MAX_MODEL_ROWS:,} rows; filter them by model_id"
+        )
     rows = [SimpleNamespace(**row) for row in collected.to_pylist()]
 
     terms_of, trees_of = defaultdict(list), defaultdict(lambda: defaultdict(dict))
     for row in rows:
         if row.source == "term":
-            terms_of[row.model_id].append(Term(row.term, _or_zero(row.coefficient), _or_zero(row.fill_value)))
+            terms_of[row.model_id].append(
+                Term(row.term, _or_zero(row.coefficient), _or_zero(row.fill_value))
+            )
         elif row.source == "node":
             node = Node(row.feature, _or_zero(row.node_value), bool(row.missing_left))
             trees_of[row.model_id][row.tree_no][row.node_no] = node
@@ -120,7 +130,9 @@ def models_from_tables(
     }
     singles = {model_id: model for model_id, model in plain.items() if model.family != ENSEMBLE}
     ensembles = {
-        model_id: replace(model, bases=tuple(singles[name] for name in model.coefficients if name in singles))
+        model_id: replace(
+            model, bases=tuple(singles[name] for name in model.coefficients if name in singles)
+        )
         for model_id, model in plain.items()
         if model.family == ENSEMBLE
     }

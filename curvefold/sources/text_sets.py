@@ -22,14 +22,18 @@ _FORMAT = {"sep": "\t", "header": True}
 _SCHEMA_FILE = "_schema.json"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Well-formed tab-separated files with one header. Without a schema, a first pass infers it."""
     return spark.read.csv(path, schema, inferSchema=schema is None, mode="FAILFAST", **_FORMAT)
 
 
 def write_sets(rows: DataFrame, roles: Roles, folder: Folder, partition_by: Sequence[str]) -> None:
     """Write keys, group, features and target, with a subfolder for each set, and their schema."""
-    floating = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)}
+    floating = {
+        field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)
+    }
     values = [
         f"{finite_sql(quoted(name))} AS {quoted(name)}" if name in floating else quoted(name)
         for name in roles.table_columns
@@ -63,7 +67,11 @@ def write_folds(rows: DataFrame, roles: Roles, folder: Folder, pairs: bool = Fal
         write_sets(rows, roles, folder, [FOLD])
 
 
-def write_folds_in_widths(rows: DataFrame, widths: Mapping[str, Roles], folder: Folder, pairs: bool = False) -> None:
+def write_folds_in_widths(
+    rows: DataFrame, widths: Mapping[str, Roles], folder: Folder, pairs: bool = False
+) -> None:
     """``write_folds`` for several choices of features, each into a subfolder of its name."""
-    writes = (partial(write_folds, rows, roles, folder / width, pairs) for width, roles in widths.items())
+    writes = (
+        partial(write_folds, rows, roles, folder / width, pairs) for width, roles in widths.items()
+    )
     concurrently(folder.spark, writes)

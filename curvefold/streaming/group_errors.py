@@ -17,29 +17,47 @@ from curvefold.functions.columns import finite, named
 from curvefold.models.model import Model
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators.metrics import error_metrics
-from curvefold.plans.skew import lookup_join
+from curvefold.plans.skew import lookup_join, measured_bytes
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
 from curvefold.sources.study_table import DELIVERY_ID, latest_per_key
 from curvefold.streaming.monitors import start
 from curvefold.streaming.upsert_table import BATCH_ID, UpsertTable
 
-_ROW_OVERHEAD_BYTES = 48
-
 
 class GroupErrorMonitor:
-    """Keeps the tables ``ledger`` and ``errors`` in a folder up to date with a stream of deliveries."""
+    """Keeps the tables ``ledger`` and ``errors`` up to date with a stream of deliveries."""
 
-    def __init__(self, deliveries: DataFrame, model: Model, roles: Roles, folder: Folder, compact_every: int = 20):
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        model: Model,
+        roles: Roles,
+        folder: Folder,
+        compact_every: int = 20,
+    ):
         self.roles, self.folder = roles, folder
         self._scored = predict(deliveries, model).select(
-            *roles.keys, DELIVERY_ID, named(roles.group).alias("group"), finite(roles.target).alias("target"), PREDICTION
+            *roles.keys,
+            DELIVERY_ID,
+            named(roles.group).alias("group"),
+            finite(roles.target).alias("target"),
+            PREDICTION,
         )
         group_type = self._scored.schema["group"].dataType.simpleString()
-        ledger = f"{self._scored.schema.toNullable().toDDL()}, replaced_id BIGINT, replaced_group {group_type}"
-        errors = f"group {group_type}, n_rows BIGINT, rmse DOUBLE, mae DOUBLE, last_delivery_id BIGINT"
-        self.ledger = UpsertTable(folder / "ledger", StructType.fromDDL(ledger), roles.keys, compact_every)
-        self.errors = UpsertTable(folder / "errors", StructType.fromDDL(errors), ["group"], compact_every)
+        ledger = (
+            f"{self._scored.schema.toNullable().toDDL()}, replaced_id BIGINT, "
+            f"replaced_group {group_type}"
+        )
+        errors = (
+            f"group {group_type}, n_rows BIGINT, rmse DOUBLE, mae DOUBLE, last_delivery_id BIGINT"
+        )
+        self.ledger = UpsertTable(
+            folder / "ledger", StructType.fromDDL(ledger), roles.keys, compact_every
+        )
+        self.errors = UpsertTable(
+            folder / "errors", StructType.fromDDL(errors), ["group"], compact_every
+        )
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, or without one until the stream has caught up."""
@@ -50,14 +68,14 @@ class GroupErrorMonitor:
         return self.errors.read().where("n_rows > 0").withColumnRenamed("group", self.roles.group)
 
     def apply(self, scored: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. After a stop between the two commits, a replay does only the second."""
+        """Take in one micro-batch. A replay after a stop makes only the missing commits."""
         if not self.ledger.has_batch(batch_id):
             self.ledger.upsert(self._winners(scored, list(self.roles.keys)), batch_id)
         if not self.errors.has_batch(batch_id):
             self.errors.upsert(self._changed_errors(batch_id), batch_id)
 
     def _winners(self, scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The deliveries that are the newest of their row so far, with the ones that they replace."""
+        """The deliveries that are the newest of their row so far, with those that they replace."""
         known = self.ledger.entries().join(scored.select(*keys).distinct(), keys, "left_semi")
         replaced = latest_per_key(known, keys, DELIVERY_ID).select(
             *keys, F.col(DELIVERY_ID).alias("replaced_id"), F.col("group").alias("replaced_group")
@@ -66,23 +84,32 @@ class GroupErrorMonitor:
         return compared.where(f"replaced_id IS NULL OR replaced_id < {DELIVERY_ID}")
 
     def _changed_errors(self, batch_id: int) -> DataFrame:
-        """The errors of the groups that a micro-batch touched; n_rows is 0 for one that it emptied."""
+        """The errors of the groups that a micro-batch touched; n_rows is 0 if it emptied one."""
         # An entry adds its own delivery to one group, and takes the replaced one back from another.
         moves = self.ledger.entries().selectExpr(
             BATCH_ID,
-            f"stack(2, group, {DELIVERY_ID}, true, replaced_group, replaced_id, false) AS (group, {DELIVERY_ID}, adds)",
+            f"stack(2, group, {DELIVERY_ID}, true, replaced_group, replaced_id, false) AS (group, "
+            f"{DELIVERY_ID}, adds)",
             "target",
             PREDICTION,
         )
-        touched = moves.where(f"{BATCH_ID} = {batch_id} AND group IS NOT NULL").select("group").distinct()
-        n_bytes = touched.selectExpr(f"sum(octet_length(string(group)) + {_ROW_OVERHEAD_BYTES})").first()[0] or 0
+        touched = (
+            moves.where(f"{BATCH_ID} = {batch_id} AND group IS NOT NULL").select("group").distinct()
+        )
         deliveries = (
-            lookup_join(moves, touched, ["group"], [DELIVERY_ID], lookup_bytes=n_bytes)
+            lookup_join(
+                moves, touched, ["group"], [DELIVERY_ID], lookup_bytes=measured_bytes(touched)
+            )
             .groupBy("group", DELIVERY_ID)
-            .agg(F.when(F.bool_and("adds"), F.first("target")).alias("target"), F.first(PREDICTION).alias(PREDICTION))
+            .agg(
+                F.when(F.bool_and("adds"), F.first("target")).alias("target"),
+                F.first(PREDICTION).alias(PREDICTION),
+            )
         )
         return deliveries.groupBy("group").agg(
             F.count("target").alias("n_rows"),
             *error_metrics("target", "rmse", "mae"),
-            F.max(F.when(F.col("target").isNotNull(), F.col(DELIVERY_ID))).alias("last_delivery_id"),
+            F.max(F.when(F.col("target").isNotNull(), F.col(DELIVERY_ID))).alias(
+                "last_delivery_id"
+            ),
         )

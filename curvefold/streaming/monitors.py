@@ -31,7 +31,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_deliveries(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """A stream over a Parquet file, or over a folder to which such files are added."""
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
@@ -45,7 +47,9 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None)
     """Start a stream that runs every ``interval``, or without one until it has caught up."""
     conf = folder.spark.conf
     unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    timed = (
+        writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    )
     try:
         for key in unset:
             conf.set(key, STATE_SETTINGS[key])
@@ -55,17 +59,30 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None)
             conf.unset(key)
 
 
-def scored_once(deliveries: DataFrame, model: Model, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
-    """Each distinct delivery with its prediction. Scoring comes first, so only narrow rows are shuffled."""
-    columns = [DELIVERY_ID, *map(named, roles.identity), finite(roles.time), finite(roles.target), *keep, PREDICTION]
+def scored_once(
+    deliveries: DataFrame, model: Model, roles: Roles, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct delivery with its prediction. Scoring first leaves narrow rows to shuffle."""
+    columns = [
+        DELIVERY_ID,
+        *map(named, roles.identity),
+        finite(roles.time),
+        finite(roles.target),
+        *keep,
+        PREDICTION,
+    ]
     return predict(deliveries, model).select(*columns).dropDuplicates([DELIVERY_ID])
 
 
-def daily_errors(deliveries: DataFrame, model: Model, roles: Roles, measured_at: str, rmse_limit: float) -> DataFrame:
+def daily_errors(
+    deliveries: DataFrame, model: Model, roles: Roles, measured_at: str, rmse_limit: float
+) -> DataFrame:
     """The model's error by UTC day of measurement, with the days above a limit flagged."""
     dated = deliveries.where(named(measured_at).isNotNull() & is_finite(roles.target))
     micros, micros_per_day = F.unix_micros(named(measured_at)), F.lit(86_400_000_000)
-    day = F.date_from_unix_date(((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int"))
+    day = F.date_from_unix_date(
+        ((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int")
+    )
     return (
         scored_once(dated, model, roles, [measured_at])
         .groupBy(day.alias("measured_day"))
@@ -75,8 +92,10 @@ def daily_errors(deliveries: DataFrame, model: Model, roles: Roles, measured_at:
 
 
 def running_statistics(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, over the distinct deliveries: its finite and missing values and their spread."""
-    distinct = deliveries.select(DELIVERY_ID, packed(columns).alias("values")).dropDuplicates([DELIVERY_ID])
+    """Per column, over distinct deliveries: its finite and missing values and their spread."""
+    distinct = deliveries.select(DELIVERY_ID, packed(columns).alias("values")).dropDuplicates(
+        [DELIVERY_ID]
+    )
     statistics = (
         distinct.select(F.posexplode("values").alias("position", "value"))
         .groupBy("position")
@@ -93,9 +112,15 @@ def running_statistics(deliveries: DataFrame, columns: Sequence[str]) -> DataFra
     return statistics.select(name.alias("column_name"), *statistics.columns[1:])
 
 
-def append_to_table(stream: DataFrame, folder: Folder, interval: str | None = None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, folder: Folder, interval: str | None = None
+) -> StreamingQuery:
     """Append a stream's rows to the Parquet table ``folder / "table"``."""
-    return start(stream.writeStream.format("parquet").option("path", (folder / "table").path), folder, interval)
+    return start(
+        stream.writeStream.format("parquet").option("path", (folder / "table").path),
+        folder,
+        interval,
+    )
 
 
 def read_appended(folder: Folder, schema: StructType) -> DataFrame:
@@ -108,4 +133,9 @@ def keep_current(
 ) -> tuple[StreamingQuery, UpsertTable]:
     """Upsert the rows of a streaming aggregate into a stored table whenever they change."""
     table = UpsertTable(folder / "table", aggregate.schema, keys)
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder, interval), table
+    return (
+        start(
+            aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder, interval
+        ),
+        table,
+    )

@@ -39,21 +39,28 @@ class UpsertTable:
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
         if not versions:
             return local_table(self.folder.spark, [], schema.toDDL())
-        return self.folder.spark.read.schema(schema).parquet(*((version / "rows").literal_path for version in versions))
+        return self.folder.spark.read.schema(schema).parquet(
+            *((version / "rows").literal_path for version in versions)
+        )
 
     def entries(self) -> DataFrame:
-        """The stored rows with their batch_id, including superseded ones since the last compaction."""
+        """The stored rows with their batch_id, including those superseded since a compaction."""
         return self._entries(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_versions()
         entries = self._entries(live)
-        return (latest_per_key(entries, self.keys, BATCH_ID) if len(live) > 1 else entries).drop(BATCH_ID)
+        return (latest_per_key(entries, self.keys, BATCH_ID) if len(live) > 1 else entries).drop(
+            BATCH_ID
+        )
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch is already committed, as it is when Spark replays one after a stop."""
-        return self.folder.has_version() and self.folder.latest_version().commit_note()[BATCH_ID] >= batch_id
+        """Whether a micro-batch is already committed, as when Spark replays one after a stop."""
+        return (
+            self.folder.has_version()
+            and self.folder.latest_version().commit_note()[BATCH_ID] >= batch_id
+        )
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Commit a micro-batch's rows, one per key. This fits ``foreachBatch``."""
@@ -65,5 +72,7 @@ class UpsertTable:
         rows = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH_ID))
         if compact := len(live) >= self.compact_every:
             rows = latest_per_key(self._entries(live).union(rows), self.keys, BATCH_ID)
-        with self.folder.new_version({BATCH_ID: batch_id, "is_whole": compact or not live}) as version:
+        with self.folder.new_version(
+            {BATCH_ID: batch_id, "is_whole": compact or not live}
+        ) as version:
             version.write_table("rows", rows)

@@ -22,7 +22,9 @@ def greedy_folds(sizes: Mapping, n_folds: int) -> dict:
 
 def usable_points(data_dir: str) -> pd.DataFrame:
     """The usable measurements with their fold_no."""
-    points = read_frame(data_dir, "release_points").dropna(subset=["formulation_no", "time_days", "q_perc"])
+    points = read_frame(data_dir, "release_points").dropna(
+        subset=["formulation_no", "time_days", "q_perc"]
+    )
     points = points.astype({"formulation_no": "int64"}).reset_index(drop=True).copy()
     folds = greedy_folds(points["formulation_no"].value_counts().to_dict(), 10)
     return points.assign(fold_no=points["formulation_no"].map(folds))
@@ -37,12 +39,19 @@ def standardised(train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str
 
 def ridge_coefficients(train: pd.DataFrame, features: Sequence[str], penalty: float) -> np.ndarray:
     """Ridge as ordinary least squares on the rows themselves, with extra rows for the penalty."""
-    design = np.vstack([standardised(train, train, features), math.sqrt(penalty * len(train)) * np.eye(len(features))])
+    design = np.vstack(
+        [
+            standardised(train, train, features),
+            math.sqrt(penalty * len(train)) * np.eye(len(features)),
+        ]
+    )
     targets = np.append(train["q_perc"] - train["q_perc"].mean(), np.zeros(len(features)))
     return np.linalg.lstsq(design, targets, rcond=1e-9)[0]
 
 
-def ridge(train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str], penalty: float = 0.01) -> pd.Series:
+def ridge(
+    train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str], penalty: float = 0.01
+) -> pd.Series:
     """Predictions for some rows from a fit on others."""
     effects = standardised(train, rows, features) @ ridge_coefficients(train, features, penalty)
     return pd.Series(train["q_perc"].mean() + effects, rows.index)
@@ -51,7 +60,9 @@ def ridge(train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str], pena
 def out_of_fold(points: pd.DataFrame, features: Sequence[str], penalty: float = 0.01) -> pd.Series:
     """Each row's ridge prediction from a fit on the other folds."""
     folds = points.groupby("fold_no")
-    return pd.concat(ridge(points[points["fold_no"] != fold], rows, features, penalty) for fold, rows in folds).sort_index()
+    return pd.concat(
+        ridge(points[points["fold_no"] != fold], rows, features, penalty) for fold, rows in folds
+    ).sort_index()
 
 
 def rmse(errors) -> float:
@@ -69,7 +80,9 @@ def best_non_negative_fit(predictions: np.ndarray, targets: np.ndarray) -> tuple
             if (weights >= 0).all():
                 fits.append((rmse(centred @ weights - wanted), weights))
     least = min(error for error, _ in fits)
-    weights = min((weights for error, weights in fits if error <= least + 1e-11), key=np.linalg.norm)
+    weights = min(
+        (weights for error, weights in fits if error <= least + 1e-11), key=np.linalg.norm
+    )
     return targets.mean() - predictions.mean(axis=0) @ weights, weights
 
 
@@ -91,16 +104,30 @@ def shapley_values(
     values = np.zeros(len(row))
     for members, without in worth.items():
         for player in set(players) - members:
-            values[player] += (worth[members | {player}] - without) / (len(players) * math.comb(len(players) - 1, len(members)))
+            values[player] += (worth[members | {player}] - without) / (
+                len(players) * math.comb(len(players) - 1, len(members))
+            )
     return values
 
 
-def model_shapley_values(model: Model, row: np.ndarray, background: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The same for a model with many features: its terms and trees each use few, and their values add up."""
-    parts = [(Model("term", "linear", model.features, terms=(term,)), {term.name}) for term in model.flat.terms]
+def model_shapley_values(
+    model: Model, row: np.ndarray, background: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The same for a model of many features, adding up its terms and trees, which each use few."""
+    parts = [
+        (Model("term", "linear", model.features, terms=(term,)), {term.name})
+        for term in model.flat.terms
+    ]
     for tree in model.flat.trees:
-        parts.append((Model("tree", "forest", model.features, trees=(tree,)), {node.feature for node in tree.values()} - {None}))
+        parts.append(
+            (
+                Model("tree", "forest", model.features, trees=(tree,)),
+                {node.feature for node in tree.values()} - {None},
+            )
+        )
     return sum(
-        shapley_values(part.predict, row, background, weights, [model.features.index(name) for name in used])
+        shapley_values(
+            part.predict, row, background, weights, [model.features.index(name) for name in used]
+        )
         for part, used in parts
     )

@@ -49,6 +49,10 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def large_table_plans(spark):
     """Limits so low that small tables take the sliced, salted and shuffled paths of large ones."""
-    settings = {limits.SLICE_ROWS: "3", limits.BROADCAST_BYTES: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        limits.SLICE_ROWS: "3",
+        limits.BROADCAST_BYTES: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield

@@ -39,9 +39,15 @@ _GROUP_SIZES = [130, 29, 13, 13, 13, *[9] * 12, *[6] * 10, 4, 4, 2, 1, 1, 1]
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     """Rows, as dicts or tuples, in the schema of one of the study's tables."""
-    types = _POINT_TYPES if name == "release_points" else dict(column.split() for column in SCHEMAS[name].split(", "))
+    types = (
+        _POINT_TYPES
+        if name == "release_points"
+        else dict(column.split() for column in SCHEMAS[name].split(", "))
+    )
     records = [row if isinstance(row, dict) else dict(zip(types, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()}))
+    return pa.Table.from_pylist(
+        records, pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
+    )
 
 
 def _curve(draw: random.Random, formulation_no: int | None, n_points: int) -> list[dict]:
@@ -64,14 +70,26 @@ def _curve(draw: random.Random, formulation_no: int | None, n_points: int) -> li
     points = []
     for _ in range(n_points):
         time = draw.choice([0.0, 7.0, round(draw.uniform(0, 60), 3), round(draw.uniform(0, 20), 3)])
-        released = 100 - recipe["encaps_rate"] * math.exp(-time / (1 + recipe["mean_part_size"] / 2))
+        released = 100 - recipe["encaps_rate"] * math.exp(
+            -time / (1 + recipe["mean_part_size"] / 2)
+        )
         target = round(released + draw.gauss(0, 3), 3)
-        points.append({"formulation_no": formulation_no, **recipe, "time_days": time, "q_perc": target})
+        points.append(
+            {"formulation_no": formulation_no, **recipe, "time_days": time, "q_perc": target}
+        )
     return points
 
 
 def _spoil(draw: random.Random, point: dict) -> dict:
-    for name in ("time_days", "mean_part_size", "encaps_rate", "polymer_visc", "diss_add_conc", "constant", "q_perc"):
+    for name in (
+        "time_days",
+        "mean_part_size",
+        "encaps_rate",
+        "polymer_visc",
+        "diss_add_conc",
+        "constant",
+        "q_perc",
+    ):
         if draw.random() < 0.03:
             point[name] = draw.choice([None, NAN, INF, -INF])
     if draw.random() < 0.03:
@@ -81,7 +99,9 @@ def _spoil(draw: random.Random, point: dict) -> dict:
 
 def _points(draw: random.Random) -> list[dict]:
     numbers = draw.sample([-7, 0, 2**40, *range(1, len(_GROUP_SIZES) - 2)], len(_GROUP_SIZES))
-    points = [point for number, size in zip(numbers, _GROUP_SIZES) for point in _curve(draw, number, size)]
+    points = [
+        point for number, size in zip(numbers, _GROUP_SIZES) for point in _curve(draw, number, size)
+    ]
     points += _curve(draw, None, 5) + [point | {"q_perc": None} for point in _curve(draw, 500, 3)]
     points = [_spoil(draw, point) for point in points]
     points += draw.sample(points, 6)
@@ -91,17 +111,39 @@ def _points(draw: random.Random) -> list[dict]:
 
 def _deliveries(draw: random.Random, points: list[dict]) -> list[dict]:
     fresh = [point for number in (1, 2, 900, 901, None) for point in _curve(draw, number, 12)]
-    rows = [_spoil(draw, point) | {"row_id": 5000 + at} for at, point in enumerate(fresh)] + draw.sample(points, 15)
-    for change in ({"q_perc": 55.5}, {"q_perc": None}, {"formulation_no": 901}, {"formulation_no": None}):
+    rows = (
+        [_spoil(draw, point) | {"row_id": 5000 + at} for at, point in enumerate(fresh)]
+        + draw.sample(points, 15)
+    )
+    for change in (
+        {"q_perc": 55.5},
+        {"q_perc": None},
+        {"formulation_no": 901},
+        {"formulation_no": None},
+    ):
         rows += [row | change for row in draw.sample(rows, 6)]
     # A formulation that loses its only row, and a wild value that is later put right.
-    rows += [fresh[0] | {"row_id": 6000, "formulation_no": number, "q_perc": 50.0} for number in (902, 900)]
+    rows += [
+        fresh[0] | {"row_id": 6000, "formulation_no": number, "q_perc": 50.0}
+        for number in (902, 900)
+    ]
     rows += [fresh[1] | {"row_id": 6001, "q_perc": target} for target in (1e12, 40.0)]
     start = datetime(2024, 3, 1, tzinfo=UTC)
-    moments = [None, start, start - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    moments = [
+        None,
+        start,
+        start - timedelta(microseconds=1),
+        datetime(1969, 12, 31, 23, tzinfo=UTC),
+    ]
     moments += [start + timedelta(hours=draw.randrange(120)) for _ in range(8)]
     sent = [
-        row | {"delivery_id": 10 + 3 * at, "measured_at": draw.choice(moments), "sent_at": start, "lab_note": "µ" * (at % 3)}
+        row
+        | {
+            "delivery_id": 10 + 3 * at,
+            "measured_at": draw.choice(moments),
+            "sent_at": start,
+            "lab_note": "µ" * (at % 3),
+        }
         for at, row in enumerate(rows)
     ]
     sent += draw.choices(sent, k=20)
@@ -110,27 +152,66 @@ def _deliveries(draw: random.Random, points: list[dict]) -> list[dict]:
 
 def _text(points: list[dict], header: list[str]) -> list[str]:
     cells = [[point.get(name.strip().lower()) for name in header] for point in points]
-    return ["\t".join(header), *("\t".join("" if cell is None else str(cell) for cell in row) for row in cells)]
+    return [
+        "\t".join(header),
+        *("\t".join("" if cell is None else str(cell) for cell in row) for row in cells),
+    ]
 
 
 def _numbered(files: dict[str, list[str | None]]) -> list[tuple]:
     """Files as rows of lines; None stands for a line that is lost."""
-    numbered = ((name, line_no, text) for name, lines in files.items() for line_no, text in enumerate(lines, start=1))
+    numbered = (
+        (name, line_no, text)
+        for name, lines in files.items()
+        for line_no, text in enumerate(lines, start=1)
+    )
     return [line for line in numbered if line[2] is not None]
 
 
 def _source_files(points: list[dict]) -> dict[str, list[str | None]]:
     header = ["Formulation_no", *CORE_FEATURES, *EXTRA_FEATURES, "Q_perc"]
     shuffled = [" FORMULATION_NO ", *reversed(CORE_FEATURES[:6]), "Q_PERC"]
-    spellings = ["1e2", "+.5", "5.", "-0", " 7 ", "1E-400", "1e999", "9" * 400, "0" * 400, "NA", "nAn", "", "inf"]
-    spellings += ["12,75", "3.5d", "0x10", "1f", ".", "+", "1e", "1.2.3", "1 2", "−3", "٣", "n.d.", " 7", "7\x0b"]
+    spellings = [
+        "1e2",
+        "+.5",
+        "5.",
+        "-0",
+        " 7 ",
+        "1E-400",
+        "1e999",
+        "9" * 400,
+        "0" * 400,
+        "NA",
+        "nAn",
+        "",
+        "inf",
+    ]
+    spellings += [
+        "12,75",
+        "3.5d",
+        "0x10",
+        "1f",
+        ".",
+        "+",
+        "1e",
+        "1.2.3",
+        "1 2",
+        "−3",
+        "٣",
+        "n.d.",
+        " 7",
+        "7\x0b",
+    ]
     return {
         "inbox/a.txt": _text(points[:300], header),
         "inbox/süd lab/b.txt": [line + "\r" for line in _text(points[300:], shuffled)],
         "inbox/spellings.txt": [
             "formulation_no\ttime_days\tTime_Days\tside\tfile_name\t\tÄ`b\tq_perc",
             *(f"3\t{text}\t1\t2\t{text}\t4\t5\t50" for text in spellings),
-            *(f"{text}\t1\t1\t2\t3\t4\t5\t50" for text in ["+3", "3.0", "1" * 18, "1" * 19, "NA", "x"]),
+            *(
+                f"{text}\t1\t1\t2\t3\t4\t5\t50"
+                for text in ["+3", "3.0", "1" * 18, "1" * 19, "NA", "x"]
+            ),
             *(f"3\t1\t1\t2\t3\t4\t5\t{text}" for text in spellings),
             "formulation_no\ttime_days\tTime_Days\tside\tfile_name\t\tÄ`b\tq_perc",
             *["", " \t\r", "\t" * 7, "3\t1", "3\t1\t1\t2\t3\t4\t5\t50\t"],
@@ -146,9 +227,17 @@ def _fold_files(points: list[dict]) -> dict[str, list[str | None]]:
     files = {}
     for at, batch in enumerate(["old", "kügel 2"]):
         for fold_no in (1, 2, 9, 10, 12)[at:]:
-            rows = [point for point in points[at::2] if (1, 2, 9, 10, 12)[(point["formulation_no"] or 0) % 5] == fold_no]
-            files[f"{batch}/10cv_orig/t-x_no2_no{fold_no}.txt"] = _text(rows, [*CORE_FEATURES, "Q_perc", "Formulation_no"])
-            files[f"{batch}/10cv_FS/t-x_no2_no{fold_no}.txt"] = _text(rows, ["Q_PERC ", *CORE_FEATURES[: 21 - 15 * at]])
+            rows = [
+                point
+                for point in points[at::2]
+                if (1, 2, 9, 10, 12)[(point["formulation_no"] or 0) % 5] == fold_no
+            ]
+            files[f"{batch}/10cv_orig/t-x_no2_no{fold_no}.txt"] = _text(
+                rows, [*CORE_FEATURES, "Q_perc", "Formulation_no"]
+            )
+            files[f"{batch}/10cv_FS/t-x_no2_no{fold_no}.txt"] = _text(
+                rows, ["Q_PERC ", *CORE_FEATURES[: 21 - 15 * at]]
+            )
     files["old/10cv_FS/t-x_no2_no1.txt"][3:4] = ["", "cut", "\t\r"]
     del files["old/10cv_orig/t-x_no2_no2.txt"][-4:]
     del files["kügel 2/10cv_orig/t-x_no2_no9.txt"]
@@ -156,7 +245,12 @@ def _fold_files(points: list[dict]) -> dict[str, list[str | None]]:
     files["old/10cv_orig/t-y_no9.txt"] = files["old/10cv_orig/t-x_no2_no10.txt"][:3]
     files["empty/10cv_FS/t-_no3.txt"] = ["q_perc"]
     files["empty/10cv_orig/t-_no4.txt"] = [None, "1\t2"]
-    for ignored in ("10cv_FS/x_no1.txt", "10cv_FS/t-x_no1.txt.bak", "10cv_FS/t-notes.txt", "10cv_fs/t-x_no1.txt"):
+    for ignored in (
+        "10cv_FS/x_no1.txt",
+        "10cv_FS/t-x_no1.txt.bak",
+        "10cv_FS/t-notes.txt",
+        "10cv_fs/t-x_no1.txt",
+    ):
         files[f"other/{ignored}"] = files["old/10cv_FS/t-x_no2_no9.txt"]
     files["other/10cv_FS/t-x_no1234567890.txt"] = files["old/10cv_FS/t-x_no2_no9.txt"]
     return files
@@ -165,16 +259,33 @@ def _fold_files(points: list[dict]) -> dict[str, list[str | None]]:
 def _attributions(draw: random.Random, points: list[dict]) -> list[tuple]:
     rows = []
     for row_id in [*(point["row_id"] for point in points[::2]), -999, 9999]:
-        entries = [draw.choice([0.0, 0.0, 1.5, -1.5, NAN, INF, None, *[draw.gauss(0, 4)] * 8]) for _ in range(23)]
+        entries = [
+            draw.choice([0.0, 0.0, 1.5, -1.5, NAN, INF, None, *[draw.gauss(0, 4)] * 8])
+            for _ in range(23)
+        ]
         entries[7], entries[9] = 0.0, NAN
-        rows.append((row_id, draw.choice([55.0] * 9 + [NAN]), entries[: draw.choice([21] * 9 + [0, 3, 23])]))
+        rows.append(
+            (row_id, draw.choice([55.0] * 9 + [NAN]), entries[: draw.choice([21] * 9 + [0, 3, 23])])
+        )
     return rows + draw.choices(rows, k=15)
 
 
 def _trials() -> list[tuple]:
-    runs = [[20, 18, 18, 19], [20, 15, 10], [16, 17], [14, 12], [None, NAN], [-INF, NAN, 30, 0, 0], [30 - n / 4 for n in range(70)]]
+    runs = [
+        [20, 18, 18, 19],
+        [20, 15, 10],
+        [16, 17],
+        [14, 12],
+        [None, NAN],
+        [-INF, NAN, 30, 0, 0],
+        [30 - n / 4 for n in range(70)],
+    ]
     finished = datetime(2024, 1, 1, tzinfo=UTC)
-    rows = [(run, trial, 100 * run + trial, rmse, finished) for run, errors in enumerate(runs) for trial, rmse in enumerate(errors, 1)]
+    rows = [
+        (run, trial, 100 * run + trial, rmse, finished)
+        for run, errors in enumerate(runs)
+        for trial, rmse in enumerate(errors, 1)
+    ]
     return rows + rows[:6]
 
 
@@ -185,27 +296,79 @@ def _search_log(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
         families = draw.choices(["linear", "forest", "boosted", "network"], k=25 if run == 0 else 4)
         bases = [f"{draw.choice('aZé')}{run}_{at}" for at in range(len(families))]
         for model_id, family in zip(bases, families):
-            errors = [draw.choice([None, NAN, 0.0, 5.0, *[draw.uniform(3, 9)] * 4]), draw.choice([None, -INF, 15.0, 15.0, 18.0])]
+            errors = [
+                draw.choice([None, NAN, 0.0, 5.0, *[draw.uniform(3, 9)] * 4]),
+                draw.choice([None, -INF, 15.0, 15.0, 18.0]),
+            ]
             models.append((model_id, run, family, None, *([NAN, NAN] if run == 7 else errors)))
-            for name in [] if family == "network" else [*draw.sample(names, draw.randint(1, 8)), "Intercept"]:
-                importance = draw.choice([None, NAN, *[0.0 if run == 6 else draw.uniform(0, 50)] * 6])
-                variables.append((model_id, name, importance, draw.choice([None, INF, *[draw.gauss(0, 2)] * 6])))
+            for name in [] if family == "network" else [
+                *draw.sample(names, draw.randint(1, 8)),
+                "Intercept",
+            ]:
+                importance = draw.choice(
+                    [None, NAN, *[0.0 if run == 6 else draw.uniform(0, 50)] * 6]
+                )
+                variables.append(
+                    (model_id, name, importance, draw.choice([None, INF, *[draw.gauss(0, 2)] * 6]))
+                )
         for number, meta_family in enumerate(["linear", "boosted", None][: run % 4]):
             model_id = f"e{run}_{number}"
-            models.append((model_id, run, "ensemble", meta_family, 4.0, NAN if run == 7 else draw.choice([12.0, 15.0, 20.0])))
-            members = {*draw.sample(bases, 3), models[0][0], "unlisted", "lost", "e1_0", "Intercept"}
-            variables += [(model_id, name, draw.uniform(0, 9), draw.choice([0.0, draw.random()])) for name in sorted(members)]
+            models.append(
+                (
+                    model_id,
+                    run,
+                    "ensemble",
+                    meta_family,
+                    4.0,
+                    NAN if run == 7 else draw.choice([12.0, 15.0, 20.0]),
+                )
+            )
+            members = {
+                *draw.sample(bases, 3),
+                models[0][0],
+                "unlisted",
+                "lost",
+                "e1_0",
+                "Intercept",
+            }
+            variables += [
+                (model_id, name, draw.uniform(0, 9), draw.choice([0.0, draw.random()]))
+                for name in sorted(members)
+            ]
     models.append(("hollow", 8, "ensemble", "linear", 1.0, 1.0))
     return models, [*variables, ("unlisted", "x", 3.0, -1.0), ("unlisted", "z", 1.0, None)]
 
 
 def _saved_models(draw: random.Random, points: list[dict]) -> dict[str, list[tuple]]:
-    models = [(f"{family}_{n}", family, 30.0 + n) for family in ("linear", "forest", "boosted") for n in (1, 2)]
+    models = [
+        (f"{family}_{n}", family, 30.0 + n)
+        for family in ("linear", "forest", "boosted")
+        for n in (1, 2)
+    ]
     models += [("ensemble_best", "ensemble", -2.0), ("ensemble_all", "ensemble", NAN)]
-    terms = [("linear_1", "time_days", 1.1, 15.0), ("linear_1", "mean_part_size", -0.4, 30.0), ("linear_1", "pva_mw", 0.5, 4.0)]
-    terms += [("linear_1", "q_perc", 2.0, 3.0), ("linear_1", "Time_Days", 1.0, 1.0), ("linear_1", "c_no", NAN, 1.0)]
-    terms += [("linear_2", "time_days", 0.9, INF), ("linear_2", "hyper_wiener_index", 1e-9, 0.0), ("forest_2", "s_no", 1.0, 0.0)]
-    weights = {"linear_1": 0.3, "forest_1": 0.0, "boosted_1": 0.8, "ensemble_all": 5.0, "lost": 5.0, "time_days": 5.0}
+    terms = [
+        ("linear_1", "time_days", 1.1, 15.0),
+        ("linear_1", "mean_part_size", -0.4, 30.0),
+        ("linear_1", "pva_mw", 0.5, 4.0),
+    ]
+    terms += [
+        ("linear_1", "q_perc", 2.0, 3.0),
+        ("linear_1", "Time_Days", 1.0, 1.0),
+        ("linear_1", "c_no", NAN, 1.0),
+    ]
+    terms += [
+        ("linear_2", "time_days", 0.9, INF),
+        ("linear_2", "hyper_wiener_index", 1e-9, 0.0),
+        ("forest_2", "s_no", 1.0, 0.0),
+    ]
+    weights = {
+        "linear_1": 0.3,
+        "forest_1": 0.0,
+        "boosted_1": 0.8,
+        "ensemble_all": 5.0,
+        "lost": 5.0,
+        "time_days": 5.0,
+    }
     terms += [("ensemble_best", name, weight, 9.0) for name, weight in weights.items()]
     terms += [("ensemble_all", model_id, 0.2, 0.0) for model_id, _, _ in models[:6]]
     nodes, splitters = [], [*CORE_FEATURES[:4], "time_days", "time_days", "polymer_visc", "q_perc"]
@@ -213,11 +376,25 @@ def _saved_models(draw: random.Random, points: list[dict]) -> dict[str, list[tup
         for tree_no in range(1, 5):
             for node_no in range(1, 16):
                 feature = draw.choice(splitters) if node_no < 8 and draw.random() < 0.9 else None
-                threshold = draw.choice([point[feature] for point in points if point[feature] is not None]) if feature else 0
+                threshold = (
+                    draw.choice([point[feature] for point in points if point[feature] is not None])
+                    if feature
+                    else 0
+                )
                 value = threshold if feature else draw.choice([NAN, *[draw.gauss(5, 6)] * 9])
                 if draw.random() < 0.95:
                     gain = draw.choice([NAN, *[draw.uniform(0, 100)] * 9])
-                    nodes.append((model_id, tree_no, node_no, feature, float(value), draw.random() < 0.5, gain))
+                    nodes.append(
+                        (
+                            model_id,
+                            tree_no,
+                            node_no,
+                            feature,
+                            float(value),
+                            draw.random() < 0.5,
+                            gain,
+                        )
+                    )
     return {"saved_models": models, "saved_terms": terms, "saved_nodes": nodes}
 
 

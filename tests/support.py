@@ -40,7 +40,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that rounding noise does not change: exact columns decide first."""
-    order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table.schema.types[at]))
+    order = sorted(
+        range(table.num_columns), key=lambda at: pa.types.is_floating(table.schema.types[at])
+    )
 
     def key(row: tuple) -> list:
         return [(row[at] is None, row[at]) for at in order]
@@ -71,17 +73,23 @@ def frame(result: DataFrame, *order: str) -> pd.DataFrame:
     return rows.sort_values(list(order), ignore_index=True) if order else rows
 
 
-def assert_matches(result: DataFrame, expected: pd.DataFrame, keys: Sequence[str], error: float = 1e-7) -> None:
+def assert_matches(
+    result: DataFrame, expected: pd.DataFrame, keys: Sequence[str], error: float = 1e-7
+) -> None:
     """Compare every column of a result with the one of the same name in a pandas table."""
     ordered = expected[result.columns].sort_values(list(keys), ignore_index=True)
     assert len(ordered) > 0
-    pd.testing.assert_frame_equal(frame(result, *keys), ordered, check_dtype=False, rtol=error, atol=error)
+    pd.testing.assert_frame_equal(
+        frame(result, *keys), ordered, check_dtype=False, rtol=error, atol=error
+    )
 
 
 def read_frame(data_dir: str, name: str) -> pd.DataFrame:
     """A table in pandas, with NaN for every missing number."""
     table = pd.read_parquet(Path(data_dir) / f"{name}.parquet")
-    return table.apply(lambda column: column.where(np.isfinite(column)) if column.dtype == float else column)
+    return table.apply(
+        lambda column: column.where(np.isfinite(column)) if column.dtype == float else column
+    )
 
 
 def plan_of(result: DataFrame) -> str:

@@ -24,7 +24,12 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def core_values(data_dir) -> pd.DataFrame:
-    return read_frame(data_dir, "release_points").set_index("row_id").sort_index()[list(CORE_FEATURES)].astype(float)
+    return (
+        read_frame(data_dir, "release_points")
+        .set_index("row_id")
+        .sort_index()[list(CORE_FEATURES)]
+        .astype(float)
+    )
 
 
 def _wide(rows: pd.DataFrame, index: str, values: str) -> np.ndarray:
@@ -34,20 +39,35 @@ def _wide(rows: pd.DataFrame, index: str, values: str) -> np.ndarray:
 def _explain(spark, explainer, subject, matrix, background, weights, **options) -> pd.DataFrame:
     names = [f"x{position}" for position in range(matrix.shape[1])]
     columns = ", ".join(f"{name} DOUBLE" for name in names)
-    rows = local_table(spark, [(at, *row) for at, row in enumerate(matrix.tolist())], f"id INT, {columns}")
+    rows = local_table(
+        spark, [(at, *row) for at, row in enumerate(matrix.tolist())], f"id INT, {columns}"
+    )
     others = [[None if np.isnan(value) else value for value in row] for row in background.tolist()]
-    table = local_table(spark, zip(weights.tolist(), others), "weight DOUBLE, feature_values ARRAY<DOUBLE>")
-    return frame(explainer(rows, Roles(("id",), None, tuple(names), "y"), subject, table, **options).rows, "id")
+    table = local_table(
+        spark, zip(weights.tolist(), others), "weight DOUBLE, feature_values ARRAY<DOUBLE>"
+    )
+    return frame(
+        explainer(rows, Roles(("id",), None, tuple(names), "y"), subject, table, **options).rows,
+        "id",
+    )
 
 
 def _random_case(n_features: int, depth: int):
-    """A model with a bushy tree and a long chain of splits, rows to explain and a weighted background."""
-    draw, names = np.random.default_rng(n_features), tuple(f"x{position}" for position in range(n_features))
-    bushy = {no: Node(str(draw.choice(names)), float(draw.integers(1, 4)), no % 3 == 0) for no in range(1, 2**depth)}
+    """A model with a bushy tree and a chain of splits, rows to explain and a background."""
+    draw, names = (
+        np.random.default_rng(n_features),
+        tuple(f"x{position}" for position in range(n_features)),
+    )
+    bushy = {
+        no: Node(str(draw.choice(names)), float(draw.integers(1, 4)), no % 3 == 0)
+        for no in range(1, 2**depth)
+    }
     bushy |= {no: Node(None, draw.normal()) for no in range(2**depth, 2 ** (depth + 1))}
     chain = {2**level: Node(name, 3.0, level % 2 == 0) for level, name in enumerate(names)}
     chain |= {2**n_features: Node(None, 50.0), 2**n_features + 1: Node(None, -20.0)}
-    model = Model("m", "boosted", names, 3.0, (Term("x0", 2.0, 1.5),), (bushy, chain, {1: Node(None, 4.0)}))
+    model = Model(
+        "m", "boosted", names, 3.0, (Term("x0", 2.0, 1.5),), (bushy, chain, {1: Node(None, 4.0)})
+    )
     matrix, background = draw.choice([0.0, 1.0, 2.0, 3.0, np.nan], (2, 12, n_features))
     return model, matrix, background, draw.uniform(1, 5, 12)
 
@@ -57,27 +77,50 @@ def test_a_worked_example(spark):
         return 2 * batch["x0"] + 3 * batch["x1"] * batch["x2"]
 
     row, background = np.array([[1.0, 2.0, 3.0]]), np.array([[0.0] * 3, [2.0] * 3])
-    [result] = _explain(spark, kernel_shapley, scorer, row, background, np.array([0.75, 0.25])).itertuples()
-    assert [result.base_value, result.prediction, *result.attributions] == pytest.approx([4, 20, 1, 6.75, 8.25])
+    [result] = _explain(
+        spark, kernel_shapley, scorer, row, background, np.array([0.75, 0.25])
+    ).itertuples()
+    assert [result.base_value, result.prediction, *result.attributions] == pytest.approx(
+        [4, 20, 1, 6.75, 8.25]
+    )
 
 
-@pytest.mark.parametrize(("n_features", "broadcast_bytes"), [(1, "1000000"), (9, "1000000"), (5, "400")])
+@pytest.mark.parametrize(
+    ("n_features", "broadcast_bytes"), [(1, "1000000"), (9, "1000000"), (5, "400")]
+)
 @pytest.mark.parametrize("black_box", [False, True])
-def test_both_explainers_are_exact_with_a_whole_or_divided_background(spark, n_features, broadcast_bytes, black_box):
+def test_both_explainers_are_exact_with_a_whole_or_divided_background(
+    spark, n_features, broadcast_bytes, black_box
+):
     model, matrix, background, weights = _random_case(n_features, depth=3)
-    explainer, subject = (kernel_shapley, lambda batch: model.predict(batch.to_numpy())) if black_box else (model_shapley, model)
+    explainer, subject = (
+        (kernel_shapley, lambda batch: model.predict(batch.to_numpy()))
+        if black_box
+        else (model_shapley, model)
+    )
     with session_settings(spark, {limits.BROADCAST_BYTES: broadcast_bytes}):
         result = _explain(spark, explainer, subject, matrix, background, weights)
     expected = np.array([shapley_values(model.predict, row, background, weights) for row in matrix])
     assert np.vstack(result["attributions"]) == pytest.approx(expected, abs=1e-9)
     assert result["prediction"].to_numpy() == pytest.approx(model.predict(matrix))
-    assert result["base_value"].to_numpy() == pytest.approx(np.average(model.predict(background), weights=weights))
+    assert result["base_value"].to_numpy() == pytest.approx(
+        np.average(model.predict(background), weights=weights)
+    )
 
 
 def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
     model, matrix, background, weights = _random_case(14, depth=5)
-    exact = np.vstack(_explain(spark, model_shapley, model, matrix, background, weights)["attributions"])
-    result = _explain(spark, kernel_shapley, lambda batch: model.predict(batch.to_numpy()), matrix, background, weights)
+    exact = np.vstack(
+        _explain(spark, model_shapley, model, matrix, background, weights)["attributions"]
+    )
+    result = _explain(
+        spark,
+        kernel_shapley,
+        lambda batch: model.predict(batch.to_numpy()),
+        matrix,
+        background,
+        weights,
+    )
     estimate = np.vstack(result["attributions"])
     assert np.abs(estimate - exact).sum() < 0.1 * np.abs(exact).sum()
     assert estimate.sum(axis=1) == pytest.approx(exact.sum(axis=1))
@@ -85,8 +128,12 @@ def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
 
 def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(spark):
     model, *case = _random_case(9, depth=3)
-    from_trees = np.vstack(_explain(spark, model_shapley, model, *case, sparse=True)["attributions"])
-    scored = _explain(spark, kernel_shapley, lambda batch: model.predict(batch.to_numpy()), *case, sparse=True)
+    from_trees = np.vstack(
+        _explain(spark, model_shapley, model, *case, sparse=True)["attributions"]
+    )
+    scored = _explain(
+        spark, kernel_shapley, lambda batch: model.predict(batch.to_numpy()), *case, sparse=True
+    )
     assert from_trees == pytest.approx(np.vstack(scored["attributions"]), abs=1e-9)
     assert (from_trees == 0).any()
 
@@ -94,23 +141,38 @@ def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(
 def test_sparse_attributions_are_the_refit_with_the_lowest_akaike_criterion():
     draw, coalitions = np.random.default_rng(3), Coalitions.draw(7, 2048, seed=1)
     effects = draw.normal(size=(20, 7)) * draw.choice([0.01, 0.1, 3.0], (20, 7))
-    gains, totals = effects @ coalitions.masks.T + draw.normal(0, 0.3, (20, 126)), effects.sum(axis=1)
+    gains, totals = (
+        effects @ coalitions.masks.T + draw.normal(0, 0.3, (20, 126)),
+        effects.sum(axis=1),
+    )
     dense, root = coalitions.solve(gains, totals), np.sqrt(coalitions.weights)
-    for row, sparse in enumerate(coalitions.sparsify(dense, gains)):
+    for row, sparse in enumerate(coalitions.sparsify(dense, coalitions.unexplained(dense, gains))):
         first, *others = np.argsort(-np.abs(dense[row]))
         refits = []
         for kept in (others[:size] for size in range(7)):
             design = coalitions.masks[:, kept].astype(float) - coalitions.masks[:, [first]]
             refit = np.zeros(7)
-            refit[kept] = np.linalg.lstsq(root[:, None] * design, root * (gains[row] - totals[row] * coalitions.masks[:, first]))[0]
+            refit[kept] = np.linalg.lstsq(
+                root[:, None] * design,
+                root * (gains[row] - totals[row] * coalitions.masks[:, first]),
+            )[0]
             refit[first] = totals[row] - refit.sum()
-            refits.append((126 * np.log((gains[row] - coalitions.masks @ refit) ** 2 @ coalitions.weights) + 2 * len(kept), refit))
+            refits.append(
+                (
+                    126 * np.log((gains[row] - coalitions.masks @ refit) ** 2 @ coalitions.weights)
+                    + 2 * len(kept),
+                    refit,
+                )
+            )
         assert sparse == pytest.approx(min(refits, key=lambda entry: entry[0])[1], abs=1e-9)
 
 
 def test_centres_are_settled_weighted_and_snapped(spark, data_dir, core_values):
     result = frame(explaining.kmeans_background(spark, data_dir))
-    points, centres = core_values.fillna(core_values.mean()).fillna(0.0).to_numpy(), _wide(result, "centre_no", "centre_value")
+    points, centres = (
+        core_values.fillna(core_values.mean()).fillna(0.0).to_numpy(),
+        _wide(result, "centre_no", "centre_value"),
+    )
     distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     nearest = distances.argmin(axis=0)
     counts = np.bincount(nearest, minlength=50)
@@ -129,58 +191,89 @@ def test_centres_are_settled_weighted_and_snapped(spark, data_dir, core_values):
 
 @pytest.mark.parametrize(("n_rows", "counts"), [(0, []), (100_000, [1, 1, 1, 99_997])])
 def test_rare_rows_get_centres_of_their_own_when_few_rows_differ(spark, n_rows, counts):
-    rows = spark.range(n_rows).selectExpr("if(id IN (5, 6), id, 0.1D) AS a", "if(id = 7, 1, 0) AS b")
+    rows = spark.range(n_rows).selectExpr(
+        "if(id IN (5, 6), id, 0.1D) AS a", "if(id = 7, 1, 0) AS b"
+    )
     assert sorted(kmeans_centres(rows, ["a", "b"], k=5).counts) == counts
 
 
-def _assert_exact(result: pd.DataFrame, model: Model, values: pd.DataFrame, background: np.ndarray, weights: np.ndarray):
+def _assert_exact(
+    result: pd.DataFrame,
+    model: Model,
+    values: pd.DataFrame,
+    background: np.ndarray,
+    weights: np.ndarray,
+):
     attributions, matrix = _wide(result, "row_id", "attribution"), values.to_numpy()
     [base_value] = set(result["base_value"])
     assert base_value == pytest.approx(np.average(model.predict(background), weights=weights))
     assert _wide(result, "row_id", "prediction")[:, 0] == pytest.approx(model.predict(matrix))
     assert base_value + attributions.sum(axis=1) == pytest.approx(model.predict(matrix), abs=1e-9)
     for at in (0, len(matrix) // 2, np.isnan(matrix).sum(axis=1).argmax()):
-        assert attributions[at] == pytest.approx(model_shapley_values(model, matrix[at], background, weights), abs=1e-9)
+        assert attributions[at] == pytest.approx(
+            model_shapley_values(model, matrix[at], background, weights), abs=1e-9
+        )
 
 
 def test_the_saved_leader_against_its_stored_background(spark, data_dir, core_values, folder):
     result = frame(explaining.explain_saved_model(spark, data_dir, folder.path))
     stored = frame(folder.latest_version().read_table("background"))
-    background, weights = _wide(stored, "centre_no", "snapped_value"), _wide(stored, "centre_no", "weight")[:, 0]
+    background, weights = (
+        _wide(stored, "centre_no", "snapped_value"),
+        _wide(stored, "centre_no", "weight")[:, 0],
+    )
     _assert_exact(result, tables.saved_leader(spark, data_dir), core_values, background, weights)
     np.testing.assert_array_equal(_wide(result, "row_id", "feature_value"), core_values.to_numpy())
 
 
 def test_the_saved_leader_against_the_whole_table(spark, data_dir, core_values):
-    result, leader = frame(explaining.sampled_shap(spark, data_dir)), tables.saved_leader(spark, data_dir)
+    result, leader = (
+        frame(explaining.sampled_shap(spark, data_dir)),
+        tables.saved_leader(spark, data_dir),
+    )
     _assert_exact(result, leader, core_values, core_values.to_numpy(), np.ones(len(core_values)))
 
 
 def test_sparse_attributions_of_the_saved_leader_add_up(spark, data_dir, core_values):
     result = frame(explaining.kernel_shap_sparse(spark, data_dir))
     predictions = tables.saved_leader(spark, data_dir).predict(core_values.to_numpy())
-    assert result["base_value"][0] + _wide(result, "row_id", "attribution").sum(axis=1) == pytest.approx(predictions)
+    assert (
+        result["base_value"][0] + _wide(result, "row_id", "attribution").sum(axis=1)
+        == pytest.approx(predictions)
+    )
     n_selected = result.groupby("row_id")["selected"].sum()
     assert 1 <= n_selected.min() < n_selected.max() and n_selected.mean() < 20
 
 
 def test_similar_explanations_become_neighbours(spark, study_dir):
     result = attribution_reports.explain_all_by_similarity(spark, study_dir)
-    assert_same_table(result.drop("position_no"), run_sql(attribution_reports_sql.ROW_PUSHES, study_dir))
+    assert_same_table(
+        result.drop("position_no"), run_sql(attribution_reports_sql.ROW_PUSHES, study_dir)
+    )
     order = frame(result, "position_no")
     assert list(order["position_no"]) == list(range(1, len(order) + 1))
 
-    stored = read_frame(study_dir, "stored_attributions").drop_duplicates("row_id").set_index("row_id")["contributions"]
+    stored = (
+        read_frame(study_dir, "stored_attributions")
+        .drop_duplicates("row_id")
+        .set_index("row_id")["contributions"]
+    )
 
     def mean_step(row_ids) -> float:
-        return np.linalg.norm(np.diff(np.nan_to_num(np.vstack(stored[row_ids])), axis=0), axis=1).mean()
+        return np.linalg.norm(
+            np.diff(np.nan_to_num(np.vstack(stored[row_ids])), axis=0), axis=1
+        ).mean()
 
-    assert mean_step(order["row_id"]) < 0.2 * mean_step(order["row_id"].sample(frac=1, random_state=1))
+    assert mean_step(order["row_id"]) < 0.2 * mean_step(
+        order["row_id"].sample(frac=1, random_state=1)
+    )
     assert mean_step(order["row_id"]) < 0.5 * mean_step(order["row_id"].sort_values())
 
 
 @pytest.mark.usefixtures("large_table_plans")
 def test_every_odd_explanation_gets_one_position(spark, odd_dir):
     result = attribution_reports.explain_all_by_similarity(spark, odd_dir)
-    assert_same_table(result.drop("position_no"), run_sql(attribution_reports_sql.ROW_PUSHES, odd_dir))
+    assert_same_table(
+        result.drop("position_no"), run_sql(attribution_reports_sql.ROW_PUSHES, odd_dir)
+    )
     assert sorted(frame(result)["position_no"]) == list(range(1, result.count() + 1))

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state must agree with that SQL, run by DuckDB."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from curvefold.jobs import (
@@ -21,12 +24,15 @@ from curvefold.jobs import (
     run_logs_sql,
     scoring,
     scoring_sql,
-    searching,
 )
 from tests.support import assert_same_table, run_sql
 
 JOBS_WITH_SQL = [
-    (attribution_reports.report_stored_attributions, attribution_reports_sql.MEAN_ABSOLUTE_ATTRIBUTIONS),
+    (
+        attribution_reports.report_stored_attributions,
+        attribution_reports_sql.MEAN_ABSOLUTE_ATTRIBUTIONS,
+    ),
+    (attribution_reports.shap_importance, attribution_reports_sql.MEAN_ABSOLUTE_ATTRIBUTIONS),
     (attribution_reports.explain_row, attribution_reports_sql.TENTH_ROW_STEPS),
     (attribution_reports.explain_all, attribution_reports_sql.ROW_PUSHES),
     (attribution_reports.feature_effects, attribution_reports_sql.EFFECTS_BY_VALUE),
@@ -54,6 +60,7 @@ JOBS_WITH_SQL = [
     (profiling.head_tail_rows, profiling_sql.HEAD_AND_TAIL),
     (profiling.group_profiles, profiling_sql.OBSERVED_CURVES),
     (resampling.export_folds, resampling_sql.EXPORTED_SETS),
+    (resampling.export_fold_pairs, resampling_sql.EXPORTED_PAIRS),
     (resampling.group_kfold, resampling_sql.FOLD_ASSIGNMENT),
     (resampling.fold_sizes, resampling_sql.FOLD_SIDES),
     (resampling.assemble_features, resampling_sql.FILLED_FEATURES),
@@ -65,6 +72,7 @@ JOBS_WITH_SQL = [
     (run_logs.importance_matrix, run_logs_sql.FAMILY_MATRIX),
     (run_logs.ensemble_importance, run_logs_sql.SCORES_BY_METALEARNER),
     (run_logs.ensemble_importance_by_rmse, run_logs_sql.SCORES_BY_ERROR),
+    (run_logs.ensemble_importance_unsigned, run_logs_sql.UNSIGNED_SCORES),
     (run_logs.weighting_agreement, run_logs_sql.WEIGHTING_OVERLAP),
     (run_logs.rank_features, run_logs_sql.SELECTED_FEATURES),
     (run_logs.include_features, run_logs_sql.FINAL_FEATURE_LISTS),
@@ -92,3 +100,32 @@ def test_on_the_sample_study(spark, study_dir, job, sql):
 @pytest.mark.usefixtures("large_table_plans")
 def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, job, sql):
     assert_same_table(job(spark, odd_dir), run_sql(sql, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(odd_dir, tmp_path_factory) -> str:
+    """A study that has saved models and nothing else."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).glob("*.parquet"):
+        table = pq.read_table(path)
+        pq.write_table(table if path.name.startswith("saved_") else table[:0], folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        attribution_reports.explain_row,
+        attribution_reports.shap_interaction_choice,
+        explaining.base_value,
+        explaining.kernel_shap,
+        ingest.load_and_profile,
+        ingest.read_folds,
+        profiling.describe_columns,
+        scoring.keep_features,
+        scoring.saved_model_leaderboard,
+    ],
+)
+def test_on_empty_tables(spark, empty_dir, job):
+    expected = run_sql(dict(JOBS_WITH_SQL)[job], empty_dir)
+    assert_same_table(job(spark, empty_dir), expected, allow_empty=True)

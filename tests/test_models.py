@@ -32,7 +32,16 @@ def _table(seed: int, n_rows: int = 200) -> pd.DataFrame:
     draw = np.random.default_rng(seed)
     a, b, noise, wobble = draw.normal(size=(4, n_rows))
     sparse = np.where(np.arange(n_rows) < 20, draw.normal(size=n_rows), np.nan)
-    table = pd.DataFrame({"a": a, "b": 1e9 * b, "twin": 1e9 * b, "offset": 1e6 + wobble, "sparse": sparse, "same": 0.1})
+    table = pd.DataFrame(
+        {
+            "a": a,
+            "b": 1e9 * b,
+            "twin": 1e9 * b,
+            "offset": 1e6 + wobble,
+            "sparse": sparse,
+            "same": 0.1,
+        }
+    )
     table.loc[draw.random(n_rows) < 0.2, ["a", "same"]] = np.nan
     return table.assign(q_perc=3 * a - 2 * np.abs(b) + wobble + noise)
 
@@ -46,7 +55,9 @@ def test_fits_from_merged_moments_equal_fits_on_the_rows(penalty):
         model, held_out = ElasticNet(l2=penalty).fit(others, FEATURES), table[part == key]
         expected = ridge(table[part != key], held_out, FEATURES, penalty)
         assert model.predict(held_out[FEATURES].to_numpy()) == pytest.approx(expected.to_numpy())
-        assert squared_error(model, parts[key]) == pytest.approx(((expected - held_out["q_perc"]) ** 2).sum())
+        assert squared_error(model, parts[key]) == pytest.approx(
+            ((expected - held_out["q_perc"]) ** 2).sum()
+        )
         assert model.coefficients["same"] == 0
 
 
@@ -54,7 +65,9 @@ def test_a_wild_held_out_part_leaves_no_trace_in_its_fit():
     parts = {key: Moments.of(_table(key).to_numpy()) for key in range(3)}
     spoiled = parts | {1: Moments.of(_table(1).to_numpy() * 1e30)}
     learner = ElasticNet(l2=0.01)
-    assert learner.fit(without_each(spoiled)[1], FEATURES) == learner.fit(without_each(parts)[1], FEATURES)
+    assert learner.fit(without_each(spoiled)[1], FEATURES) == learner.fit(
+        without_each(parts)[1], FEATURES
+    )
 
 
 def test_there_is_no_fit_without_rows():
@@ -66,10 +79,20 @@ def test_there_is_no_fit_without_rows():
 def test_the_metalearner_is_the_best_non_negative_fit_with_the_smallest_weights(seed):
     draw = np.random.default_rng(seed)
     target = draw.normal(50, 20, 80)
-    first, second, third, fourth = target * draw.uniform(-0.5, 1.2, (4, 1)) + draw.normal(0, 10, (4, 80))
-    related = [first, 2 * first + 5, (first + second) / 2, first - second, np.full(80, 7.0)][seed % 5]
+    first, second, third, fourth = target * draw.uniform(-0.5, 1.2, (4, 1)) + draw.normal(
+        0, 10, (4, 80)
+    )
+    related = [
+        first,
+        2 * first + 5,
+        (first + second) / 2,
+        first - second,
+        np.full(80, 7.0),
+    ][seed % 5]
     predictions, model_ids = np.column_stack([first, second, third, fourth, related]), list("abcde")
-    metalearner = fit_metalearner(Moments.of(np.column_stack([predictions, target])), model_ids, model_ids)
+    metalearner = fit_metalearner(
+        Moments.of(np.column_stack([predictions, target])), model_ids, model_ids
+    )
     intercept, weights = best_non_negative_fit(predictions, target)
     assert list(metalearner.coefficients.values()) == pytest.approx(weights, abs=1e-8)
     assert metalearner.intercept == pytest.approx(intercept)
@@ -77,20 +100,34 @@ def test_the_metalearner_is_the_best_non_negative_fit_with_the_smallest_weights(
 
 @pytest.mark.parametrize(
     ("family", "estimator", "params"),
-    [("forest", RandomForestRegressor, {"numTrees": 3, "seed": 1}), ("boosted", GBTRegressor, {"maxIter": 3, "maxDepth": 3})],
+    [
+        ("forest", RandomForestRegressor, {"numTrees": 3, "seed": 1}),
+        ("boosted", GBTRegressor, {"maxIter": 3, "maxDepth": 3}),
+    ],
 )
 def test_converted_trees_predict_as_mllib_does(spark, family, estimator, params):
     features = FEATURES[:-1]
     rows = spark.createDataFrame(pa.table(_table(2))).coalesce(1).withColumn("x", packed(features))
     moments = moments_by(rows, None, F.col("x"), "q_perc")[0]
-    filled = fill_missing(rows, dict(zip(features, moments.centre))).withColumn("features", array_to_vector(packed(features)))
-    expected = frame(estimator(labelCol="q_perc", **params).fit(filled).transform(filled).select("prediction"))
+    filled = fill_missing(rows, dict(zip(features, moments.centre))).withColumn(
+        "features", array_to_vector(packed(features))
+    )
+    expected = frame(
+        estimator(labelCol="q_perc", **params).fit(filled).transform(filled).select("prediction")
+    )
     model = fit_trees(rows, "x", features, "q_perc", moments, family, params)
-    assert frame(predict(rows, model))["prediction"].to_numpy() == pytest.approx(expected["prediction"].to_numpy(), abs=1e-12)
+    assert frame(predict(rows, model))["prediction"].to_numpy() == pytest.approx(
+        expected["prediction"].to_numpy(), abs=1e-12
+    )
 
 
 def test_a_worked_prediction(spark):
-    tree = {1: Node("a", 2.0, missing_left=True), 2: Node(None, 10.0), 3: Node("unknown", 0.0), 6: Node(None, 99.0)}
+    tree = {
+        1: Node("a", 2.0, missing_left=True),
+        2: Node(None, 10.0),
+        3: Node("unknown", 0.0),
+        6: Node(None, 99.0),
+    }
     model = Model("m", "boosted", ("a", "b.c"), 1.0, (Term("b.c", 2.0, fill_value=4.0),), (tree,))
     inputs = [(1.0, 1.0), (2.0, 1.0), (None, math.nan), (math.inf, -math.inf)]
     rows = local_table(spark, inputs, "a DOUBLE, `b.c` DOUBLE")
@@ -99,8 +136,13 @@ def test_a_worked_prediction(spark):
 
 def test_compiled_batched_and_exported_models_agree(spark, odd_dir, monkeypatch):
     models = tables.saved_models(spark, odd_dir)
-    rows = tables.core_points(spark, odd_dir).withColumn("label", F.expr("nullif(pmod(row_id, 4), 3)"))
-    choices = {"one": models["ensemble_all"], "chosen": ByLabel("label", {0: models["ensemble_best"], 1: models["linear_2"]})}
+    rows = tables.core_points(spark, odd_dir).withColumn(
+        "label", F.expr("nullif(pmod(row_id, 4), 3)")
+    )
+    choices = {
+        "one": models["ensemble_all"],
+        "chosen": ByLabel("label", {0: models["ensemble_best"], 1: models["linear_2"]}),
+    }
     compiled = scoring.with_predictions(rows, choices)
     monkeypatch.setattr(scoring, "MAX_COMPILED_SIZE", 0)
     batched = scoring.with_predictions(rows, choices)
@@ -117,11 +159,17 @@ def test_a_callers_scorer_gets_named_complete_rows_and_its_last_output_counts(sp
         return np.column_stack([batch["a"], batch["a"] - batch["b"]])
 
     rows = local_table(spark, [(5, 1.0), (None, 1.0), (2, math.inf)], "a INT, b DOUBLE")
-    assert [row.prediction for row in score_with(rows, scorer, ["b", "a"]).collect()] == [4.0, None, None]
+    assert [row.prediction for row in score_with(rows, scorer, ["b", "a"]).collect()] == [
+        4.0,
+        None,
+        None,
+    ]
 
 
 def test_roles_by_position_never_make_the_group_a_feature():
-    assert Roles.by_position(["id", "g", "a", "b", "y"], ["id"]) == Roles(("id",), "g", ("a", "b"), "y")
+    assert Roles.by_position(["id", "g", "a", "b", "y"], ["id"]) == Roles(
+        ("id",), "g", ("a", "b"), "y"
+    )
     assert Roles.by_position(["a", "g", "y"], [], group="g").features == ("a",)
     with pytest.raises(ValueError, match="lacks"):
         Roles.by_position(["g", "a", "y"], [], time="t")

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from curvefold.plans import limits
 from curvefold.plans.bounded import collect_in_parts, reduce_batches
 from curvefold.plans.concurrency import concurrently
-from curvefold.plans.skew import JoinSide, balanced_join, lookup_join, number_rows, with_group_totals
+from curvefold.plans.skew import (
+    JoinSide,
+    balanced_join,
+    lookup_join,
+    number_rows,
+    with_group_totals,
+)
 from curvefold.plans.workspace import checkpointed, shared_folder
 from curvefold.sources.folders import Folder
 from tests.support import assert_same_table, plan_of, session_settings
@@ -32,8 +38,10 @@ def skewed(spark):
     with session_settings(spark, settings):
         yield spark.range(N_ROWS).selectExpr(
             "id",
-            "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 > 1 THEN string(id % 400) END AS `the.key`",
-            "array(0D, -0D, 0D, 1.5D, NULL, double('NaN'), double('-inf'), sin(id))[int(id % 11 % 8)] AS value",
+            "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 > 1 THEN string(id % 400) END "
+            "AS `the.key`",
+            "array(0D, -0D, 0D, 1.5D, NULL, double('NaN'), double('-inf'), "
+            "sin(id))[int(id % 11 % 8)] AS value",
         )
 
 
@@ -45,7 +53,9 @@ def _largest_share(rows) -> float:
 def test_sliced_numbering_equals_a_window(skewed, keys):
     group = Window.partitionBy(*(f"`{key}`" for key in keys))
     expected = skewed.select(
-        "*", F.row_number().over(group.orderBy("value", "id")).cast("bigint").alias("n"), F.sum("id").over(group).alias("sum")
+        "*",
+        F.row_number().over(group.orderBy("value", "id")).cast("bigint").alias("n"),
+        F.sum("id").over(group).alias("sum"),
     )
     numbered = number_rows(skewed, keys, ["value", "id"], "n", {"sum": F.col("id")})
     assert_same_table(numbered.drop("value"), expected.drop("value").toArrow())
@@ -63,7 +73,10 @@ def test_group_totals_equal_a_window(skewed):
 def test_a_salted_lookup_equals_a_join(skewed, how):
     rows = skewed.drop("value")
     lookup = rows.groupBy("`the.key`").count().where("count != 10")
-    joined, expected = lookup_join(rows, lookup, ["the.key"], ["id"], how), rows.join(lookup, "the.key", how)
+    joined, expected = (
+        lookup_join(rows, lookup, ["the.key"], ["id"], how),
+        rows.join(lookup, "the.key", how),
+    )
     assert_same_table(joined, expected.toArrow())
     assert "Broadcast" not in plan_of(joined)
     assert _largest_share(joined) < 0.25 < _largest_share(expected)
@@ -71,13 +84,20 @@ def test_a_salted_lookup_equals_a_join(skewed, how):
 
 def test_a_lookup_is_broadcast_only_if_its_size_is_known_and_small(spark, skewed):
     lookup, limit = skewed.groupBy("`the.key`").count(), limits.broadcast_bytes(spark)
-    plans = [plan_of(lookup_join(skewed, lookup, ["the.key"], ["id"], lookup_bytes=size)) for size in (limit, limit + 1, None)]
+    plans = [
+        plan_of(lookup_join(skewed, lookup, ["the.key"], ["id"], lookup_bytes=size))
+        for size in (limit, limit + 1, None)
+    ]
     assert ["Broadcast" in plan for plan in plans] == [True, False, False]
 
 
 def test_a_join_with_heavy_keys_on_both_sides_keeps_every_pair_once(spark, skewed):
-    left = spark.range(500).selectExpr("id AS a", "CASE WHEN id < 150 THEN 0 WHEN id < 300 THEN 1 ELSE id % 50 END AS key")
-    right = spark.range(400).selectExpr("id AS b", "CASE WHEN id < 110 THEN 0 WHEN id < 330 THEN 2 ELSE id % 50 END AS key")
+    left = spark.range(500).selectExpr(
+        "id AS a", "CASE WHEN id < 150 THEN 0 WHEN id < 300 THEN 1 ELSE id % 50 END AS key"
+    )
+    right = spark.range(400).selectExpr(
+        "id AS b", "CASE WHEN id < 110 THEN 0 WHEN id < 330 THEN 2 ELSE id % 50 END AS key"
+    )
     joined = balanced_join(JoinSide(left, ["a"]), JoinSide(right, ["b"]), ["key"])
     assert_same_table(joined, left.join(right, "key").toArrow())
 
@@ -86,13 +106,18 @@ def test_summaries_are_merged_in_a_tree(spark):
     def summarise(batch):
         return int(batch["id"].to_numpy().sum())
 
-    assert reduce_batches(spark.range(0, 50_000, 1, 40), summarise, operator.add, fan_in=3) == math.comb(50_000, 2)
+    assert (
+        reduce_batches(spark.range(0, 50_000, 1, 40), summarise, operator.add, fan_in=3)
+        == math.comb(50_000, 2)
+    )
     assert reduce_batches(spark.range(0), summarise, operator.add) is None
 
 
 def test_a_table_too_large_to_send_at_once_comes_in_parts(spark):
     with session_settings(spark, {limits.BROADCAST_BYTES: "2000"}):
-        parts = [part["id"].to_pylist() for part in collect_in_parts(spark.range(1000), row_bytes=8)]
+        parts = [
+            part["id"].to_pylist() for part in collect_in_parts(spark.range(1000), row_bytes=8)
+        ]
     assert len(parts) == 4 and max(map(len, parts)) < 320
     assert sorted(value for part in parts for value in part) == list(range(1000))
 
@@ -102,7 +127,10 @@ def _endless(spark):
 
 
 def test_a_deadline_cancels_running_jobs_and_keeps_finished_results(spark):
-    assert concurrently(spark, [lambda: "done", _endless(spark)], time.monotonic() + 1) == ["done", None]
+    assert concurrently(spark, [lambda: "done", _endless(spark)], time.monotonic() + 1) == [
+        "done",
+        None,
+    ]
 
 
 def test_a_failure_cancels_the_other_calls(spark):

@@ -19,7 +19,9 @@ values = st.floats(-1e100, 1e100) | st.sampled_from([0.0, -0.0, 1.0])
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(values, min_size=1, max_size=30), min_size=1, max_size=5), st.integers(2, 12))
+@given(
+    st.lists(st.lists(values, min_size=1, max_size=30), min_size=1, max_size=5), st.integers(2, 12)
+)
 def test_merged_histograms_equal_the_histogram_of_all_values(parts, max_buckets):
     merged = reduce(operator.add, (Histogram.of(np.array(part), max_buckets) for part in parts))
     everything = np.sort(np.concatenate(parts))
@@ -41,14 +43,20 @@ def test_quartiles_are_exact_however_many_passes_they_take(spark):
         }
     )
     rows = spark.createDataFrame(pa.table(table)).repartition(3)
-    result = frame(describe_expressions(rows, {name: name for name in table}, max_buckets=16)).set_index("column_name")
+    result = frame(
+        describe_expressions(rows, {name: name for name in table}, max_buckets=16)
+    ).set_index("column_name")
     expected = table.replace(np.inf, np.nan).describe().T
-    assert result.drop(columns="std_value").to_numpy() == pytest.approx(expected.drop(columns="std").to_numpy(), rel=1e-12)
+    assert result.drop(columns="std_value").to_numpy() == pytest.approx(
+        expected.drop(columns="std").to_numpy(), rel=1e-12
+    )
     assert result["std_value"].to_numpy() == pytest.approx(expected["std"].to_numpy())
 
 
 def test_constant_single_and_empty_columns(spark):
-    rows = spark.range(7).selectExpr("0.1D AS `same.value`", "if(id = 3, 2, NULL) AS one", "double('NaN') AS none", "'x' AS text")
+    rows = spark.range(7).selectExpr(
+        "0.1D AS `same.value`", "if(id = 3, 2, NULL) AS one", "double('NaN') AS none", "'x' AS text"
+    )
     assert list(map(tuple, describe(rows).collect())) == [
         ("same.value", 7, 0.1, 0.0, *[0.1] * 5),
         ("one", 1, 2.0, None, *[2.0] * 5),
@@ -66,4 +74,7 @@ def test_approximate_quartiles_are_observed_values_near_their_rank(spark, reques
         column = np.sort(points[row.column_name].dropna().to_numpy(float))
         assert row.n == len(column)
         for share, quartile in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)) if row.n else ():
-            assert np.abs(np.flatnonzero(column == quartile) + 1 - share * row.n).min() <= 0.001 * row.n + 1
+            assert (
+                np.abs(np.flatnonzero(column == quartile) + 1 - share * row.n).min()
+                <= 0.001 * row.n + 1
+            )

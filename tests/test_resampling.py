@@ -42,12 +42,20 @@ def test_the_plan_stays_small_for_any_number_of_groups():
 
 
 def test_text_keys_are_dealt_in_code_point_order(spark):
-    sizes = {name: 1 + at % 3 for at, name in enumerate(["b", "a", "Z", "é", "", "10", "9", "😀", "ｚ"])}
+    sizes = {
+        name: 1 + at % 3 for at, name in enumerate(["b", "a", "Z", "é", "", "10", "9", "😀", "ｚ"])
+    }
     folds = assign_folds(_rows(spark, sizes).repartition(5), ROLES, 4)
-    assert {row.batch: row.fold_no for row in folds.assignment.collect()} == brute_force.greedy_folds(sizes, 4)
+    assert (
+        {row.batch: row.fold_no for row in folds.assignment.collect()}
+        == brute_force.greedy_folds(sizes, 4)
+    )
 
 
-@pytest.mark.parametrize(("sizes", "message"), [({"a": 9, "b": 9}, "at least as many"), ({"a": 1, "b": 1, None: 1}, "without")])
+@pytest.mark.parametrize(
+    ("sizes", "message"),
+    [({"a": 9, "b": 9}, "at least as many"), ({"a": 1, "b": 1, None: 1}, "without")],
+)
 def test_impossible_folds_are_refused(spark, sizes, message):
     with pytest.raises(ValueError, match=message):
         assign_folds(_rows(spark, sizes), ROLES, 3)
@@ -62,7 +70,10 @@ def test_stored_folds_are_reused_only_for_the_same_rows(spark, folder):
 
 
 def test_stacked_tables_become_folds_again(spark):
-    tables = [local_table(spark, [(1, 2), (1, 2)], "a INT, b INT"), local_table(spark, [(3, 4)], "b INT, c INT")]
+    tables = [
+        local_table(spark, [(1, 2), (1, 2)], "a INT, b INT"),
+        local_table(spark, [(3, 4)], "b INT, c INT"),
+    ]
     train, test = fold_rows(union_folds(tables), 2)
     assert list(map(tuple, train.select("a", "b", "c").collect())) == [(1, 2, None)] * 2
     assert list(map(tuple, test.select("a", "b", "c").collect())) == [(None, 3, 4)]
@@ -92,13 +103,25 @@ def test_trials_are_independent_draws(spark, study_dir):
         assert dict(zip(trial["formulation_no"], trial["n_rows"])) == sizes
         held_out.append(set(trial["formulation_no"][trial["side"] == "test"]))
     assert [len(groups) for groups in held_out] == [math.ceil(0.3 * len(sizes))] * 6
-    assert all(0.15 < len(one & other) / len(one) < 0.45 for one, other in combinations(held_out, 2))
+    assert all(
+        0.15 < len(one & other) / len(one) < 0.45 for one, other in combinations(held_out, 2)
+    )
 
 
 def test_a_written_split_comes_back_unchanged_and_replaces_the_last(spark, odd_dir, folder):
     resampling.write_split(spark, odd_dir, folder.path)
-    result, points = resampling.write_split(spark, odd_dir, folder.path), brute_force.usable_points(odd_dir)
-    assert_matches(result.drop("side"), points.assign(n_finite=points.iloc[:, 2:-2].count(axis=1)), ["row_id"], error=0)
+    result, points = (
+        resampling.write_split(spark, odd_dir, folder.path),
+        brute_force.usable_points(odd_dir),
+    )
+    assert_matches(
+        result.drop("side"),
+        points.assign(n_finite=points.iloc[:, 2:-2].count(axis=1)),
+        ["row_id"],
+        error=0,
+    )
     sides = frame(result)[["formulation_no", "side"]].drop_duplicates()
-    assert sides["formulation_no"].is_unique and (sides["side"] == "test").sum() == math.ceil(0.3 * len(sides))
+    assert sides["formulation_no"].is_unique and (sides["side"] == "test").sum() == math.ceil(
+        0.3 * len(sides)
+    )
     assert {"side=train", "side=test"} <= set((folder.latest_version() / "split").names())

@@ -1,4 +1,4 @@
-"""The jobs that train trees: held-out accuracy, and agreement between results and what is stored."""
+"""The jobs that train trees: held-out accuracy, and agreement with what they store."""
 
 import json
 import math
@@ -32,7 +32,9 @@ def odd_points(odd_dir) -> pd.DataFrame:
 
 
 def _line_rmse(points: pd.DataFrame, is_test: pd.Series) -> float:
-    return rmse(ridge(points[~is_test], points[is_test], ["time_days"], 0.0) - points["q_perc"][is_test])
+    return rmse(
+        ridge(points[~is_test], points[is_test], ["time_days"], 0.0) - points["q_perc"][is_test]
+    )
 
 
 def _model_rmse(model: Model, rows: pd.DataFrame) -> float:
@@ -41,27 +43,44 @@ def _model_rmse(model: Model, rows: pd.DataFrame) -> float:
 
 def _is_held_out(folder: Folder, split: dict, points: pd.DataFrame) -> pd.Series:
     groups = folder.spark.createDataFrame(points[["formulation_no"]].drop_duplicates())
-    return points["formulation_no"].isin(frame(groups.where(Split(**split).side == "test"))["formulation_no"])
+    return points["formulation_no"].isin(
+        frame(groups.where(Split(**split).side == "test"))["formulation_no"]
+    )
 
 
 def _assert_is_leaderboard(board: pd.DataFrame, error: str) -> None:
-    assert list(board.sort_values([error, "model_id"])["model_rank"]) == list(range(1, len(board) + 1))
+    assert list(board.sort_values([error, "model_id"])["model_rank"]) == list(
+        range(1, len(board) + 1)
+    )
     assert not board.duplicated(["family", "params"]).any()
     assert all(isinstance(json.loads(params), dict) for params in board["params"])
     assert FAMILIES <= set(board["family"])
 
 
-@pytest.mark.parametrize(("job", "share_of_line"), [(searching.fit_forest, 0.85), (searching.fit_boosted_trees, 0.75)])
-def test_tree_models_beat_a_line_on_unseen_formulations(spark, study_dir, points, folder, job, share_of_line):
-    result = frame(job(spark, study_dir, folder.path)).set_index("row_id").loc[points["row_id"]].reset_index()
+@pytest.mark.parametrize(
+    ("job", "share_of_line"), [(searching.fit_forest, 0.85), (searching.fit_boosted_trees, 0.75)]
+)
+def test_tree_models_beat_a_line_on_unseen_formulations(
+    spark, study_dir, points, folder, job, share_of_line
+):
+    result = (
+        frame(job(spark, study_dir, folder.path))
+        .set_index("row_id")
+        .loc[points["row_id"]]
+        .reset_index()
+    )
     is_test = points["fold_no"] > 7
     assert ((result["side"] == "test") == is_test).all()
-    assert rmse((result["prediction"] - result["q_perc"])[is_test]) < share_of_line * _line_rmse(points, is_test)
+    assert rmse((result["prediction"] - result["q_perc"])[is_test]) < share_of_line * _line_rmse(
+        points, is_test
+    )
 
     model = load_model(folder.latest_version() / "model")
     assert len(model.trees) >= 10
     assert max(model.importances, key=model.importances.get) == "time_days"
-    assert model.predict(points[list(model.features)].to_numpy(float)) == pytest.approx(result["prediction"].to_numpy())
+    assert model.predict(points[list(model.features)].to_numpy(float)) == pytest.approx(
+        result["prediction"].to_numpy()
+    )
 
 
 def test_a_forest_stays_within_the_training_range(spark, odd_dir):
@@ -71,24 +90,37 @@ def test_a_forest_stays_within_the_training_range(spark, odd_dir):
 
 
 def test_holdout_search(spark, study_dir, points, folder):
-    board, is_test = frame(searching.search_holdout(spark, study_dir, folder.path), "model_rank"), points["fold_no"] > 7
+    board, is_test = (
+        frame(searching.search_holdout(spark, study_dir, folder.path), "model_rank"),
+        points["fold_no"] > 7,
+    )
     _assert_is_leaderboard(board, "rmse")
     assert len(board) >= 4 and (board["n_test"] == is_test.sum()).all()
     assert board["rmse"][0] < 0.8 * _line_rmse(points, is_test)
 
     stored = frame(folder.latest_version().read_table("predictions"))
     errors = (stored["prediction"] - stored["q_perc"]).abs().groupby(stored["model_id"])
-    assert board["rmse"].to_numpy() == pytest.approx(errors.apply(rmse)[board["model_id"]].to_numpy())
+    assert board["rmse"].to_numpy() == pytest.approx(
+        errors.apply(rmse)[board["model_id"]].to_numpy()
+    )
     assert board["mae"].to_numpy() == pytest.approx(errors.mean()[board["model_id"]].to_numpy())
-    assert _model_rmse(load_model(folder.latest_version() / "model"), points[is_test]) == pytest.approx(board["rmse"][0])
+    assert (
+        _model_rmse(load_model(folder.latest_version() / "model"), points[is_test])
+        == pytest.approx(board["rmse"][0])
+    )
 
 
 @pytest.mark.parametrize(("stop_rmse", "n_trials"), [(0.0, 3), (100.0, 1)])
-def test_split_trials_go_on_until_one_is_good_enough(spark, odd_dir, odd_points, folder, stop_rmse, n_trials):
+def test_split_trials_go_on_until_one_is_good_enough(
+    spark, odd_dir, odd_points, folder, stop_rmse, n_trials
+):
     settings = replace(searching.SELECTION, n_trials=3, stop_rmse=stop_rmse)
     trials = frame(searching.search_splits(spark, odd_dir, folder.path, settings), "trial_no")
     n_groups = odd_points["formulation_no"].nunique()
-    assert list(trials["trial_no"]) == list(range(1, n_trials + 1)) and trials["random_state"].is_unique
+    assert (
+        list(trials["trial_no"]) == list(range(1, n_trials + 1))
+        and trials["random_state"].is_unique
+    )
     assert (trials["n_test_groups"] == math.ceil(0.3 * n_groups)).all()
     assert (trials["n_train_groups"] + trials["n_test_groups"] == n_groups).all()
     assert list(trials.index[trials["is_best"]]) == [trials["rmse"].idxmin()]
@@ -96,26 +128,43 @@ def test_split_trials_go_on_until_one_is_good_enough(spark, odd_dir, odd_points,
     stored = folder.latest_version()
     held_out = odd_points[_is_held_out(stored, stored.read_json("best_split.json"), odd_points)]
     assert len(held_out) == trials["n_test_rows"][trials["rmse"].idxmin()]
-    assert _model_rmse(load_model(stored / "model"), held_out) == pytest.approx(trials["rmse"].min())
+    assert _model_rmse(load_model(stored / "model"), held_out) == pytest.approx(
+        trials["rmse"].min()
+    )
 
 
 def test_a_refined_search_keeps_the_short_one(spark, study_dir, points, folder):
-    board, stored = frame(searching.refine_search(spark, study_dir, folder.path), "model_rank"), folder.latest_version()
+    board, stored = (
+        frame(searching.refine_search(spark, study_dir, folder.path), "model_rank"),
+        folder.latest_version(),
+    )
     _assert_is_leaderboard(board, "rmse")
-    short, before = board[board["stage"] == "short"], frame(stored.read_table("short_leaderboard"), "model_rank")
+    short, before = (
+        board[board["stage"] == "short"],
+        frame(stored.read_table("short_leaderboard"), "model_rank"),
+    )
     assert set(short["family"]) == FAMILIES and len(board) - len(short) >= 3
-    assert short[["model_id", "rmse"]].values.tolist() == before[["model_id", "rmse"]].values.tolist()
+    assert (
+        short[["model_id", "rmse"]].values.tolist() == before[["model_id", "rmse"]].values.tolist()
+    )
 
     is_test = _is_held_out(stored, stored.read_json("setup.json")["origin"], points)
-    assert _model_rmse(load_model(stored / "model"), points[is_test]) == pytest.approx(board["rmse"][0])
+    assert _model_rmse(load_model(stored / "model"), points[is_test]) == pytest.approx(
+        board["rmse"][0]
+    )
     assert board["rmse"][0] < 0.8 * _line_rmse(points, is_test)
 
 
 def test_cross_validated_search_with_stacking(spark, study_dir, points, folder):
-    board, stored = frame(searching.search_cv(spark, study_dir, folder.path), "model_rank"), folder.latest_version()
+    board, stored = (
+        frame(searching.search_cv(spark, study_dir, folder.path), "model_rank"),
+        folder.latest_version(),
+    )
     _assert_is_leaderboard(board, "cv_rmse")
     assert (board["family"] == "ensemble").sum() == 2 and len(board) >= 6
-    assert board["cv_rmse"][0] < 0.8 * rmse(brute_force.out_of_fold(points, ["time_days"], 0.0) - points["q_perc"])
+    assert board["cv_rmse"][0] < 0.8 * rmse(
+        brute_force.out_of_fold(points, ["time_days"], 0.0) - points["q_perc"]
+    )
 
     kept = frame(stored.read_table("predictions"))
     assert len(kept.merge(points[["row_id", "fold_no"]])) == len(kept) == len(points) * len(board)
@@ -123,12 +172,17 @@ def test_cross_validated_search_with_stacking(spark, study_dir, points, folder):
     assert board["cv_rmse"].to_numpy() == pytest.approx(errors[board["model_id"]].to_numpy())
 
     leader = load_model(stored / "model")
-    assert leader.model_id == board["model_id"][0] and _model_rmse(leader, points) < board["cv_rmse"][0]
+    assert (
+        leader.model_id == board["model_id"][0]
+        and _model_rmse(leader, points) < board["cv_rmse"][0]
+    )
     assert all(leader.coefficients[base.model_id] >= 0 for base in leader.bases)
 
 
 def test_training_from_fold_files(spark, study_dir, folder):
-    result = frame(searching.train_from_fold_files(spark, study_dir, folder.path), "file_name", "line_no")
+    result = frame(
+        searching.train_from_fold_files(spark, study_dir, folder.path), "file_name", "line_no"
+    )
     records = run_sql(ingest_sql.STACKED_FOLDS, study_dir).to_pandas().dropna(subset="q_perc")
     columns = ["file_name", "line_no", "fold_no", "q_perc"]
     assert result[columns].values.tolist() == records.sort_values(columns)[columns].values.tolist()
@@ -141,7 +195,10 @@ def test_training_from_fold_files(spark, study_dir, folder):
 
 def test_selection_finds_the_features_that_matter(spark, study_dir, points, folder):
     ranking = frame(searching.select_features(spark, study_dir, folder.path), "feature_rank")
-    assert list(ranking.sort_values(["score", "feature"], ascending=[False, True])["feature_rank"]) == list(range(1, 301))
+    assert (
+        list(ranking.sort_values(["score", "feature"], ascending=[False, True])["feature_rank"])
+        == list(range(1, 301))
+    )
     assert ranking["score"][0] == 1 and (ranking["selected"] == (ranking["score"] > 0.01)).all()
     assert {"time_days", "mean_part_size"} <= set(ranking["feature"][ranking["selected"]])
     assert (ranking["score"][ranking["feature"].map(points.nunique() <= 1)] == 0).all()
@@ -149,21 +206,33 @@ def test_selection_finds_the_features_that_matter(spark, study_dir, points, fold
 
     stored = folder.latest_version()
     held_out = frame(read_sets(stored / "split").where("side = 'test'"))
-    assert _model_rmse(load_model(stored / "model"), held_out) == pytest.approx(ranking["holdout_rmse"][0])
+    assert _model_rmse(load_model(stored / "model"), held_out) == pytest.approx(
+        ranking["holdout_rmse"][0]
+    )
     assert {"trials", "leaderboard", "ranking"} <= set(stored.names())
 
 
-def test_stacked_selection_fuses_what_the_saved_ensemble_reports(spark, odd_dir, odd_points, folder):
+def test_stacked_selection_fuses_what_the_saved_ensemble_reports(
+    spark, odd_dir, odd_points, folder
+):
     result = frame(searching.select_features_stacked(spark, odd_dir, folder.path))
     ensemble = load_model(folder.latest_version() / "model")
-    assert len(result) == 3 * len(ensemble.features) and result["weight"].min() >= 0 < result["weight"].max()
+    assert (
+        len(result) == 3 * len(ensemble.features)
+        and result["weight"].min() >= 0 < result["weight"].max()
+    )
     for base in ensemble.bases:
         rows = result[result["family"] == base.family]
         reported = base.coefficients if base.family == "linear" else base.scaled_importances
         assert (rows["weight"] == ensemble.coefficients[base.model_id]).all()
         assert dict(zip(rows["feature"], rows["contribution"])) == pytest.approx(reported)
 
-    totals = (result["weight"] * result["contribution"]).groupby(result["feature"]).transform("sum").to_numpy()
+    totals = (
+        (result["weight"] * result["contribution"])
+        .groupby(result["feature"])
+        .transform("sum")
+        .to_numpy()
+    )
     assert result["total"].to_numpy() == pytest.approx(totals)
     assert result["score"].to_numpy() == pytest.approx((totals - totals.min()) / np.ptp(totals))
     assert (result["selected"] == (result["score"] > 0.01)).all()
@@ -172,6 +241,9 @@ def test_stacked_selection_fuses_what_the_saved_ensemble_reports(spark, odd_dir,
 
 def test_a_search_without_time_still_ends_with_a_saved_model(spark, odd_dir, folder):
     board = frame(searching.search_within_time_budget(spark, odd_dir, folder.path, 0, 0, 0))
-    assert set(board["family"]) == {"linear", "ensemble"} and set(board["stage"]) == {"holdout", "cv"}
+    assert set(board["family"]) == {"linear", "ensemble"} and set(board["stage"]) == {
+        "holdout",
+        "cv",
+    }
     best = board.query("stage == 'cv' and model_rank == 1")["model_id"].item()
     assert load_model(folder.latest_version() / "search" / "model").model_id == best

@@ -21,37 +21,67 @@ from tests.support import assert_same_table, run_sql, session_settings
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"long.txt": [f"{n}\tx\r" if n % 7 else "" for n in range(3000)], "süd lab/a+b 100%.txt": ["h", "1"]}
+    files = {
+        "long.txt": [f"{n}\tx\r" if n % 7 else "" for n in range(3000)],
+        "süd lab/a+b 100%.txt": ["h", "1"],
+    }
     for name, lines in files.items():
         (tmp_path / "in [1]" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in [1]" / name).write_bytes("\n".join(lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_lines(spark, str(tmp_path / "in [1]"))
-    expected = [(name, line_no, text) for name, texts in files.items() for line_no, text in enumerate(texts, start=1)]
+    expected = [
+        (name, line_no, text)
+        for name, texts in files.items()
+        for line_no, text in enumerate(texts, start=1)
+    ]
     assert sorted(map(tuple, lines.collect())) == expected
 
 
 def test_a_single_file_keeps_its_own_name(spark, tmp_path):
     (tmp_path / "one.txt").write_text("a\tb\n1\t2.5\n")
-    assert [row.file_name for row in read_lines(spark, str(tmp_path / "one.txt")).collect()] == ["one.txt"] * 2
-    assert read_delimited(spark, str(tmp_path / "one.txt")).dtypes == [("a", "int"), ("b", "double")]
+    assert (
+        [row.file_name for row in read_lines(spark, str(tmp_path / "one.txt")).collect()]
+        == ["one.txt"] * 2
+    )
+    assert read_delimited(spark, str(tmp_path / "one.txt")).dtypes == [
+        ("a", "int"),
+        ("b", "double"),
+    ]
 
 
 def test_file_columns_never_collide_with_the_studys_own():
-    assert storable_names(["a", "side", "side_", ""]) == {"a": "a", "side": "side__", "side_": "side_", "": "_"}
+    assert storable_names(["a", "side", "side_", ""]) == {
+        "a": "a",
+        "side": "side__",
+        "side_": "side_",
+        "": "_",
+    }
+    assert storable_names(["\u00b5m", "\u03bcm"]) == {"\u00b5m": "\u00b5m", "\u03bcm": "\u03bcm_"}
 
 
 @pytest.mark.parametrize("pairs", [False, True])
 def test_text_sets_keep_every_bit(spark, folder, pairs):
     draw = random.Random(1)
-    doubles = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(300)] + [5e-324, math.nan, -math.inf, None]
+    doubles = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(300)] + [
+        5e-324,
+        math.nan,
+        -math.inf,
+        None,
+    ]
     rows = [(at, at % 3 + 1, 2**63 - 1 - at, value, 0.1) for at, value in enumerate(doubles)]
     table = local_table(spark, rows, "id INT, fold_no INT, `big.count` BIGINT, x DOUBLE, y DOUBLE")
     write_folds(table, Roles(("id",), None, ("big.count", "x"), "y"), folder, pairs)
     stored = read_sets(folder)
     held_out = stored.where("side = 'test'") if pairs else stored
-    expected = [(*row[:3], row[3] if row[3] is not None and math.isfinite(row[3]) else None, 0.1) for row in rows]
-    assert sorted(map(tuple, held_out.select("id", "fold_no", "`big.count`", "x", "y").collect())) == expected
+    expected = [
+        (*row[:3], row[3] if row[3] is not None and math.isfinite(row[3]) else None, 0.1)
+        for row in rows
+    ]
+    assert (
+        sorted(map(tuple, held_out.select("id", "fold_no", "`big.count`", "x", "y").collect()))
+        == expected
+    )
     assert stored.count() == len(rows) * (3 if pairs else 1)
 
 
@@ -84,13 +114,21 @@ def test_a_stored_model_is_replaced_only_on_request(spark, odd_dir, folder):
 
 def test_the_attribution_store_computes_only_absent_rows(spark, folder):
     def explain(value: float):
-        return lambda rows: rows.select("id", F.create_map(F.lit("x"), F.lit(value)).alias("attributions"))
+        return lambda rows: rows.select(
+            "id", F.create_map(F.lit("x"), F.lit(value)).alias("attributions")
+        )
 
     store = AttributionStore(folder, ["id"])
     store.request(spark.range(2), {"a": explain(1.0)})
     store.request(spark.range(1, 3), {"a": explain(2.0), "b": explain(3.0)})
     entries = store.read().selectExpr("model_id", "id", "attributions.x", "request_no").collect()
-    assert sorted(map(tuple, entries)) == [("a", 0, 1, 1), ("a", 1, 1, 1), ("a", 2, 2, 2), ("b", 1, 3, 2), ("b", 2, 3, 2)]
+    assert sorted(map(tuple, entries)) == [
+        ("a", 0, 1, 1),
+        ("a", 1, 1, 1),
+        ("a", 2, 2, 2),
+        ("b", 1, 3, 2),
+        ("b", 2, 3, 2),
+    ]
 
 
 def test_repeated_requests_for_attributions_change_nothing(spark, odd_dir, folder):
@@ -98,7 +136,9 @@ def test_repeated_requests_for_attributions_change_nothing(spark, odd_dir, folde
     assert_same_table(explaining.store_attributions(spark, odd_dir, folder.path), first)
 
 
-def test_deliveries_merge_alike_in_any_order_and_a_failed_merge_changes_nothing(spark, odd_dir, folder):
+def test_deliveries_merge_alike_in_any_order_and_a_failed_merge_changes_nothing(
+    spark, odd_dir, folder
+):
     table, deliveries = StudyTable(folder, "row_id"), tables.read(spark, odd_dir, "incoming_points")
     table.clone(tables.table_path(spark, odd_dir, "release_points"))
     table.merge(deliveries.where("delivery_id > 240"))
@@ -107,8 +147,13 @@ def test_deliveries_merge_alike_in_any_order_and_a_failed_merge_changes_nothing(
         table.merge(deliveries.withColumn("q_perc", F.raise_error(F.lit("stopped")).cast("double")))
     assert table.read().inputFiles() == in_batches.inputFiles()
 
-    assert_same_table(ingest.merge_incoming_points(spark, odd_dir, folder.path), run_sql(ingest_sql.MERGED_POINTS, odd_dir))
-    assert table.read().exceptAll(in_batches).isEmpty() and table.read().count() == in_batches.count()
+    assert_same_table(
+        ingest.merge_incoming_points(spark, odd_dir, folder.path),
+        run_sql(ingest_sql.MERGED_POINTS, odd_dir),
+    )
+    assert (
+        table.read().exceptAll(in_batches).isEmpty() and table.read().count() == in_batches.count()
+    )
 
 
 def test_a_forced_feature_that_the_table_lacks_is_refused(spark, odd_dir, folder):

@@ -54,7 +54,9 @@ def _stop_after_next_commit(monkeypatch) -> None:
 
 
 @each_stream
-def test_restarts_neither_lose_nor_double_deliveries(spark, odd_dir, inbox, folder, monkeypatch, job, sql):
+def test_restarts_neither_lose_nor_double_deliveries(
+    spark, odd_dir, inbox, folder, monkeypatch, job, sql
+):
     assert job(spark, inbox.path, folder.path).isEmpty()
     inbox.deliver(0, 50)
     assert_same_table(job(spark, inbox.path, folder.path), run_sql(sql, inbox.path))
@@ -70,14 +72,20 @@ def test_restarts_neither_lose_nor_double_deliveries(spark, odd_dir, inbox, fold
 
 
 @pytest.mark.parametrize("order", ["ascending", "descending"])
-def test_corrections_are_taken_back_across_batches_and_compactions(spark, odd_dir, inbox, folder, order):
+def test_corrections_are_taken_back_across_batches_and_compactions(
+    spark, odd_dir, inbox, folder, order
+):
     inbox.deliveries = inbox.deliveries.sort_by([("delivery_id", order)])
     n_rows = len(inbox.deliveries)
     cuts = [0, 60, n_rows - 20, n_rows - 3, n_rows - 1, n_rows]
     for start, stop in zip(cuts, cuts[1:]):
         inbox.deliver(start, stop)
-    stream = read_deliveries(spark, str(inbox.files), tables.SCHEMAS["incoming_points"], max_files_per_batch=1)
-    monitor = GroupErrorMonitor(stream, tables.saved_leader(spark, odd_dir), tables.CORE_ROLES, folder, compact_every=3)
+    stream = read_deliveries(
+        spark, str(inbox.files), tables.SCHEMAS["incoming_points"], max_files_per_batch=1
+    )
+    monitor = GroupErrorMonitor(
+        stream, tables.saved_leader(spark, odd_dir), tables.CORE_ROLES, folder, compact_every=3
+    )
     monitor.start().awaitTermination()
     assert len(list(monitor.errors.folder.versions())) == 5
     assert_same_table(monitor.read(), run_sql(monitoring_sql.FORMULATION_ERRORS, odd_dir))

@@ -11,46 +11,95 @@ from tests.support import frame, read_frame, run_sql
 
 
 def test_release_study(spark, study_dir, folder):
-    errors, stored = frame(searching.release_study(spark, study_dir, folder.path)), folder.latest_version()
+    errors, stored = (
+        frame(searching.release_study(spark, study_dir, folder.path)),
+        folder.latest_version(),
+    )
     errors = errors.set_index("formulation_no").sort_index()
     needed = ["formulation_no", "time_days", "q_perc"]
     usable = run_sql(ingest_sql.PARSED_RECORDS, study_dir).to_pandas().dropna(subset=needed)
     sizes = usable["formulation_no"].value_counts().to_dict()
     assert errors["n_rows"].to_dict() == sizes
     assert errors["fold_no"].to_dict() == greedy_folds(sizes, 10)
-    assert ((errors["cv_rmse"] ** 2 @ errors["n_rows"]) / len(usable)) ** 0.5 < 0.7 * usable["q_perc"].std()
+    assert (
+        ((errors["cv_rmse"] ** 2 @ errors["n_rows"]) / len(usable)) ** 0.5
+        < 0.7 * usable["q_perc"].std()
+    )
 
-    leader, rows = load_model(stored / "search" / "model"), frame(stored.read_table("measurements")).dropna(subset=needed)
-    assert set(errors["model_id"]) == {leader.model_id} and set(errors["n_features"]) == {len(leader.features)}
+    leader, rows = (
+        load_model(stored / "search" / "model"),
+        frame(stored.read_table("measurements")).dropna(subset=needed),
+    )
+    assert set(errors["model_id"]) == {leader.model_id} and set(errors["n_features"]) == {
+        len(leader.features)
+    }
     residuals = leader.predict(rows[list(leader.features)].to_numpy(float)) - rows["q_perc"]
-    assert errors["train_rmse"].to_numpy() == pytest.approx(residuals.groupby(rows["formulation_no"]).apply(rmse).to_numpy())
+    assert errors["train_rmse"].to_numpy() == pytest.approx(
+        residuals.groupby(rows["formulation_no"]).apply(rmse).to_numpy()
+    )
 
     explained = frame((stored / "explanations").read_table("attributions"))
     assert len(explained) == len(usable) == read_sets(stored / "folds" / "reduced").count()
-    assert (explained["base_value"] + explained["attributions"].map(sum)).to_numpy() == pytest.approx(explained["prediction"].to_numpy())
+    assert (
+        (explained["base_value"] + explained["attributions"].map(sum)).to_numpy()
+        == pytest.approx(explained["prediction"].to_numpy())
+    )
     assert {"quarantine", "profile", "observed_curves", "fitted_curves"} <= set(stored.names())
     assert {"split", "model", "ranking", "trials"} <= set((stored / "selection").names())
-    assert {"background", "single_row", "all_rows", "summary", "importance"} <= set((stored / "explanations").names())
+    assert {"background", "single_row", "all_rows", "summary", "importance"} <= set(
+        (stored / "explanations").names()
+    )
 
 
-def test_the_command_line_runs_a_study_on_text_files_and_applies_its_model(spark, odd_dir, folder, tmp_path):
-    for file_name, lines in read_frame(odd_dir, "source_lines").sort_values("line_no").groupby("file_name"):
+def test_the_command_line_runs_a_study_on_text_files_and_applies_its_model(
+    spark, odd_dir, folder, tmp_path
+):
+    for file_name, lines in read_frame(odd_dir, "source_lines").sort_values("line_no").groupby(
+        "file_name"
+    ):
         (tmp_path / file_name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / file_name).write_bytes("".join(f"{line}\n" for line in lines["line_text"]).encode())
+        (tmp_path / file_name).write_bytes(
+            "".join(f"{line}\n" for line in lines["line_text"]).encode()
+        )
     columns = ["--group", "Formulation_no", "--time", "time_days", "--target", "q_perc"]
-    options = ["--folds", "3", "--trials", "1", "--inner-folds", "2", "--weighting", "rmse", "--include", "lot.no"]
-    options += ["--short-models", "2", "--long-models", "2", "--final-models", "2", "--fold-pairs", "--sparse"]
+    options = [
+        "--folds",
+        "3",
+        "--trials",
+        "1",
+        "--inner-folds",
+        "2",
+        "--weighting",
+        "rmse",
+        "--include",
+        "lot.no",
+    ]
+    options += [
+        "--short-models",
+        "2",
+        "--long-models",
+        "2",
+        "--final-models",
+        "2",
+        "--fold-pairs",
+        "--sparse",
+    ]
     cli.main(["study", str(tmp_path / "inbox"), folder.path, *columns, *options])
 
     stored = folder.latest_version()
-    leader, n_rows = load_model(stored / "search" / "model"), frame(stored.read_table("group_errors"))["n_rows"].sum()
+    leader, n_rows = (
+        load_model(stored / "search" / "model"),
+        frame(stored.read_table("group_errors"))["n_rows"].sum(),
+    )
     assert leader.features[0] == "lot.no" and "time_days" in leader.features
     assert read_sets(stored / "folds" / "full").where("side = 'train'").count() == 2 * n_rows
 
     measurements, scored = (stored / "measurements").path, str(tmp_path / "scored")
     cli.main(["predict", (stored / "search" / "model").path, measurements, scored])
     predictions = frame(spark.read.parquet(scored))
-    assert predictions["prediction"].to_numpy() == pytest.approx(leader.predict(predictions[list(leader.features)].to_numpy(float)))
+    assert predictions["prediction"].to_numpy() == pytest.approx(
+        leader.predict(predictions[list(leader.features)].to_numpy(float))
+    )
 
 
 def test_the_command_line_runs_a_job_by_name(spark, odd_dir, tmp_path):
