@@ -48,7 +48,7 @@ leader_scores AS (
                        UNION ALL SELECT ensemble_id, feature, score
                        FROM meta_scores) USING (model_id)),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY score DESC, feature))::INT
+    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY round(score, 12) DESC, feature))::INT
         AS feature_rank
     FROM leader_scores WHERE score > 0.01)"""
 

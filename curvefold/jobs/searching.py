@@ -55,7 +55,7 @@ FOREST_MODEL = Candidate(
 BOOSTED_MODEL = Candidate(
     "boosted",
     BOOSTED,
-    {"maxIter": 12, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 10, "seed": SEED},
+    {"maxIter": 20, "maxDepth": 3, "stepSize": 0.2, "minInstancesPerNode": 10, "seed": SEED},
 )
 RIDGE_PENALTIES = (10.0, 1.0, 0.1, 0.01, 0.001)
 

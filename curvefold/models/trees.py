@@ -3,16 +3,18 @@
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curvefold.functions.columns import double_array, double_sql, named, quoted
+from curvefold.functions.columns import constant, named
 from curvefold.models.model import BOOSTED, FOREST, ROOT, Model, Node, Tree
 from curvefold.models.moments import Moments
+from curvefold.roles import Roles
 
 _ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
 
@@ -37,43 +39,42 @@ def _next_tree(
     return {node_no: Node(feature, bound, fill_value < bound), **left, **right}
 
 
-def fit_trees(
-    rows: DataFrame,
-    packed_column: str,
-    features: Sequence[str],
-    target: str,
-    moments: Moments,
-    family: str,
-    params: Mapping[str, Any],
-) -> Model:
-    """Fit a forest or boosted trees.
+@dataclass(frozen=True)
+class TreeInput:
+    """Training rows as MLlib wants them, with the ``moments`` of the same rows."""
 
-    Args:
-        rows: The training rows, with ``features`` packed into one array.
-        moments: Of the same rows. Their means fill the gaps; constant features are left out.
-        params: Passed on to the MLlib estimator.
-    """
-    varying = np.flatnonzero(moments.deviations[:-1] > 0).tolist()
-    if not varying:
-        return Model(family, family, tuple(features), float(moments.centre[-1]), params=params)
-    inputs = [(features[position], float(moments.centre[position])) for position in varying]
-    filled = double_array(
-        [
-            f"coalesce({quoted(packed_column)}[{at}], {double_sql(moments.centre[at])})"
-            for at in varying
-        ]
-    )
-    training = rows.select(array_to_vector(filled).alias("features"), named(target).alias("label"))
-    fitted = _ESTIMATORS[family](**params).fit(training)
-    weights = fitted.treeWeights
-    share = 1 / len(weights) if family == FOREST else 1.0
-    listing = _LISTED_NODE.finditer(fitted.toDebugString)
-    gains = fitted.featureImportances.toArray().tolist()
-    return Model(
-        family,
-        family,
-        tuple(features),
-        trees=tuple(_next_tree(listing, inputs, share * weight) for weight in weights),
-        importances={feature: gain for (feature, _), gain in zip(inputs, gains) if gain > 0},
-        params=params,
-    )
+    vectors: DataFrame
+    features: tuple[str, ...]
+    moments: Moments
+
+    @classmethod
+    def of(cls, rows: DataFrame, packed_column: str, roles: Roles, moments: Moments) -> "TreeInput":
+        """Fill the gaps of a feature array with its means, which leaves a constant one constant."""
+        means = constant(moments.centre[:-1].tolist(), "ARRAY<DOUBLE>")
+        filled = F.zip_with(named(packed_column), means, lambda own, mean: F.coalesce(own, mean))
+        vectors = rows.select(
+            array_to_vector(filled).alias("features"), named(roles.target).alias("label")
+        )
+        return cls(vectors, roles.features, moments)
+
+    def fit(self, family: str, params: Mapping[str, Any]) -> Model:
+        """Fit a forest or boosted trees, passing ``params`` on to the MLlib estimator."""
+        *means, mean_target = self.moments.centre.tolist()
+        if not self.moments.deviations[:-1].any():
+            return Model(family, family, self.features, mean_target, params=params)
+        fitted = _ESTIMATORS[family](**params).fit(self.vectors)
+        weights = fitted.treeWeights
+        share = 1 / len(weights) if family == FOREST else 1.0
+        listing, inputs = (
+            _LISTED_NODE.finditer(fitted.toDebugString),
+            list(zip(self.features, means)),
+        )
+        gains = fitted.featureImportances.toArray().tolist()
+        return Model(
+            family,
+            family,
+            self.features,
+            trees=tuple(_next_tree(listing, inputs, share * weight) for weight in weights),
+            importances={feature: gain for feature, gain in zip(self.features, gains) if gain > 0},
+            params=params,
+        )

@@ -305,7 +305,8 @@ class ModelLog:
     def _numbered(
         self, scores: DataFrame, name: str, *first: Column, extra_rows: int = 0
     ) -> DataFrame:
-        order = [*first, -F.col("score"), "feature"]
+        # Equal totals may differ in their last bits, depending on the order of addition.
+        order = [*first, -F.rint(F.col("score") * 1e12), "feature"]
         most = self._most_scores + extra_rows
         numbered = number_rows(self._for_grouping(scores), ["run_id"], order, name, at_most=most)
         return numbered.withColumn(name, F.col(name).cast("int"))

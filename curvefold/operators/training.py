@@ -2,6 +2,7 @@
 
 import math
 import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,7 +13,7 @@ from curvefold.functions.columns import named, packed
 from curvefold.models.linear import ElasticNet
 from curvefold.models.model import LINEAR, Model
 from curvefold.models.moments import moments_by, total, without_each
-from curvefold.models.trees import fit_trees
+from curvefold.models.trees import TreeInput
 from curvefold.operators.candidates import Candidate
 from curvefold.plans import limits
 from curvefold.plans.workspace import shared_folder
@@ -57,6 +58,28 @@ class Trainer:
         self.parts = moments_by(rows, label, F.col(FEATURES), roles.target)
         self._training = {None: total(self.parts.values()), **without_each(self.parts)}
         self._slots = threading.Semaphore(limits.concurrent_fits(rows.sparkSession))
+        self._lock = threading.Lock()
+        self._tree_inputs: dict[int | None, TreeInput] = {}
+        self._users: Counter[int | None] = Counter()
+
+    @contextmanager
+    def _tree_input(self, held_out: int | None) -> Iterator[TreeInput]:
+        """A training set's vectors, cached while fits need them, as each reads them thrice."""
+        with self._lock:
+            if held_out not in self._tree_inputs:
+                rows = self.rows.where(~F.col(self.label).eqNullSafe(held_out))
+                self._tree_inputs[held_out] = TreeInput.of(
+                    rows, FEATURES, self.roles, self._training[held_out]
+                )
+                self._tree_inputs[held_out].vectors.persist()
+            self._users[held_out] += 1
+        try:
+            yield self._tree_inputs[held_out]
+        finally:
+            with self._lock:
+                self._users[held_out] -= 1
+                if not self._users[held_out]:
+                    self._tree_inputs.pop(held_out).vectors.unpersist()
 
     def checksum(self) -> int:
         """A number that changes with any row, value or label, but not with their order."""
@@ -73,9 +96,5 @@ class Trainer:
                 params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"]
             )
             return penalties.fit(moments, self.roles.features).named(model_id, params)
-        rows = self.rows if held_out is None else self.rows.where(F.col(self.label) != held_out)
-        with self._slots:
-            model = fit_trees(
-                rows, FEATURES, self.roles.features, self.roles.target, moments, family, params
-            )
-        return model.named(model_id, params)
+        with self._slots, self._tree_input(held_out) as tree_input:
+            return tree_input.fit(family, params).named(model_id, params)

@@ -5,8 +5,10 @@ the ids seen so far are kept in Spark's RocksDB state store. Each stream keeps i
 its output, and starting it again on the same folder neither loses nor doubles a delivery.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,7 @@ from curvefold.functions.columns import constant, finite, is_finite, named, pack
 from curvefold.models.model import Model
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators.metrics import error_metrics
+from curvefold.plans.workspace import ship_package
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
 from curvefold.sources.study_table import DELIVERY_ID
@@ -59,6 +62,22 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None)
             conf.unset(key)
 
 
+def _first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch[DELIVERY_ID].to_numpy(), return_index=True)[1])
+
+
+def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery_id of a stream once.
+
+    A streaming ``dropDuplicates`` does not combine before its shuffle, so all copies of a delivery
+    that was resent over and over would meet in one task. Tasks therefore thin them out first.
+    """
+    ship_package(deliveries.sparkSession)
+    thinned = deliveries.mapInArrow(_first_in_each_batch, deliveries.schema)
+    return thinned.dropDuplicates([DELIVERY_ID])
+
+
 def scored_once(
     deliveries: DataFrame, model: Model, roles: Roles, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,7 +90,7 @@ def scored_once(
         *keep,
         PREDICTION,
     ]
-    return predict(deliveries, model).select(*columns).dropDuplicates([DELIVERY_ID])
+    return distinct_deliveries(predict(deliveries, model).select(*columns))
 
 
 def daily_errors(
@@ -93,9 +112,7 @@ def daily_errors(
 
 def running_statistics(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, over distinct deliveries: its finite and missing values and their spread."""
-    distinct = deliveries.select(DELIVERY_ID, packed(columns).alias("values")).dropDuplicates(
-        [DELIVERY_ID]
-    )
+    distinct = distinct_deliveries(deliveries.select(DELIVERY_ID, packed(columns).alias("values")))
     statistics = (
         distinct.select(F.posexplode("values").alias("position", "value"))
         .groupBy("position")

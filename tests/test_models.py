@@ -18,7 +18,7 @@ from curvefold.models.model import Model, Node, Term
 from curvefold.models.moments import Moments, moments_by, total, without_each
 from curvefold.models.scoring import ByLabel, predict, prediction_sql, score_with
 from curvefold.models.stacking import fit_metalearner
-from curvefold.models.trees import fit_trees
+from curvefold.models.trees import TreeInput
 from curvefold.operators.features import attach_by_key, fill_missing, with_forced
 from curvefold.plans.bounded import local_table
 from curvefold.roles import Roles
@@ -115,7 +115,9 @@ def test_converted_trees_predict_as_mllib_does(spark, family, estimator, params)
     expected = frame(
         estimator(labelCol="q_perc", **params).fit(filled).transform(filled).select("prediction")
     )
-    model = fit_trees(rows, "x", features, "q_perc", moments, family, params)
+    model = TreeInput.of(rows, "x", Roles((), None, tuple(features), "q_perc"), moments).fit(
+        family, params
+    )
     assert frame(predict(rows, model))["prediction"].to_numpy() == pytest.approx(
         expected["prediction"].to_numpy(), abs=1e-12
     )

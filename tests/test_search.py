@@ -161,3 +161,21 @@ def test_a_worked_fusion_of_importances(spark, weighting, signed_linear, scores)
     assert dict(log.leader_scores(weighting).select("feature", "score").collect()) == pytest.approx(
         scores, abs=1e-6
     )
+
+
+def test_totals_that_differ_only_by_rounding_rank_by_name(spark):
+    models = [(name, 1, "linear", None, 1.0, 9.0) for name in ("one", "two")]
+    coefficients = {
+        "one": {"a": 0.3, "b": 0.1, "low": 0.0, "top": 1.0},
+        "two": {"b": 0.2},
+        "stack": {"one": 1.0, "two": 1.0},
+    }
+    variables = [
+        (key, name, 1.0, value) for key, own in coefficients.items() for name, value in own.items()
+    ]
+    log = ModelLog(
+        local_table(spark, [*models, ("stack", 1, "ensemble", "linear", 1.0, 8.0)], MODELS_SCHEMA),
+        local_table(spark, variables, VARIABLES_SCHEMA),
+    )
+    ranks = dict(log.selected_features(0.01).select("feature", "feature_rank").collect())
+    assert ranks == {"top": 1, "a": 2, "b": 3}
