@@ -53,7 +53,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _budget(options: argparse.Namespace, stage: str, default: Budget) -> Budget:
-    max_models, max_secs = getattr(options, f"{stage}_models"), getattr(options, f"{stage}_secs")
+    max_models = getattr(options, f"{stage}_models")
+    max_secs = getattr(options, f"{stage}_secs")
     return default if max_models is None and max_secs is None else Budget(max_models, max_secs)
 
 

@@ -52,9 +52,10 @@ class Attributions:
 
     def by_feature(self, keep: Sequence[str] = ()) -> DataFrame:
         """A row per known attribution: ``keep``, position, feature, feature_value, attribution."""
-        exploded = self.rows.select(
-            "*", F.posexplode(ATTRIBUTIONS).alias("position", "attribution")
-        )
+        # From a plain explode Catalyst infers a filter, which would compute the array a second
+        # time.
+        entries = F.posexplode_outer(ATTRIBUTIONS).alias("position", "attribution")
+        exploded = self.rows.select("*", entries)
         return exploded.where(F.col("attribution").isNotNull()).select(
             *map(named, keep),
             "position",

@@ -27,7 +27,8 @@ _REACH = 4
 def _curve_place(vector: Column, moments: Moments) -> Column:
     """A row's place on a Z-order curve. All components share one scale, as they do in distances."""
     variances, directions = np.linalg.eigh(moments.products[:-1, :-1] / moments.n_rows)
-    leading, centre = directions[:, ::-1][:, :_COMPONENTS], moments.centre[:-1]
+    leading = directions[:, ::-1][:, :_COMPONENTS]
+    centre = moments.centre[:-1]
     cell = 2 * _REACH * np.sqrt(variances.max(initial=0.0)) / 2**_BITS_PER_COMPONENT or 1.0
 
     @F.arrow_udf("bigint")

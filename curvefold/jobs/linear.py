@@ -179,12 +179,11 @@ def nested_selection_error(
     """
     ridge, rows = _ridge_subsets(spark, data_dir), []
     for threshold in thresholds:
-        subset, by_fold = (
-            ridge.select(threshold),
-            {fold: ridge.select(threshold, fold) for fold in ridge.by_fold},
-        )
+        subset = ridge.select(threshold)
+        by_fold = {fold: ridge.select(threshold, fold) for fold in ridge.by_fold}
         n_stable = len(set.intersection(*map(set, by_fold.values())))
-        flattered, nested = ridge.cv_rmse(dict.fromkeys(by_fold, subset)), ridge.cv_rmse(by_fold)
+        flattered = ridge.cv_rmse(dict.fromkeys(by_fold, subset))
+        nested = ridge.cv_rmse(by_fold)
         rows.append((threshold, len(subset), n_stable, flattered, nested, nested - flattered))
     schema = (
         "threshold DOUBLE, n_features INT, n_stable INT, cv_rmse DOUBLE, nested_rmse DOUBLE, "

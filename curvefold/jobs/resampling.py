@@ -59,7 +59,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a 70/30 split as tab-separated training and test sets, and list the rows read back."""
     points = tables.usable_points(spark, data_dir, wide=True)
-    roles, [split] = tables.wide_roles(points), draw_splits(points, FORMULATION, seed=SEED)
+    roles = tables.wide_roles(points)
+    [split] = draw_splits(points, FORMULATION, seed=SEED)
     with new_output(spark, output, "write_split") as folder:
         text_sets.write_split(split.attach(spread(points, roles.keys)), roles, folder / "split")
     stored = text_sets.read_sets(folder / "split")

@@ -191,7 +191,7 @@ def train_from_fold_files(
     with new_output(spark, output, "train_from_fold_files") as folder:
         outcome = search_and_stack(records, roles, random_candidates(SEED), budget, folder)
         save_model(outcome.leader.model, folder / "external_test_model")
-    of_leader = outcome.predictions.where(F.col("model_id") == outcome.leader.model.model_id)
+    of_leader = outcome.predictions.where(F.col("model_id") == outcome.leader.model_id)
     return of_leader.select(*LINE_KEYS, FOLD, TARGET, "model_id", PREDICTION)
 
 
@@ -211,7 +211,8 @@ def resume_model_search(
 
     ``reused`` marks the candidates that the restart took from the checkpoints.
     """
-    points, candidates = tables.usable_points(spark, data_dir), ridge_candidates(RIDGE_PENALTIES)
+    points = tables.usable_points(spark, data_dir)
+    candidates = ridge_candidates(RIDGE_PENALTIES)
     folder = output_folder(spark, output, "resume_model_search")
     _restartable_search(points, candidates, Budget(max_models=stop_after), folder)
     search = _restartable_search(points, candidates, Budget(), folder)
@@ -249,10 +250,8 @@ def select_features_stacked(
     spark: SparkSession, data_dir: str, output: str | None = None, inner_folds: int = 3
 ) -> DataFrame:
     """Score all features by an ensemble of each family's best model, showing what each adds."""
-    points, settings = (
-        tables.usable_points(spark, data_dir, wide=True),
-        replace(SELECTION, inner_folds=inner_folds),
-    )
+    points = tables.usable_points(spark, data_dir, wide=True)
+    settings = replace(SELECTION, inner_folds=inner_folds)
     with new_output(spark, output, "select_features_stacked") as folder:
         log = selection.select_features(points, tables.wide_roles(points), settings, folder).log
     scores = log.ensemble_scores().select(
@@ -276,8 +275,8 @@ def search_within_time_budget(
 
     The budgets are for each split trial, for the long search on the best split and for the
     cross-validated search. The last two end early once a generation of candidates lowers the best
-    RMSE by less than ``min_gain``; with None they use all their time. The model of rank 1 in stage
-    'cv' is the one that is saved.
+    RMSE by no more than ``min_gain``; with None they use all their time. The model of rank 1 in
+    stage 'cv' is the one that is saved.
     """
     points = tables.usable_points(spark, data_dir, wide=True)
     folds = assign_folds(points, CORE_ROLES, N_FOLDS)

@@ -14,7 +14,10 @@ from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
 from curvefold.sources.model_store import models_from_tables
 
-ROW_ID, FORMULATION, TIME, TARGET = "row_id", "formulation_no", "time_days", "q_perc"
+ROW_ID = "row_id"
+FORMULATION = "formulation_no"
+TIME = "time_days"
+TARGET = "q_perc"
 
 # The core features, in the order in which saved models and stored attributions list them.
 CORE_FEATURE_TYPES = {

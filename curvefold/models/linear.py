@@ -30,7 +30,9 @@ def _standardised(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
 def _solve_with_l1(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     """Accelerated proximal gradient descent with restarts (O'Donoghue and Candès, 2015)."""
     step = 1.0 / max(np.linalg.eigvalsh(gram).max(initial=0.0), 1.0)
-    solution, ahead, streak = np.zeros_like(pull), np.zeros_like(pull), 0
+    solution = np.zeros_like(pull)
+    ahead = np.zeros_like(pull)
+    streak = 0
     for _ in range(_MAX_STEPS):
         descended = ahead - step * (gram @ ahead - pull)
         shrunk = descended - np.clip(descended, -step * l1, step * l1)
@@ -74,11 +76,9 @@ class ElasticNet:
 
     def fit(self, moments: Moments, features: Sequence[str], model_id: str = LINEAR) -> Model:
         """The fitted model, with raw coefficients."""
-        solution, deviations, means = (
-            self.solve(moments),
-            moments.deviations[:-1],
-            moments.centre[:-1],
-        )
+        solution = self.solve(moments)
+        deviations = moments.deviations[:-1]
+        means = moments.centre[:-1]
         raw = np.divide(solution, deviations, out=np.zeros_like(solution), where=deviations > 0)
         return Model(
             model_id,

@@ -5,13 +5,16 @@ scoring, storage and explanation are each written once.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
 
-LINEAR, FOREST, BOOSTED, ENSEMBLE = "linear", "forest", "boosted", "ensemble"
+LINEAR = "linear"
+FOREST = "forest"
+BOOSTED = "boosted"
+ENSEMBLE = "ensemble"
 ROOT = 1
 
 
@@ -113,6 +116,10 @@ class Model:
     importances: Mapping[str, float] = field(default_factory=dict)
     params: Mapping[str, Any] = field(default_factory=dict)
 
+    def __getstate__(self) -> dict[str, Any]:
+        """Only the fields go to tasks, as another thread may be filling a cached property."""
+        return {own.name: getattr(self, own.name) for own in fields(self)}
+
     @property
     def coefficients(self) -> dict[str, float]:
         """Each term's coefficient by name."""
@@ -127,7 +134,10 @@ class Model:
     def flat(self) -> "Model":
         """The same function as one sum over the features, with an ensemble's weights applied."""
         parts = [(1.0, self), *((self.coefficients[base.model_id], base) for base in self.bases)]
-        known, intercept, terms, trees = frozenset(self.features), 0.0, [], []
+        known = frozenset(self.features)
+        intercept = 0.0
+        terms = []
+        trees = []
         for weight, part in parts:
             if weight == 0:
                 continue
@@ -157,7 +167,8 @@ class Model:
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """Predict a batch that has one column per feature and NaN for missing values."""
-        missing, total = np.isnan(matrix), np.full(len(matrix), self.flat.intercept)
+        missing = np.isnan(matrix)
+        total = np.full(len(matrix), self.flat.intercept)
         for name, coefficient, fill_value in self.flat.terms:
             at = self.position_of[name]
             total += coefficient * np.where(missing[:, at], fill_value, matrix[:, at])

@@ -4,12 +4,13 @@ See Breiman, "Stacked Regressions" (1996). MLlib cannot bound a regression's coe
 weights are solved from the predictions' moments, a matrix with one row per base model.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
 
-from curvefold.models.linear import RANK_TOLERANCE
+from curvefold.models.linear import RANK_TOLERANCE, squared_error
 from curvefold.models.model import ENSEMBLE, LINEAR, Model, Term
 from curvefold.models.moments import Moments
 
@@ -23,7 +24,8 @@ def _non_negative_weights(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Non-negative least squares by the active-set method of Lawson and Hanson."""
     regular = gram + _TIE_BREAK * np.diag(gram).min(initial=np.inf) * np.eye(len(pull))
     tolerance = RANK_TOLERANCE * np.abs(pull).max(initial=0.0)
-    weights, free = np.zeros_like(pull), np.zeros(len(pull), dtype=bool)
+    weights = np.zeros_like(pull)
+    free = np.zeros(len(pull), dtype=bool)
     visited = set()
     while free.tobytes() not in visited:
         visited.add(free.tobytes())
@@ -73,26 +75,31 @@ def fit_metalearner(moments: Moments, model_ids: Sequence[str], members: Sequenc
     )
 
 
-def stack(model_id: str, metalearner: Model, models: Mapping[str, Model]) -> Model:
+def stack(kind: str, metalearner: Model, models: Mapping[str, Model]) -> Model:
     """Join a metalearner and its base models into one model of the original features."""
     bases = tuple(models[term.name] for term in metalearner.terms)
-    features = tuple(dict.fromkeys(name for base in bases for name in base.features))
-    params = {"base_models": [base.model_id for base in bases]}
     return replace(
         metalearner,
-        model_id=model_id,
+        model_id=f"{ENSEMBLE}_{kind}",
         family=ENSEMBLE,
-        features=features,
+        features=tuple(dict.fromkeys(name for base in bases for name in base.features)),
         bases=bases,
-        params=params,
+        params={"kind": kind, "base_models": [base.model_id for base in bases]},
     )
 
 
-def ensemble_members(
-    families: Mapping[str, str], errors: Mapping[str, float]
-) -> dict[str, list[str]]:
+def ensemble_members(models: Iterable[Model], errors: Mapping[str, float]) -> dict[str, list[str]]:
     """The base models of the two kinds of ensemble: all models, and each family's best."""
-    best: dict[str, str] = {}
-    for model_id in sorted(families, key=lambda model_id: (errors[model_id], model_id)):
-        best.setdefault(families[model_id], model_id)
-    return {ALL_MODELS: sorted(families), BEST_OF_FAMILY: sorted(best.values())}
+    ranked = sorted(models, key=lambda model: (errors[model.model_id], model.model_id))
+    best = {model.family: model.model_id for model in reversed(ranked)}
+    everyone = (model.model_id for model in ranked)
+    return {ALL_MODELS: sorted(everyone), BEST_OF_FAMILY: sorted(best.values())}
+
+
+def blend_rmse(
+    moments: Moments, model_ids: Sequence[str], weights: Mapping[str, float], intercept: float = 0.0
+) -> float:
+    """The RMSE of a weighted sum of some models, from the moments of all their predictions."""
+    terms = tuple(Term(model_id, weights.get(model_id, 0.0)) for model_id in model_ids)
+    blend = Model("blend", LINEAR, tuple(model_ids), intercept, terms)
+    return math.sqrt(squared_error(blend, moments) / moments.n_rows)

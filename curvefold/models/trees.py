@@ -65,10 +65,8 @@ class TreeInput:
         fitted = _ESTIMATORS[family](**params).fit(self.vectors)
         weights = fitted.treeWeights
         share = 1 / len(weights) if family == FOREST else 1.0
-        listing, inputs = (
-            _LISTED_NODE.finditer(fitted.toDebugString),
-            list(zip(self.features, means)),
-        )
+        listing = _LISTED_NODE.finditer(fitted.toDebugString)
+        inputs = list(zip(self.features, means))
         gains = fitted.featureImportances.toArray().tolist()
         return Model(
             family,

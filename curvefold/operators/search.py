@@ -8,7 +8,8 @@ folder again picks up from there.
 import json
 import math
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -35,7 +36,7 @@ HELD_OUT = "_held_out"
 
 _LEADERBOARD_SCHEMA = (
     "model_rank INT, model_id STRING, family STRING, params STRING, n_rows BIGINT, "
-    "rmse DOUBLE, mse DOUBLE, mae DOUBLE, reused BOOLEAN"
+    "mse DOUBLE, mae DOUBLE, rmse DOUBLE, reused BOOLEAN"
 )
 
 
@@ -47,7 +48,7 @@ class Budget:
         max_models: Counts candidates that an earlier run has finished, too.
         max_secs: Fits that are still running then are cancelled, so results may vary between runs.
             The first candidate is always finished.
-        min_gain: Stop once a generation lowers the best RMSE by less than this share.
+        min_gain: Stop once a generation lowers the best RMSE by no more than this share.
     """
 
     max_models: int | None = None
@@ -78,6 +79,31 @@ class Result:
     errors: Errors
     reused: bool = False
 
+    @classmethod
+    def load(cls, folder: Folder) -> "Result":
+        """The single model's result that was last saved in a folder."""
+        version = folder.latest_version()
+        documents = version.read_json("fold_models.json")
+        return cls(
+            model=from_document(version.read_json("model.json")),
+            fold_models={int(part): from_document(fit) for part, fit in documents.items()},
+            errors=Errors(**version.read_json("errors.json")),
+            reused=True,
+        )
+
+    def save(self, folder: Folder) -> None:
+        """Commit the result. An ensemble stores its weights; its bases are results of their own."""
+        documents = {part: to_document(fit) for part, fit in self.fold_models.items()}
+        with folder.new_version() as version:
+            version.write_json("model.json", to_document(self.model))
+            version.write_json("fold_models.json", documents)
+            version.write_json("errors.json", self.errors._asdict())
+
+    @property
+    def model_id(self) -> str:
+        """The name on the leaderboard."""
+        return self.model.model_id
+
     @property
     def rmse(self) -> float:
         """The held-out error by which models are ranked."""
@@ -95,12 +121,10 @@ class ModelSearch:
         folder: Folder,
         origin: Mapping[str, Any] | None,
     ):
-        self.trainer, self.held_out, self.refit, self.folder = (
-            trainer,
-            list(held_out),
-            refit,
-            folder,
-        )
+        self.trainer = trainer
+        self.held_out = list(held_out)
+        self.refit = refit
+        self.folder = folder
         self._results: dict[str, Result] = {}
         self._claim_folder(origin)
 
@@ -153,134 +177,96 @@ class ModelSearch:
         return predictions_by_model(self._held_out_rows(), choices, keep, FEATURES).drop(HELD_OUT)
 
     def _errors(self, fold_models: Mapping[str, Mapping[int, Model]]) -> dict[str, Errors]:
-        scored = self._predictions(fold_models)
-        metrics = regression_metrics(
-            scored, self.trainer.roles.target, ["model_id"], *Errors._fields
-        )
+        scored, target = self._predictions(fold_models), self.trainer.roles.target
+        metrics = regression_metrics(scored, target, ["model_id"], *Errors._fields)
         return {model_id: Errors(*errors) for model_id, *errors in metrics.collect()}
 
-    def _commit(self, result: Result) -> Result:
-        with (self.folder / "candidates" / result.model.model_id).new_version() as version:
-            version.write_json("model.json", to_document(result.model))
-            version.write_json(
-                "fold_models.json",
-                {part: to_document(fit) for part, fit in result.fold_models.items()},
-            )
-            version.write_json("errors.json", result.errors._asdict())
-        return result
-
-    def _stored(self, candidate: Candidate) -> Result | None:
-        version = next((self.folder / "candidates" / candidate.model_id).versions(), None)
-        if version is None:
-            return None
-        model = from_document(version.read_json("model.json"))
-        if (model.family, model.params) != (candidate.family, candidate.params):
-            return None
-        fold_models = {
-            int(part): from_document(fit)
-            for part, fit in version.read_json("fold_models.json").items()
-        }
-        return Result(model, fold_models, Errors(**version.read_json("errors.json")), reused=True)
+    def _checkpoint(self, model_id: str) -> Folder:
+        return self.folder / "candidates" / model_id
 
     def _validate(self, candidate: Candidate) -> Result:
-        if stored := self._stored(candidate):
-            return stored
+        checkpoint = self._checkpoint(candidate.model_id)
+        if checkpoint.has_version():
+            stored = Result.load(checkpoint)
+            if (stored.model.family, stored.model.params) == (candidate.family, candidate.params):
+                return stored
         left_out = [*self.held_out, None] if self.refit else self.held_out
         calls = (partial(self.trainer.fit, candidate, part) for part in left_out)
         fits = dict(zip(left_out, concurrently(self.folder.spark, calls)))
-        model = fits.pop(None, fits[self.held_out[0]])
-        return self._commit(
-            Result(model, fits, self._errors({model.model_id: fits})[model.model_id])
-        )
+        model = fits.pop(None) if self.refit else fits[self.held_out[0]]
+        [errors] = self._errors({model.model_id: fits}).values()
+        result = Result(model, fits, errors)
+        result.save(checkpoint)
+        return result
+
+    def _untried(self, candidates: Sequence[Candidate]) -> list[Candidate]:
+        return [candidate for candidate in candidates if candidate.model_id not in self._results]
 
-    def _run_wave(self, candidates: Sequence[Candidate], deadline: float | None) -> None:
-        calls: list[Callable[[], Result]] = [
-            partial(self._validate, candidate)
-            for candidate in candidates
-            if candidate.model_id not in self._results
-        ]
+    def _run_together(self, candidates: Sequence[Candidate], deadline: float | None = None) -> None:
+        calls = (partial(self._validate, candidate) for candidate in self._untried(candidates))
         for result in filter(None, concurrently(self.folder.spark, calls, deadline)):
-            self._results[result.model.model_id] = result
+            self._results[result.model_id] = result
 
     def run(self, candidates: Sequence[Candidate], budget: Budget = Budget()) -> "ModelSearch":
         """Validate the candidates, in order, that are not on the leaderboard yet."""
         deadline = None if budget.max_secs is None else time.monotonic() + budget.max_secs
-        pending = [
-            candidate
-            for candidate in candidates[: budget.max_models]
-            if candidate.model_id not in self._results
-        ]
+        pending = self._untried(candidates[: budget.max_models])
         if deadline is None and budget.min_gain is None:
-            self._run_wave(pending, None)
+            self._run_together(pending)
             return self
         if not self._results:
-            self._run_wave(pending[:1], None)
-        for wave in batched(pending, len(FAMILIES)):
+            self._run_together(pending[:1])
+        for generation in batched(pending, len(FAMILIES)):
             if deadline is not None and time.monotonic() >= deadline:
                 break
             best_before = self.leader.rmse
-            self._run_wave(wave, deadline)
-            if budget.min_gain is not None and self.leader.rmse > best_before * (
-                1 - budget.min_gain
-            ):
+            self._run_together(generation, deadline)
+            gain = best_before - self.leader.rmse
+            if budget.min_gain is not None and gain <= budget.min_gain * best_before:
                 break
         return self
 
+    def _singles(self) -> dict[str, Result]:
+        results = self._results.items()
+        return {model_id: result for model_id, result in results if result.model.family != ENSEMBLE}
+
     def prediction_moments(self) -> tuple[list[str], dict[int, Moments]]:
         """The single models' ids, and by fold the moments of their out-of-fold predictions."""
-        singles = {
-            key: result for key, result in self._results.items() if result.model.family != ENSEMBLE
-        }
-        choices = [ByLabel(self.trainer.label, result.fold_models) for result in singles.values()]
+        singles, label = self._singles(), self.trainer.label
+        choices = [ByLabel(label, result.fold_models) for result in singles.values()]
         scored = with_prediction_array(self._held_out_rows(), "_predictions", choices, FEATURES)
-        return (
-            list(singles),
-            moments_by(
-                scored, self.trainer.label, F.col("_predictions"), self.trainer.roles.target
-            ),
-        )
+        by_fold = moments_by(scored, label, F.col("_predictions"), self.trainer.roles.target)
+        return list(singles), by_fold
 
     def ensemble_members(self) -> dict[str, list[str]]:
         """For each kind of ensemble, the ids of the models that it would stack."""
-        singles = [result for result in self.results if result.model.family != ENSEMBLE]
-        families = {result.model.model_id: result.model.family for result in singles}
-        return ensemble_members(
-            families, {result.model.model_id: result.rmse for result in singles}
-        )
+        singles = self._singles().values()
+        errors = {result.model_id: result.rmse for result in singles}
+        return ensemble_members([result.model for result in singles], errors)
 
     def add_ensembles(self) -> "ModelSearch":
         """Stack all models, and each family's best. No fold is scored by weights that saw it."""
         if len(self.held_out) < 2:
             raise ValueError("Stacking needs out-of-fold predictions; search on folds")
+        singles = self._singles()
         model_ids, by_fold = self.prediction_moments()
         training = {None: total(by_fold.values()), **without_each(by_fold)}
-
-        def ensemble(kind: str, members: list[str], fold: int | None) -> Model:
-            bases = {
-                key: self._results[key].fold_models.get(fold, self._results[key].model)
-                for key in members
-            }
-            return stack(
-                f"ensemble_{kind}", fit_metalearner(training[fold], model_ids, members), bases
-            )
-
-        finals, fold_models = {}, {}
-        for kind, members in self.ensemble_members().items():
-            final = ensemble(kind, members, None)
-            finals[final.model_id] = final
-            fold_models[final.model_id] = {fold: ensemble(kind, members, fold) for fold in by_fold}
-        for model_id, errors in self._errors(fold_models).items():
-            self._results[model_id] = self._commit(
-                Result(finals[model_id], fold_models[model_id], errors)
-            )
+        fits: dict[str, dict[int | None, Model]] = defaultdict(dict)
+        for fold, moments in training.items():
+            bases = {key: own.fold_models.get(fold, own.model) for key, own in singles.items()}
+            for kind, members in self.ensemble_members().items():
+                ensemble = stack(kind, fit_metalearner(moments, model_ids, members), bases)
+                fits[ensemble.model_id][fold] = ensemble
+        refitted = {model_id: by_part.pop(None) for model_id, by_part in fits.items()}
+        for model_id, errors in self._errors(fits).items():
+            self._results[model_id] = Result(refitted[model_id], fits[model_id], errors)
+            self._results[model_id].save(self._checkpoint(model_id))
         return self
 
     @property
     def results(self) -> list[Result]:
         """The validated models by ascending RMSE, and of equals by model_id."""
-        return sorted(
-            self._results.values(), key=lambda result: (result.rmse, result.model.model_id)
-        )
+        return sorted(self._results.values(), key=lambda result: (result.rmse, result.model_id))
 
     @property
     def leader(self) -> Result:
@@ -288,31 +274,17 @@ class ModelSearch:
         return self.results[0]
 
     def leaderboard(self, n_best: int | None = None) -> DataFrame:
-        """Per model: model_rank, model_id, family, params, n_rows, rmse, mse, mae and reused."""
+        """Per model: model_rank, model_id, family, params, n_rows, mse, mae, rmse and reused."""
         entries = []
         for rank, result in enumerate(self.results[:n_best], start=1):
-            model, (n_rows, mse, mae) = result.model, result.errors
-            params = json.dumps(model.params, sort_keys=True)
-            entries.append(
-                (
-                    rank,
-                    model.model_id,
-                    model.family,
-                    params,
-                    n_rows,
-                    result.rmse,
-                    mse,
-                    mae,
-                    result.reused,
-                )
-            )
+            params = json.dumps(result.model.params, sort_keys=True)
+            about = result.model_id, result.model.family, params
+            entries.append((rank, *about, *result.errors, result.rmse, result.reused))
         return local_table(self.folder.spark, entries, _LEADERBOARD_SCHEMA)
 
     def predictions(self) -> DataFrame:
         """Every model's prediction for every held-out row, with the report columns and any fold."""
-        return self._predictions(
-            {model_id: result.fold_models for model_id, result in self._results.items()}
-        )
+        return self._predictions({result.model_id: result.fold_models for result in self.results})
 
 
 class Outcome(NamedTuple):
@@ -340,6 +312,5 @@ def search_and_stack(
         search = ModelSearch.on_folds(cached, roles, folder).run(candidates, budget).add_ensembles()
         predictions = folder.write_table("predictions", search.predictions())
     save_model(search.leader.model, folder / "model")
-    return Outcome(
-        search.leader, folder.write_table("leaderboard", search.leaderboard()), predictions
-    )
+    leaderboard = folder.write_table("leaderboard", search.leaderboard())
+    return Outcome(search.leader, leaderboard, predictions)

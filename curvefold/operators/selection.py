@@ -117,7 +117,7 @@ def search_splits(
                 split.trial_no,
                 split.random_state,
                 *sizes,
-                leader.model.model_id,
+                leader.model_id,
                 leader.rmse,
                 trial is best,
             )
@@ -150,9 +150,9 @@ def _stack_family_bests(
     """An ensemble of each family's best, fitted on the training side, with its RMSE and log."""
     members = trial.search.ensemble_members()[BEST_OF_FAMILY]
     bases = {
-        result.model.model_id: result.model
+        result.model_id: result.model
         for result in trial.search.results
-        if result.model.model_id in members
+        if result.model_id in members
     }
     training = cached.where(trial.split.side == TRAIN)
     folded = assign_folds(training, roles, settings.inner_folds).attach(training)
@@ -160,7 +160,7 @@ def _stack_family_bests(
     inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
     model_ids, by_fold = inner.prediction_moments()
     ensemble = stack(
-        f"ensemble_{BEST_OF_FAMILY}",
+        BEST_OF_FAMILY,
         fit_metalearner(total(by_fold.values()), model_ids, members),
         bases,
     )

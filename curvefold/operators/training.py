@@ -90,7 +90,8 @@ class Trainer:
         """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
         if held_out not in self._training:
             raise ValueError("Validation needs both training rows and held-out rows")
-        moments, (model_id, family, params) = self._training[held_out], candidate
+        moments = self._training[held_out]
+        (model_id, family, params) = candidate
         if family == LINEAR:
             penalties = ElasticNet(
                 params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"]

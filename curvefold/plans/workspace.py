@@ -65,7 +65,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        folder, name = shared_folder(spark), f"curvefold-{uuid.uuid4().hex[:12]}.zip"
+        folder = shared_folder(spark)
+        name = f"curvefold-{uuid.uuid4().hex[:12]}.zip"
         folder.write_bytes(name, buffer.getvalue())
         context.addPyFile((folder / name).uri)
         _shipped_to.add(context.applicationId)

@@ -107,7 +107,8 @@ def models_from_tables(
         )
     rows = [SimpleNamespace(**row) for row in collected.to_pylist()]
 
-    terms_of, trees_of = defaultdict(list), defaultdict(lambda: defaultdict(dict))
+    terms_of = defaultdict(list)
+    trees_of = defaultdict(lambda: defaultdict(dict))
     for row in rows:
         if row.source == "term":
             terms_of[row.model_id].append(

@@ -98,7 +98,8 @@ def daily_errors(
 ) -> DataFrame:
     """The model's error by UTC day of measurement, with the days above a limit flagged."""
     dated = deliveries.where(named(measured_at).isNotNull() & is_finite(roles.target))
-    micros, micros_per_day = F.unix_micros(named(measured_at)), F.lit(86_400_000_000)
+    micros = F.unix_micros(named(measured_at))
+    micros_per_day = F.lit(86_400_000_000)
     day = F.date_from_unix_date(
         ((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int")
     )

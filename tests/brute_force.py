@@ -71,7 +71,8 @@ def rmse(errors) -> float:
 
 def best_non_negative_fit(predictions: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     """Intercept and weights, by trying every set of models; of equal fits, the smallest weights."""
-    centred, wanted = predictions - predictions.mean(axis=0), targets - targets.mean()
+    centred = predictions - predictions.mean(axis=0)
+    wanted = targets - targets.mean()
     fits = []
     for size in range(centred.shape[1] + 1):
         for members in map(list, combinations(range(centred.shape[1]), size)):

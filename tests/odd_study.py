@@ -371,7 +371,8 @@ def _saved_models(draw: random.Random, points: list[dict]) -> dict[str, list[tup
     }
     terms += [("ensemble_best", name, weight, 9.0) for name, weight in weights.items()]
     terms += [("ensemble_all", model_id, 0.2, 0.0) for model_id, _, _ in models[:6]]
-    nodes, splitters = [], [*CORE_FEATURES[:4], "time_days", "time_days", "polymer_visc", "q_perc"]
+    nodes = []
+    splitters = [*CORE_FEATURES[:4], "time_days", "time_days", "polymer_visc", "q_perc"]
     for model_id, _, _ in models[2:6]:
         for tree_no in range(1, 5):
             for node_no in range(1, 16):

@@ -54,10 +54,8 @@ def _explain(spark, explainer, subject, matrix, background, weights, **options)
 
 def _random_case(n_features: int, depth: int):
     """A model with a bushy tree and a chain of splits, rows to explain and a background."""
-    draw, names = (
-        np.random.default_rng(n_features),
-        tuple(f"x{position}" for position in range(n_features)),
-    )
+    draw = np.random.default_rng(n_features)
+    names = tuple(f"x{position}" for position in range(n_features))
     bushy = {
         no: Node(str(draw.choice(names)), float(draw.integers(1, 4)), no % 3 == 0)
         for no in range(1, 2**depth)
@@ -76,7 +74,8 @@ def test_a_worked_example(spark):
     def scorer(batch):
         return 2 * batch["x0"] + 3 * batch["x1"] * batch["x2"]
 
-    row, background = np.array([[1.0, 2.0, 3.0]]), np.array([[0.0] * 3, [2.0] * 3])
+    row = np.array([[1.0, 2.0, 3.0]])
+    background = np.array([[0.0] * 3, [2.0] * 3])
     [result] = _explain(
         spark, kernel_shapley, scorer, row, background, np.array([0.75, 0.25])
     ).itertuples()
@@ -139,13 +138,13 @@ def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(
 
 
 def test_sparse_attributions_are_the_refit_with_the_lowest_akaike_criterion():
-    draw, coalitions = np.random.default_rng(3), Coalitions.draw(7, 2048, seed=1)
+    draw = np.random.default_rng(3)
+    coalitions = Coalitions.draw(7, 2048, seed=1)
     effects = draw.normal(size=(20, 7)) * draw.choice([0.01, 0.1, 3.0], (20, 7))
-    gains, totals = (
-        effects @ coalitions.masks.T + draw.normal(0, 0.3, (20, 126)),
-        effects.sum(axis=1),
-    )
-    dense, root = coalitions.solve(gains, totals), np.sqrt(coalitions.weights)
+    gains = effects @ coalitions.masks.T + draw.normal(0, 0.3, (20, 126))
+    totals = effects.sum(axis=1)
+    dense = coalitions.solve(gains, totals)
+    root = np.sqrt(coalitions.weights)
     for row, sparse in enumerate(coalitions.sparsify(dense, coalitions.unexplained(dense, gains))):
         first, *others = np.argsort(-np.abs(dense[row]))
         refits = []
@@ -169,10 +168,8 @@ def test_sparse_attributions_are_the_refit_with_the_lowest_akaike_criterion():
 
 def test_centres_are_settled_weighted_and_snapped(spark, data_dir, core_values):
     result = frame(explaining.kmeans_background(spark, data_dir))
-    points, centres = (
-        core_values.fillna(core_values.mean()).fillna(0.0).to_numpy(),
-        _wide(result, "centre_no", "centre_value"),
-    )
+    points = core_values.fillna(core_values.mean()).fillna(0.0).to_numpy()
+    centres = _wide(result, "centre_no", "centre_value")
     distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     nearest = distances.argmin(axis=0)
     counts = np.bincount(nearest, minlength=50)
@@ -204,7 +201,8 @@ def _assert_exact(
     background: np.ndarray,
     weights: np.ndarray,
 ):
-    attributions, matrix = _wide(result, "row_id", "attribution"), values.to_numpy()
+    attributions = _wide(result, "row_id", "attribution")
+    matrix = values.to_numpy()
     [base_value] = set(result["base_value"])
     assert base_value == pytest.approx(np.average(model.predict(background), weights=weights))
     assert _wide(result, "row_id", "prediction")[:, 0] == pytest.approx(model.predict(matrix))
@@ -218,19 +216,15 @@ def _assert_exact(
 def test_the_saved_leader_against_its_stored_background(spark, data_dir, core_values, folder):
     result = frame(explaining.explain_saved_model(spark, data_dir, folder.path))
     stored = frame(folder.latest_version().read_table("background"))
-    background, weights = (
-        _wide(stored, "centre_no", "snapped_value"),
-        _wide(stored, "centre_no", "weight")[:, 0],
-    )
+    background = _wide(stored, "centre_no", "snapped_value")
+    weights = _wide(stored, "centre_no", "weight")[:, 0]
     _assert_exact(result, tables.saved_leader(spark, data_dir), core_values, background, weights)
     np.testing.assert_array_equal(_wide(result, "row_id", "feature_value"), core_values.to_numpy())
 
 
 def test_the_saved_leader_against_the_whole_table(spark, data_dir, core_values):
-    result, leader = (
-        frame(explaining.sampled_shap(spark, data_dir)),
-        tables.saved_leader(spark, data_dir),
-    )
+    result = frame(explaining.sampled_shap(spark, data_dir))
+    leader = tables.saved_leader(spark, data_dir)
     _assert_exact(result, leader, core_values, core_values.to_numpy(), np.ones(len(core_values)))
 
 

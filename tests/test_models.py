@@ -52,7 +52,8 @@ def test_fits_from_merged_moments_equal_fits_on_the_rows(penalty):
     part = np.arange(len(table)) // 23
     parts = {key: Moments.of(rows.to_numpy()) for key, rows in table.groupby(part)}
     for key, others in without_each(parts).items():
-        model, held_out = ElasticNet(l2=penalty).fit(others, FEATURES), table[part == key]
+        model = ElasticNet(l2=penalty).fit(others, FEATURES)
+        held_out = table[part == key]
         expected = ridge(table[part != key], held_out, FEATURES, penalty)
         assert model.predict(held_out[FEATURES].to_numpy()) == pytest.approx(expected.to_numpy())
         assert squared_error(model, parts[key]) == pytest.approx(
@@ -89,7 +90,8 @@ def test_the_metalearner_is_the_best_non_negative_fit_with_the_smallest_weights(
         first - second,
         np.full(80, 7.0),
     ][seed % 5]
-    predictions, model_ids = np.column_stack([first, second, third, fourth, related]), list("abcde")
+    predictions = np.column_stack([first, second, third, fourth, related])
+    model_ids = list("abcde")
     metalearner = fit_metalearner(
         Moments.of(np.column_stack([predictions, target])), model_ids, model_ids
     )

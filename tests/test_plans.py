@@ -73,17 +73,16 @@ def test_group_totals_equal_a_window(skewed):
 def test_a_salted_lookup_equals_a_join(skewed, how):
     rows = skewed.drop("value")
     lookup = rows.groupBy("`the.key`").count().where("count != 10")
-    joined, expected = (
-        lookup_join(rows, lookup, ["the.key"], ["id"], how),
-        rows.join(lookup, "the.key", how),
-    )
+    joined = lookup_join(rows, lookup, ["the.key"], ["id"], how)
+    expected = rows.join(lookup, "the.key", how)
     assert_same_table(joined, expected.toArrow())
     assert "Broadcast" not in plan_of(joined)
     assert _largest_share(joined) < 0.25 < _largest_share(expected)
 
 
 def test_a_lookup_is_broadcast_only_if_its_size_is_known_and_small(spark, skewed):
-    lookup, limit = skewed.groupBy("`the.key`").count(), limits.broadcast_bytes(spark)
+    lookup = skewed.groupBy("`the.key`").count()
+    limit = limits.broadcast_bytes(spark)
     plans = [
         plan_of(lookup_join(skewed, lookup, ["the.key"], ["id"], lookup_bytes=size))
         for size in (limit, limit + 1, None)

@@ -28,7 +28,9 @@ def _rows(spark, sizes: dict):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(1, 6) | st.integers(1, 300), max_size=120), st.integers(2, 12))
 def test_dealing_by_size_is_the_greedy_rule(sizes, n_folds):
-    plan, seen, dealt = plan_deals(Counter(sizes), n_folds), Counter(), {}
+    plan = plan_deals(Counter(sizes), n_folds)
+    seen = Counter()
+    dealt = {}
     for group, size in enumerate(sizes):
         seen[size] += 1
         deal = [deal for deal in plan[size] if deal.first <= seen[size]][-1]
@@ -63,7 +65,8 @@ def test_impossible_folds_are_refused(spark, sizes, message):
 
 def test_stored_folds_are_reused_only_for_the_same_rows(spark, folder):
     rows = _rows(spark, {"a": 3, "b": 2, "c": 2})
-    first, again = stored_folds(rows, ROLES, 2, folder), stored_folds(rows, ROLES, 2, folder)
+    first = stored_folds(rows, ROLES, 2, folder)
+    again = stored_folds(rows, ROLES, 2, folder)
     assert first.assignment.inputFiles() == again.assignment.inputFiles()
     with pytest.raises(ValueError, match="not these"):
         stored_folds(rows.where("id > 0"), ROLES, 2, folder)
@@ -110,10 +113,8 @@ def test_trials_are_independent_draws(spark, study_dir):
 
 def test_a_written_split_comes_back_unchanged_and_replaces_the_last(spark, odd_dir, folder):
     resampling.write_split(spark, odd_dir, folder.path)
-    result, points = (
-        resampling.write_split(spark, odd_dir, folder.path),
-        brute_force.usable_points(odd_dir),
-    )
+    result = resampling.write_split(spark, odd_dir, folder.path)
+    points = brute_force.usable_points(odd_dir)
     assert_matches(
         result.drop("side"),
         points.assign(n_finite=points.iloc[:, 2:-2].count(axis=1)),

@@ -90,7 +90,8 @@ def test_a_folder_from_another_search_is_refused(cached, folder):
 
 def test_a_fit_that_outlasts_the_budget_is_cancelled(cached, folder):
     candidates = [*ridge_candidates([0.1]), Candidate("endless", "boosted", {"maxIter": 100_000})]
-    search, started = ModelSearch.on_folds(cached, ROLES, folder), time.monotonic()
+    search = ModelSearch.on_folds(cached, ROLES, folder)
+    started = time.monotonic()
     search.run(candidates, Budget(max_secs=3))
     assert 3 <= time.monotonic() - started < 30
     assert [result.model.model_id for result in search.results] == ["ridge_1"]

@@ -90,10 +90,8 @@ def test_a_forest_stays_within_the_training_range(spark, odd_dir):
 
 
 def test_holdout_search(spark, study_dir, points, folder):
-    board, is_test = (
-        frame(searching.search_holdout(spark, study_dir, folder.path), "model_rank"),
-        points["fold_no"] > 7,
-    )
+    board = frame(searching.search_holdout(spark, study_dir, folder.path), "model_rank")
+    is_test = points["fold_no"] > 7
     _assert_is_leaderboard(board, "rmse")
     assert len(board) >= 4 and (board["n_test"] == is_test.sum()).all()
     assert board["rmse"][0] < 0.8 * _line_rmse(points, is_test)
@@ -134,15 +132,11 @@ def test_split_trials_go_on_until_one_is_good_enough(
 
 
 def test_a_refined_search_keeps_the_short_one(spark, study_dir, points, folder):
-    board, stored = (
-        frame(searching.refine_search(spark, study_dir, folder.path), "model_rank"),
-        folder.latest_version(),
-    )
+    board = frame(searching.refine_search(spark, study_dir, folder.path), "model_rank")
+    stored = folder.latest_version()
     _assert_is_leaderboard(board, "rmse")
-    short, before = (
-        board[board["stage"] == "short"],
-        frame(stored.read_table("short_leaderboard"), "model_rank"),
-    )
+    short = board[board["stage"] == "short"]
+    before = frame(stored.read_table("short_leaderboard"), "model_rank")
     assert set(short["family"]) == FAMILIES and len(board) - len(short) >= 3
     assert (
         short[["model_id", "rmse"]].values.tolist() == before[["model_id", "rmse"]].values.tolist()
@@ -156,10 +150,8 @@ def test_a_refined_search_keeps_the_short_one(spark, study_dir, points, folder):
 
 
 def test_cross_validated_search_with_stacking(spark, study_dir, points, folder):
-    board, stored = (
-        frame(searching.search_cv(spark, study_dir, folder.path), "model_rank"),
-        folder.latest_version(),
-    )
+    board = frame(searching.search_cv(spark, study_dir, folder.path), "model_rank")
+    stored = folder.latest_version()
     _assert_is_leaderboard(board, "cv_rmse")
     assert (board["family"] == "ensemble").sum() == 2 and len(board) >= 6
     assert board["cv_rmse"][0] < 0.8 * rmse(

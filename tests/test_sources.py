@@ -139,7 +139,8 @@ def test_repeated_requests_for_attributions_change_nothing(spark, odd_dir, folde
 def test_deliveries_merge_alike_in_any_order_and_a_failed_merge_changes_nothing(
     spark, odd_dir, folder
 ):
-    table, deliveries = StudyTable(folder, "row_id"), tables.read(spark, odd_dir, "incoming_points")
+    table = StudyTable(folder, "row_id")
+    deliveries = tables.read(spark, odd_dir, "incoming_points")
     table.clone(tables.table_path(spark, odd_dir, "release_points"))
     table.merge(deliveries.where("delivery_id > 240"))
     in_batches = table.merge(deliveries.where("delivery_id < 270"))

@@ -28,7 +28,8 @@ class Inbox:
     """A study folder to which the odd deliveries are added file by file."""
 
     def __init__(self, odd_dir: str, root: Path):
-        self.path, self.files = str(root), root / "incoming_points.parquet"
+        self.path = str(root)
+        self.files = root / "incoming_points.parquet"
         self.deliveries = pq.read_table(Path(odd_dir) / "incoming_points.parquet")
         self.files.mkdir(parents=True)
         for table in Path(odd_dir).glob("saved_*.parquet"):

@@ -11,10 +11,8 @@ from tests.support import frame, read_frame, run_sql
 
 
 def test_release_study(spark, study_dir, folder):
-    errors, stored = (
-        frame(searching.release_study(spark, study_dir, folder.path)),
-        folder.latest_version(),
-    )
+    errors = frame(searching.release_study(spark, study_dir, folder.path))
+    stored = folder.latest_version()
     errors = errors.set_index("formulation_no").sort_index()
     needed = ["formulation_no", "time_days", "q_perc"]
     usable = run_sql(ingest_sql.PARSED_RECORDS, study_dir).to_pandas().dropna(subset=needed)
@@ -26,10 +24,8 @@ def test_release_study(spark, study_dir, folder):
         < 0.7 * usable["q_perc"].std()
     )
 
-    leader, rows = (
-        load_model(stored / "search" / "model"),
-        frame(stored.read_table("measurements")).dropna(subset=needed),
-    )
+    leader = load_model(stored / "search" / "model")
+    rows = frame(stored.read_table("measurements")).dropna(subset=needed)
     assert set(errors["model_id"]) == {leader.model_id} and set(errors["n_features"]) == {
         len(leader.features)
     }
@@ -87,14 +83,13 @@ def test_the_command_line_runs_a_study_on_text_files_and_applies_its_model(
     cli.main(["study", str(tmp_path / "inbox"), folder.path, *columns, *options])
 
     stored = folder.latest_version()
-    leader, n_rows = (
-        load_model(stored / "search" / "model"),
-        frame(stored.read_table("group_errors"))["n_rows"].sum(),
-    )
+    leader = load_model(stored / "search" / "model")
+    n_rows = frame(stored.read_table("group_errors"))["n_rows"].sum()
     assert leader.features[0] == "lot.no" and "time_days" in leader.features
     assert read_sets(stored / "folds" / "full").where("side = 'train'").count() == 2 * n_rows
 
-    measurements, scored = (stored / "measurements").path, str(tmp_path / "scored")
+    measurements = (stored / "measurements").path
+    scored = str(tmp_path / "scored")
     cli.main(["predict", (stored / "search" / "model").path, measurements, scored])
     predictions = frame(spark.read.parquet(scored))
     assert predictions["prediction"].to_numpy() == pytest.approx(
