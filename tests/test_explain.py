@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from curvefold.explain.attributions import Attributions
 from curvefold.explain.background import kmeans_centres
 from curvefold.explain.coalitions import Coalitions
+from curvefold.explain.reports import dependence
 from curvefold.explain.shapley import kernel_shapley, model_shapley
 from curvefold.jobs import attribution_reports, attribution_reports_sql, explaining, tables
 from curvefold.jobs.tables import CORE_FEATURES
@@ -239,6 +241,18 @@ def test_sparse_attributions_of_the_saved_leader_add_up(spark, data_dir, core_va
     assert 1 <= n_selected.min() < n_selected.max() and n_selected.mean() < 20
 
 
+def test_dependence_can_choose_the_second_feature(spark):
+    rows = spark.range(200).selectExpr(
+        "id",
+        "array(double(id % 4), sin(id), cos(3 * id)) AS feature_values",
+        "array(id % 4 * cos(3 * id), 0D, 0D) AS attributions",
+    )
+    attributions = Attributions(rows, Roles(("id",), None, ("dose", "noise", "partner"), "y"))
+    report = frame(dependence(attributions, [("dose", None)]), "id")
+    assert set(report["other_feature"]) == {"partner"}
+    assert report["other_value"].to_numpy() == pytest.approx(np.cos(3 * np.arange(200)))
+
+
 def test_similar_explanations_become_neighbours(spark, study_dir):
     result = attribution_reports.explain_all_by_similarity(spark, study_dir)
     assert_same_table(

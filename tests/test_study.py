@@ -42,7 +42,7 @@ def test_release_study(spark, study_dir, folder):
     )
     assert {"quarantine", "profile", "observed_curves", "fitted_curves"} <= set(stored.names())
     assert {"split", "model", "ranking", "trials"} <= set((stored / "selection").names())
-    assert {"background", "single_row", "all_rows", "summary", "importance"} <= set(
+    assert {"background", "single_row", "all_rows", "dependence", "summary", "importance"} <= set(
         (stored / "explanations").names()
     )
 
