@@ -56,9 +56,9 @@ SELECT model_id, family, model_id = 'ensemble_best' AS is_leader,
            WHERE saved_terms.model_id = saved_models.model_id)::INT AS n_terms,
        (SELECT count(DISTINCT tree_no) FROM saved_nodes
         WHERE saved_nodes.model_id = saved_models.model_id)::INT AS n_trees,
-       count(*) AS n_rows, avg(prediction) AS mean_prediction, min(prediction) AS min_prediction,
-       max(prediction) AS max_prediction
-FROM saved_models JOIN predictions USING (model_id)
+       count(prediction) AS n_rows, avg(prediction) AS mean_prediction,
+       min(prediction) AS min_prediction, max(prediction) AS max_prediction
+FROM saved_models LEFT JOIN predictions USING (model_id)
 WHERE model_id = 'ensemble_best'
    OR family <> 'ensemble' AND model_id IN (SELECT term FROM saved_terms
        WHERE model_id = 'ensemble_best')

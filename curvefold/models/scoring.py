@@ -70,11 +70,8 @@ def prediction_sql(model: Model, inputs: Mapping[str, str] | None = None) -> str
     return sum_sql([double_sql(model.flat.intercept), *terms, *trees])
 
 
-def _linear_choice_sql(choice: ByLabel, inputs: Mapping[str, str]) -> str:
-    """Linear models as one short sum whose coefficients are looked up by label."""
-    labels = ", ".join(map(str, choice.models))
-    place = f"int(array_position(array({labels}), {quoted(choice.label)})) - 1"
-    models = [model.flat for model in choice.models.values()]
+def _linear_choice_sql(models: Sequence[Model], inputs: Mapping[str, str], place: str) -> str:
+    """Linear models as one short sum whose coefficients are looked up by a model's place."""
 
     def chosen(values: Iterable[float]) -> str:
         return f"get(array({', '.join(map(double_sql, values))}), {place})"
@@ -82,32 +79,31 @@ def _linear_choice_sql(choice: ByLabel, inputs: Mapping[str, str]) -> str:
     parts = [chosen(model.intercept for model in models)]
     for name in dict.fromkeys(term.name for model in models for term in model.terms):
         terms = [[term for term in model.terms if term.name == name] for model in models]
-        slopes = chosen(sum(term.coefficient for term in own) for own in terms)
-        when_missing = chosen(
-            sum(term.coefficient * term.fill_value for term in own) for own in terms
-        )
-        parts.append(f"coalesce({slopes} * {inputs[name]}, {when_missing})")
+        slopes = (sum(term.coefficient for term in own) for own in terms)
+        if_missing = (sum(term.coefficient * term.fill_value for term in own) for own in terms)
+        parts.append(f"coalesce({chosen(slopes)} * {inputs[name]}, {chosen(if_missing)})")
     return sum_sql(parts)
 
 
-def _compiled(choice: Model | ByLabel, inputs: Mapping[str, str]) -> Column:
-    models = _models_of(choice)
+def _place_sql(choice: Model | ByLabel) -> str:
+    """Which of the choice's models scores a row, from 0; -1 or null if none does."""
+    if isinstance(choice, Model) or not choice.models:
+        return "0"
+    labels = ", ".join(map(str, choice.models))
+    return f"int(array_position(array({labels}), {quoted(choice.label)})) - 1"
+
+
+def _compiled(choice: Model | ByLabel, inputs: Mapping[str, str], place: str) -> Column:
+    models = [model.flat for model in _models_of(choice).values()]
     if not models:
         return F.lit(None).cast("double")
-    if not any(model.flat.trees or model.size > _MAX_INLINE_TERMS for model in models.values()):
-        return F.expr(
-            prediction_sql(choice, inputs)
-            if isinstance(choice, Model)
-            else _linear_choice_sql(choice, inputs)
-        )
-    cases = " ".join(
-        f"WHEN {key} THEN {prediction_sql(model, inputs)}" for key, model in models.items()
-    )
-    label = quoted(choice.label) if isinstance(choice, ByLabel) else 0
+    if not any(model.trees or model.size > _MAX_INLINE_TERMS for model in models):
+        return F.expr(_linear_choice_sql(models, inputs, place))
+    cases = (f"WHEN {at} THEN {prediction_sql(model, inputs)}" for at, model in enumerate(models))
     # Whole-stage code generation would put the model into one method, too long for the JIT
     # compiler. A lambda opts this projection out of it, and Spark then splits the model's code
     # into many small methods, which run several times faster.
-    return F.expr(f"CASE {label} {cases} END + transform(array(0D), zero -> zero)[0]")
+    return F.expr(f"CASE {place} {' '.join(cases)} END + transform(array(0D), zero -> zero)[0]")
 
 
 def _batched(choice: Model | ByLabel, packed_column: str | None) -> Column:
@@ -146,13 +142,12 @@ def with_predictions(
         f"{quoted(packed_column)}[{position}]" if packed_column else finite_sql(quoted(name))
         for position, name in enumerate(features)
     ]
-    return (
-        rows.selectExpr(
-            "*", *(f"{value} AS {name}" for value, name in zip(values, inputs.values()))
-        )
-        .withColumns({name: _compiled(choice, inputs) for name, choice in choices.items()})
-        .drop(*inputs.values())
-    )
+    places = {name: f"_place_{position}" for position, name in enumerate(choices)}
+    prepared = dict(zip(inputs.values(), values))
+    prepared |= {places[name]: _place_sql(choice) for name, choice in choices.items()}
+    compiled = {name: _compiled(choice, inputs, places[name]) for name, choice in choices.items()}
+    widened = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in prepared.items()))
+    return widened.withColumns(compiled).drop(*prepared)
 
 
 def predict(rows: DataFrame, model: Model | ByLabel, packed_column: str | None = None) -> DataFrame:

@@ -10,15 +10,16 @@ from curvefold.plans.bounded import rank_of
 from curvefold.roles import Roles
 
 
-def with_forced(roles: Roles, selected: Sequence[str], include: Sequence[str] = ()) -> Roles:
-    """Roles whose features are the forced ones first and then the selected ones, each once.
+def require_features(roles: Roles, names: Sequence[str]) -> None:
+    """Raise a ValueError unless all the names are features of the table."""
+    if absent := [name for name in names if name not in roles.features]:
+        raise ValueError(f"The table lacks the features {absent}")
+
 
-    Raises:
-        ValueError: One of them is not a feature of the table.
-    """
+def with_forced(roles: Roles, selected: Sequence[str], include: Sequence[str] = ()) -> Roles:
+    """Roles whose features are the forced ones first and then the selected ones, each once."""
     features = list(dict.fromkeys([*include, *selected]))
-    if absent := [name for name in features if name not in roles.features]:
-        raise ValueError(f"The table lacks the features {absent}")
+    require_features(roles, features)
     return roles.with_features(features)
 
 

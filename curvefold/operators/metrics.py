@@ -12,24 +12,24 @@ from curvefold.plans.skew import number_rows
 from curvefold.roles import Roles
 
 
-def error_metrics(target: str, *names: str, prediction: str | Column = PREDICTION) -> list[Column]:
+def error_metrics(target: str, *names: str) -> list[Column]:
     """Named aggregates out of n_rows, bias, mse, rmse, mae, max_abs_error and r2; by default all.
 
     They combine before the shuffle, so a large group costs no more than a small one. The bias is
     prediction minus target, and r2 is null for a constant target.
     """
-    error = named(prediction) - named(target)
+    error = F.col(PREDICTION) - named(target)
     mse = F.avg(error * error)
     metrics = {
-        "n_rows": lambda: F.count("*"),
-        "bias": lambda: F.avg(error),
-        "mse": lambda: mse,
-        "rmse": lambda: F.sqrt(mse),
-        "mae": lambda: F.avg(F.abs(error)),
-        "max_abs_error": lambda: F.max(F.abs(error)),
-        "r2": lambda: F.when(varies(target), 1 - F.try_divide(mse, F.var_pop(named(target)))),
+        "n_rows": F.count("*"),
+        "bias": F.avg(error),
+        "mse": mse,
+        "rmse": F.sqrt(mse),
+        "mae": F.avg(F.abs(error)),
+        "max_abs_error": F.max(F.abs(error)),
+        "r2": F.when(varies(target), 1 - F.try_divide(mse, F.var_pop(named(target)))),
     }
-    return [metrics[name]().alias(name) for name in names or metrics]
+    return [metrics[name].alias(name) for name in names or metrics]
 
 
 def rmse(target: str, prediction: str | Column = PREDICTION) -> Column:

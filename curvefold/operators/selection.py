@@ -5,7 +5,6 @@ the same rows. Both choices make the reported errors somewhat optimistic; every
 that the spread can be judged.
 """
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,9 @@ from curvefold.models.moments import total
 from curvefold.models.scoring import predictions_by_model
 from curvefold.models.stacking import BEST_OF_FAMILY, fit_metalearner, stack
 from curvefold.operators.candidates import Candidate, random_candidates
-from curvefold.operators.features import with_forced
+from curvefold.operators.features import require_features, with_forced
 from curvefold.operators.folds import SIDE, TEST, TRAIN, assign_folds
-from curvefold.operators.importance import BY_METALEARNER, ModelLog
+from curvefold.operators.importance import BY_METALEARNER, ModelLog, rank_scores
 from curvefold.operators.metrics import regression_metrics
 from curvefold.operators.search import Budget, ModelSearch
 from curvefold.operators.splits import Split, draw_splits
@@ -96,32 +95,20 @@ def search_splits(
     Returns:
         The best trial, the earliest of equals, and the stored log of all trials.
     """
+    splits = draw_splits(cached, roles.group, settings.n_trials, settings.test_share, settings.seed)
     trials = []
-    for split in draw_splits(
-        cached, roles.group, settings.n_trials, settings.test_share, settings.seed
-    ):
-        trials.append(
-            Trial.start(cached, roles, split, folder / f"trial_{split.trial_no}").run(
-                settings.short_search
-            )
-        )
-        if trials[-1].search.leader.rmse <= settings.stop_rmse:
+    for split in splits:
+        trial = Trial.start(cached, roles, split, folder / f"trial_{split.trial_no}")
+        trials.append(trial.run(settings.short_search))
+        if trial.search.leader.rmse <= settings.stop_rmse:
             break
     best = min(trials, key=lambda trial: trial.search.leader.rmse)
     log = []
     for trial in trials:
         split, leader = trial.split, trial.search.leader
         sizes = split.n_train_groups, split.n_test_groups, leader.errors.n_rows
-        log.append(
-            (
-                split.trial_no,
-                split.random_state,
-                *sizes,
-                leader.model_id,
-                leader.rmse,
-                trial is best,
-            )
-        )
+        outcome = leader.model_id, leader.rmse, trial is best
+        log.append((split.trial_no, split.random_state, *sizes, *outcome))
     folder.write_json("best_split.json", asdict(best.split))
     return best, folder.write_table("trials", local_table(folder.spark, log, _TRIALS_SCHEMA))
 
@@ -159,11 +146,8 @@ def _stack_family_bests(
     inner = ModelSearch.on_folds(folded, roles, folder / "inner_folds", refit=False)
     inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
     model_ids, by_fold = inner.prediction_moments()
-    ensemble = stack(
-        BEST_OF_FAMILY,
-        fit_metalearner(total(by_fold.values()), model_ids, members),
-        bases,
-    )
+    metalearner = fit_metalearner(total(by_fold.values()), model_ids, members)
+    ensemble = stack(BEST_OF_FAMILY, metalearner, bases)
 
     models = {**bases, ensemble.model_id: ensemble}
     scored = predictions_by_model(
@@ -181,17 +165,6 @@ def _stack_family_bests(
     )
 
 
-def rank_scores(
-    scores: Mapping[str, float], threshold: float
-) -> list[tuple[str, float, int, bool]]:
-    """Feature, score, rank by descending score and name, and whether it is above the threshold."""
-    ordered = sorted(scores, key=lambda feature: (-scores[feature], feature))
-    return [
-        (feature, scores[feature], rank, scores[feature] > threshold)
-        for rank, feature in enumerate(ordered, 1)
-    ]
-
-
 def select_features(
     rows: DataFrame, roles: Roles, settings: SelectionSettings, folder: Folder
 ) -> Selection:
@@ -200,6 +173,7 @@ def select_features(
     The folder receives the ``trials``, the winning ``split`` as text, the ten best models as
     ``leaderboard``, the deciding ``model`` and the ``ranking``.
     """
+    require_features(roles, settings.include)
     spark, log = rows.sparkSession, None
     with cached_for_training(rows, roles) as cached:
         trial, _ = search_splits(cached, roles, settings, folder)
@@ -223,7 +197,7 @@ def select_features(
     save_model(model, folder / "model")
     folder.write_table("leaderboard", trial.search.leaderboard(10))
     ranking = folder.write_table("ranking", local_table(spark, ranked, _RANKING_SCHEMA))
-    selected = [feature for feature, _, _, keep in ranked if keep]
+    selected = [entry.feature for entry in ranked if entry.selected]
     return Selection(
         with_forced(roles, selected, settings.include), ranking, model, rmse, trial, log
     )

@@ -8,6 +8,7 @@ import zipfile
 from contextlib import AbstractContextManager
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from curvefold.sources.folders import Folder
@@ -19,6 +20,10 @@ _lock = threading.RLock()
 _shipped_to: set[str] = set()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if configured and not (current and Folder(spark, configured).contains(current)):
             context.setCheckpointDir(configured)
         elif not current:
-            if not context.master.startswith("local"):
+            if not _on_one_machine(spark):
                 raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="curvefold-"))
         return Folder(spark, context.getCheckpointDir())
@@ -65,7 +70,10 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
-        folder = shared_folder(spark)
+        # Spark may fetch the archive again at any time, so a local session keeps it with Spark's
+        # own files, where clearing old checkpoints cannot reach it.
+        own_files = Folder(spark, f"file:{SparkFiles.getRootDirectory()}")
+        folder = (own_files if _on_one_machine(spark) else shared_folder(spark)) / "code"
         name = f"curvefold-{uuid.uuid4().hex[:12]}.zip"
         folder.write_bytes(name, buffer.getvalue())
         context.addPyFile((folder / name).uri)

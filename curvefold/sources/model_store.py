@@ -5,9 +5,10 @@ its metalearner, and one for each base model. They can be read without this libr
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from types import SimpleNamespace
 from typing import Any
 
@@ -82,6 +83,25 @@ def _or_zero(number: float | None) -> float:
     return number if number is not None and math.isfinite(number) else 0.0
 
 
+def _collect(tables: Mapping[str, DataFrame | None]) -> dict[str, list[SimpleNamespace]]:
+    """The rows of several small tables, fetched by a single job."""
+    labelled = (
+        table.withColumn("source", F.lit(name))
+        for name, table in tables.items()
+        if table is not None
+    )
+    stacked = reduce(
+        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled
+    )
+    collected = stacked.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
+    if collected.num_rows > MAX_MODEL_ROWS:
+        raise ValueError(f"The model tables exceed {MAX_MODEL_ROWS:,} rows; filter them first")
+    rows = {name: [] for name in tables}
+    for row in collected.to_pylist():
+        rows[row["source"]].append(SimpleNamespace(**row))
+    return rows
+
+
 def models_from_tables(
     models: DataFrame, terms: DataFrame, nodes: DataFrame | None, features: Sequence[str]
 ) -> dict[str, Model]:
@@ -91,43 +111,32 @@ def models_from_tables(
         models: model_id, family, intercept.
         terms: model_id, term, coefficient, fill_value. An ensemble's terms name its base models;
             one that names no model, or another ensemble, adds nothing.
-        nodes: model_id, tree_no, node_no, feature, node_value, missing_left; None without trees.
+        nodes: model_id, tree_no, node_no, feature, node_value, missing_left, gain; or None.
         features: The columns that the models may read.
     """
-    stacked = models.withColumn("source", F.lit("model"))
-    for source, table in (("term", terms), ("node", nodes)):
-        if table is not None:
-            stacked = stacked.unionByName(
-                table.withColumn("source", F.lit(source)), allowMissingColumns=True
-            )
-    collected = stacked.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
-    if collected.num_rows > MAX_MODEL_ROWS:
-        raise ValueError(
-            f"The model tables exceed {MAX_MODEL_ROWS:,} rows; filter them by model_id"
-        )
-    rows = [SimpleNamespace(**row) for row in collected.to_pylist()]
-
+    rows = _collect({"models": models, "terms": terms, "nodes": nodes})
     terms_of = defaultdict(list)
+    for row in rows["terms"]:
+        term = Term(row.term, _or_zero(row.coefficient), _or_zero(row.fill_value))
+        terms_of[row.model_id].append(term)
     trees_of = defaultdict(lambda: defaultdict(dict))
-    for row in rows:
-        if row.source == "term":
-            terms_of[row.model_id].append(
-                Term(row.term, _or_zero(row.coefficient), _or_zero(row.fill_value))
-            )
-        elif row.source == "node":
-            node = Node(row.feature, _or_zero(row.node_value), bool(row.missing_left))
-            trees_of[row.model_id][row.tree_no][row.node_no] = node
+    gains_of = defaultdict(Counter)
+    for row in rows["nodes"]:
+        node = Node(row.feature, _or_zero(row.node_value), bool(row.missing_left))
+        trees_of[row.model_id][row.tree_no][row.node_no] = node
+        if row.feature is not None:
+            gains_of[row.model_id][row.feature] += _or_zero(row.gain)
     plain = {
         row.model_id: Model(
             row.model_id,
             row.family,
             tuple(features),
             _or_zero(row.intercept),
-            tuple(sorted(terms_of[row.model_id])),
-            tuple(tree for _, tree in sorted(trees_of[row.model_id].items())),
+            terms=tuple(sorted(terms_of[row.model_id])),
+            trees=tuple(tree for _, tree in sorted(trees_of[row.model_id].items())),
+            importances=dict(gains_of[row.model_id]),
         )
-        for row in rows
-        if row.source == "model"
+        for row in rows["models"]
     }
     singles = {model_id: model for model_id, model in plain.items() if model.family != ENSEMBLE}
     ensembles = {

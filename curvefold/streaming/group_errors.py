@@ -88,8 +88,8 @@ class GroupErrorMonitor:
         # An entry adds its own delivery to one group, and takes the replaced one back from another.
         moves = self.ledger.entries().selectExpr(
             BATCH_ID,
-            f"stack(2, group, {DELIVERY_ID}, true, replaced_group, replaced_id, false) AS (group, "
-            f"{DELIVERY_ID}, adds)",
+            f"stack(2, group, {DELIVERY_ID}, true, replaced_group, replaced_id, false) "
+            f"AS (group, {DELIVERY_ID}, adds)",
             "target",
             PREDICTION,
         )
@@ -109,7 +109,5 @@ class GroupErrorMonitor:
         return deliveries.groupBy("group").agg(
             F.count("target").alias("n_rows"),
             *error_metrics("target", "rmse", "mae"),
-            F.max(F.when(F.col("target").isNotNull(), F.col(DELIVERY_ID))).alias(
-                "last_delivery_id"
-            ),
+            F.expr(f"max({DELIVERY_ID}) FILTER (WHERE target IS NOT NULL) AS last_delivery_id"),
         )

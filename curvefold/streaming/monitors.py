@@ -98,11 +98,10 @@ def daily_errors(
 ) -> DataFrame:
     """The model's error by UTC day of measurement, with the days above a limit flagged."""
     dated = deliveries.where(named(measured_at).isNotNull() & is_finite(roles.target))
-    micros = F.unix_micros(named(measured_at))
-    micros_per_day = F.lit(86_400_000_000)
-    day = F.date_from_unix_date(
-        ((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int")
-    )
+    # Counted from the epoch, because a cast to a date would use the session's time zone.
+    micros, micros_per_day = F.unix_micros(named(measured_at)), F.lit(86_400_000_000)
+    midnight = micros - F.pmod(micros, micros_per_day)
+    day = F.date_from_unix_date((midnight / micros_per_day).cast("int"))
     return (
         scored_once(dated, model, roles, [measured_at])
         .groupBy(day.alias("measured_day"))
@@ -134,11 +133,8 @@ def append_to_table(
     stream: DataFrame, folder: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Append a stream's rows to the Parquet table ``folder / "table"``."""
-    return start(
-        stream.writeStream.format("parquet").option("path", (folder / "table").path),
-        folder,
-        interval,
-    )
+    writer = stream.writeStream.format("parquet").option("path", (folder / "table").path)
+    return start(writer, folder, interval)
 
 
 def read_appended(folder: Folder, schema: StructType) -> DataFrame:
@@ -151,9 +147,5 @@ def keep_current(
 ) -> tuple[StreamingQuery, UpsertTable]:
     """Upsert the rows of a streaming aggregate into a stored table whenever they change."""
     table = UpsertTable(folder / "table", aggregate.schema, keys)
-    return (
-        start(
-            aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder, interval
-        ),
-        table,
-    )
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(writer, folder, interval), table

@@ -51,9 +51,8 @@ class UpsertTable:
         """The current row of every key."""
         live = self._live_versions()
         entries = self._entries(live)
-        return (latest_per_key(entries, self.keys, BATCH_ID) if len(live) > 1 else entries).drop(
-            BATCH_ID
-        )
+        current = latest_per_key(entries, self.keys, BATCH_ID) if len(live) > 1 else entries
+        return current.drop(BATCH_ID)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a micro-batch is already committed, as when Spark replays one after a stop."""
@@ -72,7 +71,6 @@ class UpsertTable:
         rows = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH_ID))
         if compact := len(live) >= self.compact_every:
             rows = latest_per_key(self._entries(live).union(rows), self.keys, BATCH_ID)
-        with self.folder.new_version(
-            {BATCH_ID: batch_id, "is_whole": compact or not live}
-        ) as version:
+        note = {BATCH_ID: batch_id, "is_whole": compact or not live}
+        with self.folder.new_version(note) as version:
             version.write_table("rows", rows)

@@ -127,8 +127,9 @@ def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
     assert estimate.sum(axis=1) == pytest.approx(exact.sum(axis=1))
 
 
-def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(spark):
-    model, *case = _random_case(9, depth=3)
+@pytest.mark.parametrize("n_features", [9, 14])
+def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(spark, n_features):
+    model, *case = _random_case(n_features, depth=3)
     from_trees = np.vstack(
         _explain(spark, model_shapley, model, *case, sparse=True)["attributions"]
     )

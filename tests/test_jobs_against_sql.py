@@ -123,6 +123,7 @@ def empty_dir(odd_dir, tmp_path_factory) -> str:
         ingest.read_folds,
         profiling.describe_columns,
         scoring.keep_features,
+        scoring.save_and_load_model,
         scoring.saved_model_leaderboard,
     ],
 )

@@ -5,6 +5,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from curvefold.models.trees import TreeInput
 from curvefold.operators.candidates import Candidate, random_candidates, ridge_candidates
 from curvefold.operators.importance import MODELS_SCHEMA, VARIABLES_SCHEMA, ModelLog
 from curvefold.operators.search import Budget, ModelSearch
@@ -180,3 +181,16 @@ def test_totals_that_differ_only_by_rounding_rank_by_name(spark):
     )
     ranks = dict(log.selected_features(0.01).select("feature", "feature_rank").collect())
     assert ranks == {"top": 1, "a": 2, "b": 3}
+
+
+def test_a_search_survives_the_loss_of_its_cached_blocks(spark, cached, folder, monkeypatch):
+    expected = ModelSearch.on_folds(cached, ROLES, folder / "calm").run(SMALL_TREES).results
+    context, fit = spark.sparkContext, TreeInput.fit
+
+    def lose_blocks_and_fit(tree_input, family, params):
+        for rdd_id in context._jsc.getPersistentRDDs().keys():
+            context._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return fit(tree_input, family, params)
+
+    monkeypatch.setattr(TreeInput, "fit", lose_blocks_and_fit)
+    assert ModelSearch.on_folds(cached, ROLES, folder).run(SMALL_TREES).results == expected

@@ -8,7 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from curvefold.jobs import monitoring, monitoring_sql, tables
 from curvefold.streaming.group_errors import GroupErrorMonitor
-from curvefold.streaming.monitors import STATE_SETTINGS, read_deliveries
+from curvefold.streaming.monitors import (
+    STATE_SETTINGS,
+    keep_current,
+    read_deliveries,
+    running_statistics,
+)
 from curvefold.streaming.upsert_table import UpsertTable
 from tests.support import assert_same_table, run_sql
 
@@ -36,7 +41,9 @@ class Inbox:
             (root / table.name).write_bytes(table.read_bytes())
 
     def deliver(self, start: int, stop: int | None) -> None:
-        pq.write_table(self.deliveries[start:stop], self.files / f"from-{start}-to-{stop}.parquet")
+        draft = self.files / "_draft"
+        pq.write_table(self.deliveries[start:stop], draft)
+        draft.rename(self.files / f"from-{start}-to-{stop}.parquet")
 
 
 @pytest.fixture
@@ -90,3 +97,17 @@ def test_corrections_are_taken_back_across_batches_and_compactions(
     monitor.start().awaitTermination()
     assert len(list(monitor.errors.folder.versions())) == 5
     assert_same_table(monitor.read(), run_sql(monitoring_sql.FORMULATION_ERRORS, odd_dir))
+
+
+def test_a_running_stream_keeps_its_table_current_with_its_state_on_disk(spark, inbox, folder):
+    stream = read_deliveries(spark, str(inbox.files), tables.SCHEMAS["incoming_points"])
+    statistics = running_statistics(stream, [*tables.CORE_FEATURES, tables.TARGET])
+    query, table = keep_current(statistics, ["column_name"], folder, interval="100 milliseconds")
+    try:
+        for start, stop in ((0, 40), (20, None)):
+            inbox.deliver(start, stop)
+            query.processAllAvailable()
+            assert_same_table(table.read(), run_sql(monitoring_sql.DELIVERY_STATISTICS, inbox.path))
+        assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    finally:
+        query.stop()
