@@ -36,9 +36,10 @@ class Attributions:
         entries = [
             finite_sql(f"get(contributions, {position})") for position in range(len(roles.features))
         ]
-        explained = stored.dropDuplicates(list(roles.keys)).select(
+        cleaned = stored.select(
             *roles.keys, finite("base_value"), double_array(entries).alias(ATTRIBUTIONS)
         )
+        explained = cleaned.dropDuplicates(list(roles.keys))
         values = measurements.select(
             *map(named, roles.identity), packed(roles.features).alias(VALUES)
         )

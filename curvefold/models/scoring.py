@@ -22,7 +22,12 @@ PREDICTION = "prediction"
 
 # The most terms and tree nodes that one projection compiles.
 MAX_COMPILED_SIZE = 1000
-_MAX_INLINE_TERMS = 25
+
+# Whole-stage code generation puts a projection into one method, which beyond this size is too long
+# for the JIT compiler. Adding a zero by way of a lambda opts the projection out, and Spark then
+# splits its code into small methods that run several times faster.
+_MAX_INLINE_SIZE = 25
+_OPT_OUT_SQL = " + transform(array(0D), zero -> zero)[0]"
 
 # Takes a table of named features and returns one output, or several of which the last counts.
 type Scorer = Callable[[pd.DataFrame], pd.DataFrame | pd.Series | np.ndarray]
@@ -93,17 +98,14 @@ def _place_sql(choice: Model | ByLabel) -> str:
     return f"int(array_position(array({labels}), {quoted(choice.label)})) - 1"
 
 
-def _compiled(choice: Model | ByLabel, inputs: Mapping[str, str], place: str) -> Column:
+def _choice_sql(choice: Model | ByLabel, inputs: Mapping[str, str], place: str) -> str:
     models = [model.flat for model in _models_of(choice).values()]
     if not models:
-        return F.lit(None).cast("double")
-    if not any(model.trees or model.size > _MAX_INLINE_TERMS for model in models):
-        return F.expr(_linear_choice_sql(models, inputs, place))
+        return "double(NULL)"
+    if not any(model.trees for model in models):
+        return _linear_choice_sql(models, inputs, place)
     cases = (f"WHEN {at} THEN {prediction_sql(model, inputs)}" for at, model in enumerate(models))
-    # Whole-stage code generation would put the model into one method, too long for the JIT
-    # compiler. A lambda opts this projection out of it, and Spark then splits the model's code
-    # into many small methods, which run several times faster.
-    return F.expr(f"CASE {place} {' '.join(cases)} END + transform(array(0D), zero -> zero)[0]")
+    return f"CASE {place} {' '.join(cases)} END"
 
 
 def _batched(choice: Model | ByLabel, packed_column: str | None) -> Column:
@@ -131,7 +133,8 @@ def with_predictions(
     read from that array, in the order in which the models list them.
     """
     models = [model for choice in choices.values() for model in _models_of(choice).values()]
-    if sum(model.size + 1 for model in models) > MAX_COMPILED_SIZE:
+    size = sum(model.size + 1 for model in models)
+    if size > MAX_COMPILED_SIZE:
         ship_package(rows.sparkSession)
         return rows.withColumns(
             {name: _batched(choice, packed_column) for name, choice in choices.items()}
@@ -145,7 +148,11 @@ def with_predictions(
     places = {name: f"_place_{position}" for position, name in enumerate(choices)}
     prepared = dict(zip(inputs.values(), values))
     prepared |= {places[name]: _place_sql(choice) for name, choice in choices.items()}
-    compiled = {name: _compiled(choice, inputs, places[name]) for name, choice in choices.items()}
+    opt_out = _OPT_OUT_SQL if size > _MAX_INLINE_SIZE else ""
+    compiled = {
+        name: F.expr(_choice_sql(choice, inputs, places[name]) + opt_out)
+        for name, choice in choices.items()
+    }
     widened = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in prepared.items()))
     return widened.withColumns(compiled).drop(*prepared)
 
