@@ -20,7 +20,8 @@ _lock = threading.RLock()
 _shipped_to: set[str] = set()
 
 
-def _on_one_machine(spark: SparkSession) -> bool:
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether this is a local session."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if configured and not (current and Folder(spark, configured).contains(current)):
             context.setCheckpointDir(configured)
         elif not current:
-            if not _on_one_machine(spark):
+            if not on_one_machine(spark):
                 raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="curvefold-"))
         return Folder(spark, context.getCheckpointDir())
@@ -73,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
         # Spark may fetch the archive again at any time, so a local session keeps it with Spark's
         # own files, where clearing old checkpoints cannot reach it.
         own_files = Folder(spark, f"file:{SparkFiles.getRootDirectory()}")
-        folder = (own_files if _on_one_machine(spark) else shared_folder(spark)) / "code"
+        folder = (own_files if on_one_machine(spark) else shared_folder(spark)) / "code"
         name = f"curvefold-{uuid.uuid4().hex[:12]}.zip"
         folder.write_bytes(name, buffer.getvalue())
         context.addPyFile((folder / name).uri)

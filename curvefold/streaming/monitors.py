@@ -19,7 +19,7 @@ from curvefold.functions.columns import constant, finite, is_finite, named, pack
 from curvefold.models.model import Model
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators.metrics import error_metrics
-from curvefold.plans.workspace import ship_package
+from curvefold.plans.workspace import on_one_machine, ship_package
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
 from curvefold.sources.study_table import DELIVERY_ID
@@ -48,14 +48,17 @@ def read_deliveries(
 
 def start(writer: DataStreamWriter, folder: Folder, interval: str | None = None) -> StreamingQuery:
     """Start a stream that runs every ``interval``, or without one until it has caught up."""
-    conf = folder.spark.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    conf, settings = folder.spark.conf, dict(STATE_SETTINGS)
+    if on_one_machine(folder.spark):
+        # Every partition opens a state store, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(folder.spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if conf.get(key, None) is None]
     timed = (
         writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     )
     try:
         for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+            conf.set(key, settings[key])
         return timed.option("checkpointLocation", (folder / "progress").path).start()
     finally:
         for key in unset:
