@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curvefold.jobs import tables
 from curvefold.jobs.tables import CORE_FEATURES, CORE_ROLES, RMSE_LIMIT, TARGET
+from curvefold.plans import limits
 from curvefold.plans.workspace import output_folder
 from curvefold.streaming import monitors
 from curvefold.streaming.group_errors import GroupErrorMonitor
@@ -15,7 +16,9 @@ from curvefold.streaming.group_errors import GroupErrorMonitor
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.table_path(spark, data_dir, "incoming_points")
-    return monitors.read_deliveries(spark, path, tables.SCHEMAS["incoming_points"])
+    # A long backlog is taken in several micro-batches, so that a stop loses little work.
+    max_files = limits.max_tasks(spark)
+    return monitors.read_deliveries(spark, path, tables.SCHEMAS["incoming_points"], max_files)
 
 
 def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -85,29 +85,28 @@ class GroupErrorMonitor:
 
     def _changed_errors(self, batch_id: int) -> DataFrame:
         """The errors of the groups that a micro-batch touched; n_rows is 0 if it emptied one."""
-        # An entry adds its own delivery to one group, and takes the replaced one back from another.
-        moves = self.ledger.entries().selectExpr(
-            BATCH_ID,
-            f"stack(2, group, {DELIVERY_ID}, true, replaced_group, replaced_id, false) "
-            f"AS (group, {DELIVERY_ID}, adds)",
-            "target",
-            PREDICTION,
-        )
+        entries = self.ledger.entries()
         touched = (
-            moves.where(f"{BATCH_ID} = {batch_id} AND group IS NOT NULL").select("group").distinct()
+            entries.where(F.col(BATCH_ID) == batch_id)
+            .select(F.explode(F.array_compact(F.array("group", "replaced_group"))).alias("group"))
+            .distinct()
         )
-        deliveries = (
-            lookup_join(
-                moves, touched, ["group"], [DELIVERY_ID], lookup_bytes=measured_bytes(touched)
-            )
-            .groupBy("group", DELIVERY_ID)
+        taken_back = entries.where("replaced_id IS NOT NULL").selectExpr(
+            f"replaced_id AS {DELIVERY_ID}", "true AS is_replaced"
+        )
+        # Both lookups are usually small enough to broadcast, and the ledger is then not shuffled.
+        members = lookup_join(
+            entries, touched, ["group"], [DELIVERY_ID], "inner", measured_bytes(touched)
+        )
+        marked = lookup_join(
+            members, taken_back, [DELIVERY_ID], [], "left", measured_bytes(taken_back), at_most=1
+        )
+        errors = (
+            marked.where("is_replaced IS NULL AND target IS NOT NULL")
+            .groupBy("group")
             .agg(
-                F.when(F.bool_and("adds"), F.first("target")).alias("target"),
-                F.first(PREDICTION).alias(PREDICTION),
+                *error_metrics("target", "n_rows", "rmse", "mae"),
+                F.max(DELIVERY_ID).alias("last_delivery_id"),
             )
         )
-        return deliveries.groupBy("group").agg(
-            F.count("target").alias("n_rows"),
-            *error_metrics("target", "rmse", "mae"),
-            F.expr(f"max({DELIVERY_ID}) FILTER (WHERE target IS NOT NULL) AS last_delivery_id"),
-        )
+        return touched.join(errors, "group", "left").fillna({"n_rows": 0})

@@ -32,9 +32,12 @@ def usable_points(data_dir: str) -> pd.DataFrame:
 
 def standardised(train: pd.DataFrame, rows: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
     """Rows filled and scaled by the training side; constant or empty features become 0."""
-    known = train[list(features)].astype(float)
-    deviations = known.fillna(known.mean()).std(ddof=0).where(known.nunique() > 1)
-    return ((rows[list(features)].astype(float) - known.mean()) / deviations).fillna(0.0).to_numpy()
+    known = pd.DataFrame(train[list(features)].to_numpy(float))
+    means = known.mean()
+    deviations = (known - means).fillna(0.0).pow(2).mean().pow(0.5).where(known.max() > known.min())
+    return np.nan_to_num(
+        (rows[list(features)].to_numpy(float) - means.to_numpy()) / deviations.to_numpy()
+    )
 
 
 def ridge_coefficients(train: pd.DataFrame, features: Sequence[str], penalty: float) -> np.ndarray:
