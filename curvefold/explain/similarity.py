@@ -38,7 +38,7 @@ def _curve_place(vector: Column, moments: Moments) -> Column:
         place = np.zeros(len(cells), dtype=np.int64)
         for bit in reversed(range(_BITS_PER_COMPONENT)):
             for component in cells.T:
-                place = place << 1 | component >> bit & 1
+                place = (place << 1) | ((component >> bit) & 1)
         return pa.array(place)
 
     return interleave(vector)

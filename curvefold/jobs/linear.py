@@ -49,19 +49,12 @@ def fit_elastic_net(spark: SparkSession, data_dir: str, learner: ElasticNet = SP
     moments = total(moments_by(points, None, packed(features), TARGET).values())
     solution = learner.solve(moments)
     objective = learner.objective(moments, solution)
-    rows = [
-        (
-            feature,
-            mean if count else None,
-            deviation,
-            value,
-            value / deviation if deviation else 0.0,
-            objective,
-        )
-        for feature, count, mean, deviation, value in zip(
-            features, moments.counts, moments.centre, moments.deviations, solution
-        )
-    ]
+    rows = []
+    for at, feature in enumerate(features):
+        mean = moments.centre[at] if moments.counts[at] else None
+        deviation = moments.deviations[at]
+        raw = solution[at] / deviation if deviation else 0.0
+        rows.append((feature, mean, deviation, solution[at], raw, objective))
     schema = (
         "feature STRING, mean_value DOUBLE, deviation DOUBLE, std_coefficient DOUBLE, "
         "coefficient DOUBLE, objective DOUBLE"

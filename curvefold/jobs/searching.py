@@ -65,9 +65,8 @@ def _fit_and_predict(
 ) -> DataFrame:
     points, folds = tables.folded_points(spark, data_dir)
     sided = points.withColumn(SIDE, tables.holdout_side())
-    with cached_for_training(
-        sided.where(F.col(SIDE) == TRAIN), CORE_ROLES, [FOLD], folds.n_rows
-    ) as training:
+    train_side = sided.where(F.col(SIDE) == TRAIN)
+    with cached_for_training(train_side, CORE_ROLES, [FOLD], folds.n_rows) as training:
         model = Trainer(training, CORE_ROLES, FOLD).fit(candidate)
     with new_output(spark, output, candidate.model_id) as folder:
         save_model(model, folder / "model")

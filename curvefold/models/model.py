@@ -74,9 +74,8 @@ class _TreeArrays(NamedTuple):
     def outputs(self, cells: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
         at = 0
         for _ in range(self.depth):
-            at = self.left.take(at) + (
-                cells.take(row_starts + self.column.take(at)) >= self.bound.take(at)
-            )
+            goes_right = cells.take(row_starts + self.column.take(at)) >= self.bound.take(at)
+            at = self.left.take(at) + goes_right
         return self.value.take(at)
 
 

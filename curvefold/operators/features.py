@@ -59,9 +59,8 @@ def column_totals(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     by_feature = F.map_from_arrays(constant(features, "ARRAY<STRING>"), "totals")
     aggregated = rows.selectExpr(f"array({totals}) AS totals")
-    return aggregated.select(F.explode(by_feature).alias("feature", "totals")).select(
-        "feature", "totals.*"
-    )
+    exploded = aggregated.select(F.explode(by_feature).alias("feature", "totals"))
+    return exploded.select("feature", "totals.*")
 
 
 def head_rows(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

@@ -293,14 +293,12 @@ class ModelLog:
 
     def leader_scores(self, weighting: str = BY_METALEARNER) -> DataFrame:
         """Per run_id and feature that its leader lists: the leader's model_id and the ``score``."""
-        single = self.single_importances(self.leaders).withColumnRenamed(
-            "scaled_importance", "score"
+        single = self.single_importances(self.leaders)
+        fused = self.ensemble_scores(weighting, self.leaders)
+        of_singles = single.selectExpr(
+            "run_id", "feature", "model_id", "scaled_importance AS score"
         )
-        fused = self.ensemble_scores(weighting, self.leaders).withColumnRenamed(
-            "ensemble_id", "model_id"
-        )
-        columns = ["run_id", "feature", "model_id", "score"]
-        return single.select(columns).union(fused.select(columns))
+        return of_singles.union(fused.select("run_id", "feature", "ensemble_id", "score"))
 
     def _numbered(
         self, scores: DataFrame, name: str, *first: Column, extra_rows: int = 0

@@ -108,9 +108,8 @@ def shapley_values(
     values = np.zeros(len(row))
     for members, without in worth.items():
         for player in set(players) - members:
-            values[player] += (worth[members | {player}] - without) / (
-                len(players) * math.comb(len(players) - 1, len(members))
-            )
+            n_orders = len(players) * math.comb(len(players) - 1, len(members))
+            values[player] += (worth[members | {player}] - without) / n_orders
     return values
 
 

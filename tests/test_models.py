@@ -80,9 +80,8 @@ def test_there_is_no_fit_without_rows():
 def test_the_metalearner_is_the_best_non_negative_fit_with_the_smallest_weights(seed):
     draw = np.random.default_rng(seed)
     target = draw.normal(50, 20, 80)
-    first, second, third, fourth = target * draw.uniform(-0.5, 1.2, (4, 1)) + draw.normal(
-        0, 10, (4, 80)
-    )
+    slopes = draw.uniform(-0.5, 1.2, (4, 1))
+    first, second, third, fourth = target * slopes + draw.normal(0, 10, (4, 80))
     related = [
         first,
         2 * first + 5,
@@ -117,9 +116,8 @@ def test_converted_trees_predict_as_mllib_does(spark, family, estimator, params)
     expected = frame(
         estimator(labelCol="q_perc", **params).fit(filled).transform(filled).select("prediction")
     )
-    model = TreeInput.of(rows, "x", Roles((), None, tuple(features), "q_perc"), moments).fit(
-        family, params
-    )
+    roles = Roles((), None, tuple(features), "q_perc")
+    model = TreeInput.of(rows, "x", roles, moments).fit(family, params)
     assert frame(predict(rows, model))["prediction"].to_numpy() == pytest.approx(
         expected["prediction"].to_numpy(), abs=1e-12
     )

@@ -122,7 +122,6 @@ def test_a_written_split_comes_back_unchanged_and_replaces_the_last(spark, odd_d
         error=0,
     )
     sides = frame(result)[["formulation_no", "side"]].drop_duplicates()
-    assert sides["formulation_no"].is_unique and (sides["side"] == "test").sum() == math.ceil(
-        0.3 * len(sides)
-    )
+    assert sides["formulation_no"].is_unique
+    assert (sides["side"] == "test").sum() == math.ceil(0.3 * len(sides))
     assert {"side=train", "side=test"} <= set((folder.latest_version() / "split").names())

@@ -71,9 +71,8 @@ def test_tree_models_beat_a_line_on_unseen_formulations(
     )
     is_test = points["fold_no"] > 7
     assert ((result["side"] == "test") == is_test).all()
-    assert rmse((result["prediction"] - result["q_perc"])[is_test]) < share_of_line * _line_rmse(
-        points, is_test
-    )
+    errors = result["prediction"] - result["q_perc"]
+    assert rmse(errors[is_test]) < share_of_line * _line_rmse(points, is_test)
 
     model = load_model(folder.latest_version() / "model")
     assert len(model.trees) >= 10

@@ -50,9 +50,8 @@ def test_release_study(spark, study_dir, folder):
 def test_the_command_line_runs_a_study_on_text_files_and_applies_its_model(
     spark, odd_dir, folder, tmp_path
 ):
-    for file_name, lines in read_frame(odd_dir, "source_lines").sort_values("line_no").groupby(
-        "file_name"
-    ):
+    source_lines = read_frame(odd_dir, "source_lines").sort_values("line_no")
+    for file_name, lines in source_lines.groupby("file_name"):
         (tmp_path / file_name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file_name).write_bytes(
             "".join(f"{line}\n" for line in lines["line_text"]).encode()
