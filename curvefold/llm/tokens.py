@@ -112,12 +112,17 @@ class BatchDecoder:
         offsets = ragged.offsets_of(ragged.list_lengths(id_lists))
         ids = id_lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
         ids[(ids < 0) | (ids > self._foreign)] = self._foreign
-        visible = np.append(np.flatnonzero(self._is_visible.take(ids)), len(ids))
+        is_visible = self._is_visible.take(ids)
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
         entries = 2 * ids
         entries[openers[openers < offsets[1:]]] += 1
         data, token_offsets = ragged.flat_bytes(self._surfaces.take(entries))
-        return _as_strings(ragged.cut_bytes(data, token_offsets[offsets]))
+
+        # Bytes on the two sides of a control id never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        stretches = _as_strings(ragged.cut_bytes(data, token_offsets[cuts]))
+        return pc.binary_join(ragged.as_lists(stretches, np.searchsorted(cuts, offsets)), "")
 
 
 def encode(
