@@ -16,6 +16,9 @@ from curvefold.llm.ragged import positions
 # Beyond this log-odds an item is certain, and products of potentials could underflow.
 _MAX_LOG_ODDS = 40.0
 
+# Neighbours are mostly alike, so without a higher penalty they would outvote the item itself.
+_NEIGHBOUR_PENALTY = 10.0
+
 _MIN_SCALE = 0.05
 _MAX_ITERATIONS = 100
 _MEMORY = 12
@@ -110,14 +113,18 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
 def fit_chain_crf(
     features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float
 ) -> ChainCrf:
-    """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared
-    weights. Without items all weights are 0, so that every marginal is one half."""
+    """Maximise the conditional likelihood of the labels, with an L2 ``penalty`` on the weights.
+
+    Without items all weights are 0, so that every marginal is one half.
+    """
     n_items = max(len(labels), 1)
     centre = features.sum(axis=0) / n_items
     scale = np.maximum(np.sqrt(np.square(features - centre).sum(axis=0) / n_items), _MIN_SCALE)
     inputs = _with_neighbours((features - centre) / scale, lengths)
     steps = (2 * np.roll(labels, 1) + labels)[positions(lengths) > 0]
     observed = np.bincount(steps, minlength=4)
+    penalties = np.full(4 + inputs.shape[1], penalty)
+    penalties[-2 * features.shape[1] :] *= _NEIGHBOUR_PENALTY
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         transitions, weights = parameters[:4], parameters[4:]
@@ -128,9 +135,9 @@ def fit_chain_crf(
         loss = log_partition - log_odds @ labels - transitions @ observed
         gradient = np.concatenate([expected.ravel() - observed, (ones - labels) @ inputs])
         return (
-            (loss + penalty * parameters @ parameters / 2) / n_items,
-            (gradient + penalty * parameters) / n_items,
+            (loss + penalties @ np.square(parameters) / 2) / n_items,
+            (gradient + penalties * parameters) / n_items,
         )
 
-    best = _minimise(objective, 4 + inputs.shape[1])
+    best = _minimise(objective, len(penalties))
     return ChainCrf(centre, scale, best[4:], best[:4].reshape(2, 2))

@@ -17,7 +17,8 @@ from curvefold.plans.workspace import ship_package
 
 MIN_SCORE = 0.7
 
-_LINES_PER_EXAMPLE = 32
+_LINES_PER_EXAMPLE = 4
+_EXAMPLES_PER_DOCUMENT = 4
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,23 +46,23 @@ def fit_quality_model(
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    max_examples: int = 4000,
-    penalty: float = 3.0,
+    max_documents: int = 4000,
+    penalty: float = 1.0,
     seed: int = 1,
 ) -> ChainCrf:
     """Learn to label lines from documents that ``labels`` marks as good (1) or bad (0).
 
-    Every line inherits its document's label. Examples are spliced in pairs, so that the model
-    also sees the label change inside a chain; it would otherwise learn that it never does.
+    Every line inherits its document's label. Stretches of different documents are spliced in
+    pairs, so that the model sees labels change within a chain; else it would learn they never do.
 
     Labels other than 0 and 1, null ids and blank texts are ignored. An id with both labels is
     bad. Without any example, the model scores every text that is not blank 0.5.
 
     Args:
-        max_examples: The bound on the training sample. This many labelled documents are drawn by
-            a seeded hash, and of their stretches of up to 32 lines again this many. Only the
-            features of those leave the cluster, at most 2 kB each.
-        penalty: The strength of the L2 penalty on all weights.
+        max_documents: The bound on the training sample. This many labelled documents are drawn by
+            a seeded hash, and four times as many of their stretches of up to four lines. Only the
+            features of those leave the cluster, at most 240 bytes each.
+        penalty: The strength of the L2 penalty on the weights.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(named(id_column).alias("id"), named(text).alias("text"))
@@ -73,13 +74,13 @@ def fit_quality_model(
         .join(texts.select("id"), "id", "left_semi")
         .withColumn("draw", F.xxhash64(F.lit(seed), "id"))
         .orderBy("draw")
-        .limit(max_examples)
+        .limit(max_documents)
     )
     examples = (
         texts.join(F.broadcast(chosen), "id")
         .mapInArrow(_examples, "draw BIGINT, first_line BIGINT, label INT, features ARRAY<FLOAT>")
         .orderBy(F.xxhash64("draw", "first_line"), "features")
-        .limit(max_examples)
+        .limit(_EXAMPLES_PER_DOCUMENT * max_documents)
         .coalesce(1)
         .toArrow()
     )
