@@ -20,7 +20,7 @@ from curvefold.llm.piece_model import PieceModel
 from curvefold.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from curvefold.llm.reputation import HostReputation, judge_urls
 from curvefold.llm.sharding import HistogramSort, stored_bytes
-from curvefold.llm.tokens import decode, encode
+from curvefold.llm.tokens import round_trip
 from curvefold.llm.urls import ALLOW, BLOCK, Rule
 from curvefold.plans.skew import spread
 from curvefold.plans.workspace import new_output
@@ -110,8 +110,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which two runs can be compared."""
-    model = piece_model(tokenizer_dir)
-    return decode(encode(_texts(spark, data_dir), model), model).select(
+    return round_trip(_texts(spark, data_dir), piece_model(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), ","), 256).alias("ids_sha256"),

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +15,7 @@ from curvefold.llm.frames import with_computed
 from curvefold.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece, PieceModel
 from curvefold.llm.prefix_table import PrefixTable
 
-_ENCODED_AT_ONCE = 1 << 21
+_ENCODED_AT_ONCE = 1 << 20
 _DECODED_AT_ONCE = 1 << 18
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -125,6 +125,20 @@ class BatchDecoder:
         return pc.binary_join(ragged.as_lists(stretches, np.searchsorted(cuts, offsets)), "")
 
 
+def _with_ids(
+    documents: DataFrame, text: str, model: PieceModel, ddl: str, decoder: BatchDecoder | None = None
+) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast((BatchEncoder(model), decoder))
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        to_ids, to_texts = shared.value
+        id_lists = to_ids(texts)
+        return [id_lists, to_texts(id_lists)] if to_texts else [id_lists]
+
+    slices = partial(ragged.text_slices, limit=_ENCODED_AT_ONCE)
+    return with_computed(documents, text, compute, ddl, slices)
+
+
 def encode(
     documents: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids"
 ) -> DataFrame:
@@ -134,13 +148,12 @@ def encode(
     endless word. Invalid UTF-8 is read as U+FFFD. Merges with equal scores go from the left.
     Repeated rows are encoded alike, and an empty table stays empty.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(BatchEncoder(model))
+    return _with_ids(documents, text, model, f"{ids} ARRAY<INT>")
 
-    def slices(texts: pa.Array) -> Iterator[slice]:
-        return ragged.text_slices(texts, _ENCODED_AT_ONCE)
 
-    ddl = f"{ids} ARRAY<INT>"
-    return with_computed(documents, text, lambda texts: [encoder.value(texts)], ddl, slices)
+def round_trip(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and then ``decode`` would, but in one worker."""
+    return _with_ids(documents, text, model, "ids ARRAY<INT>, decoded STRING", BatchDecoder(model))
 
 
 def decode(
