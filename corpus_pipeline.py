@@ -13,7 +13,7 @@ from curvefold.llm.jaccard import JaccardJoin
 from curvefold.llm.language import filter_by_language, fit_language_model
 from curvefold.llm.mixing import count_words
 from curvefold.llm.quality import filter_by_quality, fit_quality_model
-from curvefold.llm.tokens import decode, encode
+from curvefold.llm.tokens import round_trip
 from curvefold.plans.workspace import new_output
 
 
@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    model = jobs.piece_model()
-    return decode(encode(docs, model), model).select(
+    return round_trip(docs, jobs.piece_model()).select(
         "doc_id",
         "lang",
         "source",
