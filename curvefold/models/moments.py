@@ -7,9 +7,9 @@ therefore serves every fold, penalty and feature subset, and no held-out value l
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from curvefold.functions.arrays import rows_by_label, to_matrix
 from curvefold.functions.columns import named
 from curvefold.plans.bounded import reduce_by_key
 
+# Each part's moments reach the application, and take 2 MB for 300 features.
+MAX_PARTS = 128
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -30,6 +33,7 @@ class Moments:
         pairs: [i, j] counts the rows in which columns i and j are both present.
         sums: [i, j] adds up column i's deviations in those rows.
         products: [i, j] adds up the products of both deviations in those rows.
+        checksum: The sum of the rows' hashes, modulo 2 ** 64, if any were given.
     """
 
     n_rows: int
@@ -39,6 +43,7 @@ class Moments:
     pairs: np.ndarray
     sums: np.ndarray
     products: np.ndarray
+    checksum: int = 0
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> "Moments":
@@ -76,7 +81,7 @@ class Moments:
         shift = (self.centre - centre)[:, None]
         sums = self.sums + shift * self.pairs
         products = self.products + sums * shift.T + shift * self.sums.T
-        return Moments(self.n_rows, self.low, self.high, centre, self.pairs, sums, products)
+        return replace(self, centre=centre, sums=sums, products=products)
 
     def __add__(self, other: "Moments") -> "Moments":
         share = other.counts / np.maximum(self.counts + other.counts, 1)
@@ -90,6 +95,7 @@ class Moments:
             mine.pairs + theirs.pairs,
             mine.sums + theirs.sums,
             mine.products + theirs.products,
+            (self.checksum + other.checksum) % 2**64,
         )
 
     def narrowed(self, features: Sequence[int]) -> "Moments":
@@ -101,25 +107,32 @@ class Moments:
 
 
 def moments_by(
-    rows: DataFrame, label: str | Column | None, features: Column, target: str | Column
+    rows: DataFrame,
+    label: str | Column | None,
+    features: Column,
+    target: str | Column,
+    row_hash: Column | None = None,
 ) -> dict[int, Moments]:
-    """The moments of a feature array and the target for each of a few integer labels.
+    """The moments of a feature array and the target for each of up to 128 integer labels.
 
-    Without a label all rows are part 0.
+    Without a label all rows are part 0. More labels are refused as soon as any task meets them.
     """
 
     def summarise(batch: pa.RecordBatch) -> dict[int, Moments]:
         matrix = np.column_stack([to_matrix(batch["features"]), batch["target"].to_numpy()])
+        hashes = batch["hash"].to_numpy().view(np.uint64)
         return {
-            part: Moments.of(matrix[at]) for part, at in rows_by_label(batch["part"].to_numpy())
+            part: replace(Moments.of(matrix[at]), checksum=int(hashes[at].sum()))
+            for part, at in islice(rows_by_label(batch["part"].to_numpy()), MAX_PARTS + 1)
         }
 
     labelled = rows.select(
         (F.lit(0) if label is None else named(label)).alias("part"),
         features.alias("features"),
         named(target).cast("double").alias("target"),
+        (F.lit(0) if row_hash is None else row_hash).cast("bigint").alias("hash"),
     )
-    return dict(sorted(reduce_by_key(labelled, summarise).items()))
+    return dict(sorted(reduce_by_key(labelled, summarise, MAX_PARTS).items()))
 
 
 def total(parts: Iterable[Moments]) -> Moments:

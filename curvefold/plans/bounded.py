@@ -50,8 +50,9 @@ def reduce_batches[Summary](
 ) -> Summary | None:
     """Fold a table into one mergeable summary of bounded size; None if it has no rows.
 
-    Every task merges the summaries of its own Arrow batches. These are merged further in a tree,
-    so that neither a task nor the application receives more than about ``fan_in`` of them.
+    The table keeps its partitions, and every task merges the summaries of its own Arrow batches.
+    These are merged further in a tree, so that neither a task nor the application receives more
+    than about ``fan_in`` of them.
     """
     ship_package(rows.sparkSession)
 
@@ -66,8 +67,11 @@ def reduce_batches[Summary](
     def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return emit(_unpack(cell.as_py()) for batch in batches for cell in batch["summary"])
 
-    n_tasks = limits.max_tasks(rows.sparkSession)
-    partial = rows.coalesce(n_tasks).mapInArrow(from_rows, "summary BINARY")
+    partial = rows.mapInArrow(from_rows, "summary BINARY")
+    # Counting partitions runs any shuffle below. Only an action on this very plan reuses it.
+    n_tasks = partial.rdd.getNumPartitions()
+    if n_tasks > fan_in:
+        partial = checkpointed(partial)
     while n_tasks > fan_in:
         n_tasks = math.ceil(n_tasks / fan_in)
         partial = partial.repartition(n_tasks).mapInArrow(from_summaries, "summary BINARY")
@@ -76,27 +80,43 @@ def reduce_batches[Summary](
 
 
 def reduce_by_key[Key, Summary](
-    rows: DataFrame, summarise: Callable[[pa.RecordBatch], dict[Key, Summary]]
+    rows: DataFrame,
+    summarise: Callable[[pa.RecordBatch], dict[Key, Summary]],
+    max_keys: float = math.inf,
 ) -> dict[Key, Summary]:
-    """``reduce_batches`` for a bounded number of keys, each with a summary that merges by ``+``."""
+    """``reduce_batches`` for a bounded number of keys, each with a summary that merges by ``+``.
+
+    Keys that come from the data need ``max_keys``, beyond which the job fails.
+    """
+
+    def checked(summaries: dict[Key, Summary]) -> dict[Key, Summary]:
+        if len(summaries) > max_keys:
+            raise ValueError(f"The rows fall into more than {max_keys} folds or other parts")
+        return summaries
 
     def merge(left: dict[Key, Summary], right: dict[Key, Summary]) -> dict[Key, Summary]:
-        return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
+        both = {key: left[key] + right[key] for key in left.keys() & right.keys()}
+        return checked(left | right | both)
+
+    return reduce_batches(rows, lambda batch: checked(summarise(batch)), merge) or {}
 
-    return reduce_batches(rows, summarise, merge) or {}
+
+def collect_if_small(rows: DataFrame, row_bytes: int) -> pa.Table | None:
+    """A whole table if it is small enough to send to every executor, or else None."""
+    max_rows = max(1, limits.broadcast_bytes(rows.sparkSession) // row_bytes)
+    whole = rows.limit(max_rows + 1).toArrow()
+    return whole if whole.num_rows <= max_rows else None
 
 
 def collect_in_parts(rows: DataFrame, row_bytes: int) -> Iterator[pa.Table]:
-    """A table in parts that are each small enough to send to every executor.
+    """A summary of bounded size, in parts that are each small enough to send to every executor.
 
     There is usually one part. Work that is additive over the rows makes one pass per part.
     """
-    max_rows = max(1, limits.broadcast_bytes(rows.sparkSession) // row_bytes)
-    whole = rows.limit(max_rows + 1).toArrow()
-    if whole.num_rows <= max_rows:
+    if (whole := collect_if_small(rows, row_bytes)) is not None:
         yield whole
         return
     numbered = checkpointed(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
-    n_parts = math.ceil(numbered.count() / max_rows)
+    n_parts = math.ceil(numbered.count() * row_bytes / limits.broadcast_bytes(rows.sparkSession))
     for part in range(n_parts):
         yield numbered.where(F.pmod("_draw", F.lit(n_parts)) == part).drop("_draw").toArrow()

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.curvefold.sliceRows"
 BROADCAST_BYTES = "spark.curvefold.broadcastBytes"
 CONCURRENT_FITS = "spark.curvefold.concurrentFits"
+FIT_CACHE_BYTES = "spark.curvefold.fitCacheBytes"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -18,10 +19,20 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def concurrent_fits(spark: SparkSession) -> int:
-    """How many tree models are fitted at a time. Each caches a binned copy of its rows."""
+    """The most tree models that are fitted at a time, however much memory there is."""
     return int(spark.conf.get(CONCURRENT_FITS, "12"))
 
 
+def fit_cache_bytes(spark: SparkSession) -> int:
+    """What the running tree fits may cache together: half of the executors' storage memory."""
+    if configured := spark.conf.get(FIT_CACHE_BYTES, None):
+        return int(configured)
+    capacities, n_bytes = spark._jsc.sc().getExecutorMemoryStatus().valuesIterator(), 0
+    while capacities.hasNext():
+        n_bytes += capacities.next()._1()
+    return n_bytes // 2
+
+
 def max_tasks(spark: SparkSession) -> int:
     """The most pieces into which one step is divided: a few for each core of the cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,10 +11,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from curvefold.functions.columns import named, quoted, sum_sql
 from curvefold.plans import limits
@@ -198,15 +199,26 @@ def _salted(
     )
 
 
+def _content_bytes(value: str, data_type: DataType, depth: int = 0) -> list[str]:
+    """SQL terms for what a value takes beyond its own eight-byte slot."""
+    if isinstance(data_type, StringType | BinaryType):
+        return [f"coalesce(octet_length({value}), 0)"]
+    if isinstance(data_type, StructType):
+        prefix = f"{value}." if value else ""
+        inner = (_content_bytes(prefix + quoted(own.name), own.dataType, depth) for own in data_type)
+        return [str(8 * len(data_type)), *chain.from_iterable(inner)]
+    if not isinstance(data_type, ArrayType):
+        return []
+    terms, item = [f"8 * coalesce(array_size({value}), 0)"], f"_item_{depth}"
+    if inner := _content_bytes(item, data_type.elementType, depth + 1):
+        added = f"(_so_far, {item}) -> _so_far + {sum_sql(inner)}"
+        terms.append(f"coalesce(aggregate({value}, 0L, {added}), 0)")
+    return terms
+
+
 def row_bytes(schema: StructType) -> Column:
-    """About how much memory a row of numbers, strings and numeric arrays takes in a broadcast."""
-    sizes = [str(_ROW_OVERHEAD_BYTES + 8 * len(schema))]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8 * coalesce(array_size({quoted(field.name)}), 0)")
-    return F.expr(sum_sql(sizes))
+    """About how much memory a row of numbers, strings, arrays and structs takes in a broadcast."""
+    return F.expr(sum_sql([str(_ROW_OVERHEAD_BYTES), *_content_bytes("", schema)]))
 
 
 def measured_bytes(lookup: DataFrame) -> int:

@@ -6,6 +6,7 @@ import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from curvefold.plans.skew import (
     JoinSide,
     balanced_join,
     lookup_join,
+    measured_bytes,
     number_rows,
     with_group_totals,
 )
@@ -101,6 +103,11 @@ def test_a_join_with_heavy_keys_on_both_sides_keeps_every_pair_once(spark, skewe
     assert_same_table(joined, left.join(right, "key").toArrow())
 
 
+def test_nested_values_count_towards_a_lookups_size(spark):
+    nested = "struct(array(repeat('x', 1000), NULL) AS texts, array(1, 2) AS numbers) AS value"
+    assert measured_bytes(spark.range(3).selectExpr(nested)) == 3 * (40 + 8 + 16 + 1016 + 16)
+
+
 def test_summaries_are_merged_in_a_tree(spark):
     def summarise(batch):
         return int(batch["id"].to_numpy().sum())
@@ -112,6 +119,15 @@ def test_summaries_are_merged_in_a_tree(spark):
     assert reduce_batches(spark.range(0), summarise, operator.add) is None
 
 
+def test_a_reduction_keeps_the_partitions_of_its_scan(spark):
+    def summarise(batch):
+        return {TaskContext.get().partitionId()}
+
+    n_partitions = 3 * limits.max_tasks(spark)
+    tasks = reduce_batches(spark.range(0, 5000, 1, n_partitions), summarise, operator.or_)
+    assert tasks == set(range(n_partitions))
+
+
 def test_a_table_too_large_to_send_at_once_comes_in_parts(spark):
     with session_settings(spark, {limits.BROADCAST_BYTES: "2000"}):
         parts = [
