@@ -1,42 +1,78 @@
 """Random forests and gradient-boosted trees, fitted by MLlib."""
 
 import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curvefold.functions.columns import constant, named
 from curvefold.models.model import BOOSTED, FOREST, ROOT, Model, Node, Tree
 from curvefold.models.moments import Moments
+from curvefold.plans.workspace import shared_folder
 from curvefold.roles import Roles
 
 _ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
 
-# A split or a leaf in MLlib's listing of a model, which gives each tree's nodes in pre-order.
-_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# The part of MLlib's stored node table that is needed. A tree's root has the id 0.
+_STORED_NODES = (
+    "treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, impurityStats: ARRAY<DOUBLE>, "
+    "gain: DOUBLE, leftChild: INT, rightChild: INT, "
+    "split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>"
+)
 
 
-def _next_tree(
-    listing: Iterator[re.Match],
-    inputs: Sequence[tuple[str, float]],
-    weight: float,
-    node_no: int = ROOT,
+def _stored_trees(spark: SparkSession, fitted: MLWritable) -> list[dict[int, Row]]:
+    """The nodes of each tree by id. MLlib gives them up only by storing the model."""
+    folder = shared_folder(spark) / "trees" / uuid.uuid4().hex
+    fitted.write().save(folder.path)
+    stored = spark.read.schema(_STORED_NODES).parquet((folder / "data").literal_path)
+    trees = defaultdict(dict)
+    for tree_id, node in stored.collect():
+        trees[tree_id][node.id] = node
+    return [dict(sorted(trees[tree_id].items())) for tree_id in sorted(trees)]
+
+
+def _converted(
+    nodes: Mapping[int, Row], inputs: Sequence[tuple[str, float]], weight: float
 ) -> Tree:
-    """The next tree of a listing, with missing values sent where their fill value went."""
-    position, threshold, output = next(listing).groups()
-    if output is not None:
-        return {node_no: Node(None, weight * float(output))}
-    feature, fill_value = inputs[int(position)]
-    bound = math.nextafter(float(threshold), math.inf)
-    left = _next_tree(listing, inputs, weight, 2 * node_no)
-    right = _next_tree(listing, inputs, weight, 2 * node_no + 1)
-    return {node_no: Node(feature, bound, fill_value < bound), **left, **right}
+    """A stored tree, with missing values sent where their fill value went."""
+    tree, pending = {}, [(ROOT, nodes[0])]
+    while pending:
+        node_no, node = pending.pop()
+        if node.leftChild < 0:
+            tree[node_no] = Node(None, weight * node.prediction)
+            continue
+        feature, fill_value = inputs[node.split.featureIndex]
+        bound = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
+        tree[node_no] = Node(feature, bound, fill_value < bound)
+        pending += [(2 * node_no, nodes[node.leftChild]), (2 * node_no + 1, nodes[node.rightChild])]
+    return tree
+
+
+def _split_gains(
+    trees: Sequence[Mapping[int, Row]], family: str, features: Sequence[str]
+) -> dict[str, float]:
+    """By feature, the squared error that its splits removed, in the target's own units.
+
+    MLlib's own importances differ twice over: it scales each tree of a forest to the same total,
+    and it fits all boosted trees but the first to twice the residual, which makes gains fourfold.
+    """
+    gains = Counter()
+    for number, nodes in enumerate(trees):
+        scale = 1 / 4 if family == BOOSTED and number else 1
+        for node in nodes.values():
+            if node.leftChild >= 0:
+                n_rows = node.impurityStats[0]
+                gains[features[node.split.featureIndex]] += scale * node.gain * n_rows
+    return dict(+gains)
 
 
 @dataclass(frozen=True)
@@ -63,16 +99,15 @@ class TreeInput:
         if not self.moments.deviations[:-1].any():
             return Model(family, family, self.features, mean_target, params=params)
         fitted = _ESTIMATORS[family](**params).fit(self.vectors)
-        weights = fitted.treeWeights
-        share = 1 / len(weights) if family == FOREST else 1.0
-        listing = _LISTED_NODE.finditer(fitted.toDebugString)
+        stored = _stored_trees(self.vectors.sparkSession, fitted)
+        share = 1 / len(stored) if family == FOREST else 1.0
         inputs = list(zip(self.features, means))
-        gains = fitted.featureImportances.toArray().tolist()
+        weighted = zip(stored, fitted.treeWeights, strict=True)
         return Model(
             family,
             family,
             self.features,
-            trees=tuple(_next_tree(listing, inputs, share * weight) for weight in weights),
-            importances={feature: gain for feature, gain in zip(self.features, gains) if gain > 0},
+            trees=tuple(_converted(nodes, inputs, share * weight) for nodes, weight in weighted),
+            importances=_split_gains(stored, family, self.features),
             params=params,
         )

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -123,6 +124,48 @@ def test_converted_trees_predict_as_mllib_does(spark, family, estimator, params)
     )
 
 
+def _fit_trees(spark, table: pd.DataFrame, family: str, params: dict) -> Model:
+    features = tuple(table.columns.drop("y"))
+    rows = spark.createDataFrame(pa.table(table)).coalesce(1).withColumn("x", packed(features))
+    moments = moments_by(rows, None, F.col("x"), "y")[0]
+    return TreeInput.of(rows, "x", Roles((), None, features, "y"), moments).fit(family, params)
+
+
+def test_boosted_gains_are_in_the_units_of_the_target(spark):
+    table = pd.DataFrame({"a": [0.0, 0, 1, 1] * 25, "b": [0.0, 1, 0, 1] * 25}).eval("y = 10*a + 8*b")
+    model = _fit_trees(spark, table, "boosted", {"maxIter": 2, "maxDepth": 1, "stepSize": 0.5})
+    assert model.importances == pytest.approx({"a": 25 * 100, "b": 16 * 100})
+    assert model.scaled_importances == pytest.approx({"a": 1, "b": 0.64})
+
+
+def test_a_forests_gains_are_the_squared_error_that_its_splits_remove(spark):
+    table = pd.DataFrame(np.random.default_rng(1).normal(size=(400, 3)), columns=["a", "b", "c"])
+    table = table.eval("y = 5 * a + 2 * b * c + c")
+    params = {"numTrees": 6, "maxDepth": 3, "bootstrap": False, "featureSubsetStrategy": "1"}
+    model, gains = _fit_trees(spark, table, "forest", params | {"seed": 1}), dict.fromkeys("abc", 0)
+    pending = [(tree, 1, table) for tree in model.trees]
+    while pending:
+        tree, node_no, rows = pending.pop()
+        if feature := tree[node_no].feature:
+            gains[feature] += rows["y"].var(ddof=0) * len(rows)
+            for goes_right, side in rows.groupby(rows[feature] >= tree[node_no].value):
+                gains[feature] -= side["y"].var(ddof=0) * len(side)
+                pending.append((tree, 2 * node_no + goes_right, side))
+    assert model.importances == pytest.approx(gains)
+
+
+def test_too_many_folds_are_refused(spark):
+    with pytest.raises(PythonException, match="more than 128 folds"):
+        moments_by(spark.range(0, 10**6, 1, 2), "id", F.array(F.lit(1.0)), "id")
+
+
+def test_only_small_models_are_inlined_into_whole_stage_code(spark, odd_dir):
+    points, leader = tables.core_points(spark, odd_dir), tables.saved_leader(spark, odd_dir)
+    line = Model("line", "linear", ("time_days",), terms=(Term("time_days", 2.0),))
+    assert plan_of(predict(points, line)).startswith("*(1) Project")
+    assert plan_of(predict(points, leader)).startswith("Project")
+
+
 def test_a_worked_prediction(spark):
     tree = {
         1: Node("a", 2.0, missing_left=True),
