@@ -3,19 +3,12 @@
 import itertools
 import math
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
 from curvefold.models.model import BOOSTED, FOREST, LINEAR
 
 FAMILIES = (LINEAR, FOREST, BOOSTED)
-N_GENERATIONS = 10
-
-# Penalties of the linear candidates. The l1 penalty is in units of the target's deviation.
-_RELATIVE_L1 = (0.001, 0.003, 0.01, 0.02)
-_L2 = (0.003, 0.03, 0.1)
-
-_LEAF_ROWS = (5, 10, 20)
 
 
 class Candidate(NamedTuple):
@@ -26,38 +19,47 @@ class Candidate(NamedTuple):
     params: Mapping[str, Any]
 
 
-def random_candidates(seed: int) -> list[Candidate]:
-    """Generations of one linear, one forest and one boosted candidate, none of them twice.
+def _log_uniform(draw: random.Random, low: float, high: float) -> float:
+    return float(f"{low * (high / low) ** draw.random():.3g}")
+
+
+def _draw_params(draw: random.Random, family: str, generation: int) -> dict[str, Any]:
+    if family == LINEAR:
+        # The l1 penalty is in units of the target's deviation.
+        return {"relative_l1": _log_uniform(draw, 5e-4, 0.03), "l2": _log_uniform(draw, 1e-3, 0.3)}
+    n_trees = round(_log_uniform(draw, 10, 12 * generation))
+    extra_depth = int(2 * math.log(generation))
+    common = {
+        "subsamplingRate": round(draw.uniform(0.6, 1.0), 2),
+        "minInstancesPerNode": round(_log_uniform(draw, 3, 30)),
+        "maxBins": draw.randint(24, 32 + 16 * extra_depth),
+        "seed": draw.getrandbits(31),
+    }
+    if family == FOREST:
+        return {
+            "numTrees": n_trees,
+            "maxDepth": draw.randint(5, 6 + extra_depth),
+            "featureSubsetStrategy": f"{draw.uniform(0.35, 0.7):.2f}",
+            **common,
+        }
+    return {
+        "maxIter": n_trees,
+        "maxDepth": draw.randint(3, 3 + extra_depth),
+        "stepSize": round(draw.uniform(0.6, 1.1) / math.sqrt(n_trees), 3),
+        **common,
+    }
+
 
-    Each generation has half as many trees again as the one before. A short search thus sees every
-    family at a small cost, and a longer one continues the same list with stronger models.
+def random_candidates(seed: int) -> Iterator[Candidate]:
+    """Endless generations of one linear, one forest and one boosted candidate.
+
+    Every hyperparameter is drawn. The ranges of those that cost time widen with each generation,
+    so a short search sees every family cheaply, and a longer one goes on to stronger models.
     """
     draw = random.Random(seed)
-    penalties = draw.sample(list(itertools.product(_RELATIVE_L1, _L2)), N_GENERATIONS)
-    candidates = []
-    for generation, (relative_l1, l2) in enumerate(penalties):
-        n_trees = round(10 * 1.5**generation)
-        params = {
-            LINEAR: {"relative_l1": relative_l1, "l2": l2},
-            FOREST: {
-                "numTrees": min(n_trees, 100),
-                "maxDepth": draw.choice((5, 6)) + generation // 2,
-                "featureSubsetStrategy": draw.choice(("0.4", "0.5", "0.6")),
-                "minInstancesPerNode": draw.choice(_LEAF_ROWS),
-                "seed": seed,
-            },
-            BOOSTED: {
-                "maxIter": n_trees,
-                "maxDepth": 3 + generation // 2 % 3,
-                "stepSize": round(draw.uniform(0.7, 0.9) / math.sqrt(n_trees), 3),
-                "minInstancesPerNode": draw.choice(_LEAF_ROWS),
-                "seed": seed,
-            },
-        }
-        candidates += [
-            Candidate(f"{family}_{generation + 1}", family, params[family]) for family in FAMILIES
-        ]
-    return candidates
+    for generation in itertools.count(1):
+        for family in FAMILIES:
+            yield Candidate(f"{family}_{generation}", family, _draw_params(draw, family, generation))
 
 
 def ridge_candidates(penalties: Iterable[float]) -> list[Candidate]:

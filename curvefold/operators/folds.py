@@ -6,9 +6,8 @@ sqrt(2N) different sizes. So the application works out, from the histogram of si
 groups of each size are dealt out, and Spark applies that to the groups.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -158,9 +157,9 @@ def stored_folds(rows: DataFrame, roles: Roles, n_folds: int, folder: Folder) ->
     return folds
 
 
-def fold_rows(rows: DataFrame, fold_no: int) -> tuple[DataFrame, DataFrame]:
+def fold_rows(rows: DataFrame, fold_no: int, column: str = FOLD) -> tuple[DataFrame, DataFrame]:
     """A fold's training rows and its test rows."""
-    return rows.where(F.col(FOLD) != fold_no), rows.where(F.col(FOLD) == fold_no)
+    return rows.where(F.col(column) != fold_no), rows.where(F.col(column) == fold_no)
 
 
 def both_sides(rows: DataFrame, n_folds: int) -> DataFrame:
@@ -173,14 +172,6 @@ def both_sides(rows: DataFrame, n_folds: int) -> DataFrame:
     return listed.withColumns({SIDE: side, FOLD: F.col("_fold")}).drop("_fold")
 
 
-def union_folds(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack held-out tables by column name, numbering them from 1 as fold_no."""
-    numbered = (
-        table.withColumn(FOLD, F.lit(number)) for number, table in enumerate(tables, start=1)
-    )
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), numbered)
-
-
 def describe_sides(rows: DataFrame, folds: Folds) -> DataFrame:
     """The size of both sides of every fold, with the mean and sample deviation of the target."""
     target = named(folds.roles.target)

@@ -9,10 +9,10 @@ import json
 import math
 import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Sized
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,12 @@ from curvefold.sources.model_store import from_document, save_model, to_document
 
 HELD_OUT = "_held_out"
 
+# Why a search ended.
+ALL_TRIED, OUT_OF_TIME, NO_GAIN = "all_tried", "out_of_time", "no_gain"
+
 _LEADERBOARD_SCHEMA = (
     "model_rank INT, model_id STRING, family STRING, params STRING, n_rows BIGINT, "
-    "mse DOUBLE, mae DOUBLE, rmse DOUBLE, reused BOOLEAN"
+    "mse DOUBLE, mae DOUBLE, rmse DOUBLE, reused BOOLEAN, stop_reason STRING, cancelled STRING"
 )
 
 
@@ -47,13 +50,13 @@ class Budget:
     Attributes:
         max_models: Counts candidates that an earlier run has finished, too.
         max_secs: Fits that are still running then are cancelled, so results may vary between runs.
-            The first candidate is always finished.
-        min_gain: Stop once a generation lowers the best RMSE by no more than this share.
+            The first generation, one model of each family, is finished however long it takes.
+        patience: Stop after this many generations in a row without any better model.
     """
 
     max_models: int | None = None
     max_secs: float | None = None
-    min_gain: float | None = None
+    patience: int | None = None
 
 
 class Errors(NamedTuple):
@@ -111,7 +114,11 @@ class Result:
 
 
 class ModelSearch:
-    """A growing leaderboard over rows from ``cached_for_training``."""
+    """A growing leaderboard over rows from ``cached_for_training``.
+
+    After a run, ``stop_reason`` says why it ended and ``cancelled`` names the candidates that its
+    deadline cut off. Both are also committed to ``runs`` in the folder.
+    """
 
     def __init__(
         self,
@@ -125,6 +132,8 @@ class ModelSearch:
         self.held_out = list(held_out)
         self.refit = refit
         self.folder = folder
+        self.stop_reason: str | None = None
+        self.cancelled: list[str] = []
         self._results: dict[str, Result] = {}
         self._claim_folder(origin)
 
@@ -160,7 +169,7 @@ class ModelSearch:
             "target": self.trainer.roles.target,
             "held_out": self.held_out,
             "refit": self.refit,
-            "checksum": self.trainer.checksum(),
+            "checksum": self.trainer.checksum,
         }
         if not (self.folder / "setup.json").exists():
             self.folder.write_json("setup.json", setup)
@@ -199,32 +208,45 @@ class ModelSearch:
         result.save(checkpoint)
         return result
 
-    def _untried(self, candidates: Sequence[Candidate]) -> list[Candidate]:
-        return [candidate for candidate in candidates if candidate.model_id not in self._results]
-
-    def _run_together(self, candidates: Sequence[Candidate], deadline: float | None = None) -> None:
-        calls = (partial(self._validate, candidate) for candidate in self._untried(candidates))
-        for result in filter(None, concurrently(self.folder.spark, calls, deadline)):
-            self._results[result.model_id] = result
-
-    def run(self, candidates: Sequence[Candidate], budget: Budget = Budget()) -> "ModelSearch":
-        """Validate the candidates, in order, that are not on the leaderboard yet."""
+    def _run_together(self, candidates: Iterable[Candidate], deadline: float | None = None) -> None:
+        untried = [candidate for candidate in candidates if candidate.model_id not in self._results]
+        calls = (partial(self._validate, candidate) for candidate in untried)
+        for candidate, result in zip(untried, concurrently(self.folder.spark, calls, deadline)):
+            if result is None:
+                self.cancelled.append(candidate.model_id)
+            else:
+                self._results[result.model_id] = result
+
+    def _run_generations(self, candidates: Iterable[Candidate], budget: Budget) -> str:
+        """Try one generation after the other, and return the reason for stopping."""
         deadline = None if budget.max_secs is None else time.monotonic() + budget.max_secs
-        pending = self._untried(candidates[: budget.max_models])
-        if deadline is None and budget.min_gain is None:
-            self._run_together(pending)
+        best, n_fruitless = math.inf, 0
+        for number, generation in enumerate(batched(candidates, len(FAMILIES))):
+            is_new = any(candidate.model_id not in self._results for candidate in generation)
+            if is_new and n_fruitless == budget.patience:
+                return NO_GAIN
+            if is_new and number and deadline is not None and time.monotonic() >= deadline:
+                return OUT_OF_TIME
+            self._run_together(generation, deadline if number else None)
+            if self.cancelled:
+                return OUT_OF_TIME
+            n_fruitless = n_fruitless + 1 if is_new and self.leader.rmse >= best else 0
+            best = self.leader.rmse
+        return ALL_TRIED
+
+    def run(self, candidates: Iterable[Candidate], budget: Budget = Budget()) -> "ModelSearch":
+        """Validate the candidates, in order, that are not on the leaderboard yet."""
+        if budget == Budget() and not isinstance(candidates, Sized):
+            raise ValueError("A search over endless candidates needs a budget")
+        allowed, self.cancelled = islice(candidates, budget.max_models), []
+        if budget.max_secs is None and budget.patience is None:
+            self._run_together(allowed)
+            self.stop_reason = ALL_TRIED
+        else:
+            self.stop_reason = self._run_generations(allowed, budget)
+        note = {"stop_reason": self.stop_reason, "cancelled": self.cancelled}
+        with (self.folder / "runs").new_version(note):
             return self
-        if not self._results:
-            self._run_together(pending[:1])
-        for generation in batched(pending, len(FAMILIES)):
-            if deadline is not None and time.monotonic() >= deadline:
-                break
-            best_before = self.leader.rmse
-            self._run_together(generation, deadline)
-            gain = best_before - self.leader.rmse
-            if budget.min_gain is not None and gain <= budget.min_gain * best_before:
-                break
-        return self
 
     def _singles(self) -> dict[str, Result]:
         results = self._results.items()
@@ -258,8 +280,19 @@ class ModelSearch:
                 ensemble = stack(kind, fit_metalearner(moments, model_ids, members), bases)
                 fits[ensemble.model_id][fold] = ensemble
         refitted = {model_id: by_part.pop(None) for model_id, by_part in fits.items()}
+        return self._enter(refitted, fits)
+
+    def add_fitted(self, models: Iterable[Model]) -> "ModelSearch":
+        """Rank models that were fitted elsewhere, without any of the held-out rows."""
+        by_id = {model.model_id: model for model in models}
+        fits = {model_id: dict.fromkeys(self.held_out, model) for model_id, model in by_id.items()}
+        return self._enter(by_id, fits)
+
+    def _enter(
+        self, models: Mapping[str, Model], fits: Mapping[str, Mapping[int, Model]]
+    ) -> "ModelSearch":
         for model_id, errors in self._errors(fits).items():
-            self._results[model_id] = Result(refitted[model_id], fits[model_id], errors)
+            self._results[model_id] = Result(models[model_id], fits[model_id], errors)
             self._results[model_id].save(self._checkpoint(model_id))
         return self
 
@@ -274,12 +307,15 @@ class ModelSearch:
         return self.results[0]
 
     def leaderboard(self, n_best: int | None = None) -> DataFrame:
-        """Per model: model_rank, model_id, family, params, n_rows, mse, mae, rmse and reused."""
-        entries = []
+        """Per model: model_rank, model_id, family, params, n_rows, mse, mae, rmse and reused.
+
+        Every row also has the last run's stop_reason, and what it cancelled, joined by commas.
+        """
+        entries, ending = [], (self.stop_reason, ",".join(self.cancelled))
         for rank, result in enumerate(self.results[:n_best], start=1):
             params = json.dumps(result.model.params, sort_keys=True)
             about = result.model_id, result.model.family, params
-            entries.append((rank, *about, *result.errors, result.rmse, result.reused))
+            entries.append((rank, *about, *result.errors, result.rmse, result.reused, *ending))
         return local_table(self.folder.spark, entries, _LEADERBOARD_SCHEMA)
 
     def predictions(self) -> DataFrame:
@@ -298,7 +334,7 @@ class Outcome(NamedTuple):
 def search_and_stack(
     rows: DataFrame,
     roles: Roles,
-    candidates: Sequence[Candidate],
+    candidates: Iterable[Candidate],
     budget: Budget,
     folder: Folder,
     n_rows: int | None = None,

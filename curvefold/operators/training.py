@@ -2,7 +2,6 @@
 
 import math
 import threading
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,6 +14,7 @@ from curvefold.models.model import LINEAR, Model
 from curvefold.models.moments import moments_by, total, without_each
 from curvefold.models.trees import TreeInput
 from curvefold.operators.candidates import Candidate
+from curvefold.operators.folds import fold_rows
 from curvefold.plans import limits
 from curvefold.plans.workspace import shared_folder
 from curvefold.roles import Roles
@@ -23,6 +23,10 @@ FEATURES = "_features"
 
 # Feature values per partition. A tree fit runs one job per level, so small tables get few tasks.
 _FEWEST_CELLS, _MOST_CELLS = 600_000, 16_000_000
+_SMALL_TABLE_PARTITIONS = 8
+
+# What MLlib caches for each row while it fits: a bin number per feature, and the objects around.
+_BYTES_PER_BIN, _BYTES_PER_ROW = 4, 256
 
 
 @contextmanager
@@ -31,14 +35,14 @@ def cached_for_training(
 ) -> Iterator[DataFrame]:
     """The report columns, ``extra`` and the packed features, cached while the block runs.
 
-    Rows are placed and ordered by key. MLlib draws its samples by partition and position, so this
-    makes a seeded fit independent of the input's layout and of any recomputation of lost blocks.
+    MLlib draws its samples by partition and position. So rows are placed and ordered by key, in a
+    number of partitions that follows from the table alone. A seeded fit then depends neither on the
+    input's layout, nor on the cluster, nor on any recomputation of lost blocks.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
+    shared_folder(rows.sparkSession)
     cells = (rows.count() if n_rows is None else n_rows) * len(roles.features)
-    busy_cores = min(math.ceil(cells / _FEWEST_CELLS), spark.sparkContext.defaultParallelism)
-    n_partitions = max(1, busy_cores, math.ceil(cells / _MOST_CELLS))
+    if_small = min(math.ceil(cells / _FEWEST_CELLS), _SMALL_TABLE_PARTITIONS)
+    n_partitions = max(1, if_small, math.ceil(cells / _MOST_CELLS))
     keys = [named(key) for key in roles.keys]
     table = rows.select(
         *map(named, [*roles.report_columns, *extra]), packed(roles.features).alias(FEATURES)
@@ -51,40 +55,26 @@ def cached_for_training(
 
 
 class Trainer:
-    """Fits candidates to cached rows, without one of the parts that an integer ``label`` marks."""
+    """Fits candidates to cached rows, without one of the parts that an integer ``label`` marks.
+
+    All fits filter and fill the one cache. ``n_slots`` tree models are fitted at a time: as many as
+    the executors have memory for.
+    """
 
     def __init__(self, rows: DataFrame, roles: Roles, label: str):
         self.rows, self.roles, self.label = rows, roles, label
-        self.parts = moments_by(rows, label, F.col(FEATURES), roles.target)
+        row_hash = F.xxhash64(*map(named, [*roles.keys, label, FEATURES, roles.target]))
+        self.parts = moments_by(rows, label, F.col(FEATURES), roles.target, row_hash)
         self._training = {None: total(self.parts.values()), **without_each(self.parts)}
-        self._slots = threading.Semaphore(limits.concurrent_fits(rows.sparkSession))
-        self._lock = threading.Lock()
-        self._tree_inputs: dict[int | None, TreeInput] = {}
-        self._users: Counter[int | None] = Counter()
-
-    @contextmanager
-    def _tree_input(self, held_out: int | None) -> Iterator[TreeInput]:
-        """A training set's vectors, cached while fits need them, as each reads them thrice."""
-        with self._lock:
-            if held_out not in self._tree_inputs:
-                rows = self.rows.where(~F.col(self.label).eqNullSafe(held_out))
-                self._tree_inputs[held_out] = TreeInput.of(
-                    rows, FEATURES, self.roles, self._training[held_out]
-                )
-                self._tree_inputs[held_out].vectors.persist()
-            self._users[held_out] += 1
-        try:
-            yield self._tree_inputs[held_out]
-        finally:
-            with self._lock:
-                self._users[held_out] -= 1
-                if not self._users[held_out]:
-                    self._tree_inputs.pop(held_out).vectors.unpersist()
+        row_bytes = _BYTES_PER_BIN * len(roles.features) + _BYTES_PER_ROW
+        room = limits.fit_cache_bytes(rows.sparkSession) // (self._training[None].n_rows * row_bytes)
+        self.n_slots = max(1, min(room, limits.concurrent_fits(rows.sparkSession)))
+        self._slots = threading.Semaphore(self.n_slots)
 
+    @property
     def checksum(self) -> int:
         """A number that changes with any row, value or label, but not with their order."""
-        columns = [*self.roles.keys, self.label, FEATURES, self.roles.target]
-        return self.rows.agg(F.bit_xor(F.xxhash64(*map(named, columns)))).first()[0]
+        return self._training[None].checksum
 
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
@@ -97,5 +87,7 @@ class Trainer:
                 params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"]
             )
             return penalties.fit(moments, self.roles.features).named(model_id, params)
-        with self._slots, self._tree_input(held_out) as tree_input:
+        rows = self.rows if held_out is None else fold_rows(self.rows, held_out, self.label)[0]
+        with self._slots:
+            tree_input = TreeInput.of(rows, FEATURES, self.roles, moments)
             return tree_input.fit(family, params).named(model_id, params)

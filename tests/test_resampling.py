@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curvefold.jobs import resampling
-from curvefold.operators.folds import assign_folds, fold_rows, plan_deals, stored_folds, union_folds
+from curvefold.operators.folds import assign_folds, fold_rows, plan_deals, stored_folds
 from curvefold.operators.splits import draw_splits
 from curvefold.plans.bounded import local_table
 from curvefold.roles import Roles
@@ -72,12 +72,9 @@ def test_stored_folds_are_reused_only_for_the_same_rows(spark, folder):
         stored_folds(rows.where("id > 0"), ROLES, 2, folder)
 
 
-def test_stacked_tables_become_folds_again(spark):
-    tables = [
-        local_table(spark, [(1, 2), (1, 2)], "a INT, b INT"),
-        local_table(spark, [(3, 4)], "b INT, c INT"),
-    ]
-    train, test = fold_rows(union_folds(tables), 2)
+def test_a_fold_has_a_training_side_and_a_test_side(spark):
+    rows = [(1, 2, None, 1), (1, 2, None, 1), (None, 3, 4, 2)]
+    train, test = fold_rows(local_table(spark, rows, "a INT, b INT, c INT, fold_no INT"), 2)
     assert list(map(tuple, train.select("a", "b", "c").collect())) == [(1, 2, None)] * 2
     assert list(map(tuple, test.select("a", "b", "c").collect())) == [(None, 3, 4)]
 

@@ -1,17 +1,22 @@
 """Budgets, restarts and the separation of training and held-out rows."""
 
+import threading
 import time
+from itertools import islice
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from curvefold.models.trees import TreeInput
-from curvefold.operators.candidates import Candidate, random_candidates, ridge_candidates
+from curvefold.operators.candidates import FAMILIES, Candidate, random_candidates, ridge_candidates
 from curvefold.operators.importance import MODELS_SCHEMA, VARIABLES_SCHEMA, ModelLog
 from curvefold.operators.search import Budget, ModelSearch
 from curvefold.operators.training import Trainer, cached_for_training
+from curvefold.plans import limits
 from curvefold.plans.bounded import local_table
 from curvefold.roles import Roles
+from tests.support import session_settings
 
 ROLES = Roles(("id",), "batch", ("t", "size"), "y", "t")
 SMALL_TREES = [
@@ -39,14 +44,17 @@ def cached(rows):
 
 
 def test_candidates_are_repeatable_and_all_different():
-    candidates = random_candidates(1)
-    assert candidates == random_candidates(1) != random_candidates(2)
+    candidates, again, other = (list(islice(random_candidates(seed), 300)) for seed in (1, 1, 2))
+    assert candidates == again != other
+    for family in ("forest", "boosted"):
+        drawn = [params for _, own, params in candidates if own == family]
+        assert all(len({params[name] for params in drawn}) > 5 for name in drawn[0])
     assert len({(family, str(params)) for _, family, params in candidates}) == len(candidates)
     assert {candidate.family for candidate in candidates[:3]} == {"linear", "forest", "boosted"}
 
 
 @pytest.mark.parametrize(
-    "candidate", [*SMALL_TREES, random_candidates(1)[0]], ids=lambda candidate: candidate.family
+    "candidate", [*SMALL_TREES, next(random_candidates(1))], ids=lambda candidate: candidate.family
 )
 def test_neither_held_out_values_nor_the_layout_influence_a_fit(rows, cached, candidate):
     spoiled = rows.withColumns(
@@ -90,24 +98,81 @@ def test_a_folder_from_another_search_is_refused(cached, folder):
 
 
 def test_a_fit_that_outlasts_the_budget_is_cancelled(cached, folder):
-    candidates = [*ridge_candidates([0.1]), Candidate("endless", "boosted", {"maxIter": 100_000})]
-    search = ModelSearch.on_folds(cached, ROLES, folder)
+    endless = Candidate("endless", "boosted", {"maxIter": 100_000})
+    candidates = [*ridge_candidates([0.1, 1, 10]), endless]
+    search = ModelSearch.on_folds(cached, ROLES, folder).run(candidates[:3])
     started = time.monotonic()
     search.run(candidates, Budget(max_secs=3))
     assert 3 <= time.monotonic() - started < 30
-    assert [result.model.model_id for result in search.results] == ["ridge_1"]
+    assert [result.model_id for result in search.results] == ["ridge_1", "ridge_2", "ridge_3"]
+    ending = {"stop_reason": "out_of_time", "cancelled": ["endless"]}
+    assert (folder / "runs").latest_version().commit_note() == ending
+    assert search.leaderboard().select(*ending).first() == ("out_of_time", "endless")
 
 
-def test_a_search_ends_when_a_generation_gains_too_little(cached, folder):
-    candidates = ridge_candidates([100, 10, 0.01, 0.011, 0.012, 0.013, 0.001, 0.002, 0.003])
-    assert (
-        len(
-            ModelSearch.on_folds(cached, ROLES, folder)
-            .run(candidates, Budget(min_gain=0.01))
-            .results
-        )
-        == 6
-    )
+def test_every_family_is_finished_however_short_the_time(cached, folder):
+    search = ModelSearch.on_folds(cached, ROLES, folder)
+    search.run(random_candidates(1), Budget(max_secs=0.2))
+    assert sorted(result.model.family for result in search.results) == sorted(FAMILIES)
+    assert search.stop_reason == "out_of_time"
+
+
+def test_a_search_ends_only_after_several_generations_without_any_gain(cached, folder):
+    best_of_each = [100, 200, 300, 99.9, 400, 500, 600, 0.01]
+    candidates = ridge_candidates(best + worse for best in best_of_each for worse in range(3))
+    search = ModelSearch.on_folds(cached, ROLES, folder).run(candidates, Budget(patience=3))
+    assert (len(search.results), search.stop_reason) == (21, "no_gain")
+
+
+def test_a_timed_search_has_no_ceiling(cached, folder):
+    cheap = (candidate for candidate in random_candidates(1) if candidate.family == "linear")
+    search = ModelSearch.on_folds(cached, ROLES, folder).run(cheap, Budget(36, max_secs=600))
+    assert (len(search.results), search.stop_reason) == (36, "all_tried")
+    with pytest.raises(ValueError, match="needs a budget"):
+        search.run(random_candidates(1))
+
+
+def test_fits_are_admitted_by_their_size_and_their_number_changes_no_result(
+    spark, cached, folder, monkeypatch
+):
+    context, fit, running, seen = spark.sparkContext, TreeInput.fit, set(), []
+    expected = ModelSearch.on_folds(cached, ROLES, folder / "roomy").run(SMALL_TREES)
+    shared = set(context._jsc.getPersistentRDDs().keys())
+
+    def watch() -> None:
+        while running:
+            blocks = context._jsc.sc().getRDDStorageInfo()
+            own = (rdd.memSize() + rdd.diskSize() for rdd in blocks if rdd.id() not in shared)
+            seen.append((len(running), sum(own)))
+
+    def watched_fit(tree_input, family, params):
+        assert not tree_input.vectors.storageLevel.useMemory
+        watcher = threading.Thread(target=watch, daemon=True)
+        running.add(watcher)
+        watcher.start()
+        try:
+            return fit(tree_input, family, params)
+        finally:
+            running.remove(watcher)
+
+    monkeypatch.setattr(TreeInput, "fit", watched_fit)
+    with session_settings(spark, {limits.FIT_CACHE_BYTES: "200000"}):
+        cramped = ModelSearch.on_folds(cached, ROLES, folder).run(SMALL_TREES)
+    most_fits, most_bytes = map(max, zip(*seen))
+    assert (expected.trainer.n_slots, most_fits) == (12, 2) and 0 < most_bytes <= 200_000
+    assert cramped.results == expected.results
+
+
+def test_the_number_of_cores_changes_no_fit(spark, monkeypatch):
+    roles = Roles(("id",), None, tuple(f"x{at}" for at in range(60)), "y")
+    values = (f"sin(id * {at + 1}) AS x{at}" for at in range(60))
+    rows, models = spark.range(32_000).selectExpr("id", *values, "x1 * x2 + x3 AS y"), []
+    for n_cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with cached_for_training(rows.withColumn("part", F.lit(0)), roles, ["part"]) as table:
+            models.append(Trainer(table, roles, "part").fit(SMALL_TREES[0]))
+    one, other = ([node[:2] for tree in model.trees for node in tree.values()] for model in models)
+    assert one == [(feature, pytest.approx(value)) for feature, value in other]
 
 
 def test_models_without_features_predict_the_mean(rows, folder):
