@@ -79,6 +79,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def subfolders(self) -> list["Folder"]:
+        """The folders in this one, by name."""
+        entries = self._files.listStatus(self._location)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [self / name for name in sorted(names)]
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name

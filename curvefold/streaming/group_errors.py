@@ -2,13 +2,12 @@
 
 A correction can change a value, withdraw it or move it to another group. A streaming aggregate
 cannot take a row back, and subtracting from running sums would neither restore a maximum nor undo
-the rounding that a huge error leaves. So a ledger records which delivery counts for each row, and
-each micro-batch recomputes from it just the groups that gained or lost a row.
+the rounding that a huge error leaves. So a ledger, partitioned by row, holds the delivery that
+counts for each row, and every group keeps its sums apart for each partition of the ledger. A
+micro-batch recomputes only the partitions that it touches, however long the history of a group is.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,48 +15,50 @@ from pyspark.sql.types import StructType
 from curvefold.functions.columns import finite, named
 from curvefold.models.model import Model
 from curvefold.models.scoring import PREDICTION, predict
-from curvefold.operators.metrics import error_metrics
-from curvefold.plans.skew import lookup_join, measured_bytes
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
+from curvefold.sources.partitioned import PartitionedTable
 from curvefold.sources.study_table import DELIVERY_ID, latest_per_key
 from curvefold.streaming.monitors import start
-from curvefold.streaming.upsert_table import BATCH_ID, UpsertTable
+from curvefold.streaming.upsert_table import BATCH_ID
+
+_GROUPS_PER_ROW_SPAN = 8
+_SUMS = "STRUCT<part: BIGINT, n: BIGINT, squares: DOUBLE, magnitudes: DOUBLE, last: BIGINT>"
+
+
+def _is_among(column: str, numbers: list[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})" if numbers else "false")
 
 
 class GroupErrorMonitor:
-    """Keeps the tables ``ledger`` and ``errors`` up to date with a stream of deliveries."""
+    """Keeps the tables ``ledger`` and ``errors`` up to date with a stream of deliveries.
+
+    Args:
+        span: How many consecutive row keys share a partition of the ledger.
+    """
 
     def __init__(
-        self,
-        deliveries: DataFrame,
-        model: Model,
-        roles: Roles,
-        folder: Folder,
-        compact_every: int = 20,
+        self, deliveries: DataFrame, model: Model, roles: Roles, folder: Folder, span: int = 8192
     ):
         self.roles, self.folder = roles, folder
         self._scored = predict(deliveries, model).select(
             *roles.keys,
             DELIVERY_ID,
             named(roles.group).alias("group"),
-            finite(roles.target).alias("target"),
-            PREDICTION,
+            (F.col(PREDICTION) - finite(roles.target)).alias("error"),
         )
         group_type = self._scored.schema["group"].dataType.simpleString()
-        ledger = (
-            f"{self._scored.schema.toNullable().toDDL()}, replaced_id BIGINT, "
+        ledger = StructType.fromDDL(
+            f"{self._scored.schema.toNullable().toDDL()}, {BATCH_ID} BIGINT, "
             f"replaced_group {group_type}"
         )
-        errors = (
-            f"group {group_type}, n_rows BIGINT, rmse DOUBLE, mae DOUBLE, last_delivery_id BIGINT"
-        )
-        self.ledger = UpsertTable(
-            folder / "ledger", StructType.fromDDL(ledger), roles.keys, compact_every
-        )
-        self.errors = UpsertTable(
-            folder / "errors", StructType.fromDDL(errors), ["group"], compact_every
+        errors = StructType.fromDDL(
+            f"group {group_type}, n_rows BIGINT, rmse DOUBLE, mae DOUBLE, last_delivery_id BIGINT, "
+            f"sums ARRAY<{_SUMS}>"
         )
+        group_span = max(1, span // _GROUPS_PER_ROW_SPAN)
+        self.ledger = PartitionedTable(folder / "ledger", ledger, roles.keys[0], span)
+        self.errors = PartitionedTable(folder / "errors", errors, "group", group_span)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, or without one until the stream has caught up."""
@@ -65,48 +66,62 @@ class GroupErrorMonitor:
 
     def read(self) -> DataFrame:
         """One row per group that has counted rows: n_rows, rmse, mae and last_delivery_id."""
-        return self.errors.read().where("n_rows > 0").withColumnRenamed("group", self.roles.group)
+        return self.errors.read().drop("sums").withColumnRenamed("group", self.roles.group)
 
     def apply(self, scored: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. A replay after a stop makes only the missing commits."""
-        if not self.ledger.has_batch(batch_id):
-            self.ledger.upsert(self._winners(scored, list(self.roles.keys)), batch_id)
-        if not self.errors.has_batch(batch_id):
-            self.errors.upsert(self._changed_errors(batch_id), batch_id)
-
-    def _winners(self, scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The deliveries that are the newest of their row so far, with those that they replace."""
-        known = self.ledger.entries().join(scored.select(*keys).distinct(), keys, "left_semi")
-        replaced = latest_per_key(known, keys, DELIVERY_ID).select(
-            *keys, F.col(DELIVERY_ID).alias("replaced_id"), F.col("group").alias("replaced_group")
-        )
-        compared = latest_per_key(scored, keys, DELIVERY_ID).join(replaced, keys, "left")
-        return compared.where(f"replaced_id IS NULL OR replaced_id < {DELIVERY_ID}")
-
-    def _changed_errors(self, batch_id: int) -> DataFrame:
-        """The errors of the groups that a micro-batch touched; n_rows is 0 if it emptied one."""
-        entries = self.ledger.entries()
-        touched = (
-            entries.where(F.col(BATCH_ID) == batch_id)
-            .select(F.explode(F.array_compact(F.array("group", "replaced_group"))).alias("group"))
-            .distinct()
-        )
-        taken_back = entries.where("replaced_id IS NOT NULL").selectExpr(
-            f"replaced_id AS {DELIVERY_ID}", "true AS is_replaced"
-        )
-        # Both lookups are usually small enough to broadcast, and the ledger is then not shuffled.
-        members = lookup_join(
-            entries, touched, ["group"], [DELIVERY_ID], "inner", measured_bytes(touched)
+        if self.ledger.note().get(BATCH_ID, -1) < batch_id:
+            try:
+                self._update_ledger(scored.persist(), batch_id)
+            finally:
+                scored.unpersist()
+        if self.errors.note().get(BATCH_ID, -1) < batch_id:
+            self._update_errors(batch_id)
+
+    def _update_ledger(self, scored: DataFrame, batch_id: int) -> None:
+        """Keep each row's newest delivery, with the batch that brought it and the group it left."""
+        keys, partitions = list(self.roles.keys), self.ledger.partitions_of(scored)
+        known = self.ledger.read(partitions)
+        before = known.selectExpr(*keys, f"{DELIVERY_ID} AS replaced_id", "group AS replaced_group")
+        winners = (
+            latest_per_key(scored, keys, DELIVERY_ID)
+            .join(before, keys, "left")
+            .where(f"replaced_id IS NULL OR replaced_id < {DELIVERY_ID}")
+            .withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         )
-        marked = lookup_join(
-            members, taken_back, [DELIVERY_ID], [], "left", measured_bytes(taken_back), at_most=1
+        rows = latest_per_key(known.unionByName(winners.drop("replaced_id")), keys, DELIVERY_ID)
+        gathered = rows.repartition(self.ledger.partition)
+        self.ledger.rewrite(partitions, gathered, {BATCH_ID: batch_id})
+
+    def _update_errors(self, batch_id: int) -> None:
+        """Sum the ledger's rewritten partitions anew, for groups near those that they changed."""
+        rewritten = self.ledger.note()["rewritten"]
+        entries = self.ledger.read(rewritten)
+        touched = entries.where(F.col(BATCH_ID) == batch_id).select(
+            F.explode(F.array_compact(F.array("group", "replaced_group"))).alias("group")
         )
-        errors = (
-            marked.where("is_replaced IS NULL AND target IS NOT NULL")
-            .groupBy("group")
+        partitions = self.errors.partitions_of(touched)
+
+        fresh = (
+            entries.withColumns({"part": self.ledger.partition, "home": self.errors.partition})
+            .where(_is_among("home", partitions))
+            .dropna(subset=["group", "error"])
+            .groupBy("group", "part")
             .agg(
-                *error_metrics("target", "n_rows", "rmse", "mae"),
-                F.max(DELIVERY_ID).alias("last_delivery_id"),
+                F.count("*").alias("n"),
+                F.sum(F.col("error") * F.col("error")).alias("squares"),
+                F.sum(F.abs("error")).alias("magnitudes"),
+                F.max(DELIVERY_ID).alias("last"),
             )
         )
-        return touched.join(errors, "group", "left").fillna({"n_rows": 0})
+        stored = self.errors.read(partitions).select("group", F.inline("sums"))
+        sums = stored.where(~_is_among("part", rewritten)).unionByName(fresh)
+        errors = sums.groupBy("group").agg(
+            F.sum("n").alias("n_rows"),
+            F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"),
+            (F.sum("magnitudes") / F.sum("n")).alias("mae"),
+            F.max("last").alias("last_delivery_id"),
+            F.collect_list(F.struct(*sums.columns[1:])).alias("sums"),
+        )
+        gathered = errors.repartition(self.errors.partition)
+        self.errors.rewrite(partitions, gathered, {BATCH_ID: batch_id})

@@ -43,10 +43,6 @@ class UpsertTable:
             *((version / "rows").literal_path for version in versions)
         )
 
-    def entries(self) -> DataFrame:
-        """The stored rows with their batch_id, including those superseded since a compaction."""
-        return self._entries(self._live_versions())
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_versions()

@@ -5,11 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curvefold.jobs import monitoring, monitoring_sql, tables
+from curvefold.models.model import Model
+from curvefold.roles import Roles
+from curvefold.sources.partitioned import PartitionedTable
 from curvefold.streaming.group_errors import GroupErrorMonitor
 from curvefold.streaming.monitors import (
     STATE_SETTINGS,
+    append_to_table,
     keep_current,
     read_deliveries,
     running_statistics,
@@ -51,14 +56,23 @@ def inbox(odd_dir, tmp_path) -> Inbox:
     return Inbox(odd_dir, tmp_path / "study")
 
 
-def _stop_after_next_commit(monkeypatch) -> None:
-    upsert = UpsertTable.upsert
+def _stop_in_the_next_batch(monkeypatch) -> None:
+    """Fail right after a batch's first commit or, if Spark commits it, while its rows are written."""
 
-    def upsert_and_stop(table, changes, batch_id):
-        upsert(table, changes, batch_id)
-        raise RuntimeError("stopped for the test")
+    def then_stop(commit):
+        def commit_and_stop(*arguments):
+            commit(*arguments)
+            raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(UpsertTable, "upsert", upsert_and_stop)
+        return commit_and_stop
+
+    def append_some_rows(stream, folder):
+        is_written = F.spark_partition_id() < 5
+        return append_to_table(stream.where(F.assert_true(is_written).isNull()), folder)
+
+    monkeypatch.setattr(UpsertTable, "upsert", then_stop(UpsertTable.upsert))
+    monkeypatch.setattr(PartitionedTable, "rewrite", then_stop(PartitionedTable.rewrite))
+    monkeypatch.setattr("curvefold.streaming.monitors.append_to_table", append_some_rows)
 
 
 @each_stream
@@ -70,17 +84,16 @@ def test_restarts_neither_lose_nor_double_deliveries(
     assert_same_table(job(spark, inbox.path, folder.path), run_sql(sql, inbox.path))
 
     inbox.deliver(30, 90)
-    if job is not monitoring.stream_predict:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            _stop_after_next_commit(patch)
-            job(spark, inbox.path, folder.path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        _stop_in_the_next_batch(patch)
+        job(spark, inbox.path, folder.path)
     inbox.deliver(70, None)
     assert_same_table(job(spark, inbox.path, folder.path), run_sql(sql, odd_dir))
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 @pytest.mark.parametrize("order", ["ascending", "descending"])
-def test_corrections_are_taken_back_across_batches_and_compactions(
+def test_corrections_are_taken_back_across_batches_and_partitions(
     spark, odd_dir, inbox, folder, order
 ):
     inbox.deliveries = inbox.deliveries.sort_by([("delivery_id", order)])
@@ -92,13 +105,47 @@ def test_corrections_are_taken_back_across_batches_and_compactions(
         spark, str(inbox.files), tables.SCHEMAS["incoming_points"], max_files_per_batch=1
     )
     monitor = GroupErrorMonitor(
-        stream, tables.saved_leader(spark, odd_dir), tables.CORE_ROLES, folder, compact_every=3
+        stream, tables.saved_leader(spark, odd_dir), tables.CORE_ROLES, folder, span=64
     )
     monitor.start().awaitTermination()
     assert len(list(monitor.errors.folder.versions())) == 5
     assert_same_table(monitor.read(), run_sql(monitoring_sql.FORMULATION_ERRORS, odd_dir))
 
 
+def test_a_one_row_batch_reads_as_much_after_ten_times_the_history(spark, folder, monkeypatch):
+    def rows_read(n_deliveries: int) -> int:
+        history = spark.range(n_deliveries).selectExpr(
+            "id AS row_id", "id AS delivery_id", "if(id % 3 = 0, 0, 1 + id DIV 10) AS group", "2D AS error"
+        )
+        roles, model = Roles(("row_id",), "group", (), "error"), Model("m", "linear", ())
+        monitor = GroupErrorMonitor(history, model, roles, folder / str(n_deliveries), span=1000)
+        monitor.apply(history, 0)
+        counts, read = [], PartitionedTable.read
+
+        def counted(table, partitions):
+            counts.append(read(table, partitions).count())
+            return read(table, partitions)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(PartitionedTable, "read", counted)
+            correction = {"delivery_id": F.lit(10**6).cast("bigint"), "error": F.lit(-5.0)}
+            monitor.apply(history.where("row_id = 3").withColumns(correction), 1)
+        n_rows = n_deliveries // 3
+        expected = (0, n_rows, (4 + 21 / n_rows) ** 0.5, 2 + 3 / n_rows, 10**6)
+        assert tuple(monitor.read().where("group = 0").first()) == pytest.approx(expected)
+        return sum(counts)
+
+    assert rows_read(30_000) == rows_read(3000) < 2200
+
+
+def test_an_upsert_table_keeps_the_newest_rows_across_compactions(spark, folder):
+    batches = [spark.range(at, at + 2).withColumn("value", F.lit(at)) for at in range(4)]
+    table = UpsertTable(folder, batches[0].schema, ["id"], compact_every=2)
+    for batch_id, batch in enumerate(batches):
+        table.upsert(batch, batch_id)
+    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+
+
 def test_a_running_stream_keeps_its_table_current_with_its_state_on_disk(spark, inbox, folder):
     stream = read_deliveries(spark, str(inbox.files), tables.SCHEMAS["incoming_points"])
     statistics = running_statistics(stream, [*tables.CORE_FEATURES, tables.TARGET])
