@@ -183,11 +183,6 @@ def predictions_by_model(
     return scored.select(*map(named, keep), F.explode(by_id).alias("model_id", PREDICTION))
 
 
-def as_scorer(model: Model) -> Scorer:
-    """A model as a black box."""
-    return lambda batch: model.predict(batch[list(model.features)].to_numpy())
-
-
 def call_scorer(scorer: Scorer, matrix: np.ndarray, features: Sequence[str]) -> np.ndarray:
     """Give a scorer a batch with named columns, and take its last output as doubles."""
     outputs = np.asarray(scorer(pd.DataFrame(matrix, columns=list(features))))
