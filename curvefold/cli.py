@@ -1,4 +1,4 @@
-"""The command line: run a study, apply a saved model, or run one of the ready-made jobs."""
+"""The command line: run a study, apply or explain a saved model, or run one of the ready-made jobs."""
 
 import argparse
 import inspect
@@ -19,13 +19,16 @@ from curvefold.jobs import (
     searching,
 )
 from curvefold.models.scoring import predict
+from curvefold.operators.features import with_absent_features
 from curvefold.operators.importance import BY_METALEARNER, BY_RMSE
 from curvefold.operators.search import Budget
 from curvefold.operators.selection import SelectionSettings
+from curvefold.saved_model import SavedModelExplainer, score_text_files
 from curvefold.session import build_session
 from curvefold.sources.folders import Folder
 from curvefold.sources.lines import read_lines
 from curvefold.sources.model_store import load_model
+from curvefold.sources.text_sets import current_sets
 from curvefold.study import StudySettings, run_study
 
 _JOB_MODULES = (
@@ -55,7 +58,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _budget(options: argparse.Namespace, stage: str, default: Budget) -> Budget:
     max_models = getattr(options, f"{stage}_models")
     max_secs = getattr(options, f"{stage}_secs")
-    return default if max_models is None and max_secs is None else Budget(max_models, max_secs)
+    if max_models is None and max_secs is None:
+        return default
+    return Budget(max_models, max_secs, options.patience)
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,6 +71,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
         short_search=_budget(options, "short", SelectionSettings.short_search),
         long_search=_budget(options, "long", SelectionSettings.long_search),
         inner_folds=options.inner_folds,
+        compete=options.compete,
         weighting=options.weighting,
         signed_linear=not options.unsigned_linear,
         threshold=options.threshold,
@@ -82,6 +88,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
         n_centres=options.centres,
         sparse_attributions=options.sparse,
         dependence_pairs=tuple(map(tuple, options.dependence)),
+        group_position=options.group_position,
+        text_labels=options.text_labels,
     )
     with Folder(spark, options.output).new_version() as folder:
         errors = run_study(read_lines(spark, options.input), settings, folder)
@@ -90,9 +98,26 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    predict(
-        spark.read.parquet(options.input), load_model(Folder(spark, options.model))
-    ).write.parquet(options.result)
+    model = load_model(Folder(spark, options.model))
+    if options.text:
+        lines, folder = read_lines(spark, options.input), Folder(spark, options.result)
+        score_text_files(lines, model, folder, options.keep)
+    else:
+        rows = with_absent_features(spark.read.parquet(options.input), model.features)
+        predict(rows, model).write.parquet(options.result)
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    model, output = Folder(spark, options.model), Folder(spark, options.output)
+    background = Folder(spark, options.background) if options.background else None
+    explainer = SavedModelExplainer(model, output, options.keys, background)
+    explainer.request(spark.read.parquet(options.input))
+    print(f"The reports are in {explainer.write_reports(options.dependence).path}")
+
+
+def _sets(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in current_sets(Folder(spark, options.output)):
+        print(folder.path)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,9 +135,11 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
     add = study.add_argument
     add("input", help="a tab-separated file with a header, or a folder of them")
     add("output", help="the folder for the study; every run adds a version")
-    add("--group", required=True, type=str.lower, help="the integer column that tells curves apart")
-    add("--time", required=True, type=str.lower, help="the column along which a curve runs")
-    add("--target", required=True, type=str.lower, help="the column to predict")
+    add("--group", type=str.lower, help="the integer column that tells curves apart")
+    add("--text-labels", action="store_true", help="accept any text in that column")
+    add("--group-position", type=int, default=1, help="without --group: the field of the label")
+    add("--time", type=str.lower, help="the column along which a curve runs; else the line order")
+    add("--target", type=str.lower, help="the column to predict; else each file's last")
     add("--seed", type=int, default=SelectionSettings.seed)
     add("--trials", type=int, default=SelectionSettings.n_trials, help="the most splits to try")
     add(
@@ -141,6 +168,7 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
         default=0,
         help="select with an ensemble stacked on this many folds",
     )
+    add("--compete", action="store_true", help="let ensembles and single models compete to select")
     add(
         "--weighting",
         choices=[BY_METALEARNER, BY_RMSE],
@@ -185,6 +213,7 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
     ):
         add(f"--{stage}-models", type=int, help=f"the most candidates for the search on {what}")
         add(f"--{stage}-secs", type=float, help=f"the most seconds for the search on {what}")
+    add("--patience", type=int, help="end such a search after this many generations without gain")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,11 +224,28 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(run=_study)
     _add_study_options(study)
 
-    apply = commands.add_parser("predict", help="score a Parquet table with a saved model")
+    apply = commands.add_parser("predict", help="score a table or text files with a saved model")
     apply.set_defaults(run=_predict)
-    apply.add_argument("model", help="the folder of a saved model")
-    apply.add_argument("input", help="a Parquet table with the model's features")
-    apply.add_argument("result", help="a new Parquet table for its rows with their predictions")
+    add = apply.add_argument
+    add("model", help="the folder of a saved model")
+    add("input", help="a Parquet table; features that it lacks are missing")
+    add("result", help="a new Parquet table, or for text a folder of predictions and quarantine")
+    add("--text", action="store_true", help="the input is a tab-separated file or a folder of them")
+    add("--keep", nargs="+", default=[], type=str.lower, help="fields to show beside a prediction")
+
+    explain = commands.add_parser("explain", help="explain a table's rows under a saved model")
+    explain.set_defaults(run=_explain)
+    add = explain.add_argument
+    add("model", help="the folder of a saved model")
+    add("input", help="a Parquet table; only rows that the output lacks are computed")
+    add("output", help="the folder for attributions, predictions and reports")
+    add("--keys", nargs="+", required=True, help="the columns that identify a row")
+    add("--background", help="a folder with stored centres; else the model's own")
+    add("--dependence", nargs=2, action="append", default=[], metavar="FEATURE")
+
+    sets = commands.add_parser("sets", help="list the current text sets of a study or an export")
+    sets.set_defaults(run=_sets)
+    sets.add_argument("output", help="the folder that holds its versions")
 
     job = commands.add_parser("job", help="run a ready-made job on a folder of drug-release tables")
     job.set_defaults(run=_job)

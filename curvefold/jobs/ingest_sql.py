@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the ingest jobs."""
 
 from curvefold.jobs.tables import CORE_FEATURES
-from curvefold.jobs.tables_sql import CORE_VALUES, FINITE_COUNTS, PROFILE, finite
+from curvefold.jobs.tables_sql import CORE_VALUES, FINITE_COUNTS, PROFILE, finite, scored_by_leader
 
 
 def _field(name: str) -> str:
@@ -166,3 +166,25 @@ UNION ALL
 SELECT row_id, 'kept', NULL, formulation_no, {finite("time_days")}, {finite("q_perc")}, n_all::INT
 FROM release_points JOIN finite_counts USING (row_id) ANTI JOIN delivered USING (row_id)
 """
+
+SCORED_RECORDS = f"""
+WITH RECURSIVE {_body("source_lines")},
+records AS MATERIALIZED (
+    SELECT row_number() OVER () AS record_no, file_name, line_no,
+           if({_missing(_field("formulation_no"))}, NULL, {_field("formulation_no")}) AS group_label,
+           {", ".join(f"{_number(_field(name))} AS {name}" for name in (*CORE_FEATURES, "q_perc"))}
+    FROM body WHERE is_record),
+{scored_by_leader("records", "record_no")}
+SELECT file_name, line_no, group_label, time_days, q_perc,
+       ({len(CORE_FEATURES)} - list_count({CORE_VALUES}))::INT AS n_missing, prediction
+FROM scored WHERE n_missing < {len(CORE_FEATURES)}
+"""
+
+GROUPS_BY_POSITION = f"""
+WITH {_body("source_lines")}
+SELECT fields[1] AS group_label, count(*) AS n_rows, avg({_number("fields[-1]")}) AS target_mean
+FROM body
+WHERE is_record AND len(fields) > 1 AND NOT {_missing("fields[1]")}
+    AND {_number("fields[-1]")} IS NOT NULL
+GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ from curvefold.operators.search import Budget, ModelSearch, search_and_stack
 from curvefold.operators.selection import SelectionSettings, Trial
 from curvefold.operators.splits import draw_splits
 from curvefold.operators.training import Trainer, cached_for_training
+from curvefold.plans.bounded import local_table
 from curvefold.plans.workspace import checkpointed, new_output, output_folder
 from curvefold.roles import Roles
 from curvefold.sources import fold_files
@@ -261,6 +262,42 @@ def select_features_stacked(
     )
 
 
+def select_features_by_leader(
+    spark: SparkSession, data_dir: str, output: str | None = None, inner_folds: int = 3
+) -> DataFrame:
+    """Let single models and two ensembles compete on held-out error; the leader selects features.
+
+    Every model's score for every feature is listed. ``weight`` is a model's coefficient in the
+    leader, and an ensemble's ``contribution`` is the weighted total over its base models.
+    """
+    points = tables.usable_points(spark, data_dir, wide=True)
+    settings = replace(SELECTION, inner_folds=inner_folds, compete=True)
+    with new_output(spark, output, "select_features_by_leader") as folder:
+        chosen = selection.select_features(points, tables.wide_roles(points), settings, folder)
+    leader = chosen.model
+    weights = leader.coefficients if leader.bases else {}
+    standings = [
+        (own.model_id, own.model.family, own.rmse, own.model is leader, weights.get(own.model_id))
+        for own in chosen.trial.search.results
+    ]
+    schema = "model_id STRING, family STRING, holdout_rmse DOUBLE, is_leader BOOLEAN, weight DOUBLE"
+    singles, ensembles = chosen.log.single_importances(), chosen.log.ensemble_scores()
+    scores = singles.selectExpr(
+        "model_id", "feature", "contribution", "scaled_importance AS score"
+    ).union(ensembles.select("ensemble_id", "feature", "total", "score"))
+    return scores.join(local_table(spark, standings, schema), "model_id").select(
+        "model_id",
+        "feature",
+        "family",
+        "holdout_rmse",
+        "is_leader",
+        "weight",
+        "contribution",
+        "score",
+        (F.col("is_leader") & is_selected(settings.threshold)).alias("selected"),
+    )
+
+
 def search_within_time_budget(
     spark: SparkSession,
     data_dir: str,
@@ -268,27 +305,28 @@ def search_within_time_budget(
     trial_secs: float = 45,
     long_secs: float = 600,
     cv_secs: float = 1200,
-    min_gain: float | None = 0.05,
+    patience: int | None = 3,
 ) -> DataFrame:
     """Select features and search on them within wall-clock budgets, and list both leaderboards.
 
     The budgets are for each split trial, for the long search on the best split and for the
-    cross-validated search. The last two end early once a generation of candidates lowers the best
-    RMSE by no more than ``min_gain``; with None they use all their time. The model of rank 1 in
-    stage 'cv' is the one that is saved.
+    cross-validated search. Each finishes one model of every family, and then draws candidates until
+    its time is up, or until ``patience`` generations in a row have brought no better model; with
+    None it uses all its time. ``stop_reason`` says which it was, and ``cancelled`` names the fits
+    that were cut off. The model of rank 1 in stage 'cv' is the one that is saved.
     """
     points = tables.usable_points(spark, data_dir, wide=True)
     folds = assign_folds(points, CORE_ROLES, N_FOLDS)
     settings = replace(
         SELECTION,
-        short_search=replace(SELECTION.short_search, max_secs=trial_secs),
-        long_search=Budget(max_secs=long_secs, min_gain=min_gain),
+        short_search=Budget(max_secs=trial_secs, patience=patience),
+        long_search=Budget(max_secs=long_secs, patience=patience),
     )
     with new_output(spark, output, "search_within_time_budget") as folder:
         chosen = selection.select_features(
-            points, tables.wide_roles(points), settings, folder / "selection"
+            points, tables.wide_roles(points), settings, folder / "selection", folds.n_rows
         )
-        budget = Budget(max_secs=cv_secs, min_gain=min_gain)
+        budget = Budget(max_secs=cv_secs, patience=patience)
         final = search_and_stack(
             folds.attach(points),
             chosen.roles,
@@ -309,4 +347,15 @@ def release_study(
     See ``curvefold.study.run_study`` for what it stores.
     """
     with new_output(spark, output, "release_study") as folder:
+        errors = run_study(tables.read(spark, data_dir, "source_lines"), settings, folder)
+    return errors.drop("target_mean")
+
+
+def study_by_position(
+    spark: SparkSession, data_dir: str, output: str | None = None, group_position: int = 1
+) -> DataFrame:
+    """The whole study without any column name: each file's last field is the target, the one at
+    ``group_position`` holds a label of any text, and the others are features."""
+    settings = StudySettings(selection=SELECTION, n_folds=N_FOLDS, group_position=group_position)
+    with new_output(spark, output, "study_by_position") as folder:
         return run_study(tables.read(spark, data_dir, "source_lines"), settings, folder)

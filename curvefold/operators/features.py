@@ -28,6 +28,13 @@ def project(rows: DataFrame, roles: Roles, *extra: str) -> DataFrame:
     return rows.selectExpr(*map(quoted, dict.fromkeys([*roles.table_columns, *extra])))
 
 
+def with_absent_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add as missing any feature that the table has no column for."""
+    present = {name.lower() for name in rows.columns}
+    absent = (name for name in features if name.lower() not in present)
+    return rows.selectExpr("*", *(f"double(NULL) AS {quoted(name)}" for name in absent))
+
+
 def attach_by_key(rows: DataFrame, other: DataFrame, roles: Roles) -> DataFrame:
     """Put labels or predictions that are kept apart beside their rows; other rows drop out."""
     shared = [name for name in other.columns if name in rows.columns and name not in roles.keys]

@@ -51,7 +51,7 @@ def curves(
     errors: Mapping[str, str] | None = None,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Put each group's rows in time order: add point_no, from 1, and n_points.
+    """Put each group's rows in time order, or else key order: add point_no, from 1, and n_points.
 
     A curve stays a set of rows, not an array, so that it may be of any length.
 
@@ -64,7 +64,6 @@ def curves(
         name: F.pow(named(column) - named(roles.target), 2) for name, column in errors.items()
     }
     sums = {"n_points": F.lit(1), **squares}
-    numbered = number_rows(
-        rows, [roles.group], [roles.time, *roles.keys], "point_no", sums, at_most
-    )
+    order = [name for name in (roles.time, *roles.keys) if name]
+    numbered = number_rows(rows, [roles.group], order, "point_no", sums, at_most)
     return numbered.withColumns({name: F.sqrt(F.col(name) / F.col("n_points")) for name in errors})

@@ -8,14 +8,15 @@ that the spread can be judged.
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curvefold.models.model import Model
+from curvefold.models.model import ENSEMBLE, Model
 from curvefold.models.moments import total
 from curvefold.models.scoring import predictions_by_model
-from curvefold.models.stacking import BEST_OF_FAMILY, fit_metalearner, stack
+from curvefold.models.stacking import ALL_MODELS, BEST_OF_FAMILY, fit_metalearner, stack
 from curvefold.operators.candidates import Candidate, random_candidates
 from curvefold.operators.features import require_features, with_forced
-from curvefold.operators.folds import SIDE, TEST, TRAIN, assign_folds
+from curvefold.operators.folds import TRAIN, assign_folds
 from curvefold.operators.importance import BY_METALEARNER, ModelLog, rank_scores
 from curvefold.operators.metrics import regression_metrics
 from curvefold.operators.search import Budget, ModelSearch
@@ -47,6 +48,8 @@ class SelectionSettings:
         inner_folds: With 0, the best single model scores the features. With 2 or more, each
             family's best model is stacked on that many folds of the training side, and the
             ensemble scores them by ``weighting`` and ``signed_linear`` as in ``ModelLog``.
+        compete: With inner folds, also stack all models, and let whichever single model or
+            ensemble has the lowest held-out error score the features.
         threshold: Features must score strictly above it.
         include: Features that are kept, and come first, whatever their score.
     """
@@ -58,6 +61,7 @@ class SelectionSettings:
     short_search: Budget = Budget(max_models=3)
     long_search: Budget = Budget(max_models=6)
     inner_folds: int = 0
+    compete: bool = False
     weighting: str = BY_METALEARNER
     signed_linear: bool = True
     threshold: float = 0.01
@@ -120,7 +124,7 @@ class Selection:
     Attributes:
         roles: With the forced features and then the selected ones by descending score.
         ranking: One row per feature: score, feature_rank and selected.
-        log: What the ensemble and its base models report; None if a single model decided.
+        log: What the ensembles and their base models report; None if nothing was stacked.
     """
 
     roles: Roles
@@ -131,51 +135,51 @@ class Selection:
     log: ModelLog | None
 
 
-def _stack_family_bests(
+def _stack_on_training_side(
     cached: DataFrame, roles: Roles, trial: Trial, settings: SelectionSettings, folder: Folder
-) -> tuple[Model, float, ModelLog]:
-    """An ensemble of each family's best, fitted on the training side, with its RMSE and log."""
-    members = trial.search.ensemble_members()[BEST_OF_FAMILY]
-    bases = {
-        result.model_id: result.model
-        for result in trial.search.results
-        if result.model_id in members
-    }
+) -> list[Model]:
+    """Ensembles of the trial's models, whose weights come from folds of the training side."""
+    members = trial.search.ensemble_members()
+    kinds = [ALL_MODELS, BEST_OF_FAMILY] if settings.compete else [BEST_OF_FAMILY]
+    fitted = {result.model_id: result.model for result in trial.search.results}
+    bases = {model_id: fitted[model_id] for kind in kinds for model_id in members[kind]}
     training = cached.where(trial.split.side == TRAIN)
     folded = assign_folds(training, roles, settings.inner_folds).attach(training)
     inner = ModelSearch.on_folds(folded, roles, folder / "inner_folds", refit=False)
     inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
     model_ids, by_fold = inner.prediction_moments()
-    metalearner = fit_metalearner(total(by_fold.values()), model_ids, members)
-    ensemble = stack(BEST_OF_FAMILY, metalearner, bases)
+    moments = total(by_fold.values())
+    return [stack(kind, fit_metalearner(moments, model_ids, members[kind]), bases) for kind in kinds]
 
-    models = {**bases, ensemble.model_id: ensemble}
-    scored = predictions_by_model(
-        trial.split.attach(cached), models, [roles.target, SIDE], FEATURES
-    )
-    errors = regression_metrics(scored, roles.target, ["model_id", SIDE], "rmse").collect()
-    rmse = {(model_id, side): value for model_id, side, value in errors}
-    reports = [
-        (model, rmse[model_id, TRAIN], rmse[model_id, TEST]) for model_id, model in models.items()
-    ]
-    return (
-        ensemble,
-        rmse[ensemble.model_id, TEST],
-        ModelLog.of(folder.spark, reports, settings.signed_linear),
-    )
+
+def _log_of(
+    ensembles: list[Model], cached: DataFrame, roles: Roles, trial: Trial, signed_linear: bool
+) -> ModelLog:
+    """What ensembles and their base models report, with their errors on both sides."""
+    models = {model.model_id: model for top in ensembles for model in (*top.bases, top)}
+    training = cached.where(trial.split.side == TRAIN)
+    scored = predictions_by_model(training, models, [roles.target], FEATURES)
+    train_rmse = dict(regression_metrics(scored, roles.target, ["model_id"], "rmse").collect())
+    results = (result for result in trial.search.results if result.model_id in models)
+    reports = [(result.model, train_rmse[result.model_id], result.rmse) for result in results]
+    return ModelLog.of(cached.sparkSession, reports, signed_linear)
 
 
 def select_features(
-    rows: DataFrame, roles: Roles, settings: SelectionSettings, folder: Folder
+    rows: DataFrame,
+    roles: Roles,
+    settings: SelectionSettings,
+    folder: Folder,
+    n_rows: int | None = None,
 ) -> Selection:
-    """Find the features that matter in usable rows.
+    """Find the features that matter in usable rows, of which there are ``n_rows`` if that is known.
 
-    The folder receives the ``trials``, the winning ``split`` as text, the ten best models as
-    ``leaderboard``, the deciding ``model`` and the ``ranking``.
+    The folder receives the ``trials``, the winning ``split`` as text, the ten best models (or
+    all that compete) as ``leaderboard``, the deciding ``model`` and the ``ranking``.
     """
     require_features(roles, settings.include)
     spark, log = rows.sparkSession, None
-    with cached_for_training(rows, roles) as cached:
+    with cached_for_training(rows, roles, n_rows=n_rows) as cached:
         trial, _ = search_splits(cached, roles, settings, folder)
         sides = trial.split.attach(spread(rows, roles.keys))
         concurrently(
@@ -186,16 +190,21 @@ def select_features(
             ],
         )
         if settings.inner_folds:
-            model, rmse, log = _stack_family_bests(cached, roles, trial, settings, folder)
-            scores = dict(
-                log.ensemble_scores(settings.weighting).select("feature", "score").collect()
-            )
-        else:
-            model, rmse = trial.search.leader.model, trial.search.leader.rmse
-            scores = model.scaled_importances
+            ensembles = _stack_on_training_side(cached, roles, trial, settings, folder)
+            trial.search.add_fitted(ensembles)
+            log = _log_of(ensembles, cached, roles, trial, settings.signed_linear)
+    contenders = trial.search.results
+    if settings.inner_folds and not settings.compete:
+        contenders = [result for result in contenders if result.model.family == ENSEMBLE]
+    model, rmse = contenders[0].model, contenders[0].rmse
+    if model.family == ENSEMBLE:
+        fused = log.ensemble_scores(settings.weighting).where(F.col("ensemble_id") == model.model_id)
+        scores = dict(fused.select("feature", "score").collect())
+    else:
+        scores = model.scaled_importances
     ranked = rank_scores(scores, settings.threshold)
     save_model(model, folder / "model")
-    folder.write_table("leaderboard", trial.search.leaderboard(10))
+    folder.write_table("leaderboard", trial.search.leaderboard(None if settings.compete else 10))
     ranking = folder.write_table("ranking", local_table(spark, ranked, _RANKING_SCHEMA))
     selected = [entry.feature for entry in ranked if entry.selected]
     return Selection(

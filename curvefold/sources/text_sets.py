@@ -1,9 +1,9 @@
 """Training and test sets as tab-separated text, for tools outside Spark.
 
-Every file has a header, missing values are empty, and doubles come back bit for bit.
+Every file has a header, missing values are empty, and labels and doubles come back unchanged.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,13 @@ from curvefold.sources.folders import Folder
 # The two widths in which folds are kept: with all features, and with the selected ones.
 FULL, REDUCED = "full", "reduced"
 
-_FORMAT = {"sep": "\t", "header": True}
+_FORMAT = {
+    "sep": "\t",
+    "header": True,
+    "quote": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -49,6 +55,22 @@ def read_sets(folder: Folder) -> DataFrame:
     return read_delimited(folder.spark, folder.literal_path, schema)
 
 
+def current_sets(output: Folder) -> Iterator[Folder]:
+    """The folder of every text set in a job's newest complete version, for tools outside Spark.
+
+    Earlier versions stay beside it, so such tools must not simply read all that is in ``output``.
+    """
+
+    def walk(folder: Folder, in_sets: bool) -> Iterator[Folder]:
+        in_sets, below = in_sets or (folder / _SCHEMA_FILE).exists(), folder.subfolders()
+        if in_sets and not below:
+            yield folder
+        for subfolder in below:
+            yield from walk(subfolder, in_sets)
+
+    return walk(output.latest_version(), False)
+
+
 def write_split(rows: DataFrame, roles: Roles, folder: Folder) -> None:
     """Write the two sides of a split apart, as ``side=train`` and ``side=test``."""
     write_sets(rows, roles, folder, [SIDE])

@@ -1,5 +1,7 @@
 """Backgrounds and Shapley values, against Shapley's own formula."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,9 +89,9 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize(
-    ("n_features", "broadcast_bytes"), [(1, "1000000"), (9, "1000000"), (5, "400")]
+    ("n_features", "broadcast_bytes", "black_box"),
+    [*product((1, 9, 12), ["1000000"], (False, True)), (5, "400", False)],
 )
-@pytest.mark.parametrize("black_box", [False, True])
 def test_both_explainers_are_exact_with_a_whole_or_divided_background(
     spark, n_features, broadcast_bytes, black_box
 ):
@@ -109,6 +111,15 @@ def test_both_explainers_are_exact_with_a_whole_or_divided_background(
     )
 
 
+def test_a_black_box_is_refused_rather_than_sampled_or_cut(spark):
+    model, *case = _random_case(17, depth=1)
+    with pytest.raises(ValueError, match="pass n_coalitions"):
+        _explain(spark, kernel_shapley, model.predict, *case)
+    with session_settings(spark, {limits.BROADCAST_BYTES: "400"}):
+        with pytest.raises(ValueError, match="smaller background"):
+            _explain(spark, kernel_shapley, model.predict, *case, n_coalitions=2048)
+
+
 def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
     model, matrix, background, weights = _random_case(14, depth=5)
     exact = np.vstack(
@@ -121,13 +132,27 @@ def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
         matrix,
         background,
         weights,
+        n_coalitions=2048,
     )
     estimate = np.vstack(result["attributions"])
     assert np.abs(estimate - exact).sum() < 0.1 * np.abs(exact).sum()
     assert estimate.sum(axis=1) == pytest.approx(exact.sum(axis=1))
 
 
-@pytest.mark.parametrize("n_features", [9, 14])
+@pytest.mark.parametrize("depth", [12, 13, 14])
+def test_sparse_attributions_start_from_exact_ones_at_any_depth(spark, depth):
+    model, matrix, background, weights = _random_case(depth, depth=3)
+    coalitions = Coalitions.draw(depth, 2048, seed=1)
+    exact = np.array([shapley_values(model.predict, row, background, weights) for row in matrix])
+    mixed = np.where(coalitions.masks[:, None], matrix[:, None, None], background)
+    worths = model.predict(mixed.reshape(-1, depth)).reshape(mixed.shape[:-1])
+    gains = np.average(worths - model.predict(background), axis=2, weights=weights)
+    result = _explain(spark, model_shapley, model, matrix, background, weights, sparse=True)
+    expected = coalitions.sparsify(exact, coalitions.unexplained(exact, gains))
+    assert np.vstack(result["attributions"]) == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize("n_features", [9, 11])
 def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(spark, n_features):
     model, *case = _random_case(n_features, depth=3)
     from_trees = np.vstack(
@@ -197,6 +222,22 @@ def test_rare_rows_get_centres_of_their_own_when_few_rows_differ(spark, n_rows,
     assert sorted(kmeans_centres(rows, ["a", "b"], k=5).counts) == counts
 
 
+def test_the_centres_do_not_depend_on_the_layout(spark, study_dir):
+    points = tables.core_points(spark, study_dir)
+    one, other = (
+        kmeans_centres(points.repartition(n_parts), CORE_FEATURES, k=10, keys=["row_id"])
+        for n_parts in (2, 4)
+    )
+    assert list(one.counts) == list(other.counts)
+    np.testing.assert_allclose(one.values, other.values, rtol=1e-9, atol=1e-9)
+
+
+def test_stored_centres_are_reused(spark, odd_dir, folder, monkeypatch):
+    fresh = explaining.explain_saved_model(spark, odd_dir, folder.path).toArrow()
+    monkeypatch.delattr(explaining, "kmeans_centres")
+    assert_same_table(explaining.explain_saved_model(spark, odd_dir, background=folder.path), fresh)
+
+
 def _assert_exact(
     result: pd.DataFrame,
     model: Model,

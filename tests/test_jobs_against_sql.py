@@ -82,6 +82,7 @@ JOBS_WITH_SQL = [
     (scoring.save_and_load_model, scoring_sql.RELOADED_MODELS),
     (scoring.keep_features, scoring_sql.KEPT_FEATURES),
     (scoring.predict, scoring_sql.LEADER_PREDICTIONS),
+    (scoring.score_source_files, ingest_sql.SCORED_RECORDS),
     (scoring.score_with, scoring_sql.FIRST_ORDER_PREDICTIONS),
     (scoring.regression_metrics, scoring_sql.ERRORS_BY_METHOD),
     (scoring.saved_model_leaderboard, scoring_sql.SAVED_MODEL_RANKING),

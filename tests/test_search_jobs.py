@@ -230,11 +230,31 @@ def test_stacked_selection_fuses_what_the_saved_ensemble_reports(
     assert (result["contribution"][result["feature"].map(odd_points.nunique() <= 1)] == 0).all()
 
 
-def test_a_search_without_time_still_ends_with_a_saved_model(spark, odd_dir, folder):
-    board = frame(searching.search_within_time_budget(spark, odd_dir, folder.path, 0, 0, 0))
-    assert set(board["family"]) == {"linear", "ensemble"} and set(board["stage"]) == {
-        "holdout",
-        "cv",
-    }
+def test_single_models_and_ensembles_compete_to_select(spark, study_dir, folder):
+    result = frame(searching.select_features_by_leader(spark, study_dir, folder.path))
+    board = result.drop_duplicates("model_id").sort_values(["holdout_rmse", "model_id"])
+    assert len(result) == 300 * len(board) and (board["family"] == "ensemble").sum() == 2
+    assert FAMILIES < set(board["family"]) and list(board["is_leader"]) == [True] + [False] * 7
+    assert (result["selected"] == (result["is_leader"] & (result["score"] > 0.01))).all()
+    assert "time_days" in set(result["feature"][result["selected"]])
+
+    stored = folder.latest_version()
+    leader, held_out = load_model(stored / "model"), frame(read_sets(stored / "split"))
+    held_out_rmse = _model_rmse(leader, held_out[held_out["side"] == "test"])
+    assert held_out_rmse == pytest.approx(board["holdout_rmse"].min()) and held_out_rmse < 17
+    assert stored.read_table("leaderboard").count() == len(board)
+    bases = result.dropna(subset="weight")
+    assert set(bases["model_id"]) == {base.model_id for base in leader.bases}
+    totals = (bases["weight"] * bases["contribution"]).groupby(bases["feature"]).sum()
+    own = result[result["is_leader"]].set_index("feature")["contribution"]
+    assert totals.to_dict() == pytest.approx(own[totals.index].to_dict())
+
+
+def test_timed_searches_go_on_until_their_time_is_up_and_say_so(spark, odd_dir, folder, monkeypatch):
+    monkeypatch.setattr(searching, "SELECTION", replace(searching.SELECTION, n_trials=1))
+    board = frame(searching.search_within_time_budget(spark, odd_dir, folder.path, 20, 1, 1, None))
+    for _, stage in board.groupby("stage"):
+        assert FAMILIES <= set(stage["family"]) and set(stage["stop_reason"]) == {"out_of_time"}
+    assert set(board["stage"]) == {"holdout", "cv"} and (board["stage"] == "holdout").sum() > 3
     best = board.query("stage == 'cv' and model_rank == 1")["model_id"].item()
     assert load_model(folder.latest_version() / "search" / "model").model_id == best

@@ -9,14 +9,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from curvefold.jobs import explaining, ingest, ingest_sql, scoring, tables
+from curvefold.jobs import (
+    explaining,
+    ingest,
+    ingest_sql,
+    resampling,
+    resampling_sql,
+    scoring,
+    tables,
+)
 from curvefold.plans.bounded import local_table
 from curvefold.roles import Roles
 from curvefold.sources.attribution_store import AttributionStore
 from curvefold.sources.lines import read_lines, storable_names
 from curvefold.sources.model_store import load_model, save_model
 from curvefold.sources.study_table import StudyTable
-from curvefold.sources.text_sets import read_delimited, read_sets, write_folds
+from curvefold.sources.text_sets import current_sets, read_delimited, read_sets, write_folds
 from tests.support import assert_same_table, run_sql, session_settings
 
 
@@ -157,6 +165,32 @@ def test_deliveries_merge_alike_in_any_order_and_a_failed_merge_changes_nothing(
     )
 
 
+def test_a_merge_rewrites_only_partitions_with_a_newer_delivery(spark, folder, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(-500, 500).selectExpr("id", "0D AS a", "1D AS b").write.parquet(source)
+    table = StudyTable(folder, "id", span=100)
+    table.clone(source)
+    spark.range(5).write.parquet(source, mode="overwrite")
+    before = set(table.read().inputFiles())
+
+    correction = local_table(spark, [(250, 7.0, 1)], "id BIGINT, a DOUBLE, delivery_id BIGINT")
+    after = set(table.merge(correction).inputFiles())
+    assert len(before) == len(after) == 10 and len(after - before) == 1
+    assert table.read().where("a != 0").collect() == [(250, 7.0, 1.0, 1, "updated")]
+    assert set(table.merge(correction).inputFiles()) == after and len(folder.names()) == 2
+    assert table.read().count() == 1000
+
+
+def test_a_rerun_of_the_export_replaces_the_current_sets(spark, study_dir, odd_dir, folder):
+    resampling.export_folds(spark, study_dir, folder.path)
+    totals = resampling.export_folds(spark, odd_dir, folder.path)
+    assert_same_table(totals, run_sql(resampling_sql.EXPORTED_SETS, odd_dir))
+    sets = [read_delimited(spark, own.path, "line STRING") for own in current_sets(folder)]
+    files = [file for own in sets for file in own.inputFiles()]
+    n_rows = totals.where("side = 'test'").agg(F.sum("n_rows")).first()[0]
+    assert len(sets) == 20 and spark.read.text(files).count() == n_rows + len(files)
+
+
 def test_a_forced_feature_that_the_table_lacks_is_refused(spark, odd_dir, folder):
     with pytest.raises(ValueError, match="lacks"):
         scoring.keep_features(spark, odd_dir, folder.path, include=("no_such_feature",))

@@ -1,13 +1,19 @@
 """The whole study, from text files to explanations."""
 
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from curvefold import cli
-from curvefold.jobs import ingest_sql, searching
+from curvefold.jobs import explaining, ingest_sql, searching
+from curvefold.operators.search import Budget
 from curvefold.sources.model_store import load_model
 from curvefold.sources.text_sets import read_sets
-from tests.brute_force import greedy_folds, rmse
-from tests.support import frame, read_frame, run_sql
+from curvefold.study import leader_folder
+from tests.brute_force import greedy_folds, model_shapley_values, rmse
+from tests.support import assert_same_table, frame, read_frame, run_sql
 
 
 def test_release_study(spark, study_dir, folder):
@@ -47,6 +53,80 @@ def test_release_study(spark, study_dir, folder):
     )
 
 
+def test_study_by_position(spark, study_dir):
+    result = searching.study_by_position(spark, study_dir)
+    expected = run_sql(ingest_sql.GROUPS_BY_POSITION, study_dir)
+    assert_same_table(result.select(*expected.schema.names), expected)
+    errors = frame(result).set_index("group_label")
+    assert errors["fold_no"].to_dict() == greedy_folds(errors["n_rows"].to_dict(), 10)
+    targets = run_sql(ingest_sql.PARSED_RECORDS, study_dir).to_pandas()["q_perc"]
+    assert np.average(errors["cv_rmse"] ** 2, weights=errors["n_rows"]) ** 0.5 < 0.7 * targets.std()
+
+
+def test_a_studys_model_explains_each_requested_row_once(spark, odd_dir, folder):
+    brief = Budget(max_models=2)
+    selection = replace(searching.SELECTION, n_trials=1, short_search=brief, long_search=brief)
+    settings = replace(searching.STUDY, selection=selection, n_folds=2, final_search=brief)
+    result = frame(explaining.explain_study_model(spark, odd_dir, folder.path, settings))
+    known, delivered = (
+        set(read_frame(odd_dir, name)["row_id"]) for name in ("release_points", "incoming_points")
+    )
+    assert result.groupby("request_no")["row_id"].agg(set).to_dict() == {1: known, 2: delivered - known}
+
+    stored = leader_folder(folder.latest_version() / "study")
+    model, centres = load_model(stored), frame(stored.read_table("background"))
+
+    def wide(rows: pd.DataFrame, index: str, values: str) -> np.ndarray:
+        table = rows.pivot(index=index, columns="feature", values=values)
+        return table[list(model.features)].to_numpy(float)
+
+    matrix, weights = wide(result, "row_id", "feature_value"), wide(centres, "centre_no", "weight")
+    assert wide(result, "row_id", "prediction")[:, 0] == pytest.approx(model.predict(matrix))
+    background = wide(centres, "centre_no", "snapped_value")
+    assert wide(result, "row_id", "attribution")[-1] == pytest.approx(
+        model_shapley_values(model, matrix[-1], background, weights[:, 0]), abs=1e-9
+    )
+
+
+def test_the_command_line_studies_by_position_then_predicts_and_explains(
+    spark, folder, tmp_path, capsys
+):
+    labels = ["7", "07", "7b", "7B", '"F-12"', "süd"]
+    records = [
+        f"{day}\t {label}\t{at}\t{10 * day + at}\n" for at, label in enumerate(labels) for day in range(9)
+    ]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.txt").write_text("".join(["Day\tlot\ttarget\ty\n", *records[:30]]))
+    (tmp_path / "inbox" / "b.txt").write_text("".join(["day\tid\ttarget\tz\n", *records[30:], "1\n"]))
+    options = "--group-position 2 --folds 2 --short-models 1 --long-models 1 --final-models 1"
+    for inputs in (tmp_path / "inbox" / "a.txt", tmp_path / "inbox"):
+        cli.main(["study", str(inputs), folder.path, *options.split()])
+    study = folder.latest_version()
+    means = dict(study.read_table("group_errors").select("group_label", "target_mean").collect())
+    assert means == {label: 40 + at for at, label in enumerate(labels)}
+
+    capsys.readouterr()
+    cli.main(["sets", folder.path])
+    full_folds = [path for path in capsys.readouterr().out.splitlines() if "/full/" in path]
+    written = spark.read.text(full_folds).where("value NOT LIKE 'file_name%'").collect()
+    assert sorted(line.value.split("\t")[2] for line in written) == sorted(labels * 9)
+
+    model, scored = leader_folder(study).path, folder / "scored"
+    cli.main(["predict", model, str(tmp_path / "inbox"), scored.path, "--text", "--keep", "y"])
+    predictions = frame(scored.read_table("predictions"), "file_name", "line_no")
+    assert len(predictions) == 54 and scored.read_table("quarantine").first().reason == "ragged"
+    assert rmse(predictions["prediction"][:30] - predictions["y"][:30].astype(float)) < 8
+
+    explained, keys = folder / "explained", ["--keys", "file_name", "line_no"]
+    for _ in range(2):
+        cli.main(["explain", model, (study / "measurements").path, explained.path, *keys])
+    computed = [version.read_table("entries").count() for version in (explained / "store").versions()]
+    assert computed == [0, 54]
+    earlier_model = leader_folder(folder / "v000001").path
+    with pytest.raises(ValueError, match="another model"):
+        cli.main(["explain", earlier_model, (study / "measurements").path, explained.path, *keys])
+
+
 def test_the_command_line_runs_a_study_on_text_files_and_applies_its_model(
     spark, odd_dir, folder, tmp_path
 ):
