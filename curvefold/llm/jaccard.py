@@ -27,7 +27,7 @@ from curvefold.llm.components import STARS, connected_components, stars
 from curvefold.llm.frames import one_row_per_id, with_lookup, without_ids
 from curvefold.llm.overlaps import overlap_sizes
 from curvefold.llm.shingles import shared_tokens, summarise_sets
-from curvefold.plans.skew import spread, with_group_totals
+from curvefold.plans.skew import spread
 from curvefold.plans.workspace import checkpointed
 
 _PAIRS = "left_id BIGINT, right_id BIGINT, n_common BIGINT, jaccard DOUBLE"
@@ -166,10 +166,11 @@ class JaccardJoin:
         texts = documents.select(named(id_column).cast("bigint"), named(text)).toDF("id", "text")
         texts = one_row_per_id(texts, "id", "text")
         summaries = checkpointed(summarise_sets(spread(texts, ["id"]), self.width))
-        class_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("id"))
+        classes = summaries.where("size > 0").groupBy("digest").agg(F.min("id"), F.count("*"))
+        copied = checkpointed(classes.toDF("key", "value", "n").where("n > 1").drop("n"))
         members = checkpointed(
-            with_group_totals(summaries, ["digest"], {"first_id": F.min("id")}).select(
-                "id", "size", class_id.alias("class_id")
+            with_lookup(summaries, F.col("digest"), copied, "first_id", "id").select(
+                "id", "size", F.coalesce("first_id", "id").alias("class_id")
             )
         )
         n_texts, n_postings = members.where("id = class_id").agg(F.count("*"), F.sum("size")).first()

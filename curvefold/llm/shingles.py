@@ -103,7 +103,7 @@ def _pack_by_bucket(postings: pa.Table, hot: np.ndarray, n_buckets: int) -> pa.R
     steps[starts] = ids[starts]
     return pa.record_batch(
         {
-            "bucket": buckets[starts].astype(np.int64),
+            "bucket": buckets[starts].astype(np.int32),
             "shingles": ragged.as_lists(shingles[order], offsets),
             "id_steps": ragged.as_lists(steps, offsets),
         }
@@ -145,6 +145,8 @@ def shared_tokens(texts: DataFrame, width: int, n_texts: int, n_postings: int) -
     def rank(rows: pa.Table) -> pa.Table:
         return _rank_bucket(rows, hot.value, n_texts)
 
-    packed = texts.mapInArrow(pack, "bucket BIGINT, shingles ARRAY<BIGINT>, id_steps ARRAY<BIGINT>")
-    ranked = packed.groupBy("bucket").applyInArrow(rank, "id BIGINT, token BIGINT")
+    packed = texts.mapInArrow(pack, "bucket INT, shingles ARRAY<BIGINT>, id_steps ARRAY<BIGINT>")
+    # Buckets are few and equal, so dealing them out in turn is more even than hashing them.
+    dealt = packed.repartitionById(min(n_buckets, limits.max_tasks(texts.sparkSession)), "bucket")
+    ranked = dealt.groupBy("bucket").applyInArrow(rank, "id BIGINT, token BIGINT")
     return ranked.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
