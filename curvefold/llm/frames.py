@@ -72,7 +72,7 @@ def with_lookup(
 
 
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in a stored table of ids, which is broadcast if it measures small."""
+    """The rows whose id is not in a stored table of ids. That is broadcast if it is small."""
     small = measured_bytes(ids) <= limits.broadcast_bytes(rows.sparkSession)
     holder = unused_name(rows, "_unwanted")
     unwanted = (F.broadcast(ids) if small else ids).toDF(holder)

@@ -164,8 +164,8 @@ class JaccardJoin:
 
     def _read(self, documents: DataFrame, id_column: str, text: str) -> _Corpus:
         texts = documents.select(named(id_column).cast("bigint"), named(text)).toDF("id", "text")
-        texts = one_row_per_id(texts, "id", "text")
-        summaries = checkpointed(summarise_sets(spread(texts, ["id"]), self.width))
+        texts = spread(one_row_per_id(texts, "id", "text"), ["id"])
+        summaries = checkpointed(summarise_sets(texts, self.width))
         classes = summaries.where("size > 0").groupBy("digest").agg(F.min("id"), F.count("*"))
         copied = checkpointed(classes.toDF("key", "value", "n").where("n > 1").drop("n"))
         members = checkpointed(
@@ -173,10 +173,9 @@ class JaccardJoin:
                 "id", "size", F.coalesce("first_id", "id").alias("class_id")
             )
         )
-        n_texts, n_postings = members.where("id = class_id").agg(F.count("*"), F.sum("size")).first()
-        distinct = without_ids(
-            spread(texts, ["id"]), "id", members.where("id != class_id").select("id")
-        )
+        originals, copies = members.where("id = class_id"), members.where("id != class_id")
+        n_texts, n_postings = originals.agg(F.count("*"), F.sum("size")).first()
+        distinct = without_ids(texts, "id", copies.select("id"))
         sets = shared_tokens(distinct, self.width, n_texts, n_postings or 0).join(members, "id")
         hopeful = sets.where(F.size("tokens") >= self._least_overlap)
         return _Corpus(members, checkpointed(hopeful.select("id", "size", "tokens")))
@@ -211,9 +210,8 @@ class JaccardJoin:
             F.xxhash64(_min_hash(seed), F.pmod(F.xxhash64(F.lit(seed), "id"), "n_parts"))
             for seed in range(_EARLY_DEALS)
         ]
-        early = blocks.where("n_parts > 1").withColumns(
-            {"meeting": F.explode(F.array(*places)), "is_host": F.lit(True), "is_guest": F.lit(True)}
-        )
+        early = blocks.where("n_parts > 1").withColumn("meeting", F.explode(F.array(*places)))
+        early = early.withColumns({"is_host": F.lit(True), "is_guest": F.lit(True)})
         known = connected_components(self._compare(early, _Links.as_stars, STARS))
         rooted = families.join(known.withColumnRenamed("node", "id"), "id", "left")
         family = F.when(F.col("root").isNull(), F.col("family")).otherwise(F.xxhash64("root"))
@@ -282,8 +280,9 @@ class JaccardJoin:
             .alias("a")
             .join(lists.alias("b"), "signature")
             .where("a.family != b.family")
-            .where(f"a.most * {below} >= b.least * {above} AND b.most * {below} >= a.least * {above}")
-            .selectExpr("a.family AS a", "a.parts AS a_parts", "b.family AS b", "b.parts AS b_parts")
+            .where(f"least(a.most, b.most) * {below} >= greatest(a.least, b.least) * {above}")
+            .select("a.family", "a.parts", "b.family", "b.parts")
+            .toDF("a", "a_parts", "b", "b_parts")
             .distinct()
         )
         every_part = F.sequence(F.lit(0).cast("bigint"), F.col("n_parts") - 1)

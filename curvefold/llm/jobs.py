@@ -81,7 +81,7 @@ def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.sample(documents, "n_tokens").select(
         "doc_id",
         "epoch",
-        mixture.levels[0].value.alias("domain"),
+        mixture.levels[0].column.alias("domain"),
         "lang",
         "source",
         F.col("n_tokens").cast("bigint"),

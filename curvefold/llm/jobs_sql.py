@@ -1,5 +1,9 @@
 """Results of corpus jobs stated plainly in DuckDB SQL, comparing all that could be similar."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+_TO_LOWER_CASE = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
 
 def _smallest_reachable(nodes: str) -> str:
     """Needs ``links`` (one, other) in both directions."""
@@ -17,8 +21,7 @@ SHINGLE_COMPONENTS = rf"""
 WITH RECURSIVE
     texts AS (
         SELECT doc_id AS id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+'
+            translate(coalesce(text, ''), {_TO_LOWER_CASE}), '[^\x20\x09-\x0D]+'
         ) AS words
         FROM documents
     ),
@@ -61,7 +64,7 @@ FROM components LEFT JOIN links ON one = id GROUP BY id, component_id
 """
 
 # The verdict is null where no rule fits and the host's reputation decides.
-RULE_VERDICTS = """
+RULE_VERDICTS = f"""
 WITH
     rules(rule_host, rule_path, verdict) AS (
         VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -69,10 +72,8 @@ WITH
     ),
     parts AS (
         SELECT page_id,
-            translate(
-                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
-            ) AS host,
+            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_TO_LOWER_CASE})
+                AS host,
             regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages
     )

@@ -55,6 +55,11 @@ class Level:
         if not all(0 <= weight < float("inf") for weight in (*self.weights.values(), self.default)):
             raise ValueError(f"The weights of {self.name} must be finite and not negative")
 
+    @property
+    def column(self) -> Column:
+        """A document's value at this level, as text."""
+        return (named(self.name) if self.value is None else self.value).cast("string")
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -109,8 +114,7 @@ class Mixture:
 
     @property
     def _leaf(self) -> Column:
-        values = (named(level.name) if level.value is None else level.value for level in self.levels)
-        return F.array(*(value.cast("string") for value in values))
+        return F.array(*(level.column for level in self.levels))
 
     def _ledger(self, documents: DataFrame, tokens: str | Column, identity: Column) -> DataFrame:
         n_tokens = F.greatest(named(tokens).cast("bigint"), F.lit(0))

@@ -35,9 +35,9 @@ def _points(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 def _build_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> pa.Table:
     """One row for each distinct direction, with the ids that have it in ascending order."""
     rows = rows.sort_by("id")
-    ids = rows["id"].to_numpy()
+    ids, every_unit = rows["id"].to_numpy(), unit_rows(rows["vector"])
     units, first, direction, n_ids = np.unique(
-        unit_rows(rows["vector"]), True, True, True, axis=0
+        every_unit, axis=0, return_index=True, return_inverse=True, return_counts=True
     )
     order = np.argsort(ragged.mix(ids[first].view(np.uint64)))
     graph = build_graph(units[order], degree, width, alpha)

@@ -144,7 +144,7 @@ def build_graph(units: np.ndarray, degree: int, width: int, alpha: float) -> Pru
     graph = PrunedGraph(units, edges, np.arange(min(_N_ENTRIES, len(units))))
     n_inserted = len(graph.entries)
     while n_inserted < len(units):
-        batch = np.arange(n_inserted, min(len(units), n_inserted + min(n_inserted // 2, _MAX_BATCH)))
+        batch = n_inserted + np.arange(min(len(units) - n_inserted, n_inserted // 2, _MAX_BATCH))
         graph.rewire(batch, graph.search(units[batch], width)[1], degree, alpha)
         graph.link_back(batch, degree, alpha)
         n_inserted += len(batch)

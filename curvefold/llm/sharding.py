@@ -33,7 +33,7 @@ def stored_bytes(text: str | Column) -> Column:
 
 def _as_number(key: Sequence[int]) -> int:
     """A key of several 64-bit parts as one integer with the same order."""
-    return sum(part - _SMALLEST_PART << _KEY_BITS * at for at, part in enumerate(reversed(key)))
+    return sum((part - _SMALLEST_PART) << _KEY_BITS * at for at, part in enumerate(reversed(key)))
 
 
 def _as_key(number: int, n_parts: int) -> list[int]:
@@ -76,7 +76,8 @@ class _Bracket:
         first, last = self.start.key, self.stop.key - 1
         shift = max((first ^ last).bit_length() - 1, 0) // _KEY_BITS * _KEY_BITS
         low, span = first >> shift, (last >> shift) - (first >> shift)
-        return sorted({low + 1 + span * at // n_bins << shift for at in range(n_bins if span else 0)})
+        cuts = {low + 1 + span * at // n_bins for at in range(n_bins)} if span else ()
+        return sorted(cut << shift for cut in cuts)
 
 
 class _Histogram:
@@ -198,7 +199,7 @@ class HistogramSort:
                 and (probes := bracket.probes(self.n_bins))
             }
             if not edges:
-                return [found.nearest_end(n_bytes) for found, (n_bytes, _) in zip(brackets, targets)]
+                return [own.nearest_end(n_bytes) for own, (n_bytes, _) in zip(brackets, targets)]
             histogram = _Histogram(ledger, (key for own in edges.values() for key in own), n_parts)
             for at, own in edges.items():
                 brackets[at] = histogram.narrow(own, targets[at][0])

@@ -71,7 +71,7 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _hot_shingles(texts: DataFrame, width: int, n_texts: int) -> np.ndarray:
-    """Shingles that a sample shows to be in too many texts for one task. They shape only the plan."""
+    """Shingles that a sample finds in too many texts for one task. They shape only the plan."""
     too_many = limits.slice_rows(texts.sparkSession)
     if n_texts <= too_many:
         return np.zeros(0, np.int64)

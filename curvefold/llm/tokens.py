@@ -126,7 +126,7 @@ class BatchDecoder:
 
 
 def _with_ids(
-    documents: DataFrame, text: str, model: PieceModel, ddl: str, decoder: BatchDecoder | None = None
+    documents: DataFrame, text: str, model: PieceModel, ddl: str, decoder: BatchDecoder | None
 ) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((BatchEncoder(model), decoder))
 
@@ -148,7 +148,7 @@ def encode(
     endless word. Invalid UTF-8 is read as U+FFFD. Merges with equal scores go from the left.
     Repeated rows are encoded alike, and an empty table stays empty.
     """
-    return _with_ids(documents, text, model, f"{ids} ARRAY<INT>")
+    return _with_ids(documents, text, model, f"{ids} ARRAY<INT>", decoder=None)
 
 
 def round_trip(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:

@@ -63,7 +63,8 @@ def test_hashed_sets_intersect_as_the_shingles_do(texts):
     hashed = [set(part) for part in np.split(hashes, sizes.cumsum()[:-1])]
     plain = [shingles(text, 3) for text in texts]
     assert sizes.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for one, other in combinations(range(len(texts)), 2):
+        assert len(hashed[one] & hashed[other]) == len(plain[one] & plain[other])
 
 
 def test_overlaps_of_rare_and_frequent_tokens():
@@ -134,7 +135,8 @@ def test_odd_rows_and_clashing_columns(spark):
         *[(20, " ".join(long)), (21, " ".join(long[:120_000])), (22, " ".join(long[:80_000]))],
         *[(30, "twice"), (30, "twice"), (31, "one two"), (31, "zzz"), (None, "one two")],
     ]
-    given_rows = table(spark, [(*row, 1, 2) for row in texts], f"{DOCUMENTS}, id INT, _unwanted INT")
+    ddl = f"{DOCUMENTS}, id INT, _unwanted INT"
+    given_rows = table(spark, [(*row, 1, 2) for row in texts], ddl)
     assert by_id(JaccardJoin().components(given_rows)) == {
         **{at: (0, at) for at in range(4)},
         **{4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 7), 10: (3, 10), 11: (4, 10), 12: (3, 12)},

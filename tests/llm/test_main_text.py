@@ -95,7 +95,8 @@ def test_hostile_markup_takes_linear_time(unit):
 
 def test_odd_pages_and_clashing_columns(spark):
     pages = [None, "", STORY, STORY, f"<article>{STORY * 3000}</article>"]
-    given_rows = table(spark, [(*x, "old") for x in enumerate(pages)], "id INT, html STRING, text STRING")
+    rows = [(at, page, "old") for at, page in enumerate(pages)]
+    given_rows = table(spark, rows, "id INT, html STRING, text STRING")
     expected = ["", "", TEXT, TEXT, "\n\n".join([TEXT] * 3000)]
     assert by_id(extract_main_text(given_rows).drop("html")) == dict(enumerate(expected))
     assert extract_main_text(given_rows.limit(0)).count() == 0

@@ -57,8 +57,8 @@ def test_decoding_any_ids_equals_the_library(id_lists):
 def test_any_vocabulary_encodes_as_merging_does(merges, text):
     scores = dict.fromkeys("ab ", 0) | merges
     symbols = list(text)
-    while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
-        _, at = min(pairs)
+    while max(ranks := [scores.get(a + b, -1) for a, b in pairwise(symbols)], default=-1) >= 0:
+        at = ranks.index(max(ranks))
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
     model = PieceModel(tuple(Piece(*entry, NORMAL) for entry in scores.items()), False)
     [ids] = BatchEncoder(model)(pa.array([text])).to_pylist()
