@@ -1,4 +1,4 @@
-"""The command line: run a study, apply or explain a saved model, or run one of the ready-made jobs."""
+"""The command line: run a study, apply or explain a saved model, or run a ready-made job."""
 
 import argparse
 import inspect

@@ -171,7 +171,8 @@ SCORED_RECORDS = f"""
 WITH RECURSIVE {_body("source_lines")},
 records AS MATERIALIZED (
     SELECT row_number() OVER () AS record_no, file_name, line_no,
-           if({_missing(_field("formulation_no"))}, NULL, {_field("formulation_no")}) AS group_label,
+           if({_missing(_field("formulation_no"))}, NULL, {_field("formulation_no")})
+               AS group_label,
            {", ".join(f"{_number(_field(name))} AS {name}" for name in (*CORE_FEATURES, "q_perc"))}
     FROM body WHERE is_record),
 {scored_by_leader("records", "record_no")}

@@ -59,7 +59,8 @@ def random_candidates(seed: int) -> Iterator[Candidate]:
     draw = random.Random(seed)
     for generation in itertools.count(1):
         for family in FAMILIES:
-            yield Candidate(f"{family}_{generation}", family, _draw_params(draw, family, generation))
+            params = _draw_params(draw, family, generation)
+            yield Candidate(f"{family}_{generation}", family, params)
 
 
 def ridge_candidates(penalties: Iterable[float]) -> list[Candidate]:

@@ -149,7 +149,8 @@ def _stack_on_training_side(
     inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
     model_ids, by_fold = inner.prediction_moments()
     moments = total(by_fold.values())
-    return [stack(kind, fit_metalearner(moments, model_ids, members[kind]), bases) for kind in kinds]
+    metalearners = {kind: fit_metalearner(moments, model_ids, members[kind]) for kind in kinds}
+    return [stack(kind, metalearner, bases) for kind, metalearner in metalearners.items()]
 
 
 def _log_of(
@@ -198,8 +199,9 @@ def select_features(
         contenders = [result for result in contenders if result.model.family == ENSEMBLE]
     model, rmse = contenders[0].model, contenders[0].rmse
     if model.family == ENSEMBLE:
-        fused = log.ensemble_scores(settings.weighting).where(F.col("ensemble_id") == model.model_id)
-        scores = dict(fused.select("feature", "score").collect())
+        fused = log.ensemble_scores(settings.weighting)
+        own = fused.where(F.col("ensemble_id") == model.model_id)
+        scores = dict(own.select("feature", "score").collect())
     else:
         scores = model.scaled_importances
     ranked = rank_scores(scores, settings.threshold)

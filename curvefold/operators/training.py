@@ -67,7 +67,8 @@ class Trainer:
         self.parts = moments_by(rows, label, F.col(FEATURES), roles.target, row_hash)
         self._training = {None: total(self.parts.values()), **without_each(self.parts)}
         row_bytes = _BYTES_PER_BIN * len(roles.features) + _BYTES_PER_ROW
-        room = limits.fit_cache_bytes(rows.sparkSession) // (self._training[None].n_rows * row_bytes)
+        fit_bytes = self._training[None].n_rows * row_bytes
+        room = limits.fit_cache_bytes(rows.sparkSession) // fit_bytes
         self.n_slots = max(1, min(room, limits.concurrent_fits(rows.sparkSession)))
         self._slots = threading.Semaphore(self.n_slots)
 

@@ -205,7 +205,8 @@ def _content_bytes(value: str, data_type: DataType, depth: int = 0) -> list[str]
         return [f"coalesce(octet_length({value}), 0)"]
     if isinstance(data_type, StructType):
         prefix = f"{value}." if value else ""
-        inner = (_content_bytes(prefix + quoted(own.name), own.dataType, depth) for own in data_type)
+        parts = {prefix + quoted(field.name): field.dataType for field in data_type}
+        inner = (_content_bytes(part, its_type, depth) for part, its_type in parts.items())
         return [str(8 * len(data_type)), *chain.from_iterable(inner)]
     if not isinstance(data_type, ArrayType):
         return []

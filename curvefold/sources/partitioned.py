@@ -59,7 +59,7 @@ class PartitionedTable:
     def rewrite(
         self, partitions: Collection[int], rows: DataFrame, note: Mapping[str, Any] | None = None
     ) -> None:
-        """Commit ``rows`` as the whole content of these partitions and of any that they fall into."""
+        """Commit ``rows`` as all that is in these partitions and of any others they fall in."""
         homes = self.note().get("homes", {})
         homes = {at: homes[at] for at in homes.keys() - map(str, partitions)}
         whole_note = {**(note or {}), "span": self.span, "rewritten": partitions, "homes": homes}

@@ -132,7 +132,8 @@ def _fit_trees(spark, table: pd.DataFrame, family: str, params: dict) -> Model:
 
 
 def test_boosted_gains_are_in_the_units_of_the_target(spark):
-    table = pd.DataFrame({"a": [0.0, 0, 1, 1] * 25, "b": [0.0, 1, 0, 1] * 25}).eval("y = 10*a + 8*b")
+    table = pd.DataFrame({"a": [0.0, 0, 1, 1] * 25, "b": [0.0, 1, 0, 1] * 25})
+    table = table.eval("y = 10 * a + 8 * b")
     model = _fit_trees(spark, table, "boosted", {"maxIter": 2, "maxDepth": 1, "stepSize": 0.5})
     assert model.importances == pytest.approx({"a": 25 * 100, "b": 16 * 100})
     assert model.scaled_importances == pytest.approx({"a": 1, "b": 0.64})

@@ -250,7 +250,7 @@ def test_single_models_and_ensembles_compete_to_select(spark, study_dir, folder)
     assert totals.to_dict() == pytest.approx(own[totals.index].to_dict())
 
 
-def test_timed_searches_go_on_until_their_time_is_up_and_say_so(spark, odd_dir, folder, monkeypatch):
+def test_timed_searches_use_up_their_time_and_say_so(spark, odd_dir, folder, monkeypatch):
     monkeypatch.setattr(searching, "SELECTION", replace(searching.SELECTION, n_trials=1))
     board = frame(searching.search_within_time_budget(spark, odd_dir, folder.path, 20, 1, 1, None))
     for _, stage in board.groupby("stage"):

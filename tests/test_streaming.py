@@ -57,7 +57,7 @@ def inbox(odd_dir, tmp_path) -> Inbox:
 
 
 def _stop_in_the_next_batch(monkeypatch) -> None:
-    """Fail right after a batch's first commit or, if Spark commits it, while its rows are written."""
+    """Fail right after a batch's first commit or, if Spark commits it, while it is written."""
 
     def then_stop(commit):
         def commit_and_stop(*arguments):
@@ -115,7 +115,10 @@ def test_corrections_are_taken_back_across_batches_and_partitions(
 def test_a_one_row_batch_reads_as_much_after_ten_times_the_history(spark, folder, monkeypatch):
     def rows_read(n_deliveries: int) -> int:
         history = spark.range(n_deliveries).selectExpr(
-            "id AS row_id", "id AS delivery_id", "if(id % 3 = 0, 0, 1 + id DIV 10) AS group", "2D AS error"
+            "id AS row_id",
+            "id AS delivery_id",
+            "if(id % 3 = 0, 0, 1 + id DIV 10) AS group",
+            "2D AS error",
         )
         roles, model = Roles(("row_id",), "group", (), "error"), Model("m", "linear", ())
         monitor = GroupErrorMonitor(history, model, roles, folder / str(n_deliveries), span=1000)

@@ -71,7 +71,8 @@ def test_a_studys_model_explains_each_requested_row_once(spark, odd_dir, folder)
     known, delivered = (
         set(read_frame(odd_dir, name)["row_id"]) for name in ("release_points", "incoming_points")
     )
-    assert result.groupby("request_no")["row_id"].agg(set).to_dict() == {1: known, 2: delivered - known}
+    computed = result.groupby("request_no")["row_id"].agg(set).to_dict()
+    assert computed == {1: known, 2: delivered - known}
 
     stored = leader_folder(folder.latest_version() / "study")
     model, centres = load_model(stored), frame(stored.read_table("background"))
@@ -93,11 +94,17 @@ def test_the_command_line_studies_by_position_then_predicts_and_explains(
 ):
     labels = ["7", "07", "7b", "7B", '"F-12"', "süd"]
     records = [
-        f"{day}\t {label}\t{at}\t{10 * day + at}\n" for at, label in enumerate(labels) for day in range(9)
+        f"{day}\t {label}\t{at}\t{10 * day + at}\n"
+        for at, label in enumerate(labels)
+        for day in range(9)
     ]
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.txt").write_text("".join(["Day\tlot\ttarget\ty\n", *records[:30]]))
-    (tmp_path / "inbox" / "b.txt").write_text("".join(["day\tid\ttarget\tz\n", *records[30:], "1\n"]))
+    files = {
+        "a.txt": ["Day\tlot\ttarget\ty\n", *records[:30]],
+        "b.txt": ["day\tid\ttarget\tz\n", *records[30:], "1\n"],
+    }
+    for name, lines in files.items():
+        (tmp_path / "inbox" / name).write_text("".join(lines))
     options = "--group-position 2 --folds 2 --short-models 1 --long-models 1 --final-models 1"
     for inputs in (tmp_path / "inbox" / "a.txt", tmp_path / "inbox"):
         cli.main(["study", str(inputs), folder.path, *options.split()])
@@ -120,8 +127,8 @@ def test_the_command_line_studies_by_position_then_predicts_and_explains(
     explained, keys = folder / "explained", ["--keys", "file_name", "line_no"]
     for _ in range(2):
         cli.main(["explain", model, (study / "measurements").path, explained.path, *keys])
-    computed = [version.read_table("entries").count() for version in (explained / "store").versions()]
-    assert computed == [0, 54]
+    requests = (explained / "store").versions()
+    assert [request.read_table("entries").count() for request in requests] == [0, 54]
     earlier_model = leader_folder(folder / "v000001").path
     with pytest.raises(ValueError, match="another model"):
         cli.main(["explain", earlier_model, (study / "measurements").path, explained.path, *keys])
