@@ -134,7 +134,7 @@ class JaccardJoin:
         A link has left_id below right_id, both class ids, and its n_common and jaccard.
         """
         corpus = self._read(documents, id_column, text)
-        families = corpus.sets.withColumns({"family": _min_hash(0), "connected": F.lit(False)})
+        families = corpus.sets.withColumns({"family": _min_hash(0), "settled": F.lit(False)})
         blocks = self._deal(families, self._crowded(families))
         links = self._compare(self._meetings(blocks), _Links.as_pairs, _PAIRS)
         return links, corpus.members.select(F.col("id").alias(id_column), "class_id")
@@ -157,6 +157,12 @@ class JaccardJoin:
         above, below = self._ratio.as_integer_ratio()
         return F.expr(f"(size * {above} + {below - 1}) DIV {below}")
 
+    @property
+    def _is_strong(self) -> Column:
+        """Whether a set shares enough to be the smaller end of a link. Two weak ones never link."""
+        above, below = self._ratio.as_integer_ratio()
+        return F.size("tokens").cast("bigint") * (above + below) >= F.col("size") * 2 * above
+
     def _prefix(self, n_common: int) -> Column:
         """The start of a set, which holds the first ``n_common`` tokens common to any link."""
         length = F.size("tokens") - self._least_overlap + n_common
@@ -195,12 +201,14 @@ class JaccardJoin:
         )
 
     def _connect_crowds(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Blocks in which each large group of near copies is one ``connected`` family.
+        """Blocks in which crowds form ``settled`` families, within which nothing is left to find.
 
         Crowded families are dealt a few times in different ways, and compared only within blocks.
-        That connects most of a group at linear cost. The links found are returned too.
+        That connects most of a group of near copies at linear cost, and each large component then
+        becomes a settled family. So do a crowd's other weak sets, such as texts that have only a
+        long passage in common. The links found are returned too.
         """
-        families = sets.withColumns({"family": _min_hash(0), "connected": F.lit(False)})
+        families = sets.withColumns({"family": _min_hash(0), "settled": F.lit(False)})
         crowded = self._crowded(families)
         blocks = self._deal(families, crowded)
         if crowded.isEmpty():
@@ -213,10 +221,14 @@ class JaccardJoin:
         early = blocks.where("n_parts > 1").withColumn("meeting", F.explode(F.array(*places)))
         early = early.withColumns({"is_host": F.lit(True), "is_guest": F.lit(True)})
         known = connected_components(self._compare(early, _Links.as_stars, STARS))
-        rooted = families.join(known.withColumnRenamed("node", "id"), "id", "left")
-        family = F.when(F.col("root").isNull(), F.col("family")).otherwise(F.xxhash64("root"))
-        families = rooted.withColumns({"family": family, "connected": F.col("root").isNotNull()})
-        families = checkpointed(families.drop("root"))
+        rooted = checkpointed(blocks.join(known.toDF("id", "root"), "id", "left"))
+        large = self._crowded(rooted.dropna(subset="root").withColumn("family", F.col("root")))
+        in_large = F.col("component_parts").isNotNull()
+        is_weak = (F.col("n_parts") > 1) & ~self._is_strong
+        family = F.when(in_large, F.xxhash64("root")).otherwise(F.xxhash64("family", is_weak))
+        marked = with_lookup(rooted, F.col("root"), large, "component_parts", "id")
+        regrouped = marked.withColumns({"family": family, "settled": in_large | is_weak})
+        families = regrouped.select(*families.columns)
         return self._deal(families, self._crowded(families)), known
 
     def _cheapest_boundary(self, blocks: DataFrame) -> int:
@@ -239,7 +251,8 @@ class JaccardJoin:
         """What each set is listed under, and whether it ``probes`` the list or only waits in it."""
         boundary = self._cheapest_boundary(blocks) if self.boundary is None else self.boundary
         is_small = (F.col("size") <= boundary) & (self._least_overlap >= self.subset_size)
-        kept = ["family", "part", "size"]
+        blocks = blocks.withColumn("strong", self._is_strong)
+        kept = ["family", "part", "size", "strong"]
 
         subsets = blocks.where(is_small).select(
             *kept, F.lit(0).alias("signature"), self._prefix(self.subset_size).alias("rest")
@@ -270,6 +283,7 @@ class JaccardJoin:
             .agg(
                 F.sort_array(F.collect_set("part")).alias("parts"),
                 F.max("probes").alias("probes"),
+                F.max("strong").alias("strong"),
                 F.min("size").alias("least"),
                 F.max("size").alias("most"),
             )
@@ -279,14 +293,14 @@ class JaccardJoin:
             lists.where("probes")
             .alias("a")
             .join(lists.alias("b"), "signature")
-            .where("a.family != b.family")
+            .where("a.family != b.family AND (a.strong OR b.strong)")
             .where(f"least(a.most, b.most) * {below} >= greatest(a.least, b.least) * {above}")
             .select("a.family", "a.parts", "b.family", "b.parts")
             .toDF("a", "a_parts", "b", "b_parts")
             .distinct()
         )
         every_part = F.sequence(F.lit(0).cast("bigint"), F.col("n_parts") - 1)
-        unsettled = blocks.where(~F.col("connected")).select("family", "n_parts").distinct()
+        unsettled = blocks.where(~F.col("settled")).select("family", "n_parts").distinct()
         within = unsettled.select("family", every_part, "family", every_part)
         return (
             across.union(within)

@@ -115,6 +115,16 @@ def test_a_crowd_of_near_copies_is_not_compared_block_by_block(spark):
     assert join._meetings(blocks).count() < 2 * len(crowd)
 
 
+def test_texts_that_share_only_a_long_passage_are_not_compared_block_by_block(spark):
+    draw = random.Random(1)
+    passage = words(draw, 84)
+    crowd = [(at, " ".join(passage + words(draw, 20))) for at in range(1500)]
+    join = JaccardJoin(block_tokens=8000)
+    sets = join._read(table(spark, crowd, DOCUMENTS), "doc_id", "text").sets
+    assert sets.count() == len(crowd)
+    assert join._meetings(join._connect_crowds(sets)[0]).count() == 0
+
+
 def test_cost_chooses_subsets_only_where_lists_are_long(spark):
     def boundary(n_tokens: int) -> int:
         draw = random.Random(1)
