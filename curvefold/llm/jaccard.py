@@ -6,9 +6,9 @@ early in both, in their *prefixes*. A large set scans the inverted lists of its
 small set enumerates the fixed-size subsets of a slightly longer prefix instead, and meets only
 sets with an equal subset. The boundary between the two is where the total cost is least.
 
-Candidates are never listed pair by pair. Sets with the same min-hash form a *family*, which is
-dealt into *blocks* of bounded size. Lists and subsets tell which blocks must meet, and a task then
-compares those exactly. So thousands of near copies are a few entries in a list, not thousands.
+Candidates are never listed pair by pair. Sets whose longest list is the same form a *family*, which
+is dealt into *blocks* of bounded size. Lists and subsets tell which blocks must meet, and a task
+then compares those exactly. So thousands of near copies are a few entries in a list.
 """
 
 import math
@@ -26,7 +26,7 @@ from curvefold.functions.columns import named
 from curvefold.llm.components import STARS, connected_components, stars
 from curvefold.llm.frames import one_row_per_id, with_lookup, without_ids
 from curvefold.llm.overlaps import overlap_sizes
-from curvefold.llm.shingles import shared_tokens, summarise_sets
+from curvefold.llm.shingles import frequency_level, shared_tokens, summarise_sets
 from curvefold.plans.skew import spread
 from curvefold.plans.workspace import checkpointed
 
@@ -68,10 +68,6 @@ class _Links:
         return pa.table(columns, ["left_id", "right_id", "n_common", "jaccard"])
 
 
-def _min_hash(seed: int) -> Column:
-    return F.array_min(F.transform("tokens", lambda token: F.xxhash64(F.lit(seed), token)))
-
-
 def _weight() -> Column:
     return F.greatest(F.size("tokens"), F.lit(_MIN_WEIGHT))
 
@@ -134,7 +130,7 @@ class JaccardJoin:
         A link has left_id below right_id, both class ids, and its n_common and jaccard.
         """
         corpus = self._read(documents, id_column, text)
-        families = corpus.sets.withColumns({"family": _min_hash(0), "settled": F.lit(False)})
+        families = corpus.sets.withColumns({"family": self._anchor(0), "settled": F.lit(False)})
         blocks = self._deal(families, self._crowded(families))
         links = self._compare(self._meetings(blocks), _Links.as_pairs, _PAIRS)
         return links, corpus.members.select(F.col("id").alias(id_column), "class_id")
@@ -163,10 +159,21 @@ class JaccardJoin:
         above, below = self._ratio.as_integer_ratio()
         return F.size("tokens").cast("bigint") * (above + below) >= F.col("size") * 2 * above
 
+    def _prefix_length(self, n_common: int) -> Column:
+        return (F.size("tokens") - self._least_overlap + n_common).cast("int")
+
     def _prefix(self, n_common: int) -> Column:
         """The start of a set, which holds the first ``n_common`` tokens common to any link."""
-        length = F.size("tokens") - self._least_overlap + n_common
-        return F.slice("tokens", 1, length.cast("int"))
+        return F.slice("tokens", 1, self._prefix_length(n_common))
+
+    def _anchor(self, skipped: int) -> Column:
+        """The first of the most frequent tokens in a prefix, or one of those that follow it.
+
+        Near copies mostly agree on it, as neither their rare edits nor common boilerplate decide.
+        """
+        level = frequency_level(F.element_at("tokens", self._prefix_length(1)))
+        frequent = F.filter("tokens", lambda token: frequency_level(token) >= level)
+        return F.array_max(F.slice(frequent, 1, skipped + 1))
 
     def _read(self, documents: DataFrame, id_column: str, text: str) -> _Corpus:
         texts = documents.select(named(id_column).cast("bigint"), named(text)).toDF("id", "text")
@@ -208,14 +215,14 @@ class JaccardJoin:
         becomes a settled family. So do a crowd's other weak sets, such as texts that have only a
         long passage in common. The links found are returned too.
         """
-        families = sets.withColumns({"family": _min_hash(0), "settled": F.lit(False)})
+        families = sets.withColumns({"family": self._anchor(0), "settled": F.lit(False)})
         crowded = self._crowded(families)
         blocks = self._deal(families, crowded)
         if crowded.isEmpty():
             return blocks, sets.select("id", "id").toDF("node", "root").limit(0)
 
         places = [
-            F.xxhash64(_min_hash(seed), F.pmod(F.xxhash64(F.lit(seed), "id"), "n_parts"))
+            F.xxhash64(self._anchor(seed), F.pmod(F.xxhash64(F.lit(seed), "id"), "n_parts"))
             for seed in range(_EARLY_DEALS)
         ]
         early = blocks.where("n_parts > 1").withColumn("meeting", F.explode(F.array(*places)))

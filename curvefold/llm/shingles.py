@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.llm import ragged
@@ -21,6 +22,11 @@ _SAMPLED_PER_HOT_SHINGLE = 32
 _HASH_BITS = 57
 
 
+def frequency_level(token: Column) -> Column:
+    """The bit length of the number of texts that have a token."""
+    return F.shiftright(token, _HASH_BITS)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles, and how many each text has."""
     lowered = pc.ascii_lower(texts)
@@ -70,30 +76,40 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             yield pa.record_batch({"shingle": hashes.view(np.int64), "id": ids})
 
 
-def _hot_shingles(texts: DataFrame, width: int, n_texts: int) -> np.ndarray:
-    """Shingles that a sample finds in too many texts for one task. They shape only the plan."""
-    too_many = limits.slice_rows(texts.sparkSession)
-    if n_texts <= too_many:
-        return np.zeros(0, np.int64)
-    stride = max(1, too_many // _SAMPLED_PER_HOT_SHINGLE)
-    sample = texts.sample(1 / stride, seed=0)
-    postings = sample.mapInArrow(lambda rows: _postings(rows, width), "shingle BIGINT, id BIGINT")
-    counts = postings.groupBy("shingle").count().where(F.col("count") * stride > too_many)
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_SHINGLES)
-    return np.sort(hottest.toArrow()["shingle"].to_numpy())
-
-
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+class _HotShingles(NamedTuple):
+    """Shingles, in order, that are in too many texts for one task, and in about how many.
 
+    They come from a sample, and shape only the plan.
+    """
 
-def _pack_by_bucket(postings: pa.Table, hot: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    shingles: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, width: int, n_texts: int) -> "_HotShingles":
+        too_many = limits.slice_rows(texts.sparkSession)
+        if n_texts <= too_many:
+            return cls(*np.zeros((2, 0), np.int64))
+        stride = max(1, too_many // _SAMPLED_PER_HOT_SHINGLE)
+        sample = texts.sample(1 / stride, seed=0)
+        postings = sample.mapInArrow(lambda rows: _postings(rows, width), "shingle LONG, id LONG")
+        estimates = postings.groupBy("shingle").agg((F.count("*") * stride).alias("n"))
+        hot = estimates.where(F.col("n") > too_many).orderBy(F.desc("n")).limit(_MAX_HOT_SHINGLES)
+        return cls(*(column.to_numpy() for column in hot.toArrow().sort_by("shingle").columns))
+
+    def frequency_of(self, shingles: np.ndarray) -> np.ndarray:
+        """The estimate for each shingle, or 0 if it is not hot."""
+        if not len(self.shingles):
+            return np.zeros(len(shingles), np.int64)
+        at = np.searchsorted(self.shingles[:-1], shingles)
+        return self.frequencies[at] * (self.shingles[at] == shingles)
+
+
+def _pack_by_bucket(postings: pa.Table, hot: _HotShingles, n_buckets: int) -> pa.RecordBatch:
     """One row of postings for each bucket. Ids travel as differences, which compress well."""
     shingles, ids = postings["shingle"].to_numpy(), postings["id"].to_numpy()
     routes = shingles.view(np.uint64).copy()
-    salted = np.flatnonzero(_is_among(shingles, hot))
+    salted = np.flatnonzero(hot.frequency_of(shingles))
     routes[salted] = ragged.mix(ids[salted].view(np.uint64))
     buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
@@ -110,7 +126,7 @@ def _pack_by_bucket(postings: pa.Table, hot: np.ndarray, n_buckets: int) -> pa.R
     )
 
 
-def _rank_bucket(rows: pa.Table, hot: np.ndarray, n_texts: int) -> pa.Table:
+def _rank_bucket(rows: pa.Table, hot: _HotShingles) -> pa.Table:
     """Count one bucket's shingles, and give (id, token) for those in more than one text."""
     shingles = pc.list_flatten(rows["shingles"]).to_numpy()
     lengths = ragged.list_lengths(rows["id_steps"])
@@ -121,7 +137,8 @@ def _rank_bucket(rows: pa.Table, hot: np.ndarray, n_texts: int) -> pa.Table:
     shingles = shingles[order]
     starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
     counts = np.diff(starts, append=len(shingles))
-    frequencies = np.repeat(np.where(_is_among(shingles[starts], hot), n_texts, counts), counts)
+    estimates = hot.frequency_of(shingles[starts])
+    frequencies = np.repeat(np.where(estimates > 0, estimates, counts), counts)
     shared = np.flatnonzero(frequencies > 1)
     levels = np.frexp(frequencies[shared])[1].astype(np.uint64)
     tokens = levels << _HASH_BITS | shingles[shared].view(np.uint64) >> (64 - _HASH_BITS)
@@ -134,7 +151,7 @@ def shared_tokens(texts: DataFrame, width: int, n_texts: int, n_postings: int) -
     Rarer shingles have smaller tokens. A text that shares nothing has no row. Every shingle of
     every text is counted, in hash buckets of bounded size, and a hot one is spread over them all.
     """
-    hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, n_texts))
+    hot = texts.sparkSession.sparkContext.broadcast(_HotShingles.of(texts, width, n_texts))
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, math.ceil(2 * n_postings / _POSTINGS_AT_ONCE))
 
@@ -143,7 +160,7 @@ def shared_tokens(texts: DataFrame, width: int, n_texts: int, n_postings: int) -
             yield _pack_by_bucket(postings, hot.value, n_buckets)
 
     def rank(rows: pa.Table) -> pa.Table:
-        return _rank_bucket(rows, hot.value, n_texts)
+        return _rank_bucket(rows, hot.value)
 
     packed = texts.mapInArrow(pack, "bucket INT, shingles ARRAY<BIGINT>, id_steps ARRAY<BIGINT>")
     # Buckets are few and equal, so dealing them out in turn is more even than hashing them.

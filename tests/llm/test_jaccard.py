@@ -125,6 +125,16 @@ def test_texts_that_share_only_a_long_passage_are_not_compared_block_by_block(sp
     assert join._meetings(join._connect_crowds(sets)[0]).count() == 0
 
 
+def test_boilerplate_does_not_bring_unrelated_pairs_together(spark):
+    draw = random.Random(1)
+    boilerplate, stories = words(draw, 60), [words(draw, 60) for _ in range(400)]
+    texts = [(at, " ".join([*boilerplate, *stories[at // 2], f"own{at}"])) for at in range(800)]
+    join = JaccardJoin(block_tokens=8000)
+    sets = join._read(table(spark, texts, DOCUMENTS), "doc_id", "text").sets
+    sizes = join._meetings(join._connect_crowds(sets)[0]).groupBy("meeting").count()
+    assert [row["count"] for row in sizes.collect()] == [2] * 400
+
+
 def test_cost_chooses_subsets_only_where_lists_are_long(spark):
     def boundary(n_tokens: int) -> int:
         draw = random.Random(1)
