@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named
+from curvefold.functions.columns import named, quoted
 from curvefold.llm.characters import SPACE, code_points, folded_letters
 from curvefold.llm.frames import unused_name, with_computed
 from curvefold.llm.ragged import as_bytes, enclosed, text_slices
@@ -168,7 +168,7 @@ def identify_language(
     are scored alike, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    ddl = f"{prediction} STRING, {score} DOUBLE"
+    ddl = f"{quoted(prediction)} STRING, {quoted(score)} DOUBLE"
     return with_computed(documents, text, lambda texts: shared.value.predict(texts), ddl)
 
 

@@ -12,6 +12,7 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curvefold.functions.columns import quoted
 from curvefold.llm.frames import with_computed
 from curvefold.llm.markup import ARTICLE, MAIN, PAGE, Line, strip_markup
 from curvefold.llm.ragged import as_bytes
@@ -104,4 +105,4 @@ def extract_main_text(
         raw = as_bytes(sources).to_numpy(zero_copy_only=False)
         return [[blocks.extract(page.decode(errors="replace")) for page in raw]]
 
-    return with_computed(pages, html, compute, f"{text} STRING")
+    return with_computed(pages, html, compute, f"{quoted(text)} STRING")

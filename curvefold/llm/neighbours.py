@@ -62,7 +62,8 @@ def _nearest_in_shard(
     graph = PrunedGraph(unit_rows(nodes["vector"]), to_matrix(nodes["neighbours"]), entries)
     all_ids, n_ids = nodes["ids"].combine_chunks().flatten(), ragged.list_lengths(nodes["ids"])
     first_ids = ragged.offsets_of(n_ids)
-    cells = np.full(len(queries), len(nodes) + graph.edges.shape[1] * graph.units.shape[1])
+    most_offered = max(len(entries), graph.edges.shape[1])
+    cells = np.full(len(queries), len(nodes) + most_offered * graph.units.shape[1])
     for part in ragged.bounded_slices(cells, _CELLS_AT_ONCE):
         query_ids, units = queries["id"][part].to_numpy(), unit_rows(queries["vector"][part])
         proposed = propose(graph, units)

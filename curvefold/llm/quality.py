@@ -8,14 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named
+from curvefold.functions.columns import named, quoted
 from curvefold.llm import ragged
 from curvefold.llm.chain_crf import ChainCrf, fit_chain_crf
 from curvefold.llm.frames import unused_name, with_computed
 from curvefold.llm.line_features import FEATURES, Lines, measure_lines
 from curvefold.plans.workspace import ship_package
 
-MIN_SCORE = 0.7
+MIN_SCORE, UNTRAINED_SCORE = 0.7, 0.5
 
 _LINES_PER_EXAMPLE = 4
 _EXAMPLES_PER_DOCUMENT = 4
@@ -112,7 +112,7 @@ def score_quality(
         lines = measure_lines(texts)
         return [_document_scores(lines, model.marginals(lines.features, lines.per_text))]
 
-    return with_computed(documents, text, compute, f"{score} DOUBLE")
+    return with_computed(documents, text, compute, f"{quoted(score)} DOUBLE")
 
 
 def label_lines(documents: DataFrame, model: ChainCrf, text: str = "text") -> DataFrame:

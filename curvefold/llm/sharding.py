@@ -43,7 +43,8 @@ def _as_key(number: int, n_parts: int) -> list[int]:
 
 def _count_up_to(boundaries: Sequence[int], key: Column, n_parts: int) -> Column:
     """How many of the sorted boundaries are at most the key, by binary search."""
-    keys = constant([_as_key(number, n_parts) for number in boundaries], "ARRAY<ARRAY<BIGINT>>")
+    reachable = (number for number in boundaries if number < 1 << _KEY_BITS * n_parts)
+    keys = constant([_as_key(number, n_parts) for number in reachable], "ARRAY<ARRAY<BIGINT>>")
     steps = F.lit([1 << power for power in reversed(range(len(boundaries).bit_length() + 1))])
 
     def advance(passed: Column, step: Column) -> Column:

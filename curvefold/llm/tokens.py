@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from curvefold.functions.columns import quoted
 from curvefold.llm import ragged
 from curvefold.llm.frames import with_computed
 from curvefold.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece, PieceModel
@@ -148,7 +149,7 @@ def encode(
     endless word. Invalid UTF-8 is read as U+FFFD. Merges with equal scores go from the left.
     Repeated rows are encoded alike, and an empty table stays empty.
     """
-    return _with_ids(documents, text, model, f"{ids} ARRAY<INT>", decoder=None)
+    return _with_ids(documents, text, model, f"{quoted(ids)} ARRAY<INT>", decoder=None)
 
 
 def round_trip(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -169,5 +170,5 @@ def decode(
     def slices(id_lists: pa.Array) -> Iterator[slice]:
         return ragged.bounded_slices(ragged.list_lengths(id_lists) + 1, _DECODED_AT_ONCE)
 
-    ddl = f"{text} STRING"
+    ddl = f"{quoted(text)} STRING"
     return with_computed(documents, ids, lambda lists: [decoder.value(lists)], ddl, slices)

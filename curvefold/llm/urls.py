@@ -78,7 +78,8 @@ class Rule:
 def deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The ``pattern`` and ``verdict`` of the longest rule that fits, or null.
 
-    Of equally long rules the one with the longer host wins, and then the one that blocks.
+    Of equally long rules the one with the longer host wins, and then the one that blocks. The
+    rules become one expression, which suits up to a few hundred of them.
     """
     ordered = sorted(rules, key=lambda rule: (len(rule.pattern), len(rule.host), rule.verdict))
     chosen = F.when(F.lit(False), F.lit(None).cast("STRUCT<pattern: STRING, verdict: STRING>"))
