@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mixture, in five stages.
 
 Every stage takes (spark, docs, sf_dir), where sf_dir is the folder of the Parquet tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, extra ones included, whatever their names. All
+read texts of any length whole, and turn an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,34 +13,51 @@ from curvefold.llm.frames import unused_name
 from curvefold.llm.jaccard import JaccardJoin
 from curvefold.llm.language import filter_by_language, fit_language_model
 from curvefold.llm.mixing import count_words
-from curvefold.llm.quality import filter_by_quality, fit_quality_model
+from curvefold.llm.quality import MIN_SCORE, UNTRAINED_SCORE, filter_by_quality, fit_quality_model
 from curvefold.llm.tokens import round_trip
 from curvefold.plans.workspace import new_output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop documents that are not clearly in one of them."""
-    return filter_by_language(docs, fit_language_model(docs))
+    """Drop documents that are not clearly in one of the languages of the table ``documents``.
+
+    Null texts and those without a letter go, and all do if that table names no language. A
+    document's own lang plays no part and may be null. Repeated rows stay or go together.
+    """
+    return filter_by_language(docs, fit_language_model(jobs.read(spark, sf_dir, "documents")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop those with too much text in bad lines."""
-    return filter_by_quality(docs, fit_quality_model(docs, jobs.read(spark, sf_dir, "labels")))
+    """Drop documents with too much text in bad lines, as learned from the labelled ``documents``.
+
+    Null and blank texts go. Without any usable label, all others stay. Repeated rows stay or go
+    together.
+    """
+    model = fit_quality_model(*(jobs.read(spark, sf_dir, name) for name in ("documents", "labels")))
+    return filter_by_quality(docs, model, MIN_SCORE if model.weights.any() else UNTRAINED_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and blank texts are copies of nothing. Rows that share an id become one, and rows without
+    an id go.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their weights. Scarce ones appear twice."""
+    """Bring domains, languages and sources to their weights. Scarce documents appear twice.
+
+    A null language or source is a branch of its own. Texts without a word go, and rows that share
+    an id are chosen together.
+    """
     epoch = unused_name(docs, "epoch")
     return jobs.house_mixture().sample(docs, count_words("text"), epoch=epoch).drop(epoch)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives its text back."""
+    """Each row's token ids, and whether decoding gives its text back. A null text is empty."""
     return round_trip(docs, jobs.piece_model()).select(
         "doc_id",
         "lang",
