@@ -47,6 +47,13 @@ def test_odd_rows_and_clashing_columns(spark, folder):
     assert Counter(row.doc_id for row in result.select("doc_id").collect()) == {1: 2, 6: 1}
 
 
+def test_without_labels_only_blank_texts_fail_the_quality_stage(spark, folder):
+    rows = [(at, text, "en", "a", 0) for at, text in enumerate(["Any text.", "$$$\n!", " ", None])]
+    docs = folder.write_table("documents.parquet", table(spark, rows, DOCUMENTS))
+    folder.write_table("labels.parquet", table(spark, [], LABELS))
+    assert sorted(corpus_pipeline.keep_good_quality(spark, docs, folder.path).collect()) == rows[:2]
+
+
 def test_an_empty_corpus(spark, folder):
     folder.write_table("documents.parquet", table(spark, [], DOCUMENTS))
     folder.write_table("labels.parquet", table(spark, [], LABELS))
