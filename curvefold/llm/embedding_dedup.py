@@ -1,12 +1,18 @@
-"""Near duplicates among embeddings: cross-polytope hashing proposes, exact cosines decide."""
+"""Near duplicates among embeddings: cross-polytope hashing proposes, exact cosines decide.
 
-from collections.abc import Iterator
+A crowd of near copies would need all of its pairs compared. But any two vectors within half the
+linking angle of a common centre link for certain. So a *ball* is laid over each crowded bucket,
+and pairs inside one are counted without being looked at.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from curvefold.functions.arrays import from_matrix, to_matrix
 from curvefold.functions.columns import named
@@ -21,23 +27,77 @@ from curvefold.plans.workspace import checkpointed, ship_package
 _HASHED_AT_ONCE = 1 << 16
 _LINKED = "id BIGINT, n_links BIGINT, root BIGINT"
 
+# The largest crowds get a ball. Any others are compared pair by pair, with the same result.
+_MAX_BALLS = 1024
+_NO_BALL = -1
+_ROUNDING_MARGIN = 1e-9
 
-def _with_probes(classes: DataFrame, hashing: CrossPolytopes) -> DataFrame:
-    def add_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_column(
+    rows: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch, np.ndarray], pa.Array]
+) -> DataFrame:
+    """Add a column that is computed from some equally long vectors' rows and unit forms."""
+    [field] = StructType.fromDDL(ddl)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(list_lengths(batch["vector"]), _HASHED_AT_ONCE):
-                for rows in by_length(batch[part], "vector"):
-                    probes = hashing.probes(unit_rows(rows["vector"]))
-                    yield rows.append_column("probes", from_matrix(probes.reshape(len(rows), -1)))
+                for some in by_length(batch[part], "vector"):
+                    yield some.append_column(field.name, compute(some, unit_rows(some["vector"])))
+
+    ship_package(rows.sparkSession)
+    return checkpointed(rows.mapInArrow(add, StructType([*rows.schema, field])))
+
+
+def _with_probes(classes: DataFrame, hashing: CrossPolytopes) -> DataFrame:
+    def probes(_: pa.RecordBatch, units: np.ndarray) -> pa.Array:
+        return from_matrix(hashing.probes(units).reshape(len(units), -1))
+
+    return _with_column(classes, "probes ARRAY<BIGINT>", probes)
+
+
+def _with_balls(hashed: DataFrame, threshold: float, crowd_rows: int) -> DataFrame:
+    """Add the first ``ball`` that holds each vector. Centres are the means of crowded buckets."""
+    residents = hashed.select("scope", F.col("probes")[0].alias("home"), "vector")
+    sizes = residents.groupBy("scope", "home").count().where(F.col("count") > crowd_rows)
+    crowds = F.broadcast(sizes.orderBy(F.desc("count")).limit(_MAX_BALLS))
+    means = (
+        residents.join(crowds, ["scope", "home"])
+        .select(F.struct("count", "scope", "home").alias("crowd"), F.posexplode("vector"))
+        .groupBy("crowd", "pos")
+        .agg(F.struct("pos", F.avg("col").alias("mean")).alias("entry"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list("entry"))["mean"].alias("mean"))
+    )
+    largest_first = sorted(means.where(has_direction(F.col("mean"))).collect(), reverse=True)
+    centres = [(crowd.scope, unit_rows(pa.array([mean]))[0]) for crowd, mean in largest_first]
+    least_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
 
-    ship_package(classes.sparkSession)
-    schema = StructType([*classes.schema, StructField("probes", ArrayType(LongType()))])
-    return classes.mapInArrow(add_probes, schema)
+    def first_ball(rows: pa.RecordBatch, units: np.ndarray) -> pa.Array:
+        scopes, balls = rows["scope"].to_numpy(), np.full(len(units), _NO_BALL, np.int32)
+        for ball, (scope, centre) in enumerate(centres):
+            if len(at := np.flatnonzero((scopes == scope) & (balls == _NO_BALL))):
+                balls[at[units[at] @ centre >= least_cosine]] = ball
+        return pa.array(balls)
+
+    if not centres:
+        return hashed.withColumn("ball", F.lit(_NO_BALL))
+    return _with_column(hashed, "ball INT", first_ball)
+
+
+def _links_in_balls(hashed: DataFrame) -> DataFrame:
+    members = hashed.where(F.col("ball") != _NO_BALL)
+    balls = members.groupBy("ball").agg(F.sum("n_copies").alias("size"), F.min("id").alias("root"))
+    joined = members.join(F.broadcast(balls), "ball")
+    return joined.selectExpr("id", "size - n_copies AS n_links", "root")
 
 
 def _tiles(hashed: DataFrame, hashing: CrossPolytopes, tile_rows: int) -> DataFrame:
-    """Each vector in every bucket that it probes. A crowded bucket is dealt into parts, and each
-    two of its parts form a tile, so that no task holds more than about twice ``tile_rows``."""
+    """Each vector in every bucket that it probes.
+
+    A crowded bucket is dealt into parts, ball by ball. Any two parts that are not of the same ball
+    form a tile, so that no task holds more than about twice ``tile_rows``.
+    """
     visits = hashed.select("*", F.posexplode("probes")).withColumns(
         {
             "table": F.expr(f"pos DIV {hashing.n_probes}"),
@@ -45,17 +105,27 @@ def _tiles(hashed: DataFrame, hashing: CrossPolytopes, tile_rows: int) -> DataFr
         }
     )
     visits = visits.withColumn("bucket", F.xxhash64("scope", "table", "col"))
-    needs = visits.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows)).toDF("key", "value")
-    crowded = checkpointed(needs.where("value > 1"))
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    dealt = with_lookup(visits, F.col("bucket"), crowded, "n_parts", "id").withColumns(
-        {
-            "part": F.pmod(F.xxhash64("id"), n_parts),
-            "partner": F.explode(F.sequence(F.lit(0), n_parts - 1)),
-        }
+
+    needed, bucket = F.ceil(F.col("count") / tile_rows), Window.partitionBy("bucket")
+    layout = F.struct(
+        (F.sum(needed).over(bucket.orderBy("ball")) - needed).alias("first"),
+        needed.alias("own"),
+        F.when(F.col("ball") == _NO_BALL, 0).otherwise(needed).alias("skipped"),
+        F.sum(needed).over(bucket).alias("all"),
+    )
+    place, size = F.struct("bucket", "ball"), F.sum("count").over(bucket)
+    layouts = visits.groupBy("bucket", "ball").count().select(place, layout, size)
+    crowded = layouts.toDF("key", "value", "size").where(F.col("size") > tile_rows).drop("size")
+
+    n_partners = F.expr("coalesce(parts.all - parts.skipped, 1)")
+    dealt = (
+        with_lookup(visits, place, checkpointed(crowded), "parts", "id")
+        .withColumn("part", F.expr("coalesce(parts.first + pmod(xxhash64(id), parts.own), 0)"))
+        .withColumn("turn", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
+        .withColumn("partner", F.expr("if(turn >= parts.first, turn + parts.skipped, turn)"))
     )
     tile = F.xxhash64("bucket", F.least("part", "partner"), F.greatest("part", "partner"))
-    columns = ["id", "n_copies", "vector", "probes", "table", "at_home", "part", "partner"]
+    columns = ["id", "n_copies", "vector", "probes", "ball", "table", "at_home", "part", "partner"]
     return dealt.select("scope", tile.alias("tile"), *columns)
 
 
@@ -65,12 +135,13 @@ def _verify(tile: pa.Table, hashing: CrossPolytopes, threshold: float) -> pa.Tab
     A pair counts only where it meets first, so the counts of all tiles add up. Pairs stay in the
     task: each linked vector leaves with its count and with the smallest id that it reaches here.
     """
-    ids, n_copies, parts, partners, at_home = (
-        tile[name].to_numpy() for name in ("id", "n_copies", "part", "partner", "at_home")
+    ids, n_copies, balls, parts, partners, at_home = (
+        tile[name].to_numpy() for name in ("id", "n_copies", "ball", "part", "partner", "at_home")
     )
     units, hosts = unit_rows(tile["vector"]), np.flatnonzero(at_home)
     linked = units @ units[hosts].T >= threshold
     linked &= (partners[:, None] == parts[hosts]) & (ids[:, None] != ids[hosts])
+    linked &= (balls[:, None] != balls[hosts]) | (balls[hosts] == _NO_BALL)
     if linked.any():
         probes = to_matrix(tile["probes"]).reshape(len(ids), hashing.n_tables, -1)
         this_table = tile["table"][0].as_py()
@@ -135,13 +206,13 @@ def near_duplicate_vectors(
     by_scope = classes.groupBy("scope").agg(F.count("*").alias("size"))
     largest = by_scope.agg(F.max("size")).first()[0] or 0
     hashing = CrossPolytopes.planned(8 * largest / tile_rows, threshold, miss_rate, seed)
-    hashed = checkpointed(_with_probes(classes.drop("digest"), hashing))
+    hashed = _with_balls(_with_probes(classes.drop("digest"), hashing), threshold, tile_rows)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, hashing, threshold)
 
     tiles = _tiles(hashed, hashing, tile_rows).groupBy("scope", "tile")
-    found = checkpointed(tiles.applyInArrow(verify, _LINKED))
+    found = checkpointed(tiles.applyInArrow(verify, _LINKED).union(_links_in_balls(hashed)))
     roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
     verdicts = (
         classes.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
