@@ -7,7 +7,7 @@ short lines far apart. Summing the lengths over a sliding window of lines gives
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from curvefold.llm.frames import with_computed
 from curvefold.llm.markup import ARTICLE, MAIN, PAGE, Line, strip_markup
 from curvefold.llm.ragged import as_bytes
 
-_LINKED_SHARE_OF_MENUS = 0.7
+_LINKED_SHARE_OF_MENUS = 0.6
 _LINKS_IN_A_MENU = 3
 _SHARE_OF_A_TRUSTED_ZONE = 0.25
 
@@ -37,12 +37,17 @@ def _without_menus(lines: list[Line]) -> list[Line]:
 
 
 def _in_marked_zone(lines: list[Line]) -> list[Line]:
-    """The lines in article or else main elements, unless those hold too little to be trusted."""
+    """The lines marked as an article or else as main, with a title that stands just before them.
+
+    The marks are trusted if they cover the title or a good share of the text.
+    """
     enough = _SHARE_OF_A_TRUSTED_ZONE * sum(len(line.text) for line in lines)
     for zone in (ARTICLE, MAIN):
         inside = [line for line in lines if line.zone >= zone]
-        if any(line.is_title for line in inside) or sum(len(x.text) for x in inside) > enough:
-            return inside
+        has_title = any(line.is_title for line in inside)
+        if has_title or sum(len(line.text) for line in inside) > enough:
+            before = list(takewhile(lambda line: line is not inside[0], lines))[-1:]
+            return [line for line in before if line.is_title and not has_title] + inside
     return lines
 
 

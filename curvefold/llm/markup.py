@@ -12,9 +12,11 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset("nav header footer aside menu dialog".split())
 _WIDGETS = frozenset("button select datalist svg canvas audio video object".split())
 _CONTAINERS = _FURNITURE | frozenset("body main article section div form center td".split())
-_BLOCKS = _CONTAINERS | frozenset(
-    "html p h1 h2 h3 h4 h5 h6 hgroup hr ul ol li dl dt dd table caption thead tbody tfoot tr th "
-    "blockquote pre address figure figcaption fieldset legend details summary".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS.union(
+    _HEADINGS,
+    "html p hgroup hr ul ol li dl dt dd table caption thead tbody tfoot tr th "
+    "blockquote pre address figure figcaption fieldset legend details summary".split(),
 )
 _ENDS_SIBLINGS = {
     "li": {"li"},
@@ -29,7 +31,8 @@ _ENDS_SIBLINGS = {
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
-    "header masthead footer contentinfo copyright sidebar aside complementary widget related "
+    "header masthead topbar footer foot contentinfo copyright "
+    "side sidebar aside complementary widget related recommended teaser "
     "cookie cookies consent gdpr notice alert modal popup dialog newsletter subscribe signup "
     "login search share sharing social comment comments reply replies disqus".split()
 )
@@ -80,16 +83,18 @@ class _Element:
     n_lines: int
     n_chars: int
     n_landmarks: int
+    last_paragraph: int | None = None
 
 
 @lru_cache(1 << 12)
 def _read_attributes(attributes: str) -> tuple[bool, bool, int]:
-    """Whether attributes hide an element, whether they name it as furniture, and its role."""
+    """Whether attributes hide an element, whether they name it as furniture, and its zone."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = set(map(str.lower, _WORD.findall(names)))
     return (
         "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
-        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(names))),
+        bool(words & _FURNITURE_WORDS),
         _ZONES.get(values.get("role"), PAGE),
     )
 
@@ -109,6 +114,7 @@ class _Stripper:
         self._stack = [_Element("", "", PAGE, False, None, 0, 0, 0)]
         self._open = Counter()
         self._parts: list[str] = []
+        self._unbridged: list[int] = []
         self._n_linked = self._n_links = self._n_landmarks = self._gap = 0
         self._after_break = False
 
@@ -141,6 +147,7 @@ class _Stripper:
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             zone, is_title = self._stack[-1].zone, self._open["h1"] > 0
+            self._unbridged.append(len(self.lines))
             self.lines.append(Line(text, self._n_linked, self._n_links, self._gap, zone, is_title))
             self._gap = 0
         self._parts.clear()
@@ -165,9 +172,12 @@ class _Stripper:
 
     def _push(self, name: str, attributes: str, place: int) -> None:
         parent = self._stack[-1]
-        hidden, named, role = _read_attributes(attributes) if attributes else (False, False, PAGE)
-        own_zone = _ZONES.get(name, role)
-        suspect = (named or name == "form") and name not in ("html", "body", "main")
+        hidden, named, named_zone = _read_attributes(attributes)
+        # These carry the names of a whole page, of their own words, or of a code listing's syntax.
+        if name in ("html", "body", "main") or name in _HEADINGS or self._open["pre"]:
+            named = False
+        own_zone = _ZONES.get(name, named_zone)
+        suspect = named or name == "form"
         suspect &= place not in self._pardoned
         dropped = parent.dropped or hidden or suspect or name in _FURNITURE or name in _WIDGETS
         if name == "h1" and not hidden and self._in_article_header():
@@ -186,11 +196,11 @@ class _Stripper:
         )
         self._open[name] += 1
         self._n_landmarks += name == "h1" or own_zone == MAIN
-        self._gap += name in _CONTAINERS and parent.zone == PAGE
+        self._gap += name in _CONTAINERS and parent.zone == PAGE and not dropped
 
     def _in_article_header(self) -> bool:
         """The header of an article is dropped like any other, except for the title in it."""
-        if self._stack[-1].name != "header":
+        if self._stack[-1].name != "header" and self._stack[-1].suspect is None:
             return False
         return self._stack[-2].zone != PAGE and not self._stack[-2].dropped
 
@@ -199,14 +209,25 @@ class _Stripper:
             if self._pop() == name:
                 break
 
+    def _bridge(self, parent: _Element) -> None:
+        """Close all gaps since the parent's last paragraph: what lies between two is an insert."""
+        if parent.last_paragraph is not None:
+            while self._unbridged and self._unbridged[-1] > parent.last_paragraph:
+                self.lines[self._unbridged.pop()].gap = 0
+        parent.last_paragraph = len(self.lines) - 1
+
     def _pop(self) -> str:
         if self._stack[-1].name in _BLOCKS:
             self._end_line()
         element, parent = self._stack.pop(), self._stack[-1]
         self._open[element.name] -= 1
+        is_paragraph = element.name == "p" or element.name in _HEADINGS
+        if is_paragraph and len(self.lines) > element.n_lines and parent.name not in ("", "body"):
+            self._bridge(parent)
         if element.suspect is not None and self._n_landmarks > element.n_landmarks:
             self.wrappers[element.suspect] = self.n_chars - element.n_chars
-        if element.name in _CONTAINERS and (parent.zone == PAGE or element.zone > parent.zone):
+        is_layout = parent.zone == PAGE or element.zone > parent.zone
+        if element.name in _CONTAINERS and is_layout and not element.dropped:
             self._gap += 1
             # A container of several lines is a part of the layout, not just a paragraph.
             if len(self.lines) > element.n_lines + 1 and element.name != "section":

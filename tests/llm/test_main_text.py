@@ -74,8 +74,12 @@ def test_furniture_is_dropped_around_and_inside_the_story(wrapper, furniture):
         ("<p>cut short <a href='x", "cut short"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("no markup", "no markup"),
+        (f"<div><h2>T</h2><div>{STORY}</div><p>So.</div>", f"T\n\n{TEXT}\n\nSo."),
+        (f"{STORY}<div class=ad><div>Ad</div><div>Buy</div></div><p>So.", f"{TEXT}\n\nSo."),
+        (f"<div>Slogan</div><h1>Title</h1><article>{STORY}</article>", f"Title\n\n{TEXT}"),
+        ("<main><h2 id=related>Work</h2><pre>x <i class=comment># y</i></pre>", "Work\n\nx # y"),
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_details(page, expected):
     assert extract(page) == expected
