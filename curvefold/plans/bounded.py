@@ -101,9 +101,8 @@ def reduce_by_key[Key, Summary](
     return reduce_batches(rows, lambda batch: checked(summarise(batch)), merge) or {}
 
 
-def collect_if_small(rows: DataFrame, row_bytes: int) -> pa.Table | None:
-    """A whole table if it is small enough to send to every executor, or else None."""
-    max_rows = max(1, limits.broadcast_bytes(rows.sparkSession) // row_bytes)
+def collect_at_most(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """A whole table, or None if it has more rows than this."""
     whole = rows.limit(max_rows + 1).toArrow()
     return whole if whole.num_rows <= max_rows else None
 
@@ -113,10 +112,11 @@ def collect_in_parts(rows: DataFrame, row_bytes: int) -> Iterator[pa.Table]:
 
     There is usually one part. Work that is additive over the rows makes one pass per part.
     """
-    if (whole := collect_if_small(rows, row_bytes)) is not None:
+    max_rows = max(1, limits.broadcast_bytes(rows.sparkSession) // row_bytes)
+    if (whole := collect_at_most(rows, max_rows)) is not None:
         yield whole
         return
     numbered = checkpointed(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
-    n_parts = math.ceil(numbered.count() * row_bytes / limits.broadcast_bytes(rows.sparkSession))
+    n_parts = math.ceil(numbered.count() / max_rows)
     for part in range(n_parts):
         yield numbered.where(F.pmod("_draw", F.lit(n_parts)) == part).drop("_draw").toArrow()

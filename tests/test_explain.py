@@ -1,7 +1,5 @@
 """Backgrounds and Shapley values, against Shapley's own formula."""
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -89,9 +87,9 @@ def test_a_worked_example(spark):
 
 
 @pytest.mark.parametrize(
-    ("n_features", "broadcast_bytes", "black_box"),
-    [*product((1, 9, 12), ["1000000"], (False, True)), (5, "400", False)],
+    ("n_features", "broadcast_bytes"), [(1, "1000000"), (9, "1000000"), (12, "1000000"), (5, "400")]
 )
+@pytest.mark.parametrize("black_box", [False, True])
 def test_both_explainers_are_exact_with_a_whole_or_divided_background(
     spark, n_features, broadcast_bytes, black_box
 ):
@@ -115,9 +113,9 @@ def test_a_black_box_is_refused_rather_than_sampled_or_cut(spark):
     model, *case = _random_case(17, depth=1)
     with pytest.raises(ValueError, match="pass n_coalitions"):
         _explain(spark, kernel_shapley, model.predict, *case)
-    with session_settings(spark, {limits.BROADCAST_BYTES: "400"}):
-        with pytest.raises(ValueError, match="smaller background"):
-            _explain(spark, kernel_shapley, model.predict, *case, n_coalitions=2048)
+    huge = np.zeros((10_001, 17)), np.ones(10_001)
+    with pytest.raises(ValueError, match="smaller background"):
+        _explain(spark, kernel_shapley, model.predict, case[0], *huge, n_coalitions=2048)
 
 
 def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
