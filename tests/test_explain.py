@@ -163,6 +163,17 @@ def test_sparse_attributions_are_the_same_from_the_trees_and_from_the_black_box(
     assert (from_trees == 0).any()
 
 
+@pytest.mark.parametrize("n_features", [9, 12])
+def test_sparse_attributions_are_the_same_if_the_background_is_sent_in_parts(spark, n_features):
+    case = _random_case(n_features, depth=3)
+    at_once = _explain(spark, model_shapley, *case, sparse=True)
+    with session_settings(spark, {limits.BROADCAST_BYTES: "1000"}):
+        in_parts = _explain(spark, model_shapley, *case, sparse=True)
+    for column in ("prediction", "base_value", "attributions"):
+        assert np.vstack(in_parts[column]) == pytest.approx(np.vstack(at_once[column]), abs=1e-9)
+    assert (np.vstack(in_parts["attributions"]) == 0).any()
+
+
 def test_sparse_attributions_are_the_refit_with_the_lowest_akaike_criterion():
     draw = np.random.default_rng(3)
     coalitions = Coalitions.draw(7, 2048, seed=1)
