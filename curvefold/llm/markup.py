@@ -37,6 +37,24 @@ _FURNITURE_WORDS = frozenset(
     "login search share sharing social comment comments reply replies disqus".split()
 )
 
+# Names that only say what an element has, or under which topics a post is filed.
+_STATE_NAME = re.compile(r"(?:has|no|with|without)(?:[-_]|(?=[A-Z]))|.*-(?:enabled|disabled)\Z")
+_POST_NAMES = frozenset("post entry hentry article story".split())
+_POST_DETAILS = ("tag-", "category-", "comments-open", "comments-closed")
+
+# Headings over reader comments, in English, German, French and Spanish.
+_COMMENTS = "comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(
+    rf"""(?:
+        (?P<certain>
+            \d+\ (?:{_COMMENTS}) | (?:{_COMMENTS})\ ?\(\d+\)
+          | (?:readers?'?|user|recent)\ comments | (?:leave|add|post)\ a\ (?:comment|reply)
+        )
+      | comments | kommentare | commentaires | comentarios
+    ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
@@ -58,6 +76,9 @@ _ZONES = {"main": MAIN, "article": ARTICLE}
 # A gap that no window bridges.
 WIDE_GAP = 1 << 20
 
+# A paragraph this long is part of a story, not a byline or a date above it.
+_PROSE_CHARS = 80
+
 
 @dataclass(slots=True)
 class Line:
@@ -84,14 +105,17 @@ class _Element:
     n_chars: int
     n_landmarks: int
     last_paragraph: int | None = None
+    has_prose: bool = False
 
 
 @lru_cache(1 << 12)
 def _read_attributes(attributes: str) -> tuple[bool, bool, int]:
     """Whether attributes hide an element, whether they name it as furniture, and its zone."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set(map(str.lower, _WORD.findall(names)))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    details = _POST_DETAILS if _POST_NAMES.intersection(names) else ()
+    telling = (name for name in names if not (_STATE_NAME.match(name) or name.startswith(details)))
+    words = set(map(str.lower, _WORD.findall(" ".join(telling))))
     return (
         "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
         bool(words & _FURNITURE_WORDS),
@@ -100,7 +124,8 @@ def _read_attributes(attributes: str) -> tuple[bool, bool, int]:
 
 
 class _Stripper:
-    """One pass over a page. Forms, and elements named as furniture, are *suspects*.
+    """One pass over a page. Forms, and elements named as furniture, are *suspects*. So is an
+    article that follows text within another, which is how the HTML standard marks a comment.
 
     A suspect is dropped, but if it held the title or the main element it may be just a wrapper
     around the whole layout. ``wrappers`` has the text length of those, by their place in the page.
@@ -116,7 +141,7 @@ class _Stripper:
         self._parts: list[str] = []
         self._unbridged: list[int] = []
         self._n_linked = self._n_links = self._n_landmarks = self._gap = 0
-        self._after_break = False
+        self._after_break = self._article_has_prose = False
 
         at = 0
         for tag in _MARKUP.finditer(page):
@@ -177,7 +202,7 @@ class _Stripper:
         if name in ("html", "body", "main") or name in _HEADINGS or self._open["pre"]:
             named = False
         own_zone = _ZONES.get(name, named_zone)
-        suspect = named or name == "form"
+        suspect = named or name == "form" or name == "article" and self._article_has_prose
         suspect &= place not in self._pardoned
         dropped = parent.dropped or hidden or suspect or name in _FURNITURE or name in _WIDGETS
         if name == "h1" and not hidden and self._in_article_header():
@@ -216,18 +241,38 @@ class _Stripper:
                 self.lines[self._unbridged.pop()].gap = 0
         parent.last_paragraph = len(self.lines) - 1
 
+    def _opens_comments(self, heading: _Element, parent: _Element) -> bool:
+        """Whether the rest of the parent is comments. The bare word counts only atop a box."""
+        if heading.name == "h1" or len(self.lines) != heading.n_lines + 1:
+            return False
+        if not (words := _COMMENTS_HEADING.fullmatch(self.lines[-1].text)):
+            return False
+        if parent.n_lines == heading.n_lines:
+            return parent.name in ("div", "section", "td")
+        return bool(words["certain"]) and parent.has_prose
+
     def _pop(self) -> str:
         if self._stack[-1].name in _BLOCKS:
             self._end_line()
         element, parent = self._stack.pop(), self._stack[-1]
         self._open[element.name] -= 1
+        if element.name in _HEADINGS and self._opens_comments(element, parent):
+            self._unbridged.pop()
+            self._gap, parent.dropped = self.lines.pop().gap, True
+        elif element.name == "p" and len(self.lines) > element.n_lines:
+            is_prose = len(self.lines[-1].text) >= _PROSE_CHARS
+            parent.has_prose |= is_prose
+            self._article_has_prose |= is_prose and self._open["article"] == 1
+        elif element.name == "article" and not self._open["article"]:
+            self._article_has_prose = False
         is_paragraph = element.name == "p" or element.name in _HEADINGS
         if is_paragraph and len(self.lines) > element.n_lines and parent.name not in ("", "body"):
             self._bridge(parent)
         if element.suspect is not None and self._n_landmarks > element.n_landmarks:
             self.wrappers[element.suspect] = self.n_chars - element.n_chars
         is_layout = parent.zone == PAGE or element.zone > parent.zone
-        if element.name in _CONTAINERS and is_layout and not element.dropped:
+        is_shown = not element.dropped or len(self.lines) > element.n_lines
+        if element.name in _CONTAINERS and is_layout and is_shown:
             self._gap += 1
             # A container of several lines is a part of the layout, not just a paragraph.
             if len(self.lines) > element.n_lines + 1 and element.name != "section":

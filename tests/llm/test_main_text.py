@@ -59,6 +59,42 @@ def test_furniture_is_dropped_around_and_inside_the_story(wrapper, furniture):
     assert extract(f"<{wrapper}>{interrupted}{furniture}</{wrapper}>") == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<div><h3>Comments</h3><div><p>{CHATTER}</p></div>{CHATTER}</div>",
+        f"<section><h2>Kommentare (2)</h2><ol><li>{CHATTER}<li>{CHATTER}</ol></section>",
+        f"<h3>12 Responses</h3><p>{CHATTER}</p><div><h4>A reader</h4>{CHATTER}</div>",
+        f"<h4>Leave a <b>reply</b>:</h4>{CHATTER}",
+    ],
+    ids=range(4),
+)
+def test_unnamed_comments_are_known_by_their_heading(wrapper, comments):
+    assert extract(f"<{wrapper}>{STORY}{comments}</{wrapper}><p>Imprint") == TEXT
+
+
+def test_an_article_inside_a_story_is_a_comment():
+    reply = f"<section><article><p>{CHATTER}</p></article></section>"
+    assert extract(f"<article>{STORY}{reply * 2}</article>") == TEXT
+    two_stories = f"<article>{STORY}</article>" * 2
+    assert extract(two_stories) == extract(f"<article>{two_stories}") == f"{TEXT}\n\n{TEXT}"
+
+
+def test_a_story_may_speak_of_comments():
+    chapters = f"<article>{STORY}<h2>Comments</h2>{STORY}</article>"
+    assert extract(chapters) == f"{TEXT}\n\nComments\n\n{TEXT}"
+    assert extract(f"<div><h1>T</h1><p>By me</p><h4>3 comments</h4>{STORY}</div>").endswith(TEXT)
+
+
+@pytest.mark.parametrize(
+    "names",
+    ["has-sidebar", "hasAds", "text no_ads", "ads-enabled", "post tag-social category-search"],
+)
+def test_names_that_describe_a_story_do_not_make_it_furniture(names):
+    assert extract(f'<div class="{names}">{STORY}</div><aside>{CHATTER * 9}</aside>') == TEXT
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
