@@ -9,19 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvefold.functions.arrays import from_matrix, to_matrix
+from curvefold.functions.arrays import from_matrix, rows_by_label, to_matrix
 from curvefold.functions.columns import named
 from curvefold.llm import ragged
 from curvefold.llm.frames import one_row_per_id
-from curvefold.llm.pruned_graph import NO_NODE, PrunedGraph, build_graph
+from curvefold.llm.pruned_graph import NO_NODE, SEEN_SLOTS, PrunedGraph, build_graph
 from curvefold.llm.vectors import has_direction, unit_rows
 from curvefold.plans import limits
 from curvefold.plans.workspace import ship_package
 from curvefold.sources.folders import Folder
 
-_QUERIES_PER_BLOCK = 1 << 14
 _CELLS_AT_ONCE = 1 << 22
 
+# A beam this wide suits a shard this large. On vectors with little structure, the same recall in
+# a larger shard takes a beam that grows with about this power of its size.
+_BEAM, _SHARD_ROWS, _BEAM_GROWTH = 64, 4096, 0.6
+
 # Gives the nodes worth scoring exactly, one row for each of some unit queries.
 type _Proposer = Callable[[PrunedGraph, np.ndarray], np.ndarray]
 
@@ -32,6 +35,12 @@ def _points(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return usable.withColumn("length", F.size("vector"))
 
 
+def _extent(points: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and that of all their components."""
+    n_rows, n_values = points.agg(F.count("*"), F.sum("length")).first()
+    return n_rows, n_values or 0
+
+
 def _build_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> pa.Table:
     """One row for each distinct direction, with the ids that have it in ascending order."""
     rows = rows.sort_by("id")
@@ -54,7 +63,7 @@ def _build_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> pa.Ta
 
 
 def _nearest_in_shard(
-    nodes: pa.Table, queries: pa.Table, k: int, propose: _Proposer
+    nodes: pa.Table, queries: pa.Table, k: int, propose: _Proposer, cells_per_query: int
 ) -> Iterator[dict[str, np.ndarray]]:
     """Each query's ``k`` best ids among the proposed nodes, by their exact cosine."""
     nodes = nodes.sort_by("node")
@@ -63,7 +72,7 @@ def _nearest_in_shard(
     all_ids, n_ids = nodes["ids"].combine_chunks().flatten(), ragged.list_lengths(nodes["ids"])
     first_ids = ragged.offsets_of(n_ids)
     most_offered = max(len(entries), graph.edges.shape[1])
-    cells = np.full(len(queries), len(nodes) + most_offered * graph.units.shape[1])
+    cells = np.full(len(queries), cells_per_query + most_offered * graph.units.shape[1])
     for part in ragged.bounded_slices(cells, _CELLS_AT_ONCE):
         query_ids, units = queries["id"][part].to_numpy(), unit_rows(queries["vector"][part])
         proposed = propose(graph, units)
@@ -89,10 +98,19 @@ class GraphIndex:
     nor answered. A query meets only vectors of its own length. Ids must be integers. Rows with a
     null id are left out, and rows that share an id are one, with the greatest of their vectors. An
     empty index or query table gives an empty result. Other columns are never read.
+
+    Attributes:
+        n_rows: The vectors indexed.
+        n_values: About how many components and edges they have together.
+        task_values: About how many of those one task searches, and how many components of queries
+            it answers. This shapes only the plan.
     """
 
     nodes: DataFrame
     n_shards: int
+    n_rows: int
+    n_values: int
+    task_values: int = 1 << 22
 
     @classmethod
     def build(
@@ -101,7 +119,7 @@ class GraphIndex:
         folder: Folder,
         id_column: str = "vec_id",
         vector: str = "embedding",
-        shard_rows: int = 4096,
+        shard_rows: int = _SHARD_ROWS,
         degree: int = 32,
         width: int = 48,
         alpha: float = 1.2,
@@ -109,15 +127,16 @@ class GraphIndex:
         """Index every row, and store the index in an empty folder.
 
         Args:
-            shard_rows: About how many vectors a shard holds. Every query visits every shard, so
-                for many queries choose as many as one task's memory allows.
+            shard_rows: About how many vectors a shard holds. Every query visits every shard, but
+                larger shards need wider beams, so they pay only if the vectors have structure.
             degree: The edges that pruning leaves to a node.
             width: The beam of the greedy searches that propose neighbours.
             alpha: How far pruning is relaxed; 1 keeps the fewest edges.
         """
         spark, points = embeddings.sparkSession, _points(embeddings, id_column, vector)
         ship_package(spark)
-        n_shards = max(1, math.ceil(points.count() / shard_rows))
+        n_rows, n_values = _extent(points)
+        n_shards = max(1, math.ceil(n_rows / shard_rows))
         dealt = points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
 
         def build_shard(rows: pa.Table) -> pa.Table:
@@ -130,13 +149,14 @@ class GraphIndex:
         # Shards are small but costly, so adaptive execution must not merge them by their size.
         apart = dealt.repartition(min(4 * n_shards, 4 * limits.max_tasks(spark)), "shard", "length")
         folder.write_table("nodes", apart.groupBy("shard", "length").applyInArrow(build_shard, ddl))
-        folder.write_json("index.json", {"n_shards": n_shards})
+        sizes = {"n_shards": n_shards, "n_rows": n_rows, "n_values": n_values + degree * n_rows}
+        folder.write_json("index.json", sizes)
         return cls.load(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> "GraphIndex":
         """An index that ``build`` stored."""
-        return cls(folder.read_table("nodes"), folder.read_json("index.json")["n_shards"])
+        return cls(folder.read_table("nodes"), **folder.read_json("index.json"))
 
     def search(
         self,
@@ -144,16 +164,21 @@ class GraphIndex:
         k: int,
         id_column: str = "vec_id",
         vector: str = "embedding",
-        width: int = 64,
+        width: int | None = None,
     ) -> DataFrame:
         """Each query's ``k`` nearest vectors that a beam of ``width`` finds in any shard.
 
         Returns query_id, rank (from 1, ties to the smaller id), id and score, the exact cosine in
-        double precision. A query does not find the vector with its own id.
+        double precision. A query does not find the vector with its own id. By default the beam
+        widens with the size of the shards, so that recall does not fall.
         """
-        beam = max(width, k + 1)
-        points = _points(queries, id_column, vector)
-        return self._nearest(points, k, lambda graph, units: graph.search(units, beam)[0])
+        growth = max(1, self._shard_rows / _SHARD_ROWS) ** _BEAM_GROWTH
+        beam = max(width or math.ceil(_BEAM * growth), k + 1)
+
+        def in_beam(graph: PrunedGraph, units: np.ndarray) -> np.ndarray:
+            return graph.search(units, beam)[0]
+
+        return self._nearest(_points(queries, id_column, vector), k, in_beam, SEEN_SLOTS + beam)
 
     def scan(
         self, queries: DataFrame, k: int, id_column: str = "vec_id", vector: str = "embedding"
@@ -167,28 +192,52 @@ class GraphIndex:
             contends = cosines >= cosines[:, : k + 1].min(axis=1, keepdims=True) - 1e-12
             return order[:, : contends.sum(axis=1).max()]
 
-        return self._nearest(_points(queries, id_column, vector), k, closest)
+        return self._nearest(_points(queries, id_column, vector), k, closest, self._shard_rows)
+
+    @property
+    def _shard_rows(self) -> int:
+        return math.ceil(self.n_rows / self.n_shards)
 
-    def _nearest(self, queries: DataFrame, k: int, propose: _Proposer) -> DataFrame:
-        """Let every block of queries meet every shard, and merge the shards' best."""
+    def _nearest(
+        self, queries: DataFrame, k: int, propose: _Proposer, cells_per_query: int
+    ) -> DataFrame:
+        """Let every block of queries meet every *bundle* of shards, and merge the shards' best.
+
+        A query is thus sent once per bundle, not once per shard. Bundles are as large as a task
+        may hold, unless that would leave cores idle.
+        """
         spark = queries.sparkSession
         ship_package(spark)
-        n_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
+        n_blocks = max(1, math.ceil(_extent(queries)[1] / self.task_values))
+        for_all_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / n_blocks)
+        for_memory = math.ceil(self.n_values / self.task_values)
+        n_bundles = min(self.n_shards, max(for_all_cores, for_memory))
         visitors = queries.withColumns(
             {
                 "block": F.pmod(F.xxhash64("id"), F.lit(n_blocks)),
-                "shard": F.explode(F.expr(f"sequence(0L, {self.n_shards - 1}L)")),
+                "bundle": F.explode(F.expr(f"sequence(0L, {n_bundles - 1}L)")),
+            }
+        )
+        hosts = self.nodes.withColumns(
+            {
+                "block": F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")),
+                "bundle": F.col("shard") % n_bundles,
             }
         )
-        hosts = self.nodes.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
         schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
-        def answer(nodes: pa.Table, block: pa.Table) -> pa.Table:
-            found = _nearest_in_shard(nodes, block, k, propose) if len(nodes) and len(block) else ()
-            return pa.Table.from_batches(map(pa.record_batch, found), schema)
-
-        keys = ["shard", "length", "block"]
-        n_tasks = min(2 * self.n_shards * n_blocks, 4 * limits.max_tasks(spark))
+        def answer(bundle: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(bundle) or not len(block):
+                return schema.empty_table()
+            found = (
+                pa.record_batch(best)
+                for _, rows in rows_by_label(bundle["shard"].to_numpy())
+                for best in _nearest_in_shard(bundle.take(rows), block, k, propose, cells_per_query)
+            )
+            return pa.Table.from_batches(found, schema)
+
+        keys = ["bundle", "length", "block"]
+        n_tasks = min(2 * n_bundles * n_blocks, 4 * limits.max_tasks(spark))
         shards, blocks = (x.repartition(n_tasks, *keys).groupBy(*keys) for x in (hosts, visitors))
         found = shards.cogroup(blocks).applyInArrow(answer, "query_id LONG, id LONG, score DOUBLE")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

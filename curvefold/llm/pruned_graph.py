@@ -20,6 +20,9 @@ _N_ENTRIES = 16
 _MAX_BATCH = 256
 _CELLS_AT_ONCE = 1 << 21
 
+# How many nodes a search remembers having seen, however large the graph is. A power of two.
+SEEN_SLOTS = 1 << 13
+
 # A beam holds integers: the bits of a distance, a node plus 1, and whether that was expanded.
 _EXPANDED = 1
 _VACANT = (int(np.float32(np.inf).view(np.int32)) << 32) | _EXPANDED
@@ -47,19 +50,28 @@ class PrunedGraph:
         return np.einsum("...i,...i->...", differences, differences)
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each unit query, the ``width`` nearest nodes found, and all nodes expanded."""
+        """For each unit query, the ``width`` nearest nodes found, and all nodes expanded.
+
+        Nodes share the slots in which they are remembered, so one may be measured twice. That
+        changes nothing: it is either still in the beam, or too far to get back in.
+        """
         queries, active = queries.astype(np.float32), np.arange(len(queries))
-        seen = np.zeros((len(queries), len(self._points)), bool)
-        seen[:, NO_NODE] = True
+        seen = np.full((len(queries), SEEN_SLOTS), NO_NODE, np.int32)
         beams = np.full((len(queries), width), _VACANT)
         offered, trail = np.tile(self.entries, (len(queries), 1)), []
         while len(active):
-            row, place = np.nonzero(~seen[active[:, None], offered])
-            query, node = active[row], offered[row, place].astype(np.int64)
-            seen[query, node] = True
+            slots = (active * SEEN_SLOTS)[:, None] + (offered & (SEEN_SLOTS - 1))
+            remembered = seen.take(slots)
+            at = np.flatnonzero((remembered != offered) & (offered != NO_NODE))
+            query, node = active.take(at // offered.shape[1]), offered.take(at).astype(np.int64)
+            seen.put(slots.take(at), node)
             distances = self._distances(node, queries.take(query, axis=0))
+            keys = distances.view(np.int32).astype(np.int64) << 32 | (node + 1) << 1
+            unsure = np.flatnonzero((remembered.take(at) != NO_NODE) & (keys <= beams[query, -1]))
+            in_beam = (_nodes_of(beams[query[unsure]]) == node[unsure, None]).any(axis=1)
+            keys[unsure[in_beam]] = _VACANT
             arrivals = np.full(offered.shape, _VACANT)
-            arrivals[row, place] = distances.view(np.int32).astype(np.int64) << 32 | (node + 1) << 1
+            arrivals.put(at, keys)
             merged = np.sort(np.hstack([beams[active], arrivals]))[:, :width]
 
             nearest_open = np.arange(len(active)), (merged & _EXPANDED).argmin(axis=1)
