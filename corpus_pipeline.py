@@ -5,6 +5,9 @@ the last return the columns that they were given, extra ones included, whatever
 read texts of any length whole, and turn an empty table into an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,11 @@ from curvefold.llm.language import filter_by_language, fit_language_model
 from curvefold.llm.mixing import count_words
 from curvefold.llm.quality import MIN_SCORE, UNTRAINED_SCORE, filter_by_quality, fit_quality_model
 from curvefold.llm.tokens import round_trip
-from curvefold.plans.workspace import new_output
+from curvefold.plans.workspace import output_folder
+from curvefold.session import build_session
+from curvefold.sources.folders import Folder
+
+_ROWS = "rows"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,13 +84,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the documents. Each result is stored, and the next stage reads that.
 
-    The results go to a new version of ``output``, or else below ``spark.checkpoint.dir``.
+    Each stage commits a new version in its own folder of ``output``, which by default is an empty
+    one below ``spark.checkpoint.dir``.
+
+    Args:
+        resume: Continue a run that stopped, whose tables have not changed since. A stage is
+            skipped if its newest result was made from the newest one of the stage before.
     """
-    docs = jobs.read(spark, sf_dir, "documents")
-    with new_output(spark, output, "corpus_pipeline") as folder:
-        for name, stage in STAGES:
-            docs = folder.write_table(name, stage(spark, docs, sf_dir))
+    root = output_folder(spark, output, "corpus_pipeline")
+    docs, origin = jobs.read(spark, sf_dir, "documents"), Folder(spark, sf_dir)
+    for name, stage in STAGES:
+        own, note = root / name, {"made_from": origin.uri}
+        if not (resume and own.has_version() and own.latest_version().commit_note() == note):
+            with own.new_version(note) as version:
+                version.write_table(_ROWS, stage(spark, docs, sf_dir))
+        origin = own.latest_version()
+        docs = origin.read_table(_ROWS)
     return docs
+
+
+def stage_result(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The newest complete result of one stage."""
+    return (Folder(spark, output) / name).latest_version().read_table(_ROWS)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and say how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results of all stages")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are done")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.tables, options.output, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}\t{stage_result(spark, options.output, name).count()}")
+
+
+if __name__ == "__main__":
+    main()
