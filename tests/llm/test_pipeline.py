@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import by_id, table
 from tests.llm.test_jaccard import all_links, shingles
@@ -11,7 +13,8 @@ LABELS = "doc_id BIGINT, quality INT"
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, study_dir, documents, labels, folder):
     result = corpus_pipeline.run(spark, study_dir, folder.path)
-    stored = [folder.latest_version().read_table(name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [corpus_pipeline.stage_result(spark, folder.path, name) for name in names]
     assert all(stage.schema == documents.schema for stage in stored)
     known, good, distinct = map(by_id, stored[:3])
     assert distinct.items() < good.items() < known.items() <= by_id(documents).items()
@@ -54,6 +57,36 @@ def test_without_labels_only_blank_texts_fail_the_quality_stage(spark, folder):
     assert sorted(corpus_pipeline.keep_good_quality(spark, docs, folder.path).collect()) == rows[:2]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, monkeypatch, capsys):
+    started, broken = [], set()
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                raise RuntimeError("stopped")
+            return docs.union(docs)
+
+        return name, apply
+
+    def stages_run(*flags):
+        started.clear()
+        corpus_pipeline.main([folder.path, (folder / "prepared").path, *flags])
+        return "".join(started)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    folder.write_table("documents.parquet", table(spark, [(1, "One.", "en", "a", 4)], DOCUMENTS))
+    assert stages_run("--resume") == "abc"
+    assert capsys.readouterr().out == "a\t2\nb\t4\nc\t8\n"
+    broken.add("b")
+    with pytest.raises(RuntimeError, match="stopped"):
+        stages_run()
+    broken.clear()
+    # The first run's results of b and c are complete, but stem from an older result of a.
+    assert stages_run("--resume") == "bc"
+    assert stages_run("--resume") == ""
+
+
 def test_an_empty_corpus(spark, folder):
     folder.write_table("documents.parquet", table(spark, [], DOCUMENTS))
     folder.write_table("labels.parquet", table(spark, [], LABELS))
