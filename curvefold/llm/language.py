@@ -22,6 +22,9 @@ UNDETERMINED = "und"
 # 2^32 divided by the golden ratio, the usual multiplier for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# Odds beyond this are as good as certain, and could overflow.
+_MAX_LOG_ODDS = 500.0
+
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts as lower-case letters with one space around every word, and their offsets."""
@@ -80,8 +83,8 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's most probable language, and the posterior probability of that."""
+    def predict(self, texts: pa.Array, unknown_odds: float = 0.0) -> tuple[pa.Array, np.ndarray]:
+        """Each text's most probable known language, and the posterior probability of that."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         letters, offsets = _letters(texts)
@@ -91,7 +94,12 @@ class LanguageModel:
                 totals += np.add.reduceat(weights.take(buckets), offsets[:-1], dtype=np.float64)
         has_letter = np.diff(offsets) > 1
         choice = np.where(has_letter, joint.argmax(axis=0), len(self.languages))
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        rivals = np.exp(joint - (best := joint.max(axis=0))).sum(axis=0)
+        if unknown_odds:
+            by_order = np.diff(offsets)[:, None] - np.arange(self.hashing.max_order)
+            uniform = -np.log(self.hashing.n_buckets) * np.maximum(by_order, 0).sum(axis=1)
+            rivals += unknown_odds * np.exp(np.minimum(uniform - best, _MAX_LOG_ODDS))
+        posterior = 1 / rivals
         return pa.array([*self.languages, UNDETERMINED]).take(choice), posterior * has_letter
 
 
@@ -160,16 +168,26 @@ def identify_language(
     text: str = "text",
     prediction: str = "lang_pred",
     score: str = "score",
+    unknown_odds: float = 0.0,
 ) -> DataFrame:
     """Add each whole text's language and its posterior probability, without a shuffle.
 
     A text that is null or has no letter gets 'und' with the score 0, and so does every text if
     the model knows no language. A tie goes to the language whose name sorts first. Repeated rows
     are scored alike, and an empty table stays empty.
+
+    Args:
+        unknown_odds: The prior odds of a language that the model never saw, in which all n-grams
+            are equally likely. It is never predicted, but takes its share of the posterior. Without
+            it, a text in a foreign script scores near 1 for whichever language fits least badly.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     ddl = f"{quoted(prediction)} STRING, {quoted(score)} DOUBLE"
-    return with_computed(documents, text, lambda texts: shared.value.predict(texts), ddl)
+
+    def compute(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return shared.value.predict(texts, unknown_odds)
+
+    return with_computed(documents, text, compute, ddl)
 
 
 def filter_by_language(
@@ -178,9 +196,14 @@ def filter_by_language(
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
     text: str = "text",
+    unknown_odds: float = 0.01,
 ) -> DataFrame:
-    """The documents, unchanged, that are probably in one of ``languages``; by default in any."""
+    """The documents, unchanged, that are probably in one of ``languages``; by default in any.
+
+    Texts in a script that the model never saw go; see ``identify_language``. An unseen language
+    that is spelt much like a known one may pass as that.
+    """
     prediction, score = unused_name(documents, "_language"), unused_name(documents, "_score")
     wanted = F.col(prediction).isin(*(model.languages if languages is None else languages))
-    identified = identify_language(documents, model, text, prediction, score)
+    identified = identify_language(documents, model, text, prediction, score, unknown_odds)
     return identified.where(wanted & (F.col(score) >= min_score)).drop(prediction, score)

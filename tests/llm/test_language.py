@@ -98,6 +98,25 @@ def test_a_matrix_too_large_to_broadcast_is_refused(spark):
             fit_language_model(table(spark, TRAINING, "text STRING, lang STRING"))
 
 
+def test_the_filter_rejects_scripts_that_the_model_never_saw(spark, documents):
+    foreign = [
+        "Река медленно поднималась всю ночь и к утру дошла до моста. ",
+        "Το ποτάμι ανέβαινε αργά όλη τη νύχτα και το πρωί έφτασε στη γέφυρα. ",
+        "河水在夜里慢慢上涨，到了早上已经到了桥边。",
+    ]
+    texts = table(spark, [(text * n,) for text in foreign for n in (1, 5000)], "text STRING")
+    fitted = fit_language_model(documents.where("doc_id % 2 = 0"))
+    assert filter_by_language(texts, fitted, unknown_odds=0).count() >= 3
+    assert filter_by_language(texts, fitted).count() == 0
+
+
+def test_the_filter_keeps_clean_texts_that_the_model_never_saw(documents, labels):
+    fitted = fit_language_model(documents.where("doc_id % 2 = 0"))
+    clean = documents.join(labels.where("quality = 1 AND doc_id % 2 = 1"), "doc_id", "left_semi")
+    n_kept = filter_by_language(clean, fitted).count()
+    assert n_kept == filter_by_language(clean, fitted, unknown_odds=0).count() > 50
+
+
 def test_held_out_accuracy(spark, study_dir, documents):
     found = frame(jobs.document_languages(spark, study_dir).join(documents, "doc_id"))
     held_out = found[found.held_out]
