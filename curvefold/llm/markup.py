@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -12,6 +12,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset("nav header footer aside menu dialog".split())
 _WIDGETS = frozenset("button select datalist svg canvas audio video object".split())
 _CONTAINERS = _FURNITURE | frozenset("body main article section div form center td".split())
+_INLINE = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
     _HEADINGS,
@@ -27,14 +28,17 @@ _ENDS_SIBLINGS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role by which sites name what surrounds an article.
+# Words in a class, id, role or label by which sites name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
+    "adbox adslot adunit adsense adsbygoogle "
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
+    "mainmenu submenu topnav subnav sidenav "
     "header masthead topbar footer foot contentinfo copyright "
     "side sidebar aside complementary widget related recommended teaser "
     "cookie cookies consent gdpr notice alert modal popup dialog newsletter subscribe signup "
-    "login search share sharing social comment comments reply replies disqus".split()
+    "login search share sharing social "
+    "comment comments commentlist commentbox commentform reply replies disqus".split()
 )
 
 # Names that only say what an element has, or under which topics a post is filed.
@@ -58,7 +62,9 @@ _COMMENTS_HEADING = re.compile(
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?P<unrendered>{"|".join(_UNRENDERED)})(?=[\s/>]).*?(?:</(?P=unrendered)\b[^>]*>?|\Z)
+      | (?P<unrendered>{"|".join(_UNRENDERED)})(?=[\s/>])
+        (?![^<>]*+(?<=/)>\s*+<)  # Unless it closes itself, as in XHTML.
+        .*?(?:</(?P=unrendered)\b[^>]*>?|\Z)
       | (?P<end>/?)(?P<name>[a-z][^\s/>]*)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?/][^>]*>?
@@ -97,28 +103,46 @@ class _Element:
     """An open element: what holds inside it, and how far the page had come when it opened."""
 
     name: str
-    block: str
+    block_depth: int
     zone: int
     dropped: bool
-    suspect: int | None
+    suspect: bool
+    place: int
     n_lines: int
     n_chars: int
     n_landmarks: int
     last_paragraph: int | None = None
     has_prose: bool = False
+    has_end_tag: bool = False
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, _WORD.findall(names)))
+
+
+def _is_link(attributes: str) -> bool:
+    """Whether an anchor leads somewhere, instead of only naming a place in its own page."""
+    return "href" in attributes.lower() or _values(attributes).keys().isdisjoint(("name", "id"))
 
 
 @lru_cache(1 << 12)
 def _read_attributes(attributes: str) -> tuple[bool, bool, int]:
     """Whether attributes hide an element, whether they name it as furniture, and its zone."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    values = _values(attributes)
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     details = _POST_DETAILS if _POST_NAMES.intersection(names) else ()
     telling = (name for name in names if not (_STATE_NAME.match(name) or name.startswith(details)))
-    words = set(map(str.lower, _WORD.findall(" ".join(telling))))
+    words = _words(" ".join(telling))
+    # A label is free text and may be a headline, so it counts only if it says nothing else.
+    if (label := _words(values.get("aria-label", ""))) <= _FURNITURE_WORDS:
+        words |= label
     return (
         "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
-        bool(words & _FURNITURE_WORDS),
+        bool(words & _FURNITURE_WORDS) or values.get("aria-hidden") == "true",
         _ZONES.get(values.get("role"), PAGE),
     )
 
@@ -128,20 +152,23 @@ class _Stripper:
     article that follows text within another, which is how the HTML standard marks a comment.
 
     A suspect is dropped, but if it held the title or the main element it may be just a wrapper
-    around the whole layout. ``wrappers`` has the text length of those, by their place in the page.
+    around the whole layout, and so may a header or menu that lacks its end tag. ``wrappers`` has
+    the text length of those, by their place in the page. ``left_open`` has the places of those
+    without an end tag that swallowed the main element, which settles the matter.
     """
 
     def __init__(self, page: str, pardoned: frozenset[int] = frozenset()) -> None:
         self.lines: list[Line] = []
         self.wrappers: dict[int, int] = {}
-        self.n_chars = 0
+        self.left_open: set[int] = set()
+        self.n_chars = self._main_place = 0
         self._pardoned = pardoned
-        self._stack = [_Element("", "", PAGE, False, None, 0, 0, 0)]
-        self._open = Counter()
+        self._stack = [_Element("", 0, PAGE, False, False, 0, 0, 0, 0)]
+        self._open: dict[str, list[int]] = defaultdict(list)  # Depths in the stack, by name.
         self._parts: list[str] = []
         self._unbridged: list[int] = []
         self._n_linked = self._n_links = self._n_landmarks = self._gap = 0
-        self._after_break = self._article_has_prose = False
+        self._after_break = self._article_has_prose = self._anchor_is_link = False
 
         at = 0
         for tag in _MARKUP.finditer(page):
@@ -166,12 +193,12 @@ class _Stripper:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._parts.append(text)
         self._after_break &= not n_chars
-        if self._open["a"] and not self._open["h1"]:
+        if self._open["a"] and self._anchor_is_link and not self._open["h1"]:
             self._n_linked += len(text.strip())
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            zone, is_title = self._stack[-1].zone, self._open["h1"] > 0
+            zone, is_title = self._stack[-1].zone, bool(self._open["h1"])
             self._unbridged.append(len(self.lines))
             self.lines.append(Line(text, self._n_linked, self._n_links, self._gap, zone, is_title))
             self._gap = 0
@@ -181,12 +208,13 @@ class _Stripper:
     def _start(self, name: str, attributes: str, place: int) -> None:
         if name in _BLOCKS:
             self._close("p")
-            while self._stack[-1].block in _ENDS_SIBLINGS.get(name, ()):
+            while self._stack[self._stack[-1].block_depth].name in _ENDS_SIBLINGS.get(name, ()):
                 self._pop()
             self._end_line()
         elif name == "a":
             self._close("a")
-            self._n_links += 1
+            self._anchor_is_link = _is_link(attributes)
+            self._n_links += self._anchor_is_link
         elif name == "br" and not self._stack[-1].dropped:
             if self._after_break:
                 self._end_line()
@@ -204,35 +232,49 @@ class _Stripper:
         own_zone = _ZONES.get(name, named_zone)
         suspect = named or name == "form" or name == "article" and self._article_has_prose
         suspect &= place not in self._pardoned
-        dropped = parent.dropped or hidden or suspect or name in _FURNITURE or name in _WIDGETS
+        is_furniture = name in _FURNITURE and place not in self._pardoned
+        dropped = parent.dropped or hidden or suspect or is_furniture or name in _WIDGETS
         if name == "h1" and not hidden and self._in_article_header():
             dropped = False
+        self._open[name].append(len(self._stack))
         self._stack.append(
             _Element(
                 name,
-                name if name in _BLOCKS else parent.block,
+                len(self._stack) if name in _BLOCKS else parent.block_depth,
                 max(parent.zone, own_zone),
                 dropped,
-                place if suspect else None,
+                suspect,
+                place,
                 len(self.lines),
                 self.n_chars,
                 self._n_landmarks,
             )
         )
-        self._open[name] += 1
         self._n_landmarks += name == "h1" or own_zone == MAIN
+        if own_zone == MAIN:
+            self._main_place = place
         self._gap += name in _CONTAINERS and parent.zone == PAGE and not dropped
 
     def _in_article_header(self) -> bool:
         """The header of an article is dropped like any other, except for the title in it."""
-        if self._stack[-1].name != "header" and self._stack[-1].suspect is None:
+        if self._stack[-1].name != "header" and not self._stack[-1].suspect:
             return False
         return self._stack[-2].zone != PAGE and not self._stack[-2].dropped
 
     def _close(self, name: str) -> None:
-        for _ in range(len(self._stack) if self._open[name] else 0):
-            if self._pop() == name:
-                break
+        """End an element and all that is open in it. As in browsers, a block outlives an inline
+        element that it started in, unless that element is what hides it."""
+        if not self._open[name]:
+            return
+        depth = self._open[name][-1]
+        element = self._stack[depth]
+        element.has_end_tag = True
+        hides = element.dropped and not self._stack[depth - 1].dropped
+        if name in _INLINE and self._stack[-1].block_depth > depth and not hides:
+            self._open[name].pop()
+            return
+        while len(self._stack) > depth:
+            self._pop()
 
     def _bridge(self, parent: _Element) -> None:
         """Close all gaps since the parent's last paragraph: what lies between two is an insert."""
@@ -251,25 +293,33 @@ class _Stripper:
             return parent.name in ("div", "section", "td")
         return bool(words["certain"]) and parent.has_prose
 
-    def _pop(self) -> str:
+    def _note_wrapper(self, element: _Element) -> None:
+        is_left_open = element.name in _FURNITURE and not element.has_end_tag
+        if is_left_open and self._main_place > element.place:
+            self.left_open.add(element.place)
+        elif is_left_open or element.suspect and element.name not in _FURNITURE:
+            self.wrappers[element.place] = self.n_chars - element.n_chars
+
+    def _pop(self) -> None:
         if self._stack[-1].name in _BLOCKS:
             self._end_line()
         element, parent = self._stack.pop(), self._stack[-1]
-        self._open[element.name] -= 1
+        if (depths := self._open[element.name]) and depths[-1] == len(self._stack):
+            depths.pop()
         if element.name in _HEADINGS and self._opens_comments(element, parent):
             self._unbridged.pop()
             self._gap, parent.dropped = self.lines.pop().gap, True
         elif element.name == "p" and len(self.lines) > element.n_lines:
             is_prose = len(self.lines[-1].text) >= _PROSE_CHARS
             parent.has_prose |= is_prose
-            self._article_has_prose |= is_prose and self._open["article"] == 1
+            self._article_has_prose |= is_prose and len(self._open["article"]) == 1
         elif element.name == "article" and not self._open["article"]:
             self._article_has_prose = False
         is_paragraph = element.name == "p" or element.name in _HEADINGS
         if is_paragraph and len(self.lines) > element.n_lines and parent.name not in ("", "body"):
             self._bridge(parent)
-        if element.suspect is not None and self._n_landmarks > element.n_landmarks:
-            self.wrappers[element.suspect] = self.n_chars - element.n_chars
+        if self._n_landmarks > element.n_landmarks:
+            self._note_wrapper(element)
         is_layout = parent.zone == PAGE or element.zone > parent.zone
         is_shown = not element.dropped or len(self.lines) > element.n_lines
         if element.name in _CONTAINERS and is_layout and is_shown:
@@ -277,7 +327,6 @@ class _Stripper:
             # A container of several lines is a part of the layout, not just a paragraph.
             if len(self.lines) > element.n_lines + 1 and element.name != "section":
                 self.lines[element.n_lines].gap = self._gap = WIDE_GAP
-        return element.name
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -287,5 +336,6 @@ def strip_markup(page: str) -> list[Line]:
     two end a block. Broken markup is read as far as it goes, in time linear in its length.
     """
     first = _Stripper(page)
-    pardoned = frozenset(at for at, size in first.wrappers.items() if 2 * size > first.n_chars)
+    large = {at for at, size in first.wrappers.items() if 2 * size > first.n_chars}
+    pardoned = frozenset(large | first.left_open)
     return (_Stripper(page, pardoned) if pardoned else first).lines

@@ -51,6 +51,11 @@ def test_density_alone_finds_the_story_in_unmarked_layouts(page):
         f'<div role="complementary">{CHATTER}</div><div style="display: none">{CHATTER}</div>',
         f'<script>write("</p><p>{CHATTER}")</script><style>p {{}}</style><!-- <p>{CHATTER} -->',
         f"<ul>{LINKS}</ul>",
+        f"<ol class=commentlist><li>{CHATTER}</ol><div itemprop=comment><p>{CHATTER}</div>",
+        f"<div aria-label=Advertisement>{CHATTER}</div><p aria-hidden=true>{CHATTER}</p>",
+        f"<font><div class=sidebar>{CHATTER}</font><p>{CHATTER}</div>",
+        f"<div class=sidebar><b><div>{CHATTER}</b></div>{CHATTER}</div>",
+        f"<span class=promo><div>{CHATTER}</span>",
     ],
 )
 def test_furniture_is_dropped_around_and_inside_the_story(wrapper, furniture):
@@ -74,6 +79,29 @@ def test_unnamed_comments_are_known_by_their_heading(wrapper, comments):
     assert extract(f"<{wrapper}>{STORY}{comments}</{wrapper}><p>Imprint") == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<head><script src='a.js'/></head><article>{STORY}</article>",
+        f"<iframe src=a /> <svg><title/></svg><div>{STORY}</div>",
+        f"<script type='module'/>run({CHATTER})</script><div>{STORY}</div>",
+        f"<a name=top><div>{STORY}</div>",
+        f"<div><a id='story'>{STORY}</a></div><a id=more href=/more><p>{CHATTER}</p></a>",
+        f"<nav>{LINKS}</nav><nav><p>Home<main>{STORY}</main><footer>Us</footer>",
+        f"<span><article>{STORY.replace('<p>Yes.', '</span><p>Yes.')}</article>",
+        f"<article><b>{STORY.replace('slowly', 'slowly</b>', 1)}</article>",
+    ],
+    ids=range(8),
+)
+def test_careless_markup_loses_none_of_the_story(page):
+    assert extract(page) == TEXT
+
+
+def test_a_header_holds_the_story_only_if_it_was_left_open():
+    assert extract(f"<header>Us<article><h1>Title</h1>{STORY}</article>") == f"Title\n\n{TEXT}"
+    assert extract(f"<header><h1>Us</h1>{CHATTER * 9}</header><div>{STORY}</div>") == TEXT
+
+
 def test_an_article_inside_a_story_is_a_comment():
     reply = f"<section><article><p>{CHATTER}</p></article></section>"
     assert extract(f"<article>{STORY}{reply * 2}</article>") == TEXT
@@ -126,7 +154,10 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in extract("".join(parts)).split("\n\n"))
 
 
-@pytest.mark.parametrize("unit", ["<", "<!--", "<div>", "<b></i>", "<a x='", "<script ", "<p><b>x"])
+@pytest.mark.parametrize(
+    "unit",
+    ["<", "<!--", "<div>", "<b></i>", "<a x='", "<script ", "<p><b>x", "<b><div></b>", "<script/>"],
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     extract(unit * 50_000)
