@@ -17,7 +17,7 @@ COMPOUND_SUFFIXES = frozenset(
 )
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
-_NUMERIC_ADDRESS = r"\A(\[.*\]|[0-9.]+)\z"
+_LAST_LABEL_OF_AN_ADDRESS = r"\A[0-9]*+\z|\]\z"
 
 
 def _part(url: Column, number: int) -> Column:
@@ -42,7 +42,8 @@ def site_of(host: Column) -> Column:
 def registration(site: Column, suffixes: Collection[str]) -> tuple[Column, Column]:
     """A site's registered domain and its suffix: the longest listed one, or else the last label.
 
-    A numeric address is its own domain, under the empty suffix.
+    A site that ends like a numeric address is its own domain, under the empty suffix. Only the
+    last label decides that, so no domain falls under two suffixes.
     """
     domain, suffix = F.substring_index(site, ".", -2), F.substring_index(site, ".", -1)
     for n_labels in sorted({listed.count(".") + 1 for listed in suffixes}):
@@ -50,7 +51,7 @@ def registration(site: Column, suffixes: Collection[str]) -> tuple[Column, Colum
         is_listed = ending.isin(*sorted(suffixes))
         domain = F.when(is_listed, F.substring_index(site, ".", -n_labels - 1)).otherwise(domain)
         suffix = F.when(is_listed, ending).otherwise(suffix)
-    is_numeric = site.rlike(_NUMERIC_ADDRESS)
+    is_numeric = F.substring_index(site, ".", -1).rlike(_LAST_LABEL_OF_AN_ADDRESS)
     return F.when(is_numeric, site).otherwise(domain), F.when(is_numeric, "").otherwise(suffix)
 
 
