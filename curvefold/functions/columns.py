@@ -8,7 +8,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that differs from all of the table's, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def named(column: str | Column) -> Column:
     """The column with exactly this name; a dot in it is not a field access."""
     return F.col(quoted(column)) if isinstance(column, str) else column

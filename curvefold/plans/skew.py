@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from curvefold.functions.columns import named, quoted, sum_sql
+from curvefold.functions.columns import named, quoted, sum_sql, unused_name
 from curvefold.plans import limits
 
 _ROW_OVERHEAD_BYTES = 40
@@ -244,11 +244,12 @@ def lookup_join(
     """
     if lookup_bytes is not None and lookup_bytes <= limits.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    heavy = _find_heavy(rows, keys, at_most)
+    plain, heavy = rows.join(lookup, list(keys), how), _find_heavy(rows, keys, at_most)
     if heavy is None:
-        return rows.join(lookup, list(keys), how)
-    rows, lookup = _salted(rows, lookup, heavy, spread_by, "_salt")
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+        return plain
+    salt = unused_name(plain, "_salt")
+    rows, lookup = _salted(rows, lookup, heavy, spread_by, salt)
+    return rows.join(lookup, [*keys, salt], how).drop(salt)
 
 
 @dataclass(frozen=True)

@@ -165,3 +165,10 @@ def test_a_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_salted_join_keeps_columns_that_are_named_like_its_salt(spark, large_table_plans):
+    rows = spark.range(40).selectExpr("0L AS key", "id", "'own' AS _salt")
+    lookup = spark.range(2).selectExpr("id AS key", "'looked up' AS _SALT_")
+    joined = lookup_join(rows, lookup, ["key"], ["id"])
+    assert sorted(joined.collect()) == [(0, at, "own", "looked up") for at in range(40)]
