@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvefold.functions.columns import unused_name
 from curvefold.llm import jobs
-from curvefold.llm.frames import unused_name
 from curvefold.llm.jaccard import JaccardJoin
 from curvefold.llm.language import filter_by_language, fit_language_model
 from curvefold.llm.mixing import count_words

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from curvefold.functions.columns import named
+from curvefold.functions.columns import named, unused_name
 from curvefold.llm.ragged import text_slices
 from curvefold.plans import limits
 from curvefold.plans.skew import lookup_join, measured_bytes
 from curvefold.plans.workspace import ship_package
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that differs from all of the table's, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Evaluate a struct once, and add its fields as columns."""
     holder = unused_name(rows, "_fields")
@@ -82,6 +74,7 @@ def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep that with the greatest content.
 
+    Of those with equal content, it is the one whose other columns are greatest when read as text.
     Ids are usually unique. A pass over them alone shows that, and the rows then stay in place.
     """
     identifier = named(id_column)
@@ -89,5 +82,6 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     if identified.groupBy(identifier.alias("id")).count().where("count > 1").isEmpty():
         return identified
     whole_row = F.struct(*map(named, rows.columns))
-    chosen = F.max_by(whole_row, F.struct(named(content))).alias("row")
+    others = F.struct(*map(named, rows.drop(named(content)).columns)).cast("string")
+    chosen = F.max_by(whole_row, F.struct(named(content), others)).alias("row")
     return identified.groupBy(identifier.alias("id")).agg(chosen).select("row.*")

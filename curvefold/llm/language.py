@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named, quoted
+from curvefold.functions.columns import named, quoted, unused_name
 from curvefold.llm.characters import SPACE, code_points, folded_letters
-from curvefold.llm.frames import unused_name, with_computed
+from curvefold.llm.frames import with_computed
 from curvefold.llm.ragged import as_bytes, enclosed, text_slices
 from curvefold.plans import limits
 from curvefold.plans.workspace import ship_package

@@ -15,8 +15,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named
-from curvefold.llm.frames import unused_name, with_lookup
+from curvefold.functions.columns import named, unused_name
+from curvefold.llm.frames import with_lookup
 from curvefold.plans.workspace import checkpointed
 
 _DRAW_BITS = 63
@@ -82,6 +82,13 @@ class Mixture:
     max_epochs: float = 1.0
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        if not self.levels:
+            raise ValueError("A mixture needs at least one level")
+        amounts = self.total_tokens or 0, self.corpus_share, self.max_epochs
+        if not all(0 <= amount < float("inf") for amount in amounts):
+            raise ValueError("The budget and the epochs must be finite and not negative")
+
     def budgets(self, documents: DataFrame, tokens: str | Column) -> DataFrame:
         """One row per leaf: its value at each level, n_documents, n_tokens and budget."""
         names = (F.col("leaf")[depth].alias(level.name) for depth, level in enumerate(self.levels))

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named, quoted
+from curvefold.functions.columns import named, quoted, unused_name
 from curvefold.llm import ragged
 from curvefold.llm.chain_crf import ChainCrf, fit_chain_crf
-from curvefold.llm.frames import unused_name, with_computed
+from curvefold.llm.frames import with_computed
 from curvefold.llm.line_features import FEATURES, Lines, measure_lines
 from curvefold.plans.workspace import ship_package
 

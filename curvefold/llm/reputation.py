@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import named
-from curvefold.llm.frames import unused_name, with_lookup
+from curvefold.functions.columns import named, unused_name
+from curvefold.llm.frames import with_lookup
 from curvefold.llm.urls import (
     ALLOW,
     BLOCK,

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import constant, named
-from curvefold.llm.frames import unused_name
+from curvefold.functions.columns import constant, named, unused_name
 from curvefold.plans import limits
 from curvefold.plans.workspace import checkpointed
 from curvefold.sources.folders import Folder
@@ -125,6 +124,10 @@ class HistogramSort:
     n_bins: int = 64
     piece_bytes: int = 32 << 20
 
+    def __post_init__(self) -> None:
+        if self.n_shards < 1 or self.n_bins < 2 or self.piece_bytes < 1:
+            raise ValueError("A sort needs at least one shard, two bins and one byte in a piece")
+
     def assign(
         self, rows: DataFrame, key: Sequence[str | Column], size: str | Column
     ) -> DataFrame:

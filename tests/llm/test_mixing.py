@@ -117,3 +117,12 @@ def test_the_house_mixture_meets_its_weights_without_python(spark, study_dir):
     tokens = frame(mixed).groupby("domain").n_tokens.sum()
     assert (tokens / tokens.sum()).to_dict() == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.03)
     assert not any(word in plan_of(mixed) for word in ("Python", "Arrow", "Pandas"))
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"levels": []}, {"total_tokens": -1}, {"corpus_share": -0.5}, {"max_epochs": float("inf")}],
+)
+def test_an_impossible_recipe_is_refused_before_any_job_runs(settings):
+    with pytest.raises(ValueError):
+        Mixture(**{"levels": [Level("source")], **settings})
