@@ -158,7 +158,8 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     before = shared.names()
     assert checkpointed(spark.range(5)).count() == 5
     assert Folder(spark, spark.conf.get("spark.checkpoint.dir")).contains(shared.path)
-    assert len(shared.names()) == len(before) + 1
+    # Spark may clear older checkpoints at any moment, so only new names are counted.
+    assert len(set(shared.names()).difference(before)) == 1
 
 
 def test_a_cluster_session_must_name_a_shared_folder():
