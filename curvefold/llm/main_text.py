@@ -2,24 +2,25 @@
 
 Once the markup is stripped, an article is a dense run of long lines, while the rest of a page is
 short lines far apart. Summing the lengths over a sliding window of lines gives a curve that
-*surges* where the article starts and *dives* to zero where it ends.
+*surges* where the article starts and *dives* to zero where it ends. The curve covers all lines.
+Article and main elements, the *marks*, are only hints in reading it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby, takewhile
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curvefold.functions.columns import quoted
 from curvefold.llm.frames import with_computed
-from curvefold.llm.markup import ARTICLE, MAIN, PAGE, Line, strip_markup
+from curvefold.llm.markup import PAGE, PROSE_CHARS, Line, strip_markup
 from curvefold.llm.ragged import as_bytes
 
 _LINKED_SHARE_OF_MENUS = 0.6
 _LINKS_IN_A_MENU = 3
-_SHARE_OF_A_TRUSTED_ZONE = 0.25
 
 
 def _without_menus(lines: list[Line]) -> list[Line]:
@@ -36,19 +37,91 @@ def _without_menus(lines: list[Line]) -> list[Line]:
     return kept
 
 
-def _in_marked_zone(lines: list[Line]) -> list[Line]:
-    """The lines marked as an article or else as main, with a title that stands just before them.
+@dataclass(slots=True)
+class _Stretch:
+    """The lines between two dives, which share their mark, and the curve's peak over them."""
 
-    The marks are trusted if they cover the title or a good share of the text.
+    lines: list[Line]
+    height: int
+    surges: bool
+
+    @property
+    def mark(self) -> int:
+        return self.lines[0].mark
+
+    @property
+    def zone(self) -> int:
+        return self.lines[0].zone
+
+    @property
+    def n_body_chars(self) -> int:
+        return sum(len(line.text) for line in self.lines if not (line.is_label or line.is_heading))
+
+    def may_open_story(self) -> bool:
+        return self.surges or not all(line.is_label for line in self.lines)
+
+    def may_close_story(self) -> bool:
+        return self.surges or self.n_body_chars > 0
+
+
+def _between_dives(blocks: Sequence[int]) -> Iterator[slice]:
+    foot = 0
+    for has_text, run in groupby(blocks, bool):
+        dive = foot + len(list(run))
+        if has_text:
+            yield slice(foot, dive)
+        foot = dive
+
+
+def _n_dense_chars(stretches: Iterable[_Stretch]) -> int:
+    return sum(len(line.text) for part in stretches if part.surges for line in part.lines)
+
+
+def _titles_by_mark(lines: list[Line]) -> dict[int, Line]:
+    """The first title in each marked element, or else one that stands just before it."""
+    openings = ((above, line) for above, line in pairwise(lines) if above.zone < line.zone)
+    before = {line.mark: above for above, line in openings if above.is_title}
+    return before | {line.mark: line for line in reversed(lines) if line.is_title and line.mark}
+
+
+def _without_outskirts(stretches: list[_Stretch], titles: dict[int, Line]) -> list[_Stretch]:
+    """Drop the text around a marked story, but only if the curve and the titles bear the mark out.
+
+    The element must have the highest surge, more dense text than its outskirts, and a title where
+    they have none.
     """
-    enough = _SHARE_OF_A_TRUSTED_ZONE * sum(len(line.text) for line in lines)
-    for zone in (ARTICLE, MAIN):
-        inside = [line for line in lines if line.zone >= zone]
-        has_title = any(line.is_title for line in inside)
-        if has_title or sum(len(line.text) for line in inside) > enough:
-            before = list(takewhile(lambda line: line is not inside[0], lines))[-1:]
-            return [line for line in before if line.is_title and not has_title] + inside
-    return lines
+    peak = max(stretches, key=attrgetter("height"))
+    if not (title := titles.get(peak.mark)):
+        return stretches
+    outskirts = [part for part in stretches if part.zone < peak.zone]
+    own = (part for part in stretches if part.mark == peak.mark)
+    rivals = (line.is_title and line is not title for part in outskirts for line in part.lines)
+    if any(rivals) or _n_dense_chars(outskirts) >= _n_dense_chars(own):
+        return stretches
+    return [part for part in stretches if part.zone >= peak.zone]
+
+
+def _story_lines(lines: list[Line], stretches: list[_Stretch], surge_chars: int) -> list[Line]:
+    """The lines of the surges, with the shorter parts of the marked stories, in the page's order.
+
+    A marked element is a story if it surges, has a surge's worth of text spread over its lines, or
+    has the page's only title. Labels that a dive parts from either end of it stay out.
+    """
+    titles = _titles_by_mark(lines)
+    has_one_title = sum(line.is_title for line in lines) == 1
+    kept = set()
+    for mark, group in groupby(_without_outskirts(stretches, titles), attrgetter("mark")):
+        parts = list(group)
+        chosen = [part for part in parts if part.surges]
+        has_story = bool(chosen) or sum(part.n_body_chars for part in parts) >= surge_chars
+        if mark and has_story or mark in titles and has_one_title:
+            first = next((at for at, part in enumerate(parts) if part.may_open_story()), 0)
+            ends = (at for at, part in enumerate(parts) if part.may_close_story())
+            chosen = parts[first : max(ends, default=first) + 1]
+            if mark in titles:
+                kept.add(titles[mark].number)
+        kept.update(line.number for part in chosen for line in part.lines)
+    return [line for line in lines if line.number in kept]
 
 
 @dataclass(frozen=True)
@@ -74,25 +147,39 @@ class LineBlocks:
         """The lines from the foot of each surge to the next dive."""
         blocks = self.distribution(lengths)
         surge = min(self.surge_chars, self.surge_share * max(blocks, default=0))
-        foot = 0
-        for has_text, run in groupby(blocks, bool):
-            heights = list(run)
-            dive = foot + len(heights)
-            if has_text and max(heights) >= surge:
-                yield slice(foot, dive)
-            foot = dive
+        return (span for span in _between_dives(blocks) if max(blocks[span]) >= surge)
+
+    def _stretches(self, lines: list[Line]) -> list[_Stretch]:
+        """Cut the curve over all lines at its dives.
+
+        A marked element is laid out after the text around it, behind a dive. So a card neither
+        rides on the surge of a story that it interrupts, nor cuts that story in two.
+        """
+        after_title = {line.number for above, line in pairwise(lines) if above.is_title}
+        rows: list[Line | None] = []
+        for _, group in groupby(sorted(lines, key=attrgetter("mark")), attrgetter("mark")):
+            for line in group:
+                n_blank = 0 if line.number in after_title else min(line.gap, self.window)
+                rows += [None] * n_blank + [line]
+            rows += [None] * self.window
+        lengths = [max(len(line.text) - line.n_linked, 1) if line else 0 for line in rows]
+        blocks, dense = self.distribution(lengths), set(self.dense_ranges(lengths))
+        return [
+            _Stretch([line for line in rows[span] if line], max(blocks[span]), span in dense)
+            for span in _between_dives(blocks)
+        ]
 
     def extract(self, page: str) -> str:
         """The main text of one page."""
-        texts, lengths, after_title = [], [], False
-        for line in _in_marked_zone(_without_menus(strip_markup(page))):
-            n_blank = 0 if after_title else min(line.gap, self.window)
-            texts += [""] * n_blank + [line.text]
-            lengths += [0] * n_blank + [max(len(line.text) - line.n_linked, 1)]
-            after_title = line.is_title
-        return "\n\n".join(
-            text for dense in self.dense_ranges(lengths) for text in texts[dense] if text
-        )
+        if not (lines := _without_menus(strip_markup(page))):
+            return ""
+        stretches = self._stretches(lines)
+        if _n_dense_chars(stretches) < PROSE_CHARS and any(line.mark for line in lines):
+            # Less than a paragraph is no surge: on so flat a curve, a slogan may be the peak.
+            story = [line for line in lines if line.mark or not line.is_label]
+        else:
+            story = _story_lines(lines, stretches, self.surge_chars)
+        return "\n\n".join(line.text for line in story)
 
 
 def extract_main_text(
@@ -102,8 +189,9 @@ def extract_main_text(
 
     Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out.
     A page that is null or has no such text gives the empty text. Invalid UTF-8 is read as U+FFFD.
-    Every dense stretch is kept, so equally dense ones need no tie-break. Repeated rows are treated
-    alike, and an empty table stays empty.
+    Every dense stretch is kept, except weaker ones around a titled article or main element that
+    outweighs them, so equally dense ones need no tie-break. Repeated rows are treated alike, and an
+    empty table stays empty.
     """
 
     def compute(sources: pa.Array) -> list[list[str]]:

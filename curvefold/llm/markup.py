@@ -14,6 +14,7 @@ _WIDGETS = frozenset("button select datalist svg canvas audio video object".spli
 _CONTAINERS = _FURNITURE | frozenset("body main article section div form center td".split())
 _INLINE = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_STRUCTURES = _HEADINGS | frozenset("li dl table blockquote pre figure".split())
 _BLOCKS = _CONTAINERS.union(
     _HEADINGS,
     "html p hgroup hr ul ol li dl dt dd table caption thead tbody tfoot tr th "
@@ -75,6 +76,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।]\W{0,3}\Z")
 
 PAGE, MAIN, ARTICLE = range(3)
 _ZONES = {"main": MAIN, "article": ARTICLE}
@@ -83,19 +85,27 @@ _ZONES = {"main": MAIN, "article": ARTICLE}
 WIDE_GAP = 1 << 20
 
 # A paragraph this long is part of a story, not a byline or a date above it.
-_PROSE_CHARS = 80
+PROSE_CHARS = 80
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block. ``gap`` is the number of blank lines that markup left before it."""
+    """The text of one block. ``gap`` is the number of blank lines that markup left before it.
 
+    ``mark`` is the place of its outermost article, else of its main element, else 0. A *label* is
+    a few words that are no sentence, nor in a heading, list, table, quotation, listing or figure.
+    """
+
+    number: int
     text: str
     n_linked: int
     n_links: int
     gap: int
     zone: int
+    mark: int
     is_title: bool
+    is_heading: bool
+    is_label: bool
 
 
 @dataclass(slots=True)
@@ -105,6 +115,8 @@ class _Element:
     name: str
     block_depth: int
     zone: int
+    mark: int
+    in_structure: bool
     dropped: bool
     suspect: bool
     place: int
@@ -163,7 +175,7 @@ class _Stripper:
         self.left_open: set[int] = set()
         self.n_chars = self._main_place = 0
         self._pardoned = pardoned
-        self._stack = [_Element("", 0, PAGE, False, False, 0, 0, 0, 0)]
+        self._stack = [_Element("", 0, PAGE, 0, False, False, False, 0, 0, 0, 0)]
         self._open: dict[str, list[int]] = defaultdict(list)  # Depths in the stack, by name.
         self._parts: list[str] = []
         self._unbridged: list[int] = []
@@ -198,9 +210,23 @@ class _Stripper:
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            zone, is_title = self._stack[-1].zone, bool(self._open["h1"])
+            inner = self._stack[-1]
+            is_text = inner.in_structure or len(text) >= PROSE_CHARS or _SENTENCE_END.search(text)
             self._unbridged.append(len(self.lines))
-            self.lines.append(Line(text, self._n_linked, self._n_links, self._gap, zone, is_title))
+            self.lines.append(
+                Line(
+                    len(self.lines),
+                    text,
+                    self._n_linked,
+                    self._n_links,
+                    self._gap,
+                    inner.zone,
+                    inner.mark,
+                    is_title=bool(self._open["h1"]),
+                    is_heading=self._stack[inner.block_depth].name in _HEADINGS,
+                    is_label=not is_text,
+                )
+            )
             self._gap = 0
         self._parts.clear()
         self._n_linked = self._n_links = 0
@@ -242,6 +268,8 @@ class _Stripper:
                 name,
                 len(self._stack) if name in _BLOCKS else parent.block_depth,
                 max(parent.zone, own_zone),
+                place if own_zone > parent.zone else parent.mark,
+                name in _STRUCTURES or parent.in_structure and own_zone == PAGE,
                 dropped,
                 suspect,
                 place,
@@ -253,12 +281,14 @@ class _Stripper:
         self._n_landmarks += name == "h1" or own_zone == MAIN
         if own_zone == MAIN:
             self._main_place = place
-        self._gap += name in _CONTAINERS and parent.zone == PAGE and not dropped
+        self._gap += name in _CONTAINERS and not dropped
 
     def _in_article_header(self) -> bool:
         """The header of an article is dropped like any other, except for the title in it."""
         if self._stack[-1].name != "header" and not self._stack[-1].suspect:
             return False
+        if self._stack[-1].name == "article" and self._article_has_prose:
+            return False
         return self._stack[-2].zone != PAGE and not self._stack[-2].dropped
 
     def _close(self, name: str) -> None:
@@ -310,7 +340,7 @@ class _Stripper:
             self._unbridged.pop()
             self._gap, parent.dropped = self.lines.pop().gap, True
         elif element.name == "p" and len(self.lines) > element.n_lines:
-            is_prose = len(self.lines[-1].text) >= _PROSE_CHARS
+            is_prose = len(self.lines[-1].text) >= PROSE_CHARS
             parent.has_prose |= is_prose
             self._article_has_prose |= is_prose and len(self._open["article"]) == 1
         elif element.name == "article" and not self._open["article"]:
@@ -320,9 +350,8 @@ class _Stripper:
             self._bridge(parent)
         if self._n_landmarks > element.n_landmarks:
             self._note_wrapper(element)
-        is_layout = parent.zone == PAGE or element.zone > parent.zone
         is_shown = not element.dropped or len(self.lines) > element.n_lines
-        if element.name in _CONTAINERS and is_layout and is_shown:
+        if element.name in _CONTAINERS and is_shown:
             self._gap += 1
             # A container of several lines is a part of the layout, not just a paragraph.
             if len(self.lines) > element.n_lines + 1 and element.name != "section":

@@ -17,6 +17,8 @@ STORY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 TEXT = f"{FIRST.strip()}\n\nYes.\n\n{SECOND.strip()}\n\nEnd."
 CHATTER = "This is said beside the story, at such length that density alone would keep it. " * 5
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(30))
+SUMMARY = "A short summary of another story, which is told on a page of its own."
+CARDS = f"<article><h2>Other news</h2><p>{SUMMARY}</p></article>" * 4
 
 extract = LineBlocks().extract
 
@@ -39,6 +41,64 @@ def test_density_alone_finds_the_story_in_unmarked_layouts(page):
     assert extract(page) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize("cards", [CARDS, CARDS.replace("h2", "h1")], ids=["h2", "h1"])
+def test_the_curve_finds_the_story_beside_article_cards(wrapper, cards):
+    assert extract(f"{cards}<{wrapper}>{STORY}</{wrapper}>{cards}") == TEXT
+    interrupted = STORY.replace("<p>End.", f"{cards}<p>End.")
+    assert extract(f"<{wrapper}><h1>T</h1>{interrupted}{cards}</{wrapper}>") == f"T\n\n{TEXT}"
+
+
+@pytest.mark.parametrize(
+    "marked",
+    [
+        f"<article><h1>Other news</h1><p>{SUMMARY}</p></article>",
+        f"<article><h1>Other news</h1><p>{CHATTER}</p></article>",
+        f"<main><h1>Other news</h1><p>{CHATTER}</p></main>",
+        f"<article><h1>Other news</h1>{f'<p>{SUMMARY}</p>' * 20}</article>",
+        f"<article><p>{CHATTER * 4}</p></article>",
+    ],
+    ids=range(5),
+)
+def test_a_marked_element_does_not_displace_the_story(marked):
+    assert TEXT in extract(f"<div>{STORY}</div>{marked}")
+    assert TEXT in extract(f"{marked}<div>{STORY}</div>")
+
+
+def test_a_denser_article_does_not_displace_a_longer_or_titled_story():
+    card = f"<article><h1>Other news</h1><p>{CHATTER * 2}</p></article>"
+    assert extract(f"<div>{STORY}</div>" * 3 + card).count(TEXT) == 3
+    assert extract(f"{card}<div><h1>T</h1>{STORY}</div>").endswith(f"T\n\n{TEXT}")
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+def test_the_curve_dives_inside_any_element(wrapper):
+    labels = "<div><div>Weather: fine</div><p>Print this page</p></div>"
+    more = f"<section><h2>More stories</h2>{CARDS}</section>"
+    assert extract(f"<{wrapper}>{labels}<div>{STORY}</div>{labels}{more}</{wrapper}>") == TEXT
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main"])
+def test_a_marked_story_keeps_its_short_parts_across_dives(wrapper):
+    parts = ["<h2>T</h2>", "<p>Lead.", STORY, "<p>Later", STORY, "<p>So.", "<ul><li>Mud</ul>"]
+    boxes = "".join(f"<div><div>{part}</div></div>" for part in parts)
+    expected = f"T\n\nLead.\n\n{TEXT}\n\nLater\n\n{TEXT}\n\nSo.\n\nMud"
+    assert extract(f"<{wrapper}>{boxes}</{wrapper}>") == expected
+
+
+def test_a_marked_story_may_consist_of_short_entries():
+    entries = f"<article><p>Early.</p></article><article>{STORY}</article>"
+    assert extract(f"<article>{entries}</article>") == f"Early.\n\n{TEXT}"
+    thin = f"<div><div><p>{SUMMARY}</p></div></div>" * 8
+    assert extract(f"<article>{thin}</article><div>{CHATTER}</div>").count(SUMMARY) == 8
+
+
+def test_prose_beside_a_titled_article_goes_only_if_it_is_weaker():
+    beside = f"<div>{CHATTER}</div>"
+    assert extract(f"<article><h1>T</h1>{STORY}</article>{beside}") == f"T\n\n{TEXT}"
+    assert extract(f"<article><h1>T</h1><p>Oh.</article>{beside}") == f"T\n\nOh.\n\n{CHATTER[:-1]}"
+
+
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 @pytest.mark.parametrize(
     "furniture",
