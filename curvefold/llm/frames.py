@@ -1,9 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -85,3 +85,24 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     others = F.struct(*map(named, rows.drop(named(content)).columns)).cast("string")
     chosen = F.max_by(whole_row, F.struct(named(content), others)).alias("row")
     return identified.groupBy(identifier.alias("id")).agg(chosen).select("row.*")
+
+
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], place: str, terms: Mapping[str, Column], at_most: int
+) -> DataFrame:
+    """Add the sum of each term over a group's rows up to the row's own ``place``.
+
+    Places are a group's row numbers, and no group has more than ``at_most``. If that is too many
+    for one task, groups are summed in slices, and each slice adds the total of those before it.
+    """
+    rows, span = rows.withColumns(dict(terms)), limits.slice_rows(rows.sparkSession)
+    so_far = Window.orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if at_most <= span:
+        return rows.withColumns({x: F.sum(x).over(so_far.partitionBy(*keys)) for x in terms})
+    sliced, one_slice = rows.withColumn("_slice", F.expr(f"{place} DIV {span}")), [*keys, "_slice"]
+    totals = sliced.groupBy(*one_slice).agg(*(F.sum(name).alias(name) for name in terms))
+    through = Window.partitionBy(*keys).orderBy("_slice")
+    before = F.struct(*((F.sum(name).over(through) - F.col(name)).alias(name) for name in terms))
+    sums = {x: F.col("_before")[x] + F.sum(x).over(so_far.partitionBy(*one_slice)) for x in terms}
+    offset = sliced.join(totals.select(*one_slice, before.alias("_before")), one_slice)
+    return offset.withColumns(sums).drop("_slice", "_before")
