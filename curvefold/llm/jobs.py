@@ -1,27 +1,36 @@
 """Ready-made corpus jobs. Each takes a session and a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label), ``benchmark`` (item_id,
+text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvefold.llm.count_models import score_texts
+from curvefold.llm.digests import NO_IDS, id_digests
 from curvefold.llm.embedding_dedup import near_duplicate_vectors
 from curvefold.llm.jaccard import JaccardJoin
 from curvefold.llm.language import fit_language_model, identify_language
+from curvefold.llm.lexical import LexicalSearch
 from curvefold.llm.main_text import extract_main_text
 from curvefold.llm.mixing import Level, Mixture, count_words, translated
 from curvefold.llm.neighbours import GraphIndex
 from curvefold.llm.piece_model import PieceModel
+from curvefold.llm.ppm import PartialMatching
+from curvefold.llm.prefix_trie import PrefixTrie
 from curvefold.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from curvefold.llm.reputation import HostReputation, judge_urls
 from curvefold.llm.sharding import HistogramSort, stored_bytes
 from curvefold.llm.tokens import round_trip
+from curvefold.llm.unigrams import fit_unigrams
 from curvefold.llm.urls import ALLOW, BLOCK, Rule
+from curvefold.plans.concurrency import concurrently
 from curvefold.plans.skew import spread
 from curvefold.plans.workspace import new_output
 from curvefold.sources.folders import Folder
@@ -43,6 +52,10 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 QUERY_EVERY = 50
 N_NEIGHBOURS = 5
+N_MATCHES = 10
+
+# Conversations come in families of consecutive ids, and take up to this many turns from the first.
+FAMILY_SIZE, MAX_HEAD_TURNS = 100, 5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -178,3 +191,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, output: str | None =
         index = GraphIndex.build(embeddings, folder)
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return index.search(queries, N_NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, each grafted onto the head of the first of its family.
+
+    The length of that head is drawn from the conversation's id. ``ends_sha256`` is a digest of the
+    ids of the conversations that end at a node.
+    """
+    turns = read(spark, data_dir, "conversations")
+    grafts = turns.selectExpr(
+        "conv_id",
+        f"conv_id - conv_id % {FAMILY_SIZE}",
+        f"crc32(string(conv_id)) % {MAX_HEAD_TURNS + 1}",
+    )
+    trie = PrefixTrie.build(turns, grafts)
+    described = trie.nodes.join(id_digests(trie.ends, "node_id", "conv_id"), "node_id", "left")
+    digest = F.coalesce("sha256", F.lit(NO_IDS))
+    return described.withColumn("ends_sha256", digest).drop("node_id", "reference", "sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents whose words match it best."""
+    documents, items = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    matches = LexicalSearch().search(documents, items, N_MATCHES, query_id="item_id")
+    return matches.toDF("item_id", "rank", "doc_id", "score")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by partial matching, beside that of single words.
+
+    A seventh of the documents is held out from learning.
+    """
+    held_out = _is_held_out(7, 2)
+    training = _texts(spark, data_dir).where(~held_out)
+    fits = (partial(fit, training) for fit in (fit_unigrams, PartialMatching().fit))
+    scored = score_texts(read(spark, data_dir, "documents"), concurrently(spark, fits))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

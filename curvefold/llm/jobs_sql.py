@@ -82,3 +82,102 @@ FROM parts LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+
+def _crc32(number: str) -> str:
+    """The CRC-32 of a number's decimal digits, bit by bit, with the reflected IEEE polynomial."""
+    steps = f"[[ascii(digit), 0, 0, 0, 0, 0, 0, 0] FOR digit IN split({number}::VARCHAR, '')]"
+    return f"""xor({0xFFFFFFFF}, list_reduce(
+        list_prepend({0xFFFFFFFF}, flatten({steps})),
+        lambda crc, octet: xor(xor(crc, octet) >> 1, (xor(crc, octet) & 1) * {0xEDB88320})
+    ))"""
+
+
+CONVERSATION_TRIE = f"""
+WITH
+    turns AS (
+        SELECT conv_id, turn,
+            struct_pack(role := coalesce(role, ''), text := coalesce(text, '')) AS said
+        FROM conversations
+    ),
+    originals AS (
+        SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS said FROM turns GROUP BY ALL
+    ),
+    checksums AS (SELECT conv_id, {_crc32("conv_id")} AS crc FROM originals),
+    rebuilt AS (
+        SELECT conv_id, list_concat(base.said[1:crc % 6], own.said[crc % 6 + 1:]) AS said
+        FROM originals own JOIN checksums USING (conv_id)
+        LEFT JOIN originals base(base_id, said) ON base_id = conv_id - conv_id % 100
+    ),
+    members AS (SELECT conv_id, said, unnest(range(len(said) + 1)) AS depth FROM rebuilt),
+    nodes AS (
+        SELECT said[1:depth] AS path, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+            string_agg(conv_id, ',' ORDER BY conv_id) FILTER (len(said) = depth) AS ends
+        FROM members GROUP BY ALL
+    ),
+    families AS (
+        SELECT path[1:depth - 1] AS path, count(*) AS n_children
+        FROM nodes WHERE depth > 0 GROUP BY 1
+    ),
+    below AS (
+        SELECT path[1:unnest(range(depth + 1))] AS top, n_children IS NULL AS is_leaf,
+            (n_convs - 1) * coalesce(length(path[-1].text), 0) AS saved
+        FROM nodes LEFT JOIN families USING (path)
+    ),
+    subtrees AS (
+        SELECT top AS path, count(*) FILTER (is_leaf) AS n_leaves,
+            sum(saved)::BIGINT AS saved_tokens
+        FROM below GROUP BY top
+    )
+SELECT nodes.conv_id, depth, parent_conv_id, n_convs, coalesce(n_children, 0) AS n_children,
+    n_leaves, saved_tokens, sha256(coalesce(ends, '')) AS ends_sha256
+FROM nodes JOIN subtrees USING (path) LEFT JOIN families USING (path)
+LEFT JOIN (SELECT path AS above, depth + 1 AS under, conv_id AS parent_conv_id FROM nodes)
+    ON under = depth AND above = path[1:depth - 1]
+"""
+
+
+def _terms(table: str, id_column: str) -> str:
+    return rf"""
+        SELECT {id_column}, unnest(regexp_extract_all(
+            translate(text, {_TO_LOWER_CASE}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM {table}"""
+
+
+BEST_LEXICAL_MATCHES = f"""
+WITH
+    written AS ({_terms("documents", "doc_id")}),
+    held AS (SELECT doc_id, term, count(*) AS tf FROM written GROUP BY ALL),
+    asked AS ({_terms("benchmark", "item_id")}),
+    lengths AS (SELECT doc_id, sum(tf) AS n FROM held GROUP BY doc_id),
+    corpus AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+    norms AS (SELECT doc_id, 25 + 75 * n * n_documents // n_terms AS m FROM lengths, corpus),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+        FROM held, corpus GROUP BY term, n_documents
+    ),
+    scores AS (
+        SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+        FROM asked JOIN held USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+        GROUP BY item_id, doc_id
+    )
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+UNIGRAM_SCORES = rf"""
+WITH
+    tokens AS (
+        SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+            translate(coalesce(text, ''), {_TO_LOWER_CASE}), '[^\x20\x09-\x0D]+'
+        ), '')) AS token
+        FROM (SELECT *, {_crc32("doc_id")} % 7 = 2 AS held_out FROM documents)
+    ),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    corpus AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), corpus GROUP BY doc_id, held_out, n
+"""
