@@ -1,16 +1,17 @@
 """Random forests and gradient-boosted trees, fitted by MLlib."""
 
+import json
 import math
-import uuid
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvefold.functions.columns import constant, named
@@ -19,31 +20,71 @@ from curvefold.models.moments import Moments
 from curvefold.plans.workspace import shared_folder
 from curvefold.roles import Roles
 
-_ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
+# A parameter of boosted trees beside MLlib's own: the share of the training groups that is set
+# aside to end the boosting. Of maxIter rounds, only those that lower its error are then fitted.
+VALIDATION_SHARE = "validationShare"
 
-# The part of MLlib's stored node table that is needed. A tree's root has the id 0.
-_STORED_NODES = (
-    "treeID INT, nodeData STRUCT<id: INT, prediction: DOUBLE, impurityStats: ARRAY<DOUBLE>, "
-    "gain: DOUBLE, leftChild: INT, rightChild: INT, "
-    "split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>"
+_ESTIMATORS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
+_SCALA_OBJECTS = (
+    "org.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData",
+    "org.json4s.jackson.Serialization",
+    "org.json4s.DefaultFormats",
 )
 
+# MLlib's defaults for the parameters that decide how much work a fit is.
+_DEFAULTS = {"numTrees": 20, "maxIter": 20, "maxDepth": 5, "maxBins": 32}
+
+# Up to this many nodes, tasks are sent the trees so far and walk them. Beyond it each row keeps the
+# ids of its nodes, which MLlib checkpoints in the shared folder.
+_MAX_NODES_SENT = 2048
+
+# A pass tells its tasks about every node that it splits, and about that node's features. It may
+# send this much, which stays under the size at which Spark warns of large tasks.
+_PASS_BYTES, _NODE_BYTES, _FEATURE_BYTES = 450_000, 500, 4
+
+# MLlib limits a pass by its histograms: three doubles for each bin, of which about half are in use.
+_BYTES_PER_ALLOWED_BIN = 12
+
+# A group that would make up more than this share of the validation rows is trained on instead.
+_MAX_SAY = 0.25
+
+type _Nodes = Mapping[int, SimpleNamespace]
 
-def _stored_trees(spark: SparkSession, fitted: MLWritable) -> list[dict[int, Row]]:
-    """The nodes of each tree by id. MLlib gives them up only by storing the model."""
-    folder = shared_folder(spark) / "trees" / uuid.uuid4().hex
-    fitted.write().save(folder.path)
-    stored = spark.read.schema(_STORED_NODES).parquet((folder / "data").literal_path)
-    trees = defaultdict(dict)
-    for tree_id, node in stored.collect():
-        trees[tree_id][node.id] = node
-    return [dict(sorted(trees[tree_id].items())) for tree_id in sorted(trees)]
 
+def with_defaults(params: Mapping[str, Any]) -> dict[str, Any]:
+    """A tree family's parameters, with all that decide the size of its model."""
+    return {**_DEFAULTS, **params}
 
-def _converted(
-    nodes: Mapping[int, Row], inputs: Sequence[tuple[str, float]], weight: float
-) -> Tree:
-    """A stored tree, with missing values sent where their fill value went."""
+
+def _for_many_nodes(family: str, params: Mapping[str, Any], n_features: int) -> dict[str, Any]:
+    """MLlib settings that keep the tasks small when deep or many trees grow together."""
+    if (params["numTrees"] if family == FOREST else 1) << params["maxDepth"] <= _MAX_NODES_SENT:
+        return {}
+    n_tried = math.ceil(n_features / 2) if family == FOREST else n_features
+    n_nodes = _PASS_BYTES // (_NODE_BYTES + _FEATURE_BYTES * n_tried)
+    n_bytes = n_nodes * n_tried * params["maxBins"] * _BYTES_PER_ALLOWED_BIN
+    return {"cacheNodeIds": True, "maxMemoryInMB": math.ceil(n_bytes / 2**20)}
+
+
+def _fitted_trees(spark: SparkSession, fitted: JavaModel) -> list[_Nodes]:
+    """The nodes of each tree by id, as MLlib would store them. The root has the id 0.
+
+    Python has no view of the nodes, and asking the JVM about each would take longer than the fit.
+    So each tree comes across as one JSON document.
+    """
+    node_data, writer, formats = (
+        getattr(getattr(spark._jvm, f"{name}$"), "MODULE$") for name in _SCALA_OBJECTS
+    )
+    trees = []
+    for tree in fitted._java_obj.trees():
+        document = writer.write(node_data.build(tree.rootNode(), 0)._1(), formats)
+        nodes = json.loads(document, object_hook=lambda fields: SimpleNamespace(**fields))
+        trees.append({node.id: node for node in nodes})
+    return trees
+
+
+def _converted(nodes: _Nodes, inputs: Sequence[tuple[str, float]], weight: float) -> Tree:
+    """A fitted tree, with missing values sent where their fill value went."""
     tree, pending = {}, [(ROOT, nodes[0])]
     while pending:
         node_no, node = pending.pop()
@@ -57,9 +98,7 @@ def _converted(
     return tree
 
 
-def _split_gains(
-    trees: Sequence[Mapping[int, Row]], family: str, features: Sequence[str]
-) -> dict[str, float]:
+def _split_gains(trees: Sequence[_Nodes], family: str, features: Sequence[str]) -> dict[str, float]:
     """By feature, the squared error that its splits removed, in the target's own units.
 
     MLlib's own importances differ twice over: it scales each tree of a forest to the same total,
@@ -77,7 +116,7 @@ def _split_gains(
 
 @dataclass(frozen=True)
 class TreeInput:
-    """Training rows as MLlib wants them, with the ``moments`` of the same rows."""
+    """Training rows as MLlib wants them and with a hash of their group, beside their moments."""
 
     vectors: DataFrame
     features: tuple[str, ...]
@@ -88,26 +127,55 @@ class TreeInput:
         """Fill the gaps of a feature array with its means, which leaves a constant one constant."""
         means = constant(moments.centre[:-1].tolist(), "ARRAY<DOUBLE>")
         filled = F.zip_with(named(packed_column), means, lambda own, mean: F.coalesce(own, mean))
+        unit = [roles.group] if roles.group else roles.keys or [packed_column]
         vectors = rows.select(
-            array_to_vector(filled).alias("features"), named(roles.target).alias("label")
+            array_to_vector(filled).alias("features"),
+            named(roles.target).alias("label"),
+            F.xxhash64(*map(named, unit)).alias("group"),
         )
         return cls(vectors, roles.features, moments)
 
+    def validation_side(self, share: float, seed: int) -> Column | None:
+        """Marks the rows of a seeded share of the groups; None if too few groups leave no choice.
+
+        A dominant group is never among them, or its error alone would end the boosting.
+        """
+        if not 0 < share < 1:
+            raise ValueError("The validation share must lie between 0 and 1")
+        is_drawn = F.pmod(F.xxhash64(F.lit(seed), "group"), F.lit(1 << 30)) < share * (1 << 30)
+        is_dominant = F.col("count") > _MAX_SAY * share * self.moments.n_rows
+        sizes = self.vectors.where(is_drawn).groupBy("group").count()
+        # Fewer than 1 / (_MAX_SAY * share) groups can be dominant.
+        dominant, n_rows = sizes.agg(
+            F.collect_list(F.when(is_dominant, F.col("group"))),
+            F.sum(F.when(~is_dominant, F.col("count"))),
+        ).first()
+        if n_rows is None or n_rows == self.moments.n_rows:
+            return None
+        return is_drawn & ~F.col("group").isin(dominant)
+
     def fit(self, family: str, params: Mapping[str, Any]) -> Model:
         """Fit a forest or boosted trees, passing ``params`` on to the MLlib estimator."""
         *means, mean_target = self.moments.centre.tolist()
         if not self.moments.deviations[:-1].any():
             return Model(family, family, self.features, mean_target, params=params)
-        fitted = _ESTIMATORS[family](**params).fit(self.vectors)
-        stored = _stored_trees(self.vectors.sparkSession, fitted)
-        share = 1 / len(stored) if family == FOREST else 1.0
+        spark, vectors = self.vectors.sparkSession, self.vectors
+        shared_folder(spark)
+        settings = {**_for_many_nodes(family, with_defaults(params), len(means)), **params}
+        if (share := settings.pop(VALIDATION_SHARE, None)) is not None:
+            if (side := self.validation_side(share, params.get("seed", 0))) is not None:
+                vectors = vectors.withColumn("validates", side)
+                settings = {"validationIndicatorCol": "validates", "validationTol": 0.0, **settings}
+        fitted = _ESTIMATORS[family](**settings).fit(vectors)
+        trees = _fitted_trees(spark, fitted)
+        scale = 1 / len(trees) if family == FOREST else 1.0
         inputs = list(zip(self.features, means))
-        weighted = zip(stored, fitted.treeWeights, strict=True)
+        weighted = zip(trees, fitted.treeWeights, strict=True)
         return Model(
             family,
             family,
             self.features,
-            trees=tuple(_converted(nodes, inputs, share * weight) for nodes, weight in weighted),
-            importances=_split_gains(stored, family, self.features),
+            trees=tuple(_converted(nodes, inputs, scale * weight) for nodes, weight in weighted),
+            importances=_split_gains(trees, family, self.features),
             params=params,
         )

@@ -6,18 +6,28 @@ import random
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
-from curvefold.models.model import BOOSTED, FOREST, LINEAR
+from curvefold.models.model import BOOSTED, FOREST, LINEAR, Model
+from curvefold.models.trees import VALIDATION_SHARE
 
 FAMILIES = (LINEAR, FOREST, BOOSTED)
 
+# Boosting beyond this many rounds sets a share of its groups aside, and stops when they stop
+# gaining. A shorter run hardly overfits, and does better with all of its rows.
+_SURE_ROUNDS, _STOPPING_SHARE = 24, 0.2
+
 
 class Candidate(NamedTuple):
-    """A model to try. The params of a tree family are those of its MLlib estimator."""
+    """A model to try. The params of a tree family are those that ``TreeInput.fit`` takes."""
 
     model_id: str
     family: str
     params: Mapping[str, Any]
 
+    @classmethod
+    def of(cls, model: Model) -> "Candidate":
+        """What a search fitted to get this model."""
+        return cls(model.model_id, model.family, model.params)
+
 
 def _log_uniform(draw: random.Random, low: float, high: float) -> float:
     return float(f"{low * (high / low) ** draw.random():.3g}")
@@ -42,6 +52,8 @@ def _draw_params(draw: random.Random, family: str, generation: int) -> dict[str,
             "featureSubsetStrategy": f"{draw.uniform(0.35, 0.7):.2f}",
             **common,
         }
+    if n_trees > _SURE_ROUNDS:
+        common[VALIDATION_SHARE] = _STOPPING_SHARE
     return {
         "maxIter": n_trees,
         "maxDepth": draw.randint(3, 3 + extra_depth),
