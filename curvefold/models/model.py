@@ -1,7 +1,8 @@
 """One description for every model: an intercept plus linear terms plus regression trees.
 
-Linear models, forests, boosted trees and their stacked ensembles are all sums of this kind, so
-scoring, storage and explanation are each written once.
+Linear models, forests, boosted trees and their linear ensembles are all sums of this kind, so
+scoring, storage and explanation are each written once. An ensemble whose metalearner has trees is
+no such sum: it has two levels, each of which is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -101,8 +102,10 @@ class Model:
 
     Attributes:
         features: The input columns. Any other name in a term or split counts as always missing.
-        terms: For an ensemble these are its metalearner: one weight for each of ``bases``.
+        terms: For a linear ensemble these are its metalearner: one weight for each of ``bases``.
         importances: Unscaled: split gain for trees, absolute standardised coefficient otherwise.
+        metalearner: For an ensemble of two levels, the model that gives its prediction. Its
+            features are the ids of ``bases``, in their order.
     """
 
     model_id: str
@@ -114,6 +117,7 @@ class Model:
     bases: tuple["Model", ...] = ()
     importances: Mapping[str, float] = field(default_factory=dict)
     params: Mapping[str, Any] = field(default_factory=dict)
+    metalearner: "Model | None" = None
 
     def __getstate__(self) -> dict[str, Any]:
         """Only the fields go to tasks, as another thread may be filling a cached property."""
@@ -124,6 +128,14 @@ class Model:
         """Each term's coefficient by name."""
         return {term.name: term.coefficient for term in self.terms}
 
+    @property
+    def weights(self) -> dict[str, float]:
+        """By base model: its coefficient, or else its share of the metalearner's split gain."""
+        if not self.metalearner:
+            return self.coefficients
+        gains = {base.model_id: self.importances.get(base.model_id, 0.0) for base in self.bases}
+        return {model_id: gain / (sum(gains.values()) or 1.0) for model_id, gain in gains.items()}
+
     @property
     def scaled_importances(self) -> dict[str, float]:
         """Every feature's importance over the largest; 0 if it is unused."""
@@ -131,7 +143,13 @@ class Model:
 
     @cached_property
     def flat(self) -> "Model":
-        """The same function as one sum over the features, with an ensemble's weights applied."""
+        """The same function as one sum over the features, with an ensemble's weights applied.
+
+        Two levels stay two levels, and each model in them becomes one sum.
+        """
+        if self.metalearner:
+            bases = tuple(replace(base, features=self.features).flat for base in self.bases)
+            return replace(self, bases=bases, metalearner=self.metalearner.flat)
         parts = [(1.0, self), *((self.coefficients[base.model_id], base) for base in self.bases)]
         known = frozenset(self.features)
         intercept = 0.0
@@ -153,6 +171,8 @@ class Model:
     @property
     def size(self) -> int:
         """The number of terms and tree nodes that a prediction draws on."""
+        if self.metalearner:
+            return sum(model.size for model in (self.metalearner, *self.bases))
         return len(self.flat.terms) + sum(map(len, self.flat.trees))
 
     @cached_property
@@ -166,6 +186,9 @@ class Model:
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """Predict a batch that has one column per feature and NaN for missing values."""
+        if self.metalearner:
+            outputs = [base.predict(matrix) for base in self.flat.bases]
+            return self.metalearner.predict(np.reshape(outputs, (len(outputs), len(matrix))).T)
         missing = np.isnan(matrix)
         total = np.full(len(matrix), self.flat.intercept)
         for name, coefficient, fill_value in self.flat.terms:

@@ -10,11 +10,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.param.shared import HasPredictionCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.functions.arrays import rows_by_label, to_matrix
-from curvefold.functions.columns import double_sql, finite_sql, named, packed, quoted, sum_sql
+from curvefold.functions.columns import (
+    double_sql,
+    finite,
+    finite_sql,
+    named,
+    packed,
+    quoted,
+    sum_sql,
+)
 from curvefold.models.model import ROOT, Model, Tree
 from curvefold.plans.workspace import ship_package
 
@@ -67,6 +77,12 @@ def prediction_sql(model: Model, inputs: Mapping[str, str] | None = None) -> str
         inputs: SQL for each feature, null where it is missing; by default, its own column.
     """
     inputs = inputs or {name: finite_sql(quoted(name)) for name in model.features}
+    if model.metalearner:
+        # The lambda binds the base models' outputs, so each is computed once for all splits on it.
+        outputs = ", ".join(prediction_sql(base, inputs) for base in model.flat.bases)
+        by_id = {base.model_id: f"_outputs[{at}]" for at, base in enumerate(model.bases)}
+        second_level = prediction_sql(model.metalearner, by_id)
+        return f"transform(array(array({outputs})), _outputs -> {second_level})[0]"
     terms = [
         f"{double_sql(coefficient)} * coalesce({inputs[name]}, {double_sql(fill_value)})"
         for name, coefficient, fill_value in model.flat.terms
@@ -102,7 +118,7 @@ def _choice_sql(choice: Model | ByLabel, inputs: Mapping[str, str], place: str)
     models = [model.flat for model in _models_of(choice).values()]
     if not models:
         return "double(NULL)"
-    if not any(model.trees for model in models):
+    if not any(model.trees or model.metalearner for model in models):
         return _linear_choice_sql(models, inputs, place)
     cases = (f"WHEN {at} THEN {prediction_sql(model, inputs)}" for at, model in enumerate(models))
     return f"CASE {place} {' '.join(cases)} END"
@@ -191,11 +207,32 @@ def call_scorer(scorer: Scorer, matrix: np.ndarray, features: Sequence[str]) ->
     return outputs.reshape(len(matrix), -1)[:, -1].astype(np.float64)
 
 
-def score_with(rows: DataFrame, scorer: Scorer, features: Sequence[str]) -> DataFrame:
-    """Add the ``prediction`` of any Python function.
+def _prediction_names(model: Transformer) -> list[str]:
+    if isinstance(model, PipelineModel):
+        return [name for stage in model.stages for name in _prediction_names(stage)]
+    return [model.getPredictionCol()] if isinstance(model, HasPredictionCol) else []
 
-    Rows with a missing feature never reach the function and get null.
+
+def prediction_column(model: Transformer) -> Column:
+    """The output of an MLlib model's last stage that predicts, or else the column prediction."""
+    return named([PREDICTION, *_prediction_names(model)][-1]).cast("double")
+
+
+def _transformed(rows: DataFrame, model: Transformer, features: Sequence[str]) -> DataFrame:
+    # The table's own columns travel as one, so they cannot clash with any that the model adds.
+    kept = F.struct(*map(named, rows.drop(PREDICTION).columns)).alias("_kept")
+    scored = model.transform(rows.select(kept, *map(finite, features)))
+    return scored.select("_kept.*", prediction_column(model).alias(PREDICTION))
+
+
+def score_with(rows: DataFrame, scorer: Scorer | Transformer, features: Sequence[str]) -> DataFrame:
+    """Add the ``prediction`` of any Python function, or of any fitted MLlib model or pipeline.
+
+    Rows with a missing feature never reach a function and get null. An MLlib model is scored in the
+    JVM, and is given nulls for missing values, which one of its own stages may fill.
     """
+    if isinstance(scorer, Transformer):
+        return _transformed(rows, scorer, features)
     ship_package(rows.sparkSession)
 
     @F.arrow_udf("double")

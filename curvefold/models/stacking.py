@@ -1,7 +1,8 @@
-"""Stacked ensembles: a non-negative linear metalearner over base models' held-out predictions.
+"""Stacked ensembles: a metalearner over base models' held-out predictions.
 
-See Breiman, "Stacked Regressions" (1996). MLlib cannot bound a regression's coefficients, so the
-weights are solved from the predictions' moments, a matrix with one row per base model.
+See Breiman, "Stacked Regressions" (1996). MLlib cannot bound a regression's coefficients, so a
+linear metalearner's non-negative weights are solved from the predictions' moments, a matrix with
+one row per base model.
 """
 
 import math
@@ -77,14 +78,35 @@ def fit_metalearner(moments: Moments, model_ids: Sequence[str], members: Sequenc
 
 def stack(kind: str, metalearner: Model, models: Mapping[str, Model]) -> Model:
     """Join a metalearner and its base models into one model of the original features."""
-    bases = tuple(models[term.name] for term in metalearner.terms)
-    return replace(
-        metalearner,
-        model_id=f"{ENSEMBLE}_{kind}",
-        family=ENSEMBLE,
-        features=tuple(dict.fromkeys(name for base in bases for name in base.features)),
+    is_linear = metalearner.family == LINEAR
+    members = list(metalearner.coefficients if is_linear else metalearner.features)
+    bases = tuple(models[model_id] for model_id in members)
+    ensemble = Model(
+        f"{ENSEMBLE}_{kind}",
+        ENSEMBLE,
+        tuple(dict.fromkeys(name for base in bases for name in base.features)),
         bases=bases,
-        params={"kind": kind, "base_models": [base.model_id for base in bases]},
+        importances=metalearner.importances,
+        params={"kind": kind, "base_models": members},
+    )
+    if is_linear:
+        return replace(ensemble, intercept=metalearner.intercept, terms=metalearner.terms)
+    return replace(
+        ensemble,
+        model_id=f"{ensemble.model_id}_{metalearner.family}",
+        params={**ensemble.params, "metalearner": metalearner.family},
+        metalearner=metalearner,
+    )
+
+
+def restacked(ensemble: Model, bases: Sequence[Model]) -> Model:
+    """An ensemble over other fits of its base models. Those without weight may be left out."""
+    members = tuple(base.model_id for base in bases)
+    return replace(
+        ensemble,
+        bases=tuple(bases),
+        terms=tuple(term for term in ensemble.terms if term.name in members),
+        metalearner=ensemble.metalearner and replace(ensemble.metalearner, features=members),
     )
 
 

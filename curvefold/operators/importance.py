@@ -107,11 +107,13 @@ class ModelLog:
         model_rows, variable_rows = [], []
         for model, train_rmse, holdout_rmse in models:
             meta_family = LINEAR if model.family == ENSEMBLE else None
+            if model.metalearner:
+                meta_family = model.metalearner.family
             model_rows.append(
                 (model.model_id, 1, model.family, meta_family, train_rmse, holdout_rmse)
             )
             coefficients = model.coefficients
-            for name in coefficients if model.family == ENSEMBLE else model.features:
+            for name in model.weights if model.family == ENSEMBLE else model.features:
                 variable_rows.append(
                     (model.model_id, name, model.importances.get(name), coefficients.get(name))
                 )

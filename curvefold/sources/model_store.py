@@ -1,6 +1,6 @@
 """Saving and loading models.
 
-A stored model is a folder of JSON documents: one for the model itself, which for an ensemble is
+A stored model is a folder of JSON documents: one for the model itself, which for an ensemble holds
 its metalearner, and one for each base model. They can be read without this library.
 """
 
@@ -36,6 +36,7 @@ def to_document(model: Model) -> dict[str, Any]:
             [(node_no, *node) for node_no, node in sorted(tree.items())] for tree in model.trees
         ],
         "importances": model.importances,
+        "metalearner": model.metalearner and to_document(model.metalearner),
     }
 
 
@@ -51,6 +52,7 @@ def from_document(document: Mapping[str, Any], bases: Sequence[Model] = ()) -> M
         tuple(bases),
         document["importances"],
         document["params"],
+        document.get("metalearner") and from_document(document["metalearner"]),
     )
 
 
