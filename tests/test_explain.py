@@ -109,13 +109,24 @@ def test_both_explainers_are_exact_with_a_whole_or_divided_background(
     )
 
 
-def test_a_black_box_is_refused_rather_than_sampled_or_cut(spark):
+def test_a_wide_black_box_is_refused_rather_than_sampled_unasked(spark):
     model, *case = _random_case(17, depth=1)
     with pytest.raises(ValueError, match="pass n_coalitions"):
         _explain(spark, kernel_shapley, model.predict, *case)
-    huge = np.zeros((10_001, 17)), np.ones(10_001)
-    with pytest.raises(ValueError, match="smaller background"):
-        _explain(spark, kernel_shapley, model.predict, case[0], *huge, n_coalitions=2048)
+
+
+def test_a_black_box_is_exact_against_a_background_of_any_size(spark):
+    def response(matrix: np.ndarray) -> np.ndarray:
+        return matrix[:, 0] * np.exp(matrix[:, 1] * matrix[:, 2]) + matrix.min(axis=1)
+
+    draw = np.random.default_rng(1)
+    matrix, background, weights = draw.random((3, 4)), draw.random((20_000, 4)), draw.random(20_000)
+    with session_settings(spark, {limits.BROADCAST_BYTES: "300000"}):
+        result = _explain(
+            spark, kernel_shapley, lambda x: response(x.to_numpy()), matrix, background, weights
+        )
+    expected = [shapley_values(response, row, background, weights) for row in matrix]
+    assert np.vstack(result["attributions"]) == pytest.approx(np.array(expected), abs=1e-9)
 
 
 def test_sampled_coalitions_come_close_and_keep_the_sum(spark):
