@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +19,11 @@ from curvefold.jobs import (
     scoring,
     searching,
 )
+from curvefold.models.model import BOOSTED, LINEAR
 from curvefold.models.scoring import predict
 from curvefold.operators.features import with_absent_features
 from curvefold.operators.importance import BY_METALEARNER, BY_RMSE
+from curvefold.operators.racing import Race
 from curvefold.operators.search import Budget
 from curvefold.operators.selection import SelectionSettings
 from curvefold.saved_model import SavedModelExplainer, score_text_files
@@ -76,20 +79,24 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
         signed_linear=not options.unsigned_linear,
         threshold=options.threshold,
         include=tuple(options.include),
+        metalearner=options.metalearner,
+        stack_trials=options.stack_trials,
     )
+    final_search = _budget(options, "final", StudySettings.final_search)
     settings = StudySettings(
         options.group,
         options.time,
         options.target,
         selection,
         n_folds=options.folds,
-        final_search=_budget(options, "final", StudySettings.final_search),
+        final_search=replace(final_search, race=Race() if options.race else None),
         fold_pairs=options.fold_pairs,
         n_centres=options.centres,
         sparse_attributions=options.sparse,
         dependence_pairs=tuple(map(tuple, options.dependence)),
         group_position=options.group_position,
         text_labels=options.text_labels,
+        metalearners=tuple(dict.fromkeys([LINEAR, options.metalearner])),
     )
     with Folder(spark, options.output).new_version() as folder:
         errors = run_study(read_lines(spark, options.input), settings, folder)
@@ -169,6 +176,8 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
         help="select with an ensemble stacked on this many folds",
     )
     add("--compete", action="store_true", help="let ensembles and single models compete to select")
+    add("--stack-trials", action="store_true", help="stack in every split trial as well")
+    add("--metalearner", choices=[LINEAR, BOOSTED], default=LINEAR, help="the family that stacks")
     add(
         "--weighting",
         choices=[BY_METALEARNER, BY_RMSE],
@@ -213,6 +222,7 @@ def _add_study_options(study: argparse.ArgumentParser) -> None:
     ):
         add(f"--{stage}-models", type=int, help=f"the most candidates for the search on {what}")
         add(f"--{stage}-secs", type=float, help=f"the most seconds for the search on {what}")
+    add("--race", action="store_true", help="stop candidates that clearly lose on the first folds")
     add("--patience", type=int, help="end such a search after this many generations without gain")
 
 

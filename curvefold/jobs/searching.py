@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +19,25 @@ from curvefold.jobs.tables import (
     THRESHOLD,
     TIME,
 )
-from curvefold.models.model import BOOSTED, FOREST
+from curvefold.models.model import BOOSTED, ENSEMBLE, FOREST, LINEAR, Model
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators import selection
 from curvefold.operators.candidates import Candidate, random_candidates, ridge_candidates
-from curvefold.operators.folds import FOLD, SIDE, TRAIN, assign_folds, stored_folds
-from curvefold.operators.importance import is_selected
+from curvefold.operators.folds import FOLD, SIDE, TEST, TRAIN, assign_folds, stored_folds
+from curvefold.operators.importance import ModelLog, is_selected
+from curvefold.operators.metrics import rmse
+from curvefold.operators.racing import Race
 from curvefold.operators.search import Budget, ModelSearch, search_and_stack
 from curvefold.operators.selection import SelectionSettings, Trial
-from curvefold.operators.splits import draw_splits
-from curvefold.operators.training import Trainer, cached_for_training
+from curvefold.operators.splits import TRIAL, draw_splits
+from curvefold.operators.training import FEATURES, Trainer, cached_for_training
 from curvefold.plans.bounded import local_table
 from curvefold.plans.workspace import checkpointed, new_output, output_folder
 from curvefold.roles import Roles
 from curvefold.sources import fold_files
 from curvefold.sources.folders import Folder
 from curvefold.sources.lines import LINE_KEYS
-from curvefold.sources.model_store import save_model
+from curvefold.sources.model_store import load_model, save_model
 from curvefold.study import StudySettings, run_study
 
 SELECTION = SelectionSettings(seed=SEED, stop_rmse=RMSE_LIMIT, threshold=THRESHOLD)
@@ -120,9 +123,9 @@ def search_splits(
         new_output(spark, output, "search_splits") as folder,
         cached_for_training(points, roles) as cached,
     ):
-        best, trials = selection.search_splits(cached, roles, settings, folder)
-        save_model(best.search.leader.model, folder / "model")
-    return trials
+        trials = selection.search_splits(cached, roles, settings, folder)
+        save_model(trials.best.search.leader.model, folder / "model")
+    return trials.log
 
 
 def refine_search(
@@ -172,6 +175,25 @@ def search_cv(
     )
 
 
+def race_cv(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: Budget = Budget(max_models=6, race=Race()),
+    metalearners: Sequence[str] = (LINEAR, BOOSTED),
+) -> DataFrame:
+    """Race candidates over ten folds, stack those that finish, and list what became of each.
+
+    Clear losers stop after two or four folds. Only what the leader needs is refitted and saved.
+    """
+    points, folds = tables.folded_points(spark, data_dir)
+    with new_output(spark, output, "race_cv") as folder:
+        folder.write_table("folds", folds.assignment)
+        return search_and_stack(
+            points, CORE_ROLES, random_candidates(SEED), budget, folder, folds.n_rows, metalearners
+        ).standings
+
+
 def train_from_fold_files(
     spark: SparkSession,
     data_dir: str,
@@ -278,7 +300,7 @@ def select_features_by_leader(
     weights = leader.coefficients if leader.bases else {}
     standings = [
         (own.model_id, own.model.family, own.rmse, own.model is leader, weights.get(own.model_id))
-        for own in chosen.trial.search.results
+        for own in chosen.trials.best.search.results
     ]
     schema = "model_id STRING, family STRING, holdout_rmse DOUBLE, is_leader BOOLEAN, weight DOUBLE"
     singles, ensembles = chosen.log.single_importances(), chosen.log.ensemble_scores()
@@ -298,6 +320,66 @@ def select_features_by_leader(
     )
 
 
+def _fusion(spark: SparkSession, trial: Trial, ensemble: Model, error: float) -> DataFrame:
+    """Per base model's family and feature, what a trial's ensemble makes of its importances."""
+    errors = {result.model_id: result.rmse for result in trial.search.singles}
+    bases = [(base, None, errors[base.model_id]) for base in ensemble.bases]
+    log = ModelLog.of(spark, [*bases, (ensemble, None, error)])
+    return (
+        log.weighted_contributions()
+        .join(log.models.selectExpr("model_id", "holdout_rmse AS base_rmse"), "model_id")
+        .join(log.ensemble_scores().select("feature", "total", "score"), "feature")
+        .withColumns({TRIAL: F.lit(trial.split.trial_no), "ensemble_rmse": F.lit(error)})
+    )
+
+
+def search_nonlinear_ensembles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SelectionSettings = replace(SELECTION, inner_folds=3),
+) -> DataFrame:
+    """In every short search, stack each family's best model under boosted trees as a rival.
+
+    Each trial's ensemble fuses its base models' importances, weighted by their shares of the
+    metalearner's split gain. That of the best trial is saved as ``model``. Its figures, its
+    held-out ``predictions`` and its feature ``ranking`` all come from the reloaded copy.
+    """
+    points = tables.usable_points(spark, data_dir, wide=True)
+    roles, fusions = tables.wide_roles(points), []
+    settings = replace(settings, metalearner=BOOSTED, stack_trials=True, compete=False)
+    with (
+        new_output(spark, output, "search_nonlinear_ensembles") as folder,
+        cached_for_training(points, roles) as cached,
+    ):
+        tried, best, _ = selection.search_splits(cached, roles, settings, folder)
+        for trial in tried:
+            [stacked] = (own for own in trial.search.results if own.model.family == ENSEMBLE)
+            if trial is best:
+                save_model(stacked.model, folder / "model")
+            else:
+                fusions.append(_fusion(spark, trial, stacked.model, stacked.rmse))
+        ensemble = load_model(folder / "model")
+        held_out = predict(cached.where(best.split.side == TEST), ensemble, FEATURES)
+        scored = folder.write_table("predictions", held_out.drop(FEATURES))
+        fused = checkpointed(_fusion(spark, best, ensemble, scored.agg(rmse(TARGET)).first()[0]))
+        scores = dict(fused.select("feature", "score").collect())
+        selection.write_ranking(scores, settings.threshold, folder)
+    return reduce(DataFrame.unionByName, fusions, fused).select(
+        TRIAL,
+        "family",
+        "feature",
+        "base_rmse",
+        "ensemble_rmse",
+        (F.col(TRIAL) == best.split.trial_no).alias("is_best"),
+        "weight",
+        "contribution",
+        "total",
+        "score",
+        is_selected(settings.threshold).alias("selected"),
+    )
+
+
 def search_within_time_budget(
     spark: SparkSession,
     data_dir: str,
@@ -305,15 +387,16 @@ def search_within_time_budget(
     trial_secs: float = 45,
     long_secs: float = 600,
     cv_secs: float = 1200,
-    patience: int | None = 3,
+    patience: int | None = 2,
 ) -> DataFrame:
-    """Select features and search on them within wall-clock budgets, and list both leaderboards.
-
-    The budgets are for each split trial, for the long search on the best split and for the
-    cross-validated search. Each finishes one model of every family, and then draws candidates until
-    its time is up, or until ``patience`` generations in a row have brought no better model; with
-    None it uses all its time. ``stop_reason`` says which it was, and ``cancelled`` names the fits
-    that were cut off. The model of rank 1 in stage 'cv' is the one that is saved.
+    """Select features and search on them within wall-clock budgets, and list every candidate.
+
+    The stages are each split trial ('trial_1' and so on), the long search on the best split
+    ('holdout') and the race over ten folds ('cv'). Each finishes one model of every family, and
+    then draws candidates until its time is up, or until ``patience`` generations in a row have
+    brought no gain beyond the error's noise; with None it uses all its time. Every row has its
+    stage's stop_reason, budget_secs, elapsed_secs and overrun; see ``ModelSearch.standings``. The
+    model of rank 1 in stage 'cv' is the one that is saved.
     """
     points = tables.usable_points(spark, data_dir, wide=True)
     folds = assign_folds(points, CORE_ROLES, N_FOLDS)
@@ -326,17 +409,18 @@ def search_within_time_budget(
         chosen = selection.select_features(
             points, tables.wide_roles(points), settings, folder / "selection", folds.n_rows
         )
-        budget = Budget(max_secs=cv_secs, patience=patience)
         final = search_and_stack(
             folds.attach(points),
             chosen.roles,
             random_candidates(SEED),
-            budget,
+            Budget(max_secs=cv_secs, patience=patience, race=Race()),
             folder / "search",
             folds.n_rows,
         )
-    holdout = chosen.trial.search.leaderboard().select(F.lit("holdout").alias("stage"), "*")
-    return holdout.union(final.leaderboard.select(F.lit("cv"), "*")).drop("reused")
+    stages = {f"trial_{own.split.trial_no}": own.short_standings for own in chosen.trials.tried}
+    stages |= {"holdout": chosen.trials.best.search.standings(), "cv": final.standings}
+    labelled = (rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def release_study(

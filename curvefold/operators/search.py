@@ -1,4 +1,4 @@
-"""Model search on held-out groups or on folds, with stacking, budgets and restarts.
+"""Model search on held-out groups or on folds, with racing, stacking, budgets and restarts.
 
 Candidates and their folds are fitted side by side, each as its own chain of Spark jobs. A finished
 candidate is committed to the search's folder at once, and a search that is pointed at the same
@@ -9,8 +9,8 @@ import json
 import math
 import time
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence, Sized
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence, Sized
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, islice
 from typing import Any, NamedTuple
@@ -18,29 +18,49 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.models.model import ENSEMBLE, Model
-from curvefold.models.moments import Moments, moments_by, total, without_each
+from curvefold.models.model import BOOSTED, ENSEMBLE, LINEAR, Model
 from curvefold.models.scoring import ByLabel, predictions_by_model, with_prediction_array
-from curvefold.models.stacking import ensemble_members, fit_metalearner, stack
+from curvefold.models.stacking import ensemble_members, restacked, stack
 from curvefold.operators.candidates import FAMILIES, Candidate
 from curvefold.operators.folds import FOLD, TEST
+from curvefold.operators.metalearners import PREDICTIONS, TREE_METALEARNER, OutOfFold
 from curvefold.operators.metrics import regression_metrics
+from curvefold.operators.racing import PairedErrors, Race
+from curvefold.operators.results import (
+    ALL_TRIED,
+    CANCELLED,
+    FINISHED,
+    NO_GAIN,
+    OUT_OF_TIME,
+    SKIPPED,
+    STOPPED,
+    Errors,
+    Result,
+    Timing,
+    Unfinished,
+)
 from curvefold.operators.training import FEATURES, Trainer, cached_for_training
 from curvefold.plans.bounded import local_table
 from curvefold.plans.concurrency import concurrently
 from curvefold.roles import Roles
 from curvefold.sources.folders import Folder
-from curvefold.sources.model_store import from_document, save_model, to_document
+from curvefold.sources.model_store import save_model
 
 HELD_OUT = "_held_out"
 
-# Why a search ended.
-ALL_TRIED, OUT_OF_TIME, NO_GAIN = "all_tried", "out_of_time", "no_gain"
-
+_RANKED_MODEL = "model_rank INT, model_id STRING, family STRING, params STRING"
 _LEADERBOARD_SCHEMA = (
-    "model_rank INT, model_id STRING, family STRING, params STRING, n_rows BIGINT, "
-    "mse DOUBLE, mae DOUBLE, rmse DOUBLE, reused BOOLEAN, stop_reason STRING, cancelled STRING"
+    f"{_RANKED_MODEL}, n_rows BIGINT, mse DOUBLE, mae DOUBLE, rmse DOUBLE, reused BOOLEAN, "
+    "stop_reason STRING, cancelled STRING"
 )
+_STANDINGS_SCHEMA = (
+    f"{_RANKED_MODEL}, status STRING, n_folds INT, n_rows BIGINT, rmse DOUBLE, beaten_by STRING, "
+    "n_trees INT, refitted BOOLEAN, stop_reason STRING, budget_secs DOUBLE, elapsed_secs DOUBLE, "
+    "overrun_secs DOUBLE, over_budget BOOLEAN"
+)
+
+# By model_id, the fit without each held-out part.
+type _Fits = Mapping[str, Mapping[int, Model]]
 
 
 @dataclass(frozen=True)
@@ -49,75 +69,32 @@ class Budget:
 
     Attributes:
         max_models: Counts candidates that an earlier run has finished, too.
-        max_secs: Fits that are still running then are cancelled, so results may vary between runs.
-            The first generation, one model of each family, is finished however long it takes.
-        patience: Stop after this many generations in a row without any better model.
+        max_secs: Covers the search's preparation and any stacking as well. A candidate is skipped
+            if the fits timed so far say that it cannot finish, and cancelled if it does not, so
+            results may vary between runs. The first generation, one model of each family, is
+            finished however long it takes, and the search's ``timing`` shows any overrun.
+        patience: Stop after this many generations in a row without a gain.
+        min_gain: A gain is a fall in error by more than this many paired standard errors since the
+            last gain, so small steps may add up to one. With 0, any fall counts.
+        race: On folds, stop the candidates that clearly lose on the first few.
     """
 
     max_models: int | None = None
     max_secs: float | None = None
     patience: int | None = None
+    min_gain: float = 1.0
+    race: Race | None = None
 
 
-class Errors(NamedTuple):
-    """A model's errors, pooled over all held-out rows."""
-
-    n_rows: int
-    mse: float
-    mae: float
-
-
-@dataclass(frozen=True)
-class Result:
-    """A validated model.
-
-    Attributes:
-        model: The one to use: refitted on all rows if the search refits, else the first fold model.
-        fold_models: For each held-out part, the fit without it.
-        reused: Whether it came from the search's folder instead of being fitted.
-    """
-
-    model: Model
-    fold_models: Mapping[int, Model]
-    errors: Errors
-    reused: bool = False
-
-    @classmethod
-    def load(cls, folder: Folder) -> "Result":
-        """The single model's result that was last saved in a folder."""
-        version = folder.latest_version()
-        documents = version.read_json("fold_models.json")
-        return cls(
-            model=from_document(version.read_json("model.json")),
-            fold_models={int(part): from_document(fit) for part, fit in documents.items()},
-            errors=Errors(**version.read_json("errors.json")),
-            reused=True,
-        )
-
-    def save(self, folder: Folder) -> None:
-        """Commit the result. An ensemble stores its weights; its bases are results of their own."""
-        documents = {part: to_document(fit) for part, fit in self.fold_models.items()}
-        with folder.new_version() as version:
-            version.write_json("model.json", to_document(self.model))
-            version.write_json("fold_models.json", documents)
-            version.write_json("errors.json", self.errors._asdict())
-
-    @property
-    def model_id(self) -> str:
-        """The name on the leaderboard."""
-        return self.model.model_id
-
-    @property
-    def rmse(self) -> float:
-        """The held-out error by which models are ranked."""
-        return math.sqrt(self.errors.mse)
+def _described(model: Model | Candidate) -> tuple[str, str, str]:
+    return model.model_id, model.family, json.dumps(model.params, sort_keys=True)
 
 
 class ModelSearch:
     """A growing leaderboard over rows from ``cached_for_training``.
 
-    After a run, ``stop_reason`` says why it ended and ``cancelled`` names the candidates that its
-    deadline cut off. Both are also committed to ``runs`` in the folder.
+    After a run, ``stop_reason`` says why it ended and ``timing`` how long it took. Both are also
+    committed to ``runs`` in the folder. ``unfinished`` has the candidates without a result.
     """
 
     def __init__(
@@ -133,8 +110,11 @@ class ModelSearch:
         self.refit = refit
         self.folder = folder
         self.stop_reason: str | None = None
-        self.cancelled: list[str] = []
+        self.timing = Timing.of(None, 0.0)
+        self.unfinished: dict[str, Unfinished] = {}
         self._results: dict[str, Result] = {}
+        self._refitted: set[str] = set()
+        self._scoring_secs: dict[str, float] = {}
         self._claim_folder(origin)
 
     @classmethod
@@ -157,7 +137,10 @@ class ModelSearch:
     def on_folds(
         cls, rows: DataFrame, roles: Roles, folder: Folder, refit: bool = True
     ) -> "ModelSearch":
-        """A search that ranks by error pooled over the out-of-fold rows of the column fold_no."""
+        """A search that ranks by error pooled over the out-of-fold rows of the column fold_no.
+
+        With ``refit`` every candidate is also fitted on all rows; see ``refit_leader`` otherwise.
+        """
         trainer = Trainer(rows, roles, FOLD)
         return cls(trainer, list(trainer.parts), refit, folder, None)
 
@@ -176,111 +159,222 @@ class ModelSearch:
         elif self.folder.read_json("setup.json") != json.loads(json.dumps(setup)):
             raise ValueError(f"{self.folder.path} holds a search over other rows or features")
 
-    def _held_out_rows(self) -> DataFrame:
-        return self.trainer.rows.where(F.col(self.trainer.label).isin(self.held_out))
+    def _rows_of(self, parts: Sequence[int]) -> DataFrame:
+        return self.trainer.rows.where(F.col(self.trainer.label).isin(*parts))
 
-    def _predictions(self, fold_models: Mapping[str, Mapping[int, Model]]) -> DataFrame:
+    def _predictions(self, fits: _Fits) -> DataFrame:
         label, roles = self.trainer.label, self.trainer.roles
-        choices = {model_id: ByLabel(label, models) for model_id, models in fold_models.items()}
-        keep = [*roles.report_columns, label]
-        return predictions_by_model(self._held_out_rows(), choices, keep, FEATURES).drop(HELD_OUT)
+        choices = {model_id: ByLabel(label, models) for model_id, models in fits.items()}
+        rows, keep = self._rows_of(self.held_out), [*roles.report_columns, label]
+        return predictions_by_model(rows, choices, keep, FEATURES).drop(HELD_OUT)
+
+    def _side_by_side(self, fits: _Fits, parts: Sequence[int]) -> DataFrame:
+        label = self.trainer.label
+        choices = [ByLabel(label, {part: own[part] for part in parts}) for own in fits.values()]
+        return with_prediction_array(self._rows_of(parts), PREDICTIONS, choices, FEATURES)
 
-    def _errors(self, fold_models: Mapping[str, Mapping[int, Model]]) -> dict[str, Errors]:
-        scored, target = self._predictions(fold_models), self.trainer.roles.target
+    def _paired(self, fits: _Fits, parts: Sequence[int]) -> PairedErrors:
+        scored = self._side_by_side(fits, parts)
+        return PairedErrors.of(scored, PREDICTIONS, list(fits), self.trainer.roles)
+
+    def _errors(self, fits: _Fits) -> dict[str, Errors]:
+        scored, target = self._predictions(fits), self.trainer.roles.target
         metrics = regression_metrics(scored, target, ["model_id"], *Errors._fields)
         return {model_id: Errors(*errors) for model_id, *errors in metrics.collect()}
 
     def _checkpoint(self, model_id: str) -> Folder:
         return self.folder / "candidates" / model_id
 
-    def _validate(self, candidate: Candidate) -> Result:
-        checkpoint = self._checkpoint(candidate.model_id)
-        if checkpoint.has_version():
-            stored = Result.load(checkpoint)
-            if (stored.model.family, stored.model.params) == (candidate.family, candidate.params):
-                return stored
-        left_out = [*self.held_out, None] if self.refit else self.held_out
-        calls = (partial(self.trainer.fit, candidate, part) for part in left_out)
-        fits = dict(zip(left_out, concurrently(self.folder.spark, calls)))
-        model = fits.pop(None) if self.refit else fits[self.held_out[0]]
-        [errors] = self._errors({model.model_id: fits}).values()
-        result = Result(model, fits, errors)
-        result.save(checkpoint)
+    def _recall(self, candidate: Candidate, race: Race | None) -> bool:
+        """Whether a candidate is settled, if need be by what an earlier run has stored."""
+        model_id, lost = candidate.model_id, self.folder / STOPPED / candidate.model_id
+        if model_id not in self._results and self._checkpoint(model_id).has_version():
+            stored = Result.load(self._checkpoint(model_id))
+            if Candidate.of(stored.model) == candidate:
+                self._results[model_id] = stored
+        if race and model_id not in self._results and lost.has_version():
+            if (loser := Unfinished.load(lost)).candidate == candidate:
+                self.unfinished[model_id] = loser
+        return model_id in self._results or model_id in self.unfinished
+
+    def _extend(self, fits: _Fits, left_out: Sequence, candidate: Candidate) -> dict[int, Model]:
+        """A candidate's fits so far, with any that it still lacks for these parts."""
+        own = dict(fits.get(candidate.model_id, {}))
+        parts = [part for part in left_out if part not in own]
+        calls = (partial(self.trainer.fit, candidate, part) for part in parts)
+        return own | dict(zip(parts, concurrently(self.folder.spark, calls)))
+
+    def _finish(self, fits: _Fits, candidate: Candidate) -> Result:
+        own = self._extend(fits, [*self.held_out, None] if self.refit else self.held_out, candidate)
+        model = own.pop(None) if self.refit else own[self.held_out[0]]
+        started = time.monotonic()
+        [errors] = self._errors({model.model_id: own}).values()
+        self._scoring_secs[model.model_id] = time.monotonic() - started
+        result = Result(model, own, errors)
+        result.save(self._checkpoint(model.model_id))
         return result
 
-    def _run_together(self, candidates: Iterable[Candidate], deadline: float | None = None) -> None:
-        untried = [candidate for candidate in candidates if candidate.model_id not in self._results]
-        calls = (partial(self._validate, candidate) for candidate in untried)
-        for candidate, result in zip(untried, concurrently(self.folder.spark, calls, deadline)):
-            if result is None:
-                self.cancelled.append(candidate.model_id)
+    def _in_time[Done](
+        self,
+        step: Callable[[Candidate], Done],
+        running: Sequence[Candidate],
+        deadline: float | None,
+    ) -> dict[str, Done]:
+        """Take a step with all candidates at once. Those that miss the deadline are cancelled."""
+        calls, done = (partial(step, candidate) for candidate in running), {}
+        for candidate, outcome in zip(running, concurrently(self.folder.spark, calls, deadline)):
+            if outcome is None:
+                self.unfinished[candidate.model_id] = Unfinished(candidate, CANCELLED)
             else:
-                self._results[result.model_id] = result
-
-    def _run_generations(self, candidates: Iterable[Candidate], budget: Budget) -> str:
+                done[candidate.model_id] = outcome
+        return done
+
+    def _first_of_families(self, running: Sequence[Candidate]) -> list[list[str]]:
+        """For each family that has no result yet, the ids of its candidates. One must finish."""
+        known, by_family = {result.model.family for result in self.singles}, defaultdict(list)
+        for candidate in running:
+            by_family[candidate.family].append(candidate.model_id)
+        return [model_ids for family, model_ids in by_family.items() if family not in known]
+
+    def _survivors(
+        self, running: Sequence[Candidate], fits: _Fits, seen: Sequence[int], race: Race
+    ) -> list[Candidate]:
+        """Stop those who clearly trail the best of themselves and the leader on the folds seen."""
+        finished = {result.model_id: result.fold_models for result in self.singles[:1]}
+        paired = self._paired({**finished, **fits}, seen)
+        best = paired.best(paired.model_ids)
+        spared = set(map(paired.best, self._first_of_families(running)))
+        for candidate in running:
+            model_id = candidate.model_id
+            if model_id not in spared and paired.gap(model_id, best).exceeds(race.n_errors):
+                so_far = len(seen), paired.n_rows, math.sqrt(paired.mse(model_id))
+                self.unfinished[model_id] = Unfinished(candidate, STOPPED, *so_far, best)
+                self.unfinished[model_id].save(self.folder / STOPPED / model_id)
+        return [candidate for candidate in running if candidate.model_id not in self.unfinished]
+
+    def _run_together(
+        self, running: Sequence[Candidate], race: Race | None, deadline: float | None = None
+    ) -> None:
+        fits = {}
+        for seen in race.stages(self.held_out) if race else ():
+            if len(running) == len(self._first_of_families(running)):
+                break
+            fits = self._in_time(partial(self._extend, fits, seen), running, deadline)
+            running = [candidate for candidate in running if candidate.model_id in fits]
+            running = running and self._survivors(running, fits, seen, race)
+        self._results |= self._in_time(partial(self._finish, fits), running, deadline)
+
+    def _is_gain(self, before: Result | None, min_gain: float) -> bool:
+        """Whether the best single model is now clearly better than the one ``before``."""
+        now = self.singles[0]
+        if before is None or before.model_id == now.model_id:
+            return before is None
+        fits = {result.model_id: result.fold_models for result in (before, now)}
+        return self._paired(fits, self.held_out).gap(*fits).exceeds(min_gain)
+
+    def _closing_secs(self, metalearners: Sequence[str]) -> float:
+        """About how long it will take to stack the results so far, and to refit what leads."""
+        if not metalearners:
+            return 0.0
+        # Stacking scores all models twice, but in shared passes instead of one for each.
+        scorings = self._scoring_secs.values()
+        secs = len(metalearners) * (sum(scorings) + max(scorings, default=0.0))
+        if BOOSTED in metalearners:
+            secs += 2 * self.trainer.estimate(TREE_METALEARNER, len(self.held_out) + 1)
+        refits = (self.trainer.estimate(Candidate.of(result.model)) for result in self.singles)
+        return secs if self.refit else secs + max(refits, default=0.0)
+
+    def _affordable(self, candidates: Sequence[Candidate], deadline: float) -> list[Candidate]:
+        left, n_fits = deadline - time.monotonic(), len(self.held_out) + self.refit
+        for candidate in candidates:
+            if self.trainer.estimate(candidate, n_fits) >= left:
+                self.unfinished[candidate.model_id] = Unfinished(candidate, SKIPPED)
+        return [candidate for candidate in candidates if candidate.model_id not in self.unfinished]
+
+    def _run_generations(
+        self, candidates: Iterable[Candidate], budget: Budget, deadline: Callable[[], float] | None
+    ) -> str:
         """Try one generation after the other, and return the reason for stopping."""
-        deadline = None if budget.max_secs is None else time.monotonic() + budget.max_secs
-        best, n_fruitless = math.inf, 0
+        last_gain, n_fruitless = None, 0
         for number, generation in enumerate(batched(candidates, len(FAMILIES))):
-            is_new = any(candidate.model_id not in self._results for candidate in generation)
-            if is_new and n_fruitless == budget.patience:
+            new = [own for own in generation if not self._recall(own, budget.race)]
+            if new and n_fruitless == budget.patience:
                 return NO_GAIN
-            if is_new and number and deadline is not None and time.monotonic() >= deadline:
+            until = deadline() if deadline and number else None
+            chosen = new if until is None else self._affordable(new, until)
+            self._run_together(chosen, budget.race, until)
+            # Later generations tend to cost more, so time is up when most of one had to be skipped.
+            if self.cancelled or 2 * len(chosen) < len(new):
                 return OUT_OF_TIME
-            self._run_together(generation, deadline if number else None)
-            if self.cancelled:
-                return OUT_OF_TIME
-            n_fruitless = n_fruitless + 1 if is_new and self.leader.rmse >= best else 0
-            best = self.leader.rmse
+            if self._is_gain(last_gain, budget.min_gain):
+                last_gain, n_fruitless = self.singles[0], 0
+            elif new:
+                n_fruitless += 1
         return ALL_TRIED
 
-    def run(self, candidates: Iterable[Candidate], budget: Budget = Budget()) -> "ModelSearch":
-        """Validate the candidates, in order, that are not on the leaderboard yet."""
-        if budget == Budget() and not isinstance(candidates, Sized):
+    def run(
+        self,
+        candidates: Iterable[Candidate],
+        budget: Budget = Budget(),
+        metalearners: Sequence[str] = (),
+    ) -> "ModelSearch":
+        """Validate the candidates, in order, that are not on the leaderboard yet.
+
+        Args:
+            metalearners: Then add the ensembles of these families and refit the leader, with time
+                set aside for that.
+        """
+        in_generations = budget.max_secs is not None or budget.patience is not None
+        if not (in_generations or budget.max_models is not None or isinstance(candidates, Sized)):
             raise ValueError("A search over endless candidates needs a budget")
-        allowed, self.cancelled = islice(candidates, budget.max_models), []
-        if budget.max_secs is None and budget.patience is None:
-            self._run_together(allowed)
-            self.stop_reason = ALL_TRIED
+        started = time.monotonic() - (0.0 if self.stop_reason else self.trainer.setup_secs)
+        allowed, self.unfinished = islice(candidates, budget.max_models), {}
+
+        def deadline() -> float:
+            return started + budget.max_secs - self._closing_secs(metalearners)
+
+        if in_generations:
+            timed = None if budget.max_secs is None else deadline
+            self.stop_reason = self._run_generations(allowed, budget, timed)
         else:
-            self.stop_reason = self._run_generations(allowed, budget)
+            new = [candidate for candidate in allowed if not self._recall(candidate, budget.race)]
+            self._run_together(new, budget.race)
+            self.stop_reason = ALL_TRIED
+        for family in metalearners:
+            self.add_ensembles(family)
+        if metalearners:
+            self.refit_leader()
+        self.timing = Timing.of(budget.max_secs, time.monotonic() - started)
         note = {"stop_reason": self.stop_reason, "cancelled": self.cancelled}
-        with (self.folder / "runs").new_version(note):
-            return self
-
-    def _singles(self) -> dict[str, Result]:
-        results = self._results.items()
-        return {model_id: result for model_id, result in results if result.model.family != ENSEMBLE}
+        with (self.folder / "runs").new_version(note) as version:
+            version.write_json("timing.json", self.timing._asdict())
+        return self
 
-    def prediction_moments(self) -> tuple[list[str], dict[int, Moments]]:
-        """The single models' ids, and by fold the moments of their out-of-fold predictions."""
-        singles, label = self._singles(), self.trainer.label
-        choices = [ByLabel(label, result.fold_models) for result in singles.values()]
-        scored = with_prediction_array(self._held_out_rows(), "_predictions", choices, FEATURES)
-        by_fold = moments_by(scored, label, F.col("_predictions"), self.trainer.roles.target)
-        return list(singles), by_fold
+    def out_of_fold(self) -> OutOfFold:
+        """The single models' predictions for every held-out row, as metalearners learn them."""
+        if len(self.held_out) < 2:
+            raise ValueError("Stacking needs out-of-fold predictions; search on folds")
+        fits = {result.model_id: result.fold_models for result in self.singles}
+        rows = self._side_by_side(fits, self.held_out).drop(FEATURES)
+        return OutOfFold(rows, list(fits), self.trainer.roles, self.trainer.label)
 
     def ensemble_members(self) -> dict[str, list[str]]:
         """For each kind of ensemble, the ids of the models that it would stack."""
-        singles = self._singles().values()
-        errors = {result.model_id: result.rmse for result in singles}
-        return ensemble_members([result.model for result in singles], errors)
+        errors = {result.model_id: result.rmse for result in self.singles}
+        return ensemble_members([result.model for result in self.singles], errors)
 
-    def add_ensembles(self) -> "ModelSearch":
-        """Stack all models, and each family's best. No fold is scored by weights that saw it."""
-        if len(self.held_out) < 2:
-            raise ValueError("Stacking needs out-of-fold predictions; search on folds")
-        singles = self._singles()
-        model_ids, by_fold = self.prediction_moments()
-        training = {None: total(by_fold.values()), **without_each(by_fold)}
+    def add_ensembles(self, metalearner: str = LINEAR) -> "ModelSearch":
+        """Stack all models, and each family's best. No fold meets a metalearner that saw it."""
+        members, left_out = self.ensemble_members(), [None, *self.held_out]
         fits: dict[str, dict[int | None, Model]] = defaultdict(dict)
-        for fold, moments in training.items():
-            bases = {key: own.fold_models.get(fold, own.model) for key, own in singles.items()}
-            for kind, members in self.ensemble_members().items():
-                ensemble = stack(kind, fit_metalearner(moments, model_ids, members), bases)
+        metalearners = self.out_of_fold().metalearners(metalearner, members, left_out)
+        for kind, by_fold in metalearners.items():
+            for fold, fitted in by_fold.items():
+                bases = {own.model_id: own.fold_models.get(fold, own.model) for own in self.singles}
+                ensemble = stack(kind, fitted, bases)
                 fits[ensemble.model_id][fold] = ensemble
-        refitted = {model_id: by_part.pop(None) for model_id, by_part in fits.items()}
-        return self._enter(refitted, fits)
+        on_all_folds = {model_id: by_part.pop(None) for model_id, by_part in fits.items()}
+        return self._enter(on_all_folds, fits)
 
     def add_fitted(self, models: Iterable[Model]) -> "ModelSearch":
         """Rank models that were fitted elsewhere, without any of the held-out rows."""
@@ -288,36 +382,80 @@ class ModelSearch:
         fits = {model_id: dict.fromkeys(self.held_out, model) for model_id, model in by_id.items()}
         return self._enter(by_id, fits)
 
-    def _enter(
-        self, models: Mapping[str, Model], fits: Mapping[str, Mapping[int, Model]]
-    ) -> "ModelSearch":
+    def _enter(self, models: Mapping[str, Model], fits: _Fits) -> "ModelSearch":
         for model_id, errors in self._errors(fits).items():
             self._results[model_id] = Result(models[model_id], fits[model_id], errors)
             self._results[model_id].save(self._checkpoint(model_id))
+            self._refitted.discard(model_id)
+        return self
+
+    def refit_leader(self) -> "ModelSearch":
+        """Fit on all rows just what the leader needs: itself, or its bases that have any weight."""
+        if self.refit:
+            return self
+        leader = self.leader.model
+        weighty = [base.model_id for base in leader.bases if leader.weights[base.model_id]]
+        needed = weighty if leader.family == ENSEMBLE else [leader.model_id]
+        stale = (self._results[own].model for own in needed if own not in self._refitted)
+        calls = (partial(self.trainer.fit, Candidate.of(model), None) for model in stale)
+        for model in concurrently(self.folder.spark, calls):
+            self._take_refit(model)
+        if leader.family == ENSEMBLE:
+            self._take_refit(restacked(leader, [self._results[own].model for own in needed]))
         return self
 
+    def _take_refit(self, model: Model) -> None:
+        self._results[model.model_id] = replace(self._results[model.model_id], model=model)
+        self._refitted.add(model.model_id)
+
     @property
     def results(self) -> list[Result]:
         """The validated models by ascending RMSE, and of equals by model_id."""
         return sorted(self._results.values(), key=lambda result: (result.rmse, result.model_id))
 
+    @property
+    def singles(self) -> list[Result]:
+        """The ``results`` without the ensembles."""
+        return [result for result in self.results if result.model.family != ENSEMBLE]
+
     @property
     def leader(self) -> Result:
         """The best model so far."""
         return self.results[0]
 
+    @property
+    def cancelled(self) -> list[str]:
+        """The candidates that the last run's deadline cut off."""
+        return [model_id for model_id, own in self.unfinished.items() if own.status == CANCELLED]
+
     def leaderboard(self, n_best: int | None = None) -> DataFrame:
         """Per model: model_rank, model_id, family, params, n_rows, mse, mae, rmse and reused.
 
         Every row also has the last run's stop_reason, and what it cancelled, joined by commas.
         """
-        entries, ending = [], (self.stop_reason, ",".join(self.cancelled))
-        for rank, result in enumerate(self.results[:n_best], start=1):
-            params = json.dumps(result.model.params, sort_keys=True)
-            about = result.model_id, result.model.family, params
-            entries.append((rank, *about, *result.errors, result.rmse, result.reused, *ending))
+        ending = self.stop_reason, ",".join(self.cancelled)
+        entries = [
+            (rank, *_described(result.model), *result.errors, result.rmse, result.reused, *ending)
+            for rank, result in enumerate(self.results[:n_best], start=1)
+        ]
         return local_table(self.folder.spark, entries, _LEADERBOARD_SCHEMA)
 
+    def standings(self) -> DataFrame:
+        """Every model and candidate with its status, beside the last run's stop_reason and timing.
+
+        Only 'finished' ones have a model_rank, n_trees, and may be ``refitted`` on all rows. One
+        that was 'stopped' has its rmse on the n_folds that it saw, and who it was ``beaten_by``.
+        """
+        entries = []
+        for rank, result in enumerate(self.results, start=1):
+            progress = FINISHED, len(self.held_out), result.errors.n_rows, result.rmse, None
+            fit = len(result.model.trees), self.refit or result.model_id in self._refitted
+            entries.append((rank, *_described(result.model), *progress, *fit))
+        for candidate, *progress in self.unfinished.values():
+            entries.append((None, *_described(candidate), *progress, None, False))
+        rows = [(*entry, self.stop_reason, *self.timing) for entry in entries]
+        return local_table(self.folder.spark, rows, _STANDINGS_SCHEMA)
+
     def predictions(self) -> DataFrame:
         """Every model's prediction for every held-out row, with the report columns and any fold."""
         return self._predictions({result.model_id: result.fold_models for result in self.results})
@@ -328,6 +466,7 @@ class Outcome(NamedTuple):
 
     leader: Result
     leaderboard: DataFrame
+    standings: DataFrame
     predictions: DataFrame
 
 
@@ -338,15 +477,23 @@ def search_and_stack(
     budget: Budget,
     folder: Folder,
     n_rows: int | None = None,
+    metalearners: Sequence[str] = (LINEAR,),
 ) -> Outcome:
-    """Cross-validate candidates and their two ensembles on rows that have a fold_no.
+    """Cross-validate candidates, and two ensembles for each metalearner, on rows with a fold_no.
 
-    The folder receives every candidate with its fold models, the ``leaderboard``, all out-of-fold
-    ``predictions``, and as ``model`` the leader refitted on all rows.
+    The folder receives every candidate with its fold models, the ``leaderboard``, the ``standings``
+    of all candidates, all out-of-fold ``predictions``, and as ``model`` the leader refitted on all
+    rows. A race refits only what that needs. Otherwise all refits run beside the folds.
     """
     with cached_for_training(rows, roles, [FOLD], n_rows) as cached:
-        search = ModelSearch.on_folds(cached, roles, folder).run(candidates, budget).add_ensembles()
-        predictions = folder.write_table("predictions", search.predictions())
+        search = ModelSearch.on_folds(cached, roles, folder, refit=budget.race is None)
+        search.run(candidates, budget, metalearners).refit_leader()
+        tables = {
+            "leaderboard": search.leaderboard(),
+            "standings": search.standings(),
+            "predictions": search.predictions(),
+        }
+        writes = (partial(folder.write_table, name, table) for name, table in tables.items())
+        stored = concurrently(folder.spark, writes)
     save_model(search.leader.model, folder / "model")
-    leaderboard = folder.write_table("leaderboard", search.leaderboard())
-    return Outcome(search.leader, leaderboard, predictions)
+    return Outcome(search.leader, *stored)

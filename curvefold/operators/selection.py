@@ -5,15 +5,16 @@ the same rows. Both choices make the reported errors somewhat optimistic; every
 that the spread can be judged.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.models.model import ENSEMBLE, Model
-from curvefold.models.moments import total
+from curvefold.models.model import ENSEMBLE, LINEAR, Model
 from curvefold.models.scoring import predictions_by_model
-from curvefold.models.stacking import ALL_MODELS, BEST_OF_FAMILY, fit_metalearner, stack
+from curvefold.models.stacking import ALL_MODELS, BEST_OF_FAMILY, stack
 from curvefold.operators.candidates import Candidate, random_candidates
 from curvefold.operators.features import require_features, with_forced
 from curvefold.operators.folds import TRAIN, assign_folds
@@ -52,6 +53,8 @@ class SelectionSettings:
             ensemble has the lowest held-out error score the features.
         threshold: Features must score strictly above it.
         include: Features that are kept, and come first, whatever their score.
+        metalearner: The family that stacks: linear, or boosted trees.
+        stack_trials: With inner folds, let the ensembles compete in every short search too.
     """
 
     seed: int = 1
@@ -66,6 +69,12 @@ class SelectionSettings:
     signed_linear: bool = True
     threshold: float = 0.01
     include: tuple[str, ...] = ()
+    metalearner: str = LINEAR
+    stack_trials: bool = False
+
+    def __post_init__(self) -> None:
+        if self.stack_trials and not self.inner_folds:
+            raise ValueError("Stacking in the trials needs inner folds")
 
 
 @dataclass(frozen=True)
@@ -90,20 +99,52 @@ class Trial:
         self.search.run(random_candidates(self.split.random_state), budget)
         return self
 
+    def stack(self, cached: DataFrame, settings: SelectionSettings) -> list[Model]:
+        """Rank and return ensembles whose metalearners learn on folds of the training side."""
+        members, roles = self.search.ensemble_members(), self.search.trainer.roles
+        kinds = [ALL_MODELS, BEST_OF_FAMILY] if settings.compete else [BEST_OF_FAMILY]
+        fitted = {result.model_id: result.model for result in self.search.singles}
+        bases = {model_id: fitted[model_id] for kind in kinds for model_id in members[kind]}
+        training = cached.where(self.split.side == TRAIN)
+        folded = assign_folds(training, roles, settings.inner_folds).attach(training)
+        inner = ModelSearch.on_folds(folded, roles, self.search.folder / "inner_folds", refit=False)
+        predictions = inner.run(list(map(Candidate.of, bases.values()))).out_of_fold()
+        chosen = {kind: members[kind] for kind in kinds}
+        metalearners = predictions.metalearners(settings.metalearner, chosen, [None])
+        ensembles = [stack(kind, by_fold[None], bases) for kind, by_fold in metalearners.items()]
+        self.search.add_fitted(ensembles)
+        return ensembles
+
+    @property
+    def short_standings(self) -> DataFrame:
+        """The ``standings`` that ``search_splits`` stored when the short search ended."""
+        return self.search.folder.read_table("leaderboard")
+
+
+class Trials(NamedTuple):
+    """The trials that ran, the best and earliest of them, and their stored log."""
+
+    tried: list[Trial]
+    best: Trial
+    log: DataFrame
+
 
 def search_splits(
     cached: DataFrame, roles: Roles, settings: SelectionSettings, folder: Folder
-) -> tuple[Trial, DataFrame]:
+) -> Trials:
     """Run a short search on one split after another until one is good enough.
 
-    Returns:
-        The best trial, the earliest of equals, and the stored log of all trials.
+    The folder receives the log as ``trials``, the ``best_split.json``, and a folder for each trial
+    with its candidates and its ``leaderboard``.
     """
     splits = draw_splits(cached, roles.group, settings.n_trials, settings.test_share, settings.seed)
     trials = []
     for split in splits:
         trial = Trial.start(cached, roles, split, folder / f"trial_{split.trial_no}")
         trials.append(trial.run(settings.short_search))
+        if settings.stack_trials:
+            trial.stack(cached, settings)
+        trial.search.folder.write_table("leaderboard", trial.search.standings())
         if trial.search.leader.rmse <= settings.stop_rmse:
             break
     best = min(trials, key=lambda trial: trial.search.leader.rmse)
@@ -114,7 +155,8 @@ def search_splits(
         outcome = leader.model_id, leader.rmse, trial is best
         log.append((split.trial_no, split.random_state, *sizes, *outcome))
     folder.write_json("best_split.json", asdict(best.split))
-    return best, folder.write_table("trials", local_table(folder.spark, log, _TRIALS_SCHEMA))
+    stored = folder.write_table("trials", local_table(folder.spark, log, _TRIALS_SCHEMA))
+    return Trials(trials, best, stored)
 
 
 @dataclass(frozen=True)
@@ -131,28 +173,10 @@ class Selection:
     ranking: DataFrame
     model: Model
     holdout_rmse: float
-    trial: Trial
+    trials: Trials
     log: ModelLog | None
 
 
-def _stack_on_training_side(
-    cached: DataFrame, roles: Roles, trial: Trial, settings: SelectionSettings, folder: Folder
-) -> list[Model]:
-    """Ensembles of the trial's models, whose weights come from folds of the training side."""
-    members = trial.search.ensemble_members()
-    kinds = [ALL_MODELS, BEST_OF_FAMILY] if settings.compete else [BEST_OF_FAMILY]
-    fitted = {result.model_id: result.model for result in trial.search.results}
-    bases = {model_id: fitted[model_id] for kind in kinds for model_id in members[kind]}
-    training = cached.where(trial.split.side == TRAIN)
-    folded = assign_folds(training, roles, settings.inner_folds).attach(training)
-    inner = ModelSearch.on_folds(folded, roles, folder / "inner_folds", refit=False)
-    inner.run([Candidate(model.model_id, model.family, model.params) for model in bases.values()])
-    model_ids, by_fold = inner.prediction_moments()
-    moments = total(by_fold.values())
-    metalearners = {kind: fit_metalearner(moments, model_ids, members[kind]) for kind in kinds}
-    return [stack(kind, metalearner, bases) for kind, metalearner in metalearners.items()]
-
-
 def _log_of(
     ensembles: list[Model], cached: DataFrame, roles: Roles, trial: Trial, signed_linear: bool
 ) -> ModelLog:
@@ -166,6 +190,15 @@ def _log_of(
     return ModelLog.of(cached.sparkSession, reports, signed_linear)
 
 
+def write_ranking(
+    scores: Mapping[str, float], threshold: float, folder: Folder
+) -> tuple[DataFrame, list[str]]:
+    """Store the features' ``ranking``, and return it with the selected ones by descending score."""
+    ranked = rank_scores(scores, threshold)
+    stored = folder.write_table("ranking", local_table(folder.spark, ranked, _RANKING_SCHEMA))
+    return stored, [entry.feature for entry in ranked if entry.selected]
+
+
 def select_features(
     rows: DataFrame,
     roles: Roles,
@@ -181,7 +214,8 @@ def select_features(
     require_features(roles, settings.include)
     spark, log = rows.sparkSession, None
     with cached_for_training(rows, roles, n_rows=n_rows) as cached:
-        trial, _ = search_splits(cached, roles, settings, folder)
+        trials = search_splits(cached, roles, settings, folder)
+        trial = trials.best
         sides = trial.split.attach(spread(rows, roles.keys))
         concurrently(
             spark,
@@ -191,8 +225,7 @@ def select_features(
             ],
         )
         if settings.inner_folds:
-            ensembles = _stack_on_training_side(cached, roles, trial, settings, folder)
-            trial.search.add_fitted(ensembles)
+            ensembles = trial.stack(cached, settings)
             log = _log_of(ensembles, cached, roles, trial, settings.signed_linear)
     contenders = trial.search.results
     if settings.inner_folds and not settings.compete:
@@ -204,11 +237,9 @@ def select_features(
         scores = dict(own.select("feature", "score").collect())
     else:
         scores = model.scaled_importances
-    ranked = rank_scores(scores, settings.threshold)
     save_model(model, folder / "model")
     folder.write_table("leaderboard", trial.search.leaderboard(None if settings.compete else 10))
-    ranking = folder.write_table("ranking", local_table(spark, ranked, _RANKING_SCHEMA))
-    selected = [entry.feature for entry in ranked if entry.selected]
+    ranking, selected = write_ranking(scores, settings.threshold, folder)
     return Selection(
-        with_forced(roles, selected, settings.include), ranking, model, rmse, trial, log
+        with_forced(roles, selected, settings.include), ranking, model, rmse, trials, log
     )

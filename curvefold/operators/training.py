@@ -2,6 +2,7 @@
 
 import math
 import threading
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from curvefold.models.model import LINEAR, Model
 from curvefold.models.moments import moments_by, total, without_each
 from curvefold.models.trees import TreeInput
 from curvefold.operators.candidates import Candidate
+from curvefold.operators.costs import CostModel
 from curvefold.operators.folds import fold_rows
 from curvefold.plans import limits
 from curvefold.plans.workspace import shared_folder
@@ -62,6 +64,7 @@ class Trainer:
     """
 
     def __init__(self, rows: DataFrame, roles: Roles, label: str):
+        started = time.monotonic()
         self.rows, self.roles, self.label = rows, roles, label
         row_hash = F.xxhash64(*map(named, [*roles.keys, label, FEATURES, roles.target]))
         self.parts = moments_by(rows, label, F.col(FEATURES), roles.target, row_hash)
@@ -71,12 +74,18 @@ class Trainer:
         room = limits.fit_cache_bytes(rows.sparkSession) // fit_bytes
         self.n_slots = max(1, min(room, limits.concurrent_fits(rows.sparkSession)))
         self._slots = threading.Semaphore(self.n_slots)
+        self._costs = CostModel(self._training[None].n_rows)
+        self.setup_secs = time.monotonic() - started
 
     @property
     def checksum(self) -> int:
         """A number that changes with any row, value or label, but not with their order."""
         return self._training[None].checksum
 
+    def estimate(self, candidate: Candidate, n_fits: int = 1) -> float:
+        """The seconds that some fits of a candidate will take, judged by earlier fits."""
+        return self._costs.estimate(candidate) * math.ceil(n_fits / self.n_slots)
+
     def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
         """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
         if held_out not in self._training:
@@ -90,5 +99,7 @@ class Trainer:
             return penalties.fit(moments, self.roles.features).named(model_id, params)
         rows = self.rows if held_out is None else fold_rows(self.rows, held_out, self.label)[0]
         with self._slots:
-            tree_input = TreeInput.of(rows, FEATURES, self.roles, moments)
-            return tree_input.fit(family, params).named(model_id, params)
+            started = time.monotonic()
+            model = TreeInput.of(rows, FEATURES, self.roles, moments).fit(family, params)
+            self._costs.record(model, time.monotonic() - started)
+        return model.named(model_id, params)

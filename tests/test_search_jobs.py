@@ -255,6 +255,67 @@ def test_timed_searches_use_up_their_time_and_say_so(spark, odd_dir, folder, mon
     board = frame(searching.search_within_time_budget(spark, odd_dir, folder.path, 20, 1, 1, None))
     for _, stage in board.groupby("stage"):
         assert FAMILIES <= set(stage["family"]) and set(stage["stop_reason"]) == {"out_of_time"}
-    assert set(board["stage"]) == {"holdout", "cv"} and (board["stage"] == "holdout").sum() > 3
+    assert set(board["stage"]) == {"trial_1", "holdout", "cv"}
+    assert len(board.query("stage == 'holdout' and status == 'finished'")) > 3
+    timings = board.groupby("stage").first()
+    assert timings["budget_secs"].to_dict() == {"trial_1": 20, "holdout": 1, "cv": 1}
+    assert timings["over_budget"]["cv"] and timings["elapsed_secs"]["trial_1"] < 25
+    assert timings["overrun_secs"]["cv"] == pytest.approx(timings["elapsed_secs"]["cv"] - 1)
     best = board.query("stage == 'cv' and model_rank == 1")["model_id"].item()
     assert load_model(folder.latest_version() / "search" / "model").model_id == best
+
+
+def test_the_default_timed_search_ends_by_itself_within_its_budgets(spark, study_dir, folder):
+    board = frame(searching.search_within_time_budget(spark, study_dir, folder.path))
+    stages = board.groupby("stage").first().loc[["holdout", "cv"]]
+    assert set(stages["stop_reason"]) == {"no_gain"} and not stages["over_budget"].any()
+    final = board.query("stage == 'cv'").set_index("model_id")
+    assert "stopped" in set(final["status"])
+
+    # An untimed search would end with the first generation and the stacking of it.
+    leader = load_model(folder.latest_version() / "search" / "model")
+    first_generation = final["rmse"][[f"{family}_1" for family in FAMILIES]]
+    assert final["rmse"][leader.model_id] < 0.97 * first_generation.min()
+
+
+def test_a_race_saves_a_leader_whose_errors_are_those_of_the_kept_predictions(
+    spark, study_dir, points, folder
+):
+    board = frame(searching.race_cv(spark, study_dir, folder.path)).set_index("model_id")
+    finished, stored = board.query("status == 'finished'"), folder.latest_version()
+    assert (finished["family"] == "ensemble").sum() == 4 and FAMILIES < set(finished["family"])
+    kept = frame(stored.read_table("predictions"))
+    errors = (kept["prediction"] - kept["q_perc"]).groupby(kept["model_id"]).apply(rmse)
+    assert errors.to_dict() == pytest.approx(finished["rmse"].to_dict())
+
+    leader = load_model(stored / "model")
+    assert leader.model_id == errors.idxmin() and _model_rmse(leader, points) < errors.min()
+    needed = {model.model_id for model in (leader, *leader.bases)}
+    assert set(board.index[board["refitted"]]) == needed
+
+
+def test_tree_ensembles_compete_in_every_trial_and_their_gain_shares_drive_the_fusion(
+    spark, study_dir, points, folder
+):
+    result = frame(searching.search_nonlinear_ensembles(spark, study_dir, folder.path))
+    errors = result.groupby("trial_no")[["base_rmse", "ensemble_rmse"]].min().min(axis=1)
+    assert len(result) == 900 * len(errors) and (errors.iloc[:-1] > 15).all()
+    assert len(errors) == 6 or errors.iloc[-1] <= 15
+    assert (result["is_best"] == (result["trial_no"] == errors.idxmin())).all()
+
+    best, stored = result[result["is_best"]], folder.latest_version()
+    ensemble = load_model(stored / "model")
+    held_out = points[_is_held_out(stored, stored.read_json("best_split.json"), points)]
+    assert best["ensemble_rmse"].to_numpy() == pytest.approx(_model_rmse(ensemble, held_out))
+    assert best["ensemble_rmse"].max() < 17 and ensemble.metalearner.trees
+    weights = {base.family: ensemble.weights[base.model_id] for base in ensemble.bases}
+    assert best["weight"].to_numpy() == pytest.approx(best["family"].map(weights).to_numpy())
+    assert sum(weights.values()) == pytest.approx(1)
+
+    totals = (best["weight"] * best["contribution"]).groupby(best["feature"]).sum()
+    ranking = frame(stored.read_table("ranking")).set_index("feature")
+    expected = ((totals - totals.min()) / np.ptp(totals)).to_dict()
+    assert ranking["score"].to_dict() == pytest.approx(expected)
+    assert ranking["selected"]["time_days"]
+    for number in errors.index:
+        assert (stored / f"trial_{number}").read_table("leaderboard").count() == 4
