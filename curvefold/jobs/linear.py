@@ -13,6 +13,7 @@ from curvefold.operators import validation
 from curvefold.operators.folds import FOLD
 from curvefold.operators.metrics import curves, regression_metrics, rmse
 from curvefold.operators.splits import draw_splits
+from curvefold.operators.time_effects import time_varying_effects
 from curvefold.operators.validation import (
     BOTH_ERRORS,
     CV_PREDICTION,
@@ -21,6 +22,7 @@ from curvefold.operators.validation import (
     cross_validate_linear,
 )
 from curvefold.plans.bounded import local_table, rank_of
+from curvefold.plans.skew import spread
 from curvefold.plans.workspace import checkpointed, new_output
 from curvefold.roles import Roles
 from curvefold.sources import fold_files
@@ -31,6 +33,9 @@ LEAST_SQUARES = ElasticNet()
 RIDGE = ElasticNet(l2=0.01)
 SPARSE = ElasticNet(l1=0.25, l2=0.25)
 
+# The days at which a property's effect is estimated: closer together where release is fastest.
+KNOT_DAYS = (0, 1, 2, 4, 7, 14, 28, 56, 112)
+
 # Feature sets by the score that their features must exceed.
 FEATURE_SETS = {"all": -1.0, "loose": 0.001, "strict": 0.01}
 
@@ -62,6 +67,21 @@ def fit_elastic_net(spark: SparkSession, data_dir: str, learner: ElasticNet = SP
     return local_table(spark, rows, schema)
 
 
+def fit_time_varying_effects(
+    spark: SparkSession,
+    data_dir: str,
+    knots: tuple[float, ...] = KNOT_DAYS,
+    learner: ElasticNet = SPARSE,
+) -> DataFrame:
+    """How each property's effect on the release changes over the days of a curve.
+
+    With a coefficient for every feature and knot, the model has thousands of terms.
+    """
+    points = spread(tables.usable_points(spark, data_dir, wide=True), [ROW_ID])
+    effects = time_varying_effects(points, tables.wide_roles(points), knots, learner)
+    return effects.withColumnRenamed("knot", TIME)
+
+
 def group_train_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each formulation's error under the ridge model that was trained on all of them."""
     points = tables.usable_points(spark, data_dir)
