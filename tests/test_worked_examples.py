@@ -4,10 +4,42 @@ import math
 
 import pytest
 
-from curvefold.jobs import attribution_reports, ingest, run_logs, tables
+from curvefold.jobs import attribution_reports, ingest, resampling, run_logs, scoring, tables
 from curvefold.plans.bounded import local_table
 
-SCHEMAS = tables.SCHEMAS | {"release_points": "row_id BIGINT, formulation_no BIGINT"}
+POINTS = "row_id BIGINT, formulation_no BIGINT, time_days DOUBLE, q_perc DOUBLE"
+SCHEMAS = tables.SCHEMAS | {
+    "release_points": POINTS,
+    "incoming_points": f"delivery_id BIGINT, {POINTS}",
+}
+
+# Predicts 1 + 0.5 * (4 + 10 * time_days), with 2 days if the time is missing.
+SAVED_LEADER = {
+    "saved_models": [("line", "linear", 4.0), ("ensemble_best", "ensemble", 1.0)],
+    "saved_terms": [("line", "time_days", 10.0, 2.0), ("ensemble_best", "line", 0.5, 0.0)],
+    "saved_nodes": [],
+}
+
+SOURCE_FILE = [
+    " Formulation_No\ttime_days\tq_perc\r",
+    *("7\t1\t9", "\t\t", "7\t2", "NA\t3\t20", "7.5\t4\t", "8\t5\tnan", "8\tn.d.\t12,5"),
+]
+SOURCE_LINES = [("a.txt", line_no, line) for line_no, line in enumerate(SOURCE_FILE, start=1)]
+
+# Attributions of time_days and prod_method. Row 1 is stored twice, and row 9 has been withdrawn.
+EXPLAINED = {
+    "stored_attributions": [
+        *[(1, 50.0, [-4.0, 4.0])] * 2,
+        (2, 50.0, [-2.0, 0.0]),
+        (3, 50.0, [6.0, math.nan]),
+        (4, 50.0, [8.0, -1.0]),
+        (5, 50.0, [math.nan]),
+        (9, 50.0, [99.0, 99.0]),
+    ],
+    "release_points": [
+        (row_id, 7, days, 0.0) for row_id, days in enumerate([1.0, 1.0, 4.0, None, 2.0], start=1)
+    ],
+}
 
 FULL_HEADER = "time_days\tq_perc\tformulation_no"
 FOLD_FILES = {
@@ -108,7 +140,7 @@ def test_the_strongest_properties_leave_out_time_and_share_ranks(run):
         (4, 0.0, [0.0, 50.0]),
         (5, 0.0, [0.0, 50.0]),
     ]
-    points = [(1, 7), (2, 7), (3, 8), (4, None)]
+    points = [(row_id, group, 1.0, 0.0) for row_id, group in enumerate([7, 7, 8, None], start=1)]
     job = attribution_reports.formulation_drivers
     assert run(job, stored_attributions=stored, release_points=points) == [
         (7, "encaps_rate", 2, 2, 2.0, 2.0),
@@ -116,3 +148,103 @@ def test_the_strongest_properties_leave_out_time_and_share_ranks(run):
         (7, "prod_method", 1, 2, 3.0, 1.0),
         (8, "encaps_rate", 1, 1, 6.0, 6.0),
     ]
+
+
+def test_each_rejected_line_has_the_first_reason_that_applies(run):
+    assert [row[1:4] for row in run(ingest.validate_source_lines, source_lines=SOURCE_LINES)] == [
+        (4, "ragged", 2),
+        (5, "missing_group", 3),
+        (6, "bad_group", 3),
+        (7, "missing_target", 3),
+        (8, "bad_target", 3),
+    ]
+
+
+def test_records_are_scored_without_a_group_or_target_but_not_without_a_feature(run):
+    scored = run(scoring.score_source_files, source_lines=SOURCE_LINES, **SAVED_LEADER)
+    assert [row[1:] for row in scored] == [
+        (2, "7", 1.0, 9.0, 20, 8.0),
+        (5, None, 3.0, 20.0, 20, 18.0),
+        (6, "7.5", 4.0, None, 20, 23.0),
+        (7, "8", 5.0, None, 20, 28.0),
+    ]
+
+
+def test_an_external_test_judges_only_current_deliveries_with_a_target(run):
+    deliveries = [
+        (1, 1, 8, 1.0, 99.0),
+        *[(2, 1, 7, 1.0, 7.0)] * 2,
+        (3, 2, 7, None, 20.0),
+        (4, 3, 8, 3.0, 20.0),
+        (5, 4, None, 1.0, 5.0),
+        (6, 4, None, 1.0, None),
+    ]
+    given = {"incoming_points": deliveries, "release_points": [(0, 7, None, None)], **SAVED_LEADER}
+    assert run(scoring.external_test, **given) == [
+        ("known", 2, 1, 5.0, 4.0, -3.0, pytest.approx(1 - 25 / 6.5**2)),
+        ("new", 1, 1, 2.0, 2.0, -2.0, None),
+    ]
+
+
+def test_the_largest_formulation_opens_the_first_fold_and_the_eleventh_joins_the_second(run):
+    targets = [*((group, 10.0) for group in range(1, 11)), (99, 0.0), (99, 20.0)]
+    usable = [(row_id, group, 1.0, target) for row_id, (group, target) in enumerate(targets)]
+    sides = run(resampling.fold_sizes, release_points=[*usable, (50, 1, None, 5.0)])
+    assert len(sides) == 20
+    assert sides[:5] == [
+        (1, "test", 2, 1, 2, 10.0, pytest.approx(math.sqrt(200))),
+        (1, "train", 10, 10, 1, 10.0, 0.0),
+        (2, "test", 2, 2, 1, 10.0, 0.0),
+        (2, "train", 10, 9, 2, 10.0, pytest.approx(math.sqrt(200 / 9))),
+        (3, "test", 1, 1, 1, 10.0, None),
+    ]
+
+
+def test_a_family_without_weight_adds_zero_and_an_absent_one_is_null(run):
+    assert [row[1:] for row in run(run_logs.importance_matrix, **MODEL_LOG)] == [
+        ("a", None, 1.0, 0.0, None, 2, 1.0),
+        ("b", None, 0.5, 0.0, None, 2, 0.5),
+        ("c", None, 0.01, 0.0, None, 2, 0.01),
+        ("d", None, 0.003, 0.0, None, 2, 0.003),
+        ("e", None, 0.0, None, None, 1, 0.0),
+    ]
+
+
+def test_stability_counts_only_the_runs_whose_leader_scores_a_feature(run):
+    models = [("lone", 3, "forest", None, 1.0, 5.0), ("failed", 3, "forest", None, 1.0, math.nan)]
+    variables = [("lone", "a", 0.0, None), ("lone", "c", 7.0, None), ("failed", "e", 1.0, None)]
+    assert run(
+        run_logs.selection_stability,
+        search_models=MODEL_LOG["search_models"] + models,
+        model_variables=MODEL_LOG["model_variables"] + variables,
+    ) == [
+        ("a", 2, 1, 0.5, 0.5),
+        ("b", 1, 1, 1.0, 0.5),
+        ("c", 2, 1, 0.5, 0.505),
+        ("d", 1, 0, 0.0, 0.003),
+        ("e", 1, 0, 0.0, 0.0),
+    ]
+
+
+def test_pushes_count_zeros_and_the_strongest_of_equals_goes_by_name(run):
+    assert run(attribution_reports.explain_all, **EXPLAINED) == [
+        (1, 7, 2, 4.0, -4.0, 50.0, "prod_method"),
+        (2, 7, 2, 0.0, -2.0, 48.0, "time_days"),
+        (3, 7, 1, 6.0, 0.0, 56.0, "time_days"),
+        (4, 7, 2, 8.0, -1.0, 57.0, "time_days"),
+    ]
+
+
+def test_effects_are_averaged_at_each_observed_value(run):
+    assert run(attribution_reports.feature_effects, **EXPLAINED) == [
+        ("time_days", 1.0, 2, -3.0, -4.0, -2.0),
+        ("time_days", 4.0, 1, 6.0, 6.0, 6.0),
+    ]
+
+
+def test_the_summary_interpolates_quartiles_and_correlates_only_known_values(run):
+    correlation = pytest.approx(18 / math.sqrt(6 * 56))
+    assert run(attribution_reports.shap_summary, **EXPLAINED) == [
+        ("prod_method", 3, 5.0, -1.0, -0.5, 0.0, 2.0, 4.0, None, 2),
+        ("time_days", 4, 20.0, -4.0, -2.5, 2.0, 6.5, 8.0, correlation, 1),
+    ]
