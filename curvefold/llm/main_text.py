@@ -6,9 +6,9 @@ short lines far apart. Summing the lengths over a sliding window of lines gives
 Article and main elements, the *marks*, are only hints in reading it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import attrgetter
 
 import pyarrow as pa
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 
 from curvefold.functions.columns import quoted
 from curvefold.llm.frames import with_computed
-from curvefold.llm.markup import PAGE, PROSE_CHARS, Line, strip_markup
+from curvefold.llm.markup import PAGE, Line, strip_markup
 from curvefold.llm.ragged import as_bytes
 
 _LINKED_SHARE_OF_MENUS = 0.6
 _LINKS_IN_A_MENU = 3
 
+# What a label counts for on the curve if it lies outside the page's marks, as a slogan does.
+_STRAY_LABEL_WEIGHT = 0.001
+
 
 def _without_menus(lines: list[Line]) -> list[Line]:
     """Blank out lines of links. In an article, a lone link is a paragraph like any other."""
@@ -37,12 +40,17 @@ def _without_menus(lines: list[Line]) -> list[Line]:
     return kept
 
 
+def _length(line: Line, label_weight: float) -> float:
+    weight = label_weight if line.is_label and not line.mark else 1
+    return weight * max(len(line.text) - line.n_linked, 1)
+
+
 @dataclass(slots=True)
 class _Stretch:
     """The lines between two dives, which share their mark, and the curve's peak over them."""
 
     lines: list[Line]
-    height: int
+    height: float
     surges: bool
 
     @property
@@ -64,7 +72,7 @@ class _Stretch:
         return self.surges or self.n_body_chars > 0
 
 
-def _between_dives(blocks: Sequence[int]) -> Iterator[slice]:
+def _between_dives(blocks: Sequence[float]) -> Iterator[slice]:
     foot = 0
     for has_text, run in groupby(blocks, bool):
         dive = foot + len(list(run))
@@ -138,15 +146,23 @@ class LineBlocks:
     surge_chars: int = 250
     surge_share: float = 0.6
 
-    def distribution(self, lengths: Sequence[int]) -> list[int]:
+    def distribution(self, lengths: Sequence[float]) -> list[float]:
         """For each line, the summed length of the block that ends with it."""
-        running = [0] * self.window + list(accumulate(lengths))
-        return [through - before for before, through in zip(running, running[self.window :])]
+        return [sum(lengths[max(0, at - self.window) : at]) for at in range(1, len(lengths) + 1)]
 
-    def dense_ranges(self, lengths: Sequence[int]) -> Iterator[slice]:
+    def _surge(self, heights: Iterable[float]) -> float:
+        return min(self.surge_chars, self.surge_share * max(heights, default=0))
+
+    def _surging(self, parts: Mapping[int, Sequence[float]]) -> list[int]:
+        """The parts of a page that surge, when the lines of each are laid out on their own."""
+        heights = {part: max(self.distribution(lengths)) for part, lengths in parts.items()}
+        surge = self._surge(heights.values())
+        return [part for part, height in heights.items() if height >= surge > 0]
+
+    def dense_ranges(self, lengths: Sequence[float]) -> Iterator[slice]:
         """The lines from the foot of each surge to the next dive."""
         blocks = self.distribution(lengths)
-        surge = min(self.surge_chars, self.surge_share * max(blocks, default=0))
+        surge = self._surge(blocks)
         return (span for span in _between_dives(blocks) if max(blocks[span]) >= surge)
 
     def _stretches(self, lines: list[Line]) -> list[_Stretch]:
@@ -162,7 +178,8 @@ class LineBlocks:
                 n_blank = 0 if line.number in after_title else min(line.gap, self.window)
                 rows += [None] * n_blank + [line]
             rows += [None] * self.window
-        lengths = [max(len(line.text) - line.n_linked, 1) if line else 0 for line in rows]
+        label_weight = _STRAY_LABEL_WEIGHT if any(line.mark for line in lines) else 1
+        lengths = [_length(line, label_weight) if line else 0 for line in rows]
         blocks, dense = self.distribution(lengths), set(self.dense_ranges(lengths))
         return [
             _Stretch([line for line in rows[span] if line], max(blocks[span]), span in dense)
@@ -171,14 +188,9 @@ class LineBlocks:
 
     def extract(self, page: str) -> str:
         """The main text of one page."""
-        if not (lines := _without_menus(strip_markup(page))):
+        if not (lines := _without_menus(strip_markup(page, self._surging))):
             return ""
-        stretches = self._stretches(lines)
-        if _n_dense_chars(stretches) < PROSE_CHARS and any(line.mark for line in lines):
-            # Less than a paragraph is no surge: on so flat a curve, a slogan may be the peak.
-            story = [line for line in lines if line.mark or not line.is_label]
-        else:
-            story = _story_lines(lines, stretches, self.surge_chars)
+        story = _story_lines(lines, self._stretches(lines), self.surge_chars)
         return "\n\n".join(line.text for line in story)
 
 
@@ -191,7 +203,7 @@ def extract_main_text(
     A page that is null or has no such text gives the empty text. Invalid UTF-8 is read as U+FFFD.
     Every dense stretch is kept, except weaker ones around a titled article or main element that
     outweighs them, so equally dense ones need no tie-break. Repeated rows are treated alike, and an
-    empty table stays empty.
+    empty table stays empty. Other columns are kept, but one named as ``text`` is replaced.
     """
 
     def compute(sources: pa.Array) -> list[list[str]]:

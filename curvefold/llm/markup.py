@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,18 +30,36 @@ _ENDS_SIBLINGS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id, role or label by which sites name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
+# Words in a class, id, role or label by which sites name what surrounds an article: those that can
+# mean nothing else, those that also name the layout around it, and everyday words.
+_CERTAIN_WORDS = frozenset(
+    "advert adverts advertisement advertising sponsor sponsored promo "
     "adbox adslot adunit adsense adsbygoogle "
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
-    "mainmenu submenu topnav subnav sidenav "
-    "header masthead topbar footer foot contentinfo copyright "
-    "side sidebar aside complementary widget related recommended teaser "
-    "cookie cookies consent gdpr notice alert modal popup dialog newsletter subscribe signup "
-    "login search share sharing social "
-    "comment comments commentlist commentbox commentform reply replies disqus".split()
+    "breadcrumb breadcrumbs pagination pager contentinfo complementary "
+    "cookie cookies consent gdpr popup newsletter subscribe signup "
+    "comment comments commentlist commentbox commentform disqus".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "ad ads nav navbar navigation menu menubar toolbar mainmenu submenu topnav subnav sidenav "
+    "header masthead topbar footer sidebar aside modal dialog".split()
+)
+_EVERYDAY_WORDS = frozenset(
+    "banner foot copyright side widget related recommended teaser notice alert "
+    "login search share sharing social reply replies".split()
+)
+_FURNITURE_WORDS = _CERTAIN_WORDS | _LAYOUT_WORDS | _EVERYDAY_WORDS
+
+# Words that only say where such a thing is, or what it is made of.
+_FILLER_WORDS = frozenset(
+    "left right top bottom inner outer site global primary secondary mobile sticky "
+    "area bar block box column container panel section slot wrap wrapper "
+    "form list item items link links button buttons icon icons tools this "
+    "posts stories articles".split()
+)
+
+# What an element's names say: nothing, that it may be furniture or a wrapper, or that it is
+# furniture. Muted is what assistive technology is told to skip.
+_PLAIN, _DOUBTFUL, _NAMED, _MUTED = range(4)
 
 # Names that only say what an element has, or under which topics a post is filed.
 _STATE_NAME = re.compile(r"(?:has|no|with|without)(?:[-_]|(?=[A-Z]))|.*-(?:enabled|disabled)\Z")
@@ -84,6 +103,9 @@ _ZONES = {"main": MAIN, "article": ARTICLE}
 # A gap that no window bridges.
 WIDE_GAP = 1 << 20
 
+# What a line's length counts for on the curve, inside each doubtful element.
+_DOUBTFUL_WEIGHT = 0.25
+
 # A paragraph this long is part of a story, not a byline or a date above it.
 PROSE_CHARS = 80
 
@@ -110,7 +132,11 @@ class Line:
 
 @dataclass(slots=True)
 class _Element:
-    """An open element: what holds inside it, and how far the page had come when it opened."""
+    """An open element: what holds inside it, and how far the page had come when it opened.
+
+    ``doubter`` is the place of the innermost doubtful element, or 0, and ``weight`` is what doubts
+    leave of a line's length. The text of an ``aside``, a suspect inline element, makes no line.
+    """
 
     name: str
     block_depth: int
@@ -121,8 +147,12 @@ class _Element:
     suspect: bool
     place: int
     n_lines: int
-    n_chars: int
+    n_titles: int
     n_landmarks: int
+    doubter: int = 0
+    weight: float = 1.0
+    aside: bool = False
+    in_article_header: bool = False
     last_paragraph: int | None = None
     has_prose: bool = False
     has_end_tag: bool = False
@@ -141,20 +171,27 @@ def _is_link(attributes: str) -> bool:
     return "href" in attributes.lower() or _values(attributes).keys().isdisjoint(("name", "id"))
 
 
+def _suspicion(name: str) -> int:
+    words = _words(name) - _FILLER_WORDS
+    if words & _CERTAIN_WORDS or words and words <= _FURNITURE_WORDS:
+        return _NAMED
+    return _DOUBTFUL if words & _LAYOUT_WORDS else _PLAIN
+
+
 @lru_cache(1 << 12)
-def _read_attributes(attributes: str) -> tuple[bool, bool, int]:
-    """Whether attributes hide an element, whether they name it as furniture, and its zone."""
+def _read_attributes(attributes: str) -> tuple[bool, int, int]:
+    """Whether attributes hide an element, how suspect they make it, and its zone."""
     values = _values(attributes)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     details = _POST_DETAILS if _POST_NAMES.intersection(names) else ()
-    telling = (name for name in names if not (_STATE_NAME.match(name) or name.startswith(details)))
-    words = _words(" ".join(telling))
+    telling = [name for name in names if not (_STATE_NAME.match(name) or name.startswith(details))]
     # A label is free text and may be a headline, so it counts only if it says nothing else.
-    if (label := _words(values.get("aria-label", ""))) <= _FURNITURE_WORDS:
-        words |= label
+    if _words(label := values.get("aria-label", "")) <= _FURNITURE_WORDS:
+        telling.append(label)
+    is_muted = values.get("aria-hidden") == "true"
     return (
         "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
-        bool(words & _FURNITURE_WORDS) or values.get("aria-hidden") == "true",
+        _MUTED if is_muted else max(map(_suspicion, telling), default=_PLAIN),
         _ZONES.get(values.get("role"), PAGE),
     )
 
@@ -163,17 +200,22 @@ class _Stripper:
     """One pass over a page. Forms, and elements named as furniture, are *suspects*. So is an
     article that follows text within another, which is how the HTML standard marks a comment.
 
-    A suspect is dropped, but if it held the title or the main element it may be just a wrapper
-    around the whole layout, and so may a header or menu that lacks its end tag. ``wrappers`` has
-    the text length of those, by their place in the page. ``left_open`` has the places of those
-    without an end tag that swallowed the main element, which settles the matter.
+    A suspect is dropped, but it may be just a wrapper around the story, so the pass collects the
+    evidence for that. A *landmark* is a main element or the title of an article. ``wrappers`` has
+    the places of suspects around one, and ``left_open`` those of headers and menus that swallowed
+    one or a title for lack of an end tag. ``weighted`` has the weighted line lengths in each
+    doubtful element, and under 0 those outside all. ``doubted_by`` leads to the next one out.
     """
 
     def __init__(self, page: str, pardoned: frozenset[int] = frozenset()) -> None:
         self.lines: list[Line] = []
-        self.wrappers: dict[int, int] = {}
+        self.wrappers: set[int] = set()
         self.left_open: set[int] = set()
-        self.n_chars = self._main_place = 0
+        self.weighted: dict[int, list[float]] = defaultdict(list)
+        self.doubted_by: dict[int, int] = {}
+        self.unmarked: set[int] = set()
+        self.has_free_landmark = self._has_own_text = False
+        self._n_titles = self._n_plain_chars = 0
         self._pardoned = pardoned
         self._stack = [_Element("", 0, PAGE, 0, False, False, False, 0, 0, 0, 0)]
         self._open: dict[str, list[int]] = defaultdict(list)  # Depths in the stack, by name.
@@ -197,10 +239,12 @@ class _Stripper:
         self._end_line()
 
     def _add_text(self, text: str) -> None:
-        n_chars = len(text.strip())
-        self.n_chars += n_chars
-        if self._stack[-1].dropped:
+        n_chars, inner = len(text.strip()), self._stack[-1]
+        if inner.weight and not (self._open["a"] or self._open["label"]):
+            self._n_plain_chars += n_chars
+        if inner.dropped:
             return
+        self._has_own_text |= n_chars > 0 and not inner.aside
         if "&" in text:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._parts.append(text)
@@ -209,8 +253,10 @@ class _Stripper:
             self._n_linked += len(text.strip())
 
     def _end_line(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            inner = self._stack[-1]
+        inner = self._stack[-1]
+        if self._n_plain_chars:
+            self.weighted[inner.doubter].append(inner.weight * self._n_plain_chars)
+        if self._has_own_text and (text := " ".join("".join(self._parts).split())):
             is_text = inner.in_structure or len(text) >= PROSE_CHARS or _SENTENCE_END.search(text)
             self._unbridged.append(len(self.lines))
             self.lines.append(
@@ -229,7 +275,8 @@ class _Stripper:
             )
             self._gap = 0
         self._parts.clear()
-        self._n_linked = self._n_links = 0
+        self._n_linked = self._n_links = self._n_plain_chars = 0
+        self._has_own_text = False
 
     def _start(self, name: str, attributes: str, place: int) -> None:
         if name in _BLOCKS:
@@ -251,45 +298,62 @@ class _Stripper:
 
     def _push(self, name: str, attributes: str, place: int) -> None:
         parent = self._stack[-1]
-        hidden, named, named_zone = _read_attributes(attributes)
+        hidden, suspicion, named_zone = _read_attributes(attributes)
         # These carry the names of a whole page, of their own words, or of a code listing's syntax.
         if name in ("html", "body", "main") or name in _HEADINGS or self._open["pre"]:
-            named = False
+            suspicion = _PLAIN
+        elif name == "article" and self._article_has_prose:
+            suspicion = _NAMED
+        elif name == "form":
+            suspicion = max(suspicion, _DOUBTFUL)
+        if is_pardoned := place in self._pardoned:
+            suspicion = _PLAIN
+        barred = hidden or name in _WIDGETS or name in _FURNITURE and not is_pardoned
+        aside = suspicion != _PLAIN or parent.aside
+        dropped = parent.dropped or barred or suspicion == _MUTED or aside and name in _BLOCKS
         own_zone = _ZONES.get(name, named_zone)
-        suspect = named or name == "form" or name == "article" and self._article_has_prose
-        suspect &= place not in self._pardoned
-        is_furniture = name in _FURNITURE and place not in self._pardoned
-        dropped = parent.dropped or hidden or suspect or is_furniture or name in _WIDGETS
-        if name == "h1" and not hidden and self._in_article_header():
-            dropped = False
-        self._open[name].append(len(self._stack))
-        self._stack.append(
-            _Element(
-                name,
-                len(self._stack) if name in _BLOCKS else parent.block_depth,
-                max(parent.zone, own_zone),
-                place if own_zone > parent.zone else parent.mark,
-                name in _STRUCTURES or parent.in_structure and own_zone == PAGE,
-                dropped,
-                suspect,
-                place,
-                len(self.lines),
-                self.n_chars,
-                self._n_landmarks,
-            )
+        element = _Element(
+            name,
+            len(self._stack) if name in _BLOCKS else parent.block_depth,
+            max(parent.zone, own_zone),
+            place if own_zone > parent.zone else parent.mark,
+            name in _STRUCTURES or parent.in_structure and own_zone == PAGE,
+            dropped,
+            suspicion != _PLAIN,
+            place,
+            len(self.lines),
+            self._n_titles,
+            self._n_landmarks,
+            parent.doubter,
+            0.0 if barred or suspicion > _DOUBTFUL else parent.weight,
+            aside,
         )
-        self._n_landmarks += name == "h1" or own_zone == MAIN
-        if own_zone == MAIN:
-            self._main_place = place
+        if suspicion == _DOUBTFUL:
+            self._doubt(element)
+        if dropped and not hidden:
+            self._spare_title(element, parent)
+        self._open[name].append(len(self._stack))
+        self._stack.append(element)
+        self._n_titles += name == "h1"
+        if own_zone == MAIN or name == "h1" and element.zone == ARTICLE:
+            self._n_landmarks += 1
+            self.has_free_landmark |= not element.dropped
         self._gap += name in _CONTAINERS and not dropped
 
-    def _in_article_header(self) -> bool:
-        """The header of an article is dropped like any other, except for the title in it."""
-        if self._stack[-1].name != "header" and not self._stack[-1].suspect:
-            return False
-        if self._stack[-1].name == "article" and self._article_has_prose:
-            return False
-        return self._stack[-2].zone != PAGE and not self._stack[-2].dropped
+    def _doubt(self, element: _Element) -> None:
+        self.doubted_by[element.place], element.doubter = element.doubter, element.place
+        element.weight *= _DOUBTFUL_WEIGHT
+        if element.zone == PAGE:
+            self.unmarked.add(element.place)
+
+    def _spare_title(self, element: _Element, parent: _Element) -> None:
+        """The header of an article is dropped like any other, except for a title anywhere in it."""
+        if parent.in_article_header:
+            element.in_article_header = element.name != "h1" and element.name not in _FURNITURE
+            element.dropped, element.aside = element.name != "h1", False
+        elif parent.zone != PAGE and not parent.dropped:
+            is_reply = element.name == "article" and self._article_has_prose
+            element.in_article_header = element.name == "header" or element.suspect and not is_reply
 
     def _close(self, name: str) -> None:
         """End an element and all that is open in it. As in browsers, a block outlives an inline
@@ -299,7 +363,7 @@ class _Stripper:
         depth = self._open[name][-1]
         element = self._stack[depth]
         element.has_end_tag = True
-        hides = element.dropped and not self._stack[depth - 1].dropped
+        hides = (element.dropped or element.suspect) and not self._stack[depth - 1].dropped
         if name in _INLINE and self._stack[-1].block_depth > depth and not hides:
             self._open[name].pop()
             return
@@ -324,11 +388,12 @@ class _Stripper:
         return bool(words["certain"]) and parent.has_prose
 
     def _note_wrapper(self, element: _Element) -> None:
-        is_left_open = element.name in _FURNITURE and not element.has_end_tag
-        if is_left_open and self._main_place > element.place:
+        holds_landmark = self._n_landmarks > element.n_landmarks
+        if element.name not in _FURNITURE:
+            if holds_landmark:
+                self.wrappers.add(element.place)
+        elif not element.has_end_tag and (holds_landmark or self._n_titles > element.n_titles):
             self.left_open.add(element.place)
-        elif is_left_open or element.suspect and element.name not in _FURNITURE:
-            self.wrappers[element.place] = self.n_chars - element.n_chars
 
     def _pop(self) -> None:
         if self._stack[-1].name in _BLOCKS:
@@ -348,7 +413,7 @@ class _Stripper:
         is_paragraph = element.name == "p" or element.name in _HEADINGS
         if is_paragraph and len(self.lines) > element.n_lines and parent.name not in ("", "body"):
             self._bridge(parent)
-        if self._n_landmarks > element.n_landmarks:
+        if element.suspect or element.name in _FURNITURE:
             self._note_wrapper(element)
         is_shown = not element.dropped or len(self.lines) > element.n_lines
         if element.name in _CONTAINERS and is_shown:
@@ -358,13 +423,23 @@ class _Stripper:
                 self.lines[element.n_lines].gap = self._gap = WIDE_GAP
 
 
-def strip_markup(page: str) -> list[Line]:
+def strip_markup(
+    page: str, surging: Callable[[Mapping[int, Sequence[float]]], Iterable[int]]
+) -> list[Line]:
     """A page's blocks of text, without scripts, styles and whatever is marked as furniture.
 
+    A name never takes words out of a line, nor removes an element around the page's only landmarks.
+    Forms, and names that may also be a layout's, merely lower the lengths of their lines. Such an
+    element stays if it or one inside it is ``surging`` even so, and is not beside a landmark.
+
     Character references are decoded and white space is collapsed. One line break is a space, and
     two end a block. Broken markup is read as far as it goes, in time linear in its length.
     """
     first = _Stripper(page)
-    large = {at for at, size in first.wrappers.items() if 2 * size > first.n_chars}
-    pardoned = frozenset(large | first.left_open)
-    return (_Stripper(page, pardoned) if pardoned else first).lines
+    ruled_out, dense = first.unmarked if first.has_free_landmark else (), set()
+    for place in surging(first.weighted) if first.doubted_by else ():
+        while place and place not in ruled_out and place not in dense:
+            dense.add(place)
+            place = first.doubted_by[place]
+    pardoned = dense.union(first.left_open, () if first.has_free_landmark else first.wrappers)
+    return (_Stripper(page, frozenset(pardoned)) if pardoned else first).lines

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 import time
 
@@ -188,7 +189,7 @@ def test_names_that_describe_a_story_do_not_make_it_furniture(names):
     [
         ("<p>a &amp;lt; b&nbsp;&#x41;\n\t<b>c</b>d 1 < 2", "a &lt; b A cd 1 < 2"),
         ("<p>one<br>two<br/> <br>three<p><b>four<br><p>five", "one two\n\nthree\n\nfour\n\nfive"),
-        ('<p title="a > b">Hi <span class="share">Share</span>there</p>', "Hi there"),
+        ('<p title="a > b">Hi <i aria-hidden=true>x</i>there<p><b class=share>Share', "Hi there"),
         ("<div>A longer slogan</div><article><h1>Hi</h1><p>Oh.</article>", "Hi\n\nOh."),
         ("<article><header><h1>Title</h1>By me</header><p>Body</p></article>", "Title\n\nBody"),
         ("<article><p>See<p><a href=x>this link</a><p>too</article>", "See\n\nthis link\n\ntoo"),
@@ -209,6 +210,82 @@ def test_details(page, expected):
     assert extract(page) == expected
 
 
+def plain_line_blocks(page: str) -> str:
+    """The method at its barest: each tag leaves a blank line, and runs that surge are kept."""
+    lines = ["" if part.startswith("<") else part for part in re.findall("<[^>]*>|[^<]+", page)]
+    blocks = [sum(map(len, lines[max(0, at - 2) : at + 1])) for at in range(len(lines))]
+    surge, kept, run = min(250, 0.6 * max(blocks)), [], []
+    for line, block in [*zip(lines, blocks), ("", 0)]:
+        run.append((line, block))
+        if not block:
+            kept += [line for line, _ in run if line] * any(block >= surge for _, block in run)
+            run = []
+    return "\n\n".join(kept)
+
+
+def test_pages_without_any_hint_give_what_the_plain_method_gives():
+    draw, n_decided = random.Random(1), 0
+    for _ in range(200):
+        texts = [f"{at}{'x' * draw.choice([5, 30, 60, 130, 300])}" for at in range(25)]
+        depths = draw.choices([1, 1, 1, 2, 4], k=len(texts))
+        page = "".join("<div>" * n + text + "</div>" * n for text, n in zip(texts, depths))
+        assert extract(page) == plain_line_blocks(page)
+        n_decided += extract(page) != "\n\n".join(texts)
+    assert n_decided > 190
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "name", ["side-effects", "related-work", "binary-search", "elementor-widget-container"]
+)
+def test_an_everyday_word_in_a_name_removes_nothing(wrapper, name):
+    page = f"<{wrapper}><h1>T</h1>{STORY}<section id={name}>{STORY}</section></{wrapper}>"
+    assert extract(page) == f"T\n\n{TEXT}\n\n{TEXT}"
+
+
+@pytest.mark.parametrize("n_sentences", [0, 1, 9, 200])
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "form", "x-app id=nav-open"])
+@pytest.mark.parametrize(
+    ("story", "expected"),
+    [
+        (f"<article><h1>T</h1>{STORY}</article>", f"T\n\n{TEXT}"),
+        (f"<div><h2>T</h2>{STORY}</div><div id=acme-sidebar>{CHATTER}</div>", f"T\n\n{TEXT}"),
+        ("<article><h1>T</h1><p>Oh.</p></article>", "T\n\nOh."),
+        ("<div><h2>T</h2><p>Oh.</p></div>", "T\n\nOh."),
+    ],
+    ids=range(4),
+)
+def test_a_wrapper_keeps_a_story_of_any_size_beside_a_footer_of_any_size(
+    wrapper, story, expected, n_sentences
+):
+    small_print = "All rights are reserved, and nothing here may be copied. " * n_sentences
+    footers = f"<footer>{small_print}</footer><div class=site-footer>{small_print}</div>"
+    assert extract(f"<{wrapper}>{story}</{wrapper.split()[0]}>{footers}") == expected
+
+
+@pytest.mark.parametrize("suspect", ["form", "div class=acme-sidebar", "div class=ad"])
+def test_a_suspect_beside_a_titled_article_goes_however_short_that_is(suspect):
+    page = f"<article><h1>T</h1><p>Oh.</p></article><{suspect}><p>{CHATTER * 9}</p>"
+    assert extract(page) == "T\n\nOh."
+
+
+@pytest.mark.parametrize("name", ["share-price", "notice", "menu", "comment"])
+def test_a_name_takes_no_words_out_of_a_sentence(name):
+    page = f"<p>The <span class={name}>42 euro</span> price rose.<p><b class={name}>So</b> it goes."
+    assert extract(page) == "The 42 euro price rose.\n\nSo it goes."
+
+
+def test_a_title_is_found_at_any_depth_of_an_articles_header():
+    header = "<header><div><div><h1>The <b>title</b></h1></div><p>By me</p></div></header>"
+    assert extract(f"<article>{header}{STORY}</article>") == f"The title\n\n{TEXT}"
+
+
+@pytest.mark.parametrize("n_words", [1, 5, 15, 16, 17, 60, 600])
+def test_one_rule_holds_at_every_length_of_a_story(n_words):
+    story = " ".join(["word"] * n_words)
+    assert extract(f"<div>A longer slogan</div><article><p>{story}</article><p>Imprint") == story
+
+
 @given(st.lists(st.sampled_from("< > </ <p> </p> <a> <div> </div> <td> <!-- &# x= ' a &".split())))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in extract("".join(parts)).split("\n\n"))
