@@ -6,9 +6,11 @@ early in both, in their *prefixes*. A large set scans the inverted lists of its
 small set enumerates the fixed-size subsets of a slightly longer prefix instead, and meets only
 sets with an equal subset. The boundary between the two is where the total cost is least.
 
-Candidates are never listed pair by pair. Sets whose longest list is the same form a *family*, which
-is dealt into *blocks* of bounded size. Lists and subsets tell which blocks must meet, and a task
-then compares those exactly. So thousands of near copies are a few entries in a list.
+Sets whose longest list is the same, and which are alike on the whole, form a *family*. That is
+dealt into *blocks* of bounded size, so thousands of near copies are a few entries in a list, while
+a text that only shares some stock sentences is a block by itself. Lists and subsets propose the
+blocks that must meet, their sizes and positions rule out more (Xiao et al., "Efficient Similarity
+Joins for Near Duplicate Detection", 2008), and a task then compares the rest exactly.
 """
 
 import math
@@ -27,7 +29,7 @@ from curvefold.llm.components import STARS, connected_components, stars
 from curvefold.llm.frames import one_row_per_id, with_lookup, without_ids
 from curvefold.llm.overlaps import overlap_sizes
 from curvefold.llm.shingles import frequency_level, shared_tokens, summarise_sets
-from curvefold.plans.skew import spread
+from curvefold.plans.skew import JoinSide, balanced_join, spread
 from curvefold.plans.workspace import checkpointed
 
 _PAIRS = "left_id BIGINT, right_id BIGINT, n_common BIGINT, jaccard DOUBLE"
@@ -37,12 +39,16 @@ _MIN_WEIGHT = 256
 _SIZE_CLASSES_PER_DOUBLING = 4
 _EARLY_DEALS = 2
 
+# Two sets of similarity s agree on a variant with a chance of s to the power of its minimum hashes.
+# A family stays together if this share of its pairs agree, which means a similarity above 0.6.
+_VARIANT_HASHES, _MIN_AGREEMENT = 3, 0.22
+
 
 @dataclass(frozen=True)
 class _Corpus:
     """``members`` has every document's id, size and class_id, the smallest id with an equal set.
 
-    ``sets`` has the id, size and tokens of each class that shares enough to be similar to another.
+    ``sets`` has the id, size, tokens and variant of each class that shares enough to be similar.
     """
 
     members: DataFrame
@@ -72,6 +78,11 @@ def _weight() -> Column:
     return F.greatest(F.size("tokens"), F.lit(_MIN_WEIGHT))
 
 
+def _variant() -> Column:
+    hashes = (f"transform(tokens, token -> xxhash64(token, {x}))" for x in range(_VARIANT_HASHES))
+    return F.xxhash64(*(F.array_min(F.expr(own)) for own in hashes)).alias("variant")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """The settings of the join, and its three kinds of result.
@@ -130,7 +141,7 @@ class JaccardJoin:
         A link has left_id below right_id, both class ids, and its n_common and jaccard.
         """
         corpus = self._read(documents, id_column, text)
-        families = corpus.sets.withColumns({"family": self._anchor(0), "settled": F.lit(False)})
+        families = self._families(corpus.sets)
         blocks = self._deal(families, self._crowded(families))
         links = self._compare(self._meetings(blocks), _Links.as_pairs, _PAIRS)
         return links, corpus.members.select(F.col("id").alias(id_column), "class_id")
@@ -191,7 +202,18 @@ class JaccardJoin:
         distinct = without_ids(texts, "id", copies.select("id"))
         sets = shared_tokens(distinct, self.width, n_texts, n_postings or 0).join(members, "id")
         hopeful = sets.where(F.size("tokens") >= self._least_overlap)
-        return _Corpus(members, checkpointed(hopeful.select("id", "size", "tokens")))
+        return _Corpus(members, checkpointed(hopeful.select("id", "size", "tokens", _variant())))
+
+    def _families(self, sets: DataFrame) -> DataFrame:
+        """Group sets by their anchor. A group that has little else in common parts by variant."""
+        anchored = sets.withColumn("family", self._anchor(0))
+        agreeing, n = F.sum(F.col("count") * (F.col("count") - 1.0)), F.sum("count").cast("double")
+        by_family = anchored.groupBy("family", "variant").count().groupBy("family")
+        verdicts = by_family.agg(agreeing < _MIN_AGREEMENT * n * (n - 1)).toDF("key", "value")
+        loose = checkpointed(verdicts.where("value"))
+        family = F.when(F.col("loose"), F.xxhash64("family", "variant")).otherwise(F.col("family"))
+        marked = with_lookup(anchored, F.col("family"), loose, "loose", "id")
+        return marked.withColumns({"family": family, "settled": F.lit(False)}).drop("loose")
 
     def _crowded(self, families: DataFrame) -> DataFrame:
         """A lookup of the families that need several blocks, with that number."""
@@ -215,7 +237,7 @@ class JaccardJoin:
         becomes a settled family. So do a crowd's other weak sets, such as texts that have only a
         long passage in common. The links found are returned too.
         """
-        families = sets.withColumns({"family": self._anchor(0), "settled": F.lit(False)})
+        families = self._families(sets)
         crowded = self._crowded(families)
         blocks = self._deal(families, crowded)
         if crowded.isEmpty():
@@ -254,54 +276,67 @@ class JaccardJoin:
         sizes = [0] + [int(2 ** (number / _SIZE_CLASSES_PER_DOUBLING)) for number, _ in savings]
         return sizes[np.argmax(list(accumulate((saving for _, saving in savings), initial=0)))]
 
+    def _reach(self, n_common: Column) -> Column:
+        """The size of the largest set that can link to this one with so many tokens in common."""
+        above, below = self._ratio.as_integer_ratio()
+        both_sizes = F.call_function("div", n_common.cast("bigint") * (above + below), F.lit(above))
+        return (both_sizes - F.col("size")).alias("reach")
+
     def _signatures(self, blocks: DataFrame) -> DataFrame:
-        """What each set is listed under, and whether it ``probes`` the list or only waits in it."""
+        """What each set is listed under, and whether it ``probes`` the list or only waits in it.
+
+        Its ``reach`` there holds for partners with which it has nothing earlier in common.
+        """
         boundary = self._cheapest_boundary(blocks) if self.boundary is None else self.boundary
         is_small = (F.col("size") <= boundary) & (self._least_overlap >= self.subset_size)
-        blocks = blocks.withColumn("strong", self._is_strong)
-        kept = ["family", "part", "size", "strong"]
+        blocks = blocks.withColumn("n_left", F.size("tokens"))
+        kept = ["family", "part", "size"]
 
-        subsets = blocks.where(is_small).select(
-            *kept, F.lit(0).alias("signature"), self._prefix(self.subset_size).alias("rest")
+        subsets = blocks.where(is_small).withColumns(
+            {"signature": F.lit(0), "rest": self._prefix(self.subset_size)}
         )
         for _ in range(self.subset_size):
             subsets = subsets.select("*", F.posexplode("rest")).select(
                 *kept,
                 F.xxhash64("signature", "col").alias("signature"),
                 F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+                F.expr("n_left - pos - 1 AS n_left"),
             )
+        reach = self._reach(F.col("n_left") + self.subset_size)
+        subsets = subsets.select(*kept, "signature", reach, F.lit(True).alias("probes"))
 
         # Sets that are too short for a subset scan lists as large ones do. A small set is listed
         # only if its size allows a link with either kind.
         largest_short = math.floor((self.subset_size - 1) / self._ratio)
-        in_reach = ~F.col("size").between(
+        may_meet_lists = ~F.col("size").between(
             math.floor(largest_short / self._ratio) + 1, math.floor(boundary * self._ratio)
         )
-        listed = blocks.where(in_reach).select(
-            *kept, F.explode(self._prefix(1)).alias("signature"), (~is_small).alias("probes")
-        )
-        return listed.unionByName(subsets.select(*kept, "signature", F.lit(True).alias("probes")))
+        tokens = F.posexplode(self._prefix(1)).alias("pos", "signature")
+        listed = blocks.where(may_meet_lists).select(*kept, "n_left", tokens)
+        reach = self._reach(F.col("n_left") - F.col("pos"))
+        return listed.select(*kept, "signature", reach, (~is_small).alias("probes")).union(subsets)
 
     def _block_pairs(self, blocks: DataFrame) -> DataFrame:
-        """The blocks, ``one`` and ``other``, between which there may be a link."""
-        lists = (
-            self._signatures(blocks)
-            .groupBy("signature", "family")
-            .agg(
-                F.sort_array(F.collect_set("part")).alias("parts"),
-                F.max("probes").alias("probes"),
-                F.max("strong").alias("strong"),
-                F.min("size").alias("least"),
-                F.max("size").alias("most"),
-            )
+        """The blocks, ``one`` and ``other``, between which there may be a link.
+
+        The smaller end of a link reaches at least its own size, so only such entries *lead* the
+        way into a list. A list that is too long for one task is salted.
+        """
+        entry = F.struct(
+            "family",
+            F.sort_array(F.collect_set("part")).alias("parts"),
+            F.max("probes").alias("probes"),
+            F.max(F.col("reach") >= F.col("size")).alias("leads"),
+            F.max("reach").alias("reach"),
+            F.min("size").alias("least"),
         )
-        above, below = self._ratio.as_integer_ratio()
+        lists = self._signatures(blocks).groupBy("signature", "family").agg(entry)
+        lists = checkpointed(lists.drop("family"))
+        leading = JoinSide(lists.toDF("signature", "a").where("a.leads"), ["a"])
         across = (
-            lists.where("probes")
-            .alias("a")
-            .join(lists.alias("b"), "signature")
-            .where("a.family != b.family AND (a.strong OR b.strong)")
-            .where(f"least(a.most, b.most) * {below} >= greatest(a.least, b.least) * {above}")
+            balanced_join(leading, JoinSide(lists.toDF("signature", "b"), ["b"]), ["signature"])
+            .where("a.family != b.family AND (a.probes OR b.probes)")
+            .where("a.reach >= b.least AND b.reach >= a.least")
             .select("a.family", "a.parts", "b.family", "b.parts")
             .toDF("a", "a_parts", "b", "b_parts")
             .distinct()

@@ -135,6 +135,35 @@ def test_boilerplate_does_not_bring_unrelated_pairs_together(spark):
     assert [row["count"] for row in sizes.collect()] == [2] * 400
 
 
+def templated_corpus(n_texts: int) -> dict[int, str]:
+    """Texts of eight sentences from a stock of 300, and a near copy of every twentieth."""
+    draw = random.Random(1)
+    stock = [" ".join(words(draw, 25)) for _ in range(300)]
+    texts = [draw.sample(stock, 8) for _ in range(n_texts)]
+    texts += [[*text[1:], draw.choice(stock)] for text in texts[::20]]
+    return dict(enumerate(map(" ".join, texts)))
+
+
+def test_templated_texts_are_scored_only_as_far_as_their_lists_propose_them(spark):
+    corpus, join = templated_corpus(2000), JaccardJoin()
+    sets = join._read(table(spark, corpus.items(), DOCUMENTS), "doc_id", "text").sets
+    entries = sets.select("id", F.explode(join._prefix(1)).alias("token"))
+    pairs = entries.join(entries.toDF("other", "token"), "token").where("id < other")
+    n_proposed = pairs.select("id", "other").distinct().count()
+    meetings = join._meetings(join._connect_crowds(sets)[0]).groupBy("meeting")
+    products = meetings.agg(F.count_if("is_host") * F.count_if("is_guest"))
+    n_scored = sum(n_pairs for _, n_pairs in products.collect())
+    assert 100 <= n_scored <= min(n_proposed, 0.02 * len(corpus) ** 2 / 2)
+
+
+def test_templated_texts_have_the_components_of_brute_force(spark):
+    corpus = templated_corpus(600)
+    sets = {at: shingles(text) for at, text in corpus.items()}
+    roots = component_ids(sets, all_links(sets, 0.75))
+    found = JaccardJoin().components(table(spark, corpus.items(), DOCUMENTS))
+    assert by_id(found.drop("n_shingles")) == roots and len(set(roots.values())) < len(roots) - 20
+
+
 def test_cost_chooses_subsets_only_where_lists_are_long(spark):
     def boundary(n_tokens: int) -> int:
         draw = random.Random(1)
