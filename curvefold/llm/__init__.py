@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training.
 
 Nothing else in the library depends on this package. An operator that adds columns keeps all
-others, and replaces any that has the name of a new one.
+others, and replaces any that has the name of a new one. Most take other names as arguments, and
+``frames.with_outputs_renamed`` gives them to any.
 """

@@ -22,6 +22,15 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, record).withColumns(fields).drop(holder)
 
 
+def with_outputs_renamed(
+    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], names: Mapping[str, str]
+) -> DataFrame:
+    """Apply an operator, but give its columns other ``names`` so that they replace none."""
+    aside = {own: unused_name(rows, f"_{own}") for own in rows.columns if own.lower() in names}
+    result = operator(rows.withColumnsRenamed(aside)).withColumnsRenamed(dict(names))
+    return result.withColumnsRenamed({holder: own for own, holder in aside.items()})
+
+
 def with_computed(
     rows: DataFrame,
     source: str | Column,

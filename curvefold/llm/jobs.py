@@ -69,7 +69,7 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 
 def house_mixture() -> Mixture:
-    """Four fifths as many words as the corpus has, with no document more than twice."""
+    """Four fifths as many tokens as the corpus has, with no document more than twice."""
     domains = {f"src{n}": domain for domain, numbers in SOURCES_BY_DOMAIN.items() for n in numbers}
     levels = (
         Level("domain", DOMAIN_WEIGHTS, value=translated("source", domains, "web")),

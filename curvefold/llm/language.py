@@ -174,7 +174,8 @@ def identify_language(
 
     A text that is null or has no letter gets 'und' with the score 0, and so does every text if
     the model knows no language. A tie goes to the language whose name sorts first. Repeated rows
-    are scored alike, and an empty table stays empty.
+    are scored alike, and an empty table stays empty. Other columns are kept, but any with the name
+    of a new one is replaced.
 
     Args:
         unknown_odds: The prior odds of a language that the model never saw, in which all n-grams

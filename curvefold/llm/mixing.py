@@ -27,6 +27,16 @@ def count_words(text: str | Column) -> Column:
     return F.regexp_count(named(text), F.lit(r"\S+"))
 
 
+def estimate_tokens(text: str | Column, bytes_per_token: float = 2.5) -> Column:
+    """A token count from the size of a text in UTF-8, and 0 if it is blank.
+
+    Subword tokens are of a similar size in most scripts, while words are not: a whole text in an
+    unspaced script is one word.
+    """
+    n_tokens = F.ceil(F.octet_length(named(text)) / bytes_per_token)
+    return F.when(named(text).rlike(r"\S"), n_tokens).otherwise(0)
+
+
 def translated(column: str | Column, values: Mapping[str, object], default: object) -> Column:
     """What a small mapping has for each value of a column, or else the default."""
     if not values:
@@ -68,7 +78,8 @@ class Mixture:
     Null is a value like any other at each level. A document whose token count is null or not
     positive is never chosen. Documents are taken whole, however long: the one that crosses its
     leaf's budget is the last. Rows with equal ids, null included, share their place in the stream
-    and are chosen together. An empty table gives empty results.
+    and are chosen together. An empty table gives empty results. Other columns are kept, but one
+    named as ``epoch`` is replaced.
 
     Attributes:
         total_tokens: The budget of the root. By default it is ``corpus_share`` of all tokens.

@@ -106,6 +106,7 @@ def score_quality(
 
     All lines count, however many or long they are. A null, empty or blank text scores 0.
     Repeated rows are scored alike, and an empty table stays empty. Nothing is shuffled.
+    Other columns are kept, but one with the name of the score is replaced.
     """
 
     def compute(texts: pa.Array) -> list[np.ndarray]:

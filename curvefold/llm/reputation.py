@@ -143,6 +143,7 @@ def judge_urls(
     A URL that is null or has no '://' has an empty host and path, and is judged as that host.
     URLs of any length are read whole. Repeated rows are judged alike, and an empty table stays
     empty. The pages are shuffled only if their hosts are too many to broadcast, and then salted.
+    Other columns are kept, but any with the name of a new one is replaced.
     """
     host, path = host_of(named(url)), path_of(named(url))
     sites = checkpointed(pages.select(site_of(host).alias("site")).distinct())

@@ -111,7 +111,8 @@ class HistogramSort:
     first parts of the key while the tolerance allows it. Where such rows, or one very long row,
     straddle the whole tolerance, the nearer side is taken; a shard may then be empty. A null part
     of a key sorts first, and a size that is null or negative counts as 0. Repeated rows get
-    consecutive slots, and an empty table stays empty.
+    consecutive slots, and an empty table stays empty. Other columns are kept, but any named shard
+    or slot is replaced.
 
     Attributes:
         tolerance: How far a shard may be from the mean size, as a share of that.

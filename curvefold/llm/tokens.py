@@ -147,7 +147,8 @@ def encode(
 
     A null or empty text has no ids. The time is linear in a text's length, even if it is one
     endless word. Invalid UTF-8 is read as U+FFFD. Merges with equal scores go from the left.
-    Repeated rows are encoded alike, and an empty table stays empty.
+    Repeated rows are encoded alike, and an empty table stays empty. Other columns are kept, but one
+    named as ``ids`` is replaced.
     """
     return _with_ids(documents, text, model, f"{quoted(ids)} ARRAY<INT>", decoder=None)
 

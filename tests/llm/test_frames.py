@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curvefold.llm.frames import one_row_per_id, with_lookup
+from curvefold.llm.frames import one_row_per_id, with_lookup, with_outputs_renamed
 from tests.llm.support import by_id, table
 
 
@@ -20,3 +20,9 @@ def test_a_salted_lookup_keeps_columns_with_its_working_names(spark, large_table
     lookup = table(spark, [(at, at + 9) for at in range(20)], "key INT, value INT")
     found = with_lookup(rows, F.col("key"), lookup, "found", "id")
     assert by_id(found) == dict.fromkeys(range(40), (0, 1, 2, 3, 9))
+
+
+def test_an_operators_outputs_can_take_other_names(spark):
+    rows = spark.range(1).selectExpr("'mine' AS Shard", "2 AS _shard")
+    result = with_outputs_renamed(rows, lambda x: x.selectExpr("*", "7 AS shard"), {"shard": "x"})
+    assert result.first().asDict() == {"Shard": "mine", "_shard": 2, "x": 7}

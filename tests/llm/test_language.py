@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from curvefold.llm import jobs
 from curvefold.llm.language import (
@@ -17,7 +18,7 @@ from curvefold.llm.language import (
 )
 from curvefold.plans import limits
 from tests.llm.support import by_id, table
-from tests.support import frame, plan_of, session_settings
+from tests.support import assert_same_table, frame, plan_of, session_settings
 
 TRAINING = [
     ("The cat sat on the mat, and the dog watched it.", "en"),
@@ -123,3 +124,10 @@ def test_held_out_accuracy(spark, study_dir, documents):
     assert len(found) == documents.count() and 0.25 < len(held_out) / len(found) < 0.42
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98
     assert found.score.between(0, 1).all()
+
+
+def test_held_out_languages_move_no_prediction(spark, study_dir, documents, folder):
+    wrong = F.expr("if(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")
+    folder.write_table("documents.parquet", documents.withColumn("lang", wrong))
+    expected = jobs.document_languages(spark, study_dir).toArrow()
+    assert_same_table(jobs.document_languages(spark, folder.path), expected)

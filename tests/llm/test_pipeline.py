@@ -57,6 +57,18 @@ def test_without_labels_only_blank_texts_fail_the_quality_stage(spark, folder):
     assert sorted(corpus_pipeline.keep_good_quality(spark, docs, folder.path).collect()) == rows[:2]
 
 
+def test_an_unspaced_script_gets_its_share_of_the_real_tokens(spark, study_dir, documents):
+    sentence = "川は夜の間にゆっくりと増水し、朝には橋に達していた。"
+    spaced = [row.text[:600] for row in documents.where("lang = 'en'").collect()]
+    texts = [*(("a", text) for text in spaced), *(("b", sentence * 8) for _ in spaced)]
+    rows = [(at, text, "en", source, 0) for at, (source, text) in enumerate(texts)]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, rows, DOCUMENTS), study_dir)
+    n_tokens = Counter()
+    for row in mixed.collect():
+        n_tokens[row.source] += len(LIBRARY.encode(row.text))
+    assert n_tokens["b"] / n_tokens.total() == pytest.approx(0.5, abs=0.04)
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, monkeypatch, capsys):
     started, broken = [], set()
 

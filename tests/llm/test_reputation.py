@@ -96,6 +96,36 @@ def test_a_posterior_worked_by_hand(spark):
     assert found == pytest.approx([mean, np.sqrt(mean * (1 - mean) / (prior + 5))])
 
 
+def test_verdicts_equal_those_of_a_plain_hierarchy(spark):
+    draw, rows = np.random.default_rng(2), []
+    hosts = [f"h{at}.d{at % 7}.{suffix}" for suffix in ("test", "invalid") for at in range(28)]
+    for at, host in enumerate(hosts[:-6]):
+        share = draw.beta(1 + at % 7, 2 if host.endswith("test") else 5)
+        rows += [(f"http://{host}/", bool(x < share)) for x in draw.random(draw.integers(1, 30))]
+    fitted = HostReputation.fit(table(spark, rows, OUTCOMES))
+    pages = table(spark, [(f"http://{host}/",) for host in hosts], "url STRING")
+    found = by_id(judge_urls(pages, fitted).select("host", "reputation", "bound", "verdict"))
+
+    for host in hosts:
+        _, domain, suffix = host.split(".")
+        endings = ["", f".{suffix}/", f".{domain}.{suffix}/", f"/{host}/", "nothing"]
+        a = b = 1.0
+        for outer, inner, level in zip(endings, endings[1:], ["suffix", "domain", "site", None]):
+            own = [good for url, good in rows if url.endswith(outer) and not url.endswith(inner)]
+            a, b = a + own.count(True), b + own.count(False)
+            if level:
+                # A child varies around its parent, and the parent is itself uncertain.
+                mean, uncertainty = a / (a + b), a * b / (a + b) ** 2 / (a + b + 1)
+                spread = (mean * (1 - mean) - uncertainty) / (fitted.strengths[level] + 1)
+                weight = mean * (1 - mean) / (uncertainty + spread) - 1
+                a, b = mean * weight, (1 - mean) * weight
+        mean = a / (a + b)
+        bound = max(mean - 1.645 * np.sqrt(mean * (1 - mean) / (a + b + 1)), 0.0)
+        assert found[host][:2] == pytest.approx((mean, bound))
+        assert found[host][2] == ("allow" if bound >= 0.5 else "block")
+    assert {verdict for _, _, verdict in found.values()} == {"allow", "block"}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "http://a.test/" + "x" * 1_000_000
     urls = [None, "", long, "http://a.test/no/", "http://a.test/no/", "http://b.test/yes/"]
