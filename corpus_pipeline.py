@@ -15,7 +15,7 @@ from curvefold.functions.columns import unused_name
 from curvefold.llm import jobs
 from curvefold.llm.jaccard import JaccardJoin
 from curvefold.llm.language import filter_by_language, fit_language_model
-from curvefold.llm.mixing import count_words
+from curvefold.llm.mixing import estimate_tokens
 from curvefold.llm.quality import MIN_SCORE, UNTRAINED_SCORE, filter_by_quality, fit_quality_model
 from curvefold.llm.tokens import round_trip
 from curvefold.plans.workspace import output_folder
@@ -56,11 +56,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their weights. Scarce documents appear twice.
 
+    The weights are shares of tokens, estimated from bytes so that the stage needs no Python worker.
     A null language or source is a branch of its own. Texts without a word go, and rows that share
     an id are chosen together.
     """
     epoch = unused_name(docs, "epoch")
-    return jobs.house_mixture().sample(docs, count_words("text"), epoch=epoch).drop(epoch)
+    return jobs.house_mixture().sample(docs, estimate_tokens("text"), epoch=epoch).drop(epoch)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
