@@ -107,3 +107,7 @@ class Timing(NamedTuple):
         """The timing of a run; without a budget there is no overrun."""
         overrun = 0.0 if budget_secs is None else max(elapsed_secs - budget_secs, 0.0)
         return cls(budget_secs, elapsed_secs, overrun, overrun > 0)
+
+    def extended(self, secs: float) -> "Timing":
+        """The timing after some more work under the same budget."""
+        return self.of(self.budget_secs, self.elapsed_secs + secs)

@@ -5,6 +5,7 @@ the same rows. Both choices make the reported errors somewhat optimistic; every
 that the spread can be judged.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -100,7 +101,11 @@ class Trial:
         return self
 
     def stack(self, cached: DataFrame, settings: SelectionSettings) -> list[Model]:
-        """Rank and return ensembles whose metalearners learn on folds of the training side."""
+        """Rank and return ensembles whose metalearners learn on folds of the training side.
+
+        This follows the search, however long it takes, and is added to the search's timing.
+        """
+        started, timing = time.monotonic(), self.search.timing
         members, roles = self.search.ensemble_members(), self.search.trainer.roles
         kinds = [ALL_MODELS, BEST_OF_FAMILY] if settings.compete else [BEST_OF_FAMILY]
         fitted = {result.model_id: result.model for result in self.search.singles}
@@ -113,6 +118,7 @@ class Trial:
         metalearners = predictions.metalearners(settings.metalearner, chosen, [None])
         ensembles = [stack(kind, by_fold[None], bases) for kind, by_fold in metalearners.items()]
         self.search.add_fitted(ensembles)
+        self.search.timing = timing.extended(time.monotonic() - started)
         return ensembles
 
     @property

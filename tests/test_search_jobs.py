@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from curvefold.jobs import ingest_sql, searching
+from curvefold.jobs import ingest_sql, searching, tables
 from curvefold.models.model import Model
+from curvefold.operators.candidates import random_candidates
+from curvefold.operators.search import search_and_stack
 from curvefold.operators.splits import Split
 from curvefold.sources.folders import Folder
 from curvefold.sources.model_store import load_model
@@ -272,10 +274,11 @@ def test_the_default_timed_search_ends_by_itself_within_its_budgets(spark, study
     final = board.query("stage == 'cv'").set_index("model_id")
     assert "stopped" in set(final["status"])
 
-    # An untimed search would end with the first generation and the stacking of it.
     leader = load_model(folder.latest_version() / "search" / "model")
-    first_generation = final["rmse"][[f"{family}_1" for family in FAMILIES]]
-    assert final["rmse"][leader.model_id] < 0.97 * first_generation.min()
+    rows, _ = tables.folded_points(spark, study_dir, wide=True)
+    roles, budget = tables.CORE_ROLES.with_features(leader.features), searching.STUDY.final_search
+    untimed = search_and_stack(rows, roles, random_candidates(1), budget, folder / "untimed")
+    assert final["rmse"][leader.model_id] < untimed.leader.rmse
 
 
 def test_a_race_saves_a_leader_whose_errors_are_those_of_the_kept_predictions(
