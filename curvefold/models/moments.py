@@ -23,6 +23,9 @@ from curvefold.plans.bounded import reduce_by_key
 # Each part's moments reach the application, and take 2 MB for 300 features.
 MAX_PARTS = 128
 
+# The cross products of this many features take 24 MB a part, and merging them several times that.
+MAX_MOMENT_FEATURES = 1000
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -106,12 +109,52 @@ class Moments:
         return Moments(self.n_rows, *vectors, *squares)
 
 
+@dataclass(frozen=True)
+class ColumnMoments:
+    """Only the diagonal of ``Moments``, for a table that is too wide for all cross products."""
+
+    n_rows: int
+    low: np.ndarray
+    high: np.ndarray
+    centre: np.ndarray
+    counts: np.ndarray
+    squares: np.ndarray
+    checksum: int = 0
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "ColumnMoments":
+        """The moments of a batch with at least one row and NaN for missing values."""
+        counts = len(matrix) - np.isnan(matrix).sum(axis=0)
+        low, high = np.fmin.reduce(matrix), np.fmax.reduce(matrix)
+        centre = np.where(low == high, low, np.nansum(matrix, axis=0) / np.maximum(counts, 1))
+        return cls(len(matrix), low, high, centre, counts, np.nansum((matrix - centre) ** 2, 0))
+
+    @property
+    def deviations(self) -> np.ndarray:
+        """Population deviations with gaps filled by the mean; 0 if constant or empty."""
+        return np.where(self.high > self.low, np.sqrt(self.squares / self.n_rows), 0.0)
+
+    def __add__(self, other: "ColumnMoments") -> "ColumnMoments":
+        counts, shift = self.counts + other.counts, other.centre - self.centre
+        share = other.counts / np.maximum(counts, 1)
+        return ColumnMoments(
+            self.n_rows + other.n_rows,
+            np.fmin(self.low, other.low),
+            np.fmax(self.high, other.high),
+            self.centre + share * shift,
+            counts,
+            self.squares + other.squares + shift * shift * share * self.counts,
+            (self.checksum + other.checksum) % 2**64,
+        )
+
+
 def moments_by(
     rows: DataFrame,
     label: str | Column | None,
     features: Column,
     target: str | Column,
     row_hash: Column | None = None,
+    kind: type[Moments | ColumnMoments] = Moments,
 ) -> dict[int, Moments]:
     """The moments of a feature array and the target for each of up to 128 integer labels.
 
@@ -122,7 +165,7 @@ def moments_by(
         matrix = np.column_stack([to_matrix(batch["features"]), batch["target"].to_numpy()])
         hashes = batch["hash"].to_numpy().view(np.uint64)
         return {
-            part: replace(Moments.of(matrix[at]), checksum=int(hashes[at].sum()))
+            part: replace(kind.of(matrix[at]), checksum=int(hashes[at].sum()))
             for part, at in islice(rows_by_label(batch["part"].to_numpy()), MAX_PARTS + 1)
         }
 

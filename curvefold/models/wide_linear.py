@@ -21,6 +21,7 @@ from curvefold.functions.arrays import to_matrix
 from curvefold.functions.columns import constant, named
 from curvefold.models.linear import ElasticNet
 from curvefold.models.model import LINEAR, Model, Term
+from curvefold.models.moments import ColumnMoments, moments_by, total
 from curvefold.plans.bounded import reduce_batches
 from curvefold.plans.workspace import checkpointed
 
@@ -28,52 +29,10 @@ _MAX_STEPS = 10_000
 _STEP_TOLERANCE = 1e-12
 
 
-def _with_target(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([to_matrix(batch["values"]), batch["target"].to_numpy()])
-
-
-@dataclass(frozen=True)
-class ColumnMoments:
-    """Each column's own moments, which merge like ``Moments``. The last column is the target."""
-
-    n_rows: int
-    counts: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    means: np.ndarray
-    squares: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "ColumnMoments":
-        """The moments of some rows of ``values`` and ``target``."""
-        matrix = _with_target(batch)
-        counts = len(matrix) - np.isnan(matrix).sum(axis=0)
-        means = np.nansum(matrix, axis=0) / np.maximum(counts, 1)
-        extremes = np.fmin.reduce(matrix), np.fmax.reduce(matrix)
-        return cls(len(matrix), counts, *extremes, means, np.nansum((matrix - means) ** 2, axis=0))
-
-    def __add__(self, other: "ColumnMoments") -> "ColumnMoments":
-        counts, shift = self.counts + other.counts, other.means - self.means
-        share = other.counts / np.maximum(counts, 1)
-        return ColumnMoments(
-            self.n_rows + other.n_rows,
-            counts,
-            np.fmin(self.low, other.low),
-            np.fmax(self.high, other.high),
-            self.means + share * shift,
-            self.squares + other.squares + shift * shift * share * self.counts,
-        )
-
-    @property
-    def deviations(self) -> np.ndarray:
-        """Population deviations with gaps filled by the mean; 0 if constant or empty."""
-        return np.where(self.high > self.low, np.sqrt(self.squares / self.n_rows), 0.0)
-
-    @property
-    def scales(self) -> np.ndarray:
-        """The factors that standardise the centred columns; 0 if constant or empty."""
-        deviations = self.deviations
-        return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+def _scales(columns: ColumnMoments) -> np.ndarray:
+    """The factors that standardise the centred features; 0 if constant or empty."""
+    deviations = columns.deviations[:-1]
+    return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
 
 
 @dataclass(frozen=True)
@@ -85,6 +44,11 @@ class WideFit:
     solution: np.ndarray
     gradient: np.ndarray
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The change in the target for one unit of each feature."""
+        return self.solution * _scales(self.columns)
+
     @property
     def violations(self) -> np.ndarray:
         """By feature, how far the objective's slope is from containing 0, as at the optimum."""
@@ -94,7 +58,7 @@ class WideFit:
 
     def model(self, features: Sequence[str], model_id: str = LINEAR) -> Model:
         """The fitted model, with raw coefficients."""
-        raw, means = self.solution * self.columns.scales[:-1], self.columns.means
+        raw, means = self.coefficients, self.columns.centre
         return Model(
             model_id,
             LINEAR,
@@ -107,10 +71,10 @@ class WideFit:
 
 
 def _solve(table: DataFrame, columns: ColumnMoments, learner: ElasticNet) -> np.ndarray:
-    *pairs, (mean_target, _) = zip(columns.means.tolist(), columns.scales.tolist())
+    *means, mean_target = columns.centre.tolist()
     standardised = F.zip_with(
         "values",
-        constant(pairs, "ARRAY<ARRAY<DOUBLE>>"),
+        constant(list(zip(means, _scales(columns).tolist())), "ARRAY<ARRAY<DOUBLE>>"),
         lambda value, pair: F.coalesce((value - pair[0]) * pair[1], F.lit(0.0)),
     )
     vectors = table.select(array_to_vector(standardised), F.col("target") - mean_target)
@@ -135,15 +99,15 @@ def fit_wide(rows: DataFrame, values: Column, target: str, learner: ElasticNet)
         ValueError: There are no rows.
     """
     table = checkpointed(rows.select(values, named(target).cast("double")).toDF("values", "target"))
-    if (columns := reduce_batches(table, ColumnMoments.of, operator.add)) is None:
-        raise ValueError("There are no rows to train on")
-    scales = columns.scales[:-1]
-    if not (scales.any() and columns.scales[-1]):
+    columns = total(moments_by(table, None, F.col("values"), "target", kind=ColumnMoments).values())
+    scales = _scales(columns)
+    if not (scales.any() and columns.deviations[-1]):
         return WideFit(learner, columns, np.zeros_like(scales), np.zeros_like(scales))
     solution = _solve(table, columns, learner)
 
     def slope(batch: pa.RecordBatch) -> np.ndarray:
-        centred = np.nan_to_num(_with_target(batch) - columns.means, copy=False)
+        matrix = np.column_stack([to_matrix(batch["values"]), batch["target"].to_numpy()])
+        centred = np.nan_to_num(matrix - columns.centre, copy=False)
         residuals = centred @ np.append(solution * scales, -1.0)
         return residuals @ centred[:, :-1] * scales / columns.n_rows
 

@@ -50,7 +50,7 @@ def time_varying_effects(
     inputs = {"_centred": F.array_prepend(centred, 1.0), "_shares": _knot_shares(roles.time, knots)}
     terms = F.expr("flatten(transform(_shares, share -> transform(_centred, x -> share * x)))")
     fit = fit_wide(rows.withColumns(inputs), terms, roles.target, learner)
-    figures = zip(fit.solution, fit.solution * fit.columns.scales[:-1], fit.violations)
+    figures = zip(fit.solution, fit.coefficients, fit.violations)
     places = product(map(float, knots), [INTERCEPT, *means])
     entries = [(name, knot, *own) for (knot, name), own in zip(places, figures, strict=True)]
     return local_table(rows.sparkSession, entries, _SCHEMA)

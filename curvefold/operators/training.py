@@ -3,7 +3,7 @@
 import math
 import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from curvefold.functions.columns import named, packed
 from curvefold.models.linear import ElasticNet
 from curvefold.models.model import LINEAR, Model
-from curvefold.models.moments import moments_by, total, without_each
+from curvefold.models.moments import (
+    MAX_MOMENT_FEATURES,
+    ColumnMoments,
+    Moments,
+    moments_by,
+    total,
+    without_each,
+)
 from curvefold.models.trees import TreeInput
+from curvefold.models.wide_linear import fit_wide
 from curvefold.operators.candidates import Candidate
 from curvefold.operators.costs import CostModel
 from curvefold.operators.folds import fold_rows
@@ -56,18 +64,23 @@ def cached_for_training(
         cached.unpersist()
 
 
+def _penalties(params: Mapping[str, float], moments: Moments | ColumnMoments) -> ElasticNet:
+    return ElasticNet(params.get("relative_l1", 0.0) * float(moments.deviations[-1]), params["l2"])
+
+
 class Trainer:
     """Fits candidates to cached rows, without one of the parts that an integer ``label`` marks.
 
-    All fits filter and fill the one cache. ``n_slots`` tree models are fitted at a time: as many as
-    the executors have memory for.
+    Linear models follow from the parts' moments, unless the table is too wide for those. All other
+    fits filter and fill the one cache, ``n_slots`` at a time: as many as the executors can hold.
     """
 
     def __init__(self, rows: DataFrame, roles: Roles, label: str):
         started = time.monotonic()
         self.rows, self.roles, self.label = rows, roles, label
         row_hash = F.xxhash64(*map(named, [*roles.keys, label, FEATURES, roles.target]))
-        self.parts = moments_by(rows, label, F.col(FEATURES), roles.target, row_hash)
+        kind = ColumnMoments if len(roles.features) > MAX_MOMENT_FEATURES else Moments
+        self.parts = moments_by(rows, label, F.col(FEATURES), roles.target, row_hash, kind)
         self._training = {None: total(self.parts.values()), **without_each(self.parts)}
         row_bytes = _BYTES_PER_BIN * len(roles.features) + _BYTES_PER_ROW
         fit_bytes = self._training[None].n_rows * row_bytes
@@ -91,15 +104,17 @@ class Trainer:
         if held_out not in self._training:
             raise ValueError("Validation needs both training rows and held-out rows")
         moments = self._training[held_out]
-        (model_id, family, params) = candidate
-        if family == LINEAR:
-            penalties = ElasticNet(
-                params.get("relative_l1", 0.0) * moments.deviations[-1], params["l2"]
-            )
-            return penalties.fit(moments, self.roles.features).named(model_id, params)
+        model_id, family, params = candidate
+        if family == LINEAR and isinstance(moments, Moments):
+            model = _penalties(params, moments).fit(moments, self.roles.features)
+            return model.named(model_id, params)
         rows = self.rows if held_out is None else fold_rows(self.rows, held_out, self.label)[0]
         with self._slots:
             started = time.monotonic()
-            model = TreeInput.of(rows, FEATURES, self.roles, moments).fit(family, params)
+            if family == LINEAR:
+                learner, target = _penalties(params, moments), self.roles.target
+                model = fit_wide(rows, F.col(FEATURES), target, learner).model(self.roles.features)
+            else:
+                model = TreeInput.of(rows, FEATURES, self.roles, moments).fit(family, params)
             self._costs.record(model, time.monotonic() - started)
         return model.named(model_id, params)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from curvefold.functions.arrays import from_matrix
 from curvefold.jobs import linear
 from curvefold.models.linear import ElasticNet
+from curvefold.models.moments import ColumnMoments
 from curvefold.models.wide_linear import fit_wide
-from curvefold.operators import validation
+from curvefold.operators import training, validation
+from curvefold.operators.candidates import random_candidates
+from curvefold.operators.search import Budget, ModelSearch
 from curvefold.operators.time_effects import time_varying_effects
 from curvefold.roles import Roles
 from tests.support import frame
@@ -50,6 +53,25 @@ def test_five_thousand_features_meet_the_conditions_of_the_optimum(spark):
     assert np.abs(slopes[~used]).max() <= 0.3 and list(np.flatnonzero(used)) == [0, 1, 2, 3, 4]
 
 
+def test_a_search_on_a_very_wide_table_forms_no_square_matrix(spark, folder, monkeypatch):
+    rows = spark.range(300).selectExpr(
+        "id",
+        "int(id % 2 + 1) AS fold_no",
+        "if(id % 5 = 0, NULL, sin(id)) AS a",
+        "cos(3 * id) AS b",
+        "9 * sin(id) - 4 * b * b + cos(11 * id) AS y",
+    )
+    roles, errors = Roles(("id",), None, ("a", "b"), "y"), {}
+    with training.cached_for_training(rows, roles, ["fold_no"]) as cached:
+        for max_features in (2, 1):
+            monkeypatch.setattr(training, "MAX_MOMENT_FEATURES", max_features)
+            search = ModelSearch.on_folds(cached, roles, folder / str(max_features))
+            search.run(random_candidates(1), Budget(max_models=2), ["linear"])
+            errors[max_features] = {result.model_id: result.rmse for result in search.results}
+    assert isinstance(search.trainer.parts[1], ColumnMoments)
+    assert errors[1] == pytest.approx(errors[2], rel=1e-5)
+
+
 def test_a_constant_target_and_an_empty_table(spark):
     rows = spark.range(3).selectExpr("array(double(id)) AS x", "7 AS y")
     assert fit_wide(rows, F.col("x"), "y", ElasticNet()).model(["x"]).intercept == 7
