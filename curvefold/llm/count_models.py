@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from curvefold.functions.columns import named
 from curvefold.llm import ragged
 from curvefold.llm.frames import one_row_per_id
+from curvefold.plans import limits
 from curvefold.plans.workspace import checkpointed, ship_package
 
 BLOCK_BYTES = 32 << 20
@@ -29,10 +30,13 @@ SHARD_KEYS = 1 << 19
 _SLICE_BYTES = 4 << 20
 _KEYS_AT_ONCE = 1 << 20
 
-# A task answers one shard's questions from this many blocks' worth of keys. With more blocks, the
-# shard is copied to several *lanes*.
+# A *desk* answers one shard's questions from this many blocks' worth of keys. With more blocks, the
+# shard has a desk in each of several *lanes*.
 _BLOCKS_PER_ANSWER = 4
 
+# Beyond this multiple of the usual number of tasks, a task takes several blocks in turn.
+_TASK_MULTIPLE = 8
+
 
 class Keying(Protocol):
     """How texts are cut into the keys that are counted."""
@@ -76,6 +80,12 @@ def _routes(keying: Keying, keys: pa.Array) -> np.ndarray:
     return (keying.routes(keys) >> 33).astype(np.int32)
 
 
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Deal numbered groups of equal size out in turn, which is more even than hashing them."""
+    most_tasks = _TASK_MULTIPLE * limits.max_tasks(rows.sparkSession)
+    return rows.repartitionById(min(n_groups, most_tasks), number)
+
+
 def count_keys(documents: DataFrame, keying: Keying, text: str = "text") -> DataFrame:
     """A stored table of every key in all whole texts, with its route and its count n."""
     ship_package(documents.sparkSession)
@@ -131,8 +141,7 @@ def _answers(blocks: DataFrame, n_blocks: int, model: CountModel) -> DataFrame:
     desks = F.expr(f"sequence(route % {n_shards}, {n_lanes * n_shards - 1}, {n_shards})")
     shards = model.counts.select(F.explode(desks).alias("desk"), "key", "n")
     questions, shards = (
-        side.repartitionById(n_lanes * n_shards, "desk").groupBy("desk")
-        for side in (questions, shards)
+        _dealt(side, "desk", n_lanes * n_shards).groupBy("desk") for side in (questions, shards)
     )
     return questions.cogroup(shards).applyInArrow(answer, f"{asked}, values ARRAY<DOUBLE>")
 
@@ -158,7 +167,7 @@ def score_texts(
     n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    blocks = texts.withColumn("block", block).repartitionById(n_blocks, "block")
+    blocks = _dealt(texts.withColumn("block", block), "block", n_blocks)
 
     readers = [(model.keying, model.coder) for model in models]
     names = [name for model in models for name in model.coder.columns]
@@ -184,7 +193,7 @@ def score_texts(
     fields = zip(["id", *places], [texts.schema["id"].dataType.simpleString(), *types])
     return (
         blocks.groupBy("block")
-        .cogroup(answers.repartitionById(n_blocks, "block").groupBy("block"))
+        .cogroup(_dealt(answers, "block", n_blocks).groupBy("block"))
         .applyInArrow(score, ", ".join(map(" ".join, fields)))
         .toDF(id_column, *names)
     )
