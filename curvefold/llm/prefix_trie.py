@@ -23,7 +23,7 @@ from curvefold.functions.columns import named
 from curvefold.llm.fingerprints import Fingerprints
 from curvefold.llm.frames import with_lookup, with_running_sums
 from curvefold.plans import limits
-from curvefold.plans.skew import lookup_join, measured_bytes, number_rows
+from curvefold.plans.skew import lookup_join, measured_bytes, number_rows, with_group_totals
 from curvefold.plans.workspace import checkpointed
 
 
@@ -160,9 +160,14 @@ class _Conversations:
         return checkpointed(prefixes.join(nodes, ["conv_id", "node"], "left"))
 
     def has_collision(self, paths: DataFrame) -> bool:
-        """Whether the members of any node differ in their last turn."""
+        """Whether the members of any node differ in their last turn.
+
+        Members that all refer to the same stored turn are equal, so its text is not even fetched.
+        """
         shared = paths.where("node.length > 0 AND n_convs IS DISTINCT FROM 1")
-        texts = _with_texts(checkpointed(shared.select("node", "reference").distinct()), self.turns)
+        references = shared.select("node", "reference").distinct()
+        counted = with_group_totals(references, ["node"], {"n": F.count("*")}, self.count)
+        texts = _with_texts(checkpointed(counted.where("n > 1").drop("n")), self.turns)
         variants = texts.select("node", "role", "text").distinct().groupBy("node").count()
         return not variants.where("count > 1").isEmpty()
 
