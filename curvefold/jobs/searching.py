@@ -1,8 +1,9 @@
 """Jobs that train tree models, search over models and select features with them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from curvefold.jobs.tables import (
     THRESHOLD,
     TIME,
 )
+from curvefold.models.boosting import PATIENCE, TREES_PER_ROUND, boost
 from curvefold.models.model import BOOSTED, ENSEMBLE, FOREST, LINEAR, Model
 from curvefold.models.scoring import PREDICTION, predict
 from curvefold.operators import selection
@@ -61,6 +63,18 @@ BOOSTED_MODEL = Candidate(
     BOOSTED,
     {"maxIter": 20, "maxDepth": 3, "stepSize": 0.2, "minInstancesPerNode": 10, "seed": SEED},
 )
+PATIENT_BOOSTING = {
+    PATIENCE: 5,
+    TREES_PER_ROUND: 4,
+    "maxIter": 200,
+    "validationTol": 0.005,
+    "stepSize": 0.25,
+    "maxDepth": 4,
+    "subsamplingRate": 0.7,
+    "featureSubsetStrategy": "0.5",
+    "minInstancesPerNode": 20,
+    "seed": SEED,
+}
 RIDGE_PENALTIES = (10.0, 1.0, 0.1, 0.01, 0.001)
 
 
@@ -87,6 +101,26 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, output: str | None = N
     return _fit_and_predict(spark, data_dir, output, BOOSTED_MODEL)
 
 
+def boosting_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    params: Mapping[str, Any] = PATIENT_BOOSTING,
+) -> DataFrame:
+    """Boost on seven folds for as long as it helps, save the model, and list each round's errors.
+
+    A fifth of the training formulations decides how many rounds are ``kept``. The other three folds
+    decide nothing; their test_rmse shows how good that choice was.
+    """
+    points, folds = tables.folded_points(spark, data_dir)
+    train_side, test_side = (points.where(tables.holdout_side() == side) for side in (TRAIN, TEST))
+    with cached_for_training(train_side, CORE_ROLES, [FOLD], folds.n_rows) as training:
+        run = boost(Trainer(training, CORE_ROLES, FOLD).tree_input(), params)
+    with new_output(spark, output, "boosting_history") as folder:
+        save_model(run.model, folder / "model")
+        return folder.write_table("history", run.history(test_side, TARGET))
+
+
 def search_holdout(
     spark: SparkSession,
     data_dir: str,

@@ -154,28 +154,34 @@ class TreeInput:
             return None
         return is_drawn & ~F.col("group").isin(dominant)
 
+    def settings(self, family: str, params: Mapping[str, Any]) -> dict[str, Any]:
+        """The ``params`` of an MLlib estimator, with any that a model of their size needs."""
+        shared_folder(self.vectors.sparkSession)
+        return {**_for_many_nodes(family, with_defaults(params), len(self.features)), **params}
+
+    def converted(self, family: str, fitted: JavaModel, factor: float = 1.0) -> Model:
+        """A model that MLlib has fitted to these rows, with its outputs times a factor."""
+        trees = _fitted_trees(self.vectors.sparkSession, fitted)
+        scale = factor / len(trees) if family == FOREST else factor
+        inputs = list(zip(self.features, self.moments.centre.tolist()))
+        weighted = zip(trees, fitted.treeWeights, strict=True)
+        return Model(
+            family,
+            family,
+            self.features,
+            trees=tuple(_converted(nodes, inputs, scale * weight) for nodes, weight in weighted),
+            importances=_split_gains(trees, family, self.features),
+        )
+
     def fit(self, family: str, params: Mapping[str, Any]) -> Model:
         """Fit a forest or boosted trees, passing ``params`` on to the MLlib estimator."""
-        *means, mean_target = self.moments.centre.tolist()
         if not self.moments.deviations[:-1].any():
+            mean_target = float(self.moments.centre[-1])
             return Model(family, family, self.features, mean_target, params=params)
-        spark, vectors = self.vectors.sparkSession, self.vectors
-        shared_folder(spark)
-        settings = {**_for_many_nodes(family, with_defaults(params), len(means)), **params}
+        vectors, settings = self.vectors, self.settings(family, params)
         if (share := settings.pop(VALIDATION_SHARE, None)) is not None:
             if (side := self.validation_side(share, params.get("seed", 0))) is not None:
                 vectors = vectors.withColumn("validates", side)
                 settings = {"validationIndicatorCol": "validates", "validationTol": 0.0, **settings}
         fitted = _ESTIMATORS[family](**settings).fit(vectors)
-        trees = _fitted_trees(spark, fitted)
-        scale = 1 / len(trees) if family == FOREST else 1.0
-        inputs = list(zip(self.features, means))
-        weighted = zip(trees, fitted.treeWeights, strict=True)
-        return Model(
-            family,
-            family,
-            self.features,
-            trees=tuple(_converted(nodes, inputs, scale * weight) for nodes, weight in weighted),
-            importances=_split_gains(trees, family, self.features),
-            params=params,
-        )
+        return self.converted(family, fitted).named(family, params)

@@ -1,10 +1,12 @@
 """How long a candidate will take to fit, judged by the fits that have been timed."""
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Mapping
 from typing import Any
 
+from curvefold.models.boosting import PATIENCE, TREES_PER_ROUND
 from curvefold.models.model import BOOSTED, FOREST, Model
 from curvefold.models.trees import with_defaults
 from curvefold.operators.candidates import Candidate
@@ -20,22 +22,24 @@ class CostModel:
         self._n_rows, self._lock = n_rows, threading.Lock()
         self._secs, self._work = Counter(), Counter()
 
-    def _work_of(self, family: str, params: Mapping[str, Any], n_trees: int | None = None) -> float:
+    def _work_of(self, family: str, params: Mapping[str, Any], n_rounds: float = math.inf) -> float:
         """Boosting makes a pass for each level of each round. A forest grows its trees together,
         and pays for the rows that it counts and for the histograms of its nodes."""
         if family not in (FOREST, BOOSTED):
             return 1.0
         params = with_defaults(params)
         if family == BOOSTED:
-            return (n_trees or params["maxIter"]) * (params["maxDepth"] + 1)
+            return min(n_rounds, params["maxIter"]) * (params["maxDepth"] + 1)
         n_bins = params["maxBins"] << params["maxDepth"]
         return params["numTrees"] * (self._n_rows * params["maxDepth"] + _ROWS_PER_BIN * n_bins)
 
     def record(self, model: Model, secs: float) -> None:
         """Note a finished fit. One that stopped early counts with the rounds that it took."""
+        n_kept = len(model.trees) // model.params.get(TREES_PER_ROUND, 1)
+        n_rounds = n_kept + model.params.get(PATIENCE, 0) or math.inf
         with self._lock:
             self._secs[model.family] += secs
-            self._work[model.family] += self._work_of(model.family, model.params, len(model.trees))
+            self._work[model.family] += self._work_of(model.family, model.params, n_rounds)
 
     def estimate(self, candidate: Candidate) -> float:
         """The seconds for one fit with all its rounds; 0 until its family has been timed."""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.functions.columns import named, packed
+from curvefold.models.boosting import PATIENCE, boost
 from curvefold.models.linear import ElasticNet
-from curvefold.models.model import LINEAR, Model
+from curvefold.models.model import BOOSTED, LINEAR, Model
 from curvefold.models.moments import (
     MAX_MOMENT_FEATURES,
     ColumnMoments,
@@ -99,22 +100,35 @@ class Trainer:
         """The seconds that some fits of a candidate will take, judged by earlier fits."""
         return self._costs.estimate(candidate) * math.ceil(n_fits / self.n_slots)
 
-    def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
-        """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
+    def _moments_without(self, held_out: int | None) -> Moments | ColumnMoments:
         if held_out not in self._training:
             raise ValueError("Validation needs both training rows and held-out rows")
-        moments = self._training[held_out]
+        return self._training[held_out]
+
+    def _rows_without(self, held_out: int | None) -> DataFrame:
+        return self.rows if held_out is None else fold_rows(self.rows, held_out, self.label)[0]
+
+    def tree_input(self, held_out: int | None = None) -> TreeInput:
+        """The rows outside the ``held_out`` part, as trees are fitted to them."""
+        moments = self._moments_without(held_out)
+        return TreeInput.of(self._rows_without(held_out), FEATURES, self.roles, moments)
+
+    def fit(self, candidate: Candidate, held_out: int | None = None) -> Model:
+        """Fit on all rows outside the ``held_out`` part. Several threads may call this at once."""
+        moments = self._moments_without(held_out)
         model_id, family, params = candidate
         if family == LINEAR and isinstance(moments, Moments):
             model = _penalties(params, moments).fit(moments, self.roles.features)
             return model.named(model_id, params)
-        rows = self.rows if held_out is None else fold_rows(self.rows, held_out, self.label)[0]
         with self._slots:
             started = time.monotonic()
             if family == LINEAR:
-                learner, target = _penalties(params, moments), self.roles.target
-                model = fit_wide(rows, F.col(FEATURES), target, learner).model(self.roles.features)
+                rows, learner = self._rows_without(held_out), _penalties(params, moments)
+                solved = fit_wide(rows, F.col(FEATURES), self.roles.target, learner)
+                model = solved.model(self.roles.features)
+            elif family == BOOSTED and PATIENCE in params:
+                model = boost(self.tree_input(held_out), params).model
             else:
-                model = TreeInput.of(rows, FEATURES, self.roles, moments).fit(family, params)
+                model = self.tree_input(held_out).fit(family, params)
             self._costs.record(model, time.monotonic() - started)
         return model.named(model_id, params)
