@@ -7,7 +7,7 @@ in ``models.linear``, and a last pass measures how well the solution meets its o
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,23 +92,70 @@ def _solve(table: DataFrame, columns: ColumnMoments, learner: ElasticNet) -> np.
     return solver.fit(vectors.toDF("features", "label")).coefficients.toArray()
 
 
-def fit_wide(rows: DataFrame, values: Column, target: str, learner: ElasticNet) -> WideFit:
-    """Fit a finite target on an array of feature ``values``, with nulls where they are missing.
+def _centred(batch: pa.RecordBatch, columns: ColumnMoments) -> np.ndarray:
+    """The features and the target, measured from their training means, which fill the gaps."""
+    matrix = np.column_stack([to_matrix(batch["values"]), batch["target"].to_numpy()])
+    return np.nan_to_num(matrix - columns.centre, copy=False)
 
-    Raises:
-        ValueError: There are no rows.
-    """
-    table = checkpointed(rows.select(values, named(target).cast("double")).toDF("values", "target"))
-    columns = total(moments_by(table, None, F.col("values"), "target", kind=ColumnMoments).values())
-    scales = _scales(columns)
+
+def _narrowed(rows: DataFrame, values: Column, target: str, *more: Column) -> DataFrame:
+    return rows.select(values.alias("values"), named(target).cast("double").alias("target"), *more)
+
+
+def fit_measured(
+    rows: DataFrame, values: Column, target: str, learner: ElasticNet, columns: ColumnMoments
+) -> WideFit:
+    """``fit_wide`` for cached or stored rows whose ``columns`` have been measured already."""
+    table, scales = _narrowed(rows, values, target), _scales(columns)
     if not (scales.any() and columns.deviations[-1]):
         return WideFit(learner, columns, np.zeros_like(scales), np.zeros_like(scales))
     solution = _solve(table, columns, learner)
 
     def slope(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = np.column_stack([to_matrix(batch["values"]), batch["target"].to_numpy()])
-        centred = np.nan_to_num(matrix - columns.centre, copy=False)
+        centred = _centred(batch, columns)
         residuals = centred @ np.append(solution * scales, -1.0)
         return residuals @ centred[:, :-1] * scales / columns.n_rows
 
     return WideFit(learner, columns, solution, reduce_batches(table, slope, operator.add))
+
+
+@dataclass(frozen=True)
+class WideParts:
+    """A table in parts, such as folds, that is stored and measured once for the fits on them."""
+
+    table: DataFrame
+    parts: Mapping[int, ColumnMoments]
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str | Column, values: Column, target: str) -> "WideParts":
+        """The parts that an integer ``label`` marks."""
+        table = checkpointed(_narrowed(rows, values, target, named(label).alias("part")))
+        return cls(table, moments_by(table, "part", F.col("values"), "target", kind=ColumnMoments))
+
+    def _rows_of(self, labels: Collection[int]) -> DataFrame:
+        return self.table.where(F.col("part").isin(*labels))
+
+    def fit(self, learner: ElasticNet, labels: Collection[int]) -> WideFit:
+        """The fit on some parts, which alone give its means and scales."""
+        columns = total(self.parts[label] for label in sorted(labels))
+        return fit_measured(self._rows_of(labels), F.col("values"), "target", learner, columns)
+
+    def mse(self, fit: WideFit, labels: Collection[int]) -> float:
+        """A fit's mean squared error on some parts."""
+        n_rows = total(self.parts[label] for label in labels).n_rows
+
+        def squares(batch: pa.RecordBatch) -> float:
+            residuals = _centred(batch, fit.columns) @ np.append(fit.coefficients, -1.0)
+            return float(residuals @ residuals)
+
+        return reduce_batches(self._rows_of(labels), squares, operator.add) / n_rows
+
+
+def fit_wide(rows: DataFrame, values: Column, target: str, learner: ElasticNet) -> WideFit:
+    """Fit a finite target on an array of feature ``values``, with nulls where they are missing.
+
+    Raises:
+        ValueError: There are no rows.
+    """
+    whole = WideParts.of(rows, F.lit(0), values, target)
+    return whole.fit(learner, whole.parts)

@@ -22,7 +22,7 @@ from curvefold.models.moments import (
     without_each,
 )
 from curvefold.models.trees import TreeInput
-from curvefold.models.wide_linear import fit_wide
+from curvefold.models.wide_linear import fit_measured
 from curvefold.operators.candidates import Candidate
 from curvefold.operators.costs import CostModel
 from curvefold.operators.folds import fold_rows
@@ -124,7 +124,7 @@ class Trainer:
             started = time.monotonic()
             if family == LINEAR:
                 rows, learner = self._rows_without(held_out), _penalties(params, moments)
-                solved = fit_wide(rows, F.col(FEATURES), self.roles.target, learner)
+                solved = fit_measured(rows, F.col(FEATURES), self.roles.target, learner, moments)
                 model = solved.model(self.roles.features)
             elif family == BOOSTED and PATIENCE in params:
                 model = boost(self.tree_input(held_out), params).model

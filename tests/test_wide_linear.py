@@ -13,6 +13,7 @@ from curvefold.models.wide_linear import fit_wide
 from curvefold.operators import training, validation
 from curvefold.operators.candidates import random_candidates
 from curvefold.operators.search import Budget, ModelSearch
+from curvefold.operators.splits import draw_splits
 from curvefold.operators.time_effects import time_varying_effects
 from curvefold.roles import Roles
 from tests.support import frame
@@ -72,6 +73,32 @@ def test_a_search_on_a_very_wide_table_forms_no_square_matrix(spark, folder, mon
     assert errors[1] == pytest.approx(errors[2], rel=1e-5)
 
 
+def test_very_wide_folds_and_splits_are_validated_without_a_square_matrix(spark, monkeypatch):
+    rows = spark.range(0, 240, 1, 2).selectExpr(
+        "id",
+        "id DIV 8 AS batch",
+        "int(batch % 2 + 1) AS fold_no",
+        "if(id % 5 = 0, NULL, sin(id) + fold_no) AS a",
+        "cos(3 * id) AS b",
+        "9 * sin(id) - 4 * b * b + cos(11 * id) AS y",
+    )
+    roles, learner = Roles(("id",), "batch", ("a", "b"), "y"), ElasticNet(0.05, 0.1)
+    splits = draw_splits(rows, "batch", 2, seed=1)
+
+    def validated() -> np.ndarray:
+        scored = validation.cross_validate_linear(rows, roles, learner).with_both_predictions(rows)
+        errors = [fit.rmse for fit in validation.fit_on_splits(rows, roles, learner, splits)]
+        return np.append(frame(scored, "id")[list(validation.BOTH_ERRORS.values())], errors)
+
+    expected = validated()
+    monkeypatch.setattr(validation, "MAX_MOMENT_FEATURES", 1)
+    assert validation.cross_validate_linear(rows.limit(0), roles, learner).fold_models == {}
+    monkeypatch.delattr(validation, "moments_by")
+    assert validated() == pytest.approx(expected, abs=1e-4)
+    lone_fold = rows.where("fold_no = 1")
+    assert validation.cross_validate_linear(lone_fold, roles, learner).fold_models == {}
+
+
 def test_a_constant_target_and_an_empty_table(spark):
     rows = spark.range(3).selectExpr("array(double(id)) AS x", "7 AS y")
     assert fit_wide(rows, F.col("x"), "y", ElasticNet()).model(["x"]).intercept == 7
