@@ -4,6 +4,7 @@ from curvefold.jobs.tables_sql import (
     BIAS,
     CORE_NAMES,
     CORE_VALUES,
+    FOLDS,
     MAE,
     MSE,
     R2,
@@ -49,6 +50,39 @@ FROM (SELECT model_id, family, count(*) AS n_rows, {MSE} AS mse, {RMSE} AS rmse,
       WHERE isfinite(q_perc) GROUP BY model_id, family)
 """
 
+
+def _comparison(n_folds: int, running: str) -> str:
+    """The paired test of the ``running`` models against their best, on the first folds."""
+    return f"""
+    WITH seen AS (
+        FROM by_group WHERE fold_no <= {n_folds} AND model_id IN (SELECT model_id FROM {running})),
+    best AS (SELECT model_id FROM seen GROUP BY model_id
+             ORDER BY sum(squares ORDER BY formulation_no), model_id LIMIT 1),
+    paired AS (
+        SELECT own.*, rival.model_id AS best_id, own.squares - rival.squares AS excess,
+               sum(own.squares - rival.squares) OVER one_model / sum(own.n) OVER one_model AS gap
+        FROM seen own JOIN (FROM seen JOIN best USING (model_id)) rival USING (formulation_no)
+        WINDOW one_model AS (PARTITION BY own.model_id))
+    SELECT {n_folds} AS n_folds, count(*) AS n_groups, sum(n)::BIGINT AS n_rows, best_id, model_id,
+           sqrt(sum(squares) / sum(n)) AS rmse, max(gap) AS mse_gap,
+           coalesce(sqrt(count(*) * var_samp(excess - gap * n)) / sum(n), 'inf') AS std_error,
+           mse_gap > 2 * std_error AS beaten
+    FROM paired GROUP BY best_id, model_id"""
+
+
+SAVED_MODEL_RACE = f"""
+WITH RECURSIVE {_SCORED}, {FOLDS},
+by_group AS MATERIALIZED (
+    SELECT model_id, formulation_no, fold_no, count(*) AS n,
+           sum((prediction - q_perc) ** 2 ORDER BY row_id) AS squares
+    FROM predictions JOIN release_points ON id = row_id JOIN folds USING (formulation_no)
+    WHERE isfinite(q_perc) AND isfinite(time_days) GROUP BY ALL),
+on_two AS MATERIALIZED ({_comparison(2, "saved_models")}),
+on_four AS MATERIALIZED ({_comparison(4, "on_two WHERE NOT beaten")}),
+on_all AS ({_comparison(10, "on_four WHERE NOT beaten")})
+FROM on_two UNION ALL FROM on_four UNION ALL FROM on_all
+"""
+
 RELOADED_MODELS = f"""
 WITH RECURSIVE {_SCORED}
 SELECT model_id, family, model_id = 'ensemble_best' AS is_leader,

@@ -6,9 +6,9 @@ validates candidates on a few folds first, and spends the other folds only on th
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvefold.functions.columns import double_array, named
+from curvefold.models.model import Model
+from curvefold.models.scoring import with_prediction_array
+from curvefold.operators.folds import FOLD
+from curvefold.plans.bounded import local_table
 from curvefold.roles import Roles
 
+_COMPARISONS_SCHEMA = (
+    "n_folds INT, n_groups BIGINT, n_rows BIGINT, best_id STRING, model_id STRING, rmse DOUBLE, "
+    "mse_gap DOUBLE, std_error DOUBLE, beaten BOOLEAN"
+)
+
 
 class Gap(NamedTuple):
     """By how much one model's mean squared error exceeds another's, and the noise in that."""
@@ -58,13 +67,23 @@ class PairedErrors:
         pairs = combinations_with_replacement(range(len(sums)), 2)
         n_groups, totals, upper = by_group.select(
             F.count("*"),
-            double_array([f"sum(sums[{at}])" for at in range(len(sums))]),
-            double_array([f"sum(sums[{one}] * sums[{other}])" for one, other in pairs]),
+            double_array([f"coalesce(sum(sums[{at}]), 0)" for at in range(len(sums))]),
+            double_array([f"coalesce(sum(sums[{i}] * sums[{j}]), 0)" for i, j in pairs]),
         ).first()
         products = np.zeros((len(sums), len(sums)))
         products[np.triu_indices(len(sums))] = upper
         return cls(tuple(model_ids), n_groups, np.array(totals), products + np.triu(products, 1).T)
 
+    def __add__(self, other: "PairedErrors") -> "PairedErrors":
+        """The errors on both sets of groups, for the models that ``other`` still has."""
+        kept = [*map(self.model_ids.index, other.model_ids), -1]
+        return PairedErrors(
+            other.model_ids,
+            self.n_groups + other.n_groups,
+            self.totals[kept] + other.totals,
+            self.products[np.ix_(kept, kept)] + other.products,
+        )
+
     @property
     def n_rows(self) -> int:
         """The rows on which the models are compared."""
@@ -112,3 +131,38 @@ class Race:
         while 2 * n_seen <= len(folds):
             yield folds[:n_seen]
             n_seen *= 2
+
+
+def race_fitted(
+    rows: DataFrame,
+    roles: Roles,
+    models: Mapping[str, Model],
+    folds: Sequence[int],
+    race: Race = Race(),
+) -> DataFrame:
+    """Race models that were fitted elsewhere over rows with a fold_no that divides no group.
+
+    Each fold is scored once, by the models that are still running. Those that are never ``beaten``
+    cannot be told from the best, even on all folds.
+
+    Returns:
+        A row for each comparison and each model_id in it: the n_folds, n_groups and n_rows seen so
+        far, the best_id on those, the model's rmse, and its mse_gap to the best with the std_error
+        of that, which is infinite for one group. There is no comparison before the first row.
+    """
+    running, so_far, entries = dict(models), None, []
+    for before, seen in pairwise([(), *race.stages(folds), folds]):
+        new_rows = rows.where(F.col(FOLD).isin(*seen[len(before) :]))
+        scored = with_prediction_array(new_rows, "_predictions", list(running.values()))
+        added = PairedErrors.of(scored, "_predictions", list(running), roles)
+        so_far = added if so_far is None else so_far + added
+        if not (running and so_far.n_groups):
+            continue
+        best = so_far.best(running)
+        comparison = len(seen), so_far.n_groups, so_far.n_rows, best
+        for model_id in so_far.model_ids:
+            gap, rmse = so_far.gap(model_id, best), math.sqrt(so_far.mse(model_id))
+            if beaten := gap.exceeds(race.n_errors):
+                del running[model_id]
+            entries.append((*comparison, model_id, rmse, *gap, beaten))
+    return local_table(rows.sparkSession, entries, _COMPARISONS_SCHEMA)

@@ -86,6 +86,7 @@ JOBS_WITH_SQL = [
     (scoring.score_with, scoring_sql.FIRST_ORDER_PREDICTIONS),
     (scoring.regression_metrics, scoring_sql.ERRORS_BY_METHOD),
     (scoring.saved_model_leaderboard, scoring_sql.SAVED_MODEL_RANKING),
+    (scoring.race_saved_models, scoring_sql.SAVED_MODEL_RACE),
 ]
 each_job = pytest.mark.parametrize(
     ("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL]
