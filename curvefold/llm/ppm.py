@@ -26,8 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvefold.functions.columns import quoted
 from curvefold.llm import ragged
+from curvefold.llm.adaptive_trie import adaptive_log_probabilities
 from curvefold.llm.count_models import CountModel, count_keys
+from curvefold.llm.frames import with_computed
 
 # UTF-8 never uses this byte. It fills the context at the start of a text, and is coded as its end.
 BOUNDARY = b"\xff"
@@ -112,6 +115,12 @@ def _log_probabilities(levels: Sequence[_Level], grams: np.ndarray) -> np.ndarra
     return result
 
 
+def _by_text(log_probabilities: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Each text's log10 probability, and its code length in bits per symbol."""
+    scores = np.add.reduceat(log_probabilities, offsets[:-1])
+    return [scores, -np.log2(10) * scores / np.diff(offsets)]
+
+
 @dataclass(frozen=True)
 class _Grams:
     """One gram for each byte of a text, and one for its end."""
@@ -160,13 +169,12 @@ class _TrieCoder:
         return _log_probabilities(levels, wanted.to_numpy())
 
     def summarise(self, values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        scores = np.add.reduceat(values, offsets[:-1])
-        return [scores, -np.log2(10) * scores / np.diff(offsets)]
+        return _by_text(values, offsets)
 
 
 @dataclass(frozen=True)
 class PartialMatching:
-    """The settings of a pretrained model. ``score_texts`` applies it and leaves it unchanged.
+    """The settings of a model that is pretrained, for ``score_texts``, or learns within a text.
 
     Attributes:
         order: The bytes in the longest context, from 2 to 6.
@@ -208,3 +216,21 @@ class PartialMatching:
         level = _Level(_SHARD_DEPTH - 1, grams, n_longer, self.escape)
         coder = _TrieCoder(self.order, level, dict.fromkeys((self.score, self.bits), "DOUBLE"))
         return CountModel(counts, int(n_keys.sum()), self._grams, coder)
+
+    def score_adaptively(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """Add each text's ``score`` and ``bits`` under a model of only its own earlier bytes.
+
+        That needs no training corpus and no shuffle, and measures how much a text repeats itself:
+        loops and filled-in templates take few bits, and noise takes many. Texts of any length are
+        scored whole. A null text is an empty one, whose end takes 8 bits. Repeated rows are scored
+        alike, and an empty table stays empty. Other columns are kept, but any with the name of a
+        result is replaced.
+        """
+
+        def compute(texts: pa.Array) -> list[np.ndarray]:
+            grams, offsets = self._grams.keys(texts)
+            values = adaptive_log_probabilities(grams.to_numpy(), offsets, self.order, *self.escape)
+            return _by_text(values, offsets)
+
+        ddl = f"{quoted(self.score)} DOUBLE, {quoted(self.bits)} DOUBLE"
+        return with_computed(documents, text, compute, ddl)
