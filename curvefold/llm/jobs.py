@@ -44,6 +44,9 @@ URL_RULES = (
     Rule(ALLOW, "org/fr/"),
 )
 
+# Without a rule, a host is allowed if most of its pages are good with this probability.
+URL_CREDIBILITY = 0.95
+
 # The house recipe. Sources are numbered, and any that is not listed here counts as web text.
 SOURCES_BY_DOMAIN = {"news": range(10, 15), "books": range(15, 18), "reference": range(18, 20)}
 DOMAIN_WEIGHTS = {"web": 0.4, "news": 0.2, "books": 0.25, "reference": 0.15}
@@ -167,7 +170,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     scored = score_quality(extract_main_text(pages), model)
     is_good = F.when(F.col("text") != "", F.col("score") >= MIN_SCORE)
-    judged = judge_urls(pages, HostReputation.fit(scored, good=is_good), URL_RULES)
+    reputation = HostReputation.fit(scored, good=is_good)
+    judged = judge_urls(pages, reputation, URL_RULES, credibility=URL_CREDIBILITY)
     return judged.select("page_id", "host", "path", "rule", "verdict", "reputation", "bound")
 
 

@@ -6,14 +6,18 @@ estimated from the data, level by level. So a host with few labelled pages is ju
 relatives, one with many by its own record, and an unseen one by its relatives alone.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curvefold.functions.arrays import to_matrix
 from curvefold.functions.columns import named, unused_name
-from curvefold.llm.frames import with_lookup
+from curvefold.llm.beta import beta_quantiles
+from curvefold.llm.frames import with_computed, with_lookup
 from curvefold.llm.urls import (
     ALLOW,
     BLOCK,
@@ -32,6 +36,8 @@ LEVELS = ("suffix", "domain", "site")
 # A prior is worth between this few and this many pages; without evidence, the middle value.
 _MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 1.0, 10.0, 1000.0
 
+_SITES_AT_ONCE = 256
+
 
 def _with_ancestors(sites: DataFrame, suffixes: Collection[str]) -> DataFrame:
     domain, suffix = registration(F.col("site"), suffixes)
@@ -126,6 +132,23 @@ class HostReputation:
         return rows.select("site", "mean", deviation.alias("deviation"))
 
 
+def _with_quantile(posteriors: DataFrame, share: float) -> DataFrame:
+    """Add the ``bound`` below which this share of each site's beta posterior lies."""
+
+    def compute(moments: pa.Array) -> list[np.ndarray]:
+        means, deviations = to_matrix(moments).T
+        bounds, is_unsure = means.copy(), deviations > 0
+        mean = means[is_unsure]
+        weight = mean * (1 - mean) / deviations[is_unsure] ** 2 - 1
+        bounds[is_unsure] = beta_quantiles(mean * weight, (1 - mean) * weight, share)
+        return [bounds]
+
+    def slices(moments: pa.Array) -> Iterator[slice]:
+        return (slice(at, at + _SITES_AT_ONCE) for at in range(0, len(moments), _SITES_AT_ONCE))
+
+    return with_computed(posteriors, F.array("mean", "deviation"), compute, "bound DOUBLE", slices)
+
+
 def judge_urls(
     pages: DataFrame,
     reputation: HostReputation,
@@ -133,6 +156,7 @@ def judge_urls(
     min_good_share: float = 0.5,
     n_deviations: float = 1.645,
     url: str = "url",
+    credibility: float | None = None,
 ) -> DataFrame:
     """Add host, path, rule, reputation (the posterior mean), bound and verdict.
 
@@ -140,16 +164,26 @@ def judge_urls(
     lies ``n_deviations`` below the posterior mean, is at least ``min_good_share``. A negative
     ``n_deviations`` gives hosts the benefit of the doubt instead.
 
+    With a ``credibility``, the bound is instead the share that the host exceeds with just that
+    posterior probability. The two agree on large hosts. One with few pages has a skewed posterior,
+    and deviations can then put its bound too high by over 0.1.
+
     A URL that is null or has no '://' has an empty host and path, and is judged as that host.
     URLs of any length are read whole. Repeated rows are judged alike, and an empty table stays
     empty. The pages are shuffled only if their hosts are too many to broadcast, and then salted.
     Other columns are kept, but any with the name of a new one is replaced.
     """
+    if credibility is not None and not 0 < credibility < 1:
+        raise ValueError("The credibility must lie between 0 and 1")
     host, path = host_of(named(url)), path_of(named(url))
     sites = checkpointed(pages.select(site_of(host).alias("site")).distinct())
-    bound = F.col("mean") - n_deviations * F.col("deviation")
+    posteriors = reputation.posteriors(sites)
+    if credibility is None:
+        bound = F.col("mean") - n_deviations * F.col("deviation")
+    else:
+        posteriors, bound = _with_quantile(posteriors, 1 - credibility), F.col("bound")
     standing = F.struct("mean", F.least(F.greatest(bound, F.lit(0.0)), F.lit(1.0)).alias("bound"))
-    standings = reputation.posteriors(sites).select("site", standing).toDF("key", "value")
+    standings = posteriors.select("site", standing).toDF("key", "value")
 
     holder = unused_name(pages, "_standing")
     rated = with_lookup(pages, site_of(host), checkpointed(standings), holder, url)

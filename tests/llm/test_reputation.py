@@ -157,3 +157,24 @@ def test_the_job_against_sql(spark, study_dir):
     expected = run_sql(jobs_sql.RULE_VERDICTS, study_dir)
     assert_same_table(judged.select("page_id", "host", "path", "rule", by_rule), expected)
     assert judged.where("rule IS NULL AND (verdict = 'allow') != (bound >= 0.5)").count() == 0
+
+
+def test_a_credible_bound_is_the_beta_quantile_even_for_small_hosts(spark):
+    records = [(n_good, n - n_good) for n in (1, 2, 5, 20, 200) for n_good in {0, n // 2, n - 1, n}]
+    hosts = [f"h{at}.a.test" for at in range(len(records))]
+    rows = [row for host, record in zip(hosts, records) for row in pages_of(host, *record)]
+    outcomes = table(spark, [*rows, (None, None)], OUTCOMES)
+    fitted = HostReputation.fit(outcomes)
+    judged = judge_urls(outcomes, fitted, credibility=0.95)
+    bounds = by_id(judged.select("host", "bound").distinct())
+    posteriors = by_id(fitted.posteriors(table(spark, zip([*hosts, ""]), "site STRING")))
+    for host, (mean, deviation) in posteriors.items():
+        weight = mean * (1 - mean) / deviation**2 - 1
+        shares = np.random.default_rng(1).beta(mean * weight, (1 - mean) * weight, 200_000)
+        assert bounds[host] == pytest.approx(np.quantile(shares, 0.05), abs=0.005)
+    approximations = {host: mean - 1.645 * spread for host, (mean, spread) in posteriors.items()}
+    assert max(approximations[host] - bounds[host] for host in hosts) > 0.1
+
+    assert judge_urls(outcomes.limit(0), fitted, credibility=0.95).collect() == []
+    with pytest.raises(ValueError, match="credibility"):
+        judge_urls(outcomes, fitted, credibility=1)
