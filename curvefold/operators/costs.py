@@ -21,6 +21,18 @@ class CostModel:
     def __init__(self, n_rows: int) -> None:
         self._n_rows, self._lock = n_rows, threading.Lock()
         self._secs, self._work = Counter(), Counter()
+        self._assumed: dict[str, float] = {}
+
+    @property
+    def rates(self) -> dict[str, float]:
+        """By family, the seconds that a unit of work has taken, or else is assumed to take."""
+        with self._lock:
+            timed = {family: self._secs[family] / work for family, work in (+self._work).items()}
+        return self._assumed | timed
+
+    def assume(self, rates: Mapping[str, float]) -> None:
+        """Go by an earlier run's ``rates``. The cluster may differ, so a timed fit replaces them."""
+        self._assumed = dict(rates)
 
     def _work_of(self, family: str, params: Mapping[str, Any], n_rounds: float = math.inf) -> float:
         """Boosting makes a pass for each level of each round. A forest grows its trees together,
@@ -42,7 +54,6 @@ class CostModel:
             self._work[model.family] += self._work_of(model.family, model.params, n_rounds)
 
     def estimate(self, candidate: Candidate) -> float:
-        """The seconds for one fit with all its rounds; 0 until its family has been timed."""
+        """The seconds for one fit with all its rounds; 0 while its family has no rate."""
         _, family, params = candidate
-        with self._lock:
-            return self._secs[family] / (self._work[family] or 1) * self._work_of(family, params)
+        return self.rates.get(family, 0.0) * self._work_of(family, params)

@@ -2,7 +2,8 @@
 
 Candidates and their folds are fitted side by side, each as its own chain of Spark jobs. A finished
 candidate is committed to the search's folder at once, and a search that is pointed at the same
-folder again picks up from there.
+folder again picks up from there. It also finds how long those fits took, so it can plan its time
+before it has fitted anything itself.
 """
 
 import json
@@ -116,6 +117,7 @@ class ModelSearch:
         self._refitted: set[str] = set()
         self._scoring_secs: dict[str, float] = {}
         self._claim_folder(origin)
+        self._recall_costs()
 
     @classmethod
     def on_holdout(
@@ -159,6 +161,17 @@ class ModelSearch:
         elif self.folder.read_json("setup.json") != json.loads(json.dumps(setup)):
             raise ValueError(f"{self.folder.path} holds a search over other rows or features")
 
+    def _recall_costs(self) -> None:
+        if (stored := self.folder / "costs").has_version():
+            costs = stored.latest_version().read_json("costs.json")
+            self.trainer.costs.assume(costs["rates"])
+            self._scoring_secs = costs["scoring_secs"]
+
+    def _save_costs(self) -> None:
+        costs = {"rates": self.trainer.costs.rates, "scoring_secs": self._scoring_secs}
+        with (self.folder / "costs").new_version() as version:
+            version.write_json("costs.json", costs)
+
     def _rows_of(self, parts: Sequence[int]) -> DataFrame:
         return self.trainer.rows.where(F.col(self.trainer.label).isin(*parts))
 
@@ -255,6 +268,8 @@ class ModelSearch:
     def _run_together(
         self, running: Sequence[Candidate], race: Race | None, deadline: float | None = None
     ) -> None:
+        if not running:
+            return
         fits = {}
         for seen in race.stages(self.held_out) if race else ():
             if len(running) == len(self._first_of_families(running)):
@@ -263,6 +278,7 @@ class ModelSearch:
             running = [candidate for candidate in running if candidate.model_id in fits]
             running = running and self._survivors(running, fits, seen, race)
         self._results |= self._in_time(partial(self._finish, fits), running, deadline)
+        self._save_costs()
 
     def _is_gain(self, before: Result | None, min_gain: float) -> bool:
         """Whether the best single model is now clearly better than the one ``before``."""

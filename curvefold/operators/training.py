@@ -88,7 +88,7 @@ class Trainer:
         room = limits.fit_cache_bytes(rows.sparkSession) // fit_bytes
         self.n_slots = max(1, min(room, limits.concurrent_fits(rows.sparkSession)))
         self._slots = threading.Semaphore(self.n_slots)
-        self._costs = CostModel(self._training[None].n_rows)
+        self.costs = CostModel(self._training[None].n_rows)
         self.setup_secs = time.monotonic() - started
 
     @property
@@ -98,7 +98,7 @@ class Trainer:
 
     def estimate(self, candidate: Candidate, n_fits: int = 1) -> float:
         """The seconds that some fits of a candidate will take, judged by earlier fits."""
-        return self._costs.estimate(candidate) * math.ceil(n_fits / self.n_slots)
+        return self.costs.estimate(candidate) * math.ceil(n_fits / self.n_slots)
 
     def _moments_without(self, held_out: int | None) -> Moments | ColumnMoments:
         if held_out not in self._training:
@@ -130,5 +130,5 @@ class Trainer:
                 model = boost(self.tree_input(held_out), params).model
             else:
                 model = self.tree_input(held_out).fit(family, params)
-            self._costs.record(model, time.monotonic() - started)
+            self.costs.record(model, time.monotonic() - started)
         return model.named(model_id, params)

@@ -161,3 +161,23 @@ def test_time_is_set_aside_for_stacking_and_the_refit(cached, folder, monkeypatc
     assert search.stop_reason == "out_of_time" and len(search.singles) > 3
     assert len(search.results) == len(search.singles) + 2 and not search.timing.over_budget
     assert (folder / "runs").latest_version().read_json("timing.json") == search.timing._asdict()
+
+
+def test_a_timed_fit_replaces_the_assumed_rate_of_its_own_family():
+    costs = CostModel(n_rows=1000)
+    costs.assume({"boosted": 5.0, "linear": 3.0})
+    boosted = Candidate("m", "boosted", {"maxIter": 10, "maxDepth": 3})
+    assert costs.estimate(boosted) == 5 * 10 * 4
+    costs.record(Model("m", "boosted", (), trees=({},) * 10, params=boosted.params), secs=8.0)
+    assert costs.rates == {"boosted": 0.2, "linear": 3.0}
+
+
+def test_a_restarted_search_plans_by_the_timings_of_the_last_one(cached, folder, fits):
+    candidates = [forest(2), *ridge_candidates([1, 2, 3, 4]), forest(12, n_trees=50_000)]
+    first = ModelSearch.on_folds(cached, ROLES, folder).run(candidates[:3])
+    fits.clear()
+    again = ModelSearch.on_folds(cached, ROLES, folder)
+    assert again._closing_secs(["linear"]) == pytest.approx(first._closing_secs(["linear"]))
+    again.run(candidates, Budget(max_secs=120))
+    assert again.unfinished["forest_12_50000"].status == "skipped"
+    assert {model_id for model_id, _ in fits} == {"ridge_3", "ridge_4"}
