@@ -19,6 +19,7 @@ from curvefold.operators.validation import (
     CV_PREDICTION,
     TRAIN_PREDICTION,
     SubsetValidation,
+    WideSubsets,
     cross_validate_linear,
 )
 from curvefold.plans.bounded import local_table, rank_of
@@ -162,10 +163,9 @@ def split_trial_errors(spark: SparkSession, data_dir: str, n_trials: int = 6) ->
     )
 
 
-def _ridge_subsets(spark: SparkSession, data_dir: str) -> SubsetValidation:
+def _ridge_subsets(spark: SparkSession, data_dir: str) -> SubsetValidation | WideSubsets:
     points, _ = tables.folded_points(spark, data_dir, wide=True)
-    features = tables.wide_roles(points).features
-    return SubsetValidation(moments_by(points, FOLD, packed(features), TARGET), features, RIDGE)
+    return SubsetValidation.of(points, tables.wide_roles(points), RIDGE)
 
 
 def select_and_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:

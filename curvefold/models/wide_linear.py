@@ -3,12 +3,16 @@
 That matrix grows with the square of the width. MLlib's L-BFGS and OWL-QN need only a gradient for
 each step, so no task holds more than a block of rows and a few vectors. The problem is the same as
 in ``models.linear``, and a last pass measures how well the solution meets its optimum's conditions.
+
+Each of those steps is a pass over the rows, and correlated features need hundreds. But an l1 penalty
+leaves most coefficients at 0. So a sparse fit is solved from the moments of a *working set* of
+features, and a gradient then shows whether any other belongs in it (Tibshirani and others, 2012).
 """
 
 import math
 import operator
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,22 @@ from curvefold.functions.arrays import to_matrix
 from curvefold.functions.columns import constant, named
 from curvefold.models.linear import ElasticNet
 from curvefold.models.model import LINEAR, Model, Term
-from curvefold.models.moments import ColumnMoments, moments_by, total
+from curvefold.models.moments import MAX_MOMENT_FEATURES, ColumnMoments, Moments, moments_by, total
 from curvefold.plans.bounded import reduce_batches
 from curvefold.plans.workspace import checkpointed
 
 _MAX_STEPS = 10_000
 _STEP_TOLERANCE = 1e-12
 
+# A working set holds the features in use and as many more, but no fewer than this.
+_SMALLEST_SET = 256
+
+# A fit that has not settled after this many sets is left to the gradient steps.
+_MAX_SETS = 12
+
+# A slope that passes the l1 penalty by less than this share of it is rounding.
+_SLOPE_TOLERANCE = 1e-8
+
 
 def _scales(columns: ColumnMoments) -> np.ndarray:
     """The factors that standardise the centred features; 0 if constant or empty."""
@@ -102,14 +115,18 @@ def _narrowed(rows: DataFrame, values: Column, target: str, *more: Column) -> Da
     return rows.select(values.alias("values"), named(target).cast("double").alias("target"), *more)
 
 
-def fit_measured(
-    rows: DataFrame, values: Column, target: str, learner: ElasticNet, columns: ColumnMoments
+def _moments_at(
+    table: DataFrame, label: str | None, positions: Sequence[int]
+) -> Mapping[int, Moments]:
+    """By part, the full moments of some of the features."""
+    picked = F.transform(constant(list(positions), "ARRAY<INT>"), lambda at: F.get("values", at))
+    return moments_by(table, label, picked, "target")
+
+
+def _with_gradient(
+    table: DataFrame, learner: ElasticNet, columns: ColumnMoments, solution: np.ndarray
 ) -> WideFit:
-    """``fit_wide`` for cached or stored rows whose ``columns`` have been measured already."""
-    table, scales = _narrowed(rows, values, target), _scales(columns)
-    if not (scales.any() and columns.deviations[-1]):
-        return WideFit(learner, columns, np.zeros_like(scales), np.zeros_like(scales))
-    solution = _solve(table, columns, learner)
+    scales = _scales(columns)
 
     def slope(batch: pa.RecordBatch) -> np.ndarray:
         centred = _centred(batch, columns)
@@ -119,6 +136,42 @@ def fit_measured(
     return WideFit(learner, columns, solution, reduce_batches(table, slope, operator.add))
 
 
+def _by_working_sets(
+    table: DataFrame, learner: ElasticNet, columns: ColumnMoments
+) -> WideFit | None:
+    """The optimum over all features, at two passes a set. None if no set of moments can hold it."""
+    varying = np.flatnonzero(_scales(columns))
+    solution, chosen = np.zeros(len(columns.centre) - 1), varying[:0]
+    for _ in range(_MAX_SETS):
+        fit = _with_gradient(table, learner, columns, solution)
+        if np.delete(fit.violations, chosen).max(initial=0.0) <= _SLOPE_TOLERANCE * learner.l1:
+            return fit
+        if (n_used := np.count_nonzero(solution)) >= MAX_MOMENT_FEATURES:
+            return None
+        size = min(max(_SMALLEST_SET, 2 * n_used), MAX_MOMENT_FEATURES)
+        claims = np.where(solution != 0, np.inf, np.abs(fit.gradient))[varying]
+        chosen = varying[np.argsort(-claims, kind="stable")[:size]]
+        moments = total(_moments_at(table, None, chosen.tolist()).values())
+        solution = np.zeros_like(solution)
+        try:
+            solution[chosen] = learner.solve(moments)
+        except ArithmeticError:
+            return None
+    return None
+
+
+def fit_measured(
+    rows: DataFrame, values: Column, target: str, learner: ElasticNet, columns: ColumnMoments
+) -> WideFit:
+    """``fit_wide`` for cached or stored rows whose ``columns`` have been measured already."""
+    table, scales = _narrowed(rows, values, target), _scales(columns)
+    if not (scales.any() and columns.deviations[-1]):
+        return WideFit(learner, columns, np.zeros_like(scales), np.zeros_like(scales))
+    if learner.l1 and (sparse := _by_working_sets(table, learner, columns)):
+        return sparse
+    return _with_gradient(table, learner, columns, _solve(table, columns, learner))
+
+
 @dataclass(frozen=True)
 class WideParts:
     """A table in parts, such as folds, that is stored and measured once for the fits on them."""
@@ -135,9 +188,22 @@ class WideParts:
     def _rows_of(self, labels: Collection[int]) -> DataFrame:
         return self.table.where(F.col("part").isin(*labels))
 
-    def fit(self, learner: ElasticNet, labels: Collection[int]) -> WideFit:
-        """The fit on some parts, which alone give its means and scales."""
+    def moments(self, positions: Sequence[int]) -> Mapping[int, Moments]:
+        """By part, the full moments of the features at a few positions."""
+        return _moments_at(self.table, "part", positions)
+
+    def fit(
+        self, learner: ElasticNet, labels: Collection[int], positions: Sequence[int] | None = None
+    ) -> WideFit:
+        """The fit on some parts, which alone give its means and scales.
+
+        Given ``positions``, all other features are treated as constant and get the coefficient 0.
+        """
         columns = total(self.parts[label] for label in sorted(labels))
+        if positions is not None:
+            kept, squares = [*positions, -1], np.zeros_like(columns.squares)
+            squares[kept] = columns.squares[kept]
+            columns = replace(columns, squares=squares)
         return fit_measured(self._rows_of(labels), F.col("values"), "target", learner, columns)
 
     def mse(self, fit: WideFit, labels: Collection[int]) -> float:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from curvefold.functions.arrays import from_matrix
 from curvefold.jobs import linear
+from curvefold.models import wide_linear
 from curvefold.models.linear import ElasticNet
-from curvefold.models.moments import ColumnMoments
+from curvefold.models.moments import ColumnMoments, Moments
 from curvefold.models.wide_linear import fit_wide
 from curvefold.operators import training, validation
 from curvefold.operators.candidates import random_candidates
@@ -99,6 +100,71 @@ def test_very_wide_folds_and_splits_are_validated_without_a_square_matrix(spark,
     assert validation.cross_validate_linear(lone_fold, roles, learner).fold_models == {}
 
 
+@pytest.fixture
+def masked_effect(spark):
+    """Rows and their moments. Feature 1 says nothing alone, but cancels the noise in feature 0."""
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(size=(400, 60)) + 0.5 * draw.normal(size=(400, 1))
+    target = 4 * matrix[:, 0] + matrix[:, 2:5] @ [3, -2, 2] + draw.normal(size=400)
+    noise, centred = draw.normal(size=400), target - target.mean()
+    matrix[:, 1] = noise - centred * (noise @ centred) / (centred @ centred)
+    matrix[:, 0] += matrix[:, 1]
+    matrix[:, 5], matrix[:, 6], matrix[:, 7] = matrix[:, 4], 3.0, np.nan
+    matrix[::9, 2] = np.nan
+    rows = spark.createDataFrame(pa.table({"x": from_matrix(matrix), "y": target}))
+    gaps_as_nulls = F.transform("x", lambda value: F.when(~F.isnan(value), value))
+    moments = Moments.of(np.column_stack([matrix, target]))
+    return rows.withColumn("x", gaps_as_nulls).repartition(2), moments
+
+
+def test_working_sets_take_in_a_feature_that_matters_only_beside_another(
+    masked_effect, monkeypatch
+):
+    (rows, moments), learner = masked_effect, ElasticNet(l1=0.3, l2=0.01)
+    sets, moments_at = [], wide_linear._moments_at
+    monkeypatch.setattr(wide_linear, "_SMALLEST_SET", 8)
+    monkeypatch.setattr(wide_linear, "_moments_at", lambda *x: sets.append(x[-1]) or moments_at(*x))
+    monkeypatch.delattr(wide_linear, "LinearRegression")
+    fit = fit_wide(rows, F.col("x"), "y", learner)
+    assert fit.solution == pytest.approx(learner.solve(moments), abs=1e-7)
+    assert 1 not in sets[0] and fit.solution[1] < -1 and fit.violations.max() < 1e-8
+    assert len(sets) <= 4 and max(map(len, sets)) < 30
+
+
+def test_more_features_in_use_than_a_set_holds_reach_the_same_optimum(masked_effect, monkeypatch):
+    (rows, moments), learner = masked_effect, ElasticNet(l1=0.02, l2=0.1)
+    monkeypatch.setattr(wide_linear, "MAX_MOMENT_FEATURES", 4)
+    fit = fit_wide(rows, F.col("x"), "y", learner)
+    assert np.count_nonzero(fit.solution) > 4
+    assert fit.solution == pytest.approx(learner.solve(moments), abs=1e-4)
+
+
+def test_features_of_a_very_wide_table_are_selected_and_validated_alike(spark, monkeypatch):
+    rows = spark.range(0, 240, 1, 2).selectExpr(
+        "id",
+        "int(id DIV 8 % 2 + 1) AS fold_no",
+        "sin(id * id) AS idle",
+        "if(id % 5 = 0, NULL, sin(id)) AS a",
+        "cos(3 * id) AS b",
+        "cos(11 * id) AS c",
+        "9 * sin(id) + if(fold_no = 1, 4, 0) * b + c + sin(7 * id) AS y",
+    )
+    roles, learner = Roles(("id",), None, ("idle", "a", "b", "c"), "y"), ElasticNet(l2=0.05)
+
+    def validated(kind: type) -> tuple[dict, list[float]]:
+        subsets = validation.SubsetValidation.of(rows, roles, learner)
+        assert isinstance(subsets, kind)
+        chosen = {fold: subsets.select(0.3, fold) for fold in subsets.by_fold}
+        by_fold = [chosen, {1: ["b"], 2: []}]
+        on_all = [[], ["a", "b", "c"]]
+        return chosen, [*map(subsets.cv_rmse, by_fold), *map(subsets.train_rmse, on_all)]
+
+    chosen, errors = validated(validation.SubsetValidation)
+    assert chosen == {1: ["a"], 2: ["a", "b"]}
+    monkeypatch.setattr(validation, "MAX_MOMENT_FEATURES", 2)
+    assert validated(validation.WideSubsets) == (chosen, pytest.approx(errors, abs=1e-4))
+
+
 def test_a_constant_target_and_an_empty_table(spark):
     rows = spark.range(3).selectExpr("array(double(id)) AS x", "7 AS y")
     assert fit_wide(rows, F.col("x"), "y", ElasticNet()).model(["x"]).intercept == 7
