@@ -107,6 +107,22 @@ def count_keys(documents: DataFrame, keying: Keying, text: str = "text") -> Data
     return checkpointed(by_key.agg(F.sum("n").alias("n")))
 
 
+def changed_counts(
+    model: CountModel, added: DataFrame | None, withdrawn: DataFrame | None, text: str = "text"
+) -> DataFrame:
+    """A model's counts with those of some texts added, and those of others taken off."""
+    terms = [model.counts]
+    for documents, sign in ((added, 1), (withdrawn, -1)):
+        if documents is not None:
+            counts = count_keys(documents, model.keying, text)
+            terms.append(counts.withColumn("n", sign * F.col("n")))
+    by_key = reduce(DataFrame.unionByName, terms).groupBy("key", "route")
+    changed = checkpointed(by_key.agg(F.sum("n").alias("n")).where("n != 0"))
+    if withdrawn is not None and not changed.where("n < 0").isEmpty():
+        raise ValueError("Only texts that the model has learned can be withdrawn")
+    return changed
+
+
 def _answers(blocks: DataFrame, n_blocks: int, model: CountModel) -> DataFrame:
     """For each block, in a row per shard: its distinct ``keys`` and their ``values``."""
     keying, coder = model.keying, model.coder

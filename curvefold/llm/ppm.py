@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from curvefold.functions.columns import quoted
 from curvefold.llm import ragged
 from curvefold.llm.adaptive_trie import adaptive_log_probabilities
-from curvefold.llm.count_models import CountModel, count_keys
+from curvefold.llm.count_models import CountModel, changed_counts, count_keys
 from curvefold.llm.frames import with_computed
 
 # UTF-8 never uses this byte. It fills the context at the start of a text, and is coded as its end.
@@ -205,6 +205,25 @@ class PartialMatching:
         """
         return self.from_counts(count_keys(documents, self._grams, text))
 
+    def update(
+        self,
+        model: CountModel,
+        added: DataFrame | None = None,
+        withdrawn: DataFrame | None = None,
+        text: str = "text",
+    ) -> CountModel:
+        """Exactly the model that a new fit on the changed corpus gives, reading only the changes.
+
+        Texts count as in ``fit``: whole, null as empty, and once for each row. An empty table
+        changes nothing, and no other column is read. The given model stays as it is.
+
+        Raises:
+            ValueError: The model reads texts in another way, or a count would fall below 0.
+        """
+        if model.keying != self._grams:
+            raise ValueError("The model was fitted with another order or reading")
+        return self.from_counts(changed_counts(model, added, withdrawn, text))
+
     def from_counts(self, counts: DataFrame) -> CountModel:
         """The model whose ``counts`` were stored after a fit with the same order and reading."""
         shift = 8 * (self.order - _SHARD_DEPTH)
