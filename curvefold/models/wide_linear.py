@@ -4,7 +4,7 @@ That matrix grows with the square of the width. MLlib's L-BFGS and OWL-QN need o
 each step, so no task holds more than a block of rows and a few vectors. The problem is the same as
 in ``models.linear``, and a last pass measures how well the solution meets its optimum's conditions.
 
-Each of those steps is a pass over the rows, and correlated features need hundreds. But an l1 penalty
+Each of those steps is a pass over the rows, and correlated features need many. But an l1 penalty
 leaves most coefficients at 0. So a sparse fit is solved from the moments of a *working set* of
 features, and a gradient then shows whether any other belongs in it (Tibshirani and others, 2012).
 """
@@ -108,7 +108,9 @@ def _solve(table: DataFrame, columns: ColumnMoments, learner: ElasticNet) -> np.
 def _centred(batch: pa.RecordBatch, columns: ColumnMoments) -> np.ndarray:
     """The features and the target, measured from their training means, which fill the gaps."""
     matrix = np.column_stack([to_matrix(batch["values"]), batch["target"].to_numpy()])
-    return np.nan_to_num(matrix - columns.centre, copy=False)
+    matrix -= columns.centre
+    matrix[np.isnan(matrix)] = 0.0
+    return matrix
 
 
 def _narrowed(rows: DataFrame, values: Column, target: str, *more: Column) -> DataFrame:
