@@ -31,7 +31,7 @@ class CostModel:
         return self._assumed | timed
 
     def assume(self, rates: Mapping[str, float]) -> None:
-        """Go by an earlier run's ``rates``. The cluster may differ, so a timed fit replaces them."""
+        """Go by an earlier run's ``rates``. Clusters differ, so a timed fit replaces them."""
         self._assumed = dict(rates)
 
     def _work_of(self, family: str, params: Mapping[str, Any], n_rounds: float = math.inf) -> float:
