@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvefold.functions.columns import constant, double_sql, finite_sql, quoted
+from curvefold.functions.columns import constant, double_sql, finite_sql, packed, quoted
 from curvefold.plans.bounded import rank_of
 from curvefold.roles import Roles
 
+# Spark's code for more averages than this in one aggregation is far slower than a row per value.
+_MAX_AGGREGATES = 50
+
 
 def require_features(roles: Roles, names: Sequence[str]) -> None:
     """Raise a ValueError unless all the names are features of the table."""
@@ -43,6 +46,10 @@ def attach_by_key(rows: DataFrame, other: DataFrame, roles: Roles) -> DataFrame:
 
 def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's mean over its finite values, or 0 if it has none."""
+    if len(features) > _MAX_AGGREGATES:
+        by_position = rows.select(F.posexplode_outer(packed(features))).groupBy("pos").avg("col")
+        found = dict(by_position.collect())
+        return {name: found.get(at) or 0.0 for at, name in enumerate(features)}
     means = [f"coalesce(avg({finite_sql(quoted(name))}), 0D)" for name in features]
     return dict(zip(features, rows.selectExpr(*means).first())) if means else {}
 

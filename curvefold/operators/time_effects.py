@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from curvefold.functions.columns import constant, double_array, double_sql, packed, quoted
+from curvefold.functions.columns import double_array, double_sql, quoted
 from curvefold.models.linear import ElasticNet
-from curvefold.models.wide_linear import fit_wide
+from curvefold.models.product_terms import product_design
+from curvefold.models.wide_linear import fit_design
 from curvefold.operators.features import feature_means
 from curvefold.operators.importance import INTERCEPT
 from curvefold.plans.bounded import local_table
@@ -45,11 +45,8 @@ def time_varying_effects(
     if not knots or any(low >= high for low, high in pairwise(knots)):
         raise ValueError("There must be at least one knot, and the knots must ascend")
     means = feature_means(rows, [name for name in roles.features if name != roles.time])
-    centres = constant(list(means.values()), "ARRAY<DOUBLE>")
-    centred = F.zip_with(packed(list(means)), centres, lambda x, mean: F.coalesce(x, mean) - mean)
-    inputs = {"_centred": F.array_prepend(centred, 1.0), "_shares": _knot_shares(roles.time, knots)}
-    terms = F.expr("flatten(transform(_shares, share -> transform(_centred, x -> share * x)))")
-    fit = fit_wide(rows.withColumns(inputs), terms, roles.target, learner)
+    design = product_design(rows, _knot_shares(roles.time, knots), means, roles.target)
+    fit = fit_design(design, learner)
     figures = zip(fit.solution, fit.coefficients, fit.violations)
     places = product(map(float, knots), [INTERCEPT, *means])
     entries = [(name, knot, *own) for (knot, name), own in zip(places, figures, strict=True)]
