@@ -181,3 +181,12 @@ def test_a_restarted_search_plans_by_the_timings_of_the_last_one(cached, folder,
     again.run(candidates, Budget(max_secs=120))
     assert again.unfinished["forest_12_50000"].status == "skipped"
     assert {model_id for model_id, _ in fits} == {"ridge_3", "ridge_4"}
+
+
+def test_candidates_that_queue_for_the_same_slots_share_the_time_left(cached, folder):
+    search = ModelSearch.on_folds(cached, ROLES, folder, refit=False)
+    search.trainer.n_slots = len(search.held_out)
+    search.trainer.costs.assume({"linear": 100.0})
+    candidates = ridge_candidates([1, 2, 3])
+    assert search._affordable(candidates, time.monotonic() + 250) == candidates[:2]
+    assert search.unfinished["ridge_3"].status == "skipped"
