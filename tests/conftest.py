@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from curvefold.plans import limits
+from curvefold.plans.settings import OPEN_FILES
 from curvefold.session import build_session
 from curvefold.sources.folders import Folder
 from tests.odd_study import write_odd_study
@@ -58,3 +59,11 @@ def large_table_plans(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def plain_spark(spark):
+    """The session with Spark's own default for the files that a task keeps open."""
+    with session_settings(spark, {OPEN_FILES: "0"}):
+        spark.conf.unset(OPEN_FILES)
+        yield spark
