@@ -23,7 +23,7 @@ from curvefold.operators.importance import BY_METALEARNER, ModelLog, rank_scores
 from curvefold.operators.metrics import regression_metrics
 from curvefold.operators.search import Budget, ModelSearch
 from curvefold.operators.splits import Split, draw_splits
-from curvefold.operators.training import FEATURES, cached_for_training
+from curvefold.operators.training import FEATURES, cached_for_training, with_folds
 from curvefold.plans.bounded import local_table
 from curvefold.plans.concurrency import concurrently
 from curvefold.plans.skew import spread
@@ -111,7 +111,7 @@ class Trial:
         fitted = {result.model_id: result.model for result in self.search.singles}
         bases = {model_id: fitted[model_id] for kind in kinds for model_id in members[kind]}
         training = cached.where(self.split.side == TRAIN)
-        folded = assign_folds(training, roles, settings.inner_folds).attach(training)
+        folded = with_folds(training, assign_folds(training, roles, settings.inner_folds))
         inner = ModelSearch.on_folds(folded, roles, self.search.folder / "inner_folds", refit=False)
         predictions = inner.run(list(map(Candidate.of, bases.values()))).out_of_fold()
         chosen = {kind: members[kind] for kind in kinds}
