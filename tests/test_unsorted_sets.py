@@ -15,6 +15,14 @@ def last_plan(spark) -> str:
     return store.executionsList().last().physicalPlanDescription()
 
 
+def test_a_split_is_written_without_a_sort(plain_spark, folder):
+    rows = curves(plain_spark, "t").withColumn("side", F.expr("if(fold_no = 1, 'test', 'train')"))
+    text_sets.write_split(rows, ROLES, folder)
+    assert "WriteFiles" in last_plan(plain_spark) and "Sort" not in last_plan(plain_spark)
+    stored = text_sets.read_sets(folder)
+    assert frame(stored, "id").equals(frame(rows.select(*stored.columns), "id"))
+
+
 def test_rows_are_not_sorted_to_meet_an_assignment_too_large_to_broadcast(spark, large_table_plans):
     rows = curves(spark, "t").drop("fold_no")
     folds = assign_folds(rows, ROLES, 3)
