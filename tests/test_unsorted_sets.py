@@ -31,3 +31,10 @@ def test_rows_are_not_sorted_to_meet_an_assignment_too_large_to_broadcast(spark,
     assert "ShuffledHashJoin" in plan_of(folded) and "SortMergeJoin" not in plan_of(folded)
     expected = rows.join(folds.assignment, "batch").select(*folded.columns)
     assert frame(folded, "id").equals(frame(expected, "id"))
+
+
+def test_the_copies_in_fold_pairs_are_written_without_a_sort(plain_spark, folder):
+    text_sets.write_folds(curves(plain_spark, "t"), ROLES, folder, pairs=True)
+    assert "WriteFiles" in last_plan(plain_spark) and "Sort" not in last_plan(plain_spark)
+    sizes = text_sets.read_sets(folder).groupBy("side").count()
+    assert dict(sizes.collect()) == {"train": 3000, "test": 1500}
